@@ -34,11 +34,13 @@ def tidy_code_list(text: ColumnLike) -> Column:
 
 def lists_any(text: ColumnLike, codes: Iterable[str]) -> Column:
     """Whether a pipe-separated list holds one of the codes whole, tested without splitting it."""
-    alternatives = "|".join(re.escape(code) for code in codes if code and "|" not in code)
-    if not alternatives:
+    codes = [code for code in codes if code and "|" not in code]
+    if not codes:
         return F.lit(False)
-    pipe = F.lit("|")
-    return F.concat(pipe, text, pipe).rlike(rf"\|(?:{alternatives})\|")
+    delimited = F.concat(F.lit("|"), text, F.lit("|"))
+    if len(codes) == 1:
+        return F.contains(delimited, F.lit(f"|{codes[0]}|"))
+    return F.rlike(delimited, F.lit(rf"\|(?:{'|'.join(map(re.escape, codes))})\|"))
 
 
 def is_injected_drug(procedure_code: ColumnLike) -> Column:

@@ -8,15 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str
+"""A column, or its name or SQL text."""
 
 
 def as_column(value: ColumnLike) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+    return F.expr(value) if isinstance(value, str) else value
 
 
 def is_true(condition: ColumnLike) -> Column:
     """The condition as a flag that is false, not null, where it is unknown."""
-    return F.coalesce(condition, F.lit(False))
+    return F.coalesce(as_column(condition), F.lit(False))
 
 
 def or_else(value: ColumnLike, default: object) -> Column:
@@ -32,4 +33,7 @@ def either(conditions: Iterable[Column]) -> Column:
 
 def named(**columns: ColumnLike) -> list[Column]:
     """Columns aliased to their keyword, ready for `select` or `agg`."""
-    return [as_column(value).alias(name) for name, value in columns.items()]
+    return [
+        F.expr(f"{value} AS `{name}`") if isinstance(value, str) else value.alias(name)
+        for name, value in columns.items()
+    ]

@@ -20,7 +20,9 @@ class DateRange:
     def holds(self, day: ColumnLike = "claim_date") -> Column:
         if self.end is None:
             return F.lit(False)
-        return as_column(day).between(self.start, self.end)
+        if isinstance(day, str):
+            return F.expr(f"{day} >= DATE '{self.start}' AND {day} <= DATE '{self.end}'")
+        return day.between(self.start, self.end)
 
 
 def to_date_starts(day: date, launch: date) -> dict[str, date]:

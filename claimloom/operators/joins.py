@@ -31,7 +31,7 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: Keys, how: str = "left") -
 
 
 def keep_members(rows: DataFrame, members: DataFrame, on: Keys) -> DataFrame:
-    """The rows whose key occurs in `members`."""
+    """The rows whose key occurs in `members`, which should hold few rows per key."""
     return lookup(rows, members.select(*key_list(on)), on, "semi")
 
 
@@ -73,4 +73,4 @@ def new_rows(rows: DataFrame, known: DataFrame, on: Keys) -> DataFrame:
     """The rows whose key is not in `known`, where a null key part equals another null."""
     aliases = {key: f"_known_{key}" for key in key_list(on)}
     same = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(known.select(*aliases).withColumnsRenamed(aliases), same, "anti")
+    return rows.join(known.select(*aliases).distinct().withColumnsRenamed(aliases), same, "anti")

@@ -9,7 +9,7 @@ from claimloom.functions.columns import named, or_else
 from claimloom.functions.similarity import TOLERANCE
 from claimloom.operators.joins import Keys, drop_members, keep_members, key_list, lookup
 from claimloom.operators.shaping import union_all
-from claimloom.operators.staging import stage
+from claimloom.operators.staging import stage, use_all_cores
 
 SMALL_BLOCK_ROWS = 128
 TILE_ROWS = 1024
@@ -33,13 +33,6 @@ class Search:
     keep: Column
 
 
-def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Repartition ahead of work that is heavy per byte, which adaptive execution would otherwise merge."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
-
-
 def similar_pairs(
     left: DataFrame, right: DataFrame, block: str, search: Search, small_block_rows: int = SMALL_BLOCK_ROWS
 ) -> DataFrame:
@@ -50,11 +43,14 @@ def similar_pairs(
     filter (Chaudhuri et al., 2006). Both inputs are read several times and should be cheap to read.
     """
     crowded = _key_sizes(left, right, block).where(F.least("_left", "_right") > small_block_rows)
-    if crowded.isEmpty():
-        return lookup(left, right, block, "inner").where(search.keep)
-    crowded = stage(crowded)
-    compared = lookup(drop_members(left, crowded, block), right, block, "inner").where(search.keep)
-    return compared.unionByName(_search_index(keep_members(left, crowded, block), keep_members(right, crowded, block), block, search))
+    found = []
+    if not crowded.isEmpty():
+        crowded = stage(crowded)
+        found.append(_search_index(keep_members(left, crowded, block), keep_members(right, crowded, block), block, search))
+        left = drop_members(left, crowded, block)
+    found.append(lookup(left, right, block, "inner").where(search.keep))
+    # Staging also keeps Spark from moving a caller's costly filters in front of the cheap tests in `keep`.
+    return stage(union_all(found))
 
 
 def _search_index(left: DataFrame, right: DataFrame, block: str, search: Search) -> DataFrame:

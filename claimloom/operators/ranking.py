@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.columns import ColumnLike
 from claimloom.operators.joins import Keys, key_list, lookup
+from claimloom.operators.staging import stage, task_count
+
+MAX_RANKED_IN_TASK = 250_000
 
 
 def top_per_key(rows: DataFrame, keys: Keys, order: Sequence[ColumnLike], count: int, rank: str = "rank") -> DataFrame:
@@ -36,14 +39,32 @@ def most_frequent(rows: DataFrame, keys: Keys, value: str) -> DataFrame:
     return first_per_key(counts, keys, [F.desc("count"), value]).drop("count")
 
 
-def number_rows(rows: DataFrame, bucket: Column, order: Sequence[ColumnLike], number: str) -> DataFrame:
-    """Number all rows from 1 by `bucket`, then `order`, without sorting them in one task.
+def number_rows(rows: DataFrame, bucket: Column, order: Sequence[ColumnLike], number: str, keys: Keys = ()) -> DataFrame:
+    """Number each key's rows from 1 by `bucket`, then `order`, without sorting them in one task.
 
     Rows are numbered inside their (non-null) bucket; only the bucket sizes are added up in order.
     """
+    keys = key_list(keys)
+    group = [*keys, "_bucket"]
     bucketed = rows.withColumn("_bucket", bucket)
-    earlier = F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")
-    offsets = bucketed.groupBy("_bucket").count().select("_bucket", earlier.alias("_offset"))
-    local = bucketed.withColumn(number, F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    numbered = lookup(local, offsets, "_bucket").withColumn(number, F.col("_offset") + F.col(number))
+    earlier = F.sum("count").over(Window.partitionBy(*keys).orderBy("_bucket")) - F.col("count")
+    offsets = bucketed.groupBy(*group).count().select(*group, earlier.alias("_offset"))
+    local = bucketed.withColumn(number, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    numbered = lookup(local, offsets, group).withColumn(number, F.col("_offset") + F.col(number))
     return numbered.drop("_bucket", "_offset")
+
+
+def rank_all(rows: DataFrame, keys: Keys, order: Sequence[ColumnLike], max_task_rows: int = MAX_RANKED_IN_TASK) -> DataFrame:
+    """Add the `rank` of every row within its (non-null) key, for a total `order`.
+
+    If some key has more than `max_task_rows` rows, the rows are first cut into ranges, so that this
+    key is sorted by many tasks. `rows` is read several times, so stage it first if it is costly.
+    """
+    keys = key_list(keys)
+    if rows.groupBy(*keys).count().where(F.col("count") > max_task_rows).isEmpty():
+        return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
+    # Range bounds come from a sample; staging fixes them, so a recomputed task cannot disagree.
+    ranges = stage(ranges.withColumn("_range", F.spark_partition_id()))
+    ranked = number_rows(ranges, F.col("_range"), order, "rank", keys)
+    return ranked.withColumn("rank", F.col("rank").cast("int")).drop("_range")

@@ -36,6 +36,16 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to keep every core busy, and no fewer than a shuffle has."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Repartition ahead of work that is heavy per byte, which adaptive execution would otherwise merge."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once, so that they share the cluster, and wait for all."""
     with ThreadPoolExecutor(len(actions)) as pool:

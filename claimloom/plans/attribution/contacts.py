@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.aggregates import any_row, max_if, min_if
@@ -11,7 +11,8 @@ from claimloom.functions.columns import named, or_else
 from claimloom.functions.dates import DateRange
 from claimloom.functions.labels import first_match
 from claimloom.operators.joins import lookup
-from claimloom.operators.ranking import first_per_key
+from claimloom.operators.ranking import first_per_key, rank_all
+from claimloom.operators.staging import stage
 from claimloom.plans.claims.evidence import disease_care, has_kind
 
 VISIT_COUNTS = ("visits", "dx_visits", "tx_visits")
@@ -74,15 +75,12 @@ def attribute_patients(cohort: DataFrame, candidates: DataFrame, directory: Data
 
 def explain_ranking(candidates: DataFrame) -> DataFrame:
     """Rank all candidates of a patient and name the first criterion on which each lost."""
-    ranking = Window.partitionBy("patient_id").orderBy(*primary_order())
-    from_winner = ranking.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    candidates = stage(candidates.select("patient_id", "npi", "priority", *VISIT_COUNTS, "first_visit", "last_visit"))
     criteria = {"specialty": "priority", "visits": "visits", "recency": "last_visit"}
-    rank = F.row_number().over(ranking)
-    lost_on = [(F.col(column) != F.first(column).over(from_winner), reason) for reason, column in criteria.items()]
-    return candidates.select(
-        *("patient_id", "npi", "priority", *VISIT_COUNTS, "first_visit", "last_visit"),
-        *named(rank=rank, reason=first_match([(rank == 1, "selected"), *lost_on], "npi")),
-    )
+    winners = pick_primary(candidates).select("patient_id", F.struct(*criteria.values()).alias("winner"))
+    lost_on = [(F.expr(f"{column} != winner.{column}"), reason) for reason, column in criteria.items()]
+    ranked = lookup(rank_all(candidates, "patient_id", primary_order()), winners, "patient_id")
+    return ranked.withColumn("reason", first_match([(F.expr("rank = 1"), "selected"), *lost_on], "npi")).drop("winner")
 
 
 def compare_strategies(candidates: DataFrame) -> DataFrame:

@@ -8,15 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.codes import lists_any
-from claimloom.functions.columns import either, is_true, named
+from claimloom.functions.columns import as_column, either, is_true
 from claimloom.functions.dates import DateRange
+from claimloom.functions.labels import first_match
 from claimloom.plans.claims.feeds import CLAIM_KEY, is_paid
 from claimloom.sources.code_lists import Entry
 from claimloom.study import Study
 
 KIND_OF_LABEL = {"specific": "DX", "unspecific": "DX", "legacy": "TX", "support": "TX", "new": "NEW"}
 TREATMENT_LABELS = ("legacy", "support")
-CODE_TYPES = ("DX", "PROC", "NDC")
+CODE_COLUMNS = {"PROC": "procedure_code", "NDC": "ndc", "DX": "dx_codes"}
+CODE_TYPES = tuple(CODE_COLUMNS)
+VISIT_COLUMNS = ("patient_id", "npi", "claim_date", "label", "kind")
+"""Who saw whom, when and for what: all that cohorts and attribution need of the evidence."""
 
 
 @dataclass(frozen=True)
@@ -38,67 +42,67 @@ class StudyCodes:
     entries: Sequence[Entry]
     launch_date: date
 
-    def carries(self, code_type: str, *labels: str) -> Column:
-        """Whether the claim has a code of this type with one of the labels, or any if none is given."""
-        codes = sorted({e.code for e in self.entries if e.code_type == code_type and (not labels or e.label in labels)})
-        if not codes:
-            return F.lit(False)
-        if code_type == "DX":
-            return lists_any("dx_codes", codes)
-        return F.col("ndc" if code_type == "NDC" else "procedure_code").isin(codes)
-
-    def gives(self, code_type: str, *labels: str) -> Column:
+    def carries(self, *labels: str, by: Sequence[str] = CODE_TYPES) -> Column:
+        """Whether the claim has a code of the types `by` with one of the labels; any label if none is given."""
+        tests = []
+        for code_type in by:
+            codes = sorted({e.code for e in self.entries if e.code_type == code_type and (not labels or e.label in labels)})
+            if codes:
+                column = CODE_COLUMNS[code_type]
+                tests.append(lists_any(column, codes) if code_type == "DX" else as_column(column).isin(codes))
+        return either(tests)
+
+    def gives(self, *labels: str, by: Sequence[str] = CODE_TYPES) -> Column:
         """Like `carries`, but from launch on the 'proxy' codes stand for the new drug."""
-        carried = self.carries(code_type, *labels)
+        carried = self.carries(*labels, by=by)
         if "new" in labels:
-            carried |= self.carries(code_type, "proxy") & (F.col("claim_date") >= self.launch_date)
+            carried |= F.expr(f"claim_date >= DATE '{self.launch_date}'") & self.carries("proxy", by=by)
         return carried
 
     def is_evidence(self, *labels: str) -> Column:
         """Whether the claim is paid and any of its codes gives one of the labels."""
-        return is_paid() & either(self.gives(code_type, *labels) for code_type in CODE_TYPES)
+        return is_paid() & self.gives(*labels)
 
 
 def study_evidence(claims: DataFrame, codes: StudyCodes) -> DataFrame:
-    """One row per paid claim and study label that it gives.
+    """One row per paid claim row and study label that it gives. No shuffle, so repeated claims stay.
 
     A procedure code says who performed it, not who ordered it, so where only a procedure gives the
     label the provider is the renderer alone.
     """
-    findings = [
-        F.when(
-            codes.is_evidence(label),
-            F.struct(
-                named(
-                    label=F.lit(label),
-                    kind=F.lit(kind),
-                    by_dx=codes.gives("DX", label),
-                    by_ndc=is_true(codes.gives("NDC", label)),
-                )
-            ),
-        )
-        for label, kind in KIND_OF_LABEL.items()
-    ]
+
+    def given_by(code_type: str) -> Column:
+        return is_true(first_match((has_label(label), codes.gives(label, by=[code_type])) for label in KIND_OF_LABEL))
+
+    labels = F.array(*[F.when(codes.gives(label), label) for label in KIND_OF_LABEL])
+    kinds = " ".join(f"WHEN '{label}' THEN '{kind}'" for label, kind in KIND_OF_LABEL.items())
     return (
-        claims.where(codes.is_evidence(*KIND_OF_LABEL))
-        .select("*", F.inline(F.array(*findings)))
+        claims.where(is_paid() & codes.carries())
+        .withColumn("label", F.explode(labels))
         .where("label IS NOT NULL")
-        .withColumn("npi", F.expr("IF(by_dx OR by_ndc, npi, rendering_npi)"))
-        .select(*CLAIM_KEY, "label", "kind", "patient_id", "claim_date", "npi", "org_npi", "plan_id", "place", "by_ndc")
-        .distinct()
+        .withColumns({"by_ndc": given_by("NDC"), "by_dx": given_by("DX")})
+        .selectExpr(
+            *(*CLAIM_KEY, "label", f"CASE label {kinds} END AS kind", "patient_id", "claim_date"),
+            *("IF(by_ndc OR by_dx, npi, rendering_npi) AS npi", "org_npi", "plan_id", "place", "by_ndc"),
+        )
     )
 
 
-def with_window_flags(evidence: DataFrame, windows: Windows) -> DataFrame:
-    return evidence.withColumns({"in_long": windows.long.holds(), "in_short": windows.short.holds()})
+def evidence_table(evidence: DataFrame, windows: Windows) -> DataFrame:
+    """Evidence as it is stored: each claim and label once, with the windows that it falls in."""
+    return evidence.distinct().withColumns({"in_long": windows.long.holds(), "in_short": windows.short.holds()})
 
 
 def has_label(*labels: str) -> Column:
-    return F.col("label").isin(*labels)
+    return _is_one_of("label", labels)
 
 
 def has_kind(*kinds: str) -> Column:
-    return F.col("kind").isin(*kinds)
+    return _is_one_of("kind", kinds)
+
+
+def _is_one_of(column: str, words: Sequence[str]) -> Column:
+    return F.expr(f"{column} IN ({', '.join(map(repr, words))})")
 
 
 def disease_care(evidence: DataFrame, window: DateRange) -> DataFrame:

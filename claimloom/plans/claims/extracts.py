@@ -31,8 +31,8 @@ def treatment_claims(
     claims: DataFrame, cohort: DataFrame, codes: StudyCodes, window: DateRange, places: Mapping[str, str]
 ) -> DataFrame:
     """The cohort's claims for an established treatment, paid or not, with their site of care."""
-    by_drug, by_procedure = codes.carries("NDC", *TREATMENT_LABELS), codes.carries("PROC", *TREATMENT_LABELS)
-    is_legacy = codes.carries("NDC", "legacy") | codes.carries("PROC", "legacy")
+    by_drug, by_procedure = (codes.carries(*TREATMENT_LABELS, by=[code_type]) for code_type in ("NDC", "PROC"))
+    is_legacy = codes.carries("legacy", by=["NDC", "PROC"])
     treated = claims.where(window.holds() & (by_drug | by_procedure)).select(
         *CLAIM_KEY,
         *("patient_id", "claim_date", "result", "procedure_code", "npi", "org_npi"),
@@ -73,9 +73,9 @@ def site_crosstab(treated: DataFrame, procedures: Sequence[str] = CROSSTAB_PROCE
 
 def audit_evidence(evidence: DataFrame, clinicians: DataFrame, window: DateRange, report_date: date) -> DataFrame:
     """Say for every piece of evidence which filter, if any, keeps it out of the patient tables."""
-    checked = lookup(evidence, clinicians.select("npi", "eligible"), "npi").select(
-        *CLAIM_KEY,
-        *("label", "patient_id", "claim_date", "npi"),
+    pieces = evidence.select(*CLAIM_KEY, "label", "patient_id", "claim_date", "npi").distinct()
+    checked = lookup(pieces, clinicians.select("npi", "eligible"), "npi").select(
+        *pieces.columns,
         *named(
             date_ok=window.holds(),
             provider_ok=F.isnull("npi") | is_true("eligible"),

@@ -81,11 +81,11 @@ def feed_coverage(medical: DataFrame, pharmacy: DataFrame) -> DataFrame:
 
 
 def is_paid() -> Column:
-    return F.col("result") == "PAID"
+    return F.expr("result = 'PAID'")
 
 
 def is_medical() -> Column:
-    return F.col("feed") == "medical"
+    return F.expr("feed = 'medical'")
 
 
 def by_diagnosis(claims: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.functions.dates import DateRange
 from claimloom.operators.staging import stage
 from claimloom.plans.claims import census, extracts, feeds
-from claimloom.plans.claims.evidence import with_window_flags
+from claimloom.plans.claims.evidence import evidence_table
 from claimloom.plans.cohorts.selection import tiered_patients
 from claimloom.plans.run import Run
 from claimloom.study import DEFAULT_STUDY, Study
@@ -90,8 +90,8 @@ def store_claims(run: Run) -> DataFrame:
 
 def store_evidence(run: Run) -> DataFrame:
     """Store the evidence table; the rest of the run reads it in place of the claims."""
-    stored = run.store.replace("study_claims", with_window_flags(run.evidence, run.windows))
-    run.share_evidence(stored)
+    stored = run.store.replace("study_claims", evidence_table(run.evidence, run.windows))
+    run.use_evidence(stored)
     return stored
 
 

@@ -8,7 +8,7 @@ from claimloom.operators.staging import stage
 from claimloom.plans.commercial import channel, kpis, web
 from claimloom.plans.patients.comorbidities import rate_severity
 from claimloom.plans.providers.territories import territory_ids
-from claimloom.plans.run import Run
+from claimloom.plans.run import INSURANCE_DETAILS, THERAPY_DETAILS, Run
 from claimloom.study import DEFAULT_STUDY, Study
 
 
@@ -75,7 +75,7 @@ def launch_patient_splits(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Replace the split of new-drug patients by insurance, age and severity per territory and period."""
-    run = Run(spark, input_dir, output_dir, study).share_evidence()
+    run = Run(spark, input_dir, output_dir, study).share_evidence(*INSURANCE_DETAILS)
     on_drug = stage(kpis.last_new_drug_claims(run.evidence, run.periods))
     severities = rate_severity(keep_members(run.claims, on_drug, "patient_id"), run.lists.codes("severity"), run.windows.long)
     patients = attach(run.insured_patients.join(on_drug, "patient_id"), "patient_id", severities)
@@ -86,7 +86,7 @@ def trend_series(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Replace the gap-free series of monthly treatment starts and weekly units per territory."""
-    run = Run(spark, input_dir, output_dir, study).share_evidence()
+    run = Run(spark, input_dir, output_dir, study).share_evidence(*THERAPY_DETAILS, "place")
     patients = stage(attach(run.patients, "patient_id", run.milestones).select("territory_id", "age", "first_tx_date", "switch_date"))
     series = kpis.trends(patients, channel.daily_volume(run.channel_records), study.treatment_start, study.report_date)
     return run.store.replace("trend_series", series)

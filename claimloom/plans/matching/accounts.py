@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.columns import named, or_else
 from claimloom.operators.joins import lookup
-from claimloom.operators.pairs import similar_pairs, use_all_cores
+from claimloom.operators.pairs import similar_pairs
 from claimloom.operators.ranking import first_per_key, top_per_key
-from claimloom.operators.staging import stage, together
+from claimloom.operators.staging import stage, together, use_all_cores
 from claimloom.plans.matching.comparison import EditComparison, TokenSetComparison, as_other
 
 RECORD = ["clean_name", "clean_address", "zip"]

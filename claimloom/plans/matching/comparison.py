@@ -1,6 +1,6 @@
 """Weighted comparison of standardised organisations, field by field.
 
-In a pair, the left record's fields keep their names and the right one's start with `other_`.
+In a pair, the left record's columns keep their names and the right one's start with `other_`.
 """
 
 from collections.abc import Callable, Mapping
@@ -15,39 +15,18 @@ from claimloom.operators.pairs import Search
 
 
 def as_other(rows: DataFrame, *keep: str) -> DataFrame:
-    """The rows as the right side of a pair."""
+    """The rows as the right side of a pair; the columns in `keep` are not renamed."""
     return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name not in keep})
 
 
-def _profiles(field: str) -> tuple[Column, Column]:
-    return F.col(f"{field}_profile"), F.col(f"other_{field}_profile")
-
-
-def _tagged(tokens: Column, tag: str) -> Column:
-    return F.transform(tokens, lambda token: F.concat(F.lit(tag), token))
-
-
-def _probes(tokens: Column, tag: str, loss: Column) -> Column:
-    return F.transform(_tagged(tokens, tag), lambda token: F.struct(named(token=token, loss=loss)))
-
-
 @dataclass(frozen=True)
-class _Comparison:
-    weights: Mapping[str, float]
-
-    def _with_profiles(self, rows: DataFrame, profile: Callable[[str], Column]) -> DataFrame:
-        return rows.withColumns({f"{field}_profile": profile(field) for field in self.weights})
-
-    def _weighted(self, score: Callable[[str], Column]) -> Column:
-        first, *others = (weight * score(field) for field, weight in self.weights.items())
-        return sum(others, first)
+class EditComparison:
+    """Compares fields by edit similarity, from 0 to 1."""
 
-
-class EditComparison(_Comparison):
-    """Compares by edit similarity, from 0 to 1."""
+    weights: Mapping[str, float]
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return self._with_profiles(rows, similarity.character_profile)
+        return rows.select("*", *map(similarity.character_profile, self.weights))
 
     @staticmethod
     def field_score(field: str) -> Column:
@@ -55,13 +34,13 @@ class EditComparison(_Comparison):
 
     @staticmethod
     def field_bound(field: str) -> Column:
-        return similarity.edit_similarity_at_most(*_profiles(field))
+        return similarity.edit_similarity_at_most(field, f"other_{field}")
 
     def score(self) -> Column:
-        return self._weighted(self.field_score)
+        return _weighted(self.weights, self.field_score)
 
     def search(self, minimum: Column) -> Search:
-        """Finds all pairs that may reach `minimum`.
+        """Finds the pairs that reach `minimum`.
 
         An edit spoils at most two bigrams, so lacking all of a field's costs at least half its weight.
         """
@@ -73,45 +52,69 @@ class EditComparison(_Comparison):
             probes=F.concat(*probes),
             tokens=F.concat(*[_tagged(similarity.grams(f"other_{field}", 2), field) for field in self.weights]),
             budget=sum(self.weights.values()) - minimum,
-            keep=self._weighted(self.field_bound) >= minimum - similarity.TOLERANCE,
+            keep=self._reaches(minimum - similarity.TOLERANCE),
         )
 
+    def _reaches(self, minimum: Column) -> Column:
+        """Swap bounds for true scores one field at a time, the last first, and stop at the first shortfall."""
+        best_case = {field: self.field_bound(field) for field in self.weights}
+        test = _weighted(self.weights, best_case.get) >= minimum
+        for field in reversed(list(self.weights)):
+            best_case[field] = self.field_score(field)
+            test &= _weighted(self.weights, best_case.get) >= minimum
+        return test
 
-class TokenSetComparison(_Comparison):
-    """Compares by token-set score, from 0 to 100."""
+
+@dataclass(frozen=True)
+class TokenSetComparison:
+    """Compares fields by token-set score, from 0 to 100."""
+
+    weights: Mapping[str, float]
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return self._with_profiles(rows, similarity.word_profile)
+        return rows.select("*", *map(similarity.word_profile, self.weights))
 
     @staticmethod
     def field_score(field: str) -> Column:
-        return 100 * similarity.token_set_similarity(*_profiles(field))
+        return 100 * similarity.token_set_similarity(field, f"other_{field}")
 
     @staticmethod
     def field_bound(field: str) -> Column:
-        return 100 * similarity.token_set_similarity_at_most(*_profiles(field))
+        return 100 * similarity.token_set_similarity_at_most(field, f"other_{field}")
 
     def score(self) -> Column:
-        return self._weighted(self.field_score)
+        return _weighted(self.weights, self.field_score)
+
+    def may_reach(self, minimum: float) -> Column:
+        return _weighted(self.weights, self.field_bound) >= minimum - similarity.TOLERANCE
 
     def search(self, minimum: float) -> Search:
-        """Finds all pairs that may reach `minimum`.
+        """Finds the pairs that may reach `minimum`.
 
         One shared word can be enough, so words are always looked up. Without one, the texts are
         aligned whole, and lacking all bigrams of a field costs at least a quarter of its score.
         """
         probes, tokens = [], []
         for field, weight in self.weights.items():
-            own, other = (profile["words"] for profile in _profiles(field))
+            own, other = F.col(f"{field}_words"), F.col(f"other_{field}_words")
             text = F.array_join(own, " ")
             probes += [
                 _probes(own, f"{field}=", F.lit(0.0)),
                 _probes(similarity.grams(text, 2), field, 25 * weight / (F.length(text) + 1)),
             ]
             tokens += [_tagged(other, f"{field}="), _tagged(similarity.grams(F.array_join(other, " "), 2), field)]
-        return Search(
-            probes=F.concat(*probes),
-            tokens=F.concat(*tokens),
-            budget=F.lit(100 * sum(self.weights.values()) - minimum),
-            keep=self._weighted(self.field_bound) >= minimum - similarity.TOLERANCE,
-        )
+        budget = F.lit(100 * sum(self.weights.values()) - minimum)
+        return Search(probes=F.concat(*probes), tokens=F.concat(*tokens), budget=budget, keep=self.may_reach(minimum))
+
+
+def _weighted(weights: Mapping[str, float], score: Callable[[str], Column]) -> Column:
+    first, *others = (weight * score(field) for field, weight in weights.items())
+    return sum(others, first)
+
+
+def _tagged(tokens: Column, tag: str) -> Column:
+    return F.transform(tokens, lambda token: F.concat(F.lit(tag), token))
+
+
+def _probes(tokens: Column, tag: str, loss: Column) -> Column:
+    return F.transform(_tagged(tokens, tag), lambda token: F.struct(named(token=token, loss=loss)))

@@ -24,19 +24,19 @@ def _listings(providers: DataFrame) -> DataFrame:
 def _sites(providers: DataFrame) -> DataFrame:
     """One row per address and name, with its lowest NPI as `site` and its number of `npis`."""
     sites = _listings(providers).dropna().groupBy(*SITE).agg(*named(site=F.min("npi"), npis=F.count("*")))
-    return stage(sites.withColumn("profile", character_profile("name")))
+    return stage(sites.select("*", character_profile("name")))
 
 
 def _close_sites(sites: DataFrame, max_edits: int) -> DataFrame:
     """Sites at one address whose names are within `max_edits`. An edit spoils at most three trigrams."""
+    distance = F.levenshtein("name", "other_name")
     search = Search(
         probes=F.transform(grams("name", _GRAM_WIDTH), lambda gram: F.struct(named(token=gram, loss=F.lit(1.0)))),
         tokens=grams("other_name", _GRAM_WIDTH),
         budget=F.lit(_GRAM_WIDTH * max_edits),
-        keep=(edits_at_least(F.col("profile"), F.col("other_profile")) <= max_edits) & (F.col("name") < F.col("other_name")),
+        keep=(edits_at_least("name", "other_name") <= max_edits) & F.expr("name < other_name") & (distance <= max_edits),
     )
-    pairs = similar_pairs(sites, as_other(sites, "address"), "address", search)
-    return pairs.withColumn("distance", F.levenshtein("name", "other_name")).where(F.col("distance") <= max_edits)
+    return similar_pairs(sites, as_other(sites, "address"), "address", search).withColumn("distance", distance)
 
 
 def near_duplicates(providers: DataFrame, max_edits: int) -> DataFrame:

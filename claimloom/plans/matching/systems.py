@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.columns import is_true, named, or_else
-from claimloom.functions.similarity import TOLERANCE
+from claimloom.functions.similarity import TOLERANCE, word_profile
 from claimloom.functions.text import squeeze
 from claimloom.operators.joins import attach, keep_members, lookup
-from claimloom.operators.pairs import containing, use_all_cores
+from claimloom.operators.pairs import containing
 from claimloom.operators.ranking import first_per_key, most_frequent, top_per_key
-from claimloom.operators.staging import stage
+from claimloom.operators.staging import stage, use_all_cores
 from claimloom.plans.matching.accounts import COMPARED_DECIMALS
 from claimloom.plans.matching.comparison import TokenSetComparison, as_other
 from claimloom.plans.providers.directory import organizations
@@ -17,7 +17,6 @@ from claimloom.plans.providers.directory import organizations
 NAME_WEIGHT, ADDRESS_WEIGHT = 0.65, 0.35
 
 _BY_NAME = TokenSetComparison({"clean_name": 1.0})
-_BY_ADDRESS = TokenSetComparison({"clean_address": 1.0, "other_clean_address": 0.0})
 
 
 def _score_names(names: DataFrame, systems: DataFrame, minimum: float) -> DataFrame:
@@ -26,18 +25,17 @@ def _score_names(names: DataFrame, systems: DataFrame, minimum: float) -> DataFr
     Two names can only score that high if they share a word or are of similar length, so those are
     the join keys. Systems are filed under every length that a partner could have.
     """
-    own, other = F.col("clean_name_profile"), F.col("other_clean_name_profile")
     stretch = (200 - minimum) / minimum
-    length = other["characters"]["length"]
+    length = F.col("other_clean_name_length")
     lengths = F.sequence(F.floor(length / stretch), F.ceil(length * stretch)).cast("array<string>")
-    filed = as_other(_BY_NAME.prepare(systems), "entry_id", "code").withColumn("key", F.explode(F.array_union(other["words"], lengths)))
+    filed = as_other(_BY_NAME.prepare(systems), "entry_id", "code").withColumn("key", F.explode(F.array_union("other_clean_name_words", lengths)))
 
     distinct = use_all_cores(names.select("clean_name").where("clean_name != ''").distinct())
-    keys = F.array_append(own["words"], own["characters"]["length"].cast("string"))
+    keys = F.array_append("clean_name_words", F.col("clean_name_length").cast("string"))
     return (
         lookup(_BY_NAME.prepare(distinct).withColumn("key", F.explode(keys)), filed, "key", "inner")
-        .where(_BY_NAME.field_bound("clean_name") >= minimum - TOLERANCE)
-        .select("clean_name", "entry_id", "code", "other_clean_address", _BY_NAME.field_score("clean_name").alias("name_score"))
+        .where(_BY_NAME.may_reach(minimum))
+        .select("clean_name", "entry_id", "code", "other_clean_address", _BY_NAME.score().alias("name_score"))
         .distinct()
     )
 
@@ -49,11 +47,14 @@ def assign_systems(providers: DataFrame, systems: DataFrame, threshold: float, s
     least_name_score = max((threshold - 100 * ADDRESS_WEIGHT) / NAME_WEIGHT, 1)
     by_name = [F.round("name_score", COMPARED_DECIMALS).desc(), "entry_id"]
     shortlisted = top_per_key(_score_names(providers, systems, least_name_score), "clean_name", by_name, shortlist, "place")
+    shortlisted = shortlisted.where(F.col("name_score") >= least_name_score - TOLERANCE)
 
-    score = NAME_WEIGHT * F.col("name_score") + ADDRESS_WEIGHT * _BY_ADDRESS.field_score("clean_address")
+    score = NAME_WEIGHT * F.col("name_score") + ADDRESS_WEIGHT * TokenSetComparison.field_score("clean_address")
     compared = F.round("score", COMPARED_DECIMALS)
-    rescored = _BY_ADDRESS.prepare(lookup(providers, shortlisted, "clean_name", "inner")).select(
-        "npi", "place", *named(parent_name="code", score=score)
+    rescored = (
+        lookup(providers, shortlisted, "clean_name", "inner")
+        .select("*", word_profile("clean_address"), word_profile("other_clean_address"))
+        .select("npi", "place", *named(parent_name="code", score=score))
     )
     return first_per_key(rescored, "npi", [compared.desc(), "place"]).where(compared >= threshold).drop("place")
 

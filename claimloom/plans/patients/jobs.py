@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.plans.commercial import channel
 from claimloom.plans.patients import comorbidities, insurance, journey, master
-from claimloom.plans.run import Run
+from claimloom.plans.run import INSURANCE_DETAILS, THERAPY_DETAILS, Run
 from claimloom.study import DEFAULT_STUDY, Study
 
 
@@ -43,13 +43,13 @@ def latest_mappable_plan(spark: SparkSession, input_dir: str, study: Study = DEF
 
 def patient_timeline(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Lay out each cohort patient's diagnoses, treatments and infusion sites by quarter."""
-    run = Run(spark, input_dir, study=study).share_evidence()
+    run = Run(spark, input_dir, study=study).share_evidence("place")
     return journey.quarterly_timeline(run.care, run.cohort)
 
 
 def territory_patients(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Count cohort patients per territory and primary specialty, with how recently they were seen."""
-    run = Run(spark, input_dir, study=study).share_evidence()
+    run = Run(spark, input_dir, study=study).share_evidence("place")
     return master.summarise_territories(run.attribution, run.milestones, study.launch_date)
 
 
@@ -64,7 +64,7 @@ def patient_360_new_drug(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Replace the companion of the master table in which the new drug is the treatment."""
-    run = Run(spark, input_dir, output_dir, study).share_evidence()
+    run = Run(spark, input_dir, output_dir, study).share_evidence(*THERAPY_DETAILS)
     return run.store.replace("patient_360_new_drug", journey.new_drug_patients(run.evidence, run.windows, run.directory))
 
 
@@ -72,7 +72,7 @@ def account_scorecard(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Store one scorecard for providers and one for organisations: patients, therapy and orders."""
-    run = Run(spark, input_dir, output_dir, study).share_evidence()
+    run = Run(spark, input_dir, output_dir, study).share_evidence(*THERAPY_DETAILS)
     dispensed = channel.link_dispenses(run.raw["channel_feed"], run.raw["pharmacy_events"], study.new_drug_ndc)
     scores = master.score_accounts(run.patients, dispensed, run.channel_versions, run.raw["crm_accounts"])
     return run.store_split(scores, "level", {"HCP": "hcp_scorecard", "HCO": "hco_scorecard"})
@@ -80,7 +80,7 @@ def account_scorecard(
 
 def store_patient_master(run: Run) -> DataFrame:
     """Store the master table; the rest of the run takes its patients from it."""
-    run.share_evidence()
+    run.share_evidence(*INSURANCE_DETAILS, "place")
     claims = run.cohort_claims
     table = master.assemble_master(run.patients, run.milestones, _comorbidities(run, claims), _payers(run, claims))
     run.patients = run.insured_patients = run.store.replace("patient_360", table)

@@ -72,7 +72,7 @@ def score_plans(claims: DataFrame, evidence: DataFrame, codes: StudyCodes, windo
     )
     outcomes = {result.lower(): F.count_if(F.col("result") == result) for result in FILL_RESULTS}
     fills = (
-        claims.where(~is_medical() & window.holds() & codes.carries("NDC", "legacy"))
+        claims.where(~is_medical() & window.holds() & codes.carries("legacy", by=["NDC"]))
         .select("plan_id", "claim_id", "result", "pharmacy_channel")
         .distinct()
         .groupBy("plan_id")

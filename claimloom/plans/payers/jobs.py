@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.dates import DateRange
 from claimloom.plans.payers import by_claim, lives, names, spine
-from claimloom.plans.run import Run
+from claimloom.plans.run import INSURANCE_DETAILS, Run
 from claimloom.study import DEFAULT_STUDY, Study
 
 DETAIL_TABLES = {"HCP": "payer_hcp_detail", "HCO": "payer_hco_detail"}
@@ -66,13 +66,13 @@ def payer_provider_detail(
 
 def adjudication_rates(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Report approval, rejection, reversal and denial rates of each drug by territory and payer."""
-    run = Run(spark, input_dir, study=study).share_evidence()
+    run = Run(spark, input_dir, study=study)
     return spine.rate_adjudication(_spine(run), run.evidence, run.claims, run.study_codes, run.windows.long)
 
 
 def payer_provider_universe(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Count all providers and billing organisations that touch each payer's patients, primary or not."""
-    run = Run(spark, input_dir, study=study).share_evidence()
+    run = Run(spark, input_dir, study=study).share_evidence(*INSURANCE_DETAILS, "org_npi")
     return spine.count_universe(_spine(run), run.care)
 
 
@@ -140,5 +140,5 @@ def _lives(run: Run) -> DataFrame:
 
 
 def _spine(run: Run) -> DataFrame:
-    run.share_evidence()
+    run.share_evidence(*INSURANCE_DETAILS)
     return spine.build_spine(run.insured_patients, run.care, run.plan_payers, run.cutoff)

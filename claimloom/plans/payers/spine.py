@@ -12,6 +12,7 @@ from claimloom.functions.labels import UNKNOWN, or_unknown
 from claimloom.functions.numbers import percent
 from claimloom.operators.joins import attach, lookup
 from claimloom.operators.shaping import for_each, stack, union_all
+from claimloom.operators.staging import stage
 from claimloom.plans.claims.evidence import StudyCodes, has_kind, has_label
 from claimloom.plans.claims.feeds import CLAIM_KEY, is_medical
 from claimloom.plans.patients.profile import ADULT_AGE
@@ -100,7 +101,7 @@ def measure_patients(spine: DataFrame, evidence: DataFrame, claims: DataFrame, c
         .agg(*named(claims=F.count_distinct(*CLAIM_KEY), last_tx_date=F.max("claim_date")))
     )
     denied = (
-        claims.where(window.holds() & (F.col("result") == "REJECTED") & codes.carries("NDC"))
+        claims.where(window.holds() & (F.col("result") == "REJECTED") & codes.carries(by=["NDC"]))
         .groupBy("patient_id")
         .agg(F.count_distinct("claim_id").alias("denials"))
     )
@@ -130,21 +131,19 @@ def _with_denial_rate(rows: DataFrame) -> DataFrame:
 
 def rate_adjudication(spine: DataFrame, evidence: DataFrame, claims: DataFrame, codes: StudyCodes, window: DateRange) -> DataFrame:
     """Per cell and drug, how its patients' fills were adjudicated. Rates come from summed counts."""
-    fills = claims.where(~is_medical() & window.holds() & codes.carries("NDC", *DRUGS))
+    fills = claims.where(~is_medical() & window.holds() & codes.carries(*DRUGS, by=["NDC"]))
     filled = (
-        stack(fills, "drug", "carried", {drug: codes.carries("NDC", drug) for drug in DRUGS})
+        stack(fills, "drug", "carried", {drug: codes.carries(drug, by=["NDC"]) for drug in DRUGS})
         .where("carried")
-        .select("patient_id", "drug", "claim_id", "result")
-        .distinct()
-        .withColumn("fill", F.lit(True))
+        .select("patient_id", "drug", *CLAIM_KEY, "result")
     )
-    billed = evidence.where(is_medical() & has_label(*DRUGS) & window.holds()).selectExpr("patient_id", "label AS drug", "false AS fill")
+    billed = evidence.where(is_medical() & has_label(*DRUGS) & window.holds()).selectExpr("patient_id", "label AS drug", *CLAIM_KEY)
     counts = {
-        "fills": F.col("fill"),
-        "medical_claims": ~F.col("fill"),
+        "fills": ~is_medical(),
+        "medical_claims": is_medical(),
         **{result.lower(): F.col("result") == result for result in FILL_RESULTS},
     }
-    per_patient = union_all([filled, billed]).groupBy("patient_id", "drug").agg(*[F.count_if(c).alias(n) for n, c in counts.items()])
+    per_patient = union_all([filled, billed]).distinct().groupBy("patient_id", "drug").agg(*[F.count_if(c).alias(n) for n, c in counts.items()])
     patients = for_each(spine.select("patient_id", "territory_id", "payer"), drug=DRUGS)
     rates = {
         "approval_rate": percent("paid", "fills", 2),
@@ -163,9 +162,6 @@ def rate_adjudication(spine: DataFrame, evidence: DataFrame, claims: DataFrame,
 def count_universe(spine: DataFrame, care: DataFrame) -> DataFrame:
     """Per cell, all providers and billing organisations that its patients saw for the disease."""
     parties = care.groupingSets([["patient_id", "npi"], ["patient_id", "org_npi"]], "patient_id", "npi", "org_npi").count()
-    seen = (
-        spine.select("patient_id", "territory_id", "payer")
-        .join(parties, "patient_id", "left")
-        .select("territory_id", "payer", "npi", "org_npi")
-    )
+    cells = stage(spine.select("patient_id", "territory_id", "payer"))
+    seen = union_all([cells, lookup(parties, cells, "patient_id", "inner")]).select("territory_id", "payer", "npi", "org_npi")
     return at_levels(seen).distinct().groupBy(*CELL).agg(*named(hcps=F.count("npi"), hcos=F.count("org_npi")))

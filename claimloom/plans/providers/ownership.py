@@ -7,9 +7,10 @@ from claimloom.functions.aggregates import any_row
 from claimloom.functions.columns import named
 from claimloom.functions.text import blank_to_null
 from claimloom.operators.graphs import ancestor_lines
-from claimloom.operators.joins import lookup, with_group_totals
-from claimloom.operators.shaping import stack
-from claimloom.operators.staging import stage
+from claimloom.operators.joins import drop_members, lookup, with_group_totals
+from claimloom.operators.ranking import first_per_key
+from claimloom.operators.shaping import stack, union_all
+from claimloom.operators.staging import stage, together
 from claimloom.plans.providers.registry import PARENT_POINTERS, institutions
 
 SEED_TIER = 1
@@ -36,17 +37,25 @@ def expand_families(entities: DataFrame, accounts: DataFrame) -> DataFrame:
 def roll_up(entities: DataFrame, medical: DataFrame) -> DataFrame:
     """Per organisation, the size and depth of everything it owns and the distinct patients billed there."""
     sites = institutions(entities).select("entity_id", "npi", "immediate_parent_id")
-    lines = ancestor_lines(sites, "entity_id", "immediate_parent_id")
-    shape = (
-        lines.select(F.posexplode("line").alias("distance", "entity_id"))
-        .groupBy("entity_id")
-        .agg(*named(descendants=F.count("*") - 1, depth=F.max("distance")))
+    lines, billed = together(
+        entities.sparkSession,
+        lambda: ancestor_lines(sites, "entity_id", "immediate_parent_id"),
+        lambda: stage(medical.select(named(npi="billing_npi", patient_id="patient_id")).dropna().distinct()),
     )
-    billed = medical.select(named(npi="billing_npi", patient_id="patient_id")).dropna().distinct()
-    patients = (
-        lookup(billed, lines.select("npi", "line"), "npi", "inner")
-        .select("patient_id", F.explode("line").alias("entity_id"))
-        .groupBy("entity_id")
-        .agg(F.count_distinct("patient_id").alias("patients"))
-    )
-    return shape.join(patients, "entity_id", "left").fillna(0, ["patients"])
+    members = lines.select("npi", F.posexplode("line").alias("distance", "entity_id"))
+    shape = members.groupBy("entity_id").agg(*named(descendants=F.count("*") - 1, depth=F.max("distance")))
+    return shape.join(_family_patients(members, billed), "entity_id", "left").fillna(0, ["patients"])
+
+
+def _family_patients(members: DataFrame, billed: DataFrame) -> DataFrame:
+    """A family's patients are those of its biggest biller, which are known, plus any that others add.
+
+    So the patients of a very large biller are never copied to each of its ancestors.
+    """
+    sizes = billed.groupBy("npi").agg(F.count("*").alias("patients"))
+    billers = lookup(members.select("entity_id", "npi").distinct(), sizes, "npi", "inner")
+    biggest = stage(first_per_key(billers, "entity_id", [F.desc("patients"), "npi"]))
+    others = lookup(billers, biggest.select("entity_id", F.col("npi").alias("biggest")), "entity_id").where("npi != biggest")
+    seen = lookup(billed, others, "npi", "inner").select("entity_id", "patient_id", F.col("biggest").alias("npi"))
+    added = drop_members(seen.distinct(), billed, ["npi", "patient_id"]).withColumn("patients", F.lit(1))
+    return union_all([biggest, added]).groupBy("entity_id").agg(F.sum("patients").alias("patients"))

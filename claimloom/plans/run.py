@@ -25,6 +25,10 @@ from claimloom.sources.raw import RawTables
 from claimloom.sources.store import TableStore
 from claimloom.study import DEFAULT_STUDY, Study
 
+THERAPY_DETAILS = ("by_ndc",)
+INSURANCE_DETAILS = (*THERAPY_DETAILS, *feeds.CLAIM_KEY, "plan_id")
+"""The details of shared evidence that `Run.patients` and `Run.insured_patients` need."""
+
 _log = logging.getLogger("claimloom")
 
 
@@ -109,13 +113,21 @@ class Run:
     def evidence(self) -> DataFrame:
         return evidence.study_evidence(self.claims, self.study_codes)
 
-    def share_evidence(self, stored: DataFrame | None = None) -> "Run":
-        """Scan the feeds for evidence only once. For jobs that read it in several places."""
+    def share_evidence(self, *details: str) -> "Run":
+        """Scan the feeds for evidence only once, for jobs that read it in several places.
+
+        Only the visit columns and the named details are kept. The cutoff is read at the same time.
+        """
         if not self._evidence_is_shared:
-            self.evidence = stage(self.evidence) if stored is None else stored
-            self._evidence_is_shared = True
+            kept = self.evidence.select(*evidence.VISIT_COLUMNS, *details)
+            shared, _ = together(self.spark, lambda: stage(kept), lambda: self.cutoff)
+            self.use_evidence(shared)
         return self
 
+    def use_evidence(self, stored: DataFrame) -> None:
+        self.evidence = stored
+        self._evidence_is_shared = True
+
     @cached_property
     def care(self) -> DataFrame:
         return evidence.disease_care(self.evidence, self.windows.long)

@@ -39,7 +39,7 @@ class KeyedTable:
     def before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
         """The rows of the wanted keys as a batch found them, even if it has been attempted since."""
         earlier = self._history().where(F.col("_batch") < batch_id)
-        return self._latest(keep_members(earlier, wanted, self._keys)).drop("_batch")
+        return self._latest(keep_members(earlier, wanted.select(*self._keys).distinct(), self._keys)).drop("_batch")
 
     def _history(self) -> DataFrame:
         stored = self.store.read_if_exists(self.name)
