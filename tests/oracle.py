@@ -33,6 +33,11 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan as text, with adaptive changes once the result has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 
