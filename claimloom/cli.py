@@ -26,7 +26,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     job = jobs[arguments.job]
     given = vars(arguments)
-    given["study"] = replace(DEFAULT_STUDY, **{field.name: given[field.name] for field in fields(Study) if field.name in given})
+    given["study"] = replace(
+        DEFAULT_STUDY, **{field.name: given[field.name] for field in fields(Study) if field.name in given}
+    )
     options = {name: given[name] for name in inspect.signature(job).parameters if name in given}
 
     spark = build_session(arguments.master)
@@ -63,4 +65,6 @@ def _add_option(group, name: str, annotation: type, default: object) -> None:
     """Dates are ISO text and lists are JSON; an option that is not given keeps the job's default."""
     readers = {date: date.fromisoformat, int: int, float: float, str: str}
     reader = str if get_args(annotation) == (str, type(None)) else readers.get(annotation, json.loads)
-    group.add_argument(f"--{name.replace('_', '-')}", type=reader, default=argparse.SUPPRESS, help=f"default: {default}")
+    group.add_argument(
+        f"--{name.replace('_', '-')}", type=reader, default=argparse.SUPPRESS, help=f"default: {default}"
+    )

@@ -38,7 +38,13 @@ class Check:
 
 def _result(category: str, name: Column, status: Column, failed: Column, checked: Column) -> Column:
     return F.struct(
-        named(category=F.lit(category), check_name=name, status=status, failed=failed.cast("bigint"), checked=checked.cast("bigint"))
+        named(
+            category=F.lit(category),
+            check_name=name,
+            status=status,
+            failed=failed.cast("bigint"),
+            checked=checked.cast("bigint"),
+        )
     )
 
 
@@ -71,7 +77,10 @@ def check_columns(rows: DataFrame, expected: Sequence[str], missing: Check, extr
 
 def conflicting_values(rows: DataFrame, dependencies: Mapping[str, tuple[Column, Column]]) -> DataFrame:
     """For named (key, value) dependencies, the keys with more than one non-null value, from one scan."""
-    pairs = [F.struct(named(check_name=F.lit(name), key_value=key, value=value)) for name, (key, value) in dependencies.items()]
+    pairs = [
+        F.struct(named(check_name=F.lit(name), key_value=key, value=value))
+        for name, (key, value) in dependencies.items()
+    ]
     return (
         rows.select(F.inline(F.array(*pairs)))
         .dropna()

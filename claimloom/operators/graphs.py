@@ -22,7 +22,9 @@ def ancestor_lines(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         for _ in range(_JUMPS_PER_PASS):
             extended = F.array_union("line", F.coalesce("_line", F.array()))
             onward = F.when(~F.array_contains(extended, F.col("_parent")), F.col("_parent"))
-            lines = lookup(lines, further, parent).withColumns({"line": extended, parent: onward}).drop("_line", "_parent")
+            lines = (
+                lookup(lines, further, parent).withColumns({"line": extended, parent: onward}).drop("_line", "_parent")
+            )
         lines = stage(lines)
         if lines.where(F.isnotnull(parent)).isEmpty():
             return lines.drop(parent)

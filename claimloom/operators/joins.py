@@ -26,6 +26,8 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: Keys, how: str = "left") -
     aliases = {key: f"_lookup_{key}" for key in key_list(on)}
     present = " AND ".join(f"`{key}` IS NOT NULL" for key in aliases)
     equal = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
+    if how in ("inner", "semi"):
+        rows = rows.where(present)
     joined = rows.join(dimension.where(present).withColumnsRenamed(aliases), F.expr(equal), how)
     return joined if how in ("semi", "anti") else joined.drop(*aliases.values())
 

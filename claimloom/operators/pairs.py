@@ -46,7 +46,9 @@ def similar_pairs(
     found = []
     if not crowded.isEmpty():
         crowded = stage(crowded)
-        found.append(_search_index(keep_members(left, crowded, block), keep_members(right, crowded, block), block, search))
+        found.append(
+            _search_index(keep_members(left, crowded, block), keep_members(right, crowded, block), block, search)
+        )
         left = drop_members(left, crowded, block)
     found.append(lookup(left, right, block, "inner").where(search.keep))
     # Staging also keeps Spark from moving a caller's costly filters in front of the cheap tests in `keep`.
@@ -60,12 +62,14 @@ def _search_index(left: DataFrame, right: DataFrame, block: str, search: Search)
     """
     key = F.xxhash64(block, "token")
     postings = right.withColumn("token", F.explode(F.array_union(search.tokens, F.lit([_ANY_TOKEN]))))
-    postings = postings.withColumn("_key", key).withColumnRenamed(block, "_block").drop("token")
+    postings = postings.withColumn("_key", key).drop("token")
     last_resort = F.struct(named(token=F.lit(_ANY_TOKEN), loss=F.lit(TOLERANCE**2)))
     probes = left.select("*", F.inline(F.array_append(search.probes, last_resort))).withColumn("_key", key)
 
     row = Window.partitionBy(*left.columns)
-    cheaper = row.orderBy(F.try_divide("count", "loss").asc_nulls_first(), "token").rowsBetween(Window.unboundedPreceding, -1)
+    cheaper = row.orderBy(F.try_divide("count", "loss").asc_nulls_first(), "token").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     chosen = stage(
         lookup(probes, postings.groupBy("_key").count(), "_key")
         .fillna(0, ["count"])
@@ -74,8 +78,7 @@ def _search_index(left: DataFrame, right: DataFrame, block: str, search: Search)
         .where(F.when(F.col("selective"), F.expr("needed AND count > 0")).otherwise(F.col("token") == _ANY_TOKEN))
         .select(*left.columns, "_key")
     )
-    found = tiled_join(chosen, postings, "_key").where(search.keep & (F.col(block) == F.col("_block")))
-    return found.drop("_key", "_block").distinct()
+    return tiled_join(chosen, postings, [block, "_key"]).where(search.keep).drop("_key").distinct()
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Keys, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -87,7 +90,9 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Keys, tile_rows: int = TIL
     hot = _key_sizes(left, right, keys).where(F.col("_left").cast("double") * F.col("_right") > tile_rows**2)
     if hot.isEmpty():
         return lookup(left, right, keys, "inner")
-    bands = stage(hot.select(*keys, *[F.ceil(F.col(side) / tile_rows).cast("int").alias(side) for side in ("_left", "_right")]))
+    bands = stage(
+        hot.select(*keys, *[F.ceil(F.col(side) / tile_rows).cast("int").alias(side) for side in ("_left", "_right")])
+    )
     tile = [*keys, "_left", "_right"]
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -98,7 +103,9 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Keys, tile_rows: int = TIL
         )
         return use_all_cores(salted, *tile)
 
-    return tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").hint("merge"), tile).drop("_left", "_right")
+    return (
+        tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").hint("merge"), tile).drop("_left", "_right")
+    )
 
 
 def _key_sizes(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
@@ -123,4 +130,8 @@ def containing(texts: DataFrame, text: str, needles: DataFrame, needle: str) ->
         .withColumn("_anchor", F.substr(text, "_start", "_width"))
     )
     first_occurrence = F.position(needle, text) == F.col("_start")
-    return lookup(pieces, anchored, "_anchor", "inner").where(first_occurrence).drop("_widths", "_width", "_start", "_anchor")
+    return (
+        lookup(pieces, anchored, "_anchor", "inner")
+        .where(first_occurrence)
+        .drop("_widths", "_width", "_start", "_anchor")
+    )

@@ -39,7 +39,9 @@ def most_frequent(rows: DataFrame, keys: Keys, value: str) -> DataFrame:
     return first_per_key(counts, keys, [F.desc("count"), value]).drop("count")
 
 
-def number_rows(rows: DataFrame, bucket: Column, order: Sequence[ColumnLike], number: str, keys: Keys = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame, bucket: Column, order: Sequence[ColumnLike], number: str, keys: Keys = ()
+) -> DataFrame:
     """Number each key's rows from 1 by `bucket`, then `order`, without sorting them in one task.
 
     Rows are numbered inside their (non-null) bucket; only the bucket sizes are added up in order.
@@ -54,7 +56,9 @@ def number_rows(rows: DataFrame, bucket: Column, order: Sequence[ColumnLike], nu
     return numbered.drop("_bucket", "_offset")
 
 
-def rank_all(rows: DataFrame, keys: Keys, order: Sequence[ColumnLike], max_task_rows: int = MAX_RANKED_IN_TASK) -> DataFrame:
+def rank_all(
+    rows: DataFrame, keys: Keys, order: Sequence[ColumnLike], max_task_rows: int = MAX_RANKED_IN_TASK
+) -> DataFrame:
     """Add the `rank` of every row within its (non-null) key, for a total `order`.
 
     If some key has more than `max_task_rows` rows, the rows are first cut into ranges, so that this

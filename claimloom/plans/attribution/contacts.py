@@ -125,7 +125,9 @@ def primary_by_window(evidence: DataFrame, clinicians: DataFrame, windows: Seque
         )
         for window in windows
     ]
-    contacts = visit_days(disease_care(evidence, span)).groupBy("patient_id", "npi").agg(F.array(*measures).alias("years"))
+    contacts = (
+        visit_days(disease_care(evidence, span)).groupBy("patient_id", "npi").agg(F.array(*measures).alias("years"))
+    )
     candidates = eligible_contacts(contacts, clinicians).select("patient_id", "npi", "priority", F.inline("years"))
     picks = {f"npi_{window.end.year}": max_if("npi", F.col("year") == window.end.year) for window in windows}
     return (

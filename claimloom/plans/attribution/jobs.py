@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.operators.joins import keep_members
 from claimloom.operators.staging import stage
 from claimloom.plans.attribution import contacts, reach, roles
+from claimloom.plans.claims.evidence import disease_care, new_drug_as_treatment
 from claimloom.plans.cohorts.other_drugs import other_injections
+from claimloom.plans.cohorts.selection import new_drug_cohort
 from claimloom.plans.run import Run
 from claimloom.study import DEFAULT_STUDY, Study
 
@@ -52,6 +55,14 @@ def patient_provider_roles(
     return store_roles(Run(spark, input_dir, output_dir, study).share_evidence())
 
 
+def new_drug_provider_roles(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Give diagnosed patients on the new drug their provider roles, with that drug as the treatment."""
+    run = Run(spark, input_dir, study=study).share_evidence()
+    care = disease_care(new_drug_as_treatment(run.evidence), run.windows.long)
+    seen = keep_members(contacts.summarise_contacts(care, study.ranking_start), new_drug_cohort(care), "patient_id")
+    return roles.assign_roles(seen, run.clinicians, study.treatment_start)
+
+
 def provider_touchpoints(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Count the patients that each provider touches in key roles, with the best reason to list them."""
     run = Run(spark, input_dir, study=study).share_evidence()

@@ -50,13 +50,19 @@ def count_referrals(medical: DataFrame) -> DataFrame:
 
 def first_diagnoses(evidence: DataFrame) -> DataFrame:
     """When each provider (possibly null) first gave each patient the specific diagnosis."""
-    return evidence.where(has_label("specific")).groupBy("npi", "patient_id").agg(F.min("claim_date").alias("first_seen"))
+    return (
+        evidence.where(has_label("specific")).groupBy("npi", "patient_id").agg(F.min("claim_date").alias("first_seen"))
+    )
 
 
 def by_employer(diagnoses: DataFrame, providers: DataFrame) -> DataFrame:
     """`first_diagnoses` per employing organisation (possibly null) in place of the provider."""
     employers = providers.select(named(npi="npi", hco_npi="hco_primary_npi")).distinct()
-    return lookup(diagnoses, employers, "npi").groupBy("hco_npi", "patient_id").agg(F.min("first_seen").alias("first_seen"))
+    return (
+        lookup(diagnoses, employers, "npi")
+        .groupBy("hco_npi", "patient_id")
+        .agg(F.min("first_seen").alias("first_seen"))
+    )
 
 
 def credit_diagnoses(diagnoses: DataFrame, account: str, profiles: DataFrame, recent: DateRange) -> DataFrame:
@@ -118,9 +124,13 @@ def build_target_list(
         .agg(*named(diagnosed=any_row(has_label("specific")), treated=any_row(has_label("legacy") & recent.holds())))
         .where("diagnosed OR treated")
     )
-    contacts = care.where(has_kind("DX", "TX")).groupBy("patient_id", "npi").agg(F.max("claim_date").alias("last_visit"))
+    contacts = (
+        care.where(has_kind("DX", "TX")).groupBy("patient_id", "npi").agg(F.max("claim_date").alias("last_visit"))
+    )
     listed = lookup(contacts, directory.select("npi", "priority"), "npi", "inner")
-    attributed = first_per_key(listed, "patient_id", ["priority", F.desc("last_visit"), "npi"]).join(patients, "patient_id")
+    attributed = first_per_key(
+        listed, "patient_id", ["priority", F.desc("last_visit"), "npi"]
+    ).join(patients, "patient_id")
     cohorts = {
         "diagnosed": "diagnosed",
         "treated": "treated",

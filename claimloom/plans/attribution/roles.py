@@ -114,13 +114,19 @@ def describe_first_visits(care: DataFrame, cohort: DataFrame, claims: DataFrame)
 def count_touchpoints(roles: DataFrame, care_team: DataFrame) -> DataFrame:
     """Per provider, the patients touched in each key role and the best care-team role held."""
     role = F.col("role")
-    key_roles = {"first_dx": role == "first_dx", "first_tx": role == "first_tx", "most_seen": role.startswith("most_seen")}
+    key_roles = {
+        "first_dx": role == "first_dx",
+        "first_tx": role == "first_tx",
+        "most_seen": role.startswith("most_seen"),
+    }
     touched = (
         roles.groupBy("npi", "patient_id")
         .agg(*[any_row(held).alias(name) for name, held in key_roles.items()])
         .where(" OR ".join(key_roles))
         .groupBy("npi")
-        .agg(*[F.count_if(is_true(name)).alias(f"{name}_patients") for name in key_roles], F.count("*").alias("patients"))
+        .agg(
+            *[F.count_if(is_true(name)).alias(f"{name}_patients") for name in key_roles], F.count("*").alias("patients")
+        )
     )
     reasons = F.lit(CARE_TEAM_ROLES)
     precedence = F.array_position(reasons, F.concat("kind", "slot"))

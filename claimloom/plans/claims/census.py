@@ -28,7 +28,9 @@ def count_parties(events: DataFrame, providers: DataFrame) -> DataFrame:
     in_medical = F.expr("medical AND (org_npi IS NULL OR listed)")
     feeds = {"medical": in_medical, "pharmacy": F.col("pharmacy"), "combined": in_medical | F.col("pharmacy")}
     rows = [
-        F.struct(F.lit(feed).alias("feed"), *[F.count(F.when(inside, F.col(key))).alias(n) for n, key in parties.items()])
+        F.struct(
+            F.lit(feed).alias("feed"), *[F.count(F.when(inside, F.col(key))).alias(n) for n, key in parties.items()]
+        )
         for feed, inside in feeds.items()
     ]
     return seen.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
@@ -67,7 +69,12 @@ def resolve_links(events: DataFrame, patients: DataFrame, providers: DataFrame,
             F.explode(F.array_compact("links")).alias("link"),
         )
     )
-    dimensions = {"patient": patients, "provider": providers, "plan": plans, "payer": plans.where("payer_id IS NOT NULL")}
+    dimensions = {
+        "patient": patients,
+        "provider": providers,
+        "plan": plans,
+        "payer": plans.where("payer_id IS NOT NULL"),
+    }
     known = union_all(
         dimensions[link].select(named(link=F.lit(link), key=F.col(key).cast("string")))
         for link, key in LINK_KEYS.items()

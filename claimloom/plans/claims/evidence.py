@@ -46,7 +46,9 @@ class StudyCodes:
         """Whether the claim has a code of the types `by` with one of the labels; any label if none is given."""
         tests = []
         for code_type in by:
-            codes = sorted({e.code for e in self.entries if e.code_type == code_type and (not labels or e.label in labels)})
+            codes = sorted(
+                {e.code for e in self.entries if e.code_type == code_type and (not labels or e.label in labels)}
+            )
             if codes:
                 column = CODE_COLUMNS[code_type]
                 tests.append(lists_any(column, codes) if code_type == "DX" else as_column(column).isin(codes))
@@ -105,6 +107,11 @@ def _is_one_of(column: str, words: Sequence[str]) -> Column:
     return F.expr(f"{column} IN ({', '.join(map(repr, words))})")
 
 
+def new_drug_as_treatment(evidence: DataFrame) -> DataFrame:
+    """The evidence with the new drug in place of the established treatments, to rerun a report for it."""
+    return evidence.where(has_kind("DX", "NEW")).withColumn("kind", F.when(has_kind("NEW"), "TX").otherwise("DX"))
+
+
 def disease_care(evidence: DataFrame, window: DateRange) -> DataFrame:
     """The diagnoses and established treatments inside a window."""
     return evidence.where(has_kind("DX", "TX") & window.holds())

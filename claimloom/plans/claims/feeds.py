@@ -57,6 +57,10 @@ def claim_events(medical: DataFrame, pharmacy: DataFrame) -> DataFrame:
     return union_all([services, fills])
 
 
+def final_fills(pharmacy: DataFrame) -> DataFrame:
+    return pharmacy.where("upper(trim(transaction_status)) = 'FINAL'")
+
+
 def dated_claims(events: DataFrame) -> DataFrame:
     return events.where("claim_date IS NOT NULL")
 

@@ -18,7 +18,7 @@ def unify_claims(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 def data_cutoff(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Record the last complete month that both feeds cover, where all report windows end."""
-    return Run(spark, input_dir, output_dir).store_cutoff()
+    return store_cutoff(Run(spark, input_dir, output_dir))
 
 
 def study_claims(
@@ -82,17 +82,16 @@ def treating_organizations(spark: SparkSession, input_dir: str, study: Study = D
     return extracts.treating_sites(run.evidence, window, run.raw["providers"])
 
 
+def store_cutoff(run: Run) -> DataFrame:
+    return run.publish("data_cutoff", run.find_coverage())
+
+
 def store_claims(run: Run) -> DataFrame:
-    """Store the claims table; the rest of the run reads it in place of the feeds."""
-    run.claims = run.store.replace("unify_claims", feeds.claims_table(run.claims))
-    return run.claims
+    return run.publish("unify_claims", feeds.claims_table(feeds.dated_claims(run.events)))
 
 
 def store_evidence(run: Run) -> DataFrame:
-    """Store the evidence table; the rest of the run reads it in place of the claims."""
-    stored = run.store.replace("study_claims", evidence_table(run.evidence, run.windows))
-    run.use_evidence(stored)
-    return stored
+    return run.publish("study_claims", evidence_table(run.find_evidence(), run.windows))
 
 
 def _treatment_claims(run: Run) -> DataFrame:

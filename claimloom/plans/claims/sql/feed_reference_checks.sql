@@ -5,7 +5,8 @@ WITH events AS (
     SELECT 'pharmacy', pharmacy_event_id, patient_id, prescriber_npi, coalesce(primary_plan_id, secondary_plan_id)
     FROM pharmacy_events
 ), links AS (
-    SELECT feed, 'patient' AS link, patient_id IS NULL AS missing, patient_id IN (SELECT patient_id FROM patients) AS hit
+    SELECT feed, 'patient' AS link, patient_id IS NULL AS missing, patient_id IN (SELECT patient_id
+    FROM patients) AS hit
     FROM events
     UNION ALL SELECT feed, 'provider', npi IS NULL, npi IN (SELECT npi FROM providers) FROM events
     UNION ALL SELECT feed, 'plan', plan_id IS NULL, plan_id IN (SELECT plan_id FROM plans) FROM events

@@ -51,7 +51,9 @@ def current_cohort(evidence: DataFrame, treatment_start: date) -> DataFrame:
 def _tier(windows: Windows) -> Column:
     in_long, in_short = windows.long.holds(), windows.short.holds()
     specified = at_least_two("claim_date", has_label("specific") & in_long) & any_row(has_kind("TX") & in_short)
-    incremental = at_least_two("claim_date", has_label("unspecific") & in_long) & any_row(has_label("legacy") & in_short)
+    incremental = (
+        at_least_two("claim_date", has_label("unspecific") & in_long) & any_row(has_label("legacy") & in_short)
+    )
     return first_match([(specified, "Specified"), (incremental, "Incremental")])
 
 
@@ -78,6 +80,17 @@ def compare_tiers(evidence: DataFrame, windows: Windows, earlier: Windows) -> Da
     )
 
 
+def new_drug_tier() -> Column:
+    """Aggregate: the tier of a patient on the new drug; null without it or without a repeated diagnosis."""
+    tiers = {"specific": "Specified", "unspecific": "Incremental"}
+    tier = first_match((at_least_two("claim_date", has_label(label)), name) for label, name in tiers.items())
+    return F.when(any_row(has_label("new")), tier)
+
+
+def new_drug_cohort(evidence: DataFrame) -> DataFrame:
+    return evidence.groupBy("patient_id").agg(new_drug_tier().alias("tier")).where("tier IS NOT NULL")
+
+
 def demographic_cohort(evidence: DataFrame, profiles: DataFrame, window: DateRange) -> DataFrame:
     """Patients with enough evidence for their sex and age; the disease mostly shows in young boys."""
     dates = (
@@ -114,7 +127,9 @@ def diagnosis_only_cohorts(claims: DataFrame, profiles: DataFrame, study: Study)
     """
     window = DateRange(study.diagnosis_start, study.prior_cutoff)
     days = (
-        claims.where(is_paid() & lists_any("dx_codes", [study.related_code, study.unspecific_code, study.specific_code]))
+        claims.where(
+            is_paid() & lists_any("dx_codes", [study.related_code, study.unspecific_code, study.specific_code])
+        )
         .groupBy("patient_id", "claim_date")
         .agg(
             *named(
@@ -136,5 +151,8 @@ def diagnosis_only_cohorts(claims: DataFrame, profiles: DataFrame, study: Study)
         )
     )
     aged = patients.join(profiles.select("patient_id", "age"), "patient_id", "left")
-    cohorts = {"related": F.when(F.col("age") <= RELATED_MAX_AGE, F.col("related")), "unspecific_only": "unspecific_only"}
+    cohorts = {
+        "related": F.when(F.col("age") <= RELATED_MAX_AGE, F.col("related")),
+        "unspecific_only": "unspecific_only",
+    }
     return stack(aged, "cohort", "found", cohorts).where("found IS NOT NULL").select("cohort", "patient_id", "found.*")

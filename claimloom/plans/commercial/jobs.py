@@ -33,6 +33,12 @@ def channel_patients(spark: SparkSession, input_dir: str, study: Study = DEFAULT
     return kpis.daily_patients(_patient_sightings(run), run.channel_records)
 
 
+def active_prescribers(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """List the days on which each listed provider prescribed or gave the new drug, with their territory."""
+    run = Run(spark, input_dir, study=study)
+    return kpis.prescriber_sightings(run.evidence, run.directory).selectExpr("day", "subject AS npi", "territory_id")
+
+
 def channel_volume(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Report daily shipped units by channel and the hospital accounts that order for the first time."""
     return channel.daily_volume(Run(spark, input_dir, study=study).channel_records)
@@ -61,7 +67,9 @@ def launch_kpis(
     run = Run(spark, input_dir, output_dir, study).share_evidence()
     sightings = union_all([_patient_sightings(run), kpis.prescriber_sightings(run.evidence, run.directory)])
     daily = run.store_all({"daily_sightings": sightings, "daily_volume": channel.daily_volume(run.channel_records)})
-    figures = kpis.period_figures(daily["daily_sightings"], daily["daily_volume"], territory_ids(run.territories), run.periods)
+    figures = kpis.period_figures(
+        daily["daily_sightings"], daily["daily_volume"], territory_ids(run.territories), run.periods
+    )
     return run.store.replace("launch_kpis", figures)
 
 
@@ -77,9 +85,13 @@ def launch_patient_splits(
     """Replace the split of new-drug patients by insurance, age and severity per territory and period."""
     run = Run(spark, input_dir, output_dir, study).share_evidence(*INSURANCE_DETAILS)
     on_drug = stage(kpis.last_new_drug_claims(run.evidence, run.periods))
-    severities = rate_severity(keep_members(run.claims, on_drug, "patient_id"), run.lists.codes("severity"), run.windows.long)
+    severities = rate_severity(
+        keep_members(run.claims, on_drug, "patient_id"), run.lists.codes("severity"), run.windows.long
+    )
     patients = attach(run.insured_patients.join(on_drug, "patient_id"), "patient_id", severities)
-    return run.store.replace("launch_patient_splits", kpis.split_patients(patients, territory_ids(run.territories), run.periods))
+    return run.store.replace(
+        "launch_patient_splits", kpis.split_patients(patients, territory_ids(run.territories), run.periods)
+    )
 
 
 def trend_series(
@@ -87,7 +99,9 @@ def trend_series(
 ) -> DataFrame:
     """Replace the gap-free series of monthly treatment starts and weekly units per territory."""
     run = Run(spark, input_dir, output_dir, study).share_evidence(*THERAPY_DETAILS, "place")
-    patients = stage(attach(run.patients, "patient_id", run.milestones).select("territory_id", "age", "first_tx_date", "switch_date"))
+    patients = stage(
+        attach(run.patients, "patient_id", run.milestones).select("territory_id", "age", "first_tx_date", "switch_date")
+    )
     series = kpis.trends(patients, channel.daily_volume(run.channel_records), study.treatment_start, study.report_date)
     return run.store.replace("trend_series", series)
 
@@ -101,7 +115,9 @@ def territory_overview(
     sightings = union_all([kpis.channel_sightings(records), kpis.prescriber_sightings(run.evidence, run.directory)])
     wide = kpis.overview(sightings, records, channel.daily_volume(records), territory_ids(run.territories))
     stored = run.store.replace("territory_overview", wide)
-    run.store.append("territory_kpi_history", kpis.overview_rows(stored, study.report_date), batch=str(study.report_date))
+    run.store.append(
+        "territory_kpi_history", kpis.overview_rows(stored, study.report_date), batch=str(study.report_date)
+    )
     return stored
 
 

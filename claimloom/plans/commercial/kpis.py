@@ -40,7 +40,9 @@ Periods = Mapping[str, DateRange]
 
 
 def _sightings(rows: DataFrame, source: Column, day: str, subject: str) -> DataFrame:
-    return rows.select(named(source=source, territory_id="territory_id", day=day, subject=F.col(subject).cast("string")))
+    return rows.select(
+        named(source=source, territory_id="territory_id", day=day, subject=F.col(subject).cast("string"))
+    )
 
 
 def claim_sightings(evidence: DataFrame, attribution: DataFrame) -> DataFrame:
@@ -59,7 +61,15 @@ def prescriber_sightings(evidence: DataFrame, directory: DataFrame) -> DataFrame
 
 def channel_sightings(records: DataFrame) -> DataFrame:
     """Patients with a kept dispense or a hub status. Their ids are unrelated to those of the claims."""
-    return _sightings(records.where("counts_patient AND event_date IS NOT NULL"), F.lower("feed"), "event_date", "channel_patient_id").distinct()
+    return (
+        _sightings(
+            records.where("counts_patient AND event_date IS NOT NULL"),
+            F.lower("feed"),
+            "event_date",
+            "channel_patient_id",
+        )
+        .distinct()
+    )
 
 
 def _field_reports(records: DataFrame) -> DataFrame:
@@ -94,8 +104,14 @@ def period_figures(sightings: DataFrame, volume: DataFrame, territory_ids: DataF
         "territory_id", "day", *named(metric=decode("source", SIGHTING_METRICS), value=F.lit(1))
     )
     units = volume.unpivot(["territory_id", "day"], list(VOLUME_METRICS), "metric", "value")
-    figures = _by_period(union_all([subjects, units]), periods).groupBy("territory_id", "metric", "period").agg(F.sum("value").alias("value"))
-    return fill_grid(for_each(territory_ids, metric=[*SIGHTING_METRICS.values(), *VOLUME_METRICS], period=periods), figures)
+    figures = (
+        _by_period(union_all([subjects, units]), periods)
+        .groupBy("territory_id", "metric", "period")
+        .agg(F.sum("value").alias("value"))
+    )
+    return fill_grid(
+        for_each(territory_ids, metric=[*SIGHTING_METRICS.values(), *VOLUME_METRICS], period=periods), figures
+    )
 
 
 def period_demand(records: DataFrame, territory_ids: DataFrame, periods: Periods) -> DataFrame:
@@ -113,7 +129,9 @@ def period_demand(records: DataFrame, territory_ids: DataFrame, periods: Periods
             )
         )
     )
-    return fill_grid(for_each(territory_ids, period=periods), units).withColumn("demand_units", F.expr("hco_units + dispensed_units"))
+    return fill_grid(for_each(territory_ids, period=periods), units).withColumn(
+        "demand_units", F.expr("hco_units + dispensed_units")
+    )
 
 
 def last_new_drug_claims(evidence: DataFrame, periods: Periods) -> DataFrame:
@@ -134,7 +152,12 @@ def split_patients(patients: DataFrame, territory_ids: DataFrame, periods: Perio
         .groupBy("territory_id", "period", "split", "segment")
         .agg(F.count("*").alias("patients"))
     )
-    splits = stack(for_each(territory_ids, period=periods), "split", "segment", {name: F.lit(list(values)) for name, values in SPLITS.items()})
+    splits = stack(
+        for_each(territory_ids, period=periods),
+        "split",
+        "segment",
+        {name: F.lit(list(values)) for name, values in SPLITS.items()},
+    )
     return fill_grid(for_each(splits, segment=F.col("segment")), counts)
 
 
@@ -170,12 +193,19 @@ def trends(patients: DataFrame, volume: DataFrame, start: date, end: date) -> Da
     months = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))
     weeks = F.sequence(week_start(first, FIRST_WEEKDAY), week_start(last, FIRST_WEEKDAY), F.expr("INTERVAL 7 DAY"))
     territory_ids = patients.select("territory_id").dropna().distinct()
-    series = stack(territory_ids, "metric", "period_start", {"legacy_starts": months, "new_starts": months, "units": weeks})
+    series = stack(
+        territory_ids, "metric", "period_start", {"legacy_starts": months, "new_starts": months, "units": weeks}
+    )
 
     started = {"legacy_starts": F.trunc("first_tx_date", "month"), "new_starts": F.trunc("switch_date", "month")}
-    starts = stack(patients.where(F.col("age") < ADULT_AGE), "metric", "period_start", started).withColumn("value", F.lit(1))
+    starts = stack(
+        patients.where(F.col("age") < ADULT_AGE), "metric", "period_start", started
+    ).withColumn("value", F.lit(1))
     units = volume.select(
-        "territory_id", *named(metric=F.lit("units"), period_start=week_start("day", FIRST_WEEKDAY), value="total_units")
+        "territory_id",
+        *named(metric=F.lit("units"), period_start=week_start("day", FIRST_WEEKDAY), value="total_units"),
+    )
+    figures = (
+        union_all([starts, units]).groupBy("territory_id", "metric", "period_start").agg(F.sum("value").alias("value"))
     )
-    figures = union_all([starts, units]).groupBy("territory_id", "metric", "period_start").agg(F.sum("value").alias("value"))
     return fill_grid(for_each(series, period_start=F.col("period_start")), figures)

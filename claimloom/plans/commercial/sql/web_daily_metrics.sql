@@ -9,10 +9,12 @@ WITH readings AS (
     SELECT source_page, load_date, 'daily_' || event_name, '', sum(n)
     FROM readings WHERE event_name IN ('download', 'form_submit') GROUP BY 1, 2, 3
     UNION ALL
-    SELECT source_page, load_date, 'daily_click', click_text, sum(n) FROM readings WHERE click_text <> '' GROUP BY 1, 2, 4
+    SELECT source_page, load_date, 'daily_click', click_text, sum(n)
+    FROM readings WHERE click_text <> '' GROUP BY 1, 2, 4
 ), changes AS (
     SELECT source_page, load_date, metric, click_text,
-           level - coalesce(lag(level) OVER (PARTITION BY source_page, metric, click_text ORDER BY load_date), 0) AS value
+           level - coalesce(lag(level) OVER (PARTITION BY source_page, metric, click_text
+               ORDER BY load_date), 0) AS value
     FROM levels
 ), engagement AS (
     SELECT source_page, load_date, max(n) AS spent

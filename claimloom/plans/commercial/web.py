@@ -18,7 +18,12 @@ def usable_readings(snapshots: DataFrame) -> DataFrame:
     """Each numeric reading once. Rows that differ in any way, even in spacing, are separate readings."""
     return (
         snapshots.distinct()
-        .select("source_page", "load_date", "event_name", *named(click_text=or_else("click_text", ""), reading=decimal_number("cumulative_value")))
+        .select(
+            "source_page",
+            "load_date",
+            "event_name",
+            *named(click_text=or_else("click_text", ""), reading=decimal_number("cumulative_value")),
+        )
         .where("reading IS NOT NULL")
     )
 
@@ -45,19 +50,32 @@ def daily_metrics(readings: DataFrame) -> DataFrame:
         readings.select("source_page", "load_date", "reading", F.inline(counters))
         .where("metric IS NOT NULL")
         .groupBy(*series, "load_date")
-        .agg(*named(level=F.when(is_users, F.max(counted)).otherwise(F.sum(counted)), engagement=max_if("reading", ~F.col("counts"))))
+        .agg(
+            *named(
+                level=F.when(is_users, F.max(counted)).otherwise(F.sum(counted)),
+                engagement=max_if("reading", ~F.col("counts")),
+            )
+        )
         .where("level IS NOT NULL")
-        .withColumn("change", F.col("level") - F.lag("level", 1, 0.0).over(Window.partitionBy(*series).orderBy("load_date")))
+        .withColumn(
+            "change", F.col("level") - F.lag("level", 1, 0.0).over(Window.partitionBy(*series).orderBy("load_date"))
+        )
     )
     per_user = F.when(F.col("change") > 0, F.try_divide("engagement", "change"))
     figures = F.array(
         _entry(F.lit(True), metric="metric", value="change"),
         _entry(is_users, metric=F.lit("avg_engagement_time"), value=per_user),
     )
-    return changes.select("source_page", "load_date", "click_text", F.inline(figures)).where("metric IS NOT NULL").select(*METRIC_COLUMNS)
+    return (
+        changes.select("source_page", "load_date", "click_text", F.inline(figures))
+        .where("metric IS NOT NULL")
+        .select(*METRIC_COLUMNS)
+    )
 
 
 def dashboard_rows(readings: DataFrame) -> DataFrame:
     """The daily figures and the readings behind them, told apart by `is_reading`."""
     raw = readings.withColumnsRenamed({"event_name": "metric", "reading": "value"})
-    return union_all([daily_metrics(readings).withColumn("is_reading", F.lit(False)), raw.withColumn("is_reading", F.lit(True))])
+    return union_all(
+        [daily_metrics(readings).withColumn("is_reading", F.lit(False)), raw.withColumn("is_reading", F.lit(True))]
+    )

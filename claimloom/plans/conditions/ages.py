@@ -29,7 +29,9 @@ def prevalence_by_age(evidence: DataFrame, cohort: DataFrame) -> DataFrame:
     """The share of each age band that has a condition, any condition of a category, or any at all."""
     group = ["category", "condition"]
     members = (
-        evidence.groupingSets([["patient_id", *group], ["patient_id", "category"], ["patient_id"]], "patient_id", *group)
+        evidence.groupingSets(
+            [["patient_id", *group], ["patient_id", "category"], ["patient_id"]], "patient_id", *group
+        )
         .agg(F.max("age").alias("age"))
         .fillna(OVERALL, group)
     )
@@ -50,7 +52,8 @@ def onset_statistics(evidence: DataFrame) -> DataFrame:
     )
     patients = F.count("*")
     shares = {
-        "pct_" + band.replace("-", "_").replace("+", "_plus"): percent(F.count_if(in_band("onset", *bounds)), patients, 1)
+        "pct_"
+        + band.replace("-", "_").replace("+", "_plus"): percent(F.count_if(in_band("onset", *bounds)), patients, 1)
         for band, bounds in STUDY_AGE_BANDS.items()
     }
     return onsets.groupBy("category", "condition").agg(

@@ -15,11 +15,18 @@ CONFIRMING_DATES = 2
 CORE_PHENOTYPE = ("developmental_delay", "hearing_loss")
 
 
-def match_conditions(claims: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """One row per paid claim and dictionary entry that its diagnoses or procedure match."""
+def match_conditions(claims: DataFrame, dictionary: DataFrame, families: bool = False) -> DataFrame:
+    """One row per paid claim and dictionary entry that its diagnoses or procedure match.
+
+    With `families`, an entry also matches every longer code that starts with it.
+    """
     entries = dictionary.select("code_type", "code", "category", F.col("label").alias("condition"))
     coded = by_code(claims.where(is_paid()), {"PROC": "procedure_code"})
-    return lookup(coded, entries, ["code_type", "code"], "inner").select("patient_id", "category", "condition", "claim_date")
+    if families:
+        coded = coded.withColumn("code", F.expr("explode(transform(sequence(1, length(code)), n -> left(code, n)))"))
+    return lookup(coded, entries, ["code_type", "code"], "inner").select(
+        "patient_id", "category", "condition", "claim_date"
+    )
 
 
 def summarise_conditions(matches: DataFrame) -> DataFrame:
@@ -40,13 +47,15 @@ def count_symptoms(claims: DataFrame, dictionary: DataFrame, profiles: DataFrame
         .agg(F.count_distinct("code").alias("codes"))
     )
     births = profiles.select("patient_id", "birth_year").where("birth_year IS NOT NULL")
-    return lookup(yearly, births, "patient_id", "inner").selectExpr("patient_id", "year - birth_year AS age", "condition", "codes")
+    return lookup(yearly, births, "patient_id", "inner").selectExpr(
+        "patient_id", "year - birth_year AS age", "condition", "codes"
+    )
 
 
-def phenotype_usage(claims: DataFrame, matches: DataFrame, required: Sequence[str] = CORE_PHENOTYPE) -> DataFrame:
+def phenotype_usage(claims: DataFrame, conditions: DataFrame, required: Sequence[str] = CORE_PHENOTYPE) -> DataFrame:
     """Among the patients with all required conditions, how many use each code of any type."""
     phenotype = stage(
-        matches.where(F.col("condition").isin(*required))
+        conditions.where(F.col("condition").isin(*required))
         .groupBy("patient_id")
         .agg((F.count_distinct("condition") == len(set(required))).alias("complete"))
         .where("complete")

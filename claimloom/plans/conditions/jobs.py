@@ -13,10 +13,13 @@ from claimloom.plans.run import Run
 from claimloom.study import DEFAULT_STUDY, Study
 
 
-def patient_conditions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every patient's evidence for each condition of the dictionary."""
+def patient_conditions(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, families: bool = False
+) -> DataFrame:
+    """Store every patient's evidence for each condition; with `families`, listed codes match as prefixes."""
     run = Run(spark, input_dir, output_dir)
-    return run.store.replace("patient_conditions", findings.summarise_conditions(_matches(run)))
+    matches = findings.match_conditions(run.claims, run.lists.table("condition"), families)
+    return run.publish("patient_conditions", findings.summarise_conditions(matches))
 
 
 def symptoms_by_age(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -28,32 +31,32 @@ def symptoms_by_age(spark: SparkSession, input_dir: str) -> DataFrame:
 def condition_matrix(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the 0/1 patient-by-condition matrix that clustering and overlap studies start from."""
     run = Run(spark, input_dir, output_dir)
-    return run.store.replace("condition_matrix", patterns.presence_matrix(_matches(run)))
+    return run.store.replace("condition_matrix", patterns.presence_matrix(run.conditions))
 
 
 def condition_date_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build the patient-by-condition matrix with days of evidence in place of 0 and 1."""
-    return patterns.date_matrix(_matches(Run(spark, input_dir)))
+    return patterns.date_matrix(Run(spark, input_dir).condition_matches)
 
 
 def condition_burden(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how many conditions patients have."""
-    return patterns.burden_distribution(patterns.presence_matrix(_matches(Run(spark, input_dir))))
+    return patterns.burden_distribution(patterns.presence_matrix(Run(spark, input_dir).conditions))
 
 
 def evidence_depth(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how many patients have one, two or more days of evidence for each condition."""
-    return patterns.depth_distribution(findings.summarise_conditions(_matches(Run(spark, input_dir))))
+    return patterns.depth_distribution(Run(spark, input_dir).conditions)
 
 
 def condition_cooccurrence(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the patients with both, one or neither of every two conditions."""
-    return patterns.pair_tables(patterns.count_combinations(_matches(Run(spark, input_dir))))
+    return patterns.pair_tables(patterns.count_combinations(Run(spark, input_dir).conditions))
 
 
 def condition_combinations(spark: SparkSession, input_dir: str, top: int = 20) -> DataFrame:
     """Report the most frequent exact sets of conditions."""
-    return patterns.top_combinations(patterns.count_combinations(_matches(Run(spark, input_dir))), top)
+    return patterns.top_combinations(patterns.count_combinations(Run(spark, input_dir).conditions), top)
 
 
 def phenotype_utilization(
@@ -61,7 +64,7 @@ def phenotype_utilization(
 ) -> DataFrame:
     """For the patients with all required conditions, count who uses each diagnosis, drug and procedure."""
     run = Run(spark, input_dir)
-    return findings.phenotype_usage(run.claims, _matches(run), required)
+    return findings.phenotype_usage(run.claims, run.conditions, required)
 
 
 def unmapped_codes(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -109,19 +112,15 @@ def cluster_count_sweep(
 ) -> DataFrame:
     """Store a clustering for each number of phenotypes and score it by cost and exact silhouette."""
     run = Run(spark, input_dir, output_dir)
-    matrix = stage(patterns.presence_matrix(_matches(run)))
+    matrix = stage(patterns.presence_matrix(run.conditions))
     models = kmeans.fit(matrix, CONDITIONS, counts)
     assigned = kmeans.assign(matrix, CONDITIONS, models)
     run.store.replace("patient_clusters_by_k", assigned.select("k", "patient_id", "cluster", "distance"))
     return kmeans.evaluate(models, counts).withColumnRenamed("rows", "patients")
 
 
-def _matches(run: Run) -> DataFrame:
-    return findings.match_conditions(run.claims, run.lists.table("condition"))
-
-
 def _clustered(run: Run, clusters: int) -> DataFrame:
-    matrix = stage(patterns.presence_matrix(_matches(run)))
+    matrix = stage(patterns.presence_matrix(run.conditions))
     return kmeans.assign(matrix, CONDITIONS, kmeans.fit(matrix, CONDITIONS, [clusters]))
 
 

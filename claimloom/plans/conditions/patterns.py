@@ -20,11 +20,11 @@ OPEN_BURDEN_BAND = 11
 EVERYONE = "All"
 
 
-def presence_matrix(matches: DataFrame) -> DataFrame:
+def presence_matrix(conditions: DataFrame) -> DataFrame:
     """One row per patient with a 0/1 column for each condition and their `total`."""
     bit = (F.array_position(F.lit(list(CONDITIONS)), F.col("condition")) - 1).cast("int")
     masks = (
-        matches.select("patient_id", bit.alias("bit"))
+        conditions.select("patient_id", bit.alias("bit"))
         .where("bit >= 0")
         .groupBy("patient_id")
         .agg(F.expr("bit_or(shiftleft(1, bit)) AS mask"))
@@ -80,12 +80,10 @@ def depth_distribution(conditions: DataFrame) -> DataFrame:
     )
 
 
-def count_combinations(matches: DataFrame) -> DataFrame:
+def count_combinations(conditions: DataFrame) -> DataFrame:
     """Patients per exact set of `conditions`. A set is never longer than the dictionary."""
     return (
-        matches.select("patient_id", "condition")
-        .distinct()
-        .groupBy("patient_id")
+        conditions.groupBy("patient_id")
         .agg(sorted_set("condition").alias("conditions"))
         .groupBy("conditions")
         .agg(F.count("*").alias("patients"))
@@ -94,7 +92,9 @@ def count_combinations(matches: DataFrame) -> DataFrame:
 
 def top_combinations(combinations: DataFrame, count: int) -> DataFrame:
     order = [F.desc("patients"), "combination"]
-    listed = combinations.select(named(combination=F.array_join("conditions", "|"), size=F.size("conditions"), patients="patients"))
+    listed = combinations.select(
+        named(combination=F.array_join("conditions", "|"), size=F.size("conditions"), patients="patients")
+    )
     return listed.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
@@ -107,14 +107,18 @@ def pair_tables(combinations: DataFrame) -> DataFrame:
     combinations = stage(combinations)
     members = combinations.withColumn("condition_a", F.explode("conditions"))
     shared = (
-        members.withColumn("condition_b", F.explode(F.filter("conditions", lambda other: other >= F.col("condition_a"))))
+        members.withColumn(
+            "condition_b", F.explode(F.filter("conditions", lambda other: other >= F.col("condition_a")))
+        )
         .groupBy("condition_a", "condition_b")
         .agg(F.sum("patients").alias("n_both"))
     )
     prevalence = members.groupBy("condition_a").agg(F.sum("patients").alias("n_a"))
     partners = prevalence.agg(F.collect_list(F.struct(named(condition_b="condition_a", n_b="n_a"))))
     return (
-        prevalence.withColumns({"partners": partners.scalar(), "everyone": combinations.agg(F.sum("patients")).scalar()})
+        prevalence.withColumns(
+            {"partners": partners.scalar(), "everyone": combinations.agg(F.sum("patients")).scalar()}
+        )
         .select("condition_a", "n_a", "everyone", F.inline("partners"))
         .where("condition_a <= condition_b")
         .join(shared, ["condition_a", "condition_b"], "left")

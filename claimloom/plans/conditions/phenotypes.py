@@ -28,5 +28,12 @@ def describe_clusters(members: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("cluster_size"), *[F.sum(name).alias(name) for name in CONDITIONS])
         .withColumn("label", first_match(labels, "Mixed / Mild"))
         .unpivot(["cluster", "cluster_size", "label"], list(CONDITIONS), "condition", "patients")
-        .select("cluster", "condition", "cluster_size", "patients", percent("patients", "cluster_size", 1).alias("pct"), "label")
+        .select(
+            "cluster",
+            "condition",
+            "cluster_size",
+            "patients",
+            percent("patients", "cluster_size", 1).alias("pct"),
+            "label",
+        )
     )

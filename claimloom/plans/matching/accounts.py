@@ -5,6 +5,7 @@ first. However many copies there are, they are compared once.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,6 @@ from claimloom.plans.matching.comparison import EditComparison, TokenSetComparis
 RECORD = ["clean_name", "clean_address", "zip"]
 NAME_PREFIX_LENGTH = 6
 COMPARED_DECIMALS = 9
-SAME_ZIP_WEIGHT = 0.2
 
 
 def _zip_block() -> Column:
@@ -35,63 +35,80 @@ def _in_both_blocks(records: DataFrame) -> DataFrame:
 
 
 def _sides(
-    accounts: DataFrame, targets: DataFrame, prepare: Callable[[DataFrame], DataFrame], copies: int
+    accounts: DataFrame, targets: DataFrame, key: str, prepare: Callable[[DataFrame], DataFrame], copies: int
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The named accounts, their distinct records, and the targets with the lowest keys of each record."""
-    key = targets.columns[0]
+    """The named accounts, their distinct records, and of each target record the `copies` lowest keys."""
 
-    def usable(rows: DataFrame) -> DataFrame:
-        return use_all_cores(rows.fillna("", ["zip"]), *RECORD).where("clean_name != ''")
+    def prepared(rows: DataFrame) -> DataFrame:
+        named_rows = rows.where("clean_name != ''").fillna("", ["zip"])
+        return stage(prepare(use_all_cores(named_rows)))
 
     lowest = top_per_key(targets, RECORD, [key], copies).drop("rank")
-    accounts, targets = together(
-        accounts.sparkSession, lambda: stage(prepare(usable(accounts))), lambda: stage(prepare(usable(lowest)))
-    )
+    accounts, targets = together(accounts.sparkSession, partial(prepared, accounts), partial(prepared, lowest))
     records = use_all_cores(accounts.drop("account_id").distinct())
     return accounts.select("account_id", *RECORD), records, targets
 
 
+def _for_accounts(accounts: DataFrame, matches: DataFrame, *columns: str) -> DataFrame:
+    """Hand the matches of each record to all accounts that have it."""
+    return lookup(accounts, matches, RECORD, "inner").select("account_id", *columns)
+
+
 def match_by_edits(accounts: DataFrame, entities: DataFrame, threshold: float, top: int) -> DataFrame:
     """The best entities whose name, and address where both have one, reach the edit similarity.
 
     An account without a ZIP is compared with the entities whose name starts like its own.
     """
     by_name = EditComparison({"clean_name": 1.0})
-    accounts, records, targets = _sides(accounts, entities, by_name.prepare, copies=top)
+    accounts, records, targets = _sides(accounts, entities, "entity_id", by_name.prepare, copies=top)
     left = records.withColumn("block", F.coalesce(_zip_block(), _prefix_block()))
-    pairs = similar_pairs(left, as_other(_in_both_blocks(targets), "entity_id", "block"), "block", by_name.search(F.lit(threshold)))
+    right = as_other(_in_both_blocks(targets), "entity_id", "block")
+    pairs = similar_pairs(left, right, "block", by_name.search(F.lit(threshold)))
 
     both_addressed = (F.col("clean_address") != "") & (F.col("other_clean_address") != "")
-    scores = named(name_score=by_name.field_score("clean_name"), address_score=F.when(both_addressed, by_name.field_score("clean_address")))
-    passing = pairs.select(*RECORD, "entity_id", *scores).where(F.round(F.least("name_score", "address_score"), COMPARED_DECIMALS) >= threshold)
+    scores = named(
+        name_score=by_name.field_score("clean_name"),
+        address_score=F.when(both_addressed, by_name.field_score("clean_address")),
+    )
+    passing = pairs.select(*RECORD, "entity_id", *scores).where(
+        F.round(F.least("name_score", "address_score"), COMPARED_DECIMALS) >= threshold
+    )
     best = top_per_key(passing, RECORD, [F.desc("name_score"), or_else("address_score", 0.0).desc(), "entity_id"], top)
-    return lookup(accounts, best, RECORD, "inner").select("account_id", "rank", "entity_id", "name_score", "address_score")
+    return _for_accounts(accounts, best, "rank", "entity_id", "name_score", "address_score")
 
 
-def match_by_weights(accounts: DataFrame, providers: DataFrame, threshold: float) -> DataFrame:
+def match_by_weights(
+    accounts: DataFrame,
+    providers: DataFrame,
+    threshold: float,
+    name_weight: float,
+    address_weight: float,
+    zip_weight: float,
+) -> DataFrame:
     """The best provider in the same ZIP or with the same name prefix, by name, address and ZIP."""
-    comparison = EditComparison({"clean_name": 0.5, "clean_address": 0.3})
-    accounts, records, targets = _sides(accounts, providers, comparison.prepare, copies=1)
+    comparison = EditComparison({"clean_name": name_weight, "clean_address": address_weight})
+    accounts, records, targets = _sides(accounts, providers, "npi", comparison.prepare, copies=1)
     # Pairs in one ZIP are all found in its block, so prefix blocks can search without the ZIP's share.
-    needed = F.when(F.col("block") == _zip_block(), threshold - SAME_ZIP_WEIGHT).otherwise(threshold)
-    pairs = similar_pairs(_in_both_blocks(records), as_other(_in_both_blocks(targets), "npi", "block"), "block", comparison.search(needed))
+    needed = F.when(F.col("block") == _zip_block(), threshold - zip_weight).otherwise(threshold)
+    right = as_other(_in_both_blocks(targets), "npi", "block")
+    pairs = similar_pairs(_in_both_blocks(records), right, "block", comparison.search(needed))
 
     same_zip = (F.col("zip") != "") & (F.col("zip") == F.col("other_zip"))
-    score = comparison.score() + F.when(same_zip, SAME_ZIP_WEIGHT).otherwise(0.0)
+    score = comparison.score() + F.when(same_zip, zip_weight).otherwise(0.0)
     compared = F.round("score", COMPARED_DECIMALS)
     passing = pairs.select(*RECORD, "npi", *named(score=score, same_zip=same_zip)).where(compared > threshold)
     best = first_per_key(passing, RECORD, [compared.desc(), "npi"])
-    return lookup(accounts, best, RECORD, "inner").select("account_id", "npi", "score", "same_zip")
+    return _for_accounts(accounts, best, "npi", "score", "same_zip")
 
 
 def match_by_token_sets(accounts: DataFrame, entities: DataFrame, threshold: float) -> DataFrame:
     """The best entity in the same ZIP by the words of name and address, in any order."""
     comparison = TokenSetComparison({"clean_name": 0.6, "clean_address": 0.4})
     located = [rows.where("zip IS NOT NULL") for rows in (accounts, entities)]
-    accounts, records, targets = _sides(*located, comparison.prepare, copies=1)
+    accounts, records, targets = _sides(*located, "entity_id", comparison.prepare, copies=1)
     pairs = similar_pairs(records, as_other(targets, "entity_id", "zip"), "zip", comparison.search(threshold))
 
     compared = F.round("score", COMPARED_DECIMALS)
     scored = pairs.select(*RECORD, "entity_id", comparison.score().alias("score"))
     best = first_per_key(scored, RECORD, [compared.desc(), "entity_id"]).where(compared >= threshold)
-    return lookup(accounts, best, RECORD, "inner").select("account_id", "entity_id", "score")
+    return _for_accounts(accounts, best, "entity_id", "score")

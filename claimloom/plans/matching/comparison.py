@@ -78,15 +78,19 @@ class TokenSetComparison:
     def field_score(field: str) -> Column:
         return 100 * similarity.token_set_similarity(field, f"other_{field}")
 
-    @staticmethod
-    def field_bound(field: str) -> Column:
-        return 100 * similarity.token_set_similarity_at_most(field, f"other_{field}")
-
     def score(self) -> Column:
         return _weighted(self.weights, self.field_score)
 
     def may_reach(self, minimum: float) -> Column:
-        return _weighted(self.weights, self.field_bound) >= minimum - similarity.TOLERANCE
+        """The cheaper bound is tested first."""
+
+        def passes(compare_words: bool) -> Column:
+            def bound(field: str) -> Column:
+                return similarity.token_set_similarity_at_most(field, f"other_{field}", compare_words)
+
+            return _weighted(self.weights, bound) >= minimum / 100 - similarity.TOLERANCE
+
+        return passes(compare_words=False) & passes(compare_words=True)
 
     def search(self, minimum: float) -> Search:
         """Finds the pairs that may reach `minimum`.

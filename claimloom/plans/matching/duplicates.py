@@ -18,7 +18,11 @@ _GRAM_WIDTH = 3
 
 
 def _listings(providers: DataFrame) -> DataFrame:
-    return organizations(providers).select("npi", *named(address=comparable("address"), name=comparable("organization_name"))).distinct()
+    return (
+        organizations(providers)
+        .select("npi", *named(address=comparable("address"), name=comparable("organization_name")))
+        .distinct()
+    )
 
 
 def _sites(providers: DataFrame) -> DataFrame:
@@ -34,14 +38,18 @@ def _close_sites(sites: DataFrame, max_edits: int) -> DataFrame:
         probes=F.transform(grams("name", _GRAM_WIDTH), lambda gram: F.struct(named(token=gram, loss=F.lit(1.0)))),
         tokens=grams("other_name", _GRAM_WIDTH),
         budget=F.lit(_GRAM_WIDTH * max_edits),
-        keep=(edits_at_least("name", "other_name") <= max_edits) & F.expr("name < other_name") & (distance <= max_edits),
+        keep=(
+            edits_at_least("name", "other_name") <= max_edits
+        ) & F.expr("name < other_name") & (distance <= max_edits),
     )
     return similar_pairs(sites, as_other(sites, "address"), "address", search).withColumn("distance", distance)
 
 
 def near_duplicates(providers: DataFrame, max_edits: int) -> DataFrame:
     """Every pair of different names at one address that are at most `max_edits` apart."""
-    return _close_sites(_sites(providers), max_edits).select("address", *named(name_a="name", name_b="other_name"), "distance")
+    return _close_sites(_sites(providers), max_edits).select(
+        "address", *named(name_a="name", name_b="other_name"), "distance"
+    )
 
 
 def duplicate_clusters(providers: DataFrame, max_edits: int) -> DataFrame:

@@ -1,9 +1,9 @@
 """Jobs that match and deduplicate organisations and people."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimloom.functions.columns import named
 from claimloom.operators.joins import lookup
@@ -27,12 +27,16 @@ def match_edit_distance(spark: SparkSession, input_dir: str, threshold: float =
     return accounts.match_by_edits(*_standardized(Run(spark, input_dir), "crm", "registry"), threshold, top)
 
 
-def match_weighted(spark: SparkSession, input_dir: str, threshold: float = 0.7) -> DataFrame:
+def match_weighted(
+    spark: SparkSession, input_dir: str, threshold: float = 0.7, weights: Sequence[float] = (0.5, 0.3, 0.2)
+) -> DataFrame:
     """Match field accounts to claims-feed organisations by a weighted score of name, address and ZIP."""
-    return accounts.match_by_weights(*_standardized(Run(spark, input_dir), "crm", "claims"), threshold)
+    return accounts.match_by_weights(*_standardized(Run(spark, input_dir), "crm", "claims"), threshold, *weights)
 
 
-def match_token_set(spark: SparkSession, input_dir: str, output_dir: str | None = None, threshold: float = 85.0) -> DataFrame:
+def match_token_set(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, threshold: float = 85.0
+) -> DataFrame:
     """Match field accounts to registry organisations and their parents, whatever the word order.
 
     The matches are stored and exported as CSV, and the number of unmatched accounts is reported.
@@ -42,7 +46,9 @@ def match_token_set(spark: SparkSession, input_dir: str, output_dir: str | None
     parents = resolve_parents(run.raw["registry_entities"]).select("entity_id", "parent_npi")
     matches = lookup(accounts.match_by_token_sets(field_list, registered, threshold), parents, "entity_id")
     stored = run.store.replace("token_set_matches", matches)
-    _, total, matched = together(spark, partial(run.store.export, "token_set_matches", stored, "csv"), field_list.count, stored.count)
+    _, total, matched = together(
+        spark, partial(run.store.export, "token_set_matches", stored, "csv"), field_list.count, stored.count
+    )
     run.report("token_set_matches", accounts=total, matched=matched, unmatched=total - matched)
     return stored
 
@@ -86,12 +92,25 @@ def match_people(
     The people are those of `names_csv` (account_id, account_name), else the field list's without an NPI.
     """
     run = Run(spark, input_dir, output_dir)
-    sought = read_text_csv(spark, names_csv) if names_csv else people.unidentified_people(run.raw["crm_accounts"])
-    stored = run.store.replace("npi_suggestions", people.suggest_npis(sought, run.raw["providers"], top))
-    together(spark, *[partial(run.store.export, "npi_suggestions", stored, file_format) for file_format in ("csv", "json")])
+    stored = run.store.replace(
+        "npi_suggestions", people.suggest_npis(_sought_people(run, names_csv), run.raw["providers"], top)
+    )
+    together(
+        spark, *[partial(run.store.export, "npi_suggestions", stored, file_format) for file_format in ("csv", "json")]
+    )
     return stored
 
 
+def search_people(spark: SparkSession, input_dir: str, names_csv: str | None = None, top: int = 5) -> DataFrame:
+    """Suggest NPIs for the people of `match_people` by partial names, such as short forms."""
+    run = Run(spark, input_dir)
+    return people.search_partial_names(_sought_people(run, names_csv), run.raw["providers"], top)
+
+
+def _sought_people(run: Run, names_csv: str | None) -> DataFrame:
+    return read_text_csv(run.spark, names_csv) if names_csv else people.unidentified_people(run.raw["crm_accounts"])
+
+
 def _standardizer(run: Run) -> Standardizer:
     return Standardizer(run.lists.labels("name_word"), run.lists.labels("street_word"))
 
@@ -108,4 +127,6 @@ def _standardized(run: Run, *sources: str) -> list[DataFrame]:
 
 def _listed_systems(run: Run) -> DataFrame:
     clean = _standardizer(run)
-    return run.lists.table("parent").select("entry_id", "code", *named(clean_name=clean.name("code"), clean_address=clean.address("label")))
+    return run.lists.table("parent").select(
+        "entry_id", "code", *named(clean_name=clean.name("code"), clean_address=clean.address("label"))
+    )

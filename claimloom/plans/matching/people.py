@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.columns import named
+from claimloom.functions.columns import named, or_else
 from claimloom.functions.text import blank_to_null, empty_to_null, squeeze
 from claimloom.operators.joins import lookup
+from claimloom.operators.pairs import containing
 from claimloom.operators.ranking import top_per_key
+from claimloom.operators.shaping import union_all
+from claimloom.operators.staging import stage
 from claimloom.plans.providers.directory import individuals
 
 BOTH_NAMES, LAST_NAME, FIRST_NAME = 3, 2, 1
@@ -20,6 +23,17 @@ def _plain(name: str) -> Column:
     return empty_to_null(squeeze(F.lower(name)))
 
 
+def _listed_names(providers: DataFrame) -> DataFrame:
+    names = named(first_name=_plain("first_name"), last_name=_plain("last_name"))
+    return individuals(providers).select("npi", *names).distinct()
+
+
+def _split_name() -> tuple[Column, Column]:
+    """The first word of `account_name`, and the rest, which is null for a one-word name."""
+    parts = F.split(_plain("account_name"), " ", 2)
+    return F.get(parts, 0), F.get(parts, 1)
+
+
 def _name_keys(first: Column, last: Column, has_both: Column) -> Column:
     """Rows of (score, first, last): what must be equal for each score; unused parts are empty."""
     unused = F.lit("")
@@ -34,11 +48,13 @@ def suggest_npis(people: DataFrame, providers: DataFrame, top: int) -> DataFrame
     the providers to those first gives the same result without pairing up all bearers of a common name.
     """
     key = ["score", "first", "last"]
-    listed = individuals(providers).select("npi", *named(first_name=_plain("first_name"), last_name=_plain("last_name"))).distinct()
-    bearers = listed.select("npi", _name_keys(F.col("first_name"), F.col("last_name"), F.lit(True))).dropna()
+    bearers = (
+        _listed_names(providers)
+        .select("npi", _name_keys(F.col("first_name"), F.col("last_name"), F.lit(True)))
+        .dropna()
+    )
 
-    parts = F.split(_plain("account_name"), " ", 2)
-    first, rest = F.get(parts, 0), F.get(parts, 1)
+    first, rest = _split_name()
     sought = people.select("account_id", _name_keys(first, F.coalesce(rest, first), rest.isNotNull()))
     scores = (
         lookup(sought, top_per_key(bearers, key, ["npi"], top).drop("rank"), key, "inner")
@@ -46,3 +62,20 @@ def suggest_npis(people: DataFrame, providers: DataFrame, top: int) -> DataFrame
         .agg(F.max("score").alias("score"))
     )
     return top_per_key(scores, "account_id", [F.desc("score"), "npi"], top).select("account_id", "rank", "npi", "score")
+
+
+def search_partial_names(people: DataFrame, providers: DataFrame, top: int) -> DataFrame:
+    """The best providers whose first and last name contain the person's, as 'Samantha' contains 'Sam'.
+
+    A one-word name is sought among first names. The shortest names rank first, then the lowest NPI.
+    Each provider is filed under the sought fragments that it contains, so people never meet providers
+    one by one.
+    """
+    key = ["first", "last"]
+    first, rest = _split_name()
+    sought = stage(people.select("account_id", *named(first=first, last=or_else(rest, ""))))
+    by_first = containing(_listed_names(providers), "first_name", sought.select("first").distinct(), "first")
+    by_both = containing(by_first, "last_name", sought.select("last").distinct(), "last")
+    order = [F.length(F.concat_ws("", "first_name", "last_name")), "npi"]
+    best = top_per_key(union_all([by_first.withColumn("last", F.lit("")), by_both]), key, order, top)
+    return lookup(sought, best, key, "inner").select("account_id", "rank", "npi")

@@ -22,6 +22,7 @@ WITH records AS (
 )
 SELECT source, source_id,
        coalesce(array_to_string([coalesce(expansions['name_word ' || w], w) FOR w IN name], ' '), '') AS clean_name,
-       coalesce(array_to_string([coalesce(expansions['street_word ' || w], w) FOR w IN address], ' '), '') AS clean_address,
+       coalesce(array_to_string([coalesce(expansions['street_word ' || w], w) FOR w IN address], ' '), '')
+           AS clean_address,
        zip
 FROM kept, dictionary

@@ -1,15 +1,9 @@
-WITH sought AS (
-    SELECT account_id, trim(regexp_replace(lower(account_name), ' +', ' ', 'g'), ' ') AS name,
-           split_part(name, ' ', 1) AS given, nullif(substr(name, len(given) + 2), '') AS rest
-    FROM crm_accounts WHERE account_type = 'HCP' AND coalesce(npi, '') IN ('', '-') AND name <> ''
-), listed AS (
-    SELECT DISTINCT npi, trim(regexp_replace(lower(COLUMNS(['first_name', 'last_name'])), ' +', ' ', 'g'), ' ')
-    FROM providers WHERE provider_type = 'INDIVIDUAL'
-), scored AS (
+-- uses: name_pairs
+WITH scored AS (
     SELECT account_id, npi,
            CASE WHEN given = first_name AND rest = last_name THEN 3 WHEN coalesce(rest, given) = last_name THEN 2
                 WHEN given = first_name THEN 1 END AS score
-    FROM sought, listed
+    FROM name_pairs
 )
 SELECT account_id, row_number() OVER (PARTITION BY account_id ORDER BY score DESC, npi)::INTEGER AS rank, npi, score
 FROM scored

@@ -41,7 +41,9 @@ class Standardizer:
         return self._rows(locate_organizations(entities), "entity_id", "org_name")
 
     def _rows(self, rows: DataFrame, key: str, name: str) -> DataFrame:
-        return rows.select(key, *named(clean_name=self.name(name), clean_address=self.address("address"), zip=zip5("zip")))
+        return rows.select(
+            key, *named(clean_name=self.name(name), clean_address=self.address("address"), zip=zip5("zip"))
+        )
 
 
 def _clean(text: ColumnLike, dropped: str, expansions: Mapping[str, str]) -> Column:

@@ -28,10 +28,12 @@ def _score_names(names: DataFrame, systems: DataFrame, minimum: float) -> DataFr
     stretch = (200 - minimum) / minimum
     length = F.col("other_clean_name_length")
     lengths = F.sequence(F.floor(length / stretch), F.ceil(length * stretch)).cast("array<string>")
-    filed = as_other(_BY_NAME.prepare(systems), "entry_id", "code").withColumn("key", F.explode(F.array_union("other_clean_name_words", lengths)))
+    filed = as_other(_BY_NAME.prepare(systems), "entry_id", "code").withColumn(
+        "key", F.explode(F.array_union("other_clean_name_words", lengths))
+    )
 
     distinct = use_all_cores(names.select("clean_name").where("clean_name != ''").distinct())
-    keys = F.array_append("clean_name_words", F.col("clean_name_length").cast("string"))
+    keys = F.array_append("clean_name_words", F.floor("clean_name_length").cast("string"))
     return (
         lookup(_BY_NAME.prepare(distinct).withColumn("key", F.explode(keys)), filed, "key", "inner")
         .where(_BY_NAME.may_reach(minimum))
@@ -46,7 +48,9 @@ def assign_systems(providers: DataFrame, systems: DataFrame, threshold: float, s
     # Even with a perfect address, a lower name score cannot reach the threshold.
     least_name_score = max((threshold - 100 * ADDRESS_WEIGHT) / NAME_WEIGHT, 1)
     by_name = [F.round("name_score", COMPARED_DECIMALS).desc(), "entry_id"]
-    shortlisted = top_per_key(_score_names(providers, systems, least_name_score), "clean_name", by_name, shortlist, "place")
+    shortlisted = top_per_key(
+        _score_names(providers, systems, least_name_score), "clean_name", by_name, shortlist, "place"
+    )
     shortlisted = shortlisted.where(F.col("name_score") >= least_name_score - TOLERANCE)
 
     score = NAME_WEIGHT * F.col("name_score") + ADDRESS_WEIGHT * TokenSetComparison.field_score("clean_address")
@@ -62,7 +66,9 @@ def assign_systems(providers: DataFrame, systems: DataFrame, threshold: float, s
 def find_systems(systems: DataFrame, entities: DataFrame, threshold: float) -> DataFrame:
     """Each listed system's best name among `entities` (clean_name, name, npi); unmatched systems stay."""
     entities = stage(entities)
-    winners = first_per_key(_score_names(entities, systems, threshold), "entry_id", [F.desc("name_score"), "clean_name"])
+    winners = first_per_key(
+        _score_names(entities, systems, threshold), "entry_id", [F.desc("name_score"), "clean_name"]
+    )
     rivals = Window.partitionBy("clean_name").orderBy(F.desc("name_score"), "entry_id")
     won = stage(
         winners.where(F.round("name_score", COMPARED_DECIMALS) >= threshold).select(
@@ -72,7 +78,8 @@ def find_systems(systems: DataFrame, entities: DataFrame, threshold: float) -> D
     chosen = keep_members(entities, won, "clean_name")
     described = attach(won, "clean_name", *[most_frequent(chosen, "clean_name", value) for value in ("name", "npi")])
     return systems.join(described.drop("clean_name"), "entry_id", "left").select(
-        "entry_id", *named(query_name="code", matched_name="name", matched_npi="npi", score="score", is_sole=is_true("is_sole"))
+        "entry_id",
+        *named(query_name="code", matched_name="name", matched_npi="npi", score="score", is_sole=is_true("is_sole")),
     )
 
 

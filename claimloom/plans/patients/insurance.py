@@ -17,7 +17,9 @@ def main_payers(claims: DataFrame, plan_payers: DataFrame, window: DateRange) ->
     """Every patient's two payers with the most paid claims in the window."""
     counts = is_paid() & window.holds()
     # Claims that do not count are blanked, so that they leave one row per patient, not none.
-    counted = claims.select("patient_id", *[F.when(counts, F.col(name)).alias(name) for name in ("plan_id", *CLAIM_KEY)])
+    counted = claims.select(
+        "patient_id", *[F.when(counts, F.col(name)).alias(name) for name in ("plan_id", *CLAIM_KEY)]
+    )
     per_payer = (
         lookup(counted.distinct(), plan_payers.select("plan_id", "source_name"), "plan_id")
         .groupBy("patient_id", "source_name")
@@ -35,8 +37,12 @@ def with_latest_plan(patients: DataFrame, care: DataFrame, plan_payers: DataFram
     """Add the plan and insurance group of each patient's latest disease claim that names a plan."""
     order = [F.desc("claim_date"), F.asc_nulls_first("npi"), F.desc("claim_id"), "feed"]
     latest = first_per_key(care.where("plan_id IS NOT NULL"), "patient_id", order).select("patient_id", "plan_id")
-    insured = lookup(patients.join(latest, "patient_id", "left"), plan_payers.select("plan_id", "insurance_group"), "plan_id")
-    return insured.select(*patients.columns, *named(latest_plan_id="plan_id", latest_insurance=or_unknown("insurance_group")))
+    insured = lookup(
+        patients.join(latest, "patient_id", "left"), plan_payers.select("plan_id", "insurance_group"), "plan_id"
+    )
+    return insured.select(
+        *patients.columns, *named(latest_plan_id="plan_id", latest_insurance=or_unknown("insurance_group"))
+    )
 
 
 def pick_mappable_plan(evidence: DataFrame, plan_payers: DataFrame, window: DateRange) -> DataFrame:

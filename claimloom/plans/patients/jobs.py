@@ -65,7 +65,9 @@ def patient_360_new_drug(
 ) -> DataFrame:
     """Replace the companion of the master table in which the new drug is the treatment."""
     run = Run(spark, input_dir, output_dir, study).share_evidence(*THERAPY_DETAILS)
-    return run.store.replace("patient_360_new_drug", journey.new_drug_patients(run.evidence, run.windows, run.directory))
+    return run.store.replace(
+        "patient_360_new_drug", journey.new_drug_patients(run.evidence, run.windows, run.directory)
+    )
 
 
 def account_scorecard(
@@ -75,7 +77,7 @@ def account_scorecard(
     run = Run(spark, input_dir, output_dir, study).share_evidence(*THERAPY_DETAILS)
     dispensed = channel.link_dispenses(run.raw["channel_feed"], run.raw["pharmacy_events"], study.new_drug_ndc)
     scores = master.score_accounts(run.patients, dispensed, run.channel_versions, run.raw["crm_accounts"])
-    return run.store_split(scores, "level", {"HCP": "hcp_scorecard", "HCO": "hco_scorecard"})
+    return run.store_split("account_scorecard", scores, "level", {"HCP": "hcp_scorecard", "HCO": "hco_scorecard"})
 
 
 def store_patient_master(run: Run) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.aggregates import any_row, at_least_two, distinct_if, max_if, min_if, sorted_set
+from claimloom.functions.aggregates import any_row, distinct_if, max_if, min_if, sorted_set
 from claimloom.functions.arrays import first_entry, latest_first, lowest_first
 from claimloom.functions.columns import named
 from claimloom.functions.labels import decode, first_match
@@ -13,6 +13,7 @@ from claimloom.functions.text import empty_to_null
 from claimloom.operators.joins import lookup
 from claimloom.plans.attribution.contacts import pick_primary
 from claimloom.plans.claims.evidence import Windows, has_kind, has_label
+from claimloom.plans.cohorts.selection import new_drug_tier
 
 
 def _months(start: str, end: str) -> Column:
@@ -42,7 +43,14 @@ def find_milestones(evidence: DataFrame, windows: Windows, places: Mapping[str,
         )
         .withColumn("first_tx_after_dx", first_entry("tx_dates", lambda day: day >= F.col("first_dx_date")))
         .select(
-            *("patient_id", "first_dx_date", "first_tx_date", "first_tx_after_dx", "latest_claim_date", "latest_tx_date"),
+            *(
+                "patient_id",
+                "first_dx_date",
+                "first_tx_date",
+                "first_tx_after_dx",
+                "latest_claim_date",
+                "latest_tx_date",
+            ),
             *named(
                 months_to_tx=_months("first_dx_date", "first_tx_after_dx"),
                 months_on_tx=_months("first_tx_after_dx", "latest_tx_date"),
@@ -114,23 +122,19 @@ def quarterly_timeline(care: DataFrame, cohort: DataFrame) -> DataFrame:
 def new_drug_patients(evidence: DataFrame, windows: Windows, directory: DataFrame) -> DataFrame:
     """The tier, dates and primary provider of every diagnosed patient on the new drug."""
     relevant = evidence.where(has_kind("DX", "NEW") & windows.long.holds())
-    tiers = [
-        (at_least_two("claim_date", has_label("specific")), "Specified"),
-        (at_least_two("claim_date", has_label("unspecific")), "Incremental"),
-    ]
     is_new = has_kind("NEW")
     patients = (
         relevant.groupBy("patient_id")
         .agg(
             *named(
-                new_tier=first_match(tiers),
+                new_tier=new_drug_tier(),
                 new_first_date=min_if("claim_date", is_new),
                 new_latest_date=max_if("claim_date", is_new),
                 new_fills=distinct_if("claim_date", is_new),
                 new_by_ndc=any_row(is_new & F.col("by_ndc")),
             )
         )
-        .where("new_tier IS NOT NULL AND new_fills > 0")
+        .where("new_tier IS NOT NULL")
     )
     contacts = relevant.groupBy("patient_id", "npi").agg(
         *named(visits=F.count_distinct("claim_date"), last_visit=F.max("claim_date"))
@@ -138,5 +142,7 @@ def new_drug_patients(evidence: DataFrame, windows: Windows, directory: DataFram
     eligible = directory.where("eligible").select("npi", "priority", "territory_id")
     primaries = pick_primary(lookup(contacts, eligible, "npi", "inner"))
     return patients.join(
-        primaries.select("patient_id", *named(new_primary_npi="npi", new_territory_id="territory_id")), "patient_id", "left"
+        primaries.select("patient_id", *named(new_primary_npi="npi", new_territory_id="territory_id")),
+        "patient_id",
+        "left",
     )

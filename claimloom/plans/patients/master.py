@@ -34,7 +34,9 @@ def reportable_patients(attribution: DataFrame, profiles: DataFrame, therapies:
     return patients.where(~is_true(F.expr("gender = 'F' AND latest_class = 'support'")))
 
 
-def assemble_master(patients: DataFrame, milestones: DataFrame, comorbidities: DataFrame, payers: DataFrame) -> DataFrame:
+def assemble_master(
+    patients: DataFrame, milestones: DataFrame, comorbidities: DataFrame, payers: DataFrame
+) -> DataFrame:
     return attach(patients, "patient_id", milestones, comorbidities, payers).select(*MASTER_COLUMNS)
 
 

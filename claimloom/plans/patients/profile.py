@@ -21,7 +21,9 @@ def build_profiles(patients: DataFrame, report_date: date, screening_states: Seq
     Gender comes from the same record as the birth year, and ZIP from the same address as the state.
     Only the birth year is known, so age is a difference of calendar years.
     """
-    person = F.struct(named(born=lowest_first(F.col("patient_yob")), gender=lowest_first(F.upper(F.trim("patient_gender")))))
+    person = F.struct(
+        named(born=lowest_first(F.col("patient_yob")), gender=lowest_first(F.upper(F.trim("patient_gender"))))
+    )
     homes = F.transform(
         "geography",
         lambda home: F.struct(

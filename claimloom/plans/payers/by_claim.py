@@ -30,7 +30,9 @@ def detail_by_claim(
     return (
         at_account_levels(place_claims(contacts, directory, plan_payers), "npi", "hco_npi")
         .groupBy(*ACCOUNT_CELL)
-        .agg(*named(patients=F.count_distinct("patient_id"), claims=F.sum("claims"), last_tx_date=F.max("last_tx_date")))
+        .agg(
+            *named(patients=F.count_distinct("patient_id"), claims=F.sum("claims"), last_tx_date=F.max("last_tx_date"))
+        )
     )
 
 
@@ -54,7 +56,9 @@ def mix_by_insurance(
     )
 
 
-def score_plans(claims: DataFrame, evidence: DataFrame, codes: StudyCodes, window: DateRange, plan_payers: DataFrame) -> DataFrame:
+def score_plans(
+    claims: DataFrame, evidence: DataFrame, codes: StudyCodes, window: DateRange, plan_payers: DataFrame
+) -> DataFrame:
     """Every plan's lives, treated patients, providers and legacy-drug fills, and its payer's rank by lives."""
     payers = plan_payers.select("plan_id", "payer")
     members = stage(claims.select("plan_id", "patient_id").where("plan_id IS NOT NULL").distinct())
@@ -82,7 +86,18 @@ def score_plans(claims: DataFrame, evidence: DataFrame, codes: StudyCodes, windo
         lookup(attach(payers, "plan_id", lives, treated, fills), ranks, "payer")
         .fillna(0)
         .withColumn("rejection_rate", or_else(ratio("rejected", "fills"), 0.0))
-        .select("plan_id", "payer", "lives", "patients", "hcps", "fills", *outcomes, "rejection_rate", "channels", "payer_rank")
+        .select(
+            "plan_id",
+            "payer",
+            "lives",
+            "patients",
+            "hcps",
+            "fills",
+            *outcomes,
+            "rejection_rate",
+            "channels",
+            "payer_rank",
+        )
     )
 
 

@@ -1,8 +1,11 @@
 """Jobs that build the payer tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.dates import DateRange
+from claimloom.operators.staging import together
 from claimloom.plans.payers import by_claim, lives, names, spine
 from claimloom.plans.run import INSURANCE_DETAILS, Run
 from claimloom.study import DEFAULT_STUDY, Study
@@ -56,12 +59,18 @@ def payer_positions(spark: SparkSession, input_dir: str, study: Study = DEFAULT_
     return spine.rank_positions(spine.build_payer_master(_spine(run), _lives(run), _owners(run)))
 
 
+def payer_new_drug_uptake(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Show each territory's and payer's patients by age and therapy, and recent new-drug starts under 17."""
+    run = Run(spark, input_dir, study=study)
+    return spine.count_uptake(_spine(run), run.evidence, run.windows.long)
+
+
 def payer_provider_detail(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Store the provider, organisation and patient drill-downs beneath the payer master table."""
     run = Run(spark, input_dir, output_dir, study)
-    return run.store_split(_detail(run, _spine(run)), "account_type", DETAIL_TABLES)
+    return store_payer_detail(run, _spine(run))
 
 
 def adjudication_rates(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -79,7 +88,9 @@ def payer_provider_universe(spark: SparkSession, input_dir: str, study: Study =
 def payer_detail_by_claim(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Drill down by territory, payer and provider with every claim under its own provider and plan."""
     run = Run(spark, input_dir, study=study)
-    return by_claim.detail_by_claim(run.cohort_claims, run.study_codes, run.windows.long, run.directory, run.plan_payers)
+    return by_claim.detail_by_claim(
+        run.cohort_claims, run.study_codes, run.windows.long, run.directory, run.plan_payers
+    )
 
 
 def payer_mix(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -104,22 +115,22 @@ def plan_new_patients(spark: SparkSession, input_dir: str, study: Study = DEFAUL
 
 def store_payer_master(run: Run) -> DataFrame:
     """Store the payer dimension, the spine and the lives side by side, then the master table from them."""
-    tables = {"canonical_payers": _dimension(run), "patient_payer_spine": _spine(run), "covered_lives": _lives(run)}
-    stored = run.store_all(tables)
-    master = spine.build_payer_master(stored["patient_payer_spine"], stored["covered_lives"], _owners(run))
+    store, dimension, covered = run.store, _dimension(run), _lives(run)
+    patients, covered, _ = together(
+        run.spark,
+        lambda: store.replace("patient_payer_spine", _spine(run)),
+        partial(store.replace, "covered_lives", covered),
+        partial(store.replace, "canonical_payers", dimension),
+    )
+    master = spine.build_payer_master(patients, covered, _owners(run))
     return run.store.replace("payer_360", master)
 
 
-def store_payer_tables(run: Run) -> None:
-    """Store the payer master and, from the same stored spine, its drill-down as one table."""
-    store_payer_master(run)
-    run.store.replace("payer_provider_detail", _detail(run, run.store.read("patient_payer_spine")))
-
-
-def _detail(run: Run, patients: DataFrame) -> DataFrame:
-    """Store the drill-down measures per spine patient, and sum them up from there."""
+def store_payer_detail(run: Run, patients: DataFrame) -> DataFrame:
+    """Store the drill-down measures per spine patient, and from them the provider and organisation tables."""
     measures = spine.measure_patients(patients, run.evidence, run.claims, run.study_codes, run.windows.long)
-    return spine.drill_down(run.store.replace("payer_patient_detail", measures))
+    detail = spine.drill_down(run.store.replace("payer_patient_detail", measures))
+    return run.store_split("payer_provider_detail", detail, "account_type", DETAIL_TABLES)
 
 
 def store_plan_scorecard(run: Run) -> DataFrame:

@@ -1,8 +1,9 @@
 """The four levels at which payer figures are reported."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.columns import named
 from claimloom.functions.labels import ALL, or_unknown
 from claimloom.operators.joins import lookup
 from claimloom.operators.shaping import for_each, stack
@@ -24,12 +25,32 @@ def at_levels(rows: DataFrame) -> DataFrame:
     Grouping the result by `CELL` gives all levels in one aggregate, with true distinct counts.
     """
     rolled = {
-        column: F.when(F.col("level").isin([name for name, keys in LEVELS.items() if column in keys]), F.col(column)).otherwise(ALL)
+        column: F.when(
+            F.col("level").isin([name for name, keys in LEVELS.items() if column in keys]), F.col(column)
+        ).otherwise(ALL)
         for column in LEVELS[FINEST]
     }
     return for_each(rows, level=LEVELS).withColumns(rolled)
 
 
+def member_cells(rows: DataFrame, *member: str) -> DataFrame:
+    """One row per member and `CELL` that it occurs in, so that counting rows counts distinct members.
+
+    A member's cells are at most territories times payers. They are gathered in one shuffle and
+    rolled up in place, instead of shuffling the member again for every level.
+    """
+
+    def roll_up(level: str) -> Column:
+        def cell(finest: Column) -> Column:
+            keys = {name: finest[name] if name in LEVELS[level] else F.lit(ALL) for name in LEVELS[FINEST]}
+            return F.struct(named(level=F.lit(level), **keys))
+
+        return F.array_distinct(F.transform("cells", cell))
+
+    gathered = rows.groupBy(*member).agg(F.collect_set(F.struct(*LEVELS[FINEST])).alias("cells"))
+    return gathered.select(*member, F.inline(F.concat(*map(roll_up, LEVELS))))
+
+
 def at_account_levels(rows: DataFrame, provider: str, organization: str) -> DataFrame:
     """`at_levels`, once under the row's provider and once under its organisation, for `ACCOUNT_CELL`."""
     accounts = {"HCP": or_unknown(provider), "HCO": or_unknown(organization)}

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.columns import named
 from claimloom.operators.ranking import first_per_key
-from claimloom.plans.payers.levels import CELL, at_levels, place_claims
+from claimloom.plans.payers.levels import CELL, at_levels, member_cells, place_claims
 
 SKETCH_BITS = 14
 """2 ** 14 registers give a standard error of 0.8 percent."""
@@ -13,22 +14,33 @@ SKETCH_BITS = 14
 def count_lives(claims: DataFrame, directory: DataFrame, plan_payers: DataFrame) -> DataFrame:
     """Exact lives at every level. Claims shrink to distinct patient, provider and plan before any join."""
     contacts = claims.select("patient_id", "npi", "plan_id").distinct()
-    members = place_claims(contacts, directory, plan_payers).select("patient_id", "territory_id", "payer").distinct()
-    return at_levels(members).groupBy(*CELL).agg(F.count_distinct("patient_id").alias("lives"))
+    members = member_cells(place_claims(contacts, directory, plan_payers), "patient_id")
+    return members.groupBy(*CELL).agg(F.count("*").alias("lives"))
 
 
 def estimate_lives(claims: DataFrame, directory: DataFrame, plan_payers: DataFrame) -> DataFrame:
-    """Lives from HyperLogLog sketches: one per finest cell, merged upwards. No patient id is shuffled."""
+    """Lives from HyperLogLog sketches: one per finest cell, merged upwards."""
     sketches = (
         place_claims(claims.select("patient_id", "npi", "plan_id"), directory, plan_payers)
-        .groupBy("territory_id", "payer")
-        .agg(F.hll_sketch_agg("patient_id", SKETCH_BITS).alias("sketch"))
+        # Spark sorts the rows to build this many sketches, which is far quicker on one number than on two texts.
+        .groupBy(F.xxhash64("territory_id", "payer"))
+        .agg(
+            *named(
+                territory_id=F.first("territory_id"),
+                payer=F.first("payer"),
+                sketch=F.hll_sketch_agg("patient_id", SKETCH_BITS),
+            )
+        )
     )
     return at_levels(sketches).groupBy(*CELL).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("lives"))
 
 
 def count_current_lives(claims: DataFrame, directory: DataFrame, plan_payers: DataFrame) -> DataFrame:
     """Lives by each patient's latest claim that names a plan, so that the levels add up."""
-    insured = claims.where("plan_id IS NOT NULL").groupBy("patient_id", "plan_id", "npi").agg(F.max("claim_date").alias("latest"))
+    insured = (
+        claims.where("plan_id IS NOT NULL")
+        .groupBy("patient_id", "plan_id", "npi")
+        .agg(F.max("claim_date").alias("latest"))
+    )
     current = first_per_key(insured, "patient_id", [F.desc("latest"), F.desc("plan_id"), F.desc_nulls_last("npi")])
     return at_levels(place_claims(current, directory, plan_payers)).groupBy(*CELL).agg(F.count("*").alias("lives"))

@@ -33,7 +33,9 @@ def with_payer_keys(payers: DataFrame) -> DataFrame:
     """Number the payers in name order. A key shifts when a name is added, so it holds for one run only."""
     names = payers.select("payer").where("payer IS NOT NULL").distinct()
     numbered = number_rows(names, F.substring("payer", 1, 2), ["payer"], "position")
-    return lookup(payers, numbered.select("payer", (F.col("position") + (FIRST_PAYER_KEY - 1)).alias("payer_key")), "payer")
+    return lookup(
+        payers, numbered.select("payer", (F.col("position") + (FIRST_PAYER_KEY - 1)).alias("payer_key")), "payer"
+    )
 
 
 def account_owners(managed_accounts: DataFrame, rules: Mapping[str, str]) -> DataFrame:
@@ -45,4 +47,6 @@ def reconcile(payers: DataFrame, owners: DataFrame) -> DataFrame:
     """Every payer in the plan table, on the managed-account list, or both."""
     counts = payers.where("payer IS NOT NULL").groupBy("payer").agg(F.count("*").alias("plans"))
     presence = first_match([(F.isnull("owner"), "plans_only"), (F.isnull("plans"), "accounts_only")], "both")
-    return counts.join(owners, "payer", "full").select("payer", *named(presence=presence, plans=or_else("plans", 0)), "owner")
+    return counts.join(owners, "payer", "full").select(
+        "payer", *named(presence=presence, plans=or_else("plans", 0)), "owner"
+    )

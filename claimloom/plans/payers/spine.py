@@ -8,25 +8,28 @@ from pyspark.sql import functions as F
 from claimloom.functions.aggregates import total
 from claimloom.functions.columns import is_true, named, or_else
 from claimloom.functions.dates import DateRange
-from claimloom.functions.labels import UNKNOWN, or_unknown
+from claimloom.functions.labels import UNKNOWN, in_band, or_unknown
 from claimloom.functions.numbers import percent
 from claimloom.operators.joins import attach, lookup
 from claimloom.operators.shaping import for_each, stack, union_all
 from claimloom.operators.staging import stage
-from claimloom.plans.claims.evidence import StudyCodes, has_kind, has_label
+from claimloom.plans.claims.evidence import TREATMENT_LABELS, StudyCodes, has_kind, has_label
 from claimloom.plans.claims.feeds import CLAIM_KEY, is_medical
-from claimloom.plans.patients.profile import ADULT_AGE
-from claimloom.plans.payers.levels import ACCOUNT_CELL, CELL, FINEST, at_account_levels, at_levels
+from claimloom.plans.patients.profile import ADULT_AGE, AGE_BANDS
+from claimloom.plans.payers.levels import ACCOUNT_CELL, CELL, FINEST, at_account_levels, at_levels, member_cells
 
 STANDARD_INSURANCE = ("MEDICARE", "MEDICAID", "COMMERCIAL")
 DRUGS = ("legacy", "new")
 FILL_RESULTS = ("PAID", "REJECTED", "REVERSED")
+AGE_COLUMNS = ("aged_under_5", "aged_5_10", "aged_11_16", "aged_17_plus")
 NO_OWNER = "-"
 
 
 def build_spine(patients: DataFrame, care: DataFrame, plan_payers: DataFrame, cutoff: date | None) -> DataFrame:
     """One row per patient with provider, territory, latest plan and how recently they first appeared."""
-    activity = care.groupBy("patient_id").agg(*named(claims=F.count_distinct(*CLAIM_KEY), first_event_date=F.min("claim_date")))
+    activity = care.groupBy("patient_id").agg(
+        *named(claims=F.count_distinct(*CLAIM_KEY), first_event_date=F.min("claim_date"))
+    )
     active = attach(patients.withColumnRenamed("latest_plan_id", "plan_id"), "patient_id", activity)
     first_seen, end = F.col("first_event_date"), F.lit(cutoff).cast("date")
     return lookup(active, plan_payers.select("plan_id", "payer", "insurance_group"), "plan_id").select(
@@ -93,7 +96,28 @@ def rank_positions(master: DataFrame) -> DataFrame:
     )
 
 
-def measure_patients(spine: DataFrame, evidence: DataFrame, claims: DataFrame, codes: StudyCodes, window: DateRange) -> DataFrame:
+def count_uptake(spine: DataFrame, evidence: DataFrame, window: DateRange) -> DataFrame:
+    """Per cell, patients by age band and therapy, and the young ones who lately started the new drug."""
+    starts = (
+        evidence.where(has_kind("NEW") & window.holds()).groupBy("patient_id").agg(F.min("claim_date").alias("started"))
+    )
+    young, end = F.col("age") < ADULT_AGE, F.lit(window.end).cast("date")
+    counted = {
+        **{column: in_band("age", *bounds) for column, bounds in zip(AGE_COLUMNS, AGE_BANDS.values(), strict=True)},
+        "on_legacy": F.col("latest_therapy").isin(*TREATMENT_LABELS),
+        "started_new": F.isnotnull("started"),
+        **{f"young_starts_{months}m": young & (F.col("started") >= F.add_months(end, -months)) for months in (1, 3)},
+    }
+    return (
+        at_levels(attach(spine, "patient_id", starts))
+        .groupBy(*CELL)
+        .agg(F.count("*").alias("patients"), *[F.count_if(test).alias(name) for name, test in counted.items()])
+    )
+
+
+def measure_patients(
+    spine: DataFrame, evidence: DataFrame, claims: DataFrame, codes: StudyCodes, window: DateRange
+) -> DataFrame:
     """Each spine patient's treatment claims, last treatment and rejected study fills."""
     treated = (
         evidence.where(has_kind("TX", "NEW") & window.holds())
@@ -129,7 +153,9 @@ def _with_denial_rate(rows: DataFrame) -> DataFrame:
     return rows.withColumn("denial_rate", or_else(percent("denials", F.expr("claims + denials"), 2), 0.0))
 
 
-def rate_adjudication(spine: DataFrame, evidence: DataFrame, claims: DataFrame, codes: StudyCodes, window: DateRange) -> DataFrame:
+def rate_adjudication(
+    spine: DataFrame, evidence: DataFrame, claims: DataFrame, codes: StudyCodes, window: DateRange
+) -> DataFrame:
     """Per cell and drug, how its patients' fills were adjudicated. Rates come from summed counts."""
     fills = claims.where(~is_medical() & window.holds() & codes.carries(*DRUGS, by=["NDC"]))
     filled = (
@@ -137,13 +163,20 @@ def rate_adjudication(spine: DataFrame, evidence: DataFrame, claims: DataFrame,
         .where("carried")
         .select("patient_id", "drug", *CLAIM_KEY, "result")
     )
-    billed = evidence.where(is_medical() & has_label(*DRUGS) & window.holds()).selectExpr("patient_id", "label AS drug", *CLAIM_KEY)
+    billed = evidence.where(is_medical() & has_label(*DRUGS) & window.holds()).selectExpr(
+        "patient_id", "label AS drug", *CLAIM_KEY
+    )
     counts = {
         "fills": ~is_medical(),
         "medical_claims": is_medical(),
         **{result.lower(): F.col("result") == result for result in FILL_RESULTS},
     }
-    per_patient = union_all([filled, billed]).distinct().groupBy("patient_id", "drug").agg(*[F.count_if(c).alias(n) for n, c in counts.items()])
+    per_patient = (
+        union_all([filled, billed])
+        .distinct()
+        .groupBy("patient_id", "drug")
+        .agg(*[F.count_if(c).alias(n) for n, c in counts.items()])
+    )
     patients = for_each(spine.select("patient_id", "territory_id", "payer"), drug=DRUGS)
     rates = {
         "approval_rate": percent("paid", "fills", 2),
@@ -155,13 +188,17 @@ def rate_adjudication(spine: DataFrame, evidence: DataFrame, claims: DataFrame,
         at_levels(attach(patients, ["patient_id", "drug"], per_patient))
         .groupBy(*CELL, "drug")
         .agg(*[total(name).alias(name) for name in counts])
-        .select(*CELL, "drug", "fills", "medical_claims", *[or_else(rate, 0.0).alias(name) for name, rate in rates.items()])
+        .select(
+            *CELL, "drug", "fills", "medical_claims", *[or_else(rate, 0.0).alias(name) for name, rate in rates.items()]
+        )
     )
 
 
 def count_universe(spine: DataFrame, care: DataFrame) -> DataFrame:
     """Per cell, all providers and billing organisations that its patients saw for the disease."""
-    parties = care.groupingSets([["patient_id", "npi"], ["patient_id", "org_npi"]], "patient_id", "npi", "org_npi").count()
+    parties = (
+        care.groupingSets([["patient_id", "npi"], ["patient_id", "org_npi"]], "patient_id", "npi", "org_npi").count()
+    )
     cells = stage(spine.select("patient_id", "territory_id", "payer"))
-    seen = union_all([cells, lookup(parties, cells, "patient_id", "inner")]).select("territory_id", "payer", "npi", "org_npi")
-    return at_levels(seen).distinct().groupBy(*CELL).agg(*named(hcps=F.count("npi"), hcos=F.count("org_npi")))
+    seen = union_all([cells, lookup(parties, cells, "patient_id", "inner")])
+    return member_cells(seen, "npi", "org_npi").groupBy(*CELL).agg(*named(hcps=F.count("npi"), hcos=F.count("org_npi")))

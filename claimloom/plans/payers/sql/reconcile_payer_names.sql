@@ -6,7 +6,8 @@ WITH counted AS (
     FROM code_lists JOIN folded_names ON name = code WHERE list_name = 'payer_account' GROUP BY payer
 )
 SELECT payer,
-       CASE WHEN owner IS NULL THEN 'plans_only' WHEN plan_count IS NULL THEN 'accounts_only' ELSE 'both' END AS presence,
+       CASE WHEN owner IS NULL THEN 'plans_only' WHEN plan_count IS NULL THEN 'accounts_only'
+            ELSE 'both' END AS presence,
        coalesce(plan_count, 0) AS plans, owner
 FROM counted
 FULL JOIN managed USING (payer)

@@ -41,14 +41,18 @@ def describe_engagement(accounts: DataFrame, providers: DataFrame, territories:
     )
     met = has_entry(
         "calls",
-        lambda call: (call["status"] == "submitted") & (call["attendee_type"] == "person") & audit.holds(call["call_date"]),
+        lambda call: (call["status"] == "submitted")
+        & (call["attendee_type"] == "person")
+        & audit.holds(call["call_date"]),
     )
     provider_type = F.when(F.col("account_type") == "HCP", "INDIVIDUAL").otherwise("ORGANIZATION")
     flagged = flag_contact(accounts, study).select(
         "account_id", "npi", "zip", "engaged", "profiled", *named(survey=survey, met=met, provider_type=provider_type)
     )
     listed = providers.select("npi", "provider_type", *named(listed_zip="zip", listed=F.lit(True))).distinct()
-    located = lookup(flagged, listed, ["npi", "provider_type"]).withColumn("zip", F.coalesce(zip5("zip"), zip5("listed_zip")))
+    located = lookup(flagged, listed, ["npi", "provider_type"]).withColumn(
+        "zip", F.coalesce(zip5("zip"), zip5("listed_zip"))
+    )
     return with_territory(located, F.col("zip"), territories).select(
         *("account_id", "npi", "zip", "territory_id", "engaged", "profiled"),
         *named(

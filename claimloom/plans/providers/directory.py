@@ -49,7 +49,10 @@ def organizations(providers: DataFrame) -> DataFrame:
 
 
 def classify_clinicians(
-    providers: DataFrame, denied: Sequence[str], allowed: Sequence[str], rules: Sequence[SpecialtyRule] = SPECIALTY_RULES
+    providers: DataFrame,
+    denied: Sequence[str],
+    allowed: Sequence[str],
+    rules: Sequence[SpecialtyRule] = SPECIALTY_RULES,
 ) -> DataFrame:
     """One row per individual with specialty group, priority and eligibility for attribution.
 

@@ -94,7 +94,11 @@ def territory_backfill(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def specialty_roster(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, keyword: str = "pharmac", run_id: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    keyword: str = "pharmac",
+    run_id: str | None = None,
 ) -> DataFrame:
     """Store the roster of a specialty, pharmacists by default, and its counts by source and tier.
 

@@ -20,7 +20,9 @@ def _feed_records(providers: DataFrame) -> DataFrame:
 
 def _pick_employer(rows: DataFrame, entities: DataFrame, sources: dict[str, str]) -> DataFrame:
     """Add `hco_npi` from the first source column that has one, and name that source in `hco_source`."""
-    registered = main_affiliations(entities).where("entity_type = 'HCP'").select("npi", F.col("org_npi").alias("registry_hco"))
+    registered = (
+        main_affiliations(entities).where("entity_type = 'HCP'").select("npi", F.col("org_npi").alias("registry_hco"))
+    )
     source = first_match((F.isnotnull(column), name) for name, column in sources.items())
     return attach(rows, "npi", registered).withColumns({"hco_npi": F.coalesce(*sources.values()), "hco_source": source})
 
@@ -44,7 +46,11 @@ def _describe_employer(rows: DataFrame, entities: DataFrame, providers: DataFram
 
 def _to_primary(rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
     primaries = crosswalk.select(named(hco_npi="npi", primary_npi="primary_npi"))
-    return lookup(rows, primaries, "hco_npi").withColumn("hco_npi", F.coalesce("primary_npi", "hco_npi")).drop("primary_npi")
+    return (
+        lookup(rows, primaries, "hco_npi")
+        .withColumn("hco_npi", F.coalesce("primary_npi", "hco_npi"))
+        .drop("primary_npi")
+    )
 
 
 def build_reference(
@@ -62,8 +68,12 @@ def build_reference(
         .agg(*named(on_file=on_file, hcp_target=any_row("is_target")))
         .select("npi", "on_file.*", "hcp_target")
     )
-    individuals = field_list.join(_feed_records(providers), "npi", "full").where("hcp_target IS NOT NULL OR provider_type = 'INDIVIDUAL'")
-    employed = _pick_employer(individuals, entities, {"CRM": "crm_hco", "REGISTRY": "registry_hco", "CLAIMS": "claims_hco"})
+    individuals = field_list.join(_feed_records(providers), "npi", "full").where(
+        "hcp_target IS NOT NULL OR provider_type = 'INDIVIDUAL'"
+    )
+    employed = _pick_employer(
+        individuals, entities, {"CRM": "crm_hco", "REGISTRY": "registry_hco", "CLAIMS": "claims_hco"}
+    )
     described = _describe_employer(_to_primary(employed, crosswalk), entities, providers).withColumns(
         {"hcp_zip": F.coalesce(zip5("crm_zip"), zip5("claims_zip")), "hcp_target": is_true("hcp_target")}
     )
@@ -77,7 +87,9 @@ def build_reference(
 
 def backfill_territories(reference: DataFrame, providers: DataFrame, territories: DataFrame) -> DataFrame:
     """Every provider's territory, trying their ZIP on file and then the feed's where the stored one is null."""
-    placed = attach(reference.select("npi", "hcp_zip", F.col("territory_id").alias("stored")), "npi", _feed_records(providers))
+    placed = attach(
+        reference.select("npi", "hcp_zip", F.col("territory_id").alias("stored")), "npi", _feed_records(providers)
+    )
     for name, zip_code in {"by_hcp_zip": F.col("hcp_zip"), "by_claims_zip": zip5("claims_zip")}.items():
         placed = with_territory(placed, zip_code, territories).withColumnRenamed("territory_id", name)
     sources = {"STORED": "stored", "HCP_ZIP": "by_hcp_zip", "CLAIMS_ZIP": "by_claims_zip"}
@@ -96,13 +108,16 @@ def build_roster(specialists: DataFrame, entities: DataFrame, providers: DataFra
     """The specialists with their organisation, where that was learned, its address and its tier."""
     listed = attach(specialists, "npi", _feed_records(providers))
     employed = _pick_employer(listed, entities, {"REGISTRY": "registry_hco", "CLAIMS": "claims_hco"})
-    return lookup(_describe_employer(employed, entities, providers), lowest_tiers(accounts, "hco_npi"), "hco_npi").select(
+    described = _describe_employer(employed, entities, providers)
+    return lookup(described, lowest_tiers(accounts, "hco_npi"), "hco_npi").select(
         "npi", "last_name", "hco_npi", F.col("hco_source").alias("source"), "hco_name", "hco_address", "hco_zip", "tier"
     )
 
 
 def roster_coverage(roster: DataFrame) -> DataFrame:
-    return roster.groupBy("source", "tier").agg(*named(specialists=F.count("*"), organizations=F.count_distinct("hco_npi")))
+    return roster.groupBy("source", "tier").agg(
+        *named(specialists=F.count("*"), organizations=F.count_distinct("hco_npi"))
+    )
 
 
 def build_organization_360(
@@ -121,9 +136,13 @@ def build_organization_360(
         .groupBy("hco_npi", "hco_name", "hco_zip", "hco_target", territory)
         .agg(*named(hcps=F.count("*"), target_hcps=F.count_if("hcp_target"), claim_patients=F.sum("patients")))
     )
-    registered = organizations.where("is_main").select(F.col("npi").alias("hco_npi"), "org_type", "parent_npi", "parent_name", "dea_number")
+    registered = organizations.where("is_main").select(
+        F.col("npi").alias("hco_npi"), "org_type", "parent_npi", "parent_name", "dea_number"
+    )
     surveyed = survey_counts.select("hco_npi", F.col("final_count").alias("survey_patients"))
-    flags = contacted.groupBy(F.col("npi").alias("hco_npi")).agg(*named(engaged=any_row("engaged"), profiled=any_row("profiled")))
+    flags = contacted.groupBy(F.col("npi").alias("hco_npi")).agg(
+        *named(engaged=any_row("engaged"), profiled=any_row("profiled"))
+    )
     return (
         attach(staffed, "hco_npi", registered, surveyed, flags)
         .fillna({"claim_patients": 0, "engaged": False, "profiled": False})

@@ -34,7 +34,9 @@ def parse_documents(providers: DataFrame) -> DataFrame:
     return (
         providers.where("public_record IS NOT NULL")
         .withColumn("parsed", is_json_object("public_record"))
-        .select("npi", "parsed", F.when(F.col("parsed"), F.from_json("public_record", DOCUMENT_SCHEMA)).alias("document"))
+        .select(
+            "npi", "parsed", F.when(F.col("parsed"), F.from_json("public_record", DOCUMENT_SCHEMA)).alias("document")
+        )
         .distinct()
     )
 
@@ -42,7 +44,9 @@ def parse_documents(providers: DataFrame) -> DataFrame:
 def flatten(documents: DataFrame) -> DataFrame:
     """The name, practice location and main taxonomy of each document, and the lengths of its lists."""
     location = first_entry("document.addresses", lambda address: F.upper(address["address_purpose"]) == "LOCATION")
-    taxonomy = F.coalesce(first_entry("document.taxonomies", lambda entry: entry["primary"]), F.get("document.taxonomies", 0))
+    taxonomy = F.coalesce(
+        first_entry("document.taxonomies", lambda entry: entry["primary"]), F.get("document.taxonomies", 0)
+    )
     return documents.select(
         *("npi", "parsed", "document.basic.*"),
         *named(address_1=location["address_1"], postal_code=location["postal_code"], taxonomy_code=taxonomy["code"]),
@@ -52,4 +56,6 @@ def flatten(documents: DataFrame) -> DataFrame:
 
 def list_rows(documents: DataFrame, name: str) -> DataFrame:
     """One row per element of one of the documents' lists."""
-    return documents.select("npi", F.posexplode(f"document.{name}").alias("position", "entry")).select("npi", "position", "entry.*")
+    return documents.select("npi", F.posexplode(f"document.{name}").alias("position", "entry")).select(
+        "npi", "position", "entry.*"
+    )

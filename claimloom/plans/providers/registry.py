@@ -45,13 +45,23 @@ def _is_usable(address: Column) -> Column:
 def locate_organizations(entities: DataFrame) -> DataFrame:
     """The organisations with the `address` and `zip` of their latest valid, used and verified address."""
     best = best_entry("addresses", _is_usable, lambda address: [latest_first(address["modified_at"])])
-    return institutions(entities).withColumn("best", best).withColumns({"address": F.col("best.line_1"), "zip": zip5("best.postal_code")})
+    return (
+        institutions(entities)
+        .withColumn("best", best)
+        .withColumns({"address": F.col("best.line_1"), "zip": zip5("best.postal_code")})
+    )
 
 
 def resolve_parents(entities: DataFrame) -> DataFrame:
     """Per organisation that has one, the first of its top, immediate and hospital parent with an NPI."""
-    pointers = institutions(entities).select("entity_id", F.posexplode(F.array(*PARENT_POINTERS)).alias("precedence", "parent_id"))
-    parents = institutions(entities).where("npi IS NOT NULL").select(named(parent_id="entity_id", parent_npi="npi", parent_name="org_name"))
+    pointers = institutions(entities).select(
+        "entity_id", F.posexplode(F.array(*PARENT_POINTERS)).alias("precedence", "parent_id")
+    )
+    parents = (
+        institutions(entities)
+        .where("npi IS NOT NULL")
+        .select(named(parent_id="entity_id", parent_npi="npi", parent_name="org_name"))
+    )
     linked = lookup(pointers.where("parent_id IS NOT NULL"), parents, "parent_id", "inner")
     return first_per_key(linked, "entity_id", ["precedence"]).select("entity_id", "parent_npi", "parent_name")
 
@@ -63,7 +73,9 @@ def master_organizations(entities: DataFrame, org_types: DataFrame) -> DataFrame
     """
     licence = best_entry(
         "licenses",
-        lambda entry: (entry["license_type"] == "DEA") & (entry["status"] == ACTIVE) & entry["license_number"].isNotNull(),
+        lambda entry: (entry["license_type"] == "DEA")
+        & (entry["status"] == ACTIVE)
+        & entry["license_number"].isNotNull(),
         lambda entry: [
             ~entry["record_state"].eqNullSafe("VALID"),
             latest_first(entry["updated_at"]),
@@ -72,20 +84,37 @@ def master_organizations(entities: DataFrame, org_types: DataFrame) -> DataFrame
         ],
     )
     located = locate_organizations(entities).select(
-        "entity_id", "npi", "address", "zip", *named(name="org_name", code="org_type", dea_number=licence["license_number"])
+        "entity_id",
+        "npi",
+        "address",
+        "zip",
+        *named(name="org_name", code="org_type", dea_number=licence["license_number"]),
     )
     mains = institutions(entities).groupBy("npi").agg(F.min("entity_id").alias("main_id"))
     return (
         lookup(lookup(located, org_types, "code"), mains, "npi")
         .join(resolve_parents(entities), "entity_id", "left")
         .withColumn("is_main", F.col("entity_id").eqNullSafe(F.col("main_id")))
-        .select("entity_id", "npi", "name", "org_type", "is_main", "address", "zip", "parent_npi", "parent_name", "dea_number")
+        .select(
+            "entity_id",
+            "npi",
+            "name",
+            "org_type",
+            "is_main",
+            "address",
+            "zip",
+            "parent_npi",
+            "parent_name",
+            "dea_number",
+        )
     )
 
 
 def main_organizations(entities: DataFrame) -> DataFrame:
     """Per NPI, the name, address and ZIP of the organisation that speaks for it."""
-    located = locate_organizations(entities).where("npi IS NOT NULL").select("entity_id", "npi", "org_name", "address", "zip")
+    located = (
+        locate_organizations(entities).where("npi IS NOT NULL").select("entity_id", "npi", "org_name", "address", "zip")
+    )
     return first_per_key(located, "npi", ["entity_id"])
 
 
@@ -97,7 +126,12 @@ def locate_people(entities: DataFrame, providers: DataFrame) -> DataFrame:
     """
     feed = individuals(providers).select("npi", *named(feed_address="address", feed_zip=zip5("zip"))).distinct()
     usable = F.filter("addresses", lambda address: _is_usable(address) & zip5(address["postal_code"]).isNotNull())
-    options = people(entities).where("npi IS NOT NULL").select("npi", F.inline_outer(usable)).withColumn("zip", zip5("postal_code"))
+    options = (
+        people(entities)
+        .where("npi IS NOT NULL")
+        .select("npi", F.inline_outer(usable))
+        .withColumn("zip", zip5("postal_code"))
+    )
     compared = lookup(options, feed, "npi").withColumn("sources_agree", is_true(F.col("zip") == F.col("feed_zip")))
     order = [F.desc("sources_agree"), F.desc("modified_at"), F.asc_nulls_last("zip"), F.asc_nulls_last("line_1")]
     registered = F.isnotnull("zip")
@@ -120,9 +154,13 @@ def main_affiliations(entities: DataFrame) -> DataFrame:
         .where("parent_id IS NOT NULL AND hierarchy_type = concat(entity_type, '_HCO')")
         .where((F.col("status") == ACTIVE) & (F.col("relationship_type") == MAIN_RELATIONSHIP))
     )
-    latest = first_per_key(ties, ["entity_type", "npi"], [F.desc("modified_at"), F.desc("status_updated_at"), "parent_id"])
+    latest = first_per_key(
+        ties, ["entity_type", "npi"], [F.desc("modified_at"), F.desc("status_updated_at"), "parent_id"]
+    )
     parents = institutions(entities).select(named(parent_id="entity_id", org_npi="npi", org_name="org_name"))
-    return lookup(latest, parents, "parent_id").select("entity_type", "npi", "parent_id", "org_npi", "org_name", "modified_at")
+    return lookup(latest, parents, "parent_id").select(
+        "entity_type", "npi", "parent_id", "org_npi", "org_name", "modified_at"
+    )
 
 
 def _workplaces(entities: DataFrame) -> DataFrame:
@@ -138,11 +176,16 @@ def _workplaces(entities: DataFrame) -> DataFrame:
 
 def specialty_affiliations(entities: DataFrame) -> DataFrame:
     """Each individual's only workplace, else the only one of their specialty, else the latest."""
-    sites = institutions(entities).select(named(parent_id="entity_id", org_name="org_name", org_specialty="specialty_code"))
+    sites = institutions(entities).select(
+        named(parent_id="entity_id", org_name="org_name", org_specialty="specialty_code")
+    )
     person = Window.partitionBy("entity_id")
     same_specialty = is_true(F.col("specialty_code") == F.col("org_specialty"))
     options = lookup(_workplaces(entities), sites, "parent_id", "inner").withColumns(
-        {"candidates": F.count("*").over(person), "sole_match": same_specialty & (F.count_if(same_specialty).over(person) == 1)}
+        {
+            "candidates": F.count("*").over(person),
+            "sole_match": same_specialty & (F.count_if(same_specialty).over(person) == 1),
+        }
     )
     reason = first_match([(F.col("candidates") == 1, "only"), (F.col("sole_match"), "specialty")], "latest")
     return first_per_key(options, "entity_id", [F.desc("sole_match"), F.desc("modified_at"), "parent_id"]).select(
@@ -152,7 +195,9 @@ def specialty_affiliations(entities: DataFrame) -> DataFrame:
 
 def affiliation_histogram(entities: DataFrame, territories: DataFrame) -> DataFrame:
     """Affiliated individuals by how many organisations they work at, and in how many territories."""
-    sites = with_territory(locate_organizations(entities), F.col("zip"), territories).select(named(parent_id="entity_id", territory_id="territory_id"))
+    sites = with_territory(locate_organizations(entities), F.col("zip"), territories).select(
+        named(parent_id="entity_id", territory_id="territory_id")
+    )
     spreads = (
         lookup(_workplaces(entities), sites, "parent_id", "inner")
         .groupBy("entity_id")

@@ -1,4 +1,5 @@
--- uses: provider_reference, organization_master, territory_map, primary_provider, survey_patient_counts, account_engagement
+-- uses: provider_reference, organization_master, territory_map
+-- uses: primary_provider, survey_patient_counts, account_engagement
 WITH staffed AS (
     SELECT r.hco_npi, r.hco_name, r.hco_zip, r.hco_target, count(DISTINCT r.npi) AS hcps,
            count(DISTINCT r.npi) FILTER (r.hcp_target) AS target_hcps, count(p.patient_id) AS claim_patients

@@ -1,7 +1,8 @@
 -- uses: best_affiliation, listed_providers, employer_details
 WITH pharmacists AS (
     SELECT e.npi, e.last_name, coalesce(b.org_npi, p.hco_primary_npi) AS hco_npi,
-           CASE WHEN b.org_npi IS NOT NULL THEN 'REGISTRY' WHEN p.hco_primary_npi IS NOT NULL THEN 'CLAIMS' END AS source
+           CASE WHEN b.org_npi IS NOT NULL THEN 'REGISTRY'
+                WHEN p.hco_primary_npi IS NOT NULL THEN 'CLAIMS' END AS source
     FROM registry_entities e
     LEFT JOIN best_affiliation b ON b.npi = e.npi AND b.entity_type = 'HCP'
     LEFT JOIN listed_providers p ON p.npi = e.npi

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.operators.checks import RESULT_SCHEMA, summarise
+from claimloom.operators.staging import together
 from claimloom.plans.patients.jobs import store_patient_master
-from claimloom.plans.payers.jobs import store_payer_tables, store_plan_scorecard
+from claimloom.plans.payers.jobs import store_payer_detail, store_payer_master, store_plan_scorecard
 from claimloom.plans.quality import suites
 from claimloom.plans.run import Run
 from claimloom.study import DEFAULT_STUDY, Study
@@ -16,7 +17,11 @@ OUTCOME = ("check_name", "status", "failed", "checked")
 
 
 def patient_360_quality(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY, run_month: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    run_month: str | None = None,
 ) -> DataFrame:
     """Check the stored patient master, log the results under the run month and summarise them."""
     run = Run(spark, input_dir, output_dir, study)
@@ -27,7 +32,11 @@ def patient_360_quality(
 
 
 def payer_360_quality(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY, run_month: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    run_month: str | None = None,
 ) -> DataFrame:
     """Check the stored payer tables for structure, logic and agreement, and log the results."""
     run = _with_payer_tables(Run(spark, input_dir, output_dir, study))
@@ -35,7 +44,11 @@ def payer_360_quality(
 
 
 def payer_detail_agreement(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY, run_month: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    run_month: str | None = None,
 ) -> DataFrame:
     """Check that the provider and organisation drill-downs agree on totals and last dates in every cell."""
     run = _with_payer_tables(Run(spark, input_dir, output_dir, study))
@@ -44,7 +57,11 @@ def payer_detail_agreement(
 
 
 def plan_scorecard_quality(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY, run_month: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    run_month: str | None = None,
 ) -> DataFrame:
     """Check the stored plan scorecard for grain, missing payers and impossible figures, and log the results."""
     run = Run(spark, input_dir, output_dir, study)
@@ -69,16 +86,22 @@ def log_patient_checks(run: Run, run_month: str) -> DataFrame:
 
 
 def log_payer_checks(run: Run, run_month: str) -> DataFrame:
-    """Log the structure of the stored payer tables, then their content checks, and return the latter."""
+    """Log the structure and the content checks of the stored payer tables, and return the latter."""
     tables = {name: run.store.read(name) for name in suites.PAYER_COLUMNS}
-    _log(run, "payer_360_structure", suites.check_payer_structure(tables), run_month)
-    results = suites.check_payer_tables(tables["payer_360"], tables["payer_provider_detail"], run.cutoff)
-    return _log(run, "payer_360_quality", results, run_month)
+    master, detail = (suites.with_expected_columns(name, table) for name, table in tables.items())
+    content, _ = together(
+        run.spark,
+        lambda: _log(run, "payer_360_quality", suites.check_payer_tables(master, detail, run.cutoff), run_month),
+        lambda: _log(run, "payer_360_structure", suites.check_payer_structure(tables), run_month),
+    )
+    return content
 
 
 def _with_payer_tables(run: Run) -> Run:
-    if not all(map(run.store.exists, suites.PAYER_COLUMNS)):
-        store_payer_tables(run)
+    if not run.store.exists("payer_360"):
+        store_payer_master(run)
+    if not run.store.exists("payer_provider_detail"):
+        store_payer_detail(run, run.store.read("patient_payer_spine"))
     return run
 
 

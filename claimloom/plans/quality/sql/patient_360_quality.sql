@@ -11,7 +11,8 @@ WITH offences AS (
     ON COLUMNS(*) INTO NAME check_name VALUE failed_rows
 )
 SELECT check_name,
-       CASE WHEN failed_rows = 0 THEN 'PASS' WHEN check_name = 'PATIENT_GENDER_DOMAIN' THEN 'WARN' ELSE 'FAIL' END AS status,
+       CASE WHEN failed_rows = 0 THEN 'PASS' WHEN check_name = 'PATIENT_GENDER_DOMAIN' THEN 'WARN'
+            ELSE 'FAIL' END AS status,
        failed_rows, (SELECT count(*) FROM patient_360) AS total_rows
 FROM offences
 UNION ALL SELECT 'ROW_COUNT_NON_ZERO', if(count(*) > 0, 'PASS', 'FAIL'), 0, count(*) FROM patient_360

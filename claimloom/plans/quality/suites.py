@@ -3,12 +3,20 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.aggregates import max_if, total, total_if
 from claimloom.functions.text import blank_to_null, comparable, zip5
-from claimloom.operators.checks import WARN, Check, check_columns, check_unique, conflicting_values, row_count, run_checks
+from claimloom.operators.checks import (
+    WARN,
+    Check,
+    check_columns,
+    check_unique,
+    conflicting_values,
+    row_count,
+    run_checks,
+)
 from claimloom.operators.shaping import union_all
 from claimloom.plans.payers.levels import ACCOUNT_CELL, CELL, FINEST, NATIONAL, at_levels
 
@@ -36,8 +44,12 @@ def check_patient_master(patients: DataFrame, report_date: date) -> DataFrame:
         row_count(SNAPSHOT, "BASE_ROW_COUNT"),
         Check(STRUCTURE, "ROW_COUNT_NON_ZERO").table_unless(F.count("*") > 0),
         Check(TIMELINESS, "LATEST_CLAIM_FRESHNESS", WARN).table_unless(fresh),
-        Check(COMPLETENESS, "MANDATORY_FIELDS_NOT_NULL").rows_where(F.expr("first_dx_date IS NULL OR latest_claim_date IS NULL")),
-        Check(COMPLETENESS, "PATIENT_GENDER_DOMAIN", WARN).rows_where(F.isnull("gender") | ~F.col("gender").isin(*GENDERS)),
+        Check(COMPLETENESS, "MANDATORY_FIELDS_NOT_NULL").rows_where(
+            F.expr("first_dx_date IS NULL OR latest_claim_date IS NULL")
+        ),
+        Check(COMPLETENESS, "PATIENT_GENDER_DOMAIN", WARN).rows_where(
+            F.isnull("gender") | ~F.col("gender").isin(*GENDERS)
+        ),
         Check(LOGIC, "DX_BEFORE_TX").rows_where(F.expr("first_tx_after_dx < first_dx_date")),
         Check(LOGIC, "LATEST_TX_AFTER_CLAIM").rows_where(F.expr("latest_tx_date > latest_claim_date")),
     )
@@ -76,28 +88,50 @@ def check_payer_tables(master: DataFrame, detail: DataFrame, cutoff: date | None
             ),
             run_checks(shares, Check(LOGIC, "MARKET_SHARE_SUM_100").rows_where(shares_off)),
             run_checks(totals, Check(RECONCILIATION, "ROLLUP_MATCH").rows_where(F.expr("patients != beneath"))),
-            run_checks(national, Check(RECONCILIATION, "NATIONAL_PATIENT_MATCH").rows_where(F.expr("patients != expected"))),
+            run_checks(
+                national, Check(RECONCILIATION, "NATIONAL_PATIENT_MATCH").rows_where(F.expr("patients != expected"))
+            ),
         ]
     )
 
 
+def with_expected_columns(name: str, table: DataFrame) -> DataFrame:
+    """A payer table with nulls for the columns that it lacks, so that the other checks still run."""
+    return table.withColumns({column: F.lit(None) for column in PAYER_COLUMNS[name] if column not in table.columns})
+
+
 def check_payer_structure(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Missing columns, extra columns and emptiness of each payer table. It needs no particular column."""
     results = []
     for name, table in tables.items():
-        missing, extra, empty = (Check(STRUCTURE, f"{name.upper()}_{what}") for what in ("MISSING_COLUMNS", "EXTRA_COLUMNS", "NOT_EMPTY"))
-        results += [check_columns(table, PAYER_COLUMNS[name], missing, extra), run_checks(table, empty.table_unless(F.count("*") > 0))]
+        missing, extra, empty = (
+            Check(STRUCTURE, f"{name.upper()}_{what}") for what in ("MISSING_COLUMNS", "EXTRA_COLUMNS", "NOT_EMPTY")
+        )
+        results += [
+            check_columns(table, PAYER_COLUMNS[name], missing, extra),
+            run_checks(table, empty.table_unless(F.count("*") > 0)),
+        ]
     return union_all(results)
 
 
 def check_detail_agreement(detail: DataFrame) -> DataFrame:
     """Whether the provider and the organisation drill-down tell the same story in every cell."""
     sides = [F.col("account_type") == account_type for account_type in ("HCP", "HCO")]
-    measures = {"PATIENTS": (total_if, "patients"), "CLAIMS": (total_if, "claims"), "DENIALS": (total_if, "denials"), "LAST_DATE": (max_if, "last_tx_date")}
+    measures = {
+        "PATIENTS": (total_if, "patients"),
+        "CLAIMS": (total_if, "claims"),
+        "DENIALS": (total_if, "denials"),
+        "LAST_DATE": (max_if, "last_tx_date"),
+    }
     cells = detail.groupBy(*CELL).agg(
-        *[F.equal_null(*[combine(column, side) for side in sides]).alias(name) for name, (combine, column) in measures.items()]
+        *[
+            F.equal_null(*[combine(column, side) for side in sides]).alias(name)
+            for name, (combine, column) in measures.items()
+        ]
+    )
+    return run_checks(
+        cells, *[Check(RECONCILIATION, f"HCP_HCO_{name}_MATCH").rows_where(~F.col(name)) for name in measures]
     )
-    return run_checks(cells, *[Check(RECONCILIATION, f"HCP_HCO_{name}_MATCH").rows_where(~F.col(name)) for name in measures])
 
 
 def check_plan_scorecard(plans: DataFrame) -> DataFrame:
@@ -117,7 +151,7 @@ def check_plan_scorecard(plans: DataFrame) -> DataFrame:
 def find_reference_conflicts(alignment: DataFrame, accounts: DataFrame) -> DataFrame:
     """Keys of the sales alignment and the field list that lead to more than one value."""
 
-    def text(name: str):
+    def text(name: str) -> Column:
         return blank_to_null(comparable(name))
 
     zip_code = zip5("zipcode")

@@ -7,9 +7,9 @@ from claimloom.functions.columns import named
 from claimloom.operators.shaping import union_all
 from claimloom.operators.staging import together
 from claimloom.plans.attribution.jobs import store_roles
-from claimloom.plans.claims.jobs import store_claims, store_evidence
+from claimloom.plans.claims.jobs import store_claims, store_cutoff, store_evidence
 from claimloom.plans.patients.jobs import store_patient_master
-from claimloom.plans.payers.jobs import store_payer_tables
+from claimloom.plans.payers.jobs import store_payer_detail, store_payer_master
 from claimloom.plans.quality.jobs import log_patient_checks, log_payer_checks
 from claimloom.plans.run import Run
 from claimloom.study import DEFAULT_STUDY, Study
@@ -22,7 +22,11 @@ MONTHLY_LOGS = ("patient_360_quality", "payer_360_quality")
 
 
 def monthly_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY, run_month: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    run_month: str | None = None,
 ) -> DataFrame:
     """Rebuild the claim, patient and payer tables, check them, and report the rows that each now holds.
 
@@ -34,10 +38,11 @@ def monthly_refresh(
     run_month = run_month or study.run_month
 
     def payer_stages() -> None:
-        store_payer_tables(run)
+        store_payer_master(run)
+        store_payer_detail(run, run.store.read("patient_payer_spine"))
         log_payer_checks(run, run_month)
 
-    run.store_cutoff()
+    store_cutoff(run)
     store_claims(run)
     store_evidence(run)
     store_patient_master(run)
@@ -51,5 +56,6 @@ def _row_counts(run: Run, run_month: str) -> DataFrame:
     tables |= {name: run.store.read(name).where(F.col("run_month") == run_month) for name in MONTHLY_LOGS}
     stamp = named(run_month=F.lit(run_month), cutoff=F.lit(run.cutoff).cast("date"))
     return union_all(
-        table.select(F.lit(name).alias("table_name"), *stamp, F.count("*").alias("row_count")) for name, table in tables.items()
+        table.select(F.lit(name).alias("table_name"), *stamp, F.count("*").alias("row_count"))
+        for name, table in tables.items()
     )

@@ -1,7 +1,7 @@
 """One run of a job: its inputs, its outputs, and the datasets that several subjects share."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import cached_property, partial
 
@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.dates import DateRange, to_date_periods
 from claimloom.operators.joins import keep_members
-from claimloom.operators.shaping import union_all
-from claimloom.operators.staging import stage, staged, together
+from claimloom.operators.staging import stage, together
 from claimloom.plans.attribution import contacts
 from claimloom.plans.claims import evidence, feeds
 from claimloom.plans.cohorts import index_study, selection
 from claimloom.plans.commercial import channel
+from claimloom.plans.conditions import findings
 from claimloom.plans.patients import insurance, journey, master, profile
 from claimloom.plans.payers import names
 from claimloom.plans.providers import directory, mastering, registry, territories
@@ -37,14 +37,21 @@ class Run:
 
     Assigning to one, for example its stored copy, redirects all datasets that are built later.
     Without `output_dir`, tables go to a new folder under `spark.checkpoint.dir`.
+
+    Four costly tables can be *published* by running their job with the input folder as its output:
+    `data_cutoff`, `unify_claims`, `study_claims` and `patient_conditions`. Runs on that folder then
+    start from them instead of the feeds, so publish them again after every delivery.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY):
+    def __init__(
+        self, spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+    ):
         self.spark = spark
         self.study = study
         self.raw = RawTables(spark, input_dir)
         self._output_dir = output_dir
-        self._evidence_is_shared = False
+        self._earlier = TableStore(spark, input_dir)
+        self._published: dict[str, DataFrame] = {}
 
     # Outputs
 
@@ -57,11 +64,23 @@ class Run:
         writes = [partial(self.store.replace, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, together(self.spark, *writes)))
 
-    def store_split(self, rows: DataFrame, column: str, tables: Mapping[str, str]) -> DataFrame:
-        """Compute rows once, store one table per value of `column`, and return them together."""
-        with staged(rows) as computed:
-            stored = self.store_all({name: computed.where(F.col(column) == value) for value, name in tables.items()})
-        return union_all(stored.values())
+    def store_split(self, name: str, rows: DataFrame, column: str, parts: Mapping[str, str]) -> DataFrame:
+        """Store rows as one table, and from that a table for each value of `column` in `parts`."""
+        whole = self.store.replace(name, rows)
+        self.store_all({part: whole.where(F.col(column) == value) for value, part in parts.items()})
+        return whole
+
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store a table that later jobs start from; this run does so too."""
+        self._published[name] = self.store.replace(name, rows)
+        return self._published[name]
+
+    def _published_or(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table as this run, or an earlier one in the input folder, published it; else built afresh."""
+        if name not in self._published and self._earlier.exists(name):
+            _log.info("starting from the published table %s", name)
+            self._published[name] = self._earlier.read(name)
+        return self._published[name] if name in self._published else build()
 
     def report(self, subject: str, **counts: int) -> None:
         """Tell the operator how many rows a step read, kept or dropped."""
@@ -77,19 +96,13 @@ class Run:
     def study_codes(self) -> evidence.StudyCodes:
         return evidence.StudyCodes(self.lists.entries("study"), self.study.launch_date)
 
-    @cached_property
-    def coverage(self) -> DataFrame:
+    def find_coverage(self) -> DataFrame:
         return feeds.feed_coverage(self.raw["medical_events"], self.raw["pharmacy_events"])
 
-    def store_cutoff(self) -> DataFrame:
-        """Store the feeds' coverage; the run takes its cutoff from the stored row."""
-        self.coverage = self.store.replace("data_cutoff", self.coverage)
-        return self.coverage
-
     @cached_property
     def cutoff(self) -> date | None:
         """Read once, so that all steps agree on it and can push it into their scans."""
-        return self.coverage.select("cutoff").first()["cutoff"]
+        return self._published_or("data_cutoff", self.find_coverage).select("cutoff").first()["cutoff"]
 
     @cached_property
     def windows(self) -> evidence.Windows:
@@ -103,31 +116,35 @@ class Run:
 
     @cached_property
     def events(self) -> DataFrame:
-        return feeds.claim_events(self.raw["medical_events"], self.raw["pharmacy_events"])
+        pharmacy = self.raw["pharmacy_events"]
+        return feeds.claim_events(
+            self.raw["medical_events"], feeds.final_fills(pharmacy) if self.study.final_fills_only else pharmacy
+        )
 
     @cached_property
     def claims(self) -> DataFrame:
-        return feeds.dated_claims(self.events)
+        return self._published_or("unify_claims", lambda: feeds.dated_claims(self.events))
+
+    def find_evidence(self) -> DataFrame:
+        return evidence.study_evidence(self.claims, self.study_codes)
 
     @cached_property
     def evidence(self) -> DataFrame:
-        return evidence.study_evidence(self.claims, self.study_codes)
+        return self._published_or("study_claims", self.find_evidence)
 
     def share_evidence(self, *details: str) -> "Run":
         """Scan the feeds for evidence only once, for jobs that read it in several places.
 
         Only the visit columns and the named details are kept. The cutoff is read at the same time.
         """
-        if not self._evidence_is_shared:
-            kept = self.evidence.select(*evidence.VISIT_COLUMNS, *details)
-            shared, _ = together(self.spark, lambda: stage(kept), lambda: self.cutoff)
-            self.use_evidence(shared)
+        found = self.evidence
+        if "study_claims" not in self._published:
+            shared, _ = together(
+                self.spark, lambda: stage(found.select(*evidence.VISIT_COLUMNS, *details)), lambda: self.cutoff
+            )
+            self.evidence = self._published["study_claims"] = shared
         return self
 
-    def use_evidence(self, stored: DataFrame) -> None:
-        self.evidence = stored
-        self._evidence_is_shared = True
-
     @cached_property
     def care(self) -> DataFrame:
         return evidence.disease_care(self.evidence, self.windows.long)
@@ -150,7 +167,9 @@ class Run:
 
     @cached_property
     def registry_organizations(self) -> DataFrame:
-        return registry.master_organizations(self.raw["registry_entities"], self.lists.dictionary("org_type", "code", "org_type"))
+        return registry.master_organizations(
+            self.raw["registry_entities"], self.lists.dictionary("org_type", "code", "org_type")
+        )
 
     @cached_property
     def crosswalk(self) -> DataFrame:
@@ -192,7 +211,9 @@ class Run:
 
     @cached_property
     def contacts(self) -> DataFrame:
-        return keep_members(contacts.summarise_contacts(self.care, self.study.ranking_start), self.cohort_ids, "patient_id")
+        return keep_members(
+            contacts.summarise_contacts(self.care, self.study.ranking_start), self.cohort_ids, "patient_id"
+        )
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -219,6 +240,16 @@ class Run:
     def insured_patients(self) -> DataFrame:
         return insurance.with_latest_plan(self.patients, self.care, self.plan_payers)
 
+    # Conditions
+
+    @cached_property
+    def condition_matches(self) -> DataFrame:
+        return findings.match_conditions(self.claims, self.lists.table("condition"))
+
+    @cached_property
+    def conditions(self) -> DataFrame:
+        return self._published_or("patient_conditions", lambda: findings.summarise_conditions(self.condition_matches))
+
     # Distribution of the new drug
 
     @cached_property

@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the jobs return, written without regard for speed.
 
 They document the rules in a second, independent form, and the tests hold every job to its
-statement. A statement reads the raw tables by name, and other statements that it names in a first
+statement. A statement reads the raw tables by name, and other statements that it names in a
 line such as `-- uses: study_claims, data_cutoff`.
 """
 
@@ -28,8 +28,8 @@ def statement(name: str) -> str:
     def add(part: str) -> None:
         if part not in parts:
             text = _files()[part].read_text(encoding="utf-8")
-            if uses := _USES.match(text):
-                for used in uses[1].split(","):
+            for uses in _USES.findall(text):
+                for used in uses.split(","):
                     add(used.strip())
             parts[part] = text
 

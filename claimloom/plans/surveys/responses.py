@@ -23,7 +23,9 @@ def current_answers(accounts: DataFrame) -> DataFrame:
         .where("target_id IS NOT NULL AND question_id IS NOT NULL AND modified_at IS NOT NULL")
         .select(
             *(*RESPONDENT, "question_id", "question_order", "question_text"),
-            *named(answer=F.coalesce("response", plain_decimal("number_value"), "text_value"), answered_at="modified_at"),
+            *named(
+                answer=F.coalesce("response", plain_decimal("number_value"), "text_value"), answered_at="modified_at"
+            ),
         )
         # One partitioning serves the ranking, the distinct and the join; a respondent is part of one input row.
         .repartition(*RESPONDENT)
@@ -64,7 +66,9 @@ def reconcile_counts(answers: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def latest_respondents(answers: DataFrame, engagement: DataFrame, accounts: DataFrame, employers: DataFrame) -> DataFrame:
+def latest_respondents(
+    answers: DataFrame, engagement: DataFrame, accounts: DataFrame, employers: DataFrame
+) -> DataFrame:
     """Each surveyed account with its place, its parent and how much of its latest survey it answered.
 
     The parent is the one on file, else the one in `employers` (npi, hco_npi, hco_name).
@@ -72,7 +76,9 @@ def latest_respondents(answers: DataFrame, engagement: DataFrame, accounts: Data
     latest = engagement.where("latest_target_id IS NOT NULL").select(
         "account_id", "npi", "zip", "territory_id", F.col("latest_target_id").alias("target_id"), "surveyed_at"
     )
-    answered = answers.where("answer IS NOT NULL").groupBy(*RESPONDENT).agg(F.count_distinct("question_id").alias("answered"))
+    answered = (
+        answers.where("answer IS NOT NULL").groupBy(*RESPONDENT).agg(F.count_distinct("question_id").alias("answered"))
+    )
     on_file = accounts.select(
         "account_id", "account_type", *named(crm_npi=blank_to_null("hco_npi"), crm_name=blank_to_null("hco_name"))
     )

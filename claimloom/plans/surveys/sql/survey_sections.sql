@@ -13,4 +13,5 @@ SELECT q.account_id, q.target_id, q.question_id,
        row_number() OVER (PARTITION BY q.account_id, q.target_id ORDER BY q.n)::INTEGER AS position,
        h.question_text AS section, q.question_text, q.answer
 FROM (FROM numbered WHERE NOT heading) q
-ASOF LEFT JOIN (FROM numbered WHERE heading) h ON h.account_id = q.account_id AND h.target_id = q.target_id AND q.n > h.n
+ASOF LEFT JOIN (FROM numbered
+WHERE heading) h ON h.account_id = q.account_id AND h.target_id = q.target_id AND q.n > h.n

@@ -27,7 +27,11 @@ def stream_request_control(
 
 
 def stream_weekly_volume(
-    spark: SparkSession, input_dir: str, output_dir: str, study: Study = DEFAULT_STUDY, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    study: Study = DEFAULT_STUDY,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each account's weekly shipped units current while invoices arrive late and are corrected."""
     volume = WeeklyVolume(TableStore(spark, output_dir))
@@ -36,7 +40,11 @@ def stream_weekly_volume(
 
 
 def stream_diagnosis_confirmation(
-    spark: SparkSession, input_dir: str, output_dir: str, study: Study = DEFAULT_STUDY, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    study: Study = DEFAULT_STUDY,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the list of patients with two diagnoses within 90 days current as medical claims arrive."""
     confirmed = diagnoses.confirmed_table(TableStore(spark, output_dir))
@@ -47,7 +55,11 @@ def stream_diagnosis_confirmation(
 
 def arrivals(spark: SparkSession, table: str, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The files of a raw table as a stream, under its declared schema."""
-    return spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(str(landing_dir))
+    return (
+        spark.readStream.schema(RAW_SCHEMAS[table])
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(str(landing_dir))
+    )
 
 
 def _drain(writer: DataStreamWriter, target: KeyedTable) -> None:

@@ -19,7 +19,9 @@ class KeyedTable:
     exactly-once. Every `compact_every` batches the current rows are rewritten as one version.
     """
 
-    def __init__(self, store: TableStore, name: str, schema: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY):
+    def __init__(
+        self, store: TableStore, name: str, schema: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY
+    ):
         self.store = store
         self.name = name
         self._schema = schema
@@ -44,7 +46,9 @@ class KeyedTable:
     def _history(self) -> DataFrame:
         stored = self.store.read_if_exists(self.name)
         if stored is None:
-            return self.store.spark.range(0).select(F.inline(F.lit(None).cast(f"ARRAY<STRUCT<{self._schema}, _batch BIGINT>>")))
+            return self.store.spark.range(0).select(
+                F.inline(F.lit(None).cast(f"ARRAY<STRUCT<{self._schema}, _batch BIGINT>>"))
+            )
         return stored
 
     def _latest(self, history: DataFrame) -> DataFrame:

@@ -22,7 +22,16 @@ def track_requests(versions: DataFrame, control: KeyedTable) -> DataStreamWriter
         .select(*VERSION_KEY, "status", "modified_by")
         .dropDuplicates(list(VERSION_KEY))
         .groupBy("request_id")
-        .agg(*named(latest=F.max(F.struct("modified_at", "ingestion_date", "status", "modified_by")), versions=F.count("*")))
-        .select("request_id", "latest.status", *named(updated_at="latest.modified_at", updated_by="latest.modified_by"), "versions")
+        .agg(
+            *named(
+                latest=F.max(F.struct("modified_at", "ingestion_date", "status", "modified_by")), versions=F.count("*")
+            )
+        )
+        .select(
+            "request_id",
+            "latest.status",
+            *named(updated_at="latest.modified_at", updated_by="latest.modified_by"),
+            "versions",
+        )
     )
     return states.writeStream.outputMode("update").foreachBatch(control.upsert)

@@ -25,8 +25,12 @@ class WeeklyVolume:
     """
 
     def __init__(self, store: TableStore):
-        self._invoices = KeyedTable(store, "current_invoices", f"record_id BIGINT, {_INVOICE}, replaced STRUCT<{_INVOICE}>", ["record_id"])
-        self.weeks = KeyedTable(store, "weekly_volume", "account_id BIGINT, week_start DATE, invoices BIGINT, units BIGINT", WEEK)
+        self._invoices = KeyedTable(
+            store, "current_invoices", f"record_id BIGINT, {_INVOICE}, replaced STRUCT<{_INVOICE}>", ["record_id"]
+        )
+        self.weeks = KeyedTable(
+            store, "weekly_volume", "account_id BIGINT, week_start DATE, invoices BIGINT, units BIGINT", WEEK
+        )
 
     def track(self, feed: DataFrame, ndc: str) -> DataStreamWriter:
         return shipments(feed, ndc).select("record_id", *_INVOICE_FIELDS).writeStream.foreachBatch(self.post)
@@ -34,8 +38,12 @@ class WeeklyVolume:
     def post(self, invoices: DataFrame, batch_id: int) -> None:
         """Apply one batch of invoice versions. It only looks at earlier batches, so it can be replayed."""
         with staged(latest_versions(invoices)) as arrived:
-            known = self._invoices.before(batch_id, arrived).select("record_id", F.struct(*_INVOICE_FIELDS).alias("replaced"))
-            newer = arrived.join(known, "record_id", "left").where("replaced IS NULL OR ingestion_date > replaced.ingestion_date")
+            known = self._invoices.before(batch_id, arrived).select(
+                "record_id", F.struct(*_INVOICE_FIELDS).alias("replaced")
+            )
+            newer = arrived.join(known, "record_id", "left").where(
+                "replaced IS NULL OR ingestion_date > replaced.ingestion_date"
+            )
             changed = self._invoices.upsert(newer, batch_id)
         postings = changed.select(F.inline(F.array(_posting("", 1), _posting("replaced.", -1)))).dropna(subset=WEEK)
         totals = (

@@ -57,6 +57,9 @@ class Study:
     new_drug_ndc: str = "99002000101"
     """Drug code of the new drug in the distribution feeds."""
 
+    final_fills_only: bool = False
+    """Whether pharmacy transactions that are not final yet are ignored."""
+
     @property
     def run_month(self) -> str:
         return f"{self.report_date:%Y-%m}"

@@ -44,7 +44,9 @@ def code_lists(*entries: tuple) -> list[dict]:
     ]
 
 
-def service(patient: int, on: str | None, dx: str | None = None, proc: str | None = None, npi: str | None = None, **more):
+def service(
+    patient: int, on: str | None, dx: str | None = None, proc: str | None = None, npi: str | None = None, **more
+):
     return {
         "medical_event_id": next(_event_ids),
         "patient_id": patient,

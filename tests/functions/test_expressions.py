@@ -20,11 +20,15 @@ def evaluate(spark):
 
 
 def test_zip5_restores_zeros_and_drops_extensions(evaluate):
-    evaluate(text.zip5, {"1234": "01234", "01234-5678": "01234", "123456789": "12345", "-": None, "١٢": None, None: None})
+    evaluate(
+        text.zip5, {"1234": "01234", "01234-5678": "01234", "123456789": "12345", "-": None, "١٢": None, None: None}
+    )
 
 
 def test_whole_numbers_are_one_to_nine_digits(evaluate):
-    evaluate(text.whole_number, {" 012 ": 12, "999999999": 999999999, "1234567890": None, "-1": None, "1\n": None, "": None})
+    evaluate(
+        text.whole_number, {" 012 ": 12, "999999999": 999999999, "1234567890": None, "-1": None, "1\n": None, "": None}
+    )
 
 
 def test_decimal_numbers_are_plain(evaluate):
@@ -32,7 +36,16 @@ def test_decimal_numbers_are_plain(evaluate):
 
 
 def test_doubles_are_written_without_exponent_or_trailing_zeros(evaluate):
-    cases = {3.0: "3", 2.5: "2.5", 100.0: "100", 1e10: "10000000000", 1e-7: "0.0000001", 0.1: "0.1", -0.0: "0", None: None}
+    cases = {
+        3.0: "3",
+        2.5: "2.5",
+        100.0: "100",
+        1e10: "10000000000",
+        1e-7: "0.0000001",
+        0.1: "0.1",
+        -0.0: "0",
+        None: None,
+    }
     evaluate(text.plain_decimal, cases, "double")
 
 
@@ -78,4 +91,9 @@ def test_the_last_complete_week_ends_before_today(today, saturday):
 
 def test_to_date_periods_start_with_the_calendar():
     starts = dates.to_date_starts(date(2026, 12, 31), launch=date(2026, 3, 1))
-    assert starts == {"LTD": date(2026, 3, 1), "YTD": date(2026, 1, 1), "QTD": date(2026, 10, 1), "MTD": date(2026, 12, 1)}
+    assert starts == {
+        "LTD": date(2026, 3, 1),
+        "YTD": date(2026, 1, 1),
+        "QTD": date(2026, 10, 1),
+        "MTD": date(2026, 12, 1),
+    }

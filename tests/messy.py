@@ -27,7 +27,16 @@ FIRST_NAMES = ["Ana", " ana", "Anna", "Annna", "Bo", "José", "Mary  Jo", "Lee",
 LAST_NAMES = ["Lee", "LEE ", "van  Dam", "Bo", "Núñez", ""]
 NAME_STARTS = ["Alder", "Álder Hill", "Alders", "Birch & Co", "St. Olaf's", "Cedar  North", "Bjørk", "Cedars"]
 NAME_ENDS = [" Clinic", " Clinc", " Med Ctr", " Medical Center, Inc.", " HOSP", " Hospital LLC", ""]
-STREETS = ["1 Oak St", "1 oak st ", "1 Oak Street Suite 4", "12 Oak St.", "9 Elm Ave Ste Unit 3", "7 Stern Rd Bldg", " ", ""]
+STREETS = [
+    "1 Oak St",
+    "1 oak st ",
+    "1 Oak Street Suite 4",
+    "12 Oak St.",
+    "9 Elm Ave Ste Unit 3",
+    "7 Stern Rd Bldg",
+    " ",
+    "",
+]
 PAYERS = ["Acme Health", "ACME of Ohio", "Pinacmer", "Bolt Rx", "Bolt Acme", "Zed Mutual", "zed mutual"]
 DIAGNOSES = ["E761", "E761", "e76.1", "E763", " E76-3", "E7622", "E7611", "F1", "F2", "H9", "G4", "R1", "", "77001"]
 
@@ -64,8 +73,18 @@ TEXT_LISTS = {
     "entity_type": [("T1", "HCP"), ("T2", "HCO"), ("T1", "ADDRESS")],
     "name_word": [("med", "medical"), ("ctr", "center"), ("hosp", "hospital"), ("hosp", "hospice")],
     "street_word": [("st", "street"), ("ave", "avenue")],
-    "alias": [("Alder", "Alder"), ("ALDER ", "Other"), ("alder hill", "Hill"), ("Olaf's", "Olaf"), ("co", "Co"), ("&", "None")],
-    "parent": [(start + end, "1 Oak St") for start in NAME_STARTS[:4] for end in NAME_ENDS[:3]] + [("Inc", "-"), ("Zeta", "3 Ash Rd")],
+    "alias": [
+        ("Alder", "Alder"),
+        ("ALDER ", "Other"),
+        ("alder hill", "Hill"),
+        ("Olaf's", "Olaf"),
+        ("co", "Co"),
+        ("&", "None"),
+    ],
+    "parent": [(start + end, "1 Oak St") for start in NAME_STARTS[:4] for end in NAME_ENDS[:3]] + [
+        ("Inc", "-"),
+        ("Zeta", "3 Ash Rd"),
+    ],
 }
 
 
@@ -115,7 +134,19 @@ def _medical(dice: _Dice) -> list[dict]:
         | dice.row(
             service_date=DAYS,
             diagnosis_codes=["|".join(dice.choices(DIAGNOSES, k=dice.randint(0, 4)))],
-            procedure_code=["J1743", " j17-43", "96365", "S9357", "J3490", "J2000", "77001", "F1", " - ", "10000", None],
+            procedure_code=[
+                "J1743",
+                " j17-43",
+                "96365",
+                "S9357",
+                "J3490",
+                "J2000",
+                "77001",
+                "F1",
+                " - ",
+                "10000",
+                None,
+            ],
             ndc11=[LEGACY_NDC, "99002-0001-01", "", *[None] * 12],
             rendering_npi=[*PEOPLE, SITES[0], "1999999999", None, None],
             referring_npi=PEOPLE[:6],
@@ -249,7 +280,9 @@ def _accounts(dice: _Dice) -> list[dict]:
             "account_id": number,
             "account_type": dice.choice(["HCP", "HCP", "HCO", "HCO", "SP"]),
             "calls": dice.rows(5, call_date=DAYS, status=["submitted", "saved"], attendee_type=["person", "group"]),
-            "survey_targets": dice.rows(4, target_id="ST", survey_name=["HCP Survey", "Draft"], modified_at=MOMENTS[:2]),
+            "survey_targets": dice.rows(
+                4, target_id="ST", survey_name=["HCP Survey", "Draft"], modified_at=MOMENTS[:2]
+            ),
             "survey_answers": dice.rows(
                 18,
                 target_id="STU",
@@ -264,7 +297,9 @@ def _accounts(dice: _Dice) -> list[dict]:
         }
         | dice.row(
             npi=[*PEOPLE, *SITES[:20], "1888888888", *["", "-"] * 4],
-            account_name=dice.choice([dice.org_names()] * 2 + [["Ana Lee", " ana  van dam", "Lee", "Bo", "José Núñez", "Bo Kim"]]),
+            account_name=dice.choice(
+                [dice.org_names()] * 2 + [["Ana Lee", " ana  van dam", "Lee", "Bo", "José Núñez", "Bo Kim"]]
+            ),
             address=STREETS,
             zip=ZIPS,
             hco_npi=[*SITES[:12], "", "-"],
@@ -279,7 +314,11 @@ def _accounts(dice: _Dice) -> list[dict]:
 
 def _channel(dice: _Dice) -> list[dict]:
     return [
-        {"record_id": record, "feed": dice.choice(["SHIPMENT", "SHIPMENT", "DISPENSE", "HUB", "FIELD"]), "ingestion_date": delivered}
+        {
+            "record_id": record,
+            "feed": dice.choice(["SHIPMENT", "SHIPMENT", "DISPENSE", "HUB", "FIELD"]),
+            "ingestion_date": delivered,
+        }
         | dice.row(
             account_id=[*ACCOUNTS[:24], -1],
             channel_patient_id=range(30),
@@ -299,7 +338,12 @@ def _channel(dice: _Dice) -> list[dict]:
 
 def _requests(dice: _Dice) -> list[dict]:
     deliveries = [day(text) for text in ("2026-03-31", "2026-04-01", "2026-06-30", "2026-09-01")]
-    versions = [(modified, delivered) for modified in [*MOMENTS, None] for delivered in deliveries if not modified or modified.date() <= delivered]
+    versions = [
+        (modified, delivered)
+        for modified in [*MOMENTS, None]
+        for delivered in deliveries
+        if not modified or modified.date() <= delivered
+    ]
     return [
         {
             "request_id": request,
@@ -341,8 +385,15 @@ def _requests(dice: _Dice) -> list[dict]:
 def _web(dice: _Dice) -> list[dict]:
     events = ["totaluser", "user_engagement", "bounceRate", "click", "download", "form_submit"]
     return [
-        {"source_page": dice.choice(["/a", "/b", "/c"]), "event_name": dice.choice(events), "load_date": dice.choice(LAUNCH_DAYS)}
-        | dice.row(click_text=["Guide", "guide", " ", "", None], cumulative_value=["12", " 12", "12.0", "40", "-3", "7.25", "1e3", ".5", "", "(not set)"])
+        {
+            "source_page": dice.choice(["/a", "/b", "/c"]),
+            "event_name": dice.choice(events),
+            "load_date": dice.choice(LAUNCH_DAYS),
+        }
+        | dice.row(
+            click_text=["Guide", "guide", " ", "", None],
+            cumulative_value=["12", " 12", "12.0", "40", "-3", "7.25", "1e3", ".5", "", "(not set)"],
+        )
         for _ in range(900)
     ]
 
@@ -357,6 +408,9 @@ def _plans(dice: _Dice) -> list[dict]:
 
 def _alignment(dice: _Dice) -> list[dict]:
     return [
-        {"zipcode": zip_code} | dice.row(state=["OH", "oh", "TX", "-"], territory_id=["T1", "T2", "T3"], territory_name="NS", region_id=["R1", "R2"])
+        {"zipcode": zip_code}
+        | dice.row(
+            state=["OH", "oh", "TX", "-"], territory_id=["T1", "T2", "T3"], territory_name="NS", region_id=["R1", "R2"]
+        )
         for zip_code in [*ZIPS[:6], "-", "33333", "66666"]
     ]

@@ -25,7 +25,9 @@ def test_a_hot_key_is_split_even_between_two_groupings_on_it(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         }
     )
-    facts = spark.range(90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS payload")
+    facts = spark.range(90_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS payload"
+    )
     dimension = spark.range(1000).groupBy(F.expr("id % 1000 AS key")).agg(F.max("id").alias("value"))
     result = joins.lookup(facts, dimension, "key").groupBy("key").agg(F.count("*"), F.max("payload"), F.max("value"))
     assert sum(row[1] for row in result.collect()) == 90_000

@@ -31,7 +31,9 @@ def test_planted_clusters_are_recovered_and_scored_exactly(spark):
     models = kmeans.fit(rows, FEATURES, [2, 4, 6])
     assigned = kmeans.assign(rows, FEATURES, models).toPandas().sort_values("id")
 
-    for k, (count, cost, score) in as_dict(kmeans.evaluate(models, [2, 4, 6]), "k", "rows", "cost", "silhouette").items():
+    for k, (count, cost, score) in as_dict(
+        kmeans.evaluate(models, [2, 4, 6]), "k", "rows", "cost", "silhouette"
+    ).items():
         labels, distances = (assigned[assigned.k == k][name].to_numpy() for name in ("cluster", "distance"))
         means = np.array([points[labels == cluster].mean(axis=0) for cluster in range(k)])
         to_means = ((points[:, None] - means[None]) ** 2).sum(axis=2)
@@ -51,5 +53,7 @@ def test_too_few_patterns_get_a_cluster_each_and_no_score(spark):
 
 def test_the_fit_does_not_depend_on_partitioning(spark):
     rows = frame(spark, np.random.default_rng(1).integers(2, size=(300, 16)))
-    first, second = (as_dict(kmeans.fit(rows.repartition(tasks), FEATURES, [4]), "pattern", "cluster") for tasks in (1, 7))
+    first, second = (
+        as_dict(kmeans.fit(rows.repartition(tasks), FEATURES, [4]), "pattern", "cluster") for tasks in (1, 7)
+    )
     assert first == second

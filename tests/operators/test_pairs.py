@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.operators.pairs import containing, similar_pairs, tiled_join
+from claimloom.operators.shaping import grid
 from claimloom.operators.staging import stage
 from claimloom.plans.matching.comparison import EditComparison, TokenSetComparison, as_other
 from tests import brute_force
@@ -18,7 +19,10 @@ def records() -> list[tuple]:
     def word() -> str:
         return "".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=random.randint(1, 9)))
 
-    originals = [(f"{word()} {random.choice(['clinic', word(), ''])}", random.choice([f"{word()} road", word(), ""])) for _ in range(45)]
+    originals = [
+        (f"{word()} {random.choice(['clinic', word(), ''])}", random.choice([f"{word()} road", word(), ""]))
+        for _ in range(45)
+    ]
     variants = [
         tuple(" ".join(brute_force.misspell(text, edits, random).split()) for text in original)
         for original in originals
@@ -44,7 +48,9 @@ def expected_pairs(records, measure, minimum) -> list[tuple]:
 @pytest.mark.parametrize("minimum", [0.55, 0.8])
 def test_the_index_of_a_crowded_block_misses_no_edit_match(spark, records, minimum):
     comparison = EditComparison({"name": 0.6, "street": 0.4})
-    pairs = similar_pairs(*sides(spark, records, comparison), "block", comparison.search(F.lit(minimum)), small_block_rows=8)
+    pairs = similar_pairs(
+        *sides(spark, records, comparison), "block", comparison.search(F.lit(minimum)), small_block_rows=8
+    )
     assert sorted(rows_of(pairs, "id", "other_id")) == expected_pairs(records, brute_force.edit_similarity, minimum)
 
 
@@ -63,6 +69,8 @@ def test_tiles_give_every_pair_exactly_once(spark):
 
 
 def test_texts_meet_each_contained_needle_once(spark):
-    texts, needles = ["banana bandana", "ab", "", None, "x" * 500 + "needle"], ["a", "an", "nana", "anana b", "", "needle", "bandanas"]
-    found = containing(*[part for values, name in ((texts, "text"), (needles, "needle")) for part in (spark.createDataFrame([(v,) for v in values], f"{name} STRING"), name)])
-    assert sorted(rows_of(found)) == sorted((text, needle) for text in texts for needle in needles if text and needle and needle in text)
+    texts = ["banana bandana", "ab", "", None, "x" * 500 + "needle"]
+    needles = ["a", "an", "nana", "anana b", "", "needle", "bandanas"]
+    found = containing(grid(spark, text=texts), "text", grid(spark, needle=needles), "needle")
+    expected = [(text, needle) for text in texts for needle in needles if text and needle and needle in text]
+    assert sorted(rows_of(found)) == sorted(expected)

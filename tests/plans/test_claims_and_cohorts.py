@@ -5,7 +5,7 @@ from dataclasses import replace
 from claimloom.plans.claims import jobs as claims
 from claimloom.plans.cohorts import jobs as cohorts
 from claimloom.study import DEFAULT_STUDY
-from tests.builders import LEGACY_NDC, as_dict, day, feed_end, fill, rows_of, service
+from tests.builders import LEGACY_NDC, day, feed_end, fill, rows_of, service
 from tests.oracle import executed_plan
 
 
@@ -25,13 +25,23 @@ def test_a_referrer_stands_in_for_a_diagnosis_but_not_for_a_procedure(spark, tab
 def test_proxy_codes_count_from_the_launch_date_of_the_study(spark, tables):
     folder = tables(medical_events=[service(1, "2026-03-31", proc="J3490"), service(2, "2026-04-01", proc="J3490")])
     study = replace(DEFAULT_STUDY, launch_date=day("2026-04-01"))
-    assert rows_of(claims.study_claims(spark, folder, study=study), "patient_id", "label", "by_ndc") == [(2, "new", False)]
+    assert rows_of(
+        claims.study_claims(spark, folder, study=study), "patient_id", "label", "by_ndc"
+    ) == [(2, "new", False)]
 
 
 def test_the_current_cohort_needs_two_diagnosis_days_or_a_paid_legacy_drug(spark, tables):
     medical = [
-        *[service(1, "2021-01-01", dx="E761"), service(1, "2021-01-01", dx="E761"), service(1, "2024-01-01", proc="96365")],
-        *[service(2, "2021-01-01", dx="E761"), service(2, "2021-01-02", dx="E761"), service(2, "2023-08-01", proc="96365")],
+        *[
+            service(1, "2021-01-01", dx="E761"),
+            service(1, "2021-01-01", dx="E761"),
+            service(1, "2024-01-01", proc="96365"),
+        ],
+        *[
+            service(2, "2021-01-01", dx="E761"),
+            service(2, "2021-01-02", dx="E761"),
+            service(2, "2023-08-01", proc="96365"),
+        ],
         service(5, "2023-07-31", proc="J1743"),
     ]
     pharmacy = [fill(3, "2024-01-01", LEGACY_NDC, "REJECTED"), fill(4, "2030-01-01", LEGACY_NDC, " paid")]
@@ -66,9 +76,18 @@ def test_spans_merge_when_they_nest_or_touch(spark, tables):
 def test_ninety_days_confirm_a_diagnosis_and_ninety_one_do_not(spark, tables):
     medical = [service(patient, "2023-12-31", proc="J1743") for patient in (1, 2, 3)]
     medical += [service(1, "2023-01-01", dx="E761"), service(1, "2023-04-01", dx="E761")]
-    medical += [service(2, "2022-12-31", dx="E761"), service(2, "2023-04-01", dx="E761"), service(3, "2022-12-30", dx="E761")]
+    medical += [
+        service(2, "2022-12-31", dx="E761"),
+        service(2, "2023-04-01", dx="E761"),
+        service(3, "2022-12-30", dx="E761"),
+    ]
     funnel = cohorts.cohort_funnel(spark, tables(medical_events=medical))
-    assert rows_of(funnel) == [(1, "treated", 3, 100.0), (2, "diagnosed", 2, 66.7), (3, "confirmed", 1, 33.3), (4, "male", 0, 0.0)]
+    assert rows_of(funnel) == [
+        (1, "treated", 3, 100.0),
+        (2, "diagnosed", 2, 66.7),
+        (3, "confirmed", 1, 33.3),
+        (4, "male", 0, 0.0),
+    ]
 
 
 def test_fixed_reports_keep_their_rows_on_empty_feeds(spark, tables):

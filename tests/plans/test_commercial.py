@@ -10,7 +10,14 @@ ALIGNMENT = [{"zipcode": "11111", "territory_id": "T1"}, {"zipcode": "22222", "t
 
 
 def record(number: int, feed: str, on: str, delivered: str = "2026-09-01", **more) -> dict:
-    return {"record_id": number, "feed": feed, "event_date": day(on), "ingestion_date": day(delivered), "ndc": NEW_NDC, **more}
+    return {
+        "record_id": number,
+        "feed": feed,
+        "event_date": day(on),
+        "ingestion_date": day(delivered),
+        "ndc": NEW_NDC,
+        **more,
+    }
 
 
 def hub_visit(number: int, on: str, zip_code: str) -> dict:
@@ -18,7 +25,9 @@ def hub_visit(number: int, on: str, zip_code: str) -> dict:
 
 
 def test_deliveries_merge_in_any_order_and_any_number_of_times(spark, tables, store):
-    older = tables(channel_feed=[record(number, "SHIPMENT", "2026-05-01", "2026-05-02", quantity=1) for number in (1, 2)])
+    older = tables(
+        channel_feed=[record(number, "SHIPMENT", "2026-05-01", "2026-05-02", quantity=1) for number in (1, 2)]
+    )
     newer = tables(channel_feed=[record(2, "SHIPMENT", "2026-05-01", "2026-05-09", quantity=5)])
     for delivery in (older, newer, newer, older):
         current = commercial.channel_records(spark, delivery, store.root)
@@ -26,17 +35,29 @@ def test_deliveries_merge_in_any_order_and_any_number_of_times(spark, tables, st
 
 
 def test_a_patient_seen_on_three_days_counts_once_and_only_up_to_the_cutoff(spark, tables):
-    visits = [hub_visit(number, f"2026-08-0{number}", "11111") for number in (1, 2, 3)] + [hub_visit(4, "2026-09-01", "22222")]
-    kpis = commercial.launch_kpis(spark, tables(channel_feed=visits, zip_territory=ALIGNMENT, medical_events=[feed_end()]))
+    visits = [hub_visit(number, f"2026-08-0{number}", "11111") for number in (1, 2, 3)] + [
+        hub_visit(4, "2026-09-01", "22222")
+    ]
+    kpis = commercial.launch_kpis(
+        spark, tables(channel_feed=visits, zip_territory=ALIGNMENT, medical_events=[feed_end()])
+    )
     assert kpis.count() == 2 * 8 * 4
-    assert rows_of(kpis.where("value != 0")) == [("T1", "hub_patients", period, 1) for period in ("LTD", "MTD", "QTD", "YTD")]
+    assert rows_of(kpis.where("value != 0")) == [
+        ("T1", "hub_patients", period, 1) for period in ("LTD", "MTD", "QTD", "YTD")
+    ]
 
 
 def test_the_overview_counts_a_patient_once_nationally_and_keeps_one_history_per_date(spark, tables, store):
-    folder = tables(channel_feed=[hub_visit(1, "2026-08-01", "11111"), hub_visit(2, "2026-08-02", "22222")], zip_territory=ALIGNMENT)
+    folder = tables(
+        channel_feed=[hub_visit(1, "2026-08-01", "11111"), hub_visit(2, "2026-08-02", "22222")], zip_territory=ALIGNMENT
+    )
     for report_date in ("2026-09-09", "2026-09-16", "2026-09-16"):
-        overview = commercial.territory_overview(spark, folder, store.root, replace(DEFAULT_STUDY, report_date=day(report_date)))
-    assert as_dict(overview, "territory_id", "hub_patients", "sp_share") == dict.fromkeys(["T1", "T2", "ALL"], (1, None))
+        overview = commercial.territory_overview(
+            spark, folder, store.root, replace(DEFAULT_STUDY, report_date=day(report_date))
+        )
+    assert (
+        as_dict(overview, "territory_id", "hub_patients", "sp_share") == dict.fromkeys(["T1", "T2", "ALL"], (1, None))
+    )
     assert rows_of(store.read("territory_kpi_history").where("metric = 'sp_share'"), "value") == [(0.0,)] * 6
 
 
@@ -50,7 +71,12 @@ def test_order_windows_follow_the_report_date(spark, tables):
 
 def test_counters_become_daily_changes_beside_their_readings(spark, tables, store):
     snapshots = [
-        {"source_page": "/", "event_name": "download", "cumulative_value": value, "load_date": day(f"2026-05-0{number}")}
+        {
+            "source_page": "/",
+            "event_name": "download",
+            "cumulative_value": value,
+            "load_date": day(f"2026-05-0{number}"),
+        }
         for number, value in enumerate(["10", " 15", "(not set)", "12.0"], start=1)
     ]
     metrics = commercial.web_daily_metrics(spark, tables(web_snapshots=snapshots * 2), store.root)

@@ -24,14 +24,31 @@ def test_only_whole_well_formed_objects_count_as_json(spark):
     random = Random(2)
     # Deliberately corrupted documents.
     texts = {misspell(DOCUMENT, random.randint(1, 2), random, alphabet="{}[],:\"' \n\\0") for _ in range(3000)}
-    texts |= {"{}", "{},{}", "{}]", '{},{"_seal":1}', '{"a":1,"a":2}', '{"a":NaN}', "{'a':1}", '{"_seal":"x"}', "[]", "1", ""}
+    texts |= {
+        "{}",
+        "{},{}",
+        "{}]",
+        '{},{"_seal":1}',
+        '{"a":1,"a":2}',
+        '{"a":NaN}',
+        "{'a':1}",
+        '{"_seal":"x"}',
+        "[]",
+        "1",
+        "",
+    }
     rows = spark.createDataFrame([(text,) for text in texts], "text STRING")
-    assert as_dict(rows.withColumn("parsed", is_json_object("text")), "text", "parsed") == {text: accepted(text) for text in texts}
+    assert as_dict(rows.withColumn("parsed", is_json_object("text")), "text", "parsed") == {
+        text: accepted(text) for text in texts
+    }
 
 
 def test_a_field_of_the_wrong_type_does_not_spoil_the_rest(spark, tables, store):
-    record = '{"basic": "none", "taxonomies": [{"code": 7}], "addresses": [{"address_purpose": "location", "address_1": "1 Oak"}, null]}'
-    flat = providers.flatten_public_records(spark, tables(providers=[clinician("1", public_record=record)] * 2), store.root)
+    location = {"address_purpose": "location", "address_1": "1 Oak"}
+    record = json.dumps({"basic": "none", "taxonomies": [{"code": 7}], "addresses": [location, None]})
+    flat = providers.flatten_public_records(
+        spark, tables(providers=[clinician("1", public_record=record)] * 2), store.root
+    )
     assert rows_of(flat) == [("1", True, None, None, None, "1 Oak", None, "7", 2, 1, 0)]
     assert rows_of(store.read("public_record_addresses"), "position", "address_1") == [(0, "1 Oak"), (1, None)]
     assert store.exists("public_records.csv") and store.exists("public_records.json")

@@ -17,7 +17,9 @@ from tests.builders import clinician, organization, rows_of, write_tables
 @pytest.fixture(scope="module")
 def cleaned(input_dir) -> dict[str, list[dict]]:
     rows = oracle.query(statement("cleaned_records"), input_dir).to_pylist()
-    return {source: [row for row in rows if row["source"] == source] for source in ("crm", "claims", "registry", "parent")}
+    return {
+        source: [row for row in rows if row["source"] == source] for source in ("crm", "claims", "registry", "parent")
+    }
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +29,10 @@ def registered(input_dir) -> dict[str, dict]:
 
 @pytest.fixture(scope="module")
 def systems(input_dir, cleaned) -> list[dict]:
-    listed = oracle.query("SELECT entry_id, code FROM code_lists WHERE list_name = 'parent' ORDER BY 1", input_dir).to_pylist()
+    listed = (
+        oracle.query("SELECT entry_id, code FROM code_lists WHERE list_name = 'parent' ORDER BY 1", input_dir)
+        .to_pylist()
+    )
     by_id = {int(row["source_id"]): row for row in cleaned["parent"]}
     return [entry | by_id[entry["entry_id"]] for entry in listed]
 
@@ -40,7 +45,11 @@ def score(a: dict, b: dict, name_weight: float) -> float:
 def test_token_set_matches_equal_brute_force_and_are_exported(spark, input_dir, store, cleaned, registered, caplog):
     expected = []
     for account in cleaned["crm"]:
-        scores = {e["source_id"]: score(account, e, 0.6) for e in cleaned["registry"] if e["zip"] and e["zip"] == account["zip"]}
+        scores = {
+            e["source_id"]: score(account, e, 0.6)
+            for e in cleaned["registry"]
+            if e["zip"] and e["zip"] == account["zip"]
+        }
         best = min(scores, key=lambda entity: (-round(scores[entity], 9), entity), default=None)
         if best and round(scores[best], 9) >= 85:
             expected.append((int(account["source_id"]), best, scores[best], registered[best]["parent_npi"]))
@@ -63,8 +72,12 @@ def test_two_stage_matches_equal_brute_force(spark, input_dir, cleaned, systems)
 
 def test_name_lookups_equal_brute_force(spark, input_dir, cleaned, registered, systems):
     def commonest(choice: str, column: str) -> str | None:
-        counts = Counter(registered[row["source_id"]][column] for row in cleaned["registry"] if row["clean_name"] == choice)
-        return min((value for value in counts if value is not None), key=lambda value: (-counts[value], value), default=None)
+        counts = Counter(
+            registered[row["source_id"]][column] for row in cleaned["registry"] if row["clean_name"] == choice
+        )
+        return min(
+            (value for value in counts if value is not None), key=lambda value: (-counts[value], value), default=None
+        )
 
     choices = sorted({row["clean_name"] for row in cleaned["registry"]} - {""})
     wins = {}
@@ -88,19 +101,31 @@ def crowded_dir(spark, tmp_path_factory) -> str:
     names = [stem + random.choice([" clinic", " medical center", ""]) for stem in stems]
 
     def variants() -> list[tuple[int, str]]:
-        return list(enumerate([misspell(name, edits, random) for name in names for edits in (0, 2, 5)] + [names[0]] * 50))
+        return list(
+            enumerate([misspell(name, edits, random) for name in names for edits in (0, 2, 5)] + [names[0]] * 50)
+        )
 
     return write_tables(
         tmp_path_factory.mktemp("crowded"),
-        providers=[organization(str(n), name, "1 Main St" if n % 9 else "2 Side St", zip="11111") for n, name in variants()],
+        providers=[
+            organization(str(n), name, "1 Main St" if n % 9 else "2 Side St", zip="11111") for n, name in variants()
+        ],
         crm_accounts=[
-            {"account_id": n, "account_type": "HCO", "account_name": name, "address": "1 Main St", "zip": "11111" if n % 9 else None}
+            {
+                "account_id": n,
+                "account_type": "HCO",
+                "account_name": name,
+                "address": "1 Main St",
+                "zip": "11111" if n % 9 else None,
+            }
             for n, name in variants()
         ],
     )
 
 
-@pytest.mark.parametrize("job", [matching.near_duplicate_names, matching.duplicate_org_clusters, matching.match_weighted])
+@pytest.mark.parametrize(
+    "job", [matching.near_duplicate_names, matching.duplicate_org_clusters, matching.match_weighted]
+)
 def test_a_crowded_address_or_zip_loses_no_match(spark, crowded_dir, job):
     oracle.assert_same_table(job(spark, crowded_dir), oracle.query(statement(job.__name__), crowded_dir))
 
@@ -108,6 +133,8 @@ def test_a_crowded_address_or_zip_loses_no_match(spark, crowded_dir, job):
 def test_names_from_a_csv_get_the_lowest_npis_of_a_common_name(spark, tables, store, tmp_path):
     providers = [clinician(f"{n:03d}", first_name="Ana" if n == 250 else "Bo", last_name="Lee") for n in range(300)]
     (tmp_path / "names.csv").write_text("account_id,account_name\n007, ANA  lee\n008,\n")
-    suggestions = matching.match_people(spark, tables(providers=providers), store.root, str(tmp_path / "names.csv"), top=3)
+    suggestions = matching.match_people(
+        spark, tables(providers=providers), store.root, str(tmp_path / "names.csv"), top=3
+    )
     assert rows_of(suggestions) == [("007", 1, "250", 3), ("007", 2, "000", 2), ("007", 3, "001", 2)]
     assert store.exists("npi_suggestions.csv") and store.exists("npi_suggestions.json")

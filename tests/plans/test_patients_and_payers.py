@@ -28,7 +28,9 @@ def test_specialty_beats_visits_which_beat_recency_which_beats_the_npi(spark, ta
 
 def test_roles_break_ties_differently_and_are_stored_long_and_wide(spark, tables, store):
     medical = [*treatments("A", 5), *treatments("B", 5), *treatments(None, 5), feed_end()]
-    folder = tables(medical_events=medical, providers=[clinician("A", last_name="Lee"), clinician("B", last_name=" - ")])
+    folder = tables(
+        medical_events=medical, providers=[clinician("A", last_name="Lee"), clinician("B", last_name=" - ")]
+    )
     roles = attribution.patient_provider_roles(spark, folder, store.root)
     assert as_dict(roles, "role", "npi", "provider_name", "visits") == {
         "first_tx": ("A", "Lee", 1),
@@ -38,11 +40,17 @@ def test_roles_break_ties_differently_and_are_stored_long_and_wide(spark, tables
         "most_seen_1": ("A", "Lee", 1),
         "most_seen_2": ("B", "Unknown", 1),
     }
-    assert rows_of(store.read("patient_provider_roles_wide"), "first_dx_npi", "first_tx_npi", "most_seen_2_npi") == [(None, "A", "B")]
+    assert rows_of(
+        store.read("patient_provider_roles_wide"), "first_dx_npi", "first_tx_npi", "most_seen_2_npi"
+    ) == [(None, "A", "B")]
 
 
 def test_the_new_drug_wins_a_tie_but_a_proxy_code_proves_no_switch(spark, tables):
-    medical = [service(1, "2026-05-01", proc="J1743"), service(2, "2026-05-02", proc="J1743"), service(3, "2026-05-01", proc="J3490")]
+    medical = [
+        service(1, "2026-05-01", proc="J1743"),
+        service(2, "2026-05-02", proc="J1743"),
+        service(3, "2026-05-01", proc="J3490"),
+    ]
     pharmacy = [fill(1, "2026-05-01", NEW_NDC), fill(2, "2026-05-01", NEW_NDC), fill(0, "2026-09-10")]
     status = patients.therapy_status(spark, tables(medical_events=[*medical, feed_end()], pharmacy_events=pharmacy))
     assert as_dict(status, "patient_id", "latest_therapy", "switch_status") == {
@@ -54,27 +62,47 @@ def test_the_new_drug_wins_a_tie_but_a_proxy_code_proves_no_switch(spark, tables
 
 def test_two_severity_codes_on_one_day_are_not_severe(spark, tables):
     lists = code_lists(("severity", "G1", "DX", "severe"), ("severity", "G2", "DX", "severe"))
-    medical = [service(1, "2024-01-01", dx="G1|G2"), service(2, "2024-01-01", dx="G1"), service(2, "2024-01-02", dx="G1")]
+    medical = [
+        service(1, "2024-01-01", dx="G1|G2"),
+        service(2, "2024-01-01", dx="G1"),
+        service(2, "2024-01-02", dx="G1"),
+    ]
     profile = patients.comorbidity_profile(spark, tables(medical_events=[*medical, feed_end()], code_lists=lists))
     assert as_dict(profile, "patient_id", "severity") == {0: "Attenuated", 1: "Attenuated", 2: "Severe"}
 
 
 def test_the_master_drops_only_known_females_on_support_alone(spark, tables, store):
-    supported = [service(patient, on, dx="E761", proc="96365") for patient in (1, 2, 3) for on in ("2024-01-01", "2024-02-01")]
-    people = [{"patient_id": 1, "patient_gender": " f"}, {"patient_id": 3, "patient_gender": "F", "patient_yob": day("2020-01-01")}]
-    folder = tables(medical_events=[*supported, service(3, "2024-02-01", ndc11=LEGACY_NDC), feed_end()], patients=people)
+    supported = [
+        service(patient, on, dx="E761", proc="96365") for patient in (1, 2, 3) for on in ("2024-01-01", "2024-02-01")
+    ]
+    people = [
+        {"patient_id": 1, "patient_gender": " f"},
+        {"patient_id": 3, "patient_gender": "F", "patient_yob": day("2020-01-01")},
+    ]
+    folder = tables(
+        medical_events=[*supported, service(3, "2024-02-01", ndc11=LEGACY_NDC), feed_end()], patients=people
+    )
     patients.patient_360(spark, folder, store.root)
-    assert as_dict(store.read("patient_360"), "patient_id", "age_band", "specialty") == {2: (None, "NA"), 3: ("5-10", "NA")}
+    assert as_dict(store.read("patient_360"), "patient_id", "age_band", "specialty") == {
+        2: (None, "NA"),
+        3: ("5-10", "NA"),
+    }
 
 
 def test_a_patient_under_two_payers_counts_once_nationally(spark, tables):
     medical = [service(1, "2024-01-01", plan_id=1), service(1, "2024-01-01", plan_id=2)]
-    folder = tables(medical_events=medical, plans=[{"plan_id": 1, "payer_name": "A"}, {"plan_id": 2, "payer_name": "B"}])
-    assert as_dict(payers.covered_lives(spark, folder).where("territory_id = 'ALL'"), "payer", "lives") == {"A": 1, "B": 1, "ALL": 1}
+    folder = tables(
+        medical_events=medical, plans=[{"plan_id": 1, "payer_name": "A"}, {"plan_id": 2, "payer_name": "B"}]
+    )
+    assert as_dict(
+        payers.covered_lives(spark, folder).where("territory_id = 'ALL'"), "payer", "lives"
+    ) == {"A": 1, "B": 1, "ALL": 1}
 
 
 def test_estimated_lives_stay_close_to_the_exact_ones(spark, input_dir):
-    exact = {tuple(row.values())[:3]: row["lives"] for row in oracle.query(statement("covered_lives"), input_dir).to_pylist()}
+    exact = {
+        tuple(row.values())[:3]: row["lives"] for row in oracle.query(statement("covered_lives"), input_dir).to_pylist()
+    }
     estimates = {tuple(row[:3]): row.lives for row in payers.approx_covered_lives(spark, input_dir).collect()}
     assert estimates.keys() == exact.keys()
     assert all(abs(estimates[cell] - lives) <= 0.03 * lives for cell, lives in exact.items())

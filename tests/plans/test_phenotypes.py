@@ -41,7 +41,10 @@ def test_profiles_describe_the_same_clusters_that_patients_get(spark, input_dir,
     sums, sizes = matrix.groupby(clusters).sum(), clusters.value_counts()
     profiles = conditions.cluster_profiles(spark, input_dir).collect()
     assert len(profiles) == 4 * len(CONDITIONS)
-    assert all((row.cluster_size, row.patients) == (sizes[row.cluster], sums.at[row.cluster, row.condition]) for row in profiles)
+    assert all(
+        (row.cluster_size, row.patients) == (sizes[row.cluster], sums.at[row.cluster, row.condition])
+        for row in profiles
+    )
 
 
 def test_the_first_rule_above_its_threshold_names_a_cluster(spark):
@@ -52,6 +55,12 @@ def test_the_first_rule_above_its_threshold_names_a_cluster(spark):
         "Sensory Dominant": {"developmental_delay": 7, "hearing_loss": 8},
         "Mixed / Mild": {"hearing_loss": 7, "seizures": 3, "hydrocephalus": 2},
     }
-    members = [(label, *(int(n < tenths.get(name, 0)) for name in CONDITIONS)) for label, tenths in shares.items() for n in range(10)]
+    members = [
+        (label, *(int(n < tenths.get(name, 0)) for name in CONDITIONS))
+        for label, tenths in shares.items()
+        for n in range(10)
+    ]
     described = describe_clusters(spark.createDataFrame(members, ["cluster", *CONDITIONS]))
-    assert as_dict(described.select("cluster", "label").distinct(), "cluster", "label") == {label: label for label in shares}
+    assert as_dict(described.select("cluster", "label").distinct(), "cluster", "label") == {
+        label: label for label in shares
+    }

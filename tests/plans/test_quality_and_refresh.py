@@ -26,12 +26,19 @@ def failures(results) -> dict[str, int]:
 def test_a_second_refresh_doubles_nothing_and_keeps_other_months(spark, input_dir, refreshed):
     quality.patient_360_quality(spark, input_dir, refreshed.root, run_month="2026-08")
     report = refresh.monthly_refresh(spark, input_dir, refreshed.root)
-    sizes = {name: len(oracle.query(statement(name), input_dir)) for name in (*refresh.REPLACED_TABLES, *refresh.MONTHLY_LOGS)}
+    sizes = {
+        name: len(oracle.query(statement(name), input_dir))
+        for name in (*refresh.REPLACED_TABLES, *refresh.MONTHLY_LOGS)
+    }
     assert rows_of(report) == sorted((name, "2026-09", day("2026-08-31"), size) for name, size in sizes.items())
 
     logged = spark.sql("SELECT run_month, count(*) AS checks FROM patient_360_quality GROUP BY run_month")
     summary = refreshed.read("patient_360_quality_summary").groupBy("run_month").agg(F.sum("checks"))
-    assert rows_of(logged) == rows_of(summary) == [(month, sizes["patient_360_quality"]) for month in ("2026-08", "2026-09")]
+    assert (
+        rows_of(logged)
+        == rows_of(summary)
+        == [(month, sizes["patient_360_quality"]) for month in ("2026-08", "2026-09")]
+    )
 
 
 @pytest.mark.parametrize("table", [name for name in refresh.REPLACED_TABLES if name != "unify_claims"])
@@ -42,7 +49,7 @@ def test_tables_built_from_stored_stages_equal_those_built_from_raw(input_dir, r
 def test_patient_checks_find_planted_faults_in_the_stored_table(spark, tables, store):
     early, late = day("2024-01-01"), day("2026-07-15")
     rows = [(1, "M", early, early, late, late), (1, "M", late, early, early, late), (2, "X", None, None, late, None)]
-    schema = "patient_id INT, gender STRING, first_dx_date DATE, first_tx_after_dx DATE, latest_claim_date DATE, latest_tx_date DATE"
+    schema = ["patient_id", "gender", "first_dx_date", "first_tx_after_dx", "latest_claim_date", "latest_tx_date"]
     store.replace("patient_360", spark.createDataFrame(rows, schema).withColumn("severity", F.lit("Severe")))
     quality.patient_360_quality(spark, tables(), store.root)
     assert failures(store.read("patient_360_quality")) == {
@@ -60,7 +67,9 @@ def test_payer_checks_find_planted_faults(refreshed):
     national = F.col("level") == "NATIONAL"
     shrunk = master.where(national).withColumn("patients", F.lit(0))
     broken = master.withColumns({"share_pct": F.col("share_pct") / 2, "lives": F.col("patients")}).unionByName(shrunk)
-    late = detail.withColumns({"last_tx_date": F.when(national, day("2026-09-01")), "denial_rate": F.when(national, 101.0)})
+    late = detail.withColumns(
+        {"last_tx_date": F.when(national, day("2026-09-01")), "denial_rate": F.when(national, 101.0)}
+    )
     assert failures(suites.check_payer_tables(broken, late, day("2026-08-31"))) == {
         "DUPLICATE_GRAIN": 2,
         "PARTS_LE_TOTAL": 1,

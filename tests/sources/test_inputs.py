@@ -8,7 +8,11 @@ from tests.oracle import executed_plan
 def test_the_first_entry_of_a_code_wins_in_both_forms(spark, tables):
     entries = builders.code_lists(("place", "11", "TEXT", "Office"), ("place", "11", "TEXT", "Bureau"))
     lists = code_lists.CodeLists(raw.RawTables(spark, tables(code_lists=entries[::-1]))["code_lists"])
-    assert lists.labels("place") == builders.as_dict(lists.dictionary("place", "code", "label"), "code", "label") == {"11": "Office"}
+    assert (
+        lists.labels("place")
+        == builders.as_dict(lists.dictionary("place", "code", "label"), "code", "label")
+        == {"11": "Office"}
+    )
     with pytest.raises(KeyError):
         lists.entries("condition")
 
@@ -24,4 +28,9 @@ def test_a_dimension_is_only_broadcast_while_its_source_is_small(spark, input_di
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(raw, "BROADCAST_SOURCE_BYTES", limit)
     source = raw.RawTables(spark, input_dir)
-    assert join in executed_plan(source["crm_accounts"].join(source.broadcast_if_small(source["providers"], "providers"), "npi"))
+    assert (
+        join
+        in executed_plan(
+            source["crm_accounts"].join(source.broadcast_if_small(source["providers"], "providers"), "npi")
+        )
+    )

@@ -24,7 +24,9 @@ def grouped(rows: list[dict], key) -> dict:
 
 def request_states(versions: list[dict]) -> list[tuple]:
     states = []
-    for request, rows in grouped([row for row in versions if row["modified_at"]], lambda row: row["request_id"]).items():
+    for request, rows in grouped(
+        [row for row in versions if row["modified_at"]], lambda row: row["request_id"]
+    ).items():
         distinct = {(row["modified_at"], row["ingestion_date"]): row for row in rows}
         latest = distinct[max(distinct)]
         states.append((request, latest["status"], latest["modified_at"], latest["modified_by"], len(distinct)))
@@ -35,7 +37,9 @@ def weekly_volume(feed: list[dict]) -> list[tuple]:
     shipped = [row for row in feed if row["feed"] == "SHIPMENT" and (row["ndc"] or "").replace("-", "") == NEW_NDC]
     latest = {row["record_id"]: row for row in sorted(shipped, key=lambda row: row["ingestion_date"])}
     counting = [row for row in latest.values() if row["account_id"] and row["event_date"]]
-    weeks = grouped(counting, lambda row: (row["account_id"], row["event_date"] - timedelta((row["event_date"].weekday() - 4) % 7)))
+    weeks = grouped(
+        counting, lambda row: (row["account_id"], row["event_date"] - timedelta((row["event_date"].weekday() - 4) % 7))
+    )
     return [(*week, len(rows), sum(row["quantity"] or 0 for row in rows)) for week, rows in weeks.items()]
 
 
@@ -58,7 +62,9 @@ def confirmed_patients(events: list[dict]) -> list[tuple]:
         (jobs.stream_diagnosis_confirmation, "medical_events", confirmed_patients),
     ],
 )
-def test_a_batch_replayed_after_a_crash_is_neither_lost_nor_doubled(spark, store, tmp_path, monkeypatch, job, table, model):
+def test_a_batch_replayed_after_a_crash_is_neither_lost_nor_doubled(
+    spark, store, tmp_path, monkeypatch, job, table, model
+):
     rows, landing = messy_tables(seed=4)[table], tmp_path / "landing"
     Random(4).shuffle(rows)
     upsert = KeyedTable.upsert
@@ -70,7 +76,9 @@ def test_a_batch_replayed_after_a_crash_is_neither_lost_nor_doubled(spark, store
         return stored
 
     def results() -> list[tuple]:
-        return [tuple(row.values()) for row in job(spark, str(landing), store.root, files_per_batch=1).toArrow().to_pylist()]
+        return [
+            tuple(row.values()) for row in job(spark, str(landing), store.root, files_per_batch=1).toArrow().to_pylist()
+        ]
 
     write_rows(landing / "0.parquet", table, rows[0::3])
     oracle.assert_same_rows(results(), model(rows[0::3]))
