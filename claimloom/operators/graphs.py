@@ -35,14 +35,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is the alternating large-star and small-star algorithm (Kiveris et al., 2014). It finds
     each node's lowest neighbour by an aggregate and a join, so no neighbourhood is gathered in one
-    task, and the number of edges never grows.
+    task, and the number of edges never grows. `edges` is read several times, so stage it if it is costly.
     """
     first, second = edges.columns
     links = edges.select(named(node=F.greatest(first, second), component=F.least(first, second)))
-    links = stage(links.where("node != component").distinct())
-    while not _is_forest_of_stars(links):
+    links = links.where("node != component")
+    while True:
         links = stage(_small_star(_large_star(links)))
-    return links
+        if _is_forest_of_stars(links):
+            return links
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -33,32 +33,36 @@ class Search:
     keep: Column
 
 
+def crowded_blocks(
+    left: DataFrame, right: DataFrame, block: str, small_block_rows: int = SMALL_BLOCK_ROWS
+) -> DataFrame | None:
+    """The blocks with many rows on both sides, or None if there is none."""
+    crowded = _key_sizes(left, right, block).where(F.least("_left", "_right") > small_block_rows)
+    return None if crowded.isEmpty() else stage(crowded.select(block))
+
+
 def similar_pairs(
-    left: DataFrame, right: DataFrame, block: str, search: Search, small_block_rows: int = SMALL_BLOCK_ROWS
+    left: DataFrame, right: DataFrame, block: str, search: Search, crowded: DataFrame | None
 ) -> DataFrame:
-    """The pairs of distinct left and right rows that share `block` and pass `search.keep`.
+    """The pairs of distinct left and right rows that share `block` and pass `search.keep`; pairs may repeat.
 
     Where one side of a block is small, rows are simply compared, which is linear in the other side.
-    A block that is crowded on both sides is searched through an inverted index with an exact prefix
-    filter (Chaudhuri et al., 2006). Both inputs are read several times and should be cheap to read.
+    The `crowded` blocks are searched through an inverted index with an exact prefix filter
+    (Chaudhuri et al., 2006). Both inputs are read several times and should be cheap to read.
+
+    Rank or stage the result before filtering it: Spark would run a later filter ahead of `keep`.
     """
-    crowded = _key_sizes(left, right, block).where(F.least("_left", "_right") > small_block_rows)
-    found = []
-    if not crowded.isEmpty():
-        crowded = stage(crowded)
-        found.append(
-            _search_index(keep_members(left, crowded, block), keep_members(right, crowded, block), block, search)
-        )
-        left = drop_members(left, crowded, block)
-    found.append(lookup(left, right, block, "inner").where(search.keep))
-    # Staging also keeps Spark from moving a caller's costly filters in front of the cheap tests in `keep`.
-    return stage(union_all(found))
+    if crowded is None:
+        return lookup(left, right, block, "inner").where(search.keep)
+    compared = similar_pairs(drop_members(left, crowded, block), right, block, search, None)
+    left, right = (keep_members(rows, crowded, block) for rows in (left, right))
+    return compared.unionByName(_search_index(left, right, block, search))
 
 
 def _search_index(left: DataFrame, right: DataFrame, block: str, search: Search) -> DataFrame:
     """Each left row looks up its rarest tokens, as many as a partner could not possibly all lack.
 
-    Every right row also carries a catch-all token, for left rows that have too few rare ones.
+    Every right row also carries a catch-all token, for left rows whose tokens would find more.
     """
     key = F.xxhash64(block, "token")
     postings = right.withColumn("token", F.explode(F.array_union(search.tokens, F.lit([_ANY_TOKEN]))))
@@ -67,18 +71,17 @@ def _search_index(left: DataFrame, right: DataFrame, block: str, search: Search)
     probes = left.select("*", F.inline(F.array_append(search.probes, last_resort))).withColumn("_key", key)
 
     row = Window.partitionBy(*left.columns)
-    cheaper = row.orderBy(F.try_divide("count", "loss").asc_nulls_first(), "token").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    by_price = row.orderBy(F.try_divide("count", "loss").asc_nulls_first(), "token")
+    covered = F.sum("loss").over(by_price.rowsBetween(Window.unboundedPreceding, -1))
     chosen = stage(
         lookup(probes, postings.groupBy("_key").count(), "_key")
         .fillna(0, ["count"])
-        .withColumn("needed", or_else(F.sum("loss").over(cheaper), 0.0) <= search.budget + TOLERANCE)
+        .withColumn("needed", or_else(covered, 0.0) <= search.budget + TOLERANCE)
         .withColumn("selective", F.sum(F.when(F.col("needed"), F.col("count"))).over(row) < F.max("count").over(row))
         .where(F.when(F.col("selective"), F.expr("needed AND count > 0")).otherwise(F.col("token") == _ANY_TOKEN))
         .select(*left.columns, "_key")
     )
-    return tiled_join(chosen, postings, [block, "_key"]).where(search.keep).drop("_key").distinct()
+    return tiled_join(chosen, postings, [block, "_key"]).where(search.keep).drop("_key")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Keys, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -103,9 +106,8 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Keys, tile_rows: int = TIL
         )
         return use_all_cores(salted, *tile)
 
-    return (
-        tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").hint("merge"), tile).drop("_left", "_right")
-    )
+    left, right = tiled(left, "_left", "_right"), tiled(right, "_right", "_left")
+    return left.join(right.hint("merge"), tile).drop("_left", "_right")
 
 
 def _key_sizes(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:

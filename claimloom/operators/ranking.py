@@ -27,6 +27,12 @@ def first_per_key(rows: DataFrame, keys: Keys, order: Sequence[ColumnLike]) -> D
     return top_per_key(rows, keys, order, 1, "_position").drop("_position")
 
 
+def top_distinct_per_key(rows: DataFrame, keys: Keys, order: Sequence[ColumnLike], count: int) -> DataFrame:
+    """`top_per_key` for rows that may repeat. The limit comes first, so only the winners are deduplicated."""
+    position = F.dense_rank().over(Window.partitionBy(*key_list(keys)).orderBy(*order))
+    return rows.withColumn("rank", position).where(F.col("rank") <= count).distinct()
+
+
 def first_with_ties(rows: DataFrame, keys: Keys, order: Sequence[ColumnLike]) -> DataFrame:
     """Every row that shares first place within its key."""
     position = F.rank().over(Window.partitionBy(*key_list(keys)).orderBy(*order))

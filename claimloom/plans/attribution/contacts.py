@@ -68,7 +68,7 @@ def attribute_patients(cohort: DataFrame, candidates: DataFrame, directory: Data
     return cohort.join(winners, "patient_id", "left").select(
         "patient_id",
         *named(primary_npi="npi", specialty=or_else("specialty", NO_SPECIALTY)),
-        *("hco_npi", "territory_id"),
+        "hco_npi", "territory_id",
         *[or_else(count, 0).alias(count) for count in VISIT_COUNTS],
     )
 

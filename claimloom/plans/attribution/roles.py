@@ -19,7 +19,7 @@ from claimloom.plans.claims.feeds import is_paid
 MOST_SEEN_SLOTS = 5
 CARE_TEAM_SLOTS = 3
 ROLES = (
-    *("first_dx", "first_tx", "latest_claim", "latest_tx", "recent_treater"),
+    "first_dx", "first_tx", "latest_claim", "latest_tx", "recent_treater",
     *(f"most_seen_{slot}" for slot in range(1, MOST_SEEN_SLOTS + 1)),
 )
 # Reasons to list a provider, best first: treating outranks diagnosing in the same slot.

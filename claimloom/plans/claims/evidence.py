@@ -84,8 +84,8 @@ def study_evidence(claims: DataFrame, codes: StudyCodes) -> DataFrame:
         .where("label IS NOT NULL")
         .withColumns({"by_ndc": given_by("NDC"), "by_dx": given_by("DX")})
         .selectExpr(
-            *(*CLAIM_KEY, "label", f"CASE label {kinds} END AS kind", "patient_id", "claim_date"),
-            *("IF(by_ndc OR by_dx, npi, rendering_npi) AS npi", "org_npi", "plan_id", "place", "by_ndc"),
+            *CLAIM_KEY, "label", f"CASE label {kinds} END AS kind", "patient_id", "claim_date",
+            "IF(by_ndc OR by_dx, npi, rendering_npi) AS npi", "org_npi", "plan_id", "place", "by_ndc",
         )
     )
 

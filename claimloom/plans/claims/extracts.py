@@ -21,8 +21,8 @@ from claimloom.plans.providers.territories import with_territory
 
 # The legacy drug's injection code, then the infusion and transplant procedures.
 CROSSTAB_PROCEDURES = (
-    *("J1743", "96365", "96366", "99601", "99602", "S9357", "S9379"),
-    *("38206", "38230", "38232", "38240", "38241", "38242", "38243", "38250"),
+    "J1743", "96365", "96366", "99601", "99602", "S9357", "S9379",
+    "38206", "38230", "38232", "38240", "38241", "38242", "38243", "38250",
 )
 TOTAL_SITE = "Total"
 
@@ -35,7 +35,7 @@ def treatment_claims(
     is_legacy = codes.carries("legacy", by=["NDC", "PROC"])
     treated = claims.where(window.holds() & (by_drug | by_procedure)).select(
         *CLAIM_KEY,
-        *("patient_id", "claim_date", "result", "procedure_code", "npi", "org_npi"),
+        "patient_id", "claim_date", "result", "procedure_code", "npi", "org_npi",
         *named(
             code_type=first_match([(by_drug & by_procedure, "BOTH"), (by_drug, "DRUG")], "PROCEDURE"),
             therapy=F.when(is_legacy, "legacy").otherwise("support"),
@@ -52,8 +52,8 @@ def describe_claims(treated: DataFrame, profiles: DataFrame, clinicians: DataFra
     described = lookup(described, clinicians.select(named(npi="npi", hcp_name="name")), "npi")
     return lookup(described, billers, "org_npi").select(
         *CLAIM_KEY,
-        *("patient_id", "claim_date", "result", "procedure_code", "code_type", "therapy"),
-        *("age", "state", "npi", "hcp_name", "hco_name", "site"),
+        "patient_id", "claim_date", "result", "procedure_code", "code_type", "therapy",
+        "age", "state", "npi", "hcp_name", "hco_name", "site",
     )
 
 
@@ -120,7 +120,7 @@ def treating_sites(evidence: DataFrame, window: DateRange, providers: DataFrame)
         "npi",
         "organization_name",
         or_else("primary_specialty", "Unknown").alias("specialty"),
-        *("address", "city", "state"),
+        "address", "city", "state",
         zip5("zip").alias("zip"),
     )
     return details.distinct().join(activity, "npi")

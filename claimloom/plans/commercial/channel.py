@@ -52,7 +52,7 @@ def place_records(records: DataFrame, accounts: DataFrame, territories: DataFram
     postal_code = F.when(feed.isin(*ACCOUNT_FEEDS), F.col("zip")).otherwise(F.col("postal_code"))
     known = lookup(records, accounts.select("account_id", "account_type", "zip"), "account_id")
     return with_territory(known, zip5(postal_code), territories).select(
-        *("record_id", "feed", "account_id", "channel_patient_id", "event_date", "quantity"),
+        "record_id", "feed", "account_id", "channel_patient_id", "event_date", "quantity",
         *named(
             channel=F.when(feed == "SHIPMENT", _channel()),
             territory_id="territory_id",

@@ -29,8 +29,8 @@ SIGHTING_METRICS = {
 }
 VOLUME_METRICS = ("total_units", "sp_units", "hco_units", "first_order_accounts")
 OVERVIEW_METRICS = (
-    *("dispense_patients", "hub_patients", "field_patients", "prescribers"),
-    *("ordering_accounts", "total_units", "sp_units"),
+    "dispense_patients", "hub_patients", "field_patients", "prescribers",
+    "ordering_accounts", "total_units", "sp_units",
 )
 INSURANCE_SEGMENTS = ("Medicaid", "Medicare", "Commercial")
 SPLITS = {"insurance": (*INSURANCE_SEGMENTS, UNKNOWN), "age": (*AGE_BANDS, UNKNOWN), "severity": SEVERITIES}

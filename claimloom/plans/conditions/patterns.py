@@ -10,10 +10,11 @@ from claimloom.functions.numbers import percent, ratio
 from claimloom.operators.shaping import with_total
 from claimloom.operators.staging import stage
 
+# The conditions of the comorbidity study, in the order of the matrix columns.
 CONDITIONS = (
-    *("developmental_delay", "behavioral", "anxiety", "seizures", "hydrocephalus", "hearing_loss"),
-    *("ear_infection", "sleep_apnea", "asthma", "spinal", "joint_stiffness", "carpal_tunnel"),
-    *("hernia", "constipation", "valve_disease", "hypertension"),
+    "developmental_delay", "behavioral", "anxiety", "seizures", "hydrocephalus", "hearing_loss",
+    "ear_infection", "sleep_apnea", "asthma", "spinal", "joint_stiffness", "carpal_tunnel",
+    "hernia", "constipation", "valve_disease", "hypertension",
 )
 DEPTHS = {"1": (1, 1), "2": (2, 2), "3+": (3, None)}
 OPEN_BURDEN_BAND = 11
@@ -124,7 +125,7 @@ def pair_tables(combinations: DataFrame) -> DataFrame:
         .join(shared, ["condition_a", "condition_b"], "left")
         .fillna(0, ["n_both"])
         .selectExpr(
-            *("condition_a", "condition_b", "n_both", "n_a - n_both AS n_a_only", "n_b - n_both AS n_b_only"),
+            "condition_a", "condition_b", "n_both", "n_a - n_both AS n_a_only", "n_b - n_both AS n_b_only",
             "everyone - n_a - n_b + n_both AS n_neither",
         )
     )

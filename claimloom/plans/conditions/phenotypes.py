@@ -17,6 +17,7 @@ def _above(condition: str, share: int) -> Column:
 
 def describe_clusters(members: DataFrame) -> DataFrame:
     """Size, condition prevalence and a clinical label for each `cluster` of matrix rows."""
+    # The first rule whose percentages a cluster exceeds names it.
     labels = [
         (_above("developmental_delay", 70) & _above("hearing_loss", 70), "Core Developmental + Sensory"),
         (_above("behavioral", 40) | _above("anxiety", 40), "Behavioral / Psychiatric"),

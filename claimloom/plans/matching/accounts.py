@@ -5,21 +5,22 @@ first. However many copies there are, they are compared once.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.columns import named, or_else
-from claimloom.operators.joins import lookup
-from claimloom.operators.pairs import similar_pairs
-from claimloom.operators.ranking import first_per_key, top_per_key
+from claimloom.operators.joins import drop_members, lookup
+from claimloom.operators.pairs import Search, crowded_blocks, similar_pairs
+from claimloom.operators.ranking import first_per_key, top_distinct_per_key, top_per_key
 from claimloom.operators.staging import stage, together, use_all_cores
-from claimloom.plans.matching.comparison import EditComparison, TokenSetComparison, as_other
+from claimloom.plans.matching.comparison import EditComparison, TokenSetComparison, as_other, rounded
 
 RECORD = ["clean_name", "clean_address", "zip"]
 NAME_PREFIX_LENGTH = 6
-COMPARED_DECIMALS = 9
+TOKEN_SET_WEIGHTS = {"clean_name": 0.6, "clean_address": 0.4}
 
 
 def _zip_block() -> Column:
@@ -63,17 +64,17 @@ def match_by_edits(accounts: DataFrame, entities: DataFrame, threshold: float, t
     accounts, records, targets = _sides(accounts, entities, "entity_id", by_name.prepare, copies=top)
     left = records.withColumn("block", F.coalesce(_zip_block(), _prefix_block()))
     right = as_other(_in_both_blocks(targets), "entity_id", "block")
-    pairs = similar_pairs(left, right, "block", by_name.search(F.lit(threshold)))
-
-    both_addressed = (F.col("clean_address") != "") & (F.col("other_clean_address") != "")
-    scores = named(
-        name_score=by_name.field_score("clean_name"),
-        address_score=F.when(both_addressed, by_name.field_score("clean_address")),
-    )
-    passing = pairs.select(*RECORD, "entity_id", *scores).where(
-        F.round(F.least("name_score", "address_score"), COMPARED_DECIMALS) >= threshold
-    )
-    best = top_per_key(passing, RECORD, [F.desc("name_score"), or_else("address_score", 0.0).desc(), "entity_id"], top)
+
+    name_score = by_name.field_score("clean_name")
+    both_addressed = F.expr("clean_address != '' AND other_clean_address != ''")
+    address_score = F.when(both_addressed, by_name.field_score("clean_address"))
+    search = by_name.search(F.lit(threshold))
+    search = replace(search, keep=search.keep & (rounded(F.least(name_score, address_score)) >= threshold))
+
+    pairs = similar_pairs(left, right, "block", search, crowded_blocks(left, right, "block"))
+    scored = pairs.select(*RECORD, "entity_id", *named(name_score=name_score, address_score=address_score))
+    order = [F.desc("name_score"), or_else("address_score", 0.0).desc(), "entity_id"]
+    best = top_distinct_per_key(scored, RECORD, order, top)
     return _for_accounts(accounts, best, "rank", "entity_id", "name_score", "address_score")
 
 
@@ -85,30 +86,52 @@ def match_by_weights(
     address_weight: float,
     zip_weight: float,
 ) -> DataFrame:
-    """The best provider in the same ZIP or with the same name prefix, by name, address and ZIP."""
+    """The best provider in the same ZIP or with the same name prefix, if it scores above the threshold."""
     comparison = EditComparison({"clean_name": name_weight, "clean_address": address_weight})
     accounts, records, targets = _sides(accounts, providers, "npi", comparison.prepare, copies=1)
-    # Pairs in one ZIP are all found in its block, so prefix blocks can search without the ZIP's share.
-    needed = F.when(F.col("block") == _zip_block(), threshold - zip_weight).otherwise(threshold)
-    right = as_other(_in_both_blocks(targets), "npi", "block")
-    pairs = similar_pairs(_in_both_blocks(records), right, "block", comparison.search(needed))
+    left, right = _in_both_blocks(records), as_other(_in_both_blocks(targets), "npi", "block")
+
+    def search(minimum: float) -> Search:
+        """Pairs in one ZIP are all found in its block, so prefix blocks search without the ZIP's share."""
+        return comparison.search(F.when(F.col("block") == _zip_block(), minimum - zip_weight).otherwise(minimum))
 
-    same_zip = (F.col("zip") != "") & (F.col("zip") == F.col("other_zip"))
-    score = comparison.score() + F.when(same_zip, zip_weight).otherwise(0.0)
-    compared = F.round("score", COMPARED_DECIMALS)
-    passing = pairs.select(*RECORD, "npi", *named(score=score, same_zip=same_zip)).where(compared > threshold)
-    best = first_per_key(passing, RECORD, [compared.desc(), "npi"])
-    return _for_accounts(accounts, best, "npi", "score", "same_zip")
+    same_zip = F.expr("zip != '' AND zip = other_zip")
+    measures = named(score=comparison.score() + F.when(same_zip, zip_weight).otherwise(0.0), same_zip=same_zip)
+    best = _best_matches(left, right, "npi", search, measures, threshold, name_weight + address_weight + zip_weight)
+    return _for_accounts(accounts, best.where(rounded("score") > threshold), "npi", "score", "same_zip")
 
 
 def match_by_token_sets(accounts: DataFrame, entities: DataFrame, threshold: float) -> DataFrame:
     """The best entity in the same ZIP by the words of name and address, in any order."""
-    comparison = TokenSetComparison({"clean_name": 0.6, "clean_address": 0.4})
-    located = [rows.where("zip IS NOT NULL") for rows in (accounts, entities)]
+    comparison = TokenSetComparison(TOKEN_SET_WEIGHTS)
+    located = [rows.where("zip IS NOT NULL").withColumn("block", F.col("zip")) for rows in (accounts, entities)]
     accounts, records, targets = _sides(*located, "entity_id", comparison.prepare, copies=1)
-    pairs = similar_pairs(records, as_other(targets, "entity_id", "zip"), "zip", comparison.search(threshold))
-
-    compared = F.round("score", COMPARED_DECIMALS)
-    scored = pairs.select(*RECORD, "entity_id", comparison.score().alias("score"))
-    best = first_per_key(scored, RECORD, [compared.desc(), "entity_id"]).where(compared >= threshold)
+    right, measures = as_other(targets, "entity_id", "block"), named(score=comparison.score())
+    best = _best_matches(records, right, "entity_id", comparison.search, measures, threshold, perfect=100)
     return _for_accounts(accounts, best, "entity_id", "score")
+
+
+def _best_matches(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    search: Callable[[float], Search],
+    measures: list[Column],
+    threshold: float,
+    perfect: float,
+) -> DataFrame:
+    """Each record's pair with the highest `score` of at least `threshold`, the lowest `key` on ties.
+
+    If blocks are crowded, near-perfect matches are sought first, for which the index is selective.
+    Such a match cannot be beaten by a looser one, so only the other records need the full search.
+    """
+    crowded = crowded_blocks(left, right, "block")
+
+    def best(records: DataFrame, minimum: float) -> DataFrame:
+        scored = similar_pairs(records, right, "block", search(minimum), crowded).select(*RECORD, key, *measures)
+        return first_per_key(scored, RECORD, [rounded("score").desc(), key]).where(rounded("score") >= minimum)
+
+    if crowded is None:
+        return best(left, threshold)
+    close = stage(best(left, (threshold + 2 * perfect) / 3))
+    return close.unionByName(best(drop_members(left, close, RECORD), threshold))

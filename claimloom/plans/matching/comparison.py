@@ -10,9 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions import similarity
-from claimloom.functions.columns import named
+from claimloom.functions.columns import ColumnLike, named
+from claimloom.functions.text import words
 from claimloom.operators.pairs import Search
 
+COMPARED_DECIMALS = 9
+
+
+def rounded(score: ColumnLike) -> Column:
+    """A score as thresholds and ties compare it, free of floating-point noise."""
+    return F.round(score, COMPARED_DECIMALS)
+
 
 def as_other(rows: DataFrame, *keep: str) -> DataFrame:
     """The rows as the right side of a pair; the columns in `keep` are not renamed."""
@@ -95,20 +103,32 @@ class TokenSetComparison:
     def search(self, minimum: float) -> Search:
         """Finds the pairs that may reach `minimum`.
 
-        One shared word can be enough, so words are always looked up. Without one, the texts are
-        aligned whole, and lacking all bigrams of a field costs at least a quarter of its score.
+        Word order does not change a text's bigrams, and lacking all those of a field costs at least
+        a quarter of its score. The exception is a right text that lies within the left one. It then
+        shares one of its leading words, so those are indexed and every left word is looked up.
         """
+        budget = 100 * sum(self.weights.values()) - minimum
         probes, tokens = [], []
         for field, weight in self.weights.items():
             own, other = F.col(f"{field}_words"), F.col(f"other_{field}_words")
             text = F.array_join(own, " ")
+            least = max(1 - budget / (100 * weight), 0)
             probes += [
                 _probes(own, f"{field}=", F.lit(0.0)),
                 _probes(similarity.grams(text, 2), field, 25 * weight / (F.length(text) + 1)),
             ]
-            tokens += [_tagged(other, f"{field}="), _tagged(similarity.grams(F.array_join(other, " "), 2), field)]
-        budget = F.lit(100 * sum(self.weights.values()) - minimum)
-        return Search(probes=F.concat(*probes), tokens=F.concat(*tokens), budget=budget, keep=self.may_reach(minimum))
+            tokens += [
+                _tagged(_leading_words(f"other_{field}", share=1 - least / (2 - least)), f"{field}="),
+                _tagged(similarity.grams(F.array_join(other, " "), 2), field),
+            ]
+        return Search(F.concat(*probes), F.concat(*tokens), budget=F.lit(budget), keep=self.may_reach(minimum))
+
+
+def _leading_words(field: str, share: float) -> Column:
+    """The first distinct words of a profiled text, enough to make up more than `share` of its length."""
+    distinct = F.array_distinct(words(field))
+    allowance = share * F.col(f"{field}_length")
+    return F.filter(distinct, lambda _, before: F.length(F.array_join(F.slice(distinct, 1, before), " ")) <= allowance)
 
 
 def _weighted(weights: Mapping[str, float], score: Callable[[str], Column]) -> Column:

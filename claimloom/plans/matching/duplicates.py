@@ -8,7 +8,7 @@ from claimloom.functions.similarity import character_profile, edits_at_least, gr
 from claimloom.functions.text import comparable
 from claimloom.operators.graphs import connected_components
 from claimloom.operators.joins import lookup, with_group_totals
-from claimloom.operators.pairs import Search, similar_pairs
+from claimloom.operators.pairs import Search, crowded_blocks, similar_pairs
 from claimloom.operators.staging import stage
 from claimloom.plans.matching.comparison import as_other
 from claimloom.plans.providers.directory import organizations
@@ -42,7 +42,9 @@ def _close_sites(sites: DataFrame, max_edits: int) -> DataFrame:
             edits_at_least("name", "other_name") <= max_edits
         ) & F.expr("name < other_name") & (distance <= max_edits),
     )
-    return similar_pairs(sites, as_other(sites, "address"), "address", search).withColumn("distance", distance)
+    others = as_other(sites, "address")
+    pairs = similar_pairs(sites, others, "address", search, crowded_blocks(sites, others, "address"))
+    return pairs.select(*SITE, "other_name", "site", "other_site", distance.alias("distance")).distinct()
 
 
 def near_duplicates(providers: DataFrame, max_edits: int) -> DataFrame:
@@ -55,7 +57,7 @@ def near_duplicates(providers: DataFrame, max_edits: int) -> DataFrame:
 def duplicate_clusters(providers: DataFrame, max_edits: int) -> DataFrame:
     """Every organisation NPI with the lowest NPI and the size of its chain of near-equal names."""
     sites = _sites(providers)
-    components = connected_components(_close_sites(sites, max_edits).select("site", "other_site"))
+    components = connected_components(stage(_close_sites(sites, max_edits).select("site", "other_site")))
     placed = sites.join(components.withColumnRenamed("node", "site"), "site", "left").select(
         *SITE, "npis", F.coalesce("component", "site").alias("cluster_npi")
     )

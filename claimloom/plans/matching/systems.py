@@ -10,8 +10,7 @@ from claimloom.operators.joins import attach, keep_members, lookup
 from claimloom.operators.pairs import containing
 from claimloom.operators.ranking import first_per_key, most_frequent, top_per_key
 from claimloom.operators.staging import stage, use_all_cores
-from claimloom.plans.matching.accounts import COMPARED_DECIMALS
-from claimloom.plans.matching.comparison import TokenSetComparison, as_other
+from claimloom.plans.matching.comparison import TokenSetComparison, as_other, rounded
 from claimloom.plans.providers.directory import organizations
 
 NAME_WEIGHT, ADDRESS_WEIGHT = 0.65, 0.35
@@ -47,14 +46,14 @@ def assign_systems(providers: DataFrame, systems: DataFrame, threshold: float, s
     providers = stage(providers)
     # Even with a perfect address, a lower name score cannot reach the threshold.
     least_name_score = max((threshold - 100 * ADDRESS_WEIGHT) / NAME_WEIGHT, 1)
-    by_name = [F.round("name_score", COMPARED_DECIMALS).desc(), "entry_id"]
+    by_name = [rounded("name_score").desc(), "entry_id"]
     shortlisted = top_per_key(
         _score_names(providers, systems, least_name_score), "clean_name", by_name, shortlist, "place"
     )
     shortlisted = shortlisted.where(F.col("name_score") >= least_name_score - TOLERANCE)
 
     score = NAME_WEIGHT * F.col("name_score") + ADDRESS_WEIGHT * TokenSetComparison.field_score("clean_address")
-    compared = F.round("score", COMPARED_DECIMALS)
+    compared = rounded("score")
     rescored = (
         lookup(providers, shortlisted, "clean_name", "inner")
         .select("*", word_profile("clean_address"), word_profile("other_clean_address"))
@@ -71,7 +70,7 @@ def find_systems(systems: DataFrame, entities: DataFrame, threshold: float) -> D
     )
     rivals = Window.partitionBy("clean_name").orderBy(F.desc("name_score"), "entry_id")
     won = stage(
-        winners.where(F.round("name_score", COMPARED_DECIMALS) >= threshold).select(
+        winners.where(rounded("name_score") >= threshold).select(
             "entry_id", "clean_name", *named(score="name_score", is_sole=F.row_number().over(rivals) == 1)
         )
     )

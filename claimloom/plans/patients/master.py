@@ -14,13 +14,13 @@ from claimloom.plans.claims.evidence import TREATMENT_LABELS
 from claimloom.plans.patients.profile import ADULT_AGE
 
 MASTER_COLUMNS = (
-    *("patient_id", "gender", "age", "age_band", "state", "screening_state"),
-    *("first_dx_date", "first_tx_date", "first_tx_after_dx", "latest_claim_date", "latest_tx_date"),
-    *("months_to_tx", "legacy_fills", "care_site"),
-    *("latest_class", "latest_therapy", "switch_status", "switch_date"),
-    *("primary_npi", "specialty", "hco_npi", "territory_id"),
-    *("severity", "conditions"),
-    *("primary_payer", "secondary_payer", "latest_plan_id", "latest_insurance"),
+    "patient_id", "gender", "age", "age_band", "state", "screening_state",
+    "first_dx_date", "first_tx_date", "first_tx_after_dx", "latest_claim_date", "latest_tx_date",
+    "months_to_tx", "legacy_fills", "care_site",
+    "latest_class", "latest_therapy", "switch_status", "switch_date",
+    "primary_npi", "specialty", "hco_npi", "territory_id",
+    "severity", "conditions",
+    "primary_payer", "secondary_payer", "latest_plan_id", "latest_insurance",
 )
 
 

@@ -33,7 +33,7 @@ def build_spine(patients: DataFrame, care: DataFrame, plan_payers: DataFrame, cu
     active = attach(patients.withColumnRenamed("latest_plan_id", "plan_id"), "patient_id", activity)
     first_seen, end = F.col("first_event_date"), F.lit(cutoff).cast("date")
     return lookup(active, plan_payers.select("plan_id", "payer", "insurance_group"), "plan_id").select(
-        *("patient_id", "primary_npi", "hco_npi"),
+        "patient_id", "primary_npi", "hco_npi",
         *named(
             territory_id=or_unknown("territory_id"),
             plan_id="plan_id",
@@ -88,7 +88,7 @@ def rank_positions(master: DataFrame) -> DataFrame:
     """Within each territory, every payer's share of the patients and its dense rank by lives."""
     territory = Window.partitionBy("territory_id")
     return master.where(F.col("level") == FINEST).select(
-        *("territory_id", "payer", "patients", "lives"),
+        "territory_id", "payer", "patients", "lives",
         *named(
             patient_share_pct=percent("patients", F.sum("patients").over(territory), 2),
             lives_rank=F.dense_rank().over(territory.orderBy(F.desc("lives"))),

@@ -54,7 +54,7 @@ def describe_engagement(accounts: DataFrame, providers: DataFrame, territories:
         "zip", F.coalesce(zip5("zip"), zip5("listed_zip"))
     )
     return with_territory(located, F.col("zip"), territories).select(
-        *("account_id", "npi", "zip", "territory_id", "engaged", "profiled"),
+        "account_id", "npi", "zip", "territory_id", "engaged", "profiled",
         *named(
             latest_target_id="survey.target_id",
             surveyed_at="survey.modified_at",

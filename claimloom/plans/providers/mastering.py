@@ -80,8 +80,8 @@ def build_reference(
     targets = _to_primary(known.where("account_type != 'HCP' AND is_target").select(named(hco_npi="npi")), crosswalk)
     placed = with_territory(described, F.coalesce("hco_zip", "hcp_zip"), territories)
     return flag_members(placed, targets, "hco_npi", "hco_target").select(
-        *("npi", "hco_npi", "hco_source", "hco_name", "hco_address", "hco_zip"),
-        *("hcp_zip", "territory_id", "hcp_target", "hco_target"),
+        "npi", "hco_npi", "hco_source", "hco_name", "hco_address", "hco_zip",
+        "hcp_zip", "territory_id", "hcp_target", "hco_target",
     )
 
 
@@ -147,7 +147,7 @@ def build_organization_360(
         attach(staffed, "hco_npi", registered, surveyed, flags)
         .fillna({"claim_patients": 0, "engaged": False, "profiled": False})
         .select(
-            *("hco_npi", "hco_name", "hco_zip", "hco_target", "territory_id", "org_type", "parent_npi", "parent_name"),
-            *("dea_number", "hcps", "target_hcps", "claim_patients", "survey_patients", "engaged", "profiled"),
+            "hco_npi", "hco_name", "hco_zip", "hco_target", "territory_id", "org_type", "parent_npi", "parent_name",
+            "dea_number", "hcps", "target_hcps", "claim_patients", "survey_patients", "engaged", "profiled",
         )
     )

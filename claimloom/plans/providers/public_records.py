@@ -48,7 +48,7 @@ def flatten(documents: DataFrame) -> DataFrame:
         first_entry("document.taxonomies", lambda entry: entry["primary"]), F.get("document.taxonomies", 0)
     )
     return documents.select(
-        *("npi", "parsed", "document.basic.*"),
+        "npi", "parsed", "document.basic.*",
         *named(address_1=location["address_1"], postal_code=location["postal_code"], taxonomy_code=taxonomy["code"]),
         *[F.when(F.col("parsed"), entry_count(f"document.{name}")).alias(count) for name, count in LIST_COUNTS.items()],
     )

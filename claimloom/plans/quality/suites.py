@@ -29,8 +29,8 @@ SHARE_SUM_RANGE = (99.9, 100.1)
 
 PAYER_COLUMNS = {
     "payer_360": (
-        *(*CELL, "patients", "medicare", "medicaid", "commercial", "under_17", "on_new", "new_1m", "new_3m"),
-        *("hcps", "hcos", "lives", "share_pct", "payer_rank", "owner"),
+        *CELL, "patients", "medicare", "medicaid", "commercial", "under_17", "on_new", "new_1m", "new_3m",
+        "hcps", "hcos", "lives", "share_pct", "payer_rank", "owner",
     ),
     "payer_provider_detail": (*ACCOUNT_CELL, "patients", "claims", "last_tx_date", "denials", "denial_rate"),
 }

@@ -15,8 +15,8 @@ from claimloom.plans.run import Run
 from claimloom.study import DEFAULT_STUDY, Study
 
 REPLACED_TABLES = (
-    *("unify_claims", "study_claims", "patient_360", "patient_provider_roles"),
-    *("patient_payer_spine", "covered_lives", "payer_360", "payer_provider_detail"),
+    "unify_claims", "study_claims", "patient_360", "patient_provider_roles",
+    "patient_payer_spine", "covered_lives", "payer_360", "payer_provider_detail",
 )
 MONTHLY_LOGS = ("patient_360_quality", "payer_360_quality")
 

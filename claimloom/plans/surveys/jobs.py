@@ -16,7 +16,7 @@ def survey_responses(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def survey_sections(spark: SparkSession, input_dir: str) -> DataFrame:
     """Put each respondent's questions under the heading above them and renumber them."""
-    return layout.assign_sections(_answers(Run(spark, input_dir)))
+    return layout.assign_sections(_answers(Run(spark, input_dir))).drop("survey_name")
 
 
 def survey_matrix(
@@ -25,7 +25,8 @@ def survey_matrix(
     """Store and export all answers as sheets with a row per question and a column per respondent."""
     run = Run(spark, input_dir, output_dir)
     sheets = run.store.replace("survey_matrix", layout.answer_sheets(layout.assign_sections(_answers(run)), width))
-    run.store.export("survey_matrix", sheets.repartition("sheet").sortWithinPartitions("sheet", "position"), "csv")
+    in_order = sheets.repartition(*layout.SHEET).sortWithinPartitions(*layout.SHEET, "position")
+    run.store.export("survey_matrix", in_order, "csv")
     return sheets
 
 

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.aggregates import max_if
 from claimloom.functions.columns import is_true, named
+from claimloom.functions.labels import UNKNOWN
 from claimloom.operators.ranking import first_per_key, number_rows
 from claimloom.operators.shaping import union_all
 from claimloom.operators.staging import stage
 from claimloom.plans.surveys.responses import RESPONDENT
 
+SHEET = ["survey_name", "sheet"]
 SHEET_WIDTH = 25
 HEADER_QUESTION = "RESPONDENT"
-_ACCOUNTS_PER_BUCKET = 4096
+_NUMBERING_BUCKETS = 4096
 
 
 def assign_sections(answers: DataFrame) -> DataFrame:
@@ -33,30 +35,31 @@ def assign_sections(answers: DataFrame) -> DataFrame:
             }
         )
         .where("NOT heading")
-        .select(*RESPONDENT, "question_id", "position", "section", "question_text", "answer")
+        .select(*RESPONDENT, "survey_name", "question_id", "position", "section", "question_text", "answer")
     )
 
 
 def answer_sheets(sections: DataFrame, width: int = SHEET_WIDTH) -> DataFrame:
-    """All answers with one row per question and one column per respondent, `width` respondents a sheet.
+    """Each survey's answers with one row per question and one column per respondent, `width` to a sheet.
 
     A single table would need a column for every respondent, however many. Sheets keep the schema
     fixed and drop nobody. Position 0 of each sheet names its respondents as `account:target`.
     """
-    sections = stage(sections)
-    bucket = F.floor(F.col("account_id") / _ACCOUNTS_PER_BUCKET)
-    seats = number_rows(sections.select(*RESPONDENT).distinct(), bucket, RESPONDENT, "number").select(
-        *RESPONDENT, *named(sheet=F.expr(f"(number - 1) DIV {width} + 1"), seat=(F.col("number") - 1) % width + 1)
+    sections = stage(sections.fillna(UNKNOWN, ["survey_name"]))
+    respondents = sections.select("survey_name", *RESPONDENT).distinct()
+    bucket = F.pmod(F.hash("account_id"), F.lit(_NUMBERING_BUCKETS))
+    seats = number_rows(respondents, bucket, RESPONDENT, "number", keys="survey_name").select(
+        *respondents.columns, *named(sheet=f"(number - 1) DIV {width} + 1", seat=f"(number - 1) % {width} + 1")
     )
     header = seats.withColumns(
         {"question_id": F.lit(HEADER_QUESTION), "position": F.lit(0), "answer": F.concat_ws(":", *RESPONDENT)}
     )
     return (
-        union_all([header, sections.join(seats, RESPONDENT)])
-        .groupBy("sheet", (F.col("position") == 0).alias("is_header"), "question_id")
+        union_all([header, sections.join(seats, respondents.columns)])
+        .groupBy(*SHEET, (F.col("position") == 0).alias("is_header"), "question_id")
         .agg(
             *[F.mode(name, deterministic=True).alias(name) for name in ("position", "section", "question_text")],
-            *[max_if("answer", F.col("seat") == seat).alias(f"respondent_{seat:02d}") for seat in range(1, width + 1)],
+            *[max_if("answer", f"seat = {seat}").alias(f"respondent_{seat:02d}") for seat in range(1, width + 1)],
         )
         .drop("is_header")
     )

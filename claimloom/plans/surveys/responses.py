@@ -22,7 +22,7 @@ def current_answers(accounts: DataFrame) -> DataFrame:
         accounts.select("account_id", F.inline("survey_answers"))
         .where("target_id IS NOT NULL AND question_id IS NOT NULL AND modified_at IS NOT NULL")
         .select(
-            *(*RESPONDENT, "question_id", "question_order", "question_text"),
+            *RESPONDENT, "question_id", "question_order", "question_text",
             *named(
                 answer=F.coalesce("response", plain_decimal("number_value"), "text_value"), answered_at="modified_at"
             ),
@@ -84,11 +84,11 @@ def latest_respondents(
     )
     respondents = latest.join(answered, RESPONDENT, "left").join(on_file, "account_id")
     return lookup(respondents, employers.select("npi", "hco_npi", "hco_name"), "npi").select(
-        *("account_id", "account_type", "target_id", "surveyed_at"),
+        "account_id", "account_type", "target_id", "surveyed_at",
         *named(
             answered=or_else("answered", 0),
             parent_npi=F.coalesce("crm_npi", "hco_npi"),
             parent_name=F.nvl2("crm_npi", "crm_name", "hco_name"),
         ),
-        *("zip", "territory_id"),
+        "zip", "territory_id",
     )

@@ -20,8 +20,8 @@ SITES = [f"20000000{number:02d}" for number in range(60)]
 ACCOUNTS = range(90_000, 90_140)
 ZIPS = ["01234", "1234", "01234-5678", "022229999", "33333", " 44444", "55555", "-", ""]
 SPECIALTIES = [
-    *("Medical Genetics", "Psychiatry & Neurology", "Pediatrics", "Pediatrics", "Family Medicine", "Radiology"),
-    *("Nurse Practitioner", "Dermatology", "Neurodevelopmental Disabilities", "genetics"),
+    "Medical Genetics", "Psychiatry & Neurology", "Pediatrics", "Pediatrics", "Family Medicine", "Radiology",
+    "Nurse Practitioner", "Dermatology", "Neurodevelopmental Disabilities", "genetics",
 ]
 FIRST_NAMES = ["Ana", " ana", "Anna", "Annna", "Bo", "José", "Mary  Jo", "Lee", "-", ""]
 LAST_NAMES = ["Lee", "LEE ", "van  Dam", "Bo", "Núñez", ""]

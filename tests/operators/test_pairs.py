@@ -3,7 +3,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from claimloom.operators.pairs import containing, similar_pairs, tiled_join
+from claimloom.operators.pairs import containing, crowded_blocks, similar_pairs, tiled_join
 from claimloom.operators.shaping import grid
 from claimloom.operators.staging import stage
 from claimloom.plans.matching.comparison import EditComparison, TokenSetComparison, as_other
@@ -31,9 +31,13 @@ def records() -> list[tuple]:
     return [(number, "hot" if number < 120 else str(number // 4), *texts) for number, texts in enumerate(variants)]
 
 
-def sides(spark, records, comparison):
-    left = stage(comparison.prepare(spark.createDataFrame(records, "id INT, block STRING, name STRING, street STRING")))
-    return left, as_other(left, "block")
+def search_pairs(spark, records, comparison, minimum):
+    rows = spark.createDataFrame(records, "id INT, block STRING, name STRING, street STRING")
+    left = stage(comparison.prepare(rows))
+    right = as_other(left, "block")
+    crowded = crowded_blocks(left, right, "block", small_block_rows=8)
+    assert rows_of(crowded) == [("hot",)]
+    return similar_pairs(left, right, "block", comparison.search(minimum), crowded).distinct()
 
 
 def expected_pairs(records, measure, minimum) -> list[tuple]:
@@ -48,17 +52,20 @@ def expected_pairs(records, measure, minimum) -> list[tuple]:
 @pytest.mark.parametrize("minimum", [0.55, 0.8])
 def test_the_index_of_a_crowded_block_misses_no_edit_match(spark, records, minimum):
     comparison = EditComparison({"name": 0.6, "street": 0.4})
-    pairs = similar_pairs(
-        *sides(spark, records, comparison), "block", comparison.search(F.lit(minimum)), small_block_rows=8
-    )
+    pairs = search_pairs(spark, records, comparison, F.lit(minimum))
     assert sorted(rows_of(pairs, "id", "other_id")) == expected_pairs(records, brute_force.edit_similarity, minimum)
 
 
-def test_the_index_of_a_crowded_block_misses_no_token_set_match(spark, records):
+@pytest.mark.parametrize("minimum", [85, 95])
+def test_the_index_of_a_crowded_block_misses_no_token_set_match(spark, records, minimum):
     comparison = TokenSetComparison({"name": 0.6, "street": 0.4})
-    pairs = similar_pairs(*sides(spark, records, comparison), "block", comparison.search(85), small_block_rows=8)
-    matches = pairs.where(comparison.score() >= 85 - 1e-9)
-    assert sorted(rows_of(matches, "id", "other_id")) == expected_pairs(records, brute_force.token_set_score, 85)
+    # Longer names in which others are wholly or nearly contained.
+    wider = [(1000 + n, block, f"the {name} of quezon wharf", street) for n, block, name, street in records[:120:3]]
+    prefixed = [(2000 + n, block, f"j {name}", street) for n, block, name, street in records[:120:3]]
+    records = records + wider + prefixed
+    pairs = search_pairs(spark, records, comparison, minimum)
+    matches = pairs.where(comparison.score() >= minimum - 1e-9)
+    assert sorted(rows_of(matches, "id", "other_id")) == expected_pairs(records, brute_force.token_set_score, minimum)
     assert pairs.count() < 120 * 120 / 10
 
 

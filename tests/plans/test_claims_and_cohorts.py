@@ -62,7 +62,7 @@ def test_spans_merge_when_they_nest_or_touch(spark, tables):
 
     patients = [
         insured(1, ("01-01", "12-31"), ("02-01", "02-10"), ("03-01", "03-10"), ("03-01", "03-10")),
-        *[insured(2, ("01-01", "01-31")), insured(2, ("02-01", "02-05"))],
+        insured(2, ("01-01", "01-31")), insured(2, ("02-01", "02-05")),
         insured(3, ("01-01", "01-31"), ("02-02", "02-05"), ("02-01", None), ("02-03", "01-30")),
     ]
     assert rows_of(cohorts.enrollment_blocks(spark, tables(patients=patients))) == [

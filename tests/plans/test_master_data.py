@@ -70,11 +70,11 @@ def test_survey_sheets_can_be_read_back_into_every_answer(spark, input_dir, stor
     sections = oracle.query(statement("survey_sections"), input_dir).to_pylist()
     answers = {(f"{row['account_id']}:{row['target_id']}", row["question_id"]): row["answer"] for row in sections}
     sheets = surveys.survey_matrix(spark, input_dir, store.root, width=7).collect()
-    headers = {row.sheet: row[-7:] for row in sheets if row.position == 0}
+    headers = {(row.survey_name, row.sheet): row[-7:] for row in sheets if row.position == 0}
     cells = {
         (respondent, row.question_id): answer
         for row in sheets
-        for respondent, answer in zip(headers[row.sheet], row[-7:])
+        for respondent, answer in zip(headers[row.survey_name, row.sheet], row[-7:])
         if row.position > 0 and answer is not None
     }
     assert cells == {key: answer for key, answer in answers.items() if answer is not None}

@@ -1,7 +1,7 @@
 """The matching jobs against brute force, and on blocks too crowded to compare directly."""
 
 import logging
-from collections import Counter
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -14,12 +14,16 @@ from tests.brute_force import misspell, token_set_score
 from tests.builders import clinician, organization, rows_of, write_tables
 
 
+def cleaned_records(folder: str) -> dict[str, list[dict]]:
+    by_source = defaultdict(list)
+    for row in oracle.query(statement("cleaned_records"), folder).to_pylist():
+        by_source[row["source"]].append(row)
+    return by_source
+
+
 @pytest.fixture(scope="module")
 def cleaned(input_dir) -> dict[str, list[dict]]:
-    rows = oracle.query(statement("cleaned_records"), input_dir).to_pylist()
-    return {
-        source: [row for row in rows if row["source"] == source] for source in ("crm", "claims", "registry", "parent")
-    }
+    return cleaned_records(input_dir)
 
 
 @pytest.fixture(scope="module")
@@ -42,17 +46,19 @@ def score(a: dict, b: dict, name_weight: float) -> float:
     return name_weight * token_set_score(a["clean_name"], b["clean_name"]) + (1 - name_weight) * address
 
 
-def test_token_set_matches_equal_brute_force_and_are_exported(spark, input_dir, store, cleaned, registered, caplog):
-    expected = []
+def token_set_matches(cleaned: dict[str, list[dict]]) -> list[tuple]:
+    matches = []
     for account in cleaned["crm"]:
-        scores = {
-            e["source_id"]: score(account, e, 0.6)
-            for e in cleaned["registry"]
-            if e["zip"] and e["zip"] == account["zip"]
-        }
+        neighbours = [entity for entity in cleaned["registry"] if entity["zip"] and entity["zip"] == account["zip"]]
+        scores = {entity["source_id"]: score(account, entity, 0.6) for entity in neighbours}
         best = min(scores, key=lambda entity: (-round(scores[entity], 9), entity), default=None)
         if best and round(scores[best], 9) >= 85:
-            expected.append((int(account["source_id"]), best, scores[best], registered[best]["parent_npi"]))
+            matches.append((int(account["source_id"]), best, scores[best]))
+    return matches
+
+
+def test_token_set_matches_equal_brute_force_and_are_exported(spark, input_dir, store, cleaned, registered, caplog):
+    expected = [(*match, registered[match[1]]["parent_npi"]) for match in token_set_matches(cleaned)]
     with caplog.at_level(logging.INFO, "claimloom"):
         oracle.assert_same_rows(matching.match_token_set(spark, input_dir, store.root).collect(), expected)
     assert read_text_csv(spark, *store.paths("token_set_matches.csv")).count() == len(expected) > 100
@@ -100,34 +106,37 @@ def crowded_dir(spark, tmp_path_factory) -> str:
     stems = ["".join(random.choices("abcdefghiklmnoprstuvé", k=random.randint(1, 12))) for _ in range(80)]
     names = [stem + random.choice([" clinic", " medical center", ""]) for stem in stems]
 
-    def variants() -> list[tuple[int, str]]:
-        return list(
-            enumerate([misspell(name, edits, random) for name in names for edits in (0, 2, 5)] + [names[0]] * 50)
-        )
+    def variants() -> list[tuple[int, str, str]]:
+        spellings = [misspell(name, edits, random) for name in names for edits in (0, 2, 5)] + [names[0]] * 50
+        return [(number, name, "1 Main St" if number % 9 else "2 Side St") for number, name in enumerate(spellings)]
 
+    in_use = {"postal_code": "11111", "record_state": "VALID", "address_status": "A", "verification_status": "V"}
     return write_tables(
         tmp_path_factory.mktemp("crowded"),
-        providers=[
-            organization(str(n), name, "1 Main St" if n % 9 else "2 Side St", zip="11111") for n, name in variants()
+        providers=[organization(str(number), name, street, zip="11111") for number, name, street in variants()],
+        registry_entities=[
+            {"entity_id": str(number), "entity_type": "HCO", "org_name": name}
+            | {"addresses": [in_use | {"line_1": street}]}
+            for number, name, street in variants()
         ],
         crm_accounts=[
-            {
-                "account_id": n,
-                "account_type": "HCO",
-                "account_name": name,
-                "address": "1 Main St",
-                "zip": "11111" if n % 9 else None,
-            }
-            for n, name in variants()
+            {"account_id": number, "account_type": "HCO", "account_name": name, "address": street}
+            | {"zip": "11111" if number % 7 else None}
+            for number, name, street in variants()
         ],
     )
 
 
 @pytest.mark.parametrize(
-    "job", [matching.near_duplicate_names, matching.duplicate_org_clusters, matching.match_weighted]
+    "name", ["near_duplicate_names", "duplicate_org_clusters", "match_weighted", "match_edit_distance"]
 )
-def test_a_crowded_address_or_zip_loses_no_match(spark, crowded_dir, job):
-    oracle.assert_same_table(job(spark, crowded_dir), oracle.query(statement(job.__name__), crowded_dir))
+def test_a_crowded_address_or_zip_loses_no_edit_match(spark, crowded_dir, name):
+    oracle.assert_same_table(getattr(matching, name)(spark, crowded_dir), oracle.query(statement(name), crowded_dir))
+
+
+def test_a_crowded_zip_loses_no_token_set_match(spark, crowded_dir):
+    matches = matching.match_token_set(spark, crowded_dir).drop("parent_npi")
+    oracle.assert_same_rows(matches.collect(), token_set_matches(cleaned_records(crowded_dir)))
 
 
 def test_names_from_a_csv_get_the_lowest_npis_of_a_common_name(spark, tables, store, tmp_path):
