@@ -37,6 +37,14 @@ def keep_members(rows: DataFrame, members: DataFrame, on: Keys) -> DataFrame:
     return lookup(rows, members.select(*key_list(on)), on, "semi")
 
 
+def narrow_to(summary: DataFrame, members: DataFrame, on: Keys) -> DataFrame:
+    """`keep_members` for an aggregate by the key.
+
+    If the members are few, Spark filters the aggregate's input; otherwise it reuses its partitioning.
+    """
+    return summary.join(members, key_list(on), "semi")
+
+
 def drop_members(rows: DataFrame, members: DataFrame, on: Keys) -> DataFrame:
     """The rows whose key does not occur in `members`. A null among the members hides nothing."""
     return lookup(rows, members.select(*key_list(on)), on, "anti")

@@ -8,11 +8,14 @@ from claimloom.functions.columns import named
 from claimloom.functions.dates import first_repeat_within
 from claimloom.functions.numbers import percent
 from claimloom.operators.intervals import merge_spans
+from claimloom.operators.joins import keep_members, narrow_to
+from claimloom.operators.staging import stage
 from claimloom.plans.claims.evidence import has_label
 
 LOOKBACK_DAYS = 365
 COVERAGE_MONTHS = 6
 CONFIRMATION_DAYS = 90
+AGE_COLUMNS = ("birth_year", "age")
 
 
 def coverage_blocks(patients: DataFrame) -> DataFrame:
@@ -36,18 +39,23 @@ def index_patients(evidence: DataFrame) -> DataFrame:
     return dated.where("index_date IS NOT NULL").withColumn("lookback", in_lookback)
 
 
-def index_cohort(evidence: DataFrame, profiles: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Males diagnosed before their first dose and covered for six months on either side of it."""
-    covered = (F.col("block_start") <= F.add_months("index_date", -COVERAGE_MONTHS)) & (
-        F.col("block_end") >= F.add_months("index_date", COVERAGE_MONTHS)
-    )
-    return (
+def index_cohort(evidence: DataFrame, profiles: DataFrame, patients: DataFrame) -> DataFrame:
+    """Males diagnosed before their first dose and covered for six months on either side of it, with their ages.
+
+    The few diagnosed and treated patients are found first, so only their insurance spans are merged.
+    """
+    diagnosed = stage(
         index_patients(evidence)
         .select("patient_id", "index_date", F.size("lookback").cast("bigint").alias("lookback_dates"))
         .where("lookback_dates > 0")
-        .join(profiles.where("gender = 'M'"), "patient_id", "semi")
-        .join(blocks.drop("spans"), "patient_id")
-        .where(covered)
+    )
+    males = narrow_to(profiles, diagnosed, "patient_id").where("gender = 'M'").select("patient_id", *AGE_COLUMNS)
+    blocks = coverage_blocks(keep_members(patients, diagnosed, "patient_id")).drop("spans")
+    return (
+        diagnosed.join(blocks, "patient_id")
+        .where(F.col("block_start") <= F.add_months("index_date", -COVERAGE_MONTHS))
+        .where(F.col("block_end") >= F.add_months("index_date", COVERAGE_MONTHS))
+        .join(males, "patient_id")
     )
 
 

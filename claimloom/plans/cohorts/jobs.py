@@ -49,7 +49,7 @@ def enrollment_blocks(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def cohort_index_study(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Select treated males with a diagnosis before the first dose and unbroken coverage around it."""
-    return Run(spark, input_dir, study=study).index_cohort
+    return Run(spark, input_dir, study=study).index_cohort.drop(*index_study.AGE_COLUMNS)
 
 
 def cohort_funnel(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:

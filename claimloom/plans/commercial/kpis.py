@@ -19,7 +19,7 @@ from claimloom.operators.joins import lookup
 from claimloom.operators.shaping import fill_grid, for_each, grid, stack, union_all, with_total
 from claimloom.plans.claims.evidence import has_kind
 from claimloom.plans.patients.comorbidities import SEVERITIES
-from claimloom.plans.patients.profile import ADULT_AGE, AGE_BANDS
+from claimloom.plans.patients.profile import AGE_BANDS, NEW_DRUG_AGE_LIMIT
 
 SIGHTING_METRICS = {
     "claims": "claims_patients",
@@ -199,7 +199,7 @@ def trends(patients: DataFrame, volume: DataFrame, start: date, end: date) -> Da
 
     started = {"legacy_starts": F.trunc("first_tx_date", "month"), "new_starts": F.trunc("switch_date", "month")}
     starts = stack(
-        patients.where(F.col("age") < ADULT_AGE), "metric", "period_start", started
+        patients.where(F.col("age") < NEW_DRUG_AGE_LIMIT), "metric", "period_start", started
     ).withColumn("value", F.lit(1))
     units = volume.select(
         "territory_id",

@@ -69,7 +69,7 @@ def phenotype_utilization(
 
 def unmapped_codes(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """List the cohort's diagnosis codes that the condition dictionary has yet to cover."""
-    run = Run(spark, input_dir, study=study)
+    run = Run(spark, input_dir, study=study).share_cohort()
     return findings.uncovered_codes(run.cohort_claims, run.lists.table("condition"))
 
 
@@ -126,6 +126,6 @@ def _clustered(run: Run, clusters: int) -> DataFrame:
 
 def _index_cohort_evidence(run: Run) -> tuple[DataFrame, DataFrame]:
     """The index cohort with ages, and its confirmed conditions; other patients' claims are not matched."""
-    cohort = stage(run.profiles.select("patient_id", "birth_year", "age").join(run.index_cohort, "patient_id", "semi"))
+    cohort = stage(run.index_cohort)
     matches = findings.match_conditions(keep_members(run.claims, cohort, "patient_id"), run.lists.table("condition"))
     return cohort, ages.confirmed_evidence(findings.summarise_conditions(matches), cohort)

@@ -82,7 +82,7 @@ def account_scorecard(
 
 def store_patient_master(run: Run) -> DataFrame:
     """Store the master table; the rest of the run takes its patients from it."""
-    run.share_evidence(*INSURANCE_DETAILS, "place")
+    run.share_evidence(*INSURANCE_DETAILS, "place").share_cohort()
     claims = run.cohort_claims
     table = master.assemble_master(run.patients, run.milestones, _comorbidities(run, claims), _payers(run, claims))
     run.patients = run.insured_patients = run.store.replace("patient_360", table)

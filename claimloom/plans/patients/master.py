@@ -11,7 +11,7 @@ from claimloom.functions.labels import UNKNOWN, or_unknown
 from claimloom.operators.joins import attach, flag_members
 from claimloom.operators.shaping import stack
 from claimloom.plans.claims.evidence import TREATMENT_LABELS
-from claimloom.plans.patients.profile import ADULT_AGE
+from claimloom.plans.patients.profile import NEW_DRUG_AGE_LIMIT
 
 MASTER_COLUMNS = (
     "patient_id", "gender", "age", "age_band", "state", "screening_state",
@@ -61,7 +61,7 @@ def summarise_territories(attribution: DataFrame, milestones: DataFrame, active_
 def score_accounts(patients: DataFrame, dispensed: DataFrame, records: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per provider and organisation, attributed patients by therapy and channel; organisations add orders."""
     on_new, on_legacy = F.col("latest_therapy") == "new", F.col("latest_therapy").isin(*TREATMENT_LABELS)
-    young = F.col("age") < ADULT_AGE
+    young = F.col("age") < NEW_DRUG_AGE_LIMIT
     flagged = flag_members(patients, dispensed, "patient_id", "dispensed")
     scores = (
         stack(flagged, "level", "account_npi", {"HCP": or_unknown("primary_npi"), "HCO": or_unknown("hco_npi")})

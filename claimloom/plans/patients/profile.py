@@ -11,7 +11,7 @@ from claimloom.functions.columns import is_true, named
 from claimloom.functions.labels import UNKNOWN, band_of
 
 AGE_BANDS = {"<5": (None, 4), "5-10": (5, 10), "11-16": (11, 16), "17+": (17, None)}
-ADULT_AGE = 17
+NEW_DRUG_AGE_LIMIT = 17
 """The new drug is meant for patients below this age."""
 
 

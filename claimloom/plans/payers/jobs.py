@@ -87,7 +87,7 @@ def payer_provider_universe(spark: SparkSession, input_dir: str, study: Study =
 
 def payer_detail_by_claim(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Drill down by territory, payer and provider with every claim under its own provider and plan."""
-    run = Run(spark, input_dir, study=study)
+    run = Run(spark, input_dir, study=study).share_cohort()
     return by_claim.detail_by_claim(
         run.cohort_claims, run.study_codes, run.windows.long, run.directory, run.plan_payers
     )
@@ -95,7 +95,7 @@ def payer_detail_by_claim(spark: SparkSession, input_dir: str, study: Study = DE
 
 def payer_mix(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Split the cohort's paid claims, and its legacy-drug claims, by insurance group and age."""
-    run = Run(spark, input_dir, study=study)
+    run = Run(spark, input_dir, study=study).share_cohort()
     window = DateRange(study.treatment_start, study.payer_mix_end)
     return by_claim.mix_by_insurance(run.cohort_claims, run.study_codes, window, run.plan_payers, run.profiles)
 

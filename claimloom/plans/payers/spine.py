@@ -15,7 +15,7 @@ from claimloom.operators.shaping import for_each, stack, union_all
 from claimloom.operators.staging import stage
 from claimloom.plans.claims.evidence import TREATMENT_LABELS, StudyCodes, has_kind, has_label
 from claimloom.plans.claims.feeds import CLAIM_KEY, is_medical
-from claimloom.plans.patients.profile import ADULT_AGE, AGE_BANDS
+from claimloom.plans.patients.profile import AGE_BANDS, NEW_DRUG_AGE_LIMIT
 from claimloom.plans.payers.levels import ACCOUNT_CELL, CELL, FINEST, at_account_levels, at_levels, member_cells
 
 STANDARD_INSURANCE = ("MEDICARE", "MEDICAID", "COMMERCIAL")
@@ -58,7 +58,7 @@ def build_payer_master(spine: DataFrame, lives: DataFrame, owners: DataFrame) ->
             F.count("*").alias("patients"),
             *[F.count_if(F.col("insurance_group") == group).alias(group.lower()) for group in STANDARD_INSURANCE],
             *named(
-                under_17=F.count_if(F.col("age") < ADULT_AGE),
+                under_17=F.count_if(F.col("age") < NEW_DRUG_AGE_LIMIT),
                 on_new=F.count_if(F.col("latest_therapy") == "new"),
                 new_1m=F.count_if("new_1m"),
                 new_3m=F.count_if("new_3m"),
@@ -101,7 +101,7 @@ def count_uptake(spine: DataFrame, evidence: DataFrame, window: DateRange) -> Da
     starts = (
         evidence.where(has_kind("NEW") & window.holds()).groupBy("patient_id").agg(F.min("claim_date").alias("started"))
     )
-    young, end = F.col("age") < ADULT_AGE, F.lit(window.end).cast("date")
+    young, end = F.col("age") < NEW_DRUG_AGE_LIMIT, F.lit(window.end).cast("date")
     counted = {
         **{column: in_band("age", *bounds) for column, bounds in zip(AGE_COLUMNS, AGE_BANDS.values(), strict=True)},
         "on_legacy": F.col("latest_therapy").isin(*TREATMENT_LABELS),

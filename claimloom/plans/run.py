@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import DateRange, to_date_periods
-from claimloom.operators.joins import keep_members
+from claimloom.operators.joins import keep_members, narrow_to
 from claimloom.operators.staging import stage, together
 from claimloom.plans.attribution import contacts
 from claimloom.plans.claims import evidence, feeds
@@ -117,9 +117,8 @@ class Run:
     @cached_property
     def events(self) -> DataFrame:
         pharmacy = self.raw["pharmacy_events"]
-        return feeds.claim_events(
-            self.raw["medical_events"], feeds.final_fills(pharmacy) if self.study.final_fills_only else pharmacy
-        )
+        fills = feeds.final_fills(pharmacy) if self.study.final_fills_only else pharmacy
+        return feeds.claim_events(self.raw["medical_events"], fills)
 
     @cached_property
     def claims(self) -> DataFrame:
@@ -139,9 +138,8 @@ class Run:
         """
         found = self.evidence
         if "study_claims" not in self._published:
-            shared, _ = together(
-                self.spark, lambda: stage(found.select(*evidence.VISIT_COLUMNS, *details)), lambda: self.cutoff
-            )
+            kept = found.select(*evidence.VISIT_COLUMNS, *details)
+            shared, _ = together(self.spark, lambda: stage(kept), lambda: self.cutoff)
             self.evidence = self._published["study_claims"] = shared
         return self
 
@@ -167,9 +165,8 @@ class Run:
 
     @cached_property
     def registry_organizations(self) -> DataFrame:
-        return registry.master_organizations(
-            self.raw["registry_entities"], self.lists.dictionary("org_type", "code", "org_type")
-        )
+        org_types = self.lists.dictionary("org_type", "code", "org_type")
+        return registry.master_organizations(self.raw["registry_entities"], org_types)
 
     @cached_property
     def crosswalk(self) -> DataFrame:
@@ -199,21 +196,23 @@ class Run:
     def cohort_ids(self) -> DataFrame:
         return self.cohort.select("patient_id")
 
+    def share_cohort(self) -> "Run":
+        """Select the cohort now. Once its size is known, a small one filters the feeds as they are scanned."""
+        self.cohort_ids = stage(self.cohort_ids)
+        return self
+
     @cached_property
     def cohort_claims(self) -> DataFrame:
-        """All claims of the cohort. Its ids are staged, so a small cohort filters the scan in place."""
-        self.cohort_ids = stage(self.cohort_ids)
         return keep_members(self.claims, self.cohort_ids, "patient_id")
 
     @cached_property
     def index_cohort(self) -> DataFrame:
-        return index_study.index_cohort(self.evidence, self.profiles, index_study.coverage_blocks(self.raw["patients"]))
+        return index_study.index_cohort(self.evidence, self.profiles, self.raw["patients"])
 
     @cached_property
     def contacts(self) -> DataFrame:
-        return keep_members(
-            contacts.summarise_contacts(self.care, self.study.ranking_start), self.cohort_ids, "patient_id"
-        )
+        everyone = contacts.summarise_contacts(self.care, self.study.ranking_start)
+        return keep_members(everyone, self.cohort_ids, "patient_id")
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -234,7 +233,8 @@ class Run:
     @cached_property
     def patients(self) -> DataFrame:
         """The patients of the master table, without the columns that need another scan of the feeds."""
-        return master.reportable_patients(self.attribution, self.profiles, self.therapies)
+        profiles = narrow_to(self.profiles, self.cohort_ids, "patient_id")
+        return master.reportable_patients(self.attribution, profiles, self.therapies)
 
     @cached_property
     def insured_patients(self) -> DataFrame:
