@@ -37,8 +37,9 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Enough tasks to keep every core busy, and no fewer than a shuffle has."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """The session's shuffle partitions, held between one and four tasks per core."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores), 4 * cores)
 
 
 def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:

@@ -62,6 +62,13 @@ def pick_primary(candidates: DataFrame) -> DataFrame:
     return first_per_key(candidates, "patient_id", primary_order())
 
 
+def pick_by_recency(contacts: DataFrame, clinicians: DataFrame) -> DataFrame:
+    """The earlier rule: among all listed providers, eligible or not, specialty and then the latest visit."""
+    listed = lookup(contacts, clinicians.select("npi", "priority", "specialty"), "npi", "inner")
+    picked = first_per_key(listed, "patient_id", ["priority", F.desc("last_visit"), "npi"])
+    return picked.select("patient_id", "npi", "specialty", "last_visit")
+
+
 def attribute_patients(cohort: DataFrame, candidates: DataFrame, directory: DataFrame) -> DataFrame:
     """One row per cohort patient with the primary provider's specialty, employer and territory."""
     winners = lookup(pick_primary(candidates), directory.select("npi", "specialty", "hco_npi", "territory_id"), "npi")

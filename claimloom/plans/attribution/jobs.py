@@ -8,6 +8,7 @@ from claimloom.plans.attribution import contacts, reach, roles
 from claimloom.plans.claims.evidence import disease_care, new_drug_as_treatment
 from claimloom.plans.cohorts.other_drugs import other_injections
 from claimloom.plans.cohorts.selection import new_drug_cohort
+from claimloom.plans.providers.directory import EARLIER_SPECIALTY_RULES, classify_clinicians
 from claimloom.plans.run import Run
 from claimloom.study import DEFAULT_STUDY, Study
 
@@ -25,6 +26,13 @@ def primary_provider(
     return run.store.replace("primary_provider", run.attribution)
 
 
+def primary_provider_recency(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Attribute cohort patients by the earlier rule, which goes by specialty and recency alone."""
+    run = Run(spark, input_dir, study=study).share_evidence()
+    clinicians = classify_clinicians(run.raw["providers"], denied=(), allowed=(), rules=EARLIER_SPECIALTY_RULES)
+    return contacts.pick_by_recency(run.contacts, clinicians)
+
+
 def primary_by_lookback(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Show how stable attribution is: each patient's primary provider in five yearly shifted windows."""
     run = Run(spark, input_dir, study=study)

@@ -9,10 +9,10 @@ from claimloom.functions.dates import DateRange
 from claimloom.functions.labels import in_band
 from claimloom.functions.text import blank_to_null
 from claimloom.operators.joins import flag_members, lookup
-from claimloom.operators.ranking import first_per_key
 from claimloom.operators.shaping import stack, union_all
 from claimloom.operators.staging import stage
-from claimloom.plans.claims.evidence import has_kind, has_label
+from claimloom.plans.attribution.contacts import pick_by_recency
+from claimloom.plans.claims.evidence import has_label
 from claimloom.plans.providers.accounts import lowest_tiers
 
 AGE_AT_DIAGNOSIS = {"aged_0_10": (0, 10), "aged_11_plus": (11, None)}
@@ -116,7 +116,6 @@ def build_target_list(
 ) -> DataFrame:
     """Attributed patients per provider in four cohorts; opinion leaders stay even without any.
 
-    Targeting attributes by specialty and then recency, and does not ask for eligibility.
     `injected` holds the patients who got an injected drug other than the legacy one.
     """
     patients = (
@@ -124,13 +123,8 @@ def build_target_list(
         .agg(*named(diagnosed=any_row(has_label("specific")), treated=any_row(has_label("legacy") & recent.holds())))
         .where("diagnosed OR treated")
     )
-    contacts = (
-        care.where(has_kind("DX", "TX")).groupBy("patient_id", "npi").agg(F.max("claim_date").alias("last_visit"))
-    )
-    listed = lookup(contacts, directory.select("npi", "priority"), "npi", "inner")
-    attributed = first_per_key(
-        listed, "patient_id", ["priority", F.desc("last_visit"), "npi"]
-    ).join(patients, "patient_id")
+    contacts = care.groupBy("patient_id", "npi").agg(F.max("claim_date").alias("last_visit"))
+    attributed = pick_by_recency(contacts, directory).join(patients, "patient_id")
     cohorts = {
         "diagnosed": "diagnosed",
         "treated": "treated",

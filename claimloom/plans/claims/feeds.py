@@ -67,7 +67,7 @@ def dated_claims(events: DataFrame) -> DataFrame:
 
 def claims_table(claims: DataFrame) -> DataFrame:
     """Claims as they are stored: each once, with its diagnosis codes distinct and in order."""
-    return claims.withColumn("dx_codes", tidy_code_list("dx_codes")).distinct()
+    return claims.distinct().withColumn("dx_codes", tidy_code_list("dx_codes"))
 
 
 def feed_coverage(medical: DataFrame, pharmacy: DataFrame) -> DataFrame:

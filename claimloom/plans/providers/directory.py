@@ -16,6 +16,7 @@ from claimloom.plans.providers.territories import with_territory
 class SpecialtyRule(NamedTuple):
     """A specialty group and the phrases that put a provider in it, by primary or secondary specialty."""
 
+    priority: int
     group: str
     primary: tuple[str, ...]
     secondary: tuple[str, ...] = ()
@@ -25,19 +26,24 @@ class SpecialtyRule(NamedTuple):
         return either(F.contains(column, F.lit(phrase)) for column in phrases for phrase in phrases[column])
 
 
-# Most relevant to the disease first; a provider's priority is the position of the first rule that fits.
-SPECIALTY_RULES = (
-    SpecialtyRule("Geneticist", ("Genetic",), ("Genetic",)),
-    SpecialtyRule(
-        "Psychiatry & Neurology",
-        ("Psychiatry & Neurology", "Neurological Surgery"),
-        ("Neurodevelopmental Disabilities",),
-    ),
-    SpecialtyRule("Pediatrician", ("Pediatrics",)),
-    SpecialtyRule("PCP", ("Internal Medicine", "Family Medicine"), ("Internal Medicine", "Family Medicine")),
-    SpecialtyRule("NPPA", ("Nurse Practitioner", "Physician Assistant")),
+# The specialty groups; the lower the priority number, the more relevant to the disease.
+GENETICS = SpecialtyRule(1, "Geneticist", ("Genetic",), ("Genetic",))
+NEUROLOGY = SpecialtyRule(
+    2,
+    "Psychiatry & Neurology",
+    ("Psychiatry & Neurology", "Neurological Surgery"),
+    ("Neurodevelopmental Disabilities",),
 )
-OTHER_SPECIALTY = "Others"
+PEDIATRICS = SpecialtyRule(3, "Pediatrician", ("Pediatrics",))
+PRIMARY_CARE = SpecialtyRule(
+    4, "PCP", ("Internal Medicine", "Family Medicine"), ("Internal Medicine", "Family Medicine")
+)
+ADVANCED_PRACTICE = SpecialtyRule(5, "NPPA", ("Nurse Practitioner", "Physician Assistant"))
+OTHER_SPECIALTY = SpecialtyRule(6, "Others", ())
+
+# A provider who fits several groups belongs to the first.
+SPECIALTY_RULES = (GENETICS, NEUROLOGY, PEDIATRICS, PRIMARY_CARE, ADVANCED_PRACTICE)
+EARLIER_SPECIALTY_RULES = (GENETICS, PEDIATRICS, NEUROLOGY, ADVANCED_PRACTICE, PRIMARY_CARE)
 
 
 def individuals(providers: DataFrame) -> DataFrame:
@@ -58,7 +64,7 @@ def classify_clinicians(
 
     Specialties that see a patient only in passing are denied, unless an allowed secondary one lifts that.
     """
-    priority = first_match(((rule.fits(), rank) for rank, rule in enumerate(rules, start=1)), len(rules) + 1)
+    fits = {rule: rule.fits() for rule in rules}
     primary = F.col("primary_specialty")
     eligible = (primary.isNotNull() & ~primary.isin(list(denied))) | F.col("secondary_specialty").isin(list(allowed))
     has_name = F.coalesce("first_name", "last_name").isNotNull()
@@ -68,8 +74,8 @@ def classify_clinicians(
             named(
                 npi="npi",
                 name=F.when(has_name, F.concat_ws(" ", "first_name", "last_name")),
-                priority=priority,
-                specialty=F.element_at(F.lit([*(rule.group for rule in rules), OTHER_SPECIALTY]), priority),
+                priority=first_match(((fits[rule], rule.priority) for rule in rules), OTHER_SPECIALTY.priority),
+                specialty=first_match(((fits[rule], rule.group) for rule in rules), OTHER_SPECIALTY.group),
                 eligible=is_true(eligible),
                 hco_npi="hco_primary_npi",
                 zip=zip5("zip"),

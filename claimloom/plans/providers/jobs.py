@@ -24,9 +24,10 @@ def provider_directory(spark: SparkSession, input_dir: str) -> DataFrame:
     return directory.place_clinicians(run.clinicians, run.raw["providers"], run.territories)
 
 
-def organization_master(spark: SparkSession, input_dir: str) -> DataFrame:
+def organization_master(spark: SparkSession, input_dir: str, self_as_parent: bool = False) -> DataFrame:
     """Give each registry organisation its decoded type and its best address, parent and licence."""
-    return Run(spark, input_dir).registry_organizations
+    organizations = Run(spark, input_dir).registry_organizations
+    return registry.own_parents(organizations) if self_as_parent else organizations
 
 
 def provider_addresses(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -110,6 +110,13 @@ def master_organizations(entities: DataFrame, org_types: DataFrame) -> DataFrame
     )
 
 
+def own_parents(organizations: DataFrame) -> DataFrame:
+    """Make every organisation without a parent its own, so that grouping by parent loses none."""
+    return organizations.withColumns(
+        {"parent_npi": F.coalesce("parent_npi", "npi"), "parent_name": F.nvl2("parent_npi", "parent_name", "name")}
+    )
+
+
 def main_organizations(entities: DataFrame) -> DataFrame:
     """Per NPI, the name, address and ZIP of the organisation that speaks for it."""
     located = (

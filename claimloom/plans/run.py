@@ -194,7 +194,8 @@ class Run:
 
     @cached_property
     def cohort_ids(self) -> DataFrame:
-        return self.cohort.select("patient_id")
+        # Some joins would add this filter and others not; stating it lets them all reuse one shuffle.
+        return self.cohort.select("patient_id").where("patient_id IS NOT NULL")
 
     def share_cohort(self) -> "Run":
         """Select the cohort now. Once its size is known, a small one filters the feeds as they are scanned."""

@@ -54,6 +54,18 @@ def test_a_field_of_the_wrong_type_does_not_spoil_the_rest(spark, tables, store)
     assert store.exists("public_records.csv") and store.exists("public_records.json")
 
 
+def test_the_first_parent_with_an_npi_wins_and_orphans_can_stand_for_themselves(spark, tables):
+    entities = [
+        {"entity_id": "A", "npi": "1", "top_parent_id": "B", "immediate_parent_id": "gone", "hospital_parent_id": "C"},
+        {"entity_id": "B"},
+        {"entity_id": "C", "npi": "3"},
+    ]
+    folder = tables(registry_entities=[entity | {"entity_type": "HCO"} for entity in entities])
+    for self_as_parent, own in ((False, None), (True, "3")):
+        parents = providers.organization_master(spark, folder, self_as_parent)
+        assert as_dict(parents, "entity_id", "parent_npi") == {"A": "3", "B": None, "C": own}
+
+
 def test_rosters_are_stored_under_their_run_id_with_coverage(spark, tables, store):
     entities = [{"entity_id": f"V{n}", "entity_type": "HCP", "npi": str(n), "specialty_code": "G"} for n in (1, 2)]
     folder = tables(
