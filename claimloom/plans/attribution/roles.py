@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.aggregates import any_row, joined_set
 from claimloom.functions.codes import split_codes
-from claimloom.functions.columns import is_true, named
+from claimloom.functions.columns import named
 from claimloom.functions.labels import UNKNOWN
 from claimloom.functions.text import BLANKS
 from claimloom.operators.joins import keep_members, lookup
@@ -33,24 +33,25 @@ def assign_roles(contacts: DataFrame, clinicians: DataFrame, treatment_start: da
     patient was last seen.
     """
     admitted = lookup(contacts, clinicians.select("npi", "name", "eligible"), "npi").where("npi IS NULL OR eligible")
-    known, level = F.isnotnull("npi"), F.lit(0).cast("bigint")
-
-    def bid(role: str, allowed: Column, day: Column, weight: Column = level) -> Column:
-        return F.when(allowed & day.isNotNull(), F.struct(named(role=F.lit(role), weight=weight, day=day)))
-
-    last_visit, last_tx = -F.unix_date("last_visit"), -F.unix_date("last_tx")
-    bids = F.array(
-        bid("first_dx", known, F.unix_date("first_dx")),
-        bid("first_tx", known, F.unix_date("first_tx")),
-        bid("latest_claim", F.lit(True), last_visit),
-        bid("latest_tx", F.lit(True), last_tx),
-        bid("recent_treater", known & (F.col("last_tx") >= treatment_start), last_tx),
-        bid("most_seen", known & (F.col("recent_visits") > 0), last_visit, F.col("recent_visits")),
+    known, anyone = F.isnotnull("npi"), F.lit(True)
+
+    def candidacy(role: str, allowed: Column, day: str, count: str = "0L") -> Column:
+        """The highest `count` wins the role, then the lowest `day`; a negated day makes the latest win."""
+        return F.when(allowed, F.struct(named(role=F.lit(role), count=count, day=day)))
+
+    candidacies = F.array(
+        candidacy("first_dx", known, "unix_date(first_dx)"),
+        candidacy("first_tx", known, "unix_date(first_tx)"),
+        candidacy("latest_claim", anyone, "-unix_date(last_visit)"),
+        candidacy("latest_tx", anyone, "-unix_date(last_tx)"),
+        candidacy("recent_treater", known & (F.col("last_tx") >= treatment_start), "-unix_date(last_tx)"),
+        candidacy("most_seen", known & (F.col("recent_visits") > 0), "-unix_date(last_visit)", "recent_visits"),
     )
     role = F.col("role")
-    order = [F.desc("weight"), "day", F.when(role == "recent_treater", F.col("npi")).desc(), F.asc_nulls_first("npi")]
-    offered = admitted.select("patient_id", "npi", "name", "visits", "last_visit", F.inline(bids))
-    ranked = top_per_key(offered.where("role IS NOT NULL"), ["patient_id", "role"], order, MOST_SEEN_SLOTS)
+    highest_treater = F.when(role == "recent_treater", F.col("npi")).desc()
+    order = [F.desc("count"), "day", highest_treater, F.asc_nulls_first("npi")]
+    offered = admitted.select("patient_id", "npi", "name", "visits", "last_visit", F.inline(candidacies))
+    ranked = top_per_key(offered.where("day IS NOT NULL"), ["patient_id", "role"], order, MOST_SEEN_SLOTS)
     return ranked.where("rank = 1 OR role = 'most_seen'").select(
         named(
             patient_id="patient_id",
@@ -68,22 +69,17 @@ def roles_by_patient(roles: DataFrame) -> DataFrame:
     return spread(roles, ["patient_id"], "role", ROLES, ["npi", "provider_name", "visits", "last_visit"])
 
 
-def _days_by_kind(care: DataFrame) -> DataFrame:
-    return care.select("patient_id", "kind", "npi", "claim_date").distinct()
-
-
-def _providers_by_kind(days: DataFrame) -> DataFrame:
-    return (
-        days.groupBy("patient_id", "kind", "npi")
-        .agg(*named(visits=F.count("npi"), first_visit=F.min("claim_date"), last_visit=F.max("claim_date")))
-        .where("visits > 0")
+def _providers_by_kind(care: DataFrame, cohort: DataFrame) -> DataFrame:
+    visits = named(
+        visits=F.count_distinct("claim_date"), first_visit=F.min("claim_date"), last_visit=F.max("claim_date")
     )
+    providers = care.where("npi IS NOT NULL").groupBy("patient_id", "kind", "npi").agg(*visits)
+    return keep_members(providers, cohort, "patient_id")
 
 
 def pick_care_team(care: DataFrame, cohort: DataFrame) -> DataFrame:
     """The most visited diagnosing and treating providers of each cohort patient."""
-    days = _days_by_kind(care)
-    providers = keep_members(_providers_by_kind(days), cohort, "patient_id")
+    providers = _providers_by_kind(care, cohort)
     team = top_per_key(providers, ["patient_id", "kind"], [F.desc("visits"), "npi"], CARE_TEAM_SLOTS, "slot")
     totals = care.groupBy("patient_id", "kind").agg(F.count_distinct("claim_date").alias("patient_visits"))
     return team.join(totals, ["patient_id", "kind"]).select(
@@ -93,7 +89,7 @@ def pick_care_team(care: DataFrame, cohort: DataFrame) -> DataFrame:
 
 def describe_first_visits(care: DataFrame, cohort: DataFrame, claims: DataFrame) -> DataFrame:
     """Each cohort patient's first diagnosing and treating provider, with all codes billed that day."""
-    providers = keep_members(_providers_by_kind(_days_by_kind(care)), cohort, "patient_id")
+    providers = _providers_by_kind(care, cohort)
     firsts = stage(first_per_key(providers, ["patient_id", "kind"], ["first_visit", "npi"]))
     day = ["patient_id", "first_visit"]
     billed = (
@@ -124,9 +120,7 @@ def count_touchpoints(roles: DataFrame, care_team: DataFrame) -> DataFrame:
         .agg(*[any_row(held).alias(name) for name, held in key_roles.items()])
         .where(" OR ".join(key_roles))
         .groupBy("npi")
-        .agg(
-            *[F.count_if(is_true(name)).alias(f"{name}_patients") for name in key_roles], F.count("*").alias("patients")
-        )
+        .agg(*[F.count_if(name).alias(f"{name}_patients") for name in key_roles], F.count("*").alias("patients"))
     )
     reasons = F.lit(CARE_TEAM_ROLES)
     precedence = F.array_position(reasons, F.concat("kind", "slot"))

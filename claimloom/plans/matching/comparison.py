@@ -84,7 +84,7 @@ class TokenSetComparison:
 
     @staticmethod
     def field_score(field: str) -> Column:
-        return 100 * similarity.token_set_similarity(field, f"other_{field}")
+        return similarity.token_set_score(field, f"other_{field}")
 
     def score(self) -> Column:
         return _weighted(self.weights, self.field_score)
@@ -94,9 +94,9 @@ class TokenSetComparison:
 
         def passes(compare_words: bool) -> Column:
             def bound(field: str) -> Column:
-                return similarity.token_set_similarity_at_most(field, f"other_{field}", compare_words)
+                return similarity.token_set_score_at_most(field, f"other_{field}", compare_words)
 
-            return _weighted(self.weights, bound) >= minimum / 100 - similarity.TOLERANCE
+            return _weighted(self.weights, bound) >= minimum - similarity.TOLERANCE
 
         return passes(compare_words=False) & passes(compare_words=True)
 

@@ -18,8 +18,8 @@ from claimloom.sources.files import read_text_csv
 
 def standardize_organizations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Clean the organisation names and addresses of the field list, the claims feed and the registry."""
-    sources = _standardized(Run(spark, input_dir), "crm", "claims", "registry")
-    return union_all(as_source(rows, source) for source, rows in zip(("crm", "claims", "registry"), sources))
+    sources = "crm", "claims", "registry"
+    return union_all(map(as_source, _standardized(Run(spark, input_dir), *sources), sources))
 
 
 def match_edit_distance(spark: SparkSession, input_dir: str, threshold: float = 0.8, top: int = 3) -> DataFrame:
@@ -92,12 +92,10 @@ def match_people(
     The people are those of `names_csv` (account_id, account_name), else the field list's without an NPI.
     """
     run = Run(spark, input_dir, output_dir)
-    stored = run.store.replace(
-        "npi_suggestions", people.suggest_npis(_sought_people(run, names_csv), run.raw["providers"], top)
-    )
-    together(
-        spark, *[partial(run.store.export, "npi_suggestions", stored, file_format) for file_format in ("csv", "json")]
-    )
+    suggestions = people.suggest_npis(_sought_people(run, names_csv), run.raw["providers"], top)
+    stored = run.store.replace("npi_suggestions", suggestions)
+    for file_format in ("csv", "json"):
+        run.store.export("npi_suggestions", stored, file_format)
     return stored
 
 

@@ -27,9 +27,8 @@ def _score_names(names: DataFrame, systems: DataFrame, minimum: float) -> DataFr
     stretch = (200 - minimum) / minimum
     length = F.col("other_clean_name_length")
     lengths = F.sequence(F.floor(length / stretch), F.ceil(length * stretch)).cast("array<string>")
-    filed = as_other(_BY_NAME.prepare(systems), "entry_id", "code").withColumn(
-        "key", F.explode(F.array_union("other_clean_name_words", lengths))
-    )
+    listed = as_other(_BY_NAME.prepare(systems), "entry_id", "code")
+    filed = listed.withColumn("key", F.explode(F.array_union("other_clean_name_words", lengths)))
 
     distinct = use_all_cores(names.select("clean_name").where("clean_name != ''").distinct())
     keys = F.array_append("clean_name_words", F.floor("clean_name_length").cast("string"))
@@ -47,9 +46,8 @@ def assign_systems(providers: DataFrame, systems: DataFrame, threshold: float, s
     # Even with a perfect address, a lower name score cannot reach the threshold.
     least_name_score = max((threshold - 100 * ADDRESS_WEIGHT) / NAME_WEIGHT, 1)
     by_name = [rounded("name_score").desc(), "entry_id"]
-    shortlisted = top_per_key(
-        _score_names(providers, systems, least_name_score), "clean_name", by_name, shortlist, "place"
-    )
+    scores = _score_names(providers, systems, least_name_score)
+    shortlisted = top_per_key(scores, "clean_name", by_name, shortlist, "place")
     shortlisted = shortlisted.where(F.col("name_score") >= least_name_score - TOLERANCE)
 
     score = NAME_WEIGHT * F.col("name_score") + ADDRESS_WEIGHT * TokenSetComparison.field_score("clean_address")

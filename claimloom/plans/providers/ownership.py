@@ -32,11 +32,8 @@ def expand_families(entities: DataFrame, accounts: DataFrame) -> DataFrame:
     pointers = known.select(
         "entity_id", "npi", "is_seed", F.explode(F.array_distinct(F.array(*PARENT_POINTERS))).alias("top_parent_id")
     )
-    members = stage(
-        lookup(pointers, heads, "top_parent_id", "inner").select(
-            "top_parent_id", "entity_id", "npi", "parent_name", "is_seed"
-        )
-    )
+    linked = lookup(pointers, heads, "top_parent_id", "inner")
+    members = stage(linked.select("top_parent_id", "entity_id", "npi", "parent_name", "is_seed"))
     return with_group_totals(members, "top_parent_id", F.count("*").alias("family_size"))
 
 
@@ -61,9 +58,7 @@ def _family_patients(members: DataFrame, billed: DataFrame) -> DataFrame:
     sizes = billed.groupBy("npi").agg(F.count("*").alias("patients"))
     billers = lookup(members.select("entity_id", "npi").distinct(), sizes, "npi", "inner")
     biggest = stage(first_per_key(billers, "entity_id", [F.desc("patients"), "npi"]))
-    others = lookup(
-        billers, biggest.select("entity_id", F.col("npi").alias("biggest")), "entity_id"
-    ).where("npi != biggest")
+    others = lookup(billers, biggest.selectExpr("entity_id", "npi AS biggest"), "entity_id").where("npi != biggest")
     seen = lookup(billed, others, "npi", "inner").select("entity_id", "patient_id", F.col("biggest").alias("npi"))
     added = drop_members(seen.distinct(), billed, ["npi", "patient_id"]).withColumn("patients", F.lit(1))
     return union_all([biggest, added]).groupBy("entity_id").agg(F.sum("patients").alias("patients"))

@@ -1,6 +1,6 @@
 """The sales alignment of ZIP codes to territories."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from claimloom.functions.aggregates import sorted_set
@@ -11,7 +11,7 @@ from claimloom.operators.joins import lookup
 ALIGNMENT_COLUMNS = ("territory_id", "territory_name", "region_id", "state")
 
 
-def _by_zip(alignment: DataFrame):
+def _by_zip(alignment: DataFrame) -> GroupedData:
     return alignment.withColumn("zip5", zip5("zipcode")).where("zip5 IS NOT NULL").groupBy("zip5")
 
 

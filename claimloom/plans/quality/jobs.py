@@ -108,4 +108,4 @@ def _with_payer_tables(run: Run) -> Run:
 def _log(run: Run, table: str, results: DataFrame, run_month: str) -> DataFrame:
     """Append a month's results. Checking a month again supersedes its results; other months stay."""
     stamped = results.withColumns({"run_month": F.lit(run_month), "checked_at": F.current_timestamp()})
-    return run.store.append(table, stamped.to(StructType.fromDDL(LOG_SCHEMA)).coalesce(1), batch=run_month)
+    return run.store.append(table, stamped.to(StructType.fromDDL(LOG_SCHEMA)), batch=run_month)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.dates import DateRange, to_date_periods
 from claimloom.operators.joins import keep_members, narrow_to
+from claimloom.operators.shaping import grid, stack
 from claimloom.operators.staging import stage, together
 from claimloom.plans.attribution import contacts
 from claimloom.plans.claims import evidence, feeds
@@ -57,7 +58,9 @@ class Run:
 
     @cached_property
     def store(self) -> TableStore:
-        return TableStore(self.spark, self._output_dir or unused_path(self.spark, "tables"))
+        folder = self._output_dir or unused_path(self.spark, "tables")
+        _log.debug("storing tables under %s", folder)
+        return TableStore(self.spark, folder)
 
     def store_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables that do not depend on each other, side by side."""
@@ -83,8 +86,11 @@ class Run:
         return self._published[name] if name in self._published else build()
 
     def report(self, subject: str, **counts: int) -> None:
-        """Tell the operator how many rows a step read, kept or dropped."""
+        """Log how many rows a step read, kept or dropped, and add that to the `load_reports` table."""
         _log.info("%s: %s", subject, ", ".join(f"{name}={count}" for name, count in counts.items()))
+        figures = {name: F.lit(count).cast("bigint") for name, count in counts.items()}
+        rows = stack(grid(self.spark, subject=[subject]), "measure", "rows", figures)
+        self.store.append("load_reports", rows.withColumn("reported_at", F.current_timestamp()))
 
     # Settings
 
