@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.columns import named
 from claimloom.operators.joins import lookup
-from claimloom.operators.staging import stage
+from claimloom.operators.staging import stage, use_all_cores
 
 _JUMPS_PER_PASS = 3
 
@@ -16,15 +16,14 @@ def ancestor_lines(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     Dangling parents end a line, and so does coming back to a node that is already on it. Each
     jump appends the whole known line of the next ancestor, so lines grow fourfold per pass.
     """
-    lines = nodes.withColumn("line", F.array(node))
+    lines = use_all_cores(nodes).withColumn("line", F.array(node))
     while True:
         further = lines.select(named(**{parent: node}, _line="line", _parent=parent))
         for _ in range(_JUMPS_PER_PASS):
             extended = F.array_union("line", F.coalesce("_line", F.array()))
             onward = F.when(~F.array_contains(extended, F.col("_parent")), F.col("_parent"))
-            lines = (
-                lookup(lines, further, parent).withColumns({"line": extended, parent: onward}).drop("_line", "_parent")
-            )
+            joined = lookup(lines, further, parent)
+            lines = joined.withColumns({"line": extended, parent: onward}).drop("_line", "_parent")
         lines = stage(lines)
         if lines.where(F.isnotnull(parent)).isEmpty():
             return lines.drop(parent)

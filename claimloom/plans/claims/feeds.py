@@ -66,8 +66,12 @@ def dated_claims(events: DataFrame) -> DataFrame:
 
 
 def claims_table(claims: DataFrame) -> DataFrame:
-    """Claims as they are stored: each once, with its diagnosis codes distinct and in order."""
-    return claims.distinct().withColumn("dx_codes", tidy_code_list("dx_codes"))
+    """Claims as they are stored: each once, with its diagnosis codes distinct and in order.
+
+    The feeds are shuffled apart, so each file holds one of them and readers of the other can skip it.
+    """
+    once = union_all(claims.where(F.col("feed") == feed).distinct() for feed in FEEDS)
+    return once.withColumn("dx_codes", tidy_code_list("dx_codes"))
 
 
 def feed_coverage(medical: DataFrame, pharmacy: DataFrame) -> DataFrame:

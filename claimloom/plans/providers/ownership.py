@@ -1,13 +1,13 @@
 """Families of organisations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.aggregates import any_row
-from claimloom.functions.columns import named
+from claimloom.functions.columns import named, or_else
 from claimloom.functions.text import blank_to_null
 from claimloom.operators.graphs import ancestor_lines
-from claimloom.operators.joins import drop_members, lookup, with_group_totals
+from claimloom.operators.joins import lookup, with_group_totals
 from claimloom.operators.ranking import first_per_key
 from claimloom.operators.shaping import stack, union_all
 from claimloom.operators.staging import stage, together
@@ -45,20 +45,38 @@ def roll_up(entities: DataFrame, medical: DataFrame) -> DataFrame:
         lambda: ancestor_lines(sites, "entity_id", "immediate_parent_id"),
         lambda: stage(medical.select(named(npi="billing_npi", patient_id="patient_id")).dropna().distinct()),
     )
-    members = lines.select("npi", F.posexplode("line").alias("distance", "entity_id"))
-    shape = members.groupBy("entity_id").agg(*named(descendants=F.count("*") - 1, depth=F.max("distance")))
-    return shape.join(_family_patients(members, billed), "entity_id", "left").fillna(0, ["patients"])
+    members = lines.select("npi", F.col("entity_id").alias("member"), F.posexplode("line").alias("links", "entity_id"))
+    farthest = F.max(F.struct("links", "member"))
+    shape = named(descendants=F.count("*") - 1, depth=farthest["links"], chain=farthest["member"])
+    families = stage(members.groupBy("entity_id").agg(*shape))
+    arrivals = _arrivals(lookup(members, families, "entity_id"), billed)
+    so_far = F.sum("patients").over(Window.partitionBy("chain").orderBy("depth"))
+    return families.join(arrivals, ["chain", "depth"], "left").select(
+        "entity_id", "descendants", "depth", or_else(so_far, 0).alias("patients")
+    )
 
 
-def _family_patients(members: DataFrame, billed: DataFrame) -> DataFrame:
-    """A family's patients are those of its biggest biller, which are known, plus any that others add.
+def _arrivals(members: DataFrame, billed: DataFrame) -> DataFrame:
+    """Per `chain` and `depth`, the patients who count there but for no organisation lower in the chain.
 
-    So the patients of a very large biller are never copied to each of its ancestors.
+    A chain is the organisations with the same farthest member; each owns those of lesser depth. So a
+    patient is placed once per chain, not once per ancestor. The chain's biggest biller enters with
+    its known count, which spares copying the patients of a very large one at all.
     """
     sizes = billed.groupBy("npi").agg(F.count("*").alias("patients"))
-    billers = lookup(members.select("entity_id", "npi").distinct(), sizes, "npi", "inner")
-    biggest = stage(first_per_key(billers, "entity_id", [F.desc("patients"), "npi"]))
-    others = lookup(billers, biggest.selectExpr("entity_id", "npi AS biggest"), "entity_id").where("npi != biggest")
-    seen = lookup(billed, others, "npi", "inner").select("entity_id", "patient_id", F.col("biggest").alias("npi"))
-    added = drop_members(seen.distinct(), billed, ["npi", "patient_id"]).withColumn("patients", F.lit(1))
-    return union_all([biggest, added]).groupBy("entity_id").agg(F.sum("patients").alias("patients"))
+    billers = stage(lookup(members.groupBy("chain", "npi").agg(F.min("depth").alias("depth")), sizes, "npi", "inner"))
+    biggest = first_per_key(billers, "chain", [F.desc("patients"), "npi"])
+    others = lookup(billers, biggest.selectExpr("chain", "npi AS big_npi", "depth AS big_depth"), "chain")
+    seen = (
+        lookup(billed, others.where("npi != big_npi"), "npi", "inner")
+        .groupBy("chain", "patient_id", "big_depth", F.col("big_npi").alias("npi"))
+        .agg(F.min("depth").alias("depth"))
+    )
+    overlaps = (
+        lookup(seen, billed.withColumn("shared", F.lit(True)), ["npi", "patient_id"])
+        .groupBy("chain", "depth", "big_depth")
+        .agg(*named(patients=F.count("*"), shared=F.count("shared")))
+    )
+    counted_twice = overlaps.selectExpr("chain", "greatest(depth, big_depth) AS depth", "-shared AS patients")
+    postings = union_all([biggest, overlaps, counted_twice])
+    return postings.groupBy("chain", "depth").agg(F.sum("patients").alias("patients"))

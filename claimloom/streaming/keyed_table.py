@@ -39,8 +39,12 @@ class KeyedTable:
         return self._latest(self._history()).drop("_batch")
 
     def before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
-        """The rows of the wanted keys as a batch found them, even if it has been attempted since."""
-        earlier = self._history().where(F.col("_batch") < batch_id)
+        """The rows of the wanted keys as a batch found them, even if it has been attempted since.
+
+        If the first key grows with time, its lowest wanted value lets the scan skip older files.
+        """
+        recent = F.col(self._keys[0]) >= wanted.agg(F.min(self._keys[0])).scalar()
+        earlier = self._history().where((F.col("_batch") < batch_id) & recent)
         return self._latest(keep_members(earlier, wanted.select(*self._keys).distinct(), self._keys)).drop("_batch")
 
     def _history(self) -> DataFrame:

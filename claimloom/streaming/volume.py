@@ -12,7 +12,7 @@ from claimloom.plans.commercial.kpis import FIRST_WEEKDAY
 from claimloom.sources.store import TableStore
 from claimloom.streaming.keyed_table import KeyedTable
 
-WEEK = ["account_id", "week_start"]
+WEEK = ["week_start", "account_id"]
 _INVOICE_FIELDS = ("account_id", "event_date", "quantity", "ingestion_date")
 _INVOICE = "account_id BIGINT, event_date DATE, quantity BIGINT, ingestion_date DATE"
 
@@ -55,7 +55,7 @@ class WeeklyVolume:
 
     def read(self) -> DataFrame:
         """The weeks that still have an invoice."""
-        return self.weeks.read().where("invoices > 0")
+        return self.weeks.read().where("invoices > 0").select("account_id", "week_start", "invoices", "units")
 
 
 def _posting(prefix: str, sign: int) -> Column:

@@ -9,7 +9,7 @@ from claimloom.plans.statements import statement
 from claimloom.plans.surveys import jobs as surveys
 from tests import oracle
 from tests.brute_force import misspell
-from tests.builders import as_dict, clinician, code_lists, rows_of
+from tests.builders import as_dict, clinician, code_lists, rows_of, service
 
 DOCUMENT = '{"basic": {"first_name": "Ana\\u00e9\\n"}, "n": [1, -2.5e3, true, null], "addresses": [{"city": "X"}, {}]}'
 
@@ -66,6 +66,26 @@ def test_the_first_parent_with_an_npi_wins_and_orphans_can_stand_for_themselves(
         assert as_dict(parents, "entity_id", "parent_npi") == {"A": "3", "B": None, "C": own}
 
 
+def test_patients_roll_up_through_deep_chains_loops_and_shared_npis(spark, tables):
+    random = Random(8)
+    parents = {site: site - 1 for site in range(120)} | {site: 120 + (site + 1) % 10 for site in range(120, 130)}
+    parents |= {site: random.randrange(100, site) for site in range(130, 300)}
+    entities = [
+        {
+            "entity_id": str(site),
+            "entity_type": "HCO",
+            "npi": str(site % 3 and site),
+            "immediate_parent_id": str(parent),
+        }
+        for site, parent in parents.items()
+    ]
+    billers = [str(number % 3 and random.randrange(300)) for number in range(1500)]
+    medical = [service(random.randrange(700), None, billing_npi=npi) for npi in billers]
+    folder = tables(registry_entities=entities, medical_events=medical)
+    expected = oracle.query(statement("org_hierarchy_rollup"), folder)
+    oracle.assert_same_table(providers.org_hierarchy_rollup(spark, folder), expected)
+
+
 def test_rosters_are_stored_under_their_run_id_with_coverage(spark, tables, store):
     entities = [{"entity_id": f"V{n}", "entity_type": "HCP", "npi": str(n), "specialty_code": "G"} for n in (1, 2)]
     folder = tables(
