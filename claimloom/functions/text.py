@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.columns import ColumnLike, as_column
 
 BLANKS = ("", "-")
+WORDED_BLANKS = (*BLANKS, "null", "n/a")
 
 # Accented Latin letters all lie below the Greek Extended block.
 _LATIN_CODE_POINTS = range(0x80, 0x1F00)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.aggregates import total, total_if
 from claimloom.functions.columns import named
+from claimloom.operators.joins import lookup
 from claimloom.operators.shaping import grid
 
 RESULT_SCHEMA = "category STRING, check_name STRING, status STRING, failed BIGINT, checked BIGINT"
@@ -65,6 +66,12 @@ def check_unique(rows: DataFrame, keys: Sequence[str], check: Check, blame: str
     return run_checks(rows.groupBy(*keys).count(), check.result(failed, total("count")))
 
 
+def repeated_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose (non-null) key occurs more than once, with the number of `copies`."""
+    repeated = rows.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
+    return lookup(rows, repeated, keys, "inner")
+
+
 def check_columns(rows: DataFrame, expected: Sequence[str], missing: Check, extra: Check) -> DataFrame:
     """Count the expected columns that the table lacks, and the columns that it should not have."""
     wanted, present = set(expected), set(rows.columns)

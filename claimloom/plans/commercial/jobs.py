@@ -7,7 +7,6 @@ from claimloom.operators.shaping import union_all
 from claimloom.operators.staging import stage
 from claimloom.plans.commercial import channel, kpis, web
 from claimloom.plans.patients.comorbidities import rate_severity
-from claimloom.plans.providers.territories import territory_ids
 from claimloom.plans.run import INSURANCE_DETAILS, THERAPY_DETAILS, Run
 from claimloom.study import DEFAULT_STUDY, Study
 
@@ -67,16 +66,14 @@ def launch_kpis(
     run = Run(spark, input_dir, output_dir, study).share_evidence()
     sightings = union_all([_patient_sightings(run), kpis.prescriber_sightings(run.evidence, run.directory)])
     daily = run.store_all({"daily_sightings": sightings, "daily_volume": channel.daily_volume(run.channel_records)})
-    figures = kpis.period_figures(
-        daily["daily_sightings"], daily["daily_volume"], territory_ids(run.territories), run.periods
-    )
+    figures = kpis.period_figures(daily["daily_sightings"], daily["daily_volume"], run.territory_ids, run.periods)
     return run.store.replace("launch_kpis", figures)
 
 
 def launch_demand(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Add hospital shipments and pharmacy dispenses into demand per territory and to-date period."""
     run = Run(spark, input_dir, study=study)
-    return kpis.period_demand(run.channel_records, territory_ids(run.territories), run.periods)
+    return kpis.period_demand(run.channel_records, run.territory_ids, run.periods)
 
 
 def launch_patient_splits(
@@ -85,13 +82,10 @@ def launch_patient_splits(
     """Replace the split of new-drug patients by insurance, age and severity per territory and period."""
     run = Run(spark, input_dir, output_dir, study).share_evidence(*INSURANCE_DETAILS)
     on_drug = stage(kpis.last_new_drug_claims(run.evidence, run.periods))
-    severities = rate_severity(
-        keep_members(run.claims, on_drug, "patient_id"), run.lists.codes("severity"), run.windows.long
-    )
+    claims = keep_members(run.claims, on_drug, "patient_id")
+    severities = rate_severity(claims, run.lists.codes("severity"), run.windows.long)
     patients = attach(run.insured_patients.join(on_drug, "patient_id"), "patient_id", severities)
-    return run.store.replace(
-        "launch_patient_splits", kpis.split_patients(patients, territory_ids(run.territories), run.periods)
-    )
+    return run.store.replace("launch_patient_splits", kpis.split_patients(patients, run.territory_ids, run.periods))
 
 
 def trend_series(
@@ -99,9 +93,8 @@ def trend_series(
 ) -> DataFrame:
     """Replace the gap-free series of monthly treatment starts and weekly units per territory."""
     run = Run(spark, input_dir, output_dir, study).share_evidence(*THERAPY_DETAILS, "place")
-    patients = stage(
-        attach(run.patients, "patient_id", run.milestones).select("territory_id", "age", "first_tx_date", "switch_date")
-    )
+    dated = attach(run.patients, "patient_id", run.milestones)
+    patients = stage(dated.select("territory_id", "age", "first_tx_date", "switch_date"))
     series = kpis.trends(patients, channel.daily_volume(run.channel_records), study.treatment_start, study.report_date)
     return run.store.replace("trend_series", series)
 
@@ -113,11 +106,10 @@ def territory_overview(
     run = Run(spark, input_dir, output_dir, study)
     records = stage(run.channel_records)
     sightings = union_all([kpis.channel_sightings(records), kpis.prescriber_sightings(run.evidence, run.directory)])
-    wide = kpis.overview(sightings, records, channel.daily_volume(records), territory_ids(run.territories))
+    wide = kpis.overview(sightings, records, channel.daily_volume(records), run.territory_ids)
     stored = run.store.replace("territory_overview", wide)
-    run.store.append(
-        "territory_kpi_history", kpis.overview_rows(stored, study.report_date), batch=str(study.report_date)
-    )
+    history = kpis.overview_rows(stored, study.report_date)
+    run.store.append("territory_kpi_history", history, batch=str(study.report_date))
     return stored
 
 

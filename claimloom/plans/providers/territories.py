@@ -29,10 +29,6 @@ def zip_territories(alignment: DataFrame) -> DataFrame:
     return _by_zip(alignment.where("territory_id IS NOT NULL")).agg(F.min("territory_id").alias("territory_id"))
 
 
-def territory_ids(territories: DataFrame) -> DataFrame:
-    return territories.select("territory_id").distinct()
-
-
 def with_territory(rows: DataFrame, zip_code: Column, territories: DataFrame) -> DataFrame:
     """Add the `territory_id` of a five-digit ZIP; null if it has none."""
     return lookup(rows.withColumn("zip5", zip_code), territories, "zip5").drop("zip5")

@@ -77,6 +77,11 @@ def reference_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     return suites.find_reference_conflicts(run.raw["zip_territory"], run.raw["crm_accounts"])
 
 
+def repeated_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the field accounts that share an NPI, for a steward to merge."""
+    return suites.find_repeated_accounts(Run(spark, input_dir).raw["crm_accounts"])
+
+
 def log_patient_checks(run: Run, run_month: str) -> DataFrame:
     """Log the checks of the stored patient master, refresh the summary of all months, and return this month's."""
     results = suites.check_patient_master(run.store.read("patient_360"), run.study.report_date)

@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.aggregates import max_if, total, total_if
-from claimloom.functions.text import blank_to_null, comparable, zip5
+from claimloom.functions.text import WORDED_BLANKS, blank_to_null, comparable, zip5
 from claimloom.operators.checks import (
     WARN,
     Check,
     check_columns,
     check_unique,
     conflicting_values,
+    repeated_rows,
     row_count,
     run_checks,
 )
@@ -148,6 +149,12 @@ def check_plan_scorecard(plans: DataFrame) -> DataFrame:
     return in_one_pass.unionByName(check_unique(plans, ["plan_id"], Check(STRUCTURE, "DUPLICATE_GRAIN")))
 
 
+def find_repeated_accounts(accounts: DataFrame) -> DataFrame:
+    """The accounts that share their NPI with another one; placeholders are no NPIs."""
+    npi = blank_to_null(comparable("npi"), WORDED_BLANKS).alias("npi")
+    return repeated_rows(accounts.select(npi, "account_id", "account_type", "account_name", "hco_npi"), ["npi"])
+
+
 def find_reference_conflicts(alignment: DataFrame, accounts: DataFrame) -> DataFrame:
     """Keys of the sales alignment and the field list that lead to more than one value."""
 

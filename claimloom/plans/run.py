@@ -159,6 +159,10 @@ class Run:
     def territories(self) -> DataFrame:
         return territories.zip_territories(self.raw["zip_territory"])
 
+    @cached_property
+    def territory_ids(self) -> DataFrame:
+        return self.territories.select("territory_id").distinct()
+
     @cached_property
     def clinicians(self) -> DataFrame:
         denied, allowed = self.lists.codes("denied_specialty"), self.lists.codes("allowed_specialty")
