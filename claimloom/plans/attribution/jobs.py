@@ -22,7 +22,7 @@ def primary_provider(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Store the one provider, organisation and territory that each cohort patient counts for."""
-    run = Run(spark, input_dir, output_dir, study).share_evidence()
+    run = Run(spark, input_dir, output_dir, study).share_attribution_inputs()
     return run.store.replace("primary_provider", run.attribution)
 
 
@@ -107,7 +107,7 @@ def provider_targeting(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Store the field team's target list: providers with attributed patients, and all opinion leaders."""
-    run = Run(spark, input_dir, output_dir, study).share_evidence()
+    run = Run(spark, input_dir, output_dir, study).share_attribution_inputs()
     injected = other_injections(run.claims, study)
     targets = reach.build_target_list(run.care, run.windows.short, injected, run.directory, run.raw["crm_accounts"])
     return run.store.replace("provider_targeting", targets)

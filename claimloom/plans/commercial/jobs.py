@@ -28,7 +28,7 @@ def channel_records(
 
 def channel_patients(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Count new-drug patients per day and territory as claims, dispenses, the hub and the field see them."""
-    run = Run(spark, input_dir, study=study).share_evidence()
+    run = Run(spark, input_dir, study=study).share_attribution_inputs()
     return kpis.daily_patients(_patient_sightings(run), run.channel_records)
 
 
@@ -63,7 +63,7 @@ def launch_kpis(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Store the daily launch facts, then replace the to-date figures per territory and metric."""
-    run = Run(spark, input_dir, output_dir, study).share_evidence()
+    run = Run(spark, input_dir, output_dir, study).share_attribution_inputs()
     sightings = union_all([_patient_sightings(run), kpis.prescriber_sightings(run.evidence, run.directory)])
     daily = run.store_all({"daily_sightings": sightings, "daily_volume": channel.daily_volume(run.channel_records)})
     figures = kpis.period_figures(daily["daily_sightings"], daily["daily_volume"], run.territory_ids, run.periods)
@@ -80,7 +80,7 @@ def launch_patient_splits(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Replace the split of new-drug patients by insurance, age and severity per territory and period."""
-    run = Run(spark, input_dir, output_dir, study).share_evidence(*INSURANCE_DETAILS)
+    run = Run(spark, input_dir, output_dir, study).share_attribution_inputs(*INSURANCE_DETAILS)
     on_drug = stage(kpis.last_new_drug_claims(run.evidence, run.periods))
     claims = keep_members(run.claims, on_drug, "patient_id")
     severities = rate_severity(claims, run.lists.codes("severity"), run.windows.long)
@@ -92,7 +92,7 @@ def trend_series(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Replace the gap-free series of monthly treatment starts and weekly units per territory."""
-    run = Run(spark, input_dir, output_dir, study).share_evidence(*THERAPY_DETAILS, "place")
+    run = Run(spark, input_dir, output_dir, study).share_attribution_inputs(*THERAPY_DETAILS, "place")
     dated = attach(run.patients, "patient_id", run.milestones)
     patients = stage(dated.select("territory_id", "age", "first_tx_date", "switch_date"))
     series = kpis.trends(patients, channel.daily_volume(run.channel_records), study.treatment_start, study.report_date)

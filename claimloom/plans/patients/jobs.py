@@ -49,7 +49,7 @@ def patient_timeline(spark: SparkSession, input_dir: str, study: Study = DEFAULT
 
 def territory_patients(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Count cohort patients per territory and primary specialty, with how recently they were seen."""
-    run = Run(spark, input_dir, study=study).share_evidence("place")
+    run = Run(spark, input_dir, study=study).share_attribution_inputs("place")
     return master.summarise_territories(run.attribution, run.milestones, study.launch_date)
 
 
@@ -64,7 +64,7 @@ def patient_360_new_drug(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Replace the companion of the master table in which the new drug is the treatment."""
-    run = Run(spark, input_dir, output_dir, study).share_evidence(*THERAPY_DETAILS)
+    run = Run(spark, input_dir, output_dir, study).share_attribution_inputs(*THERAPY_DETAILS)
     return run.store.replace(
         "patient_360_new_drug", journey.new_drug_patients(run.evidence, run.windows, run.directory)
     )
@@ -74,7 +74,7 @@ def account_scorecard(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Store one scorecard for providers and one for organisations: patients, therapy and orders."""
-    run = Run(spark, input_dir, output_dir, study).share_evidence(*THERAPY_DETAILS)
+    run = Run(spark, input_dir, output_dir, study).share_attribution_inputs(*THERAPY_DETAILS)
     dispensed = channel.link_dispenses(run.raw["channel_feed"], run.raw["pharmacy_events"], study.new_drug_ndc)
     scores = master.score_accounts(run.patients, dispensed, run.channel_versions, run.raw["crm_accounts"])
     return run.store_split("account_scorecard", scores, "level", {"HCP": "hcp_scorecard", "HCO": "hco_scorecard"})
@@ -82,7 +82,7 @@ def account_scorecard(
 
 def store_patient_master(run: Run) -> DataFrame:
     """Store the master table; the rest of the run takes its patients from it."""
-    run.share_evidence(*INSURANCE_DETAILS, "place").share_cohort()
+    run.share_attribution_inputs(*INSURANCE_DETAILS, "place").share_cohort()
     claims = run.cohort_claims
     table = master.assemble_master(run.patients, run.milestones, _comorbidities(run, claims), _payers(run, claims))
     run.patients = run.insured_patients = run.store.replace("patient_360", table)

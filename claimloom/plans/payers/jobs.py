@@ -81,7 +81,7 @@ def adjudication_rates(spark: SparkSession, input_dir: str, study: Study = DEFAU
 
 def payer_provider_universe(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Count all providers and billing organisations that touch each payer's patients, primary or not."""
-    run = Run(spark, input_dir, study=study).share_evidence(*INSURANCE_DETAILS, "org_npi")
+    run = Run(spark, input_dir, study=study).share_attribution_inputs(*INSURANCE_DETAILS, "org_npi")
     return spine.count_universe(_spine(run), run.care)
 
 
@@ -151,5 +151,5 @@ def _lives(run: Run) -> DataFrame:
 
 
 def _spine(run: Run) -> DataFrame:
-    run.share_evidence(*INSURANCE_DETAILS)
+    run.share_attribution_inputs(*INSURANCE_DETAILS)
     return spine.build_spine(run.insured_patients, run.care, run.plan_payers, run.cutoff)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators.staging import staged, together
 from claimloom.plans.attribution.contacts import pick_primary
-from claimloom.plans.providers import accounts, directory, mastering, ownership, public_records, registry, territories
+from claimloom.plans.providers import accounts, mastering, ownership, public_records, registry, territories
 from claimloom.plans.run import Run
 from claimloom.plans.surveys.responses import current_answers, reconcile_counts
 from claimloom.study import DEFAULT_STUDY, Study
@@ -20,8 +20,7 @@ def territory_map(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def provider_directory(spark: SparkSession, input_dir: str) -> DataFrame:
     """Classify each individual provider by specialty, eligibility for attribution and territory."""
-    run = Run(spark, input_dir)
-    return directory.place_clinicians(run.clinicians, run.raw["providers"], run.territories)
+    return Run(spark, input_dir).build_directory()
 
 
 def organization_master(spark: SparkSession, input_dir: str, self_as_parent: bool = False) -> DataFrame:

@@ -53,6 +53,7 @@ class Run:
         self._output_dir = output_dir
         self._earlier = TableStore(spark, input_dir)
         self._published: dict[str, DataFrame] = {}
+        self._directory_is_shared = False
 
     # Outputs
 
@@ -168,10 +169,22 @@ class Run:
         denied, allowed = self.lists.codes("denied_specialty"), self.lists.codes("allowed_specialty")
         return directory.classify_clinicians(self.raw["providers"], denied, allowed)
 
+    def build_directory(self) -> DataFrame:
+        return directory.place_clinicians(self.clinicians, self.raw["providers"], self.territories)
+
     @cached_property
     def directory(self) -> DataFrame:
-        placed = directory.place_clinicians(self.clinicians, self.raw["providers"], self.territories)
-        return self.raw.broadcast_if_small(placed, "providers")
+        return self.raw.broadcast_if_small(self.build_directory(), "providers")
+
+    def share_attribution_inputs(self, *details: str) -> "Run":
+        """`share_evidence`, and meanwhile stage the directory, which attribution also reads more than once."""
+        if not self._directory_is_shared:
+            shared, _ = together(
+                self.spark, lambda: stage(self.build_directory()), lambda: self.share_evidence(*details)
+            )
+            self.directory = self.clinicians = shared
+            self._directory_is_shared = True
+        return self
 
     @cached_property
     def registry_organizations(self) -> DataFrame:

@@ -20,7 +20,7 @@ class RawTables:
     def __getitem__(self, name: str) -> DataFrame:
         """The table's files are listed once, so every step of a run sees the same delivery."""
         if name not in self._tables:
-            self._tables[name] = self._spark.read.schema(RAW_SCHEMAS[name]).parquet(self._path(name))
+            self._tables.setdefault(name, self._spark.read.schema(RAW_SCHEMAS[name]).parquet(self._path(name)))
         return self._tables[name]
 
     def broadcast_if_small(self, dimension: DataFrame, source: str) -> DataFrame:
