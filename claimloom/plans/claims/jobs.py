@@ -11,9 +11,11 @@ from claimloom.plans.run import Run
 from claimloom.study import DEFAULT_STUDY, Study
 
 
-def unify_claims(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def unify_claims(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Load both feeds into one stored table of dated claims, each once, with normalised codes."""
-    return store_claims(Run(spark, input_dir, output_dir)).drop(*feeds.FEED_DETAILS)
+    return store_claims(Run(spark, input_dir, output_dir, study)).drop(*feeds.FEED_DETAILS)
 
 
 def data_cutoff(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

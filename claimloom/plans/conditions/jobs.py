@@ -76,10 +76,11 @@ def unmapped_codes(spark: SparkSession, input_dir: str, study: Study = DEFAULT_S
 def comorbidity_prevalence(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Store the index cohort's confirmed conditions and report their prevalence per age band."""
+    """Store the index cohort's confirmed conditions and their prevalence per age band."""
     run = Run(spark, input_dir, output_dir, study)
     cohort, evidence = _index_cohort_evidence(run)
-    return ages.prevalence_by_age(run.store.replace("cohort_conditions", evidence), cohort)
+    stored = run.store.replace("cohort_conditions", evidence)
+    return run.store.replace("comorbidity_prevalence", ages.prevalence_by_age(stored, cohort))
 
 
 def onset_age_stats(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -116,7 +117,8 @@ def cluster_count_sweep(
     models = kmeans.fit(matrix, CONDITIONS, counts)
     assigned = kmeans.assign(matrix, CONDITIONS, models)
     run.store.replace("patient_clusters_by_k", assigned.select("k", "patient_id", "cluster", "distance"))
-    return kmeans.evaluate(models, counts).withColumnRenamed("rows", "patients")
+    scores = kmeans.evaluate(models, counts).withColumnRenamed("rows", "patients")
+    return run.store.replace("cluster_count_sweep", scores)
 
 
 def _clustered(run: Run, clusters: int) -> DataFrame:

@@ -16,7 +16,7 @@ def survey_responses(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def survey_sections(spark: SparkSession, input_dir: str) -> DataFrame:
     """Put each respondent's questions under the heading above them and renumber them."""
-    return layout.assign_sections(_answers(Run(spark, input_dir))).drop("survey_name")
+    return layout.assign_sections(_answers(Run(spark, input_dir))).drop("survey_name", "question_order")
 
 
 def survey_matrix(

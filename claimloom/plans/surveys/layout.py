@@ -35,7 +35,16 @@ def assign_sections(answers: DataFrame) -> DataFrame:
             }
         )
         .where("NOT heading")
-        .select(*RESPONDENT, "survey_name", "question_id", "position", "section", "question_text", "answer")
+        .select(
+            *RESPONDENT,
+            "survey_name",
+            "question_id",
+            "question_order",
+            "position",
+            "section",
+            "question_text",
+            "answer",
+        )
     )
 
 
@@ -52,14 +61,15 @@ def answer_sheets(sections: DataFrame, width: int = SHEET_WIDTH) -> DataFrame:
         *respondents.columns, *named(sheet=f"(number - 1) DIV {width} + 1", seat=f"(number - 1) % {width} + 1")
     )
     header = seats.withColumns(
-        {"question_id": F.lit(HEADER_QUESTION), "position": F.lit(0), "answer": F.concat_ws(":", *RESPONDENT)}
+        {"question_id": F.lit(HEADER_QUESTION), "is_header": F.lit(True), "answer": F.concat_ws(":", *RESPONDENT)}
     )
+    wording = {name: F.mode(name, deterministic=True) for name in ("question_order", "section", "question_text")}
+    answers = {f"respondent_{seat:02d}": max_if("answer", f"seat = {seat}") for seat in range(1, width + 1)}
+    top_down = [F.desc_nulls_last("is_header"), F.asc_nulls_last("question_order"), "question_id"]
     return (
         union_all([header, sections.join(seats, respondents.columns)])
-        .groupBy(*SHEET, (F.col("position") == 0).alias("is_header"), "question_id")
-        .agg(
-            *[F.mode(name, deterministic=True).alias(name) for name in ("position", "section", "question_text")],
-            *[max_if("answer", f"seat = {seat}").alias(f"respondent_{seat:02d}") for seat in range(1, width + 1)],
-        )
-        .drop("is_header")
+        .groupBy(*SHEET, "is_header", "question_id")
+        .agg(*named(**wording, **answers))
+        .withColumn("position", F.row_number().over(Window.partitionBy(*SHEET).orderBy(*top_down)) - 1)
+        .select(*SHEET, "position", "question_id", "section", "question_text", *answers)
     )

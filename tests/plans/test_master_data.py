@@ -9,7 +9,7 @@ from claimloom.plans.statements import statement
 from claimloom.plans.surveys import jobs as surveys
 from tests import oracle
 from tests.brute_force import misspell
-from tests.builders import as_dict, clinician, code_lists, rows_of, service
+from tests.builders import as_dict, clinician, code_lists, moment, rows_of, service
 
 DOCUMENT = '{"basic": {"first_name": "Ana\\u00e9\\n"}, "n": [1, -2.5e3, true, null], "addresses": [{"city": "X"}, {}]}'
 
@@ -112,3 +112,19 @@ def test_survey_sheets_can_be_read_back_into_every_answer(spark, input_dir, stor
     assert cells == {key: answer for key, answer in answers.items() if answer is not None}
     assert sorted(name for names in headers.values() for name in names if name) == sorted({name for name, _ in answers})
     assert store.exists("survey_matrix.csv")
+
+
+def test_a_sheet_keeps_the_question_order_when_respondents_skip_questions(spark, tables):
+    version = {"target_id": "T", "modified_at": moment("2026-01-01T08:00")}
+    order = {"Z": 1, "M": 2, "A": 3}
+    accounts = [
+        {
+            "account_id": account,
+            "account_type": "HCP",
+            "survey_targets": [version],
+            "survey_answers": [version | {"question_id": name, "question_order": order[name]} for name in answered],
+        }
+        for account, answered in enumerate(["ZMA", "A", "A"])
+    ]
+    sheet = surveys.survey_matrix(spark, tables(crm_accounts=accounts))
+    assert rows_of(sheet, "position", "question_id") == [(0, "RESPONDENT"), (1, "Z"), (2, "M"), (3, "A")]
