@@ -17,11 +17,14 @@ from claimloom.sources.filesystem import ScratchFolder
 
 Result = TypeVar("Result")
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows now and return them as a table that lasts until the application ends."""
     folder = ScratchFolder(rows.sparkSession)
-    written = folder.hold(rows)
+    with releasing_shuffles(rows.sparkSession):
+        written = folder.hold(rows)
     folder.remove_on_exit()
     return written
 
@@ -31,15 +34,33 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `stage`, but the table is removed when the block is left."""
     folder = ScratchFolder(rows.sparkSession)
     try:
-        yield folder.hold(rows)
+        with releasing_shuffles(rows.sparkSession):
+            written = folder.hold(rows)
+        yield written
     finally:
         folder.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of the writes in this block when each ends, unless the session says otherwise.
+
+    Nothing reads them once the result is stored. Left to garbage collection, they would add up over a job's steps.
+    """
+    undecided = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    if undecided:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if undecided:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def task_count(spark: SparkSession) -> int:
-    """The session's shuffle partitions, held between one and four tasks per core."""
+    """The session's shuffle partitions, or four per core if it sets none; never fewer than one per core."""
     cores = spark.sparkContext.defaultParallelism
-    return min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores), 4 * cores)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", None) or 4 * cores), cores)
 
 
 def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:

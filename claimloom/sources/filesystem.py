@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,23 @@ def unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/claimloom-{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared folder, as a full URI. It lasts until the application ends."""
+    system, path = _resolve(spark, unused_path(spark, purpose))
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return system.makeQualified(path).toString()
+
+
+def scratch_file(spark: SparkSession, content: bytes, suffix: str) -> str:
+    """A new file in the shared folder, as a full URI. It lasts until the application ends."""
+    system, path = _resolve(spark, unused_path(spark, "file") + suffix)
+    with closing(system.create(path, False)) as stream:
+        stream.write(content)
+    system.deleteOnExit(path)
+    return system.makeQualified(path).toUri().toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     system, path = _resolve(spark, folder)
@@ -44,7 +62,7 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
 
 
 class ScratchFolder:
-    """A new folder for one intermediate table. It is the only thing the library ever deletes."""
+    """A new folder for one intermediate table. The library deletes nothing but its own scratch space."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
