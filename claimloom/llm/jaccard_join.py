@@ -4,8 +4,8 @@ Pivots cut the sets into Voronoi regions. A set is at *home* in the region of it
 the regions whose window it lies in, which by the triangle inequality are the only others where it can have a link.
 Regions are cut again by Spark until they fit a task, and further inside the task (`pivot_join`).
 
-Pivots cannot tell unrelated documents apart, because these are all at distance 1 from each other and so lie in
-every window. The first regions therefore come from rare shingles (`shingles`), which lose no link either.
+A few random pivots cannot tell unrelated documents apart, because these are all at distance 1 from each other.
+So the first pivots are many, and each set finds those that matter to it through its rare shingles (`shingles`).
 """
 
 from collections.abc import Iterator
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.columns import named, or_else
 from claimloom.llm.links import FOUND_SCHEMA, classes
-from claimloom.llm.pivot_join import MAX_WORK_LEFT, PIVOTS, WINDOW_SLACK, join_tile
-from claimloom.llm.shingles import Threshold, linkable, neighbourhoods, shingle_sets
+from claimloom.llm.pivot_join import MAX_WORK_LEFT, PIVOTS, in_window, join_tile, outer_distance
+from claimloom.llm.shingles import Threshold, first_pivots, linkable, shingle_sets
 from claimloom.llm.tasks import Columns, long_id, map_groups
 from claimloom.operators.joins import drop_members, keep_members, lookup
 from claimloom.operators.ranking import first_per_key, top_per_key
@@ -55,8 +55,7 @@ def jaccard_join(
     threshold = Threshold(Fraction(similarity).limit_denominator(1_000_000))
     rows, nodes, suspects = _screen(documents, width, threshold)
     with staged(_whole_sets(documents, suspects, width)) as sets:
-        with staged(sets.join(neighbourhoods(sets, threshold), "node")) as members:
-            found = _join_regions(members, threshold, count_links, block_shingles)
+        found = join_regions(sets.join(first_pivots(sets, threshold), "node"), threshold, count_links, block_shingles)
     linked = lookup(rows, classes(nodes, found), "digest")
     results = named(n_shingles="size", component_id=F.coalesce("component_id", "doc_id"))
     return linked.select("doc_id", *results, *(named(n_links=or_else("n_links", 0)) if count_links else []))
@@ -93,29 +92,28 @@ def _whole_sets(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame
     return sets.join(nodes.select("digest", "node", "copies"), "digest").select("node", "copies", "shingles")
 
 
-def _join_regions(members: DataFrame, threshold: Threshold, count_links: bool, block_shingles: int) -> DataFrame:
-    """All links among (region, node, copies, shingles, centrality), as staged rows of `FOUND_SCHEMA`."""
+def join_regions(sets: DataFrame, threshold: Threshold, count_links: bool, block_shingles: int) -> DataFrame:
+    """The links among those of (node, copies, shingles, pivots) that share a pivot, as staged `FOUND_SCHEMA` rows."""
+    earlier = F.expr("filter(pivots, other -> other < region)" if count_links else "slice(pivots, 1, 0)")
+    members = sets.withColumn("region", F.explode("pivots")).withColumn("earlier", earlier).drop("pivots")
+    members = members.withColumn("home", F.lit(True)) if count_links else _settle_around_pivots(members, threshold)
     with ExitStack() as scratch:
-        found = []
-        if count_links:
-            members = members.withColumn("home", F.lit(True))
-        else:
-            members = scratch.enter_context(staged(_settle_around_centres(members, threshold)))
-            found.append(members.where("NOT home").select("node", "root", F.lit(0).cast("long").alias("links")))
-        members = members.select("region", "home", "node", "copies", "shingles")
-        regions = union_all(list(_final_regions(members, threshold, block_shingles, scratch)))
-        return stage(union_all([*found, _join_tiles(regions, threshold)]))
+        members = scratch.enter_context(staged(members))
+        settled = members.where("NOT home").select("node", *named(root="region", links="0L"))
+        unsettled = members.where("home OR node != region")
+        regions = union_all(list(_final_regions(unsettled, threshold, block_shingles, scratch)))
+        return stage(settled.unionByName(_join_tiles(regions, threshold)))
 
 
-def _settle_around_centres(members: DataFrame, threshold: Threshold) -> DataFrame:
-    """Take each region's most central set as its first pivot, the `root`. The sets that link with it become guests.
+def _settle_around_pivots(members: DataFrame, threshold: Threshold) -> DataFrame:
+    """Make guests of the sets that link with their region's pivot.
 
-    They are in one class already, so they need only be compared with the sets that are left at home.
+    They are in one class already, so they need only be compared with the sets that are left at `home`.
     """
-    centres = first_per_key(members, "region", [F.desc("centrality"), "node"])
-    joined = lookup(members, centres.select("region", *named(root="node", pivot="shingles")), "region")
-    sizes = [F.size(shingles).cast("long") for shingles in (F.array_intersect("shingles", "pivot"), "shingles", "pivot")]
-    return joined.withColumn("home", ~threshold.is_met(*sizes)).drop("pivot")
+    pivots = members.where("node = region").select("region", F.col("shingles").alias("pivot"))
+    overlap = F.array_intersect("shingles", "pivot")
+    sizes = [F.size(shingles).cast("long") for shingles in (overlap, "shingles", "pivot")]
+    return lookup(members, pivots, "region").withColumn("home", ~threshold.is_met(*sizes)).drop("pivot")
 
 
 def _final_regions(
@@ -140,7 +138,7 @@ def _final_regions(
 
 
 def _region_sizes(members: DataFrame, keys: list[str], block_shingles: int) -> DataFrame:
-    """For each region with a set at home: its blocks of homes and of guests, and the comparisons that it needs."""
+    """For each region that needs comparisons: how many, and its blocks of homes and of guests."""
     blocks = F.least(F.greatest(F.size("shingles") / block_shingles, F.lit(1 / _BLOCK_SETS)), F.lit(1.0))
     home = F.col("home")
     homes, guests = F.count_if(home), F.count_if(~home)
@@ -148,10 +146,10 @@ def _region_sizes(members: DataFrame, keys: list[str], block_shingles: int) -> D
         *named(
             home_blocks=F.ceil(F.sum(F.when(home, blocks).otherwise(0))),
             guest_blocks=F.ceil(F.sum(F.when(~home, blocks).otherwise(0))),
-            work=homes * (homes / 2 + guests),
+            work=homes * ((homes - 1) / 2 + guests),
         )
     )
-    return sizes.where("home_blocks > 0")
+    return sizes.where("work > 0")
 
 
 def _voronoi(members: DataFrame, threshold: Threshold, level: int) -> DataFrame:
@@ -165,13 +163,13 @@ def _voronoi(members: DataFrame, threshold: Threshold, level: int) -> DataFrame:
     def distance(pivot: Column) -> Column:
         return 2 - (F.size("shingles") + F.size(pivot)) / F.size(F.array_union("shingles", pivot))
 
-    measured = lookup(members, pivots, "region", "inner")
-    measured = measured.withColumn("distances", F.transform("pivots.shingles", distance)).drop("pivots")
+    distances = F.array_append(F.transform("pivots.shingles", distance), outer_distance(threshold))
+    measured = lookup(members, pivots, "region", "inner").withColumn("distances", distances).drop("pivots")
     least = F.array_min("distances")
     nearest = F.array_position("distances", least) - 1
     copies = measured.select("*", F.posexplode_outer("distances").alias("pivot", "distance"))
-    in_window = F.col("distance") <= least + 2 * threshold.distance + WINDOW_SLACK
-    wanted = copies.where(in_window & (~F.col("home") | (F.col("pivot") >= nearest)))
+    visits = ~F.col("home") | (F.col("pivot") >= nearest)
+    wanted = copies.where(visits & in_window(F.col("distance"), least, threshold))
     return wanted.withColumn("home", F.col("home") & (F.col("pivot") == nearest)).drop("distance", "distances")
 
 
@@ -179,7 +177,7 @@ def _join_tiles(members: DataFrame, threshold: Threshold) -> DataFrame:
     """Join each region's blocks of homes with themselves, with later ones and with its blocks of guests."""
     block = F.expr("IF(home, pmod(xxhash64(node), home_blocks), home_blocks + pmod(xxhash64(node), guest_blocks))")
     partners = F.expr("explode(sequence(0, home_blocks - 1 + IF(home, guest_blocks, 0)))")
-    tiles = members.select("region", "node", "copies", "shingles", block.alias("block"), partners.alias("partner"))
+    tiles = members.select("region", "node", "copies", "shingles", "earlier", *named(block=block, partner=partners))
     tiles = tiles.withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
 
     def join(tile: pa.Table) -> Columns:

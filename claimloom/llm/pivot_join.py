@@ -13,21 +13,44 @@ PIVOTS = 8
 MAX_WORK_LEFT = 0.7
 """A split into regions is only used if it leaves at most this share of the comparisons."""
 
-WINDOW_SLACK = 1e-9
-"""Widens a window, so that rounding cannot keep a set out of it."""
-
+_UNRELATED_DISTANCE = 0.9
+# Widens a window, so that rounding cannot keep a set out of it.
+_WINDOW_SLACK = 1e-9
 _LEAF_PAIRS = 1024
 _MATRIX_CELLS = 4 << 20
 
 
+def outer_distance(threshold: Threshold) -> float:
+    """How far the regions of the pivots reach.
+
+    Unrelated sets are equally far from all pivots and would lie in every window. So there is one more, outer
+    region, whose pivot counts as being at this distance from every set.
+    """
+    return _UNRELATED_DISTANCE - threshold.distance
+
+
+def in_window(distance, nearest, threshold: Threshold):
+    """Whether a set may link with one that is at home with a pivot, given its distances as columns or arrays.
+
+    By the triangle inequality, that pivot is then at most two link distances farther from the set than its own
+    `nearest`, and at most one link distance beyond the reach of a region.
+    """
+    near_boundary = distance <= nearest + 2 * threshold.distance + _WINDOW_SLACK
+    return near_boundary & (distance <= _UNRELATED_DISTANCE + _WINDOW_SLACK)
+
+
 def join_tile(left: pa.Table, right: pa.Table | None, threshold: Threshold) -> Columns:
-    """The links between two tables of (node, copies, shingles), or within `left`, as `summarize_tile` gives them."""
+    """The links between two tables, or within `left`, as `summarize_tile` gives them.
+
+    The tables hold node, copies, shingles and `earlier`, a list of other regions. A pair that also meets in one
+    of these is left to it.
+    """
     members = left if right is None else pa.concat_tables([left, right])
-    tile = _Tile(members["shingles"].combine_chunks(), threshold)
+    tile, earlier = (_Tile(members[name].combine_chunks(), threshold) for name in ("shingles", "earlier"))
     offset = 0 if right is None else len(left)
     linked = np.zeros((len(left), len(members) - offset), bool)
     for homes, visitors in tile.regions(np.arange(len(left)), np.arange(offset, len(members))):
-        linked[np.ix_(homes, visitors - offset)] = tile.links(homes, visitors)
+        linked[np.ix_(homes, visitors - offset)] = tile.links(homes, visitors) & (earlier.overlaps(homes, visitors) == 0)
     return summarize_tile(linked, left, right)
 
 
@@ -40,32 +63,30 @@ class _Tile:
         self._shared = pa.ListArray.from_arrays(bounds_of(segment_sums(shared, bounds_of(self._sizes))), codes[shared])
 
     def regions(self, homes: np.ndarray, visitors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Small groups of (homes, visitors) that hold every linked pair of a home and a visitor.
-
-        A home goes to its nearest pivot. If it links with a visitor, the triangle inequality puts that pivot at
-        most two link distances farther from the visitor than the visitor's own nearest pivot.
-        """
+        """Small groups of (homes, visitors) that hold every linked pair of a home and a visitor."""
         pairs = len(homes) * len(visitors)
         if pairs <= _LEAF_PAIRS or min(len(homes), len(visitors)) <= 2 * PIVOTS:
             return [(homes, visitors)] if pairs else []
         pivots = np.random.default_rng(pairs).choice(homes, PIVOTS, replace=False)
         nearest, distances = self._distances(homes, pivots).argmin(axis=1), self._distances(visitors, pivots)
-        in_window = distances <= distances.min(axis=1, keepdims=True) + 2 * self._threshold.distance + WINDOW_SLACK
-        split = [(homes[nearest == pivot], visitors[in_window[:, pivot]]) for pivot in range(PIVOTS)]
+        windows = in_window(distances, distances.min(axis=1, keepdims=True), self._threshold)
+        split = [(homes[nearest == pivot], visitors[window]) for pivot, window in enumerate(windows.T)]
         if sum(len(own) * len(near) for own, near in split) > MAX_WORK_LEFT * pairs:
             return [(homes, visitors)]
         return [region for own, near in split for region in self.regions(own, near)]
 
     def links(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         sizes = self._sizes[columns]
-        pairs = zip(self._overlaps(rows, columns), self._sizes[rows])
+        pairs = zip(self.overlaps(rows, columns), self._sizes[rows])
         return np.array([self._threshold.is_met(overlaps.astype(np.int64), size, sizes) for overlaps, size in pairs])
 
-    def _distances(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        overlaps = self._overlaps(rows, columns)
-        return 1 - overlaps / (self._sizes[rows, None] + self._sizes[columns] - overlaps)
+    def _distances(self, rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+        """One column per pivot, and a last one for the outer region."""
+        overlaps = self.overlaps(rows, pivots)
+        distances = 1 - overlaps / (self._sizes[rows, None] + self._sizes[pivots] - overlaps)
+        return np.column_stack([distances, np.full(len(rows), outer_distance(self._threshold))])
 
-    def _overlaps(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    def overlaps(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """Exact intersection sizes, as products of 0/1 matrices over the shingles that both sides have."""
         sides = [self._shared.take(rows), self._shared.take(columns)]
         codes = [side.values.to_numpy() for side in sides]

@@ -1,4 +1,4 @@
-"""Documents as sets of word shingles, and the exact filters that sort them into unrelated neighbourhoods."""
+"""Documents as sets of word shingles, and the exact filters that find each set its first pivots."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -12,11 +12,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.columns import or_else
+from claimloom.functions.columns import named, or_else
 from claimloom.llm.segments import bounds_of, segment_sums
 from claimloom.llm.tasks import Columns, long_id, map_partitions, sliced, whole_text
 from claimloom.llm.words import split_words, window_hashes
-from claimloom.operators.graphs import connected_components
 from claimloom.operators.joins import lookup
 from claimloom.operators.staging import stage, staged
 
@@ -74,26 +73,25 @@ def linkable(sets: DataFrame, threshold: Threshold) -> DataFrame:
     return joined.where(F.col("size") - or_else("own", 0) >= threshold.least_overlap("size")).drop("own")
 
 
-def neighbourhoods(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """(node, region, centrality) for those of the whole sets (node, shingles) that may link; no link leaves a region.
+def first_pivots(sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """(node, pivots) for those of the whole sets (node, shingles) that may link. Linked sets share a pivot.
 
     With all shingles ordered from rare to common, two linked sets share one of the first few of each (the prefix
-    principle of Chaudhuri et al., 2006). A region is what these rare shingles connect, so a common line or passage
-    joins nothing. `centrality` is high for a set whose rarest shingles are still common: the original of many
-    near copies.
+    principle of Chaudhuri et al., 2006), so a common line or passage brings no sets together. Each of these rare
+    shingles names a pivot: the holder whose rarest shingles are commonest, such as the original of many near
+    copies. Most sets therefore get a single pivot, and the number of pivots grows with the corpus.
     """
     postings = sets.select("node", threshold.least_overlap("size(shingles)").alias("needed"), "shingles")
     postings = postings.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    own = Window.partitionBy("node")
     with staged(postings.groupBy("shingle").count().where("count > 1")) as shared:
-        from_commonest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
+        from_commonest = F.row_number().over(own.orderBy(F.desc("count"), "shingle"))
         ranked = lookup(postings, shared, "shingle", "inner").withColumn("rank", from_commonest)
-        with staged(ranked.where("rank >= needed").select("node", "shingle", "count")) as rarest:
-            meetings = rarest.groupBy("shingle").agg(F.min("node").alias("host"), F.count("*").alias("sets"))
-            met = lookup(rarest, meetings.where("sets > 1"), "shingle", "inner").groupBy("node", "host")
-            edges = stage(met.agg(F.sum("count").alias("count")))
-    centrality = edges.groupBy("node").agg(F.sum("count").alias("centrality"))
-    regions = centrality.join(connected_components(edges.select("node", "host")), "node", "left")
-    return regions.select("node", F.coalesce("component", "node").alias("region"), "centrality")
+        rarest = ranked.where("rank >= needed").select("node", "shingle", F.sum("count").over(own).alias("centrality"))
+        with staged(rarest) as rarest:
+            named_by = rarest.groupBy("shingle").agg(*named(pivot="max(struct(centrality, node)).node", sets="count(*)"))
+            met = lookup(rarest, named_by.where("sets > 1"), "shingle", "inner")
+            return stage(met.groupBy("node").agg(F.collect_set("pivot").alias("pivots")))
 
 
 def _sorted_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
