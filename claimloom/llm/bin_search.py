@@ -1,6 +1,7 @@
 """Packs one bounded group of items: best-fit decreasing, then a local search that exchanges items between bins."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
+from collections.abc import Iterator
 from itertools import combinations_with_replacement
 
 Bin = list[int]
@@ -14,6 +15,9 @@ class _Shelves:
         self._bins: dict[int, dict[int, None]] = defaultdict(dict)
         self._in_use = 0
 
+    def __contains__(self, number: int) -> bool:
+        return bool(self._bins.get(number))
+
     def add(self, number: int, index: int) -> None:
         self._bins[number][index] = None
         self._in_use |= 1 << number
@@ -56,13 +60,14 @@ def exchange_items(bins: list[Bin], capacity: int) -> list[Bin]:
     """Raise the sum of the squared fills until no exchange does, and return the bins that are not empty.
 
     An exchange moves one item, swaps one for one, or swaps two for one either way, and always leaves the fuller
-    bin fuller. That drains the emptiest bins, until some hold nothing.
+    bin fuller. That drains the emptiest bins, until some hold nothing. When no exchange is left, full bins give
+    two items for one of the same size, because smaller items give the underfull bins new ways to exchange.
     """
     bins = [list(items) for items in bins]
     underfull = bins
     while True:
         underfull = sorted((items for items in underfull if 0 < sum(items) < capacity), key=sum, reverse=True)
-        if not _Sweep(underfull, capacity).run():
+        if not _Sweep(underfull, capacity).run() and not _Sweep(underfull, capacity).make_change(bins):
             return [items for items in bins if items]
 
 
@@ -84,6 +89,15 @@ class _Sweep:
                 changed = True
         return changed
 
+    def make_change(self, bins: list[Bin]) -> bool:
+        """Let each of the full `bins` take one item for two of its own, where it stays full."""
+        changed = False
+        for full in (items for items in bins if len(items) > 2 and sum(items) == self._capacity):
+            if pair := next((pair for pair in _pairs(full) if sum(pair) in self._offers[1]), None):
+                self._exchange(full, pair, 1, sum(pair))
+                changed = True
+        return changed
+
     def _top_up(self, receiver: Bin) -> bool:
         """Make the exchange that adds most to a bin, if any adds something."""
         room = self._capacity - sum(receiver)
@@ -92,15 +106,17 @@ class _Sweep:
             for bundle in [(), *_bundles(receiver).values()]
             for count in ((1, 2) if len(bundle) == 1 else (1,))
         )
-        if gain <= 0:
-            return False
-        count, total = -count, sum(returned) + gain
+        if gain > 0:
+            self._exchange(receiver, returned, -count, sum(returned) + gain)
+        return gain > 0
+
+    def _exchange(self, receiver: Bin, returned: tuple[int, ...], count: int, total: int) -> None:
+        """Take `count` items of this `total` size from a bin that offers them, and give it `returned`."""
         index = self._offers[count].newest(total)
         taken = self._withdraw(index)[count, total]
         _move(taken, self._bins[index], receiver)
         _move(returned, receiver, self._bins[index])
         self._offer(index)
-        return True
 
     def _offer(self, index: int) -> None:
         self._offered[index] = _bundles(self._bins[index])
@@ -115,9 +131,12 @@ class _Sweep:
 
 def _bundles(items: Bin) -> dict[tuple[int, int], tuple[int, ...]]:
     """One choice of one or two items for each (number of items, total size) that the bin can give."""
-    stock = Counter(items)
-    pairs = (pair for pair in combinations_with_replacement(stock, 2) if pair[0] != pair[1] or stock[pair[0]] > 1)
-    return {(1, size): (size,) for size in stock} | {(2, sum(pair)): pair for pair in pairs}
+    return {(1, size): (size,) for size in items} | {(2, sum(pair)): pair for pair in _pairs(items)}
+
+
+def _pairs(items: Bin) -> Iterator[tuple[int, int]]:
+    pairs = combinations_with_replacement(dict.fromkeys(items), 2)
+    return ((one, other) for one, other in pairs if one != other or items.count(one) > 1)
 
 
 def _move(bundle: tuple[int, ...], source: Bin, target: Bin) -> None:
