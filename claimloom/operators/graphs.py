@@ -1,32 +1,85 @@
 """Graph walks that take a logarithmic number of passes. Every pass is staged, so none is ever redone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.columns import named
+from claimloom.functions.columns import named, or_else
 from claimloom.operators.joins import lookup
-from claimloom.operators.staging import stage, use_all_cores
+from claimloom.operators.staging import stage
 
-_JUMPS_PER_PASS = 3
+_JUMPS_PER_PASS = 2
 
 
-def ancestor_lines(nodes: DataFrame, node: str, parent: str) -> DataFrame:
-    """Replace `parent` by `line`: the node itself and then its ancestors, nearest first.
+def family_shapes(nodes: DataFrame) -> DataFrame:
+    """Describe each family in (node, parent): the node and all that reach it by parent links.
 
-    Dangling parents end a line, and so does coming back to a node that is already on it. Each
-    jump appends the whole known line of the next ancestor, so lines grow fourfold per pass.
+    Adds its `size`, its `depth` (the most links from a member up to the node), and a `chain` with the node's `step`
+    on it. Every node of a chain has the families of the lower steps in its own. Dangling parents lead nowhere.
+    The nodes of a loop all have the same family, and share a chain of one step.
+
+    Each jump doubles how far a node has looked up and down. Rows keep a fixed width at any depth.
     """
-    lines = use_all_cores(nodes).withColumn("line", F.array(node))
+    state = nodes.select("node", *named(parent="nullif(parent, node)")).select(
+        "*",
+        *named(jump="parent", size="1L", farthest="struct(0L AS links, node)", lowest="struct(node, 0L AS links)"),
+    )
+    reach, before = 1, None
     while True:
-        further = lines.select(named(**{parent: node}, _line="line", _parent=parent))
         for _ in range(_JUMPS_PER_PASS):
-            extended = F.array_union("line", F.coalesce("_line", F.array()))
-            onward = F.when(~F.array_contains(extended, F.col("_parent")), F.col("_parent"))
-            joined = lookup(lines, further, parent)
-            lines = joined.withColumns({"line": extended, parent: onward}).drop("_line", "_parent")
-        lines = stage(lines)
-        if lines.where(F.isnotnull(parent)).isEmpty():
-            return lines.drop(parent)
+            state, reach = _jump(state, reach), 2 * reach
+        state = stage(state)
+        # In the end only loops are jumped to, and each of their nodes knows the way to its loop's lowest one.
+        targets = state.where("on_loop").agg(F.count("*"), F.sum("lowest.links")).first()
+        if targets == before or targets[0] == 0:
+            break
+        before = targets
+    shape = named(depth="farthest.links", chain="farthest.node", step="farthest.links")
+    trees = state.where("NOT on_loop").select("node", "parent", "size", *shape)
+    return trees.unionByName(_loop_shapes(state.where("on_loop"), trees)) if targets[0] else trees
+
+
+def _jump(state: DataFrame, reach: int) -> DataFrame:
+    """Extend what each node knows from `reach` links to twice that; `jump` is its ancestor at that distance."""
+    below = state.groupBy(F.col("jump").alias("node")).agg(*named(size_below="sum(size)", below="max(farthest)"))
+    above = state.select(named(jump="node", onward="jump", above="lowest"))
+    farther = f"IF(below IS NULL, farthest, struct(below.links + {reach} AS links, below.node))"
+    lower = f"IF(above.node < lowest.node, struct(above.node, above.links + {reach} AS links), lowest)"
+    return lookup(state.join(below, "node", "left"), above, "jump").select(
+        "node",
+        "parent",
+        *named(jump="onward", size="size + coalesce(size_below, 0)", farthest=farther, lowest=lower),
+        F.isnotnull("below").alias("on_loop"),
+    )
+
+
+def _loop_shapes(loops: DataFrame, trees: DataFrame) -> DataFrame:
+    """The shapes of the nodes on loops, from those of the trees that hang from them."""
+    hanging = trees.groupBy(F.col("parent").alias("node")).agg(*named(hanging="sum(size)", height="max(depth) + 1"))
+    placed = loops.select("node", "parent", *named(chain="lowest.node", place="lowest.links"))
+    loop, place = Window.partitionBy("chain"), F.col("place")
+    # Seen from the lowest node, members at later places come straight up, and those at earlier ones go around.
+    deepest = F.max(place + or_else("height", 0))
+    straight = deepest.over(loop.orderBy(place.desc()))
+    around = deepest.over(loop.orderBy(place).rowsBetween(Window.unboundedPreceding, -1)) + F.count("*").over(loop)
+    shape = named(size=F.sum(1 + or_else("hanging", 0)).over(loop), depth=F.greatest(straight, around) - place)
+    return placed.join(hanging, "node", "left").select("node", "parent", *shape, "chain", *named(step="0L"))
+
+
+def climb_chains(shapes: DataFrame, members: DataFrame) -> DataFrame:
+    """Copy each row of (chain, step, ...) to every chain above it, at the lowest step whose family holds it.
+
+    Each chain on the way up is longer than the last, so there are few of them even in a very deep tree.
+    """
+    parents = shapes.select(named(parent="node", next_chain="chain", next_step="step"))
+    exits = lookup(shapes, parents, "parent", "inner").where("chain != next_chain")
+    exits = stage(exits.select("chain", "next_chain", "next_step"))
+    carried = [name for name in members.columns if name not in ("chain", "step")]
+    reached = members
+    while not members.isEmpty():
+        moved = lookup(members, exits, "chain", "inner").groupBy(*carried, F.col("next_chain").alias("chain"))
+        members = stage(moved.agg(F.min("next_step").alias("step")))
+        reached = reached.unionByName(members)
+    return reached
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from claimloom.functions.aggregates import any_row
 from claimloom.functions.columns import named, or_else
 from claimloom.functions.text import blank_to_null
-from claimloom.operators.graphs import ancestor_lines
-from claimloom.operators.joins import lookup, with_group_totals
+from claimloom.operators.graphs import climb_chains, family_shapes
+from claimloom.operators.joins import keep_members, lookup, with_group_totals
 from claimloom.operators.ranking import first_per_key
 from claimloom.operators.shaping import stack, union_all
 from claimloom.operators.staging import stage, together
@@ -39,44 +39,42 @@ def expand_families(entities: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def roll_up(entities: DataFrame, medical: DataFrame) -> DataFrame:
     """Per organisation, the size and depth of everything it owns and the distinct patients billed there."""
-    sites = institutions(entities).select("entity_id", "npi", "immediate_parent_id")
-    lines, billed = together(
+    sites = institutions(entities).select(named(node="entity_id", parent="immediate_parent_id", npi="npi"))
+    shapes, billed = together(
         entities.sparkSession,
-        lambda: ancestor_lines(sites, "entity_id", "immediate_parent_id"),
+        lambda: stage(family_shapes(sites)),
         lambda: stage(medical.select(named(npi="billing_npi", patient_id="patient_id")).dropna().distinct()),
     )
-    members = lines.select("npi", F.col("entity_id").alias("member"), F.posexplode("line").alias("links", "entity_id"))
-    farthest = F.max(F.struct("links", "member"))
-    shape = named(descendants=F.count("*") - 1, depth=farthest["links"], chain=farthest["member"])
-    families = stage(members.groupBy("entity_id").agg(*shape))
-    arrivals = _arrivals(lookup(members, families, "entity_id"), billed)
-    so_far = F.sum("patients").over(Window.partitionBy("chain").orderBy("depth"))
-    return families.join(arrivals, ["chain", "depth"], "left").select(
-        "entity_id", "descendants", "depth", or_else(so_far, 0).alias("patients")
+    billers = keep_members(sites, billed.select("npi").distinct(), "npi").join(shapes, "node")
+    members = climb_chains(shapes, stage(billers.select("npi", "chain", "step")))
+    so_far = F.sum("patients").over(Window.partitionBy("chain").orderBy("step"))
+    steps = shapes.select("chain", "step").distinct().join(_arrivals(members, billed), ["chain", "step"], "left")
+    return lookup(shapes, steps.withColumn("patients", or_else(so_far, 0)), ["chain", "step"]).select(
+        named(entity_id="node", descendants="size - 1", depth="INT(depth)", patients="patients")
     )
 
 
 def _arrivals(members: DataFrame, billed: DataFrame) -> DataFrame:
-    """Per `chain` and `depth`, the patients who count there but for no organisation lower in the chain.
+    """Per `chain` and `step`, the patients who count there but for no organisation lower in the chain.
 
-    A chain is the organisations with the same farthest member; each owns those of lesser depth. So a
+    A chain is the organisations with the same farthest member; each owns those at lower steps. So a
     patient is placed once per chain, not once per ancestor. The chain's biggest biller enters with
     its known count, which spares copying the patients of a very large one at all.
     """
     sizes = billed.groupBy("npi").agg(F.count("*").alias("patients"))
-    billers = stage(lookup(members.groupBy("chain", "npi").agg(F.min("depth").alias("depth")), sizes, "npi", "inner"))
+    billers = stage(lookup(members.groupBy("chain", "npi").agg(F.min("step").alias("step")), sizes, "npi", "inner"))
     biggest = first_per_key(billers, "chain", [F.desc("patients"), "npi"])
-    others = lookup(billers, biggest.selectExpr("chain", "npi AS big_npi", "depth AS big_depth"), "chain")
+    others = lookup(billers, biggest.selectExpr("chain", "npi AS big_npi", "step AS big_step"), "chain")
     seen = (
         lookup(billed, others.where("npi != big_npi"), "npi", "inner")
-        .groupBy("chain", "patient_id", "big_depth", F.col("big_npi").alias("npi"))
-        .agg(F.min("depth").alias("depth"))
+        .groupBy("chain", "patient_id", "big_step", F.col("big_npi").alias("npi"))
+        .agg(F.min("step").alias("step"))
     )
     overlaps = (
         lookup(seen, billed.withColumn("shared", F.lit(True)), ["npi", "patient_id"])
-        .groupBy("chain", "depth", "big_depth")
+        .groupBy("chain", "step", "big_step")
         .agg(*named(patients=F.count("*"), shared=F.count("shared")))
     )
-    counted_twice = overlaps.selectExpr("chain", "greatest(depth, big_depth) AS depth", "-shared AS patients")
+    counted_twice = overlaps.selectExpr("chain", "greatest(step, big_step) AS step", "-shared AS patients")
     postings = union_all([biggest, overlaps, counted_twice])
-    return postings.groupBy("chain", "depth").agg(F.sum("patients").alias("patients"))
+    return postings.groupBy("chain", "step").agg(F.sum("patients").alias("patients"))

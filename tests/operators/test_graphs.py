@@ -1,7 +1,7 @@
 from itertools import pairwise
 from random import Random
 
-from claimloom.operators.graphs import ancestor_lines, connected_components
+from claimloom.operators.graphs import connected_components, family_shapes
 from tests.builders import as_dict
 
 
@@ -22,11 +22,12 @@ def test_components_follow_long_chains_stars_and_cycles(spark):
     assert as_dict(found, "node", "component") == {node: root for node, root in lowest.items() if node != root}
 
 
-def test_lines_end_at_roots_dangling_parents_and_loops(spark):
+def test_families_end_at_roots_dangling_parents_and_loops(spark):
     random = Random(6)
-    parents = {0: None, 100: 100, 101: -1, **{node: node - 1 for node in range(1, 80)}}
-    parents |= {node: 200 + (node + 1) % 25 for node in range(200, 225)}
-    parents |= {node: random.choice([*range(200, 225), *range(300, 400)]) for node in range(300, 400)}
+    ring = random.sample(range(200, 225), 25)
+    parents = {0: None, 100: 100, 101: -1, 102: 103, 103: 102, **{node: node - 1 for node in range(1, 80)}}
+    parents |= dict(pairwise([*ring, ring[0]]))
+    parents |= {node: random.choice([*range(60, 80), *ring, *range(300, 400)]) for node in range(300, 400)}
 
     def walk(node: int) -> list[int]:
         line = []
@@ -35,5 +36,7 @@ def test_lines_end_at_roots_dangling_parents_and_loops(spark):
             node = parents[node]
         return line
 
-    found = ancestor_lines(spark.createDataFrame(list(parents.items()), "node INT, parent INT"), "node", "parent")
-    assert as_dict(found, "node", "line") == {node: walk(node) for node in parents}
+    lines = list(map(walk, parents))
+    links = {node: [line.index(node) for line in lines if node in line] for node in parents}
+    found = family_shapes(spark.createDataFrame(list(parents.items()), "node INT, parent INT"))
+    assert as_dict(found, "node", "size", "depth") == {node: (len(own), max(own)) for node, own in links.items()}

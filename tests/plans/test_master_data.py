@@ -86,6 +86,26 @@ def test_patients_roll_up_through_deep_chains_loops_and_shared_npis(spark, table
     oracle.assert_same_table(providers.org_hierarchy_rollup(spark, folder), expected)
 
 
+def test_a_chain_of_100_000_levels_and_a_long_loop_roll_up(spark, tables):
+    parents = {f"C{level}": f"C{level - 1}" for level in range(100_000)}
+    parents |= {f"L{place}": f"L{(place + 1) % 20_000}" for place in range(20_000)}
+    entities = [
+        {"entity_id": site, "entity_type": "HCO", "npi": site, "immediate_parent_id": parent}
+        for site, parent in parents.items()
+    ]
+    billed = [(1, "C99999"), (1, "C50000"), (2, "C50000"), (3, "C0"), (1, "L7"), (4, "L19000")]
+    folder = tables(registry_entities=entities, medical_events=[service(p, None, billing_npi=n) for p, n in billed])
+    expected = {
+        "C0": (99_999, 99_999, 3),
+        "C50000": (49_999, 49_999, 2),
+        "C50001": (49_998, 49_998, 1),
+        "L0": (19_999, 19_999, 2),
+        "L12345": (19_999, 19_999, 2),
+    }
+    rolled = providers.org_hierarchy_rollup(spark, folder)
+    assert as_dict(rolled.where(rolled["entity_id"].isin(*expected)), *rolled.columns) == expected
+
+
 def test_rosters_are_stored_under_their_run_id_with_coverage(spark, tables, store):
     entities = [{"entity_id": f"V{n}", "entity_type": "HCP", "npi": str(n), "specialty_code": "G"} for n in (1, 2)]
     folder = tables(
