@@ -1,5 +1,6 @@
 """Many-to-many joins for matching: nothing is capped, and no crowded key ends up in one task."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,17 +23,22 @@ _ANY_TOKEN = ""
 class Search:
     """What makes a pair worth keeping, in a form that an inverted index can use without missing any.
 
-    `probes` is an array of (token, loss) on the left row and `tokens` an array on the right row.
-    The promise is that if `keep` matters for a pair, either the two share a token of loss 0, or the
-    left tokens that the right row lacks have a total loss of at most `budget`.
+    Each of `probes` is an array of (token, loss) on the left row, and `tokens` is an array on the right
+    row. Each array alone promises that if `keep` matters for a pair, either the two share a token of
+    loss 0, or the left tokens that the right row lacks have a total loss of at most `budget`. So a row
+    with a negative budget has no partner.
     """
 
-    probes: Column
+    probes: Sequence[Column]
     tokens: Column
     budget: Column
     keep: Column
 
 
+def probes_of(tokens: Column, loss: Column) -> Column:
+    return F.transform(tokens, lambda token: F.struct(named(token=token, loss=loss)))
+
+
 def crowded_blocks(
     left: DataFrame, right: DataFrame, block: str, small_block_rows: int = SMALL_BLOCK_ROWS
 ) -> DataFrame | None:
@@ -52,6 +58,7 @@ def similar_pairs(
 
     Rank or stage the result before filtering it: Spark would run a later filter ahead of `keep`.
     """
+    left = left.where(search.budget >= -TOLERANCE)
     if crowded is None:
         return lookup(left, right, block, "inner").where(search.keep)
     compared = similar_pairs(drop_members(left, crowded, block), right, block, search, None)
@@ -62,23 +69,27 @@ def similar_pairs(
 def _search_index(left: DataFrame, right: DataFrame, block: str, search: Search) -> DataFrame:
     """Each left row looks up its rarest tokens, as many as a partner could not possibly all lack.
 
-    Every right row also carries a catch-all token, for left rows whose tokens would find more.
+    It takes them from the array of probes that finds the fewest right rows. Every right row also carries a
+    catch-all token, for left rows whose other tokens would all find more.
     """
     key = F.xxhash64(block, "token")
     postings = right.withColumn("token", F.explode(F.array_union(search.tokens, F.lit([_ANY_TOKEN]))))
     postings = postings.withColumn("_key", key).drop("token")
-    last_resort = F.struct(named(token=F.lit(_ANY_TOKEN), loss=F.lit(TOLERANCE**2)))
-    probes = left.select("*", F.inline(F.array_append(search.probes, last_resort))).withColumn("_key", key)
+    ways = F.array(probes_of(F.lit([_ANY_TOKEN]), loss=F.lit(float("inf"))), *search.probes)
+    probes = left.select("*", F.posexplode(ways).alias("way", "probes")).select("*", F.inline("probes")).drop("probes")
 
-    row = Window.partitionBy(*left.columns)
-    by_price = row.orderBy(F.try_divide("count", "loss").asc_nulls_first(), "token")
+    way, budget = Window.partitionBy(*left.columns, "way"), search.budget + TOLERANCE
+    by_price = way.orderBy(F.try_divide("count", "loss").asc_nulls_first(), "token")
     covered = F.sum("loss").over(by_price.rowsBetween(Window.unboundedPreceding, -1))
+    found = F.sum(F.expr("IF(needed, count, 0)")).over(way)
     chosen = stage(
-        lookup(probes, postings.groupBy("_key").count(), "_key")
+        lookup(probes.withColumn("_key", key), postings.groupBy("_key").count(), "_key")
         .fillna(0, ["count"])
-        .withColumn("needed", or_else(covered, 0.0) <= search.budget + TOLERANCE)
-        .withColumn("selective", F.sum(F.when(F.col("needed"), F.col("count"))).over(row) < F.max("count").over(row))
-        .where(F.when(F.col("selective"), F.expr("needed AND count > 0")).otherwise(F.col("token") == _ANY_TOKEN))
+        .repartition(*left.columns)
+        .withColumn("needed", or_else(covered, 0.0) <= budget)
+        .withColumn("cost", F.when(F.sum("loss").over(way) > budget, F.struct(found.alias("found"), "way")))
+        .withColumn("cheapest", F.min("cost").over(Window.partitionBy(*left.columns)))
+        .where("cost = cheapest AND needed AND count > 0")
         .select(*left.columns, "_key")
     )
     return tiled_join(chosen, postings, [block, "_key"]).where(search.keep).drop("_key")

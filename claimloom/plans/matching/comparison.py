@@ -5,6 +5,8 @@ In a pair, the left record's columns keep their names and the right one's start
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +14,10 @@ from pyspark.sql import functions as F
 from claimloom.functions import similarity
 from claimloom.functions.columns import ColumnLike, named
 from claimloom.functions.text import words
-from claimloom.operators.pairs import Search
+from claimloom.operators.pairs import Search, probes_of
 
 COMPARED_DECIMALS = 9
+SEGMENT_WIDTHS = (2, 3, 5)
 
 
 def rounded(score: ColumnLike) -> Column:
@@ -50,16 +53,30 @@ class EditComparison:
     def search(self, minimum: Column) -> Search:
         """Finds the pairs that reach `minimum`.
 
-        An edit spoils at most two bigrams, so lacking all of a field's costs at least half its weight.
+        An edit spoils at most two bigrams, so lacking all of a field's costs at least half its weight. It spoils
+        at most one segment, and may lengthen the text, though by no more than the budget allows. Wide segments
+        are rare, but only enough where the budget is small.
         """
-        probes = [
-            _probes(similarity.grams(field, 2), field, weight / 2 / (F.length(field) + 1))
-            for field, weight in self.weights.items()
+        budget = sum(self.weights.values()) - minimum
+
+        def bigrams(field: str, weight: float) -> Column:
+            return _probes(similarity.grams(field, 2), field, weight / 2 / (F.length(field) + 1))
+
+        def segments(field: str, weight: float, width: int) -> Column:
+            length = F.greatest(F.length(field), F.lit(1))
+            loss = F.greatest((weight - budget) / length, weight / (length + F.ceil(length / width)))
+            return _probes(similarity.segments(field, width), field, loss)
+
+        ways = bigrams, *(partial(segments, width=width) for width in SEGMENT_WIDTHS)
+        tokens = [
+            _tagged(similarity.grams(f"other_{field}", width), field)
+            for field in self.weights
+            for width in SEGMENT_WIDTHS
         ]
         return Search(
-            probes=F.concat(*probes),
-            tokens=F.concat(*[_tagged(similarity.grams(f"other_{field}", 2), field) for field in self.weights]),
-            budget=sum(self.weights.values()) - minimum,
+            probes=[F.concat(*starmap(way, self.weights.items())) for way in ways],
+            tokens=F.concat(*tokens),
+            budget=budget,
             keep=self._reaches(minimum - similarity.TOLERANCE),
         )
 
@@ -103,25 +120,29 @@ class TokenSetComparison:
     def search(self, minimum: float) -> Search:
         """Finds the pairs that may reach `minimum`.
 
-        Word order does not change a text's bigrams, and lacking all those of a field costs at least
-        a quarter of its score. The exception is a right text that lies within the left one. It then
-        shares one of its leading words, so those are indexed and every left word is looked up.
+        Word order does not change the bigrams and trigrams of a text's words. A character is in two or three
+        of them, so lacking all those of a field costs at least a quarter or a sixth of its score. The exception
+        is a right text that lies within the left one. It then shares one of its leading words, so those are
+        indexed and every left word is looked up.
         """
         budget = 100 * sum(self.weights.values()) - minimum
-        probes, tokens = [], []
+        probes, tokens = {2: [], 3: []}, []
         for field, weight in self.weights.items():
-            own, other = F.col(f"{field}_words"), F.col(f"other_{field}_words")
-            text = F.array_join(own, " ")
             least = max(1 - budget / (100 * weight), 0)
-            probes += [
-                _probes(own, f"{field}=", F.lit(0.0)),
-                _probes(similarity.grams(text, 2), field, 25 * weight / (F.length(text) + 1)),
-            ]
-            tokens += [
-                _tagged(_leading_words(f"other_{field}", share=1 - least / (2 - least)), f"{field}="),
-                _tagged(similarity.grams(F.array_join(other, " "), 2), field),
-            ]
-        return Search(F.concat(*probes), F.concat(*tokens), budget=F.lit(budget), keep=self.may_reach(minimum))
+            tokens.append(_tagged(_leading_words(f"other_{field}", share=1 - least / (2 - least)), f"{field}="))
+            for width, way in probes.items():
+                loss = 50 * weight / width / (F.col(f"{field}_length") + 1)
+                way.append(_probes(F.col(f"{field}_words"), f"{field}=", F.lit(0.0)))
+                way.append(_probes(_word_grams(field, width), field, loss))
+                tokens.append(_tagged(_word_grams(f"other_{field}", width), field))
+        ways = [F.concat(*way) for way in probes.values()]
+        return Search(ways, F.concat(*tokens), budget=F.lit(budget), keep=self.may_reach(minimum))
+
+
+def _word_grams(field: str, width: int) -> Column:
+    """The grams of a profiled text that reach into only one word and at most one space on each side of it."""
+    grams = similarity.grams(F.array_join(f"{field}_words", " "), width)
+    return F.filter(grams, lambda gram: ~F.substring(gram, 2, width - 2).contains(" "))
 
 
 def _leading_words(field: str, share: float) -> Column:
@@ -141,4 +162,4 @@ def _tagged(tokens: Column, tag: str) -> Column:
 
 
 def _probes(tokens: Column, tag: str, loss: Column) -> Column:
-    return F.transform(_tagged(tokens, tag), lambda token: F.struct(named(token=token, loss=loss)))
+    return probes_of(_tagged(tokens, tag), loss)

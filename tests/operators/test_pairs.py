@@ -49,7 +49,7 @@ def expected_pairs(records, measure, minimum) -> list[tuple]:
     )
 
 
-@pytest.mark.parametrize("minimum", [0.55, 0.8])
+@pytest.mark.parametrize("minimum", [0.55, 0.8, 0.92])
 def test_the_index_of_a_crowded_block_misses_no_edit_match(spark, records, minimum):
     comparison = EditComparison({"name": 0.6, "street": 0.4})
     pairs = search_pairs(spark, records, comparison, F.lit(minimum))

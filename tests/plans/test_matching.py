@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from claimloom.operators import pairs
 from claimloom.plans.matching import jobs as matching
 from claimloom.plans.statements import statement
 from claimloom.sources.files import read_text_csv
@@ -139,6 +140,64 @@ def test_a_crowded_zip_loses_no_token_set_match(spark, crowded_dir):
     oracle.assert_same_rows(matches.collect(), token_set_matches(cleaned_records(crowded_dir)))
 
 
+@pytest.fixture
+def pairs_formed(monkeypatch) -> list[int]:
+    """The number of pairs that each search of an index forms, before any of them is tested."""
+    counts, join = [], pairs.tiled_join
+
+    def counted(left, right, on):
+        counts.append(left.join(right, on).count())
+        return join(left, right, on)
+
+    monkeypatch.setattr(pairs, "tiled_join", counted)
+    return counts
+
+
+def sites(count: int, seed: int) -> list[tuple[str, str]]:
+    """Made-up names, which all start alike, and streets."""
+    random = Random(seed)
+
+    def word() -> str:
+        return "".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=random.randint(5, 9)))
+
+    return [(f"childrens {word()} {word()}", f"{random.randrange(9999)} {word()} road") for _ in range(count)]
+
+
+def accounts_at(places: list[tuple[str, str]], zip_code: str | None) -> list[dict]:
+    return [
+        {"account_id": number, "account_type": "HCO", "account_name": name, "address": street, "zip": zip_code}
+        for number, (name, street) in enumerate(places)
+    ]
+
+
+def test_a_block_that_shares_only_a_name_prefix_forms_hardly_any_pairs(spark, tables, pairs_formed):
+    providers = [organization(str(number), *site, zip=str(number)) for number, site in enumerate(sites(600, 1))]
+    folder = tables(providers=providers, crm_accounts=accounts_at(sites(600, 2), None))
+    assert matching.match_weighted(spark, folder).isEmpty()
+    assert pairs_formed[0] == 0 and pairs_formed[1] < 0.01 * 600**2
+
+
+@pytest.mark.parametrize("job", [matching.match_weighted, matching.match_token_set])
+def test_misspelt_accounts_of_a_crowded_zip_form_a_small_share_of_all_pairs(spark, tables, pairs_formed, job):
+    places, random = sites(600, 1), Random(4)
+    typed = [(misspell(name, 1, random), street) for name, street in places]
+    in_use = {"postal_code": "11111", "record_state": "VALID", "address_status": "A", "verification_status": "V"}
+    folder = tables(
+        providers=[organization(str(number), *site, zip="11111") for number, site in enumerate(places)],
+        registry_entities=[
+            {"entity_id": str(number), "entity_type": "HCO", "org_name": name}
+            | {"addresses": [in_use | {"line_1": street}]}
+            for number, (name, street) in enumerate(places)
+        ],
+        crm_accounts=accounts_at(typed, "11111"),
+    )
+    # A lost space joins two words, which can take a token-set score below its threshold.
+    close = [number for number in range(600) if 0.6 * token_set_score(typed[number][0], places[number][0]) >= 45]
+    expected = close if job is matching.match_token_set else range(600)
+    assert {row[:2] for row in job(spark, folder).collect()} == {(number, str(number)) for number in expected}
+    assert sum(pairs_formed) < 0.1 * 600**2
+
+
 def test_names_from_a_csv_get_the_lowest_npis_of_a_common_name(spark, tables, store, tmp_path):
     providers = [clinician(f"{n:03d}", first_name="Ana" if n == 250 else "Bo", last_name="Lee") for n in range(300)]
     (tmp_path / "names.csv").write_text("account_id,account_name\n007, ANA  lee\n008,\n")
