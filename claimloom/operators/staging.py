@@ -7,18 +7,17 @@ huge feed is broadcast rather than shuffled against it.
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.session import default_setting
 from claimloom.sources.filesystem import ScratchFolder
 
 Result = TypeVar("Result")
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows now and return them as a table that lasts until the application ends."""
@@ -41,20 +40,12 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark drop the shuffle files of the writes in this block when each ends, unless the session says otherwise.
 
     Nothing reads them once the result is stored. Left to garbage collection, they would add up over a job's steps.
     """
-    undecided = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
-    if undecided:
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        if undecided:
-            spark.conf.unset(_SHUFFLE_CLEANUP)
+    return default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def task_count(spark: SparkSession) -> int:

@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +23,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value until the block ends, unless the session has one of its own."""
+    undecided = spark.conf.get(key, None) is None
+    if undecided:
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if undecided:
+            spark.conf.unset(key)

@@ -1,12 +1,14 @@
 """Streaming jobs. Each works off the Parquet files that are new in its landing folder and then stops.
 
 Progress is kept under the output folder, so running a job again resumes where it left off. For a
-job that keeps running, start the writers of this package with a trigger of your own.
+job that keeps running, start the writers of this package with a trigger of your own, and with
+`STATE_STORE` as the state store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from claimloom.session import default_setting
 from claimloom.sources.schemas import RAW_SCHEMAS
 from claimloom.sources.store import TableStore
 from claimloom.streaming import diagnoses, requests
@@ -15,6 +17,8 @@ from claimloom.streaming.volume import WeeklyVolume
 from claimloom.study import DEFAULT_STUDY, Study
 
 FILES_PER_BATCH = 1000
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+"""No row is ever too late, so state only grows. RocksDB keeps it on disk, and Spark's default on the heap."""
 
 
 def stream_request_control(
@@ -64,4 +68,5 @@ def arrivals(spark: SparkSession, table: str, landing_dir: str, files_per_batch:
 
 def _drain(writer: DataStreamWriter, target: KeyedTable) -> None:
     progress = f"{target.store.root}/_progress/{target.name}"
-    writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
+    with default_setting(target.store.spark, "spark.sql.streaming.stateStore.providerClass", STATE_STORE):
+        writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()

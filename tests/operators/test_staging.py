@@ -4,7 +4,8 @@ from urllib.parse import urlparse
 
 import pytest
 
-from claimloom.operators.staging import staged, together
+from claimloom.operators.staging import staged, task_count, together
+from claimloom.session import default_setting
 from claimloom.sources.filesystem import shared_folder
 
 
@@ -24,6 +25,22 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(session)
 
 
+@pytest.mark.parametrize("partitions", [1, 20_000])
+def test_heavy_stages_honour_the_partition_setting_but_use_all_cores(spark, settings, partitions):
+    settings({"spark.sql.shuffle.partitions": str(partitions)})
+    assert task_count(spark) == max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def test_a_default_setting_is_taken_back_and_yields_to_the_session(spark, settings):
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with default_setting(spark, key, "true"):
+        assert spark.conf.get(key) == "true"
+    assert spark.conf.get(key, None) is None
+    settings({key: "false"})
+    with default_setting(spark, key, "true"):
+        assert spark.conf.get(key) == "false"
+
+
 def test_concurrent_actions_keep_their_order_and_pass_on_errors(spark):
     assert together(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):

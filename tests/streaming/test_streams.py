@@ -109,3 +109,10 @@ def test_compaction_keeps_the_rows_and_what_a_replayed_batch_sees(spark, store):
     assert len(store.paths("counts")) == 2
     assert as_dict(table.read(), "id", "value") == {0: 0, 1: 1, 2: 2, 3: 2}
     assert as_dict(table.before(2, spark.range(3)), "id", "value") == {0: 0, 1: 1, 2: 1}
+
+
+def test_request_state_is_kept_in_rocksdb(spark, store, tmp_path):
+    write_rows(tmp_path / "landing" / "1.parquet", "change_requests", messy_tables(seed=2)["change_requests"])
+    jobs.stream_request_control(spark, str(tmp_path / "landing"), store.root)
+    kinds = {file.suffix for file in tmp_path.glob("output/_progress/*/state/**/*")}
+    assert ".sst" in kinds and ".delta" not in kinds
