@@ -56,6 +56,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def create_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file, which must not exist yet."""
+    system, path = _resolve(spark, location)
+    system.create(path, False).close()
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     system, path = _resolve(spark, location)
     return system.getContentSummary(path).getLength()

@@ -1,5 +1,7 @@
 """The raw input tables: `<name>.parquet`, a file or a folder, under one input folder."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ class RawTables:
             self._tables.setdefault(name, self._spark.read.schema(RAW_SCHEMAS[name]).parquet(self._path(name)))
         return self._tables[name]
 
+    def fingerprint(self, *names: str) -> int:
+        """A hash of the paths, sizes and modification times of the tables' files, as this run listed them."""
+        paths = [unquote(path) for name in names for path in self[name].inputFiles()]
+        files = self._spark.read.format("binaryFile").load(paths)
+        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
     def broadcast_if_small(self, dimension: DataFrame, source: str) -> DataFrame:
         """Mark a dimension for broadcast if the raw table that bounds its rows is small on disk.
 

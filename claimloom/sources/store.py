@@ -76,7 +76,19 @@ class TableStore:
         return bool(self.paths(name))
 
     def has_batch(self, name: str, batch: str) -> bool:
-        return f"batch-{batch}" in self._current(name)
+        return batch in self.batches(name)
+
+    def batches(self, name: str) -> list[str]:
+        """The names of the table's finished batches, empty ones included."""
+        return [label.removeprefix("batch-") for label in self._current(name) if label.startswith("batch-")]
+
+    def tag(self, name: str, tag: str) -> None:
+        """Mark the version that `replace` wrote last. The next version starts without tags."""
+        filesystem.create_marker(self.spark, f"{self._current(name)[_FULL]}/_tag-{tag}")
+
+    def has_tag(self, name: str, tag: str) -> bool:
+        paths = self.paths(name)
+        return len(paths) == 1 and filesystem.exists(self.spark, f"{paths[0]}/_tag-{tag}")
 
     def paths(self, name: str) -> list[str]:
         """The folders that make up the table now."""
