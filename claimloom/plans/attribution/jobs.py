@@ -8,7 +8,7 @@ from claimloom.plans.attribution import contacts, reach, roles
 from claimloom.plans.claims.evidence import disease_care, new_drug_as_treatment
 from claimloom.plans.cohorts.other_drugs import other_injections
 from claimloom.plans.cohorts.selection import new_drug_cohort
-from claimloom.plans.providers.directory import EARLIER_SPECIALTY_RULES, classify_clinicians
+from claimloom.plans.providers.directory import EARLIER_SPECIALTY_RULES
 from claimloom.plans.run import Run
 from claimloom.study import DEFAULT_STUDY, Study
 
@@ -29,8 +29,7 @@ def primary_provider(
 def primary_provider_recency(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Attribute cohort patients by the earlier rule, which goes by specialty and recency alone."""
     run = Run(spark, input_dir, study=study).share_evidence()
-    clinicians = classify_clinicians(run.raw["providers"], denied=(), allowed=(), rules=EARLIER_SPECIALTY_RULES)
-    return contacts.pick_by_recency(run.contacts, clinicians)
+    return contacts.pick_by_recency(run.contacts, run.classify_clinicians(EARLIER_SPECIALTY_RULES))
 
 
 def primary_by_lookback(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -51,7 +50,11 @@ def care_team(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY)
 
 
 def first_visits(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Show who first diagnosed and first treated each cohort patient, and what was billed that day."""
+    """Show who first diagnosed and first treated each cohort patient in the long window, and that day's codes.
+
+    The window runs from `study.diagnosis_start` through the cutoff; move its start back for the first visit
+    ever. Any provider with an NPI counts here, while `patient_provider_roles` admits only eligible ones.
+    """
     run = Run(spark, input_dir, study=study).share_evidence()
     return roles.describe_first_visits(run.care, run.cohort, run.claims)
 
@@ -63,6 +66,11 @@ def patient_provider_roles(
     return store_roles(Run(spark, input_dir, output_dir, study).share_evidence())
 
 
+def provider_role_details(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Give the provider of every patient's role their specialty, organisation and territory."""
+    return described_roles(Run(spark, input_dir, study=study).share_attribution_inputs())
+
+
 def new_drug_provider_roles(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Give diagnosed patients on the new drug their provider roles, with that drug as the treatment."""
     run = Run(spark, input_dir, study=study).share_evidence()
@@ -120,5 +128,9 @@ def store_roles(run: Run) -> DataFrame:
     return stored
 
 
+def described_roles(run: Run) -> DataFrame:
+    return roles.describe_roles(_roles(run), run.directory, run.raw["providers"])
+
+
 def _roles(run: Run) -> DataFrame:
     return roles.assign_roles(run.contacts, run.clinicians, run.study.treatment_start)

@@ -64,6 +64,13 @@ def assign_roles(contacts: DataFrame, clinicians: DataFrame, treatment_start: da
     )
 
 
+def describe_roles(roles: DataFrame, directory: DataFrame, providers: DataFrame) -> DataFrame:
+    """Add the specialty group, employer and territory of each role's provider; null where there is none."""
+    employers = providers.groupBy(F.col("npi").alias("hco_npi")).agg(F.max("organization_name").alias("hco_name"))
+    details = lookup(directory, employers, "hco_npi").select("npi", "specialty", "hco_npi", "hco_name", "territory_id")
+    return lookup(roles, details, "npi")
+
+
 def roles_by_patient(roles: DataFrame) -> DataFrame:
     """The roles as one wide row per patient, for dashboards."""
     return spread(roles, ["patient_id"], "role", ROLES, ["npi", "provider_name", "visits", "last_visit"])

@@ -7,12 +7,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.codes import lists_any
+from claimloom.functions.codes import lists_any, split_codes
 from claimloom.functions.columns import as_column, either, is_true
 from claimloom.functions.dates import DateRange
 from claimloom.functions.labels import first_match
+from claimloom.operators.joins import lookup
 from claimloom.plans.claims.feeds import CLAIM_KEY, is_paid
-from claimloom.sources.code_lists import Entry
+from claimloom.sources.code_lists import CodeList
 from claimloom.study import Study
 
 KIND_OF_LABEL = {"specific": "DX", "unspecific": "DX", "legacy": "TX", "support": "TX", "new": "NEW"}
@@ -37,17 +38,35 @@ class Windows:
 
 @dataclass(frozen=True)
 class StudyCodes:
-    """The study's code sets as tests on a claim row."""
+    """The study's code sets as tests on a claim row that has been through `mark`."""
 
-    entries: Sequence[Entry]
+    codes: CodeList
     launch_date: date
 
+    def mark(self, claims: DataFrame) -> DataFrame:
+        """Join the labels of each claim's codes to it, unless the list is short enough to be tested as literals."""
+        if self.codes.entries is not None:
+            return claims
+        marked = claims
+        for code_type, column in CODE_COLUMNS.items():
+            listed = self.codes.table.where(F.col("code_type") == code_type).select("code", "label")
+            if code_type == "DX":
+                diagnoses = claims.select(column, F.explode(split_codes(column)).alias("code"))
+                listed = lookup(diagnoses, listed.distinct(), "code", "inner")
+            else:
+                listed = listed.withColumnRenamed("code", column)
+            marked = lookup(marked, listed.groupBy(column).agg(F.collect_set("label").alias(f"_{code_type}")), column)
+        return marked
+
     def carries(self, *labels: str, by: Sequence[str] = CODE_TYPES) -> Column:
         """Whether the claim has a code of the types `by` with one of the labels; any label if none is given."""
+        if self.codes.entries is None:
+            marks = [F.col(f"_{code_type}") for code_type in by]
+            return either(F.arrays_overlap(mark, F.lit(list(labels))) if labels else mark.isNotNull() for mark in marks)
         tests = []
         for code_type in by:
             codes = sorted(
-                {e.code for e in self.entries if e.code_type == code_type and (not labels or e.label in labels)}
+                {e.code for e in self.codes.entries if e.code_type == code_type and (not labels or e.label in labels)}
             )
             if codes:
                 column = CODE_COLUMNS[code_type]
@@ -79,7 +98,8 @@ def study_evidence(claims: DataFrame, codes: StudyCodes) -> DataFrame:
     labels = F.array(*[F.when(codes.gives(label), label) for label in KIND_OF_LABEL])
     kinds = " ".join(f"WHEN '{label}' THEN '{kind}'" for label, kind in KIND_OF_LABEL.items())
     return (
-        claims.where(is_paid() & codes.carries())
+        codes.mark(claims)
+        .where(is_paid() & codes.carries())
         .withColumn("label", F.explode(labels))
         .where("label IS NOT NULL")
         .withColumns({"by_ndc": given_by("NDC"), "by_dx": given_by("DX")})

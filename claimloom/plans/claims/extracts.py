@@ -1,6 +1,6 @@
 """Claim-level extracts and the organisations behind the treatment claims."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.aggregates import any_row, joined_set
 from claimloom.functions.columns import is_true, named, or_else
 from claimloom.functions.dates import DateRange
-from claimloom.functions.labels import decode, first_match, or_unknown
+from claimloom.functions.labels import first_match, or_unknown
 from claimloom.functions.text import empty_to_null, zip5
 from claimloom.operators.joins import keep_members, lookup, with_group_totals
 from claimloom.operators.shaping import grid, union_all, with_total
@@ -18,6 +18,7 @@ from claimloom.plans.claims.evidence import TREATMENT_LABELS, StudyCodes, has_ki
 from claimloom.plans.claims.feeds import CLAIM_KEY, is_medical
 from claimloom.plans.providers.directory import organizations
 from claimloom.plans.providers.territories import with_territory
+from claimloom.sources.code_lists import CodeList
 
 # The legacy drug's injection code, then the infusion and transplant procedures.
 CROSSTAB_PROCEDURES = (
@@ -28,18 +29,19 @@ TOTAL_SITE = "Total"
 
 
 def treatment_claims(
-    claims: DataFrame, cohort: DataFrame, codes: StudyCodes, window: DateRange, places: Mapping[str, str]
+    claims: DataFrame, cohort: DataFrame, codes: StudyCodes, window: DateRange, places: CodeList
 ) -> DataFrame:
     """The cohort's claims for an established treatment, paid or not, with their site of care."""
     by_drug, by_procedure = (codes.carries(*TREATMENT_LABELS, by=[code_type]) for code_type in ("NDC", "PROC"))
     is_legacy = codes.carries("legacy", by=["NDC", "PROC"])
-    treated = claims.where(window.holds() & (by_drug | by_procedure)).select(
+    treated = codes.mark(claims).where(window.holds() & (by_drug | by_procedure))
+    treated = places.label(treated, "site", F.col("place").cast("string")).select(
         *CLAIM_KEY,
         "patient_id", "claim_date", "result", "procedure_code", "npi", "org_npi",
         *named(
             code_type=first_match([(by_drug & by_procedure, "BOTH"), (by_drug, "DRUG")], "PROCEDURE"),
             therapy=F.when(is_legacy, "legacy").otherwise("support"),
-            site=F.when(is_medical(), or_unknown(decode(F.col("place").cast("string"), places))).otherwise("Pharmacy"),
+            site=F.when(is_medical(), or_unknown("site")).otherwise("Pharmacy"),
         ),
     )
     return keep_members(treated, cohort, "patient_id").distinct()
@@ -90,7 +92,8 @@ def legacy_billers(
     claims: DataFrame, codes: StudyCodes, window: DateRange, providers: DataFrame, territories: DataFrame
 ) -> DataFrame:
     """One row per organisation that billed the legacy drug and patient that it billed for."""
-    billed = claims.where(is_medical() & window.holds() & F.isnotnull("org_npi") & codes.is_evidence("legacy"))
+    services = claims.where(is_medical() & window.holds() & F.isnotnull("org_npi"))
+    billed = codes.mark(services).where(codes.is_evidence("legacy"))
     confidence = empty_to_null(F.substring("billing_confidence", 1, 1))
     pairs = stage(
         billed.select("claim_id", "patient_id", *named(billing_npi="org_npi", confidence=confidence))

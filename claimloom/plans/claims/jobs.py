@@ -78,7 +78,10 @@ def billing_organizations(spark: SparkSession, input_dir: str, study: Study = DE
 
 
 def treating_organizations(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """List the hospitals, clinics and pharmacies that billed or dispensed an established treatment."""
+    """List the sites that billed or dispensed an established treatment in the window of the interim analyses.
+
+    That window runs from `study.treatment_start` through `study.interim_cutoff`.
+    """
     run = Run(spark, input_dir, study=study)
     window = DateRange(study.treatment_start, study.interim_cutoff)
     return extracts.treating_sites(run.evidence, window, run.raw["providers"])
@@ -99,4 +102,4 @@ def store_evidence(run: Run) -> DataFrame:
 def _treatment_claims(run: Run) -> DataFrame:
     cohort = stage(tiered_patients(run.evidence, run.windows))
     window = DateRange(run.study.extract_start, run.cutoff)
-    return extracts.treatment_claims(run.claims, cohort, run.study_codes, window, run.lists.labels("place"))
+    return extracts.treatment_claims(run.claims, cohort, run.study_codes, window, run.lists["place"])

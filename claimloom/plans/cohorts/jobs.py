@@ -33,7 +33,7 @@ def cohort_segments(spark: SparkSession, input_dir: str, study: Study = DEFAULT_
     run = Run(spark, input_dir, study=study)
     cohort = stage(selection.demographic_cohort(run.evidence, run.profiles, run.windows.long))
     claims = keep_members(run.claims, cohort, "patient_id")
-    return selection.with_segment(cohort, rate_severity(claims, run.lists.codes("severity"), run.windows.long))
+    return selection.with_segment(cohort, rate_severity(claims, run.lists["severity"], run.windows.long))
 
 
 def cohort_diagnosis_only(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:

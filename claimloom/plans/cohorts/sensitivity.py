@@ -55,7 +55,8 @@ def count_variants(claims: DataFrame, codes: StudyCodes, providers: DataFrame, s
         paid=is_paid(),
         treated=codes.is_evidence(*TREATMENT_LABELS) & treatment_window.holds(),
     )
-    relevant = stage(claims.select("patient_id", "npi", "claim_date", *flags).where("diagnosed OR treated").distinct())
+    flagged = codes.mark(claims).select("patient_id", "npi", "claim_date", *flags)
+    relevant = stage(flagged.where("diagnosed OR treated").distinct())
     patients = relevant.groupBy("patient_id").agg(_mask(Variant.takes_patient).alias("variants"))
     hcps = (
         lookup(relevant.where("diagnosed AND npi IS NOT NULL"), patients, "patient_id")

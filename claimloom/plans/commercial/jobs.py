@@ -7,6 +7,7 @@ from claimloom.operators.shaping import union_all
 from claimloom.operators.staging import stage
 from claimloom.plans.commercial import channel, kpis, web
 from claimloom.plans.patients.comorbidities import rate_severity
+from claimloom.plans.providers.territories import sales_areas
 from claimloom.plans.run import INSURANCE_DETAILS, THERAPY_DETAILS, Run
 from claimloom.study import DEFAULT_STUDY, Study
 
@@ -70,6 +71,14 @@ def launch_kpis(
     return run.store.replace("launch_kpis", figures)
 
 
+def regional_kpis(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Report the to-date launch figures by named territory, region and nation, counting everyone once in each."""
+    run = Run(spark, input_dir, study=study).share_attribution_inputs()
+    sightings = union_all([_patient_sightings(run), kpis.prescriber_sightings(run.evidence, run.directory)])
+    volume = channel.daily_volume(run.channel_records)
+    return kpis.area_figures(sightings, volume, sales_areas(run.territory_names), run.periods)
+
+
 def launch_demand(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Add hospital shipments and pharmacy dispenses into demand per territory and to-date period."""
     run = Run(spark, input_dir, study=study)
@@ -83,7 +92,7 @@ def launch_patient_splits(
     run = Run(spark, input_dir, output_dir, study).share_attribution_inputs(*INSURANCE_DETAILS)
     on_drug = stage(kpis.last_new_drug_claims(run.evidence, run.periods))
     claims = keep_members(run.claims, on_drug, "patient_id")
-    severities = rate_severity(claims, run.lists.codes("severity"), run.windows.long)
+    severities = rate_severity(claims, run.lists["severity"], run.windows.long)
     patients = attach(run.insured_patients.join(on_drug, "patient_id"), "patient_id", severities)
     return run.store.replace("launch_patient_splits", kpis.split_patients(patients, run.territory_ids, run.periods))
 
@@ -104,15 +113,19 @@ def territory_overview(
 ) -> DataFrame:
     """Replace the one-line overview of each territory and the nation, and add it to the KPI history."""
     run = Run(spark, input_dir, output_dir, study)
-    records = stage(run.channel_records)
-    sightings = union_all([kpis.channel_sightings(records), kpis.prescriber_sightings(run.evidence, run.directory)])
-    wide = kpis.overview(sightings, records, channel.daily_volume(records), run.territory_ids)
-    stored = run.store.replace("territory_overview", wide)
+    stored = run.store.replace("territory_overview", kpis.overview(*_overview_facts(run), run.territory_ids))
     history = kpis.overview_rows(stored, study.report_date)
     run.store.append("territory_kpi_history", history, batch=str(study.report_date))
     return stored
 
 
+def regional_overview(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Give the one-line overview for each named territory, each region and the nation."""
+    run = Run(spark, input_dir, study=study)
+    wide = kpis.area_overview(*_overview_facts(run), sales_areas(run.territory_names))
+    return wide.select("area.*", *wide.columns[1:])
+
+
 def web_daily_metrics(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the web dashboard table and return its daily figures, without the raw readings."""
     run = Run(spark, input_dir, output_dir)
@@ -120,5 +133,11 @@ def web_daily_metrics(spark: SparkSession, input_dir: str, output_dir: str | Non
     return dashboard.where("NOT is_reading").drop("is_reading")
 
 
+def _overview_facts(run: Run) -> tuple[DataFrame, DataFrame, DataFrame]:
+    records = stage(run.channel_records)
+    sightings = union_all([kpis.channel_sightings(records), kpis.prescriber_sightings(run.evidence, run.directory)])
+    return sightings, records, channel.daily_volume(records)
+
+
 def _patient_sightings(run: Run) -> DataFrame:
     return union_all([kpis.claim_sightings(run.evidence, run.attribution), kpis.channel_sightings(run.channel_records)])

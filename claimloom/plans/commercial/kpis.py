@@ -98,20 +98,29 @@ def _last_seen(facts: DataFrame, keys: list[str], periods: Periods) -> DataFrame
     return facts.where(inside).groupBy(*keys).agg(F.max("day").alias("day"))
 
 
-def period_figures(sightings: DataFrame, volume: DataFrame, territory_ids: DataFrame, periods: Periods) -> DataFrame:
-    """Every metric for every territory and to-date period, 0 where nothing happened."""
-    subjects = _last_seen(sightings, ["source", "territory_id", "subject"], periods).select(
-        "territory_id", "day", *named(metric=decode("source", SIGHTING_METRICS), value=F.lit(1))
+def period_figures(sightings: DataFrame, volume: DataFrame, places: DataFrame, periods: Periods) -> DataFrame:
+    """Every metric for every place and to-date period, 0 where nothing happened.
+
+    `places` has one column, a territory or an area, which the facts have too.
+    """
+    (place,) = places.columns
+    subjects = _last_seen(sightings, ["source", place, "subject"], periods).select(
+        place, "day", *named(metric=decode("source", SIGHTING_METRICS), value=F.lit(1))
     )
-    units = volume.unpivot(["territory_id", "day"], list(VOLUME_METRICS), "metric", "value")
+    units = volume.unpivot([place, "day"], list(VOLUME_METRICS), "metric", "value")
     figures = (
         _by_period(union_all([subjects, units]), periods)
-        .groupBy("territory_id", "metric", "period")
+        .groupBy(place, "metric", "period")
         .agg(F.sum("value").alias("value"))
     )
-    return fill_grid(
-        for_each(territory_ids, metric=[*SIGHTING_METRICS.values(), *VOLUME_METRICS], period=periods), figures
-    )
+    return fill_grid(for_each(places, metric=[*SIGHTING_METRICS.values(), *VOLUME_METRICS], period=periods), figures)
+
+
+def area_figures(sightings: DataFrame, volume: DataFrame, areas: DataFrame, periods: Periods) -> DataFrame:
+    """`period_figures` per territory, region and nation. A subject seen in two territories counts once above them."""
+    sightings, volume = (lookup(facts, areas, "territory_id", "inner") for facts in (sightings, volume))
+    figures = period_figures(sightings, volume, areas.select("area").distinct(), periods)
+    return figures.select("area.*", "metric", "period", "value")
 
 
 def period_demand(records: DataFrame, territory_ids: DataFrame, periods: Periods) -> DataFrame:
@@ -163,19 +172,26 @@ def split_patients(patients: DataFrame, territory_ids: DataFrame, periods: Perio
 
 def overview(sightings: DataFrame, records: DataFrame, volume: DataFrame, territory_ids: DataFrame) -> DataFrame:
     """All-time figures per territory, and a national row in which every subject counts once."""
+    areas = with_total(territory_ids.withColumn("area", F.col("territory_id")), "area", ALL)
+    areas = union_all([areas, grid(records.sparkSession, area=[ALL])])
+    return area_overview(sightings, records, volume, areas).withColumnRenamed("area", "territory_id")
+
+
+def area_overview(sightings: DataFrame, records: DataFrame, volume: DataFrame, areas: DataFrame) -> DataFrame:
+    """All-time figures for each `area` of (territory_id, area). Every subject counts once in an area."""
     subjects = (
-        with_total(sightings.where("territory_id IS NOT NULL"), "territory_id", ALL)
-        .select("territory_id", "subject", *named(metric=decode("source", SIGHTING_METRICS), value=F.lit(1)))
+        lookup(sightings, areas, "territory_id", "inner")
+        .select("area", "subject", *named(metric=decode("source", SIGHTING_METRICS), value=F.lit(1)))
         .distinct()
     )
     reported = _field_reports(records).selectExpr("territory_id", "'field_patients' AS metric", "quantity AS value")
     units = volume.withColumnRenamed("first_order_accounts", "ordering_accounts").unpivot(
         "territory_id", ["ordering_accounts", "total_units", "sp_units"], "metric", "value"
     )
-    amounts = with_total(union_all([reported, units]).where("territory_id IS NOT NULL"), "territory_id", ALL)
+    amounts = lookup(union_all([reported, units]), areas, "territory_id", "inner")
     return (
-        union_all([subjects, amounts, territory_ids, grid(records.sparkSession, territory_id=[ALL])])
-        .groupBy("territory_id")
+        union_all([subjects, amounts, areas])
+        .groupBy("area")
         .agg(*[total_if("value", F.col("metric") == name).alias(name) for name in OVERVIEW_METRICS])
         .withColumn("sp_share", ratio("sp_units", "total_units"))
     )

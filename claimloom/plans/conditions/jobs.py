@@ -19,7 +19,9 @@ def patient_conditions(
     """Store every patient's evidence for each condition; with `families`, listed codes match as prefixes."""
     run = Run(spark, input_dir, output_dir)
     matches = findings.match_conditions(run.claims, run.lists.table("condition"), families)
-    return run.publish("patient_conditions", findings.summarise_conditions(matches))
+    # Later jobs match whole codes, so they must not start from a table of families.
+    store = run.store.replace if families else run.publish
+    return store("patient_conditions", findings.summarise_conditions(matches))
 
 
 def symptoms_by_age(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.functions.columns import named
 from claimloom.operators.joins import lookup
 from claimloom.operators.shaping import union_all
 from claimloom.operators.staging import together
@@ -62,9 +61,8 @@ def match_two_stage(spark: SparkSession, input_dir: str, threshold: float = 85.0
 def match_names(spark: SparkSession, input_dir: str, threshold: float = 85.0) -> DataFrame:
     """Look the listed health systems up in the registry by name alone, keeping those that find nothing."""
     run = Run(spark, input_dir)
-    registered = institutions(run.raw["registry_entities"]).select(
-        named(clean_name=_standardizer(run).name("org_name"), name="org_name", npi="npi")
-    )
+    cleaned = _standardizer(run).with_name(institutions(run.raw["registry_entities"]), "org_name")
+    registered = cleaned.selectExpr("clean_name", "org_name AS name", "npi")
     return systems.find_systems(_listed_systems(run), registered, threshold)
 
 
@@ -110,7 +108,7 @@ def _sought_people(run: Run, names_csv: str | None) -> DataFrame:
 
 
 def _standardizer(run: Run) -> Standardizer:
-    return Standardizer(run.lists.labels("name_word"), run.lists.labels("street_word"))
+    return Standardizer(run.lists["name_word"], run.lists["street_word"])
 
 
 def _standardized(run: Run, *sources: str) -> list[DataFrame]:
@@ -125,6 +123,5 @@ def _standardized(run: Run, *sources: str) -> list[DataFrame]:
 
 def _listed_systems(run: Run) -> DataFrame:
     clean = _standardizer(run)
-    return run.lists.table("parent").select(
-        "entry_id", "code", *named(clean_name=clean.name("code"), clean_address=clean.address("label"))
-    )
+    listed = clean.with_address(clean.with_name(run.lists.table("parent"), "code"), "label")
+    return listed.select("entry_id", "code", "clean_name", "clean_address")

@@ -1,16 +1,15 @@
 """Organisation names and addresses in a form that can be compared."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.columns import ColumnLike, named, or_else
-from claimloom.functions.labels import decode
-from claimloom.functions.text import fold_accents, words, zip5
+from claimloom.functions.columns import named, or_else
+from claimloom.functions.text import fold_accents, zip5
 from claimloom.plans.providers.directory import organizations
 from claimloom.plans.providers.registry import locate_organizations
+from claimloom.sources.code_lists import CodeList
 
 # Words that say nothing about which organisation or building is meant.
 LEGAL_SUFFIXES = ("llc", "inc", "corp", "co", "ltd")
@@ -21,15 +20,17 @@ UNIT_WORDS = ("suite", "ste", "unit", "apt", "floor", "flr", "bldg", "building")
 class Standardizer:
     """Cleans texts, expanding abbreviations by the two dictionaries."""
 
-    name_words: Mapping[str, str]
-    street_words: Mapping[str, str]
+    name_words: CodeList
+    street_words: CodeList
 
-    def name(self, text: ColumnLike) -> Column:
-        return _clean(text, rf"\b(?:{'|'.join(LEGAL_SUFFIXES)})\b", self.name_words)
+    def with_name(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add the column's `clean_name`."""
+        return self.name_words.expand_words(rows, "clean_name", _clean(text, rf"\b(?:{'|'.join(LEGAL_SUFFIXES)})\b"))
 
-    def address(self, text: ColumnLike) -> Column:
-        """A unit word is dropped together with the word after it, as in 'suite 200'."""
-        return _clean(text, rf"\b(?:{'|'.join(UNIT_WORDS)})\b(?: \w+)?", self.street_words)
+    def with_address(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add the column's `clean_address`. A unit word is dropped with the word after it, as in 'suite 200'."""
+        cleaned = _clean(text, rf"\b(?:{'|'.join(UNIT_WORDS)})\b(?: \w+)?")
+        return self.street_words.expand_words(rows, "clean_address", cleaned)
 
     def accounts(self, accounts: DataFrame) -> DataFrame:
         return self._rows(accounts.where("account_type != 'HCP'"), "account_id", "account_name")
@@ -41,15 +42,13 @@ class Standardizer:
         return self._rows(locate_organizations(entities), "entity_id", "org_name")
 
     def _rows(self, rows: DataFrame, key: str, name: str) -> DataFrame:
-        return rows.select(
-            key, *named(clean_name=self.name(name), clean_address=self.address("address"), zip=zip5("zip"))
-        )
+        cleaned = self.with_address(self.with_name(rows, name), "address")
+        return cleaned.select(key, "clean_name", "clean_address", zip5("zip").alias("zip"))
 
 
-def _clean(text: ColumnLike, dropped: str, expansions: Mapping[str, str]) -> Column:
+def _clean(text: str, dropped: str) -> Column:
     spelled = F.replace(fold_accents(or_else(text, "")), F.lit("&"), F.lit(" and "))
-    kept = F.regexp_replace(F.regexp_replace(spelled, "[^a-z0-9]+", " "), dropped, "")
-    return F.array_join(F.transform(words(kept), lambda word: F.coalesce(decode(word, expansions), word)), " ")
+    return F.regexp_replace(F.regexp_replace(spelled, "[^a-z0-9]+", " "), dropped, "")
 
 
 def as_source(rows: DataFrame, source: str) -> DataFrame:

@@ -1,17 +1,16 @@
 """Disease severity and other conditions, from a patient's medical claims."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.aggregates import at_least_two, joined_set, max_if, min_if, sorted_set
-from claimloom.functions.codes import lists_any, split_codes
+from claimloom.functions.codes import split_codes
 from claimloom.functions.columns import named
 from claimloom.functions.dates import DateRange
 from claimloom.operators.joins import lookup
 from claimloom.operators.ranking import first_per_key
 from claimloom.plans.claims.feeds import is_medical
+from claimloom.sources.code_lists import CodeList
 
 SEVERE, ATTENUATED = SEVERITIES = ("Severe", "Attenuated")
 
@@ -20,14 +19,15 @@ def _severity(on_two_dates: Column) -> Column:
     return F.when(on_two_dates, SEVERE).otherwise(ATTENUATED)
 
 
-def rate_severity(claims: DataFrame, severity_codes: Sequence[str], window: DateRange) -> DataFrame:
+def rate_severity(claims: DataFrame, severity_codes: CodeList, window: DateRange) -> DataFrame:
     """Every patient's severity: 'Severe' takes severity codes on two different days."""
-    severe = is_medical() & window.holds() & lists_any("dx_codes", severity_codes)
-    return claims.groupBy("patient_id").agg(_severity(at_least_two("claim_date", severe)).alias("severity"))
+    severe = is_medical() & window.holds() & F.col("severe")
+    flagged = severity_codes.flag_any(claims, "severe", "dx_codes")
+    return flagged.groupBy("patient_id").agg(_severity(at_least_two("claim_date", severe)).alias("severity"))
 
 
 def profile_comorbidities(
-    claims: DataFrame, conditions: DataFrame, severity_codes: Sequence[str], window: DateRange
+    claims: DataFrame, conditions: DataFrame, severity_codes: CodeList, window: DateRange
 ) -> DataFrame:
     """Every patient's severity, conditions and body systems, from one scan.
 
@@ -39,11 +39,10 @@ def profile_comorbidities(
         "claim_date",
         F.explode_outer(F.when(is_medical() & window.holds(), split_codes("dx_codes"))).alias("code"),
     )
-    severe = F.col("code").isin(list(severity_codes))
     return (
-        lookup(diagnoses, dictionary.select("code", "label", "category"), "code")
+        lookup(severity_codes.flag(diagnoses, "severe", "code"), dictionary.select("code", "label", "category"), "code")
         .groupBy("patient_id", "label", "category")
-        .agg(*named(first_severe=min_if("claim_date", severe), last_severe=max_if("claim_date", severe)))
+        .agg(*named(first_severe=min_if("claim_date", "severe"), last_severe=max_if("claim_date", "severe")))
         .groupBy("patient_id")
         .agg(
             *named(

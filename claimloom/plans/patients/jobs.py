@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.plans.attribution.jobs import described_roles
 from claimloom.plans.commercial import channel
 from claimloom.plans.patients import comorbidities, insurance, journey, master
 from claimloom.plans.run import INSURANCE_DETAILS, THERAPY_DETAILS, Run
@@ -70,6 +71,15 @@ def patient_360_new_drug(
     )
 
 
+def patient_dashboard(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Replace the dashboard table: each master row with its region and every role's provider, specialty and site."""
+    run = Run(spark, input_dir, output_dir, study)
+    patients = store_patient_master(run)
+    return run.store.replace("patient_dashboard", master.dashboard(patients, described_roles(run), run.territory_names))
+
+
 def account_scorecard(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
@@ -83,14 +93,14 @@ def account_scorecard(
 def store_patient_master(run: Run) -> DataFrame:
     """Store the master table; the rest of the run takes its patients from it."""
     run.share_attribution_inputs(*INSURANCE_DETAILS, "place").share_cohort()
-    claims = run.cohort_claims
+    claims = master.stage_counted_claims(run.claims, run.cohort_ids, run.windows)
     table = master.assemble_master(run.patients, run.milestones, _comorbidities(run, claims), _payers(run, claims))
     run.patients = run.insured_patients = run.store.replace("patient_360", table)
     return run.patients
 
 
 def _comorbidities(run: Run, claims: DataFrame) -> DataFrame:
-    conditions, severity_codes = run.lists.table("condition"), run.lists.codes("severity")
+    conditions, severity_codes = run.lists.table("condition"), run.lists["severity"]
     return comorbidities.profile_comorbidities(claims, conditions, severity_codes, run.windows.long)
 
 

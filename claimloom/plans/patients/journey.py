@@ -1,33 +1,32 @@
 """A patient's way from diagnosis through treatment to the new drug."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.aggregates import any_row, distinct_if, max_if, min_if, sorted_set
 from claimloom.functions.arrays import first_entry, latest_first, lowest_first
 from claimloom.functions.columns import named
-from claimloom.functions.labels import decode, first_match
+from claimloom.functions.labels import first_match
 from claimloom.functions.text import empty_to_null
 from claimloom.operators.joins import lookup
 from claimloom.plans.attribution.contacts import pick_primary
 from claimloom.plans.claims.evidence import Windows, has_kind, has_label
 from claimloom.plans.cohorts.selection import new_drug_tier
+from claimloom.sources.code_lists import CodeList
 
 
 def _months(start: str, end: str) -> Column:
     return F.round(F.months_between(end, start)).cast("int")
 
 
-def find_milestones(evidence: DataFrame, windows: Windows, places: Mapping[str, str]) -> DataFrame:
+def find_milestones(evidence: DataFrame, windows: Windows, places: CodeList) -> DataFrame:
     """First and latest dates, months between them, and the site of the latest treatment.
 
     One aggregate per patient; the only lists that it keeps are of distinct days.
     """
     treated, in_long, in_short = has_kind("TX"), windows.long.holds(), windows.short.holds()
     latest_site = F.struct(latest_first(F.col("claim_date")), lowest_first(F.col("place")).alias("place"))
-    return (
+    milestones = (
         evidence.where(has_kind("DX", "TX"))
         .groupBy("patient_id")
         .agg(
@@ -55,10 +54,11 @@ def find_milestones(evidence: DataFrame, windows: Windows, places: Mapping[str,
                 months_to_tx=_months("first_dx_date", "first_tx_after_dx"),
                 months_on_tx=_months("first_tx_after_dx", "latest_tx_date"),
                 legacy_fills="legacy_fills",
-                care_site=decode("place", places),
+                care_site="place",
             ),
         )
     )
+    return places.label(milestones, "care_site", "care_site")
 
 
 def decide_therapy(evidence: DataFrame, windows: Windows) -> DataFrame:

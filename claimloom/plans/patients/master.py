@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from claimloom.functions.aggregates import total
 from claimloom.functions.columns import is_true, named, or_else
 from claimloom.functions.labels import UNKNOWN, or_unknown
-from claimloom.operators.joins import attach, flag_members
-from claimloom.operators.shaping import stack
-from claimloom.plans.claims.evidence import TREATMENT_LABELS
+from claimloom.operators.joins import attach, flag_members, keep_members, lookup
+from claimloom.operators.shaping import spread, stack, union_all
+from claimloom.operators.staging import stage
+from claimloom.plans.attribution.roles import ROLES
+from claimloom.plans.claims.evidence import TREATMENT_LABELS, Windows
+from claimloom.plans.claims.feeds import CLAIM_KEY, is_medical, is_paid
 from claimloom.plans.patients.profile import NEW_DRUG_AGE_LIMIT
 
 MASTER_COLUMNS = (
@@ -22,6 +25,7 @@ MASTER_COLUMNS = (
     "severity", "conditions",
     "primary_payer", "secondary_payer", "latest_plan_id", "latest_insurance",
 )
+ROLE_DETAILS = ("npi", "provider_name", "specialty", "hco_name", "visits", "last_visit")
 
 
 def reportable_patients(attribution: DataFrame, profiles: DataFrame, therapies: DataFrame) -> DataFrame:
@@ -34,12 +38,28 @@ def reportable_patients(attribution: DataFrame, profiles: DataFrame, therapies:
     return patients.where(~is_true(F.expr("gender = 'F' AND latest_class = 'support'")))
 
 
+def stage_counted_claims(claims: DataFrame, cohort_ids: DataFrame, windows: Windows) -> DataFrame:
+    """The cohort's claims that count for comorbidities or payers, from one filtered scan of the feeds.
+
+    Every cohort patient also gets an empty row, so that those without such a claim get the defaults.
+    """
+    counted = claims.where(is_medical() & windows.long.holds() | is_paid() & windows.short.holds())
+    narrow = counted.select(*CLAIM_KEY, "patient_id", "claim_date", "result", "plan_id", "dx_codes")
+    return union_all([stage(keep_members(narrow, cohort_ids, "patient_id")), cohort_ids])
+
+
 def assemble_master(
     patients: DataFrame, milestones: DataFrame, comorbidities: DataFrame, payers: DataFrame
 ) -> DataFrame:
     return attach(patients, "patient_id", milestones, comorbidities, payers).select(*MASTER_COLUMNS)
 
 
+def dashboard(patients: DataFrame, roles: DataFrame, territory_names: DataFrame) -> DataFrame:
+    """The master rows with the names of their territory and region, and the `ROLE_DETAILS` of every role."""
+    wide = spread(roles, ["patient_id"], "role", ROLES, ROLE_DETAILS)
+    return attach(lookup(patients, territory_names, "territory_id"), "patient_id", wide)
+
+
 def summarise_territories(attribution: DataFrame, milestones: DataFrame, active_since: date) -> DataFrame:
     """Cohort patients per territory and specialty, with how recently they were seen and treated."""
     return (

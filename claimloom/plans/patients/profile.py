@@ -1,21 +1,21 @@
 """One demographic profile per patient."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.arrays import latest_first, lowest_first
-from claimloom.functions.columns import is_true, named
+from claimloom.functions.columns import named
 from claimloom.functions.labels import UNKNOWN, band_of
+from claimloom.sources.code_lists import CodeList
 
 AGE_BANDS = {"<5": (None, 4), "5-10": (5, 10), "11-16": (11, 16), "17+": (17, None)}
 NEW_DRUG_AGE_LIMIT = 17
 """The new drug is meant for patients below this age."""
 
 
-def build_profiles(patients: DataFrame, report_date: date, screening_states: Sequence[str]) -> DataFrame:
+def build_profiles(patients: DataFrame, report_date: date, screening_states: CodeList) -> DataFrame:
     """Reduce disagreeing records to one: the earliest birth year and the address valid longest.
 
     Gender comes from the same record as the birth year, and ZIP from the same address as the state.
@@ -36,7 +36,7 @@ def build_profiles(patients: DataFrame, report_date: date, screening_states: Seq
     )
     birth_year = F.year("person.born.value")
     age = report_date.year - birth_year
-    return (
+    profiles = (
         patients.select("patient_id", person.alias("person"), F.array_min(homes).alias("home"))
         .groupBy("patient_id")
         .agg(*named(person=F.min("person"), home=F.min("home")))
@@ -49,7 +49,7 @@ def build_profiles(patients: DataFrame, report_date: date, screening_states: Seq
                 age_band=band_of(age, AGE_BANDS, UNKNOWN),
                 state="home.state.value",
                 zip3="home.zip3.value",
-                screening_state=is_true(F.col("home.state.value").isin(list(screening_states))),
             )
         )
     )
+    return screening_states.flag(profiles, "screening_state", "state")

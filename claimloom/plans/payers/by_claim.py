@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.aggregates import joined_set
+from claimloom.functions.aggregates import any_row, joined_set
 from claimloom.functions.columns import is_true, named, or_else
 from claimloom.functions.dates import DateRange
 from claimloom.functions.labels import UNKNOWN, band_of, or_unknown
@@ -23,7 +23,8 @@ def detail_by_claim(
 ) -> DataFrame:
     """Treatment claims per cell and provider or organisation; a patient may count in several rows."""
     contacts = (
-        claims.where(window.holds() & codes.is_evidence(*TREATMENT_LABELS))
+        codes.mark(claims)
+        .where(window.holds() & codes.is_evidence(*TREATMENT_LABELS))
         .groupBy("patient_id", "npi", "plan_id")
         .agg(*named(claims=F.count_distinct(*CLAIM_KEY), last_tx_date=F.max("claim_date")))
     )
@@ -41,7 +42,8 @@ def mix_by_insurance(
 ) -> DataFrame:
     """Paid claims, and those for the legacy drug, by insurance group and age group."""
     per_plan = (
-        claims.where(is_paid() & window.holds())
+        codes.mark(claims)
+        .where(is_paid() & window.holds())
         .select(*CLAIM_KEY, "patient_id", "plan_id", is_true(codes.is_evidence("legacy")).alias("legacy"))
         .distinct()
         .groupBy("patient_id", "plan_id")
@@ -76,7 +78,8 @@ def score_plans(
     )
     outcomes = {result.lower(): F.count_if(F.col("result") == result) for result in FILL_RESULTS}
     fills = (
-        claims.where(~is_medical() & window.holds() & codes.carries("legacy", by=["NDC"]))
+        codes.mark(claims)
+        .where(~is_medical() & window.holds() & codes.carries("legacy", by=["NDC"]))
         .select("plan_id", "claim_id", "result", "pharmacy_channel")
         .distinct()
         .groupBy("plan_id")
@@ -102,15 +105,18 @@ def score_plans(
 
 
 def count_new_patients(evidence: DataFrame, window: DateRange, quarter: DateRange, month: DateRange) -> DataFrame:
-    """Per plan, its treated patients and those whose first insured treatment is in the quarter or month."""
-    members = stage(
-        evidence.where(has_kind("TX") & window.holds() & F.isnotnull("plan_id"))
+    """Per plan, the patients it treated in the window, and those whose first treatment is in the quarter or month.
+
+    The first treatment is the first ever: at any date, and under any plan or none.
+    """
+    treated = stage(
+        evidence.where(has_kind("TX"))
         .groupBy("patient_id", "plan_id")
-        .agg(F.min("claim_date").alias("claim_date"))
+        .agg(*named(first_date=F.min("claim_date"), in_window=any_row(window.holds())))
     )
-    starts = members.groupBy("patient_id").agg(F.min("claim_date").alias("started"))
+    starts = treated.groupBy("patient_id").agg(F.min("first_date").alias("started"))
     return (
-        lookup(members, starts, "patient_id")
+        lookup(treated.where("in_window AND plan_id IS NOT NULL"), starts, "patient_id")
         .groupBy("plan_id")
         .agg(
             *named(

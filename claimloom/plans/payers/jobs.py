@@ -41,6 +41,12 @@ def current_covered_lives(spark: SparkSession, input_dir: str) -> DataFrame:
     return lives.count_current_lives(run.claims, run.directory, run.plan_payers)
 
 
+def parent_segment_lives(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Count insured lives and recently treated patients by the payer's parent company and insurance segment."""
+    run = Run(spark, input_dir, study=study)
+    return lives.count_by_parent(run.claims, run.evidence, run.windows.short, run.raw["plans"])
+
+
 def patient_payer_spine(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Give each patient of the master table one provider, territory and payer, and flag newcomers."""
     return _spine(Run(spark, input_dir, study=study))
@@ -108,7 +114,10 @@ def plan_scorecard(
 
 
 def plan_new_patients(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Count each plan's patients who started treatment in the cutoff's calendar quarter and month."""
+    """Count each plan's patients whose first treatment ever is in the cutoff's calendar quarter and month.
+
+    A plan's patients are those with a treatment under it from `study.treatment_start` through the cutoff.
+    """
     run = Run(spark, input_dir, study=study)
     return by_claim.count_new_patients(run.evidence, run.windows.short, run.periods["QTD"], run.periods["MTD"])
 
@@ -143,7 +152,7 @@ def _dimension(run: Run) -> DataFrame:
 
 
 def _owners(run: Run) -> DataFrame:
-    return names.account_owners(run.lists.table("payer_account"), run.lists.labels("payer_rule"))
+    return names.account_owners(run.lists.table("payer_account"), run.lists["payer_rule"])
 
 
 def _lives(run: Run) -> DataFrame:

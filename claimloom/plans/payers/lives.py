@@ -1,15 +1,25 @@
 """Covered lives: distinct patients over all claims, whatever their codes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimloom.functions.aggregates import any_row
 from claimloom.functions.columns import named
+from claimloom.functions.dates import DateRange
+from claimloom.functions.labels import ALL, or_unknown
+from claimloom.functions.numbers import percent
+from claimloom.operators.joins import lookup
 from claimloom.operators.ranking import first_per_key
-from claimloom.plans.payers.levels import CELL, at_levels, member_cells, place_claims
+from claimloom.operators.shaping import union_all
+from claimloom.plans.claims.evidence import has_kind
+from claimloom.plans.payers.levels import CELL, NATIONAL, at_levels, member_cells, place_claims
 
 SKETCH_BITS = 14
 """2 ** 14 registers give a standard error of 0.8 percent."""
 
+OWNER_LEVELS = ["PARENT_SEGMENT", "PARENT", "SEGMENT", NATIONAL]
+"""In the order of the grouping ids of a cube over parent and segment."""
+
 
 def count_lives(claims: DataFrame, directory: DataFrame, plan_payers: DataFrame) -> DataFrame:
     """Exact lives at every level. Claims shrink to distinct patient, provider and plan before any join."""
@@ -44,3 +54,27 @@ def count_current_lives(claims: DataFrame, directory: DataFrame, plan_payers: Da
     )
     current = first_per_key(insured, "patient_id", [F.desc("latest"), F.desc("plan_id"), F.desc_nulls_last("npi")])
     return at_levels(place_claims(current, directory, plan_payers)).groupBy(*CELL).agg(F.count("*").alias("lives"))
+
+
+def count_by_parent(claims: DataFrame, evidence: DataFrame, window: DateRange, plans: DataFrame) -> DataFrame:
+    """Distinct patients with any claim, and with a treatment in the window, under each parent's and segment's plans.
+
+    A patient counts once in every row that applies, so `lives_pct`, the share of all insured lives, can add up to
+    more than 100. Where a plan's rows disagree, the greatest name and segment stand.
+    """
+    treatments = evidence.where(has_kind("TX") & window.holds()).selectExpr("patient_id", "plan_id", "true AS treated")
+    treated = any_row("treated").alias("treated")
+    insured = union_all([claims.select("patient_id", "plan_id"), treatments]).dropna(subset=["patient_id", "plan_id"])
+    owners = plans.groupBy("plan_id").agg(*named(parent=F.max("parent_name"), segment=F.max("insurance_segment")))
+    members = lookup(insured.groupBy("patient_id", "plan_id").agg(treated), owners, "plan_id")
+    owner = ["parent", "segment"]
+    sets = [["patient_id", *keys] for keys in (owner, ["parent"], ["segment"], [])]
+    return (
+        members.withColumns({name: or_unknown(name) for name in owner})
+        .groupingSets(sets, "patient_id", *owner)
+        .agg(treated, F.get(F.lit(OWNER_LEVELS), F.grouping_id().cast("int")).alias("level"))
+        .fillna(ALL, owner)
+        .groupBy("level", *owner)
+        .agg(*named(lives=F.count("*"), treated_patients=F.count_if("treated")))
+        .withColumn("lives_pct", percent("lives", F.max("lives").over(Window.partitionBy())))
+    )

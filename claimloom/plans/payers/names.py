@@ -1,32 +1,26 @@
 """The payer dimension: one row per plan, with payer names folded into payer groups."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.arrays import first_entry
 from claimloom.functions.columns import named, or_else
-from claimloom.functions.labels import decode, first_match, text_array
+from claimloom.functions.labels import first_match
 from claimloom.operators.joins import lookup
 from claimloom.operators.ranking import number_rows
+from claimloom.sources.code_lists import CodeList
 
 FIRST_PAYER_KEY = 1001
 
 
-def fold_name(name: str, rules: Mapping[str, str]) -> Column:
-    """The group of the first rule whose keyword is in the upper-cased name, else the name itself."""
-    keyword = first_entry(text_array(rules), lambda keyword: F.contains(F.upper(name), keyword))
-    return F.coalesce(decode(keyword, rules), name)
+def fold_names(rows: DataFrame, name: str, rules: CodeList) -> DataFrame:
+    """Add the `payer`: the group of the first rule whose keyword is in the upper-cased name, else the name itself."""
+    return rules.label_by_keyword(rows, "payer", F.upper(name)).withColumn("payer", F.coalesce("payer", name))
 
 
-def plan_payers(plans: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+def plan_payers(plans: DataFrame, rules: CodeList) -> DataFrame:
     """One row per plan; where its rows disagree, the greatest name and insurance group stand."""
-    return (
-        plans.groupBy("plan_id")
-        .agg(*named(source_name=F.max("payer_name"), insurance_group=F.max("insurance_group")))
-        .withColumn("payer", fold_name("source_name", rules))
-    )
+    greatest = named(source_name=F.max("payer_name"), insurance_group=F.max("insurance_group"))
+    return fold_names(plans.groupBy("plan_id").agg(*greatest), "source_name", rules)
 
 
 def with_payer_keys(payers: DataFrame) -> DataFrame:
@@ -38,9 +32,9 @@ def with_payer_keys(payers: DataFrame) -> DataFrame:
     )
 
 
-def account_owners(managed_accounts: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+def account_owners(managed_accounts: DataFrame, rules: CodeList) -> DataFrame:
     """The director who owns each payer on the managed-account list."""
-    return managed_accounts.groupBy(fold_name("code", rules).alias("payer")).agg(F.max("label").alias("owner"))
+    return fold_names(managed_accounts, "code", rules).groupBy("payer").agg(F.max("label").alias("owner"))
 
 
 def reconcile(payers: DataFrame, owners: DataFrame) -> DataFrame:

@@ -125,7 +125,8 @@ def measure_patients(
         .agg(*named(claims=F.count_distinct(*CLAIM_KEY), last_tx_date=F.max("claim_date")))
     )
     denied = (
-        claims.where(window.holds() & (F.col("result") == "REJECTED") & codes.carries(by=["NDC"]))
+        codes.mark(claims)
+        .where(window.holds() & (F.col("result") == "REJECTED") & codes.carries(by=["NDC"]))
         .groupBy("patient_id")
         .agg(F.count_distinct("claim_id").alias("denials"))
     )
@@ -157,7 +158,7 @@ def rate_adjudication(
     spine: DataFrame, evidence: DataFrame, claims: DataFrame, codes: StudyCodes, window: DateRange
 ) -> DataFrame:
     """Per cell and drug, how its patients' fills were adjudicated. Rates come from summed counts."""
-    fills = claims.where(~is_medical() & window.holds() & codes.carries(*DRUGS, by=["NDC"]))
+    fills = codes.mark(claims).where(~is_medical() & window.holds() & codes.carries(*DRUGS, by=["NDC"]))
     filled = (
         stack(fills, "drug", "carried", {drug: codes.carries(drug, by=["NDC"]) for drug in DRUGS})
         .where("carried")

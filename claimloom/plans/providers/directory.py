@@ -6,11 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.columns import either, is_true, named
+from claimloom.functions.columns import either, named
 from claimloom.functions.labels import first_match
 from claimloom.functions.text import zip5
 from claimloom.operators.joins import lookup
 from claimloom.plans.providers.territories import with_territory
+from claimloom.sources.code_lists import CodeList
 
 
 class SpecialtyRule(NamedTuple):
@@ -55,28 +56,24 @@ def organizations(providers: DataFrame) -> DataFrame:
 
 
 def classify_clinicians(
-    providers: DataFrame,
-    denied: Sequence[str],
-    allowed: Sequence[str],
-    rules: Sequence[SpecialtyRule] = SPECIALTY_RULES,
+    providers: DataFrame, denied: CodeList, allowed: CodeList, rules: Sequence[SpecialtyRule] = SPECIALTY_RULES
 ) -> DataFrame:
     """One row per individual with specialty group, priority and eligibility for attribution.
 
     Specialties that see a patient only in passing are denied, unless an allowed secondary one lifts that.
     """
     fits = {rule: rule.fits() for rule in rules}
-    primary = F.col("primary_specialty")
-    eligible = (primary.isNotNull() & ~primary.isin(list(denied))) | F.col("secondary_specialty").isin(list(allowed))
+    flagged = denied.flag(individuals(providers), "denied", "primary_specialty")
     has_name = F.coalesce("first_name", "last_name").isNotNull()
     return (
-        individuals(providers)
+        allowed.flag(flagged, "allowed", "secondary_specialty")
         .select(
             named(
                 npi="npi",
                 name=F.when(has_name, F.concat_ws(" ", "first_name", "last_name")),
                 priority=first_match(((fits[rule], rule.priority) for rule in rules), OTHER_SPECIALTY.priority),
                 specialty=first_match(((fits[rule], rule.group) for rule in rules), OTHER_SPECIALTY.group),
-                eligible=is_true(eligible),
+                eligible="primary_specialty IS NOT NULL AND NOT denied OR allowed",
                 hco_npi="hco_primary_npi",
                 zip=zip5("zip"),
             )

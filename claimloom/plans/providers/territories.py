@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.aggregates import sorted_set
 from claimloom.functions.arrays import lowest_first
+from claimloom.functions.labels import ALL, UNKNOWN
 from claimloom.functions.text import zip5
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import attach, lookup
+from claimloom.operators.ranking import most_frequent
 
 ALIGNMENT_COLUMNS = ("territory_id", "territory_name", "region_id", "state")
+AREA_COLUMNS = ("region_id", "region_name", "territory_id", "territory_name")
+AREA_LEVELS = {"TERRITORY": AREA_COLUMNS, "REGION": AREA_COLUMNS[:2], "NATIONAL": ()}
 
 
 def _by_zip(alignment: DataFrame) -> GroupedData:
@@ -29,6 +33,24 @@ def zip_territories(alignment: DataFrame) -> DataFrame:
     return _by_zip(alignment.where("territory_id IS NOT NULL")).agg(F.min("territory_id").alias("territory_id"))
 
 
+def name_territories(alignment: DataFrame) -> DataFrame:
+    """One row per territory with the name and region that most of its ZIP rows give, the lowest on ties."""
+    assigned = alignment.where(F.isnotnull("territory_id") & zip5("zipcode").isNotNull())
+    usual = (most_frequent(assigned, "territory_id", column) for column in ("territory_name", "region_id"))
+    placed = attach(assigned.select("territory_id").distinct(), "territory_id", *usual)
+    return lookup(placed, most_frequent(assigned, "region_id", "region_name"), "region_id").fillna(UNKNOWN)
+
+
+def sales_areas(territory_names: DataFrame) -> DataFrame:
+    """(territory_id, area) for the three areas that a territory counts in: itself, its region and the nation."""
+
+    def area(level: str) -> Column:
+        names = [(F.col(name) if name in AREA_LEVELS[level] else F.lit(ALL)).alias(name) for name in AREA_COLUMNS]
+        return F.struct(F.lit(level).alias("level"), *names)
+
+    return territory_names.select("territory_id", F.explode(F.array(*map(area, AREA_LEVELS))).alias("area"))
+
+
 def with_territory(rows: DataFrame, zip_code: Column, territories: DataFrame) -> DataFrame:
     """Add the `territory_id` of a five-digit ZIP; null if it has none."""
     return lookup(rows.withColumn("zip5", zip_code), territories, "zip5").drop("zip5")

@@ -1,7 +1,8 @@
 """One run of a job: its inputs, its outputs, and the datasets that several subjects share."""
 
+import hashlib
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import cached_property, partial
 
@@ -21,7 +22,7 @@ from claimloom.plans.patients import insurance, journey, master, profile
 from claimloom.plans.payers import names
 from claimloom.plans.providers import directory, mastering, registry, territories
 from claimloom.sources.code_lists import CodeLists
-from claimloom.sources.filesystem import unused_path
+from claimloom.sources.filesystem import exists, unused_path
 from claimloom.sources.raw import RawTables
 from claimloom.sources.store import TableStore
 from claimloom.study import DEFAULT_STUDY, Study
@@ -30,6 +31,18 @@ THERAPY_DETAILS = ("by_ndc",)
 INSURANCE_DETAILS = (*THERAPY_DETAILS, *feeds.CLAIM_KEY, "plan_id")
 """The details of shared evidence that `Run.patients` and `Run.insured_patients` need."""
 
+_FEEDS = ("medical_events", "pharmacy_events")
+# The tables that can be published, with the raw tables and the study settings that their rows depend on.
+_BASES = {
+    "data_cutoff": (_FEEDS, ()),
+    "unify_claims": (_FEEDS, ("final_fills_only",)),
+    "study_claims": (
+        (*_FEEDS, "code_lists"),
+        ("final_fills_only", "launch_date", "diagnosis_start", "treatment_start"),
+    ),
+    "patient_conditions": ((*_FEEDS, "code_lists"), ("final_fills_only",)),
+}
+
 _log = logging.getLogger("claimloom")
 
 
@@ -41,7 +54,7 @@ class Run:
 
     Four costly tables can be *published* by running their job with the input folder as its output:
     `data_cutoff`, `unify_claims`, `study_claims` and `patient_conditions`. Runs on that folder then
-    start from them instead of the feeds, so publish them again after every delivery.
+    start from them instead of the feeds, as long as they see the same input files and study settings.
     """
 
     def __init__(
@@ -75,17 +88,28 @@ class Run:
         return whole
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a table that later jobs start from; this run does so too."""
+        """Store a table that later jobs start from; this run does so too. Beside the raw tables, note its basis."""
         self._published[name] = self.store.replace(name, rows)
+        if exists(self.spark, f"{self.store.root}/{_FEEDS[0]}.parquet"):
+            self.store.tag(name, self._basis(name))
         return self._published[name]
 
     def _published_or(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table as this run, or an earlier one in the input folder, published it; else built afresh."""
         if name not in self._published and self._earlier.exists(name):
-            _log.info("starting from the published table %s", name)
-            self._published[name] = self._earlier.read(name)
+            if self._earlier.has_tag(name, self._basis(name)):
+                _log.info("starting from the published table %s", name)
+                self._published[name] = self._earlier.read(name)
+            else:
+                _log.warning("ignoring the published table %s, which has other inputs or settings", name)
         return self._published[name] if name in self._published else build()
 
+    def _basis(self, name: str) -> str:
+        """A digest of the input files and the study settings from which this run would build the table."""
+        tables, settings = _BASES[name]
+        basis = [self.raw.fingerprint(*tables), *(getattr(self.study, setting) for setting in settings)]
+        return hashlib.sha256(" ".join(map(str, basis)).encode()).hexdigest()
+
     def report(self, subject: str, **counts: int) -> None:
         """Log how many rows a step read, kept or dropped, and add that to the `load_reports` table."""
         _log.info("%s: %s", subject, ", ".join(f"{name}={count}" for name, count in counts.items()))
@@ -101,7 +125,7 @@ class Run:
 
     @cached_property
     def study_codes(self) -> evidence.StudyCodes:
-        return evidence.StudyCodes(self.lists.entries("study"), self.study.launch_date)
+        return evidence.StudyCodes(self.lists["study"], self.study.launch_date)
 
     def find_coverage(self) -> DataFrame:
         return feeds.feed_coverage(self.raw["medical_events"], self.raw["pharmacy_events"])
@@ -164,10 +188,17 @@ class Run:
     def territory_ids(self) -> DataFrame:
         return self.territories.select("territory_id").distinct()
 
+    @cached_property
+    def territory_names(self) -> DataFrame:
+        return stage(territories.name_territories(self.raw["zip_territory"]))
+
+    def classify_clinicians(self, rules: Sequence[directory.SpecialtyRule]) -> DataFrame:
+        denied, allowed = self.lists["denied_specialty"], self.lists["allowed_specialty"]
+        return directory.classify_clinicians(self.raw["providers"], denied, allowed, rules)
+
     @cached_property
     def clinicians(self) -> DataFrame:
-        denied, allowed = self.lists.codes("denied_specialty"), self.lists.codes("allowed_specialty")
-        return directory.classify_clinicians(self.raw["providers"], denied, allowed)
+        return self.classify_clinicians(directory.SPECIALTY_RULES)
 
     def build_directory(self) -> DataFrame:
         return directory.place_clinicians(self.clinicians, self.raw["providers"], self.territories)
@@ -203,13 +234,13 @@ class Run:
 
     @cached_property
     def plan_payers(self) -> DataFrame:
-        return names.plan_payers(self.raw["plans"], self.lists.labels("payer_rule"))
+        return names.plan_payers(self.raw["plans"], self.lists["payer_rule"])
 
     # Patients
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return profile.build_profiles(self.raw["patients"], self.study.report_date, self.lists.codes("screening_state"))
+        return profile.build_profiles(self.raw["patients"], self.study.report_date, self.lists["screening_state"])
 
     @cached_property
     def cohort(self) -> DataFrame:
@@ -248,7 +279,7 @@ class Run:
 
     @cached_property
     def milestones(self) -> DataFrame:
-        return journey.find_milestones(self.evidence, self.windows, self.lists.labels("place"))
+        return journey.find_milestones(self.evidence, self.windows, self.lists["place"])
 
     @cached_property
     def therapies(self) -> DataFrame:

@@ -1,13 +1,24 @@
 """The analysts' code sets, dictionaries and rules."""
 
-from collections import defaultdict
+from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SETTING_LISTS = (
+from claimloom.functions.arrays import first_entry
+from claimloom.functions.codes import lists_any, split_codes
+from claimloom.functions.columns import ColumnLike, as_column, is_true
+from claimloom.functions.labels import decode, text_array
+from claimloom.functions.text import words
+from claimloom.operators.joins import flag_members, keep_members, lookup
+from claimloom.operators.pairs import containing
+
+MAX_LITERAL_ENTRIES = 1000
+"""Longer lists are joined instead of being written into the plan. Results do not depend on this number."""
+
+_USUALLY_SHORT = (
     "study",
     "severity",
     "place",
@@ -19,7 +30,6 @@ SETTING_LISTS = (
     "name_word",
     "street_word",
 )
-MAX_SETTING_ENTRIES = 20_000
 
 
 class Entry(NamedTuple):
@@ -29,48 +39,104 @@ class Entry(NamedTuple):
     label: str
 
 
-class CodeLists:
-    """Serves `code_lists` in two forms.
+@dataclass(frozen=True)
+class CodeList:
+    """One list of any size. Each method sets the column `name`, with the same values in both of its forms.
 
-    Dictionaries that may grow (conditions, procedures, aliases, routing) stay tables and are
-    joined. The short lists in `SETTING_LISTS` are settings of a run: they are read once, under a
-    size check, and become literals, so that a scan can filter on them without a join.
+    A short list has its `entries` at hand, lowest `entry_id` first, and becomes literals that a scan can filter on.
+    A long one has None there, and its `table` is joined; Spark broadcasts it or not by its measured size.
     """
 
+    table: DataFrame
+    entries: list[Entry] | None
+
+    def flag(self, rows: DataFrame, name: str, code: ColumnLike) -> DataFrame:
+        """Whether the code is on the list."""
+        if self.entries is not None:
+            return rows.withColumn(name, is_true(as_column(code).isin(list(self._labels))))
+        listed = self.table.select(F.col("code").alias("_code"))
+        return flag_members(rows.withColumn("_code", as_column(code)), listed, "_code", name).drop("_code")
+
+    def flag_any(self, rows: DataFrame, name: str, codes: str) -> DataFrame:
+        """Whether the pipe-separated column `codes` holds a code of the list."""
+        if self.entries is not None:
+            return rows.withColumn(name, is_true(lists_any(codes, self._labels)))
+        held = keep_members(rows.select(codes, F.explode(split_codes(codes)).alias("code")), self.table, "code")
+        return flag_members(rows, held, codes, name)
+
+    def label(self, rows: DataFrame, name: str, code: ColumnLike) -> DataFrame:
+        """The label of the code's first entry, or null."""
+        if self.entries is not None:
+            return rows.withColumn(name, decode(as_column(code), self._labels))
+        return _looked_up(rows, name, as_column(code), self.dictionary("_key", "_value"))
+
+    def label_by_keyword(self, rows: DataFrame, name: str, text: Column) -> DataFrame:
+        """The label of the first entry whose code occurs anywhere in the text, or null."""
+        if self.entries is not None:
+            keyword = first_entry(text_array(self._labels), lambda keyword: F.contains(text, keyword))
+            return rows.withColumn(name, decode(keyword, self._labels))
+        # An empty keyword occurs in every text; so does a space, once one is added to both.
+        texts = rows.select(text.alias("_key")).distinct().withColumn("padded", F.concat("_key", F.lit(" ")))
+        keywords = self.table.withColumn("keyword", F.expr("IF(code = '', ' ', code)"))
+        found = containing(texts, "padded", keywords, "keyword").where(F.contains("_key", "code"))
+        return _looked_up(rows, name, text, found.groupBy("_key").agg(F.min_by("label", "entry_id").alias("_value")))
+
+    def expand_words(self, rows: DataFrame, name: str, text: Column) -> DataFrame:
+        """The words of a non-null text with single spaces, and with labels in place of the listed ones."""
+        if self.entries is not None:
+            expanded = F.transform(words(text), lambda word: F.coalesce(decode(word, self._labels), word))
+            return rows.withColumn(name, F.array_join(expanded, " "))
+        texts = rows.select(text.alias("text")).distinct()
+        placed = self.label(texts.select("text", F.posexplode_outer(words("text")).alias("at", "word")), "full", "word")
+        in_order = F.array_sort(F.collect_list(F.struct("at", F.coalesce("full", "word").alias("word"))))
+        expanded = placed.groupBy("text").agg(F.array_join(in_order["word"], " "))
+        return _looked_up(rows, name, text, expanded.toDF("_key", "_value"))
+
+    def dictionary(self, code: str, label: str) -> DataFrame:
+        """One row per code with the label of its first entry, under the given column names."""
+        return self.table.groupBy(F.col("code").alias(code)).agg(F.min_by("label", "entry_id").alias(label))
+
+    @cached_property
+    def _labels(self) -> dict[str, str]:
+        labels: dict[str, str] = {}
+        for entry in self.entries:
+            labels.setdefault(entry.code, entry.label)
+        return labels
+
+
+class CodeLists:
+    """Serves the lists of the `code_lists` table, as in `lists["place"]`."""
+
     def __init__(self, code_lists: DataFrame):
         self._code_lists = code_lists
+        self._lists: dict[str, CodeList] = {}
+
+    def __getitem__(self, name: str) -> CodeList:
+        if name not in self._lists:
+            entries = self._short_lists if name in self._short_lists else self._read_if_short(name)
+            self._lists[name] = CodeList(self.table(name), entries.get(name))
+        return self._lists[name]
 
     def table(self, name: str) -> DataFrame:
         """All entries of a list: entry_id, code, code_type, label and category."""
         return self._code_lists.where(F.col("list_name") == name).drop("list_name")
 
     def dictionary(self, name: str, code: str, label: str) -> DataFrame:
-        """One row per code with the label of its first entry, under the given column names."""
-        return self.table(name).groupBy(F.col("code").alias(code)).agg(F.min_by("label", "entry_id").alias(label))
+        """`CodeList.dictionary`, without reading the list first."""
+        return CodeList(self.table(name), None).dictionary(code, label)
 
-    def entries(self, name: str) -> list[Entry]:
-        """The entries of a setting list, lowest `entry_id` first."""
-        if name not in SETTING_LISTS:
-            raise KeyError(f"'{name}' is not a setting list; join its table instead.")
-        return self._settings[name]
+    @cached_property
+    def _short_lists(self) -> dict[str, list[Entry]]:
+        """One read in place of one per list, for as long as these lists are short even together."""
+        return self._read_if_short(*_USUALLY_SHORT)
 
-    def codes(self, name: str) -> list[str]:
-        return list(self.labels(name))
+    def _read_if_short(self, *names: str) -> dict[str, list[Entry]]:
+        listed = self._code_lists.where(F.col("list_name").isin(*names))
+        rows = listed.select("list_name", *Entry._fields).take(MAX_LITERAL_ENTRIES + 1)
+        if len(rows) > MAX_LITERAL_ENTRIES:
+            return {}
+        return {name: sorted(Entry(*row[1:]) for row in rows if row[0] == name) for name in names}
 
-    def labels(self, name: str) -> dict[str, str]:
-        """Code to label of its first entry, in list order."""
-        labels: dict[str, str] = {}
-        for entry in self.entries(name):
-            labels.setdefault(entry.code, entry.label)
-        return labels
 
-    @cached_property
-    def _settings(self) -> dict[str, list[Entry]]:
-        listed = self._code_lists.where(F.col("list_name").isin(*SETTING_LISTS))
-        rows = listed.select("list_name", *Entry._fields).take(MAX_SETTING_ENTRIES + 1)
-        if len(rows) > MAX_SETTING_ENTRIES:
-            raise ValueError(f"The lists {SETTING_LISTS} may hold {MAX_SETTING_ENTRIES} entries in all.")
-        settings = defaultdict(list)
-        for name, *entry in sorted(rows):
-            settings[name].append(Entry(*entry))
-        return settings
+def _looked_up(rows: DataFrame, name: str, key: Column, values: DataFrame) -> DataFrame:
+    return lookup(rows.withColumn("_key", key), values, "_key").withColumn(name, F.col("_value")).drop("_key", "_value")

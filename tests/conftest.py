@@ -1,13 +1,16 @@
 import os
 import shutil
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from claimloom.session import build_session
 from claimloom.sources.store import TableStore
 from tests.builders import write_rows, write_tables
 from tests.messy import messy_tables
+from tests.oracle import executed_plan
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +52,20 @@ def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "output"))
 
 
+@pytest.fixture(scope="module")
+def written_plans(spark):
+    """The plans of all tables that are staged or stored, by the job description under which that happens."""
+    plans, write = defaultdict(list), DataFrameWriter.parquet
+
+    def noting_the_plan(writer: DataFrameWriter, path: str) -> None:
+        plans[spark.sparkContext.getLocalProperty("spark.job.description")].append(executed_plan(writer._df))
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+        yield plans
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings until the end of the test."""

@@ -89,6 +89,17 @@ def test_the_master_drops_only_known_females_on_support_alone(spark, tables, sto
     }
 
 
+def test_the_master_scans_each_feed_twice_and_pushes_the_window_into_the_second(spark, tables, written_plans, settings):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    late = [service(1, "2026-09-05", proc="J1743"), feed_end()]
+    table = patients.patient_360(spark, tables(medical_events=late))
+    assert rows_of(table, "patient_id", "severity", "primary_payer") == [(1, "Attenuated", None)]
+    scans = [line for plan in written_plans[None] for line in plan.splitlines() if "FileScan" in line]
+    for feed, window in {"medical": "service_date,2020-08-01", "pharmacy": "fill_date,2023-08-01"}.items():
+        pushed = [f"GreaterThanOrEqual({window})" in scan for scan in scans if f"{feed}_events" in scan]
+        assert pushed == [False, True]
+
+
 def test_a_patient_under_two_payers_counts_once_nationally(spark, tables):
     medical = [service(1, "2024-01-01", plan_id=1), service(1, "2024-01-01", plan_id=2)]
     folder = tables(

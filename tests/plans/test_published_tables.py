@@ -3,31 +3,54 @@
 from dataclasses import replace
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from claimloom.plans.claims import jobs as claims
 from claimloom.plans.conditions import jobs as conditions
 from claimloom.plans.patients import jobs as patients
+from claimloom.plans.run import Run
 from claimloom.study import DEFAULT_STUDY
 from tests.builders import LEGACY_NDC, code_lists, day, feed_end, fill, rows_of, service, write_rows
 
 CONDITION_LISTS = code_lists(("condition", "F41", "DX", "anxiety", "neurological"))
 
 
-def test_later_jobs_start_from_published_tables_until_they_are_published_again(spark, tables):
-    def publish() -> None:
-        for job in (claims.data_cutoff, claims.unify_claims, claims.study_claims, conditions.patient_conditions):
-            job(spark, folder, output_dir=folder)
+def reads_the_feeds(rows: DataFrame) -> bool:
+    return any("medical_events" in file for file in rows.inputFiles())
+
 
-    def reports() -> list[list[tuple]]:
-        milestones, matrix = patients.treatment_milestones(spark, folder), conditions.condition_matrix(spark, folder)
-        return [rows_of(milestones, "patient_id", "latest_tx_date"), rows_of(matrix, "patient_id")]
+def test_later_jobs_start_from_published_tables_until_a_new_delivery(spark, tables):
+    def reports() -> list[DataFrame]:
+        milestones = patients.treatment_milestones(spark, folder).select("patient_id", "latest_tx_date")
+        return [milestones, Run(spark, folder).conditions.select("patient_id")]
 
     folder = tables(medical_events=[service(1, "2024-01-01", "F41", "J1743"), feed_end()], code_lists=CONDITION_LISTS)
-    publish()
+    for job in (claims.data_cutoff, claims.unify_claims, claims.study_claims, conditions.patient_conditions):
+        job(spark, folder, output_dir=folder)
+    assert list(map(rows_of, reports())) == [[(1, day("2024-01-01"))], [(1,)]]
+    assert not any(map(reads_the_feeds, reports()))
+
     delivery = [service(2, "2021-01-01", "F41", "J1743"), service(0, "2021-02-01")]
     write_rows(Path(folder) / "medical_events.parquet", "medical_events", delivery)
-    assert reports() == [[(1, day("2024-01-01"))], [(1,)]]
-    publish()
-    assert reports() == [[(2, day("2021-01-01"))], [(2,)]]
+    assert list(map(rows_of, reports())) == [[(2, day("2021-01-01"))], [(2,)]]
+
+
+def test_published_evidence_is_ignored_under_another_launch_date_or_code_list(spark, tables):
+    folder = tables(medical_events=[service(1, "2026-02-01", proc="J3490"), service(2, "2026-02-01", proc="X1")])
+    claims.study_claims(spark, folder, output_dir=folder)
+    unrelated = Run(spark, folder, study=replace(DEFAULT_STUDY, report_date=day("2027-01-01")))
+    assert unrelated.evidence.isEmpty() and not reads_the_feeds(unrelated.evidence)
+
+    earlier = Run(spark, folder, study=replace(DEFAULT_STUDY, launch_date=day("2026-01-01")))
+    assert rows_of(earlier.evidence, "patient_id", "label") == [(1, "new")]
+    write_rows(Path(folder) / "code_lists.parquet", "code_lists", code_lists(("study", "X1", "PROC", "legacy")))
+    assert rows_of(Run(spark, folder).evidence, "patient_id", "label") == [(2, "legacy")]
+
+
+def test_a_stored_table_of_code_families_is_not_taken_for_whole_codes(spark, tables):
+    folder = tables(medical_events=[service(1, "2024-01-01", "F41.1")], code_lists=CONDITION_LISTS)
+    assert conditions.patient_conditions(spark, folder, output_dir=folder, families=True).count() == 1
+    assert Run(spark, folder).conditions.isEmpty()
 
 
 def test_codes_match_as_families_only_on_request(spark, tables):

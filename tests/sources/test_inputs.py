@@ -1,28 +1,9 @@
 import pytest
 
-from claimloom.sources import code_lists, raw
-from tests import builders
+from claimloom.sources import raw
 from tests.oracle import executed_plan
 
 
-def test_the_first_entry_of_a_code_wins_in_both_forms(spark, tables):
-    entries = builders.code_lists(("place", "11", "TEXT", "Office"), ("place", "11", "TEXT", "Bureau"))
-    lists = code_lists.CodeLists(raw.RawTables(spark, tables(code_lists=entries[::-1]))["code_lists"])
-    assert (
-        lists.labels("place")
-        == builders.as_dict(lists.dictionary("place", "code", "label"), "code", "label")
-        == {"11": "Office"}
-    )
-    with pytest.raises(KeyError):
-        lists.entries("condition")
-
-
-def test_oversized_setting_lists_are_refused_rather_than_cut(spark, tables, monkeypatch):
-    monkeypatch.setattr(code_lists, "MAX_SETTING_ENTRIES", 3)
-    with pytest.raises(ValueError, match="3 entries"):
-        code_lists.CodeLists(raw.RawTables(spark, tables())["code_lists"]).entries("study")
-
-
 @pytest.mark.parametrize(("limit", "join"), [(10**9, "BroadcastHashJoin"), (1, "SortMergeJoin")])
 def test_a_dimension_is_only_broadcast_while_its_source_is_small(spark, input_dir, settings, monkeypatch, limit, join):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
