@@ -82,6 +82,17 @@ def test_payer_checks_find_planted_faults(refreshed):
     assert set(failures(suites.check_detail_agreement(partial)).values()) == {1}
 
 
+def test_plan_checks_find_planted_faults_in_the_stored_table(spark, tables, store):
+    sound = {"payer": "A", "lives": 5, "patients": 5, "fills": 3, "paid": 1, "rejected": 1, "reversed": 1}
+    sound |= {"rejection_rate": 1.0, "payer_rank": 1}
+    faults = [{}, {"payer": None}, {"payer_rank": 0}, {"patients": 6}, {"paid": 2}, {"rejection_rate": 1.1}]
+    rows = [sound | {"plan_id": number % 7} | fault for number, fault in enumerate([*faults, {}, {}])]
+    store.replace("plan_scorecard", spark.createDataFrame(rows))
+    checks = ["MISSING_PAYER", "MISSING_PAYER_RANK", "PATIENTS_LE_LIVES", "RESULTS_LE_FILLS", "RATE_BOUNDS"]
+    found = failures(quality.plan_scorecard_quality(spark, tables(), store.root))
+    assert found == dict.fromkeys(checks, 1) | {"DUPLICATE_GRAIN": 2}
+
+
 def test_structure_checks_count_missing_and_extra_columns_and_see_empty_tables(refreshed):
     reshaped = refreshed.read("payer_360").drop("owner", "lives").withColumn("note", F.lit("")).limit(0)
     assert failures(suites.check_payer_structure({"payer_360": reshaped})) == {
