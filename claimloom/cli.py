@@ -17,9 +17,9 @@ from claimloom.study import DEFAULT_STUDY, Study
 _COMMON_PARAMETERS = ("spark", "input_dir", "output_dir", "study")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run one job. A job that stores no table of its own has its result stored under its name."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     arguments = _parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("claimloom").setLevel(logging.INFO)
