@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.columns import is_true, named, or_else
 from claimloom.llm.links import FOUND_SCHEMA, classes, summarize_tile
-from claimloom.llm.segments import as_lists, bounds_of, owners, places, segment_sums
+from claimloom.llm.segments import as_lists, from_lists, owners, places, segment_sums
 from claimloom.llm.tasks import Columns, map_groups, sum_batches
 from claimloom.operators.joins import lookup
 from claimloom.operators.ranking import number_rows
-from claimloom.operators.staging import stage, staged, task_count
+from claimloom.operators.staging import stage, staged, task_count, use_all_cores
 
 _FANOUT = 16
 _LEAF_VECTORS = 128
@@ -72,7 +72,7 @@ def _with_digests(vectors: DataFrame, within: str | None) -> DataFrame:
 
 def _scaled(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Components and bounds. Each vector is scaled by a power of two, which is exact, so that no square overflows."""
-    values, bounds = embeddings.flatten().to_numpy().astype(np.float64), bounds_of(embeddings.value_lengths().to_numpy())
+    values, bounds = from_lists(embeddings.cast(pa.list_(pa.float64())))
     _, exponents = np.frexp(np.maximum.reduceat(np.abs(values), bounds[:-1]))
     return np.ldexp(values, -np.repeat(exponents, np.diff(bounds))), bounds
 
@@ -126,8 +126,8 @@ def _close_blocks(blocks: DataFrame, axes: int, epsilon: float) -> DataFrame:
     while (last := last // _FANOUT) > 0:
         levels.append(boxes(levels[-1], F.expr(f"`interval` div {_FANOUT}")))
 
-    gaps = (f"greatest(first_low[{at}] - second_high[{at}], second_low[{at}] - first_high[{at}], 0)" for at in range(axes))
-    close = F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps)) <= epsilon**2
+    squared_gap = "pow(greatest(first_low[{0}] - second_high[{0}], second_low[{0}] - first_high[{0}], 0), 2)"
+    close = F.expr(" + ".join(map(squared_gap.format, range(axes)))) <= epsilon**2
     pairs = levels[-1].where(F.col("interval") == 0).select("space", *named(first="0L", second="0L"))
     for level in reversed(levels):
         for side in ("first", "second"):
@@ -152,7 +152,7 @@ def _compare_blocks(blocks: DataFrame, pairs: DataFrame, threshold: float, epsil
         return summarize_tile(linked, tile[:split], tile[split:] if offset else None)
 
     wanted = pairs.withColumn("block", F.explode(F.array_distinct(F.array("first", "second"))))
-    tiles = blocks.join(wanted, ["space", "block"])
+    tiles = use_all_cores(blocks, "space", "block").join(wanted, ["space", "block"])
     return map_groups(tiles, ["space", "first", "second"], compare, FOUND_SCHEMA)
 
 

@@ -91,7 +91,7 @@ class HashTable:
     def score(self, rows: DataFrame, name: str, scorer: Scorer, result_type: str, model: Column) -> DataFrame:
         """Set the column `name` to what `scorer` makes of each row's `text` under its `model`, a long."""
         if self._broadcast is None:
-            return self._score_by_chunks(rows, name, scorer, result_type, model)
+            return self._score_chunks(rows, name, scorer, result_type, model)
         arrays = self._broadcast
         score = text_udf(lambda texts, models: _score_slice(scorer, texts, models, arrays.value), result_type)
         return rows.withColumn(name, score(whole_text(), model))
@@ -102,7 +102,7 @@ class HashTable:
             return None
         return self.entries.sparkSession.sparkContext.broadcast(SortedArrays(self.entries.toArrow()))
 
-    def _score_by_chunks(self, rows: DataFrame, name: str, scorer: Scorer, result_type: str, model: Column) -> DataFrame:
+    def _score_chunks(self, rows: DataFrame, name: str, scorer: Scorer, result_type: str, model: Column) -> DataFrame:
         chunks = stage(_in_chunks(rows, model))
         texts = chunks.select("chunk", "model", whole_text("row.text"))
 

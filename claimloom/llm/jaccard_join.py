@@ -134,7 +134,8 @@ def _final_regions(
         yield lookup(members, drop_members(sizes, useful, "region"), "region", "inner")
         if useful.isEmpty():
             return
-        members = keep_members(parts, useful, "region").withColumn("region", F.xxhash64("region", "pivot")).drop("pivot")
+        parts = keep_members(parts, useful, "region")
+        members = parts.withColumn("region", F.xxhash64("region", "pivot")).drop("pivot")
 
 
 def _region_sizes(members: DataFrame, keys: list[str], block_shingles: int) -> DataFrame:

@@ -16,7 +16,7 @@ from claimloom.llm.packing import cut_pieces, pack_pieces
 from claimloom.llm.ppm import train_ppm
 from claimloom.llm.quality_classifier import QualityClassifier, train_quality_classifier
 from claimloom.llm.quality_rules import apply_quality_rules
-from claimloom.llm.segments import bounds_of
+from claimloom.llm.segments import from_lists
 from claimloom.llm.token_files import read_token_files, write_token_files
 from claimloom.llm.unigram import train_unigram
 from claimloom.operators.staging import together
@@ -29,9 +29,9 @@ SOURCE_WEIGHTS = (1, 2, 3)
 _SMALL_BYTES_PER_CORE = 4 << 20
 
 
-def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the input folder. One small file cannot be split by a scan, so its rows are dealt to all cores."""
-    path, cores = f"{input_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
+    path, cores = f"{folder}/{name}.parquet", spark.sparkContext.defaultParallelism
     table = spark.read.parquet(path)
     small = len(table.inputFiles()) == 1 and size_in_bytes(spark, path) < cores * _SMALL_BYTES_PER_CORE
     return table.repartition(cores) if small else table
@@ -122,5 +122,6 @@ def token_export(
 
 
 def _crc32_of_ids(lists: pa.Array) -> pa.Array:
-    ids, bounds = lists.flatten().to_numpy().astype("<i4", copy=False), bounds_of(lists.value_lengths().to_numpy())
+    ids, bounds = from_lists(lists)
+    ids = ids.astype("<i4", copy=False)
     return pa.array([zlib.crc32(ids[start:stop]) for start, stop in pairwise(bounds.tolist())], pa.int64())

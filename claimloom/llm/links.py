@@ -32,7 +32,8 @@ def summarize_tile(linked: np.ndarray, left: pa.Table, right: pa.Table | None) -
         np.fill_diagonal(linked, links > 0)
         roots, _ = _class_roots(linked)
     else:
-        links = np.append(np.einsum("ij,j->i", linked, right["copies"].to_numpy()), np.einsum("ij,i->j", linked, copies))
+        right_copies = right["copies"].to_numpy()
+        links = np.append(np.einsum("ij,j->i", linked, right_copies), np.einsum("ij,i->j", linked, copies))
         nodes, roots = np.append(nodes, right["node"].to_numpy()), np.concatenate(_class_roots(linked))
     found = links > 0
     return nodes[found], nodes[roots[found]], links[found]

@@ -28,6 +28,7 @@ from claimloom.operators.staging import stage, staged, task_count
 Weights = Mapping[str | None, float]
 
 _UNLISTED = -1
+_MEMBER = ["fingerprint", "stream", "start"]
 
 
 @dataclass(frozen=True)
@@ -48,18 +49,18 @@ class Mixture:
         """What fills the slots: `n_words` of a document from its `first_word` on, at an `offset` in the block."""
         size = self.block_size
         blocks = F.expr(f"explode(sequence(start div {size}, (start + size - 1) div {size})) AS block")
-        parts = self.members.where("size > 0").select("doc_id", "source", "fingerprint", "stream", "start", "size", blocks)
+        parts = self.members.where("size > 0").select("*", blocks)
         begin = F.greatest("start", F.col("block") * size)
         end = F.least(F.col("start") + F.col("size"), F.col("block") * size + F.col("length"))
         placed = named(offset=begin % size, first_word=begin - F.col("start"), n_words=end - begin)
         joined = parts.join(self.slots, ["stream", "block"])
-        kept = "shard", "slot", "epoch", "doc_id", "source", "fingerprint", "stream", "start"
+        kept = "shard", "slot", "epoch", "doc_id", "source", *_MEMBER
         return joined.select(*kept, *placed).where("n_words > 0")
 
     def usage(self) -> DataFrame:
         """Per document: doc_id, size, source_size, target (of its source), taken (repeats counted) and source."""
-        taken = self.spans().groupBy("stream", "start", "fingerprint").agg(F.sum("n_words").alias("taken"))
-        joined = self.members.join(taken, ["stream", "start", "fingerprint"], "left")
+        taken = self.spans().groupBy(*_MEMBER).agg(F.sum("n_words").alias("taken"))
+        joined = self.members.join(taken, _MEMBER, "left")
         return joined.select("doc_id", "size", "source_size", "target", or_else("taken", 0).alias("taken"), "source")
 
     def blocks(self) -> DataFrame:
@@ -76,8 +77,8 @@ class Mixture:
         """
         # Where two spans meet, the end of one cancels the start of the other.
         ends = F.expr("inline(array((first_word AS word, 1 AS change), (first_word + n_words AS word, -1 AS change)))")
-        use = "fingerprint", "stream", "start", "epoch"
-        changes = self.spans().select(*use, ends).repartition(*use).groupBy(*use, "word")
+        use = *_MEMBER, "epoch"
+        changes = self.spans().select(*use, ends).repartition(*_MEMBER).groupBy(*use, "word")
         edges = changes.agg(F.sum("change").alias("change")).where("change != 0").groupBy(*use)
         runs = edges.agg(
             *named(
@@ -86,14 +87,12 @@ class Mixture:
             )
         )
         spans = F.expr("inline(zip_with(firsts, stops, (a, b) -> (a AS first_word, b - a AS n_words)))")
-        passages = self._with_text(runs.select("fingerprint", spans), [])
+        passages = self._with_text(runs.select(*_MEMBER, spans), [])
         return passages.select(F.col("row").withField("text", F.col("passage")).alias("row")).select("row.*")
 
     def _with_text(self, spans: DataFrame, details: Sequence[str]) -> DataFrame:
         """(row, span, passage) for every span. A document is shuffled and split into words only once."""
-        wanted = spans.groupBy("fingerprint").agg(
-            F.collect_list(F.struct("first_word", "n_words", *details)).alias("spans")
-        )
+        wanted = spans.groupBy(*_MEMBER).agg(F.collect_list(F.struct("first_word", "n_words", *details)).alias("spans"))
         rows = self.documents.select(_fingerprint(), F.struct("*").alias("row"))
         joined = first_per_key(rows, "fingerprint", ["fingerprint"]).join(wanted, "fingerprint")
         passages = text_udf(_cut_passages, "array<string>")(whole_text("row.text"), "spans.first_word", "spans.n_words")
@@ -115,7 +114,8 @@ def mix_sources(
 
     A source gives its target, rounded to whole words, and at most `max_epochs` times its size (`share_budget`).
     Blocks hold `block_size` words, but for the last of a source and the last one drawn from it. The result depends
-    on the rows and the `seed`, not on their order or partitioning.
+    on the rows and the `seed`, not on their order or partitioning. Every task that draws holds a few numbers per
+    weighted source.
 
     A null text has size 0 and is never taken. The null source is the key None, and a source without a weight is
     left out: its documents get target 0 and no source_size. Rows with null or repeated ids are documents like all
@@ -186,9 +186,9 @@ def _draw_slots(
 
 def _cut_passages(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Array:
     """The spans of words of each text. White space at a text's ends stays with its first and last word."""
-    words, bounds = split_words(texts), bounds_of(firsts.value_lengths().to_numpy())
-    text = owners(bounds)
-    first = words.bounds[text] + firsts.flatten().to_numpy()
+    first, bounds = from_lists(firsts)
+    words, text = split_words(texts), owners(bounds)
+    first = words.bounds[text] + first
     stop = first + counts.flatten().to_numpy()
     begins = np.where(first == words.bounds[text], words.edges[text], words.starts[first])
     ends = np.where(stop == words.bounds[text + 1], words.edges[text + 1], words.ends[stop - 1])
@@ -198,7 +198,7 @@ def _cut_passages(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Arr
 
 def _fingerprint() -> Column:
     """Equal for rows with the same id, source and text, which are interchangeable."""
-    return F.struct(F.col("doc_id"), F.xxhash64(F.isnull("source"), "source", "text").alias("hash")).alias("fingerprint")
+    return F.struct("doc_id", F.xxhash64(F.isnull("source"), "source", "text").alias("hash")).alias("fingerprint")
 
 
 def _source_order(name: str | None) -> tuple[bool, str]:

@@ -55,7 +55,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, group_pieces: int = 50_
     """
     numbered = stage(pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row")))
     total = numbered.count()
-    items = numbered.select("row", *named(length="CAST(piece.length AS LONG)", tie="xxhash64(piece.doc_id, piece.piece)"))
+    items = numbered.select("row", *named(length="BIGINT(piece.length)", tie="xxhash64(piece.doc_id, piece.piece)"))
     items = items.where(F.col("length").between(1, capacity))
     ranked = shuffled_starts(items, "length", ["tie"], F.lit(1), total // 64)
     group = F.pmod(F.col("start") + F.hash("length"), F.lit(max(-(-total // group_pieces), 1)))
@@ -76,7 +76,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, group_pieces: int = 50_
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of `pack_pieces`: its `ids`, their `length`, and the `doc_ids` and `offsets` of its pieces."""
+    """One row per sequence of `pack_pieces`: its `length` and `ids`, and its pieces' `doc_ids` and `offsets`."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id")
     return sequences.agg(*named(length="sum(length)", parts=parts)).select(

@@ -50,7 +50,8 @@ def join_tile(left: pa.Table, right: pa.Table | None, threshold: Threshold) -> C
     offset = 0 if right is None else len(left)
     linked = np.zeros((len(left), len(members) - offset), bool)
     for homes, visitors in tile.regions(np.arange(len(left)), np.arange(offset, len(members))):
-        linked[np.ix_(homes, visitors - offset)] = tile.links(homes, visitors) & (earlier.overlaps(homes, visitors) == 0)
+        first_meeting = earlier.overlaps(homes, visitors) == 0
+        linked[np.ix_(homes, visitors - offset)] = tile.links(homes, visitors) & first_meeting
     return summarize_tile(linked, left, right)
 
 

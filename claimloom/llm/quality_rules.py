@@ -20,7 +20,7 @@ def apply_quality_rules(
     columns: Sequence[str] = ("*",),
     min_words: int = 20,
     max_repeat_percent: int = 30,
-    margin: float = 0.2,
+    margin: float = 0.15,
     deviations: float = 4.0,
 ) -> DataFrame:
     """Judge every row of (text, lang) and return its `columns` with the verdict `kept` and the reasons for it.

@@ -26,6 +26,11 @@ def segment_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
+def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The elements of an Arrow array of lists without nulls, and their bounds."""
+    return lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy())
+
+
 def as_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as an Arrow array of lists."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

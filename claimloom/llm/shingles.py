@@ -89,8 +89,8 @@ def first_pivots(sets: DataFrame, threshold: Threshold) -> DataFrame:
         ranked = lookup(postings, shared, "shingle", "inner").withColumn("rank", from_commonest)
         rarest = ranked.where("rank >= needed").select("node", "shingle", F.sum("count").over(own).alias("centrality"))
         with staged(rarest) as rarest:
-            named_by = rarest.groupBy("shingle").agg(*named(pivot="max(struct(centrality, node)).node", sets="count(*)"))
-            met = lookup(rarest, named_by.where("sets > 1"), "shingle", "inner")
+            pivots = rarest.groupBy("shingle").agg(*named(pivot="max(struct(centrality, node)).node", sets="count(*)"))
+            met = lookup(rarest, pivots.where("sets > 1"), "shingle", "inner")
             return stage(met.groupBy("node").agg(F.collect_set("pivot").alias("pivots")))
 
 

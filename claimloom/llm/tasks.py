@@ -58,7 +58,8 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def from_bytes(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
     """The reverse of `utf8`: a string or binary array over the given bytes."""
-    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+    offsets = pa.py_buffer(bounds.astype(np.int32))
+    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:

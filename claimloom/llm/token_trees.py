@@ -6,7 +6,7 @@ with the leaves of the characters on either side, so that the outer cuts lie bet
 still hold. Only the sums above those leaves change.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -186,7 +186,7 @@ def _stored(trees: list[SegmentTree]) -> list[pa.Array]:
     return [pa.array([tree.nodes.tobytes() for tree in trees]), pa.array([tree.total(_TOKENS) for tree in trees])]
 
 
-def _with_fields(rows: DataFrame, fields: dict[str, str], function, *arguments: Column) -> DataFrame:
+def _with_fields(rows: DataFrame, fields: dict[str, str], function: Callable, *arguments: Column) -> DataFrame:
     result_type = ", ".join(f"{name} {kind}" for name, kind in fields.items())
     result = text_udf(function, result_type, ENCODE_SLICE_BYTES)(*arguments)
     return rows.withColumns({name: result[name] for name in fields})

@@ -30,8 +30,11 @@ def version_block(version: int) -> bytes:
 
 def test_both_versions_are_read_by_their_declared_lengths():
     parts = [
-        version_block(1), entry("http://a.test/with space", HEAD + TRICKY), entry("dns:a.test", b"", date="199611041421"),
-        version_block(2), entry("http://b.test/", HEAD, 2, date="20011399000000", kind="text/html; charset=x"),
+        version_block(1),
+        entry("http://a.test/with space", HEAD + TRICKY),
+        entry("dns:a.test", b"", date="199611041421"),
+        version_block(2),
+        entry("http://b.test/", HEAD, 2, date="20011399000000", kind="text/html; charset=x"),
     ]
     records = list(read_arc(io.BytesIO(b"".join(parts))))
     assert [record.offset for record in records] == [len(b"".join(parts[:count])) for count in range(5)]
@@ -86,7 +89,7 @@ def test_conversion_keeps_each_payload_once_and_can_be_repeated(spark, tmp_path)
     assert revisit["warc-refers-to-date"] == "1996-11-04T14:21:03Z"
 
     convert_arc_to_warc(list_archives(spark, str(source)), str(tmp_path / "again"))
-    first, second = ({path.name: path.read_bytes() for path in (tmp_path / name).iterdir()} for name in ("new", "again"))
+    first, second = ({file.name: file.read_bytes() for file in tmp_path.glob(run)} for run in ("new/*", "again/*"))
     assert first == second
     with pytest.raises(FileExistsError):
         convert_arc_to_warc(list_archives(spark, str(source)), str(tmp_path / "new"))
@@ -95,7 +98,8 @@ def test_conversion_keeps_each_payload_once_and_can_be_repeated(spark, tmp_path)
 def test_odd_files_and_paths(spark, tmp_path):
     (tmp_path / "empty.arc").write_bytes(b"")
     (tmp_path / "small.arc").write_bytes(entry("http://a.test/", HEAD + b"abc") * 2)
-    (tmp_path / "cut.arc.gz").write_bytes(gzip.compress(entry("http://a.test/", HEAD + prose(1, 90_000).encode()))[:-999])
+    whole = gzip.compress(entry("http://a.test/", HEAD + prose(1, 90_000).encode()))
+    (tmp_path / "cut.arc.gz").write_bytes(whole[:-999])
     paths = [(str(path),) for path in tmp_path.iterdir()]
     archives = with_clashes(table(spark, [*paths, *paths, (None,)], "path string"), "offset original date url")
     files = convert_arc_to_warc(archives, str(tmp_path / "new"), min_revisit_bytes=4)

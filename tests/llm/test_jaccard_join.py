@@ -73,7 +73,8 @@ def test_one_large_region_is_cut_on_several_levels_and_loses_no_link(spark, monk
 
 def test_pivots_save_most_comparisons_within_a_task_and_stay_exact():
     sets = [list(range(start, start + 180)) for start in range(0, 2400, 3)]
-    nodes = pa.table({"node": np.arange(800), "copies": [1] * 800, "shingles": sets, "earlier": [[n] for n in range(800)]})
+    nowhere = pa.array([[]] * 800, pa.list_(pa.int64()))
+    nodes = pa.table({"node": np.arange(800), "copies": [1] * 800, "shingles": sets, "earlier": nowhere})
     regions = _Tile(pa.array(sets), THRESHOLD).regions(np.arange(800), np.arange(800))
     assert sum(len(homes) * len(visitors) for homes, visitors in regions) < 0.15 * 800**2
     _, roots, links = join_tile(nodes, None, THRESHOLD)

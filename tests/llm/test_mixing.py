@@ -92,5 +92,6 @@ def test_the_job_meets_every_target_to_the_word(spark):
     usage = jobs.source_mix(spark, sample_dir()).toPandas()
     sources = usage.groupby("source").agg({"taken": "sum", "size": "sum", "target": "max", "source_size": "max"})
     assert len(usage) == 200 and (usage["taken"] <= 3 * usage["size"]).all()
-    assert ((sources["taken"] - sources["target"]).abs() <= 0.5).all() and sources["size"].equals(sources["source_size"])
+    assert ((sources["taken"] - sources["target"]).abs() <= 0.5).all()
+    assert sources["size"].equals(sources["source_size"])
     assert sources["target"].sum() == pytest.approx(usage["size"].sum())

@@ -63,7 +63,8 @@ def test_odd_rows_come_back_whole_from_the_sequences(spark):
     documents = with_clashes(table(spark, rows), "piece start length ids")
     pieces = with_clashes(cut_pieces(documents, TOKENIZER, end_id=2, capacity=64), "row group tie sequence_id offset")
     packed = pack_pieces(pieces, capacity=64, group_pieces=100)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     placed, expected, tokenizer = packed.collect(), [], Tokenizer.from_file(TOKENIZER)
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]

@@ -50,7 +50,8 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
 
 def test_without_labels_the_classifier_keeps_everything(spark, tmp_path):
     folder = write_input(spark, tmp_path, [(1, "one", "en", "a"), (2, None, None, None)], [])
-    assert corpus_pipeline.keep_classified(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).count() == 2
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert corpus_pipeline.keep_classified(spark, docs, folder).count() == 2
 
 
 def test_no_documents_give_no_sequences(spark, tmp_path):

@@ -52,8 +52,8 @@ def test_held_out_labels_are_predicted_and_scores_are_calibrated(spark):
 def test_the_classifier_takes_odd_rows_and_odd_labels(spark):
     examples = [(seed, junk(seed, 60) if seed % 2 else prose(seed, 60)) for seed in range(120)]
     labels = [(seed, 1 - seed % 2) for seed in range(120)] + [(0, 1), (2, None), (4, 7), (None, 0), (999, 0)]
-    documents = table(spark, [*examples, examples[0], (None, "no id")])
-    classifier = train_quality_classifier(with_clashes(documents, "quality target ratios"), table(spark, labels, LABELS))
+    documents = with_clashes(table(spark, [*examples, examples[0], (None, "no id")]), "quality target ratios")
+    classifier = train_quality_classifier(documents, table(spark, labels, LABELS))
     texts = [prose(500, 60), prose(500, 60), junk(501, 60), prose(502, 200_000), *ODD_TEXTS]
     result = classifier.classify(with_clashes(table(spark, enumerate(texts)), "score predicted"))
     found = as_dict(result, "doc_id", "score", "predicted")
@@ -92,7 +92,8 @@ def test_bands_reject_gibberish_templates_and_the_wrong_language(spark):
     rows += [(100, gibberish, "en"), (101, template, "en"), (102, prose(300, 60, "de"), "en")]
     judged = apply_quality_rules(table(spark, rows, TEXTS), columns=["doc_id"]).where("NOT kept")
     above = F.col("log_perplexity") > F.col("band_high")
-    assert rows_of(judged, "doc_id", "base_failed", above) == [(100, False, True), (101, False, False), (102, False, True)]
+    assert rows_of(judged, "doc_id", above) == [(100, True), (101, False), (102, True)]
+    assert judged.where("base_failed").isEmpty()
 
 
 def test_the_rules_keep_the_documents_labelled_good(spark):

@@ -133,7 +133,7 @@ def test_token_files_hold_odd_rows_in_the_order_of_their_ids(spark, tmp_path):
 
 
 def test_a_lookup_reads_one_row_group_of_files_with_many_stripes(spark, tmp_path, settings):
-    documents = spark.range(0, 12_000, 2).selectExpr("id AS doc_id", "repeat(concat(hex(xxhash64(id)), ' '), 9) AS text")
+    documents = spark.range(0, 12_000, 2).selectExpr("id AS doc_id", "repeat(hex(xxhash64(id)) || ' ', 9) AS text")
     write_token_files(documents, str(tmp_path), WORDS, end_id=1, shards=2, stripe_bytes=1 << 16)
     files = [orc.ORCFile(path) for path in sorted(tmp_path.glob("tokens/*.orc"))]
     assert all(file.nstripes > 1 and file.row_index_stride == 1000 for file in files)
