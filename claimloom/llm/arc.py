@@ -1,7 +1,7 @@
 """Reads the records of an ARC file, the web archive format that came before WARC."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from typing import BinaryIO, NamedTuple
 
@@ -19,7 +19,7 @@ _READ_BYTES = 16 << 20
 
 
 class ArcRecord(NamedTuple):
-    """`offset` is where its header starts in the uncompressed file, after `skipped_bytes` that could not be read."""
+    """`offset` is where its header starts in the uncompressed file."""
 
     offset: int
     version: int
@@ -30,35 +30,36 @@ class ArcRecord(NamedTuple):
     checksum: str | None
     content: bytes
     truncated: bool
-    skipped_bytes: int
 
     @property
     def is_version_block(self) -> bool:
         return self.url.startswith(_VERSION_BLOCK.decode())
 
 
-def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
+def read_arc(stream: BinaryIO, on_damage: Callable[[bytes], object] | None = None) -> Iterator[ArcRecord]:
     """The records of an uncompressed stream, each as long as its header declares.
 
     A version block sets the version of the records after it, so joined files can be read; without one it is 1.
-    Lines that are no header of that version are skipped. A record that the end of the file cuts short is marked.
+    Lines that are no header of that version are skipped, and passed to `on_damage` unless they are blank. A record
+    that the end of the file cuts short is marked.
     """
-    version, position, skipped = 1, 0, 0
+    version, position = 1, 0
     while line := stream.readline(_MAX_LINE_BYTES):
         offset, position = position, position + len(line)
         if line.startswith(_VERSION_BLOCK):
             version = 2 if _HEADER_LINES[2].fullmatch(line) else 1
         if not (header := _HEADER_LINES[version].fullmatch(line)):
-            skipped += len(line) if line.strip() else 0
+            if on_damage and line.strip():
+                on_damage(line)
             continue
         fields = {name: _text(value) for name, value in header.groupdict().items() if value != b"-"}
         length = int(fields["length"])
         content = read_up_to(stream, length)
         yield ArcRecord(
             offset, version, fields["url"], fields.get("address"), _moment(fields["date"]), fields.get("type", ""),
-            fields.get("checksum"), content, len(content) < length, skipped,
+            fields.get("checksum"), content, len(content) < length,
         )
-        position, skipped = position + len(content), 0
+        position += len(content)
 
 
 def read_up_to(stream: BinaryIO, length: int) -> bytes:

@@ -67,6 +67,7 @@ def convert_arc_to_warc(
 
     Returns per file: path, arc_path, n_records, n_revisits, n_truncated and skipped_bytes (see `read_arc`). Null
     paths are ignored and a repeated one is converted once. An empty file gives an empty file, and no paths no files.
+    Other columns are ignored. A file that is cut off gives the records it has, but corrupt compression is an error.
     """
     if child_names(archives.sparkSession, folder):
         raise FileExistsError(f"{folder} is not empty.")
@@ -142,7 +143,7 @@ def _convert_file(source: str, target: str, revisits: pa.Table, compression_leve
     upcoming = (revisit for batch in revisits.to_batches(_BATCH_ROWS) for revisit in batch.to_pylist())
     revisit, info_id, totals = next(upcoming, None), None, Counter()
     with open_archive(source) as stream, create_archive(target, compression_level) as append:
-        for record in read_arc(stream):
+        for record in read_arc(stream, on_damage=lambda line: totals.update(skipped=len(line))):
             original, record_id = None, _record_id(source, record)
             if revisit and revisit["offset"] == record.offset:
                 original, revisit = revisit["original"], next(upcoming, None)
@@ -154,7 +155,6 @@ def _convert_file(source: str, target: str, revisits: pa.Table, compression_leve
             totals["records"] += 1
             totals["revisits"] += original is not None
             totals["truncated"] += record.truncated
-            totals["skipped"] += record.skipped_bytes
     return [totals[name] for name in ("records", "revisits", "truncated", "skipped")]
 
 

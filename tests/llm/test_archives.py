@@ -48,8 +48,9 @@ def test_both_versions_are_read_by_their_declared_lengths():
 
 def test_damage_is_skipped_and_a_cut_record_is_marked():
     damaged = entry("http://a.test/", b"first") + b"not a header\n" + entry("http://b.test/", b"0123456789")[:-5]
-    found = [(record.content, record.skipped_bytes, record.truncated) for record in read_arc(io.BytesIO(damaged))]
-    assert found == [(b"first", 0, False), (b"012345", 13, True)]
+    skipped = []
+    found = [(record.content, record.truncated) for record in read_arc(io.BytesIO(damaged), skipped.append)]
+    assert found == [(b"first", False), (b"012345", True)] and skipped == [b"not a header\n"]
 
 
 def test_a_record_has_the_layout_of_the_standard():
@@ -97,13 +98,14 @@ def test_conversion_keeps_each_payload_once_and_can_be_repeated(spark, tmp_path)
 
 def test_odd_files_and_paths(spark, tmp_path):
     (tmp_path / "empty.arc").write_bytes(b"")
-    (tmp_path / "small.arc").write_bytes(entry("http://a.test/", HEAD + b"abc") * 2)
+    (tmp_path / "small.arc").write_bytes(entry("http://a.test/", HEAD + b"abc") * 2 + b"trailing")
     whole = gzip.compress(entry("http://a.test/", HEAD + prose(1, 90_000).encode()))
     (tmp_path / "cut.arc.gz").write_bytes(whole[:-999])
     paths = [(str(path),) for path in tmp_path.iterdir()]
     archives = with_clashes(table(spark, [*paths, *paths, (None,)], "path string"), "offset original date url")
     files = convert_arc_to_warc(archives, str(tmp_path / "new"), min_revisit_bytes=4)
     assert rows_of(files, "n_records", "n_revisits", "n_truncated") == [(0, 0, 0), (1, 0, 1), (2, 0, 0)]
+    assert rows_of(files, "skipped_bytes") == [(0,), (0,), (8,)]
     assert read_warc_records(convert_arc_to_warc(archives.limit(0), str(tmp_path / "none"))).isEmpty()
 
 
