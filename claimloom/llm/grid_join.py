@@ -32,7 +32,7 @@ _SLACK = 1e-6
 
 
 def embedding_near_duplicates(
-    vectors: DataFrame, threshold: float = 0.98, within: str | None = "label", axes: int = 16, block_size: int = 2048
+    vectors: DataFrame, threshold: float = 0.98, within: str | None = "label", axes: int = 16, block_size: int = 4096
 ) -> DataFrame:
     """Link the rows of (vec_id, embedding) whose cosine, in double precision, is at least `threshold`.
 

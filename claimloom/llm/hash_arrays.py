@@ -23,7 +23,7 @@ from claimloom.llm.tasks import (
     whole_text,
 )
 from claimloom.operators.joins import lookup
-from claimloom.operators.staging import stage
+from claimloom.operators.staging import stage, use_all_cores
 
 MAX_BROADCAST_ENTRIES = 8_000_000
 """128 MB in every Python worker."""
@@ -121,7 +121,7 @@ class HashTable:
         asked = _tally(texts, keys_asked).select(F.col("group").alias("chunk"), "key")
         answers = lookup(asked, self.entries, "key", "inner")
         schema = StructType([chunks.schema["row"], StructField("score", DataType.fromDDL(result_type))])
-        members = chunks.select("*", whole_text("row.text")).groupBy("chunk")
+        members = use_all_cores(chunks, "chunk").select("*", whole_text("row.text")).groupBy("chunk")
         scored = members.cogroup(answers.groupBy("chunk")).applyInArrow(score_chunk, schema)
         return scored.select(F.col("row").withField(name, F.col("score")).alias("row")).select("row.*")
 
