@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.columns import named, or_else
 from claimloom.llm.draws import permute, shard_draws
 from claimloom.llm.positions import shuffled_starts
-from claimloom.llm.segments import bounds_of, owners, places
+from claimloom.llm.segments import bounds_of, from_lists, owners, places
 from claimloom.llm.tasks import Columns, map_partitions, text_udf, whole_text
 from claimloom.llm.words import scramble, split_words
 from claimloom.operators.ranking import first_per_key
@@ -113,9 +113,8 @@ def mix_sources(
     """Mix (doc_id, source, text) so that the sources share `budget` times all words by their `weights`.
 
     A source gives its target, rounded to whole words, and at most `max_epochs` times its size (`share_budget`).
-    Blocks hold `block_size` words, but for the last of a source and the last one drawn from it. The result depends
-    on the rows and the `seed`, not on their order or partitioning. Every task that draws holds a few numbers per
-    weighted source.
+    Blocks hold `block_size` words, but for the last of each pass over a source. The result depends on the rows and
+    the `seed`, not on their order or partitioning. Every task that draws holds a few numbers per weighted source.
 
     A null text has size 0 and is never taken. The null source is the key None, and a source without a weight is
     left out: its documents get target 0 and no source_size. Rows with null or repeated ids are documents like all
