@@ -93,27 +93,45 @@ def _whole_sets(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame
 
 
 def join_regions(sets: DataFrame, threshold: Threshold, count_links: bool, block_shingles: int) -> DataFrame:
-    """The links among those of (node, copies, shingles, pivots) that share a pivot, as staged `FOUND_SCHEMA` rows."""
-    earlier = F.expr("filter(pivots, other -> other < region)" if count_links else "slice(pivots, 1, 0)")
-    members = sets.withColumn("region", F.explode("pivots")).withColumn("earlier", earlier).drop("pivots")
-    members = members.withColumn("home", F.lit(True)) if count_links else _settle_around_pivots(members, threshold)
+    """The links among those of (node, copies, shingles, pivots) that share a pivot, as staged `FOUND_SCHEMA` rows.
+
+    Guests are never compared with each other. A set that shares so little that it could only link with a smaller
+    one is a guest from the start, so the many fillings of one template need no comparisons at all.
+    """
+    members = sets.withColumn("size", F.size("shingles")).select("*", F.explode("pivots").alias("region", "overlap"))
     with ExitStack() as scratch:
-        members = scratch.enter_context(staged(members))
-        settled = members.where("NOT home").select("node", *named(root="region", links="0L"))
-        unsettled = members.where("home OR node != region")
-        regions = union_all(list(_final_regions(unsettled, threshold, block_shingles, scratch)))
-        return stage(settled.unionByName(_join_tiles(regions, threshold)))
+        if count_links:
+            members, settled = scratch.enter_context(staged(_meet_once(members, threshold))), []
+        else:
+            compared = scratch.enter_context(staged(_compare_with_pivots(members, threshold)))
+            members = _unsettled(compared, threshold)
+            settled = [compared.where("settled").select("node", *named(root="region", links="0L"))]
+        regions = union_all(list(_final_regions(members, threshold, block_shingles, scratch)))
+        return stage(union_all([*settled, _join_tiles(regions, threshold)]))
 
 
-def _settle_around_pivots(members: DataFrame, threshold: Threshold) -> DataFrame:
-    """Make guests of the sets that link with their region's pivot.
+def _meet_once(members: DataFrame, threshold: Threshold) -> DataFrame:
+    """Set `home`, and list the `earlier` regions of each set: a pair counts in the first that both are in."""
+    largest_partner = threshold.largest_partner("size", "array_max(map_values(pivots))")
+    earlier = F.filter(F.map_keys("pivots"), lambda other: other < F.col("region"))
+    return members.withColumns({"home": largest_partner >= F.col("size"), "earlier": earlier}).drop("pivots")
 
-    They are in one class already, so they need only be compared with the sets that are left at `home`.
-    """
+
+def _compare_with_pivots(members: DataFrame, threshold: Threshold) -> DataFrame:
+    """All members but the pivots, each with whether it links with its region's pivot and so is `settled`."""
     pivots = members.where("node = region").select("region", F.col("shingles").alias("pivot"))
-    overlap = F.array_intersect("shingles", "pivot")
-    sizes = [F.size(shingles).cast("long") for shingles in (overlap, "shingles", "pivot")]
-    return lookup(members, pivots, "region").withColumn("home", ~threshold.is_met(*sizes)).drop("pivot")
+    overlap = F.size(F.array_intersect("shingles", "pivot")).cast("long")
+    others = lookup(members.where("node != region").drop("pivots"), pivots, "region")
+    return others.withColumn("settled", threshold.is_met(overlap, F.col("size"), F.size("pivot"))).drop("pivot")
+
+
+def _unsettled(compared: DataFrame, threshold: Threshold) -> DataFrame:
+    """Set `home`. Settled sets are in one class already, and guests unless an unsettled guest may link with them."""
+    size, largest_partner = F.col("size"), threshold.largest_partner("size", "overlap")
+    seekers = compared.where(~F.col("settled") & (largest_partner < size)).groupBy("region")
+    members = lookup(compared, seekers.agg(F.max(largest_partner).alias("sought")), "region")
+    home = (largest_partner >= size) & (~F.col("settled") | (size <= or_else("sought", 0)))
+    return members.withColumns({"home": home, "earlier": F.array().cast("array<long>")})
 
 
 def _final_regions(
@@ -140,7 +158,7 @@ def _final_regions(
 
 def _region_sizes(members: DataFrame, keys: list[str], block_shingles: int) -> DataFrame:
     """For each region that needs comparisons: how many, and its blocks of homes and of guests."""
-    blocks = F.least(F.greatest(F.size("shingles") / block_shingles, F.lit(1 / _BLOCK_SETS)), F.lit(1.0))
+    blocks = F.least(F.greatest(F.col("size") / block_shingles, F.lit(1 / _BLOCK_SETS)), F.lit(1.0))
     home = F.col("home")
     homes, guests = F.count_if(home), F.count_if(~home)
     sizes = members.groupBy(*keys).agg(
@@ -162,7 +180,7 @@ def _voronoi(members: DataFrame, threshold: Threshold, level: int) -> DataFrame:
     pivots = chosen.groupBy("region").agg(F.array_sort(F.collect_list(F.struct("rank", "shingles"))).alias("pivots"))
 
     def distance(pivot: Column) -> Column:
-        return 2 - (F.size("shingles") + F.size(pivot)) / F.size(F.array_union("shingles", pivot))
+        return 2 - (F.col("size") + F.size(pivot)) / F.size(F.array_union("shingles", pivot))
 
     distances = F.array_append(F.transform("pivots.shingles", distance), outer_distance(threshold))
     measured = lookup(members, pivots, "region", "inner").withColumn("distances", distances).drop("pivots")

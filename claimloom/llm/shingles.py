@@ -39,6 +39,11 @@ class Threshold:
         numerator, denominator = self.similarity.as_integer_ratio()
         return F.expr(f"({size} * {numerator}L + {denominator - 1}) div {denominator}")
 
+    def largest_partner(self, size: str, overlap: str) -> Column:
+        """The size of the largest set that a set can link with, if the two share at most `overlap` shingles."""
+        numerator, denominator = self.similarity.as_integer_ratio()
+        return F.expr(f"({overlap} * {numerator + denominator}L) div {numerator} - {size}")
+
 
 def shingle_sets(documents: DataFrame, width: int, share: float = 1.0) -> DataFrame:
     """(doc_id, size, digest, shingles): a set's size, its 128-bit digest, and the 64-bit hashes of its members.
@@ -80,6 +85,9 @@ def first_pivots(sets: DataFrame, threshold: Threshold) -> DataFrame:
     principle of Chaudhuri et al., 2006), so a common line or passage brings no sets together. Each of these rare
     shingles names a pivot: the holder whose rarest shingles are commonest, such as the original of many near
     copies. Most sets therefore get a single pivot, and the number of pivots grows with the corpus.
+
+    `pivots` maps each pivot to the most shingles that the set can share with one whose rarest common shingle
+    names this pivot.
     """
     postings = sets.select("node", threshold.least_overlap("size(shingles)").alias("needed"), "shingles")
     postings = postings.withColumn("shingle", F.explode("shingles")).drop("shingles")
@@ -87,11 +95,12 @@ def first_pivots(sets: DataFrame, threshold: Threshold) -> DataFrame:
     with staged(postings.groupBy("shingle").count().where("count > 1")) as shared:
         from_commonest = F.row_number().over(own.orderBy(F.desc("count"), "shingle"))
         ranked = lookup(postings, shared, "shingle", "inner").withColumn("rank", from_commonest)
-        rarest = ranked.where("rank >= needed").select("node", "shingle", F.sum("count").over(own).alias("centrality"))
-        with staged(rarest) as rarest:
+        centrality = F.sum("count").over(own).alias("centrality")
+        with staged(ranked.where("rank >= needed").select("node", "shingle", "rank", centrality)) as rarest:
             pivots = rarest.groupBy("shingle").agg(*named(pivot="max(struct(centrality, node)).node", sets="count(*)"))
             met = lookup(rarest, pivots.where("sets > 1"), "shingle", "inner")
-            return stage(met.groupBy("node").agg(F.collect_set("pivot").alias("pivots")))
+            overlaps = met.groupBy("node", "pivot").agg(F.struct("pivot", F.max("rank")).alias("entry"))
+            return stage(overlaps.groupBy("node").agg(F.map_from_entries(F.collect_list("entry")).alias("pivots")))
 
 
 def _sorted_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ from claimloom.llm.shingles import Threshold, first_pivots, shingle_sets
 from claimloom.llm.statements import statement
 from claimloom.operators.staging import stage
 from tests import oracle
-from tests.builders import rows_of
+from tests.builders import as_dict, rows_of
 from tests.llm.corpus import (
     ODD_TEXTS,
     linked_classes,
@@ -49,6 +49,9 @@ def families() -> list[tuple]:
     book, original = words_of(prose(1, 1400)), prose(2, 120)
     texts = [" ".join(book[start : start + 64]) for start in range(0, 1300, 5) if start != 600]
     texts += [original] * 40 + [mutated(original, 1 + seed % 4, seed // 2) for seed in range(80)]
+    # A filling of this excerpt links with the excerpt, but not with the original.
+    excerpt = " ".join(words_of(original)[:102])
+    texts += [excerpt, *(f"{excerpt} {prose(seed, 20, 'de')}" for seed in range(5))]
     texts += [prose(seed, 40) for seed in range(10, 40)]
     random.Random(0).shuffle(texts)
     return list(enumerate(texts))
@@ -65,7 +68,7 @@ def test_one_large_region_is_cut_on_several_levels_and_loses_no_link(spark, monk
     levels, cut = [], join_module._voronoi
     monkeypatch.setattr(join_module, "_voronoi", lambda *given: levels.append(given[-1]) or cut(*given))
     rows, columns = families(), ("doc_id AS node", "doc_id AS first_id", "doc_id AS digest", "1L AS copies", "shingles")
-    sets = stage(shingle_sets(table(spark, rows), 5).selectExpr(*columns, "array(0L) AS pivots"))
+    sets = stage(shingle_sets(table(spark, rows), 5).selectExpr(*columns, "map(0L, size) AS pivots"))
     found = classes(sets, join_regions(sets, THRESHOLD, count_links=True, block_shingles=8000))
     assert rows_of(found, "digest", "component_id", "n_links") == [(row[0], *row[2:]) for row in all_pairs(rows)]
     assert max(levels) >= 1
@@ -88,6 +91,17 @@ def test_a_passage_that_all_share_brings_no_sets_together(spark):
     assert rows_of(first_pivots(sets, THRESHOLD), "node") == [(0,), (1,)]
 
 
+def test_near_copies_and_fillings_of_a_template_need_no_tiles(spark, monkeypatch):
+    tiled, join = [], join_module._join_tiles
+    monkeypatch.setattr(join_module, "_join_tiles", lambda *given: tiled.append(given[0].count()) or join(*given))
+    original, template = prose(1, 200), prose(2, 90)
+    rows = [(number, mutated(original, 1, number)) for number in range(300)]
+    rows += [(number, template + "".join(f" {number}-{at}" for at in range(14))) for number in range(300, 600)]
+    result = jaccard_join(table(spark, rows), count_links=False)
+    assert as_dict(result, "doc_id", "component_id") == {number: number * (number >= 300) for number in range(600)}
+    assert tiled == [0]
+
+
 def test_odd_rows_and_pairs_at_the_threshold(spark):
     distinct, long = [f"w{number}" for number in range(24)], prose(3, 150_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "É", "é", long, mutated(long, 50, 1)]
