@@ -80,8 +80,7 @@ def _text(field: bytes) -> str:
 
 def _moment(digits: str) -> datetime:
     """YYYYMMDDhhmmss in UTC. Missing digits are zeros, and an impossible date is the start of 1970."""
-    digits = digits.ljust(14, "0")
     try:
-        return datetime(int(digits[:4]), *(int(digits[at : at + 2]) for at in range(4, 14, 2)), tzinfo=UTC)
+        return datetime.fromisoformat(f"{digits[:8]}T{digits[8:14]:0<6}Z")
     except ValueError:
         return datetime.fromtimestamp(0, UTC)

@@ -1,8 +1,8 @@
 """Streams archive files from inside tasks, on any file system that Arrow reaches."""
 
-import gzip
 import io
 import uuid
+import zlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from posixpath import split
@@ -11,23 +11,30 @@ from typing import BinaryIO
 from pyarrow import fs
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _BUFFER_BYTES = 1 << 20
 
 
-class _UntilCut(io.RawIOBase):
-    """A gzip stream that ends where its file was cut off, instead of failing there."""
+class _GzipMembers(io.RawIOBase):
+    """The content of gzip members in a row. It ends where the file was cut off, instead of failing there."""
 
     def __init__(self, compressed: BinaryIO):
-        self._stream = gzip.GzipFile(fileobj=compressed)
+        self._compressed, self._pending = compressed, b""
+        self._member = zlib.decompressobj(_GZIP_FORMAT)
 
     def readable(self) -> bool:
         return True
 
     def readinto(self, buffer: memoryview) -> int:
-        try:
-            return self._stream.readinto1(buffer)
-        except EOFError:
-            return 0
+        while True:
+            source = self._pending or self._compressed.read(io.DEFAULT_BUFFER_SIZE)
+            content = self._member.decompress(source, len(buffer))
+            self._pending = self._member.unconsumed_tail
+            if self._member.eof:
+                self._pending, self._member = self._member.unused_data, zlib.decompressobj(_GZIP_FORMAT)
+            if content or not source:
+                buffer[: len(content)] = content
+                return len(content)
 
 
 @contextmanager
@@ -35,7 +42,8 @@ def open_archive(location: str) -> Iterator[BinaryIO]:
     """The content of a plain or gzip-compressed file."""
     system, path = _resolve(location)
     with io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES) as stream:
-        yield io.BufferedReader(_UntilCut(stream)) if stream.peek(2).startswith(_GZIP_MAGIC) else stream
+        compressed = stream.peek(2).startswith(_GZIP_MAGIC)
+        yield io.BufferedReader(_GzipMembers(stream), _BUFFER_BYTES) if compressed else stream
 
 
 @contextmanager
@@ -50,7 +58,7 @@ def create_archive(location: str, level: int) -> Iterator[Callable[[bytes], int]
     system.create_dir(folder)
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        yield lambda record: stream.write(gzip.compress(record, level, mtime=0))
+        yield lambda record: stream.write(zlib.compress(record, level, _GZIP_FORMAT))
     system.move(draft, path)
 
 
