@@ -16,16 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.columns import named
-from claimloom.llm.hash_arrays import Lookup, count_keys
+from claimloom.llm.hash_arrays import LOOKUP_SLICE_BYTES, Lookup, count_keys
 from claimloom.llm.segments import segment_sums
-from claimloom.llm.tasks import SLICE_BYTES, utf8
+from claimloom.llm.tasks import utf8
 from claimloom.llm.words import eight_bytes_from, spark_hash
 
 ALPHABET = 256
 MAX_LENGTH = 7
 
 _BOUNDARY = b"\xff"
-_RUN_BYTES = SLICE_BYTES * 3 // 2
+_RUN_BYTES = LOOKUP_SLICE_BYTES * 3 // 2
 
 
 def count_grams(documents: DataFrame, length: int, model: Column) -> DataFrame:

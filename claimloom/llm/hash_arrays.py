@@ -12,22 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StructField, StructType
 
-from claimloom.llm.tasks import (
-    Columns,
-    map_partitions,
-    ship_library,
-    sliced,
-    slices,
-    text_udf,
-    utf8,
-    whole_text,
-)
+from claimloom.llm.tasks import Columns, map_partitions, ship_library, sliced, slices, text_udf, utf8, whole_text
 from claimloom.operators.joins import lookup
 from claimloom.operators.staging import stage, use_all_cores
 
 MAX_BROADCAST_ENTRIES = 8_000_000
 """128 MB in every Python worker."""
 
+LOOKUP_SLICE_BYTES = 2 << 20
+"""The more text a slice holds, the more often its keys repeat, and each is looked up only once."""
+
 CHUNK_BYTES = 32 << 20
 _TALLY_ENTRIES = 2_000_000
 _ROW_BYTES = 64
@@ -93,8 +87,11 @@ class HashTable:
         if self._broadcast is None:
             return self._score_chunks(rows, name, scorer, result_type, model)
         arrays = self._broadcast
-        score = text_udf(lambda texts, models: _score_slice(scorer, texts, models, arrays.value), result_type)
-        return rows.withColumn(name, score(whole_text(), model))
+
+        def score_slice(texts: pa.Array, models: pa.Array) -> pa.Array:
+            return _score_slice(scorer, texts, models, arrays.value)
+
+        return rows.withColumn(name, text_udf(score_slice, result_type, LOOKUP_SLICE_BYTES)(whole_text(), model))
 
     @cached_property
     def _broadcast(self) -> Broadcast | None:
@@ -115,7 +112,8 @@ class HashTable:
         def score_chunk(members: pa.Table, entries: pa.Table) -> pa.Table:
             arrays = SortedArrays(entries)
             texts, models = members["text"].combine_chunks(), members["model"].combine_chunks()
-            scores = [_score_slice(scorer, texts[part], models[part], arrays) for part in slices(texts)]
+            parts = slices(texts, LOOKUP_SLICE_BYTES)
+            scores = [_score_slice(scorer, texts[part], models[part], arrays) for part in parts]
             return pa.table({"row": members["row"], "score": pa.concat_arrays(scores)})
 
         asked = _tally(texts, keys_asked).select(F.col("group").alias("chunk"), "key")
@@ -154,7 +152,7 @@ def _tally(texts: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterable[tuple[
                 group, (keys, counts) = held.popitem()
                 yield np.full(len(keys), group), keys, counts
 
-        for part in sliced(batches):
+        for part in sliced(batches, LOOKUP_SLICE_BYTES):
             for group, keys in keys_of(part):
                 counted = np.unique(keys, return_counts=True)
                 held[group] = _merge_counts(held[group], counted) if group in held else counted

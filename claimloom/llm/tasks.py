@@ -18,7 +18,9 @@ from pyspark.sql.types import StructType
 from claimloom.operators.staging import use_all_cores
 from claimloom.sources.filesystem import scratch_file
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
+"""Small enough for the arrays made from a slice to stay in the processor's cache."""
+
 _SUMS_PER_TASK = 32
 
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -96,6 +98,8 @@ def map_partitions(
     def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker outlives the task, and Arrow would keep what it has freed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(as_batches, schema)
 
