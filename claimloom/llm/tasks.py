@@ -128,7 +128,7 @@ def sum_batches(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], s
         return sum((np.frombuffer(total).reshape(shape) for total in batch["total"].to_pylist()), np.zeros(shape))
 
     sums, count = add_up(rows, term), rows.rdd.getNumPartitions()
-    while count > _SUMS_PER_TASK:
+    while count > 1:
         count = -(-count // _SUMS_PER_TASK)
         sums = add_up(sums.repartition(count), unpacked)
     return unpacked(sums.toArrow())
