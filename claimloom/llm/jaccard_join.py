@@ -28,6 +28,7 @@ from claimloom.operators.ranking import first_per_key, top_per_key
 from claimloom.operators.shaping import union_all
 from claimloom.operators.staging import stage, staged
 
+_MAX_BROADCAST_IDS = 2_000_000
 _BLOCK_SETS = 2048
 # The part of the hash range that is searched for a set's own shingles, in link distances.
 _SCREENED_DISTANCES = 1.6
@@ -87,7 +88,10 @@ def _screen(documents: DataFrame, width: int, threshold: Threshold) -> tuple[Dat
 
 def _whole_sets(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """(node, copies, shingles), from the text of one document of each node."""
-    texts = keep_members(documents.select(long_id(), "text"), nodes.select(named(doc_id="first_id")), "doc_id")
+    ids = nodes.select(named(doc_id="first_id"))
+    if ids.count() <= _MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    texts = documents.select(long_id(), "text").join(ids, "doc_id", "semi")
     sets = first_per_key(shingle_sets(texts, width), "digest", ["doc_id"])
     return sets.join(nodes.select("digest", "node", "copies"), "digest").select("node", "copies", "shingles")
 
