@@ -30,6 +30,7 @@ from claimloom.operators.staging import stage, staged
 
 _MAX_BROADCAST_IDS = 2_000_000
 _BLOCK_SETS = 2048
+_SMALL_BLOCK_SETS = 64
 # The part of the hash range that is searched for a set's own shingles, in link distances.
 _SCREENED_DISTANCES = 1.6
 
@@ -165,10 +166,12 @@ def _region_sizes(members: DataFrame, keys: list[str], block_shingles: int) -> D
     blocks = F.least(F.greatest(F.col("size") / block_shingles, F.lit(1 / _BLOCK_SETS)), F.lit(1.0))
     home = F.col("home")
     homes, guests = F.count_if(home), F.count_if(~home)
+    # Blocks of as many guests as there are homes spread a region over more tasks, and at most double its rows.
+    small_blocks = guests / F.greatest(homes, F.lit(_SMALL_BLOCK_SETS))
     sizes = members.groupBy(*keys).agg(
         *named(
             home_blocks=F.ceil(F.sum(F.when(home, blocks).otherwise(0))),
-            guest_blocks=F.ceil(F.sum(F.when(~home, blocks).otherwise(0))),
+            guest_blocks=F.ceil(F.greatest(F.sum(F.when(~home, blocks)), small_blocks)),
             work=homes * ((homes - 1) / 2 + guests),
         )
     )
