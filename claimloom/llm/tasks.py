@@ -21,7 +21,7 @@ from claimloom.sources.filesystem import scratch_file
 SLICE_BYTES = 512 << 10
 """Small enough for the arrays made from a slice to stay in the processor's cache."""
 
-_SUMS_PER_TASK = 32
+_SUMMED_BYTES_PER_TASK = 16 << 20
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -128,7 +128,8 @@ def sum_batches(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], s
         return sum((np.frombuffer(total).reshape(shape) for total in batch["total"].to_pylist()), np.zeros(shape))
 
     sums, count = add_up(rows, term), rows.rdd.getNumPartitions()
+    fan_in = max(_SUMMED_BYTES_PER_TASK // np.zeros(shape).nbytes, 2)
     while count > 1:
-        count = -(-count // _SUMS_PER_TASK)
+        count = -(-count // fan_in)
         sums = add_up(sums.repartition(count), unpacked)
     return unpacked(sums.toArrow())

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from claimloom.llm import tasks
 from claimloom.llm.positions import shuffled_starts
 from claimloom.llm.tasks import slices, sum_batches
 from claimloom.llm.words import spark_hash, split_words
@@ -34,11 +35,12 @@ def test_hashes_of_longs_equal_those_of_spark(spark):
     assert spark_hash(hashed["value"].to_numpy()).tolist() == hashed["hash"].to_pylist()
 
 
-def test_sums_over_many_partitions_go_through_a_tree(spark):
+def test_sums_over_many_partitions_go_through_a_tree(spark, monkeypatch):
     def moments(batch: pa.RecordBatch) -> np.ndarray:
         return np.array([len(batch), batch["id"].to_numpy().sum()])
 
-    assert sum_batches(spark.range(100, numPartitions=34), moments, (2,)).tolist() == [100, 4950]
+    monkeypatch.setattr(tasks, "_SUMMED_BYTES_PER_TASK", 48)
+    assert sum_batches(spark.range(100, numPartitions=10), moments, (2,)).tolist() == [100, 4950]
 
 
 def test_starts_are_gapless_and_do_not_depend_on_the_buckets(spark):
