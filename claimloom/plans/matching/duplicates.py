@@ -8,7 +8,7 @@ from claimloom.functions.similarity import character_profile, edits_at_least, gr
 from claimloom.functions.text import comparable
 from claimloom.operators.graphs import connected_components
 from claimloom.operators.joins import lookup, with_group_totals
-from claimloom.operators.pairs import Search, crowded_blocks, similar_pairs
+from claimloom.operators.pairs import Search, crowded_blocks, probes_of, similar_pairs
 from claimloom.operators.staging import stage
 from claimloom.plans.matching.comparison import as_other
 from claimloom.plans.providers.directory import organizations
@@ -35,7 +35,7 @@ def _close_sites(sites: DataFrame, max_edits: int) -> DataFrame:
     """Sites at one address whose names are within `max_edits`. An edit spoils at most three trigrams."""
     distance = F.levenshtein("name", "other_name")
     search = Search(
-        probes=F.transform(grams("name", _GRAM_WIDTH), lambda gram: F.struct(named(token=gram, loss=F.lit(1.0)))),
+        probes=[probes_of(grams("name", _GRAM_WIDTH), loss=F.lit(1.0))],
         tokens=grams("other_name", _GRAM_WIDTH),
         budget=F.lit(_GRAM_WIDTH * max_edits),
         keep=(
