@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimloom.functions.columns import named, or_else
 from claimloom.functions.similarity import TOLERANCE
-from claimloom.operators.joins import Keys, drop_members, keep_members, key_list, lookup
+from claimloom.operators.joins import Keys, drop_members, keep_members, key_list, lookup, with_group_totals
 from claimloom.operators.shaping import union_all
 from claimloom.operators.staging import stage, use_all_cores
 
@@ -27,12 +27,16 @@ class Search:
     row. Each array alone promises that if `keep` matters for a pair, either the two share a token of
     loss 0, or the left tokens that the right row lacks have a total loss of at most `budget`. So a row
     with a negative budget has no partner.
+
+    The right row's tokens of loss 0 are its `anchors`, arrays of (token, loss) too. A left row that matters
+    through one of these arrays cannot lack tokens of it with a total loss above 1.
     """
 
     probes: Sequence[Column]
     tokens: Column
     budget: Column
     keep: Column
+    anchors: Sequence[Column] = ()
 
 
 def probes_of(tokens: Column, loss: Column) -> Column:
@@ -74,19 +78,18 @@ def _search_index(left: DataFrame, right: DataFrame, block: str, search: Search)
     """
     key = F.xxhash64(block, "token")
     postings = right.withColumn("token", F.explode(F.array_union(search.tokens, F.lit([_ANY_TOKEN]))))
+    if search.anchors:
+        postings = postings.unionByName(_rarest_anchors(right, block, search.anchors))
     postings = postings.withColumn("_key", key).drop("token")
-    ways = F.array(probes_of(F.lit([_ANY_TOKEN]), loss=F.lit(float("inf"))), *search.probes)
-    probes = left.select("*", F.posexplode(ways).alias("way", "probes")).select("*", F.inline("probes")).drop("probes")
+    probes = _by_token(left, [probes_of(F.lit([_ANY_TOKEN]), loss=F.lit(float("inf"))), *search.probes])
 
     way, budget = Window.partitionBy(*left.columns, "way"), search.budget + TOLERANCE
-    by_price = way.orderBy(F.try_divide("count", "loss").asc_nulls_first(), "token")
-    covered = F.sum("loss").over(by_price.rowsBetween(Window.unboundedPreceding, -1))
     found = F.sum(F.expr("IF(needed, count, 0)")).over(way)
     chosen = stage(
         lookup(probes.withColumn("_key", key), postings.groupBy("_key").count(), "_key")
         .fillna(0, ["count"])
         .repartition(*left.columns)
-        .withColumn("needed", or_else(covered, 0.0) <= budget)
+        .withColumn("needed", _loss_of_rarer(way) <= budget)
         .withColumn("cost", F.when(F.sum("loss").over(way) > budget, F.struct(found.alias("found"), "way")))
         .withColumn("cheapest", F.min("cost").over(Window.partitionBy(*left.columns)))
         .where("cost = cheapest AND needed AND count > 0")
@@ -95,6 +98,24 @@ def _search_index(left: DataFrame, right: DataFrame, block: str, search: Search)
     return tiled_join(chosen, postings, [block, "_key"]).where(search.keep).drop("_key")
 
 
+def _rarest_anchors(right: DataFrame, block: str, anchors: Sequence[Column]) -> DataFrame:
+    """Each right row under as many of its rarest anchors as a partner could not all lack."""
+    counted = with_group_totals(_by_token(right, anchors), [block, "token"], F.count("*").alias("count"))
+    needed = _loss_of_rarer(Window.partitionBy(*right.columns, "way")) <= 1 + TOLERANCE
+    return stage(counted.withColumn("needed", needed).where("needed").select(*right.columns, "token"))
+
+
+def _by_token(rows: DataFrame, ways: Sequence[Column]) -> DataFrame:
+    """One row per `token` and `loss` in each of the arrays, which are numbered in `way`."""
+    numbered = rows.select("*", F.posexplode(F.array(*ways)).alias("way", "_tokens"))
+    return numbered.select(*rows.columns, "way", F.inline("_tokens"))
+
+
+def _loss_of_rarer(way: WindowSpec) -> Column:
+    by_price = way.orderBy(F.try_divide("count", "loss").asc_nulls_first(), "token")
+    return or_else(F.sum("loss").over(by_price.rowsBetween(Window.unboundedPreceding, -1)), 0.0)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Keys, tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner join in which keys with many pairs are cut into tiles of about `tile_rows` squared.
 

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions import similarity
-from claimloom.functions.columns import ColumnLike
-from claimloom.functions.text import words
+from claimloom.functions.columns import ColumnLike, named
 from claimloom.operators.pairs import Search, probes_of
 
 COMPARED_DECIMALS = 9
@@ -122,21 +121,21 @@ class TokenSetComparison:
 
         Word order does not change the bigrams and trigrams of a text's words. A character is in two or three
         of them, so lacking all those of a field costs at least a quarter or a sixth of its score. The exception
-        is a right text that lies within the left one. It then shares one of its leading words, so those are
-        indexed and every left word is looked up.
+        is a right text that lies within the left one. The left then lacks only a small share of its words, so
+        those are anchors and every left word is looked up.
         """
         budget = 100 * sum(self.weights.values()) - minimum
-        probes, tokens = {2: [], 3: []}, []
+        probes, tokens, anchors = {2: [], 3: []}, [], []
         for field, weight in self.weights.items():
             least = max(1 - budget / (100 * weight), 0)
-            tokens.append(_tagged(_leading_words(f"other_{field}", share=1 - least / (2 - least)), f"{field}="))
+            anchors.append(_word_anchors(f"other_{field}", f"{field}=", share=1 - least / (2 - least)))
             for width, way in probes.items():
                 loss = 50 * weight / width / (F.col(f"{field}_length") + 1)
                 way.append(_probes(F.col(f"{field}_words"), f"{field}=", F.lit(0.0)))
                 way.append(_probes(_word_grams(field, width), field, loss))
                 tokens.append(_tagged(_word_grams(f"other_{field}", width), field))
         ways = [F.concat(*way) for way in probes.values()]
-        return Search(ways, F.concat(*tokens), budget=F.lit(budget), keep=self.may_reach(minimum))
+        return Search(ways, F.concat(*tokens), budget=F.lit(budget), keep=self.may_reach(minimum), anchors=anchors)
 
 
 def _word_grams(field: str, width: int) -> Column:
@@ -145,11 +144,14 @@ def _word_grams(field: str, width: int) -> Column:
     return F.filter(grams, lambda gram: ~F.substring(gram, 2, width - 2).contains(" "))
 
 
-def _leading_words(field: str, share: float) -> Column:
-    """The first distinct words of a profiled text, enough to make up more than `share` of its length."""
-    distinct = F.array_distinct(words(field))
-    allowance = share * F.col(f"{field}_length")
-    return F.filter(distinct, lambda _, before: F.length(F.array_join(F.slice(distinct, 1, before), " ")) <= allowance)
+def _word_anchors(field: str, tag: str, share: float) -> Column:
+    """The words of a profiled text, whose losses exceed 1 when they make up more than `share` of its length."""
+    allowance = share * F.col(f"{field}_length") + 1
+
+    def anchor(word: Column) -> Column:
+        return F.struct(named(token=F.concat(F.lit(tag), word), loss=(F.length(word) + 1) / allowance))
+
+    return F.transform(f"{field}_words", anchor)
 
 
 def _weighted(weights: Mapping[str, float], score: Callable[[str], Column]) -> Column:
