@@ -3,13 +3,14 @@
 Unit vectors with a cosine of at least `t` are at most `epsilon = sqrt(2 - 2t)` apart, and no farther in any
 projection. The vectors are sorted by the cell, of width epsilon, that they have on the leading principal axes.
 Two intervals of this order need no comparing if their bounding boxes are more than epsilon apart; otherwise
-their parts are joined in the same way. Spark does this for the long intervals, and tasks for pairs of blocks.
+their parts are joined in the same way. Spark does this down to blocks, and tasks for the blocks of one tile.
 
 How much is skipped depends on the data. Vectors that fill many dimensions evenly have no distant intervals, and
 then the work within a group is quadratic, though spread over tiles of bounded size.
 """
 
-from math import sqrt
+from itertools import combinations_with_replacement, pairwise, product
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ from claimloom.operators.staging import stage, staged, task_count, use_all_cores
 
 _FANOUT = 16
 _LEAF_VECTORS = 128
+_TILES_PER_TASK = 8
+_MAX_SIDE_BLOCKS = 16
+_MAX_SIDE_COMPONENTS = 4 << 20
 _MAX_ANALYSED_COMPONENTS = 1024
 # Added to epsilon, so that rounding in the projection cannot rule out a pair at the threshold.
 _SLACK = 1e-6
@@ -49,11 +53,13 @@ def embedding_near_duplicates(
     distinct = rows.where("digest IS NOT NULL").groupBy("digest", "space", "embedding")
     distinct = distinct.agg(*named(copies="count(*)", first_id="min(vec_id)"))
     with staged(distinct.withColumn("node", F.monotonically_increasing_id())) as nodes:
-        with staged(_in_grid_order(nodes, _principal_axes(nodes, axes), epsilon)) as ordered:
+        directions = _principal_axes(nodes, axes)
+        with staged(_in_grid_order(nodes, directions, epsilon)) as ordered:
             numbered = number_rows(ordered, F.col("range"), ["cells", "node"], "position", "space")
             blocks = numbered.drop("range", "cells").withColumn("block", F.expr(f"(position - 1) div {block_size}"))
             with staged(blocks) as blocks:
-                found = stage(_compare_blocks(blocks, _close_blocks(blocks, axes, epsilon), threshold, epsilon))
+                tiles = _in_tiles(blocks, _close_blocks(blocks, axes, epsilon), _side_blocks(blocks, block_size))
+                found = stage(_compare_tiles(tiles, directions, threshold, epsilon))
         linked = lookup(rows, classes(nodes, found), "digest")
     component = F.coalesce("component_id", "vec_id")
     results = named(n_links=or_else("n_links", 0), component_id=component.cast("long"))
@@ -138,24 +144,67 @@ def _close_blocks(blocks: DataFrame, axes: int, epsilon: float) -> DataFrame:
     return pairs
 
 
-def _compare_blocks(blocks: DataFrame, pairs: DataFrame, threshold: float, epsilon: float) -> DataFrame:
+def _side_blocks(blocks: DataFrame, block_size: int) -> int:
+    """How many neighbouring blocks form one side of a tile.
+
+    A vector is shuffled once for each tile that it is in. So the sides are as long as a task's memory allows,
+    unless the largest space would then have too few tiles to load all tasks evenly.
+    """
+    last, width = blocks.agg(F.max("block"), F.max(F.size("embedding"))).first()
+    if last is None:
+        return 1
+    sides = ceil(sqrt(2 * _TILES_PER_TASK * task_count(blocks.sparkSession)))
+    return max(min((last + 1) // sides, _MAX_SIDE_COMPONENTS // (block_size * width), _MAX_SIDE_BLOCKS), 1)
+
+
+def _in_tiles(blocks: DataFrame, pairs: DataFrame, side_blocks: int) -> DataFrame:
+    """The rows of the paired blocks, each with its `side`, once for every tile (first, second) that needs them."""
+
+    def side(block: str) -> Column:
+        return F.expr(f"`{block}` div {side_blocks}")
+
+    block = F.explode(F.array("first", "second"))
+    wanted = pairs.select("space", *named(first=side("first"), second=side("second"), block=block)).distinct()
+    tiles = use_all_cores(blocks.drop("point"), "space", "block").join(wanted, ["space", "block"])
+    return tiles.withColumn("side", side("block"))
+
+
+class _Block:
+    """The rows of one block inside a task. Projecting them again costs less than shuffling their points."""
+
+    def __init__(self, rows: pa.Table, axes: np.ndarray):
+        embeddings = rows["embedding"].combine_chunks()
+        self.rows = rows
+        self.vectors = _scaled(embeddings)[0].reshape(len(rows), -1)
+        self.norms = np.linalg.norm(self.vectors, axis=1)
+        self.points = _unit_rows(embeddings, len(axes)) @ axes
+
+
+def _compare_tiles(tiles: DataFrame, axes: np.ndarray, threshold: float, epsilon: float) -> DataFrame:
     def compare(tile: pa.Table) -> Columns:
-        tile = tile.sort_by("position").combine_chunks()
-        size, split = len(tile), int((tile["block"].to_numpy() == tile["first"][0].as_py()).sum())
-        vectors = _scaled(tile["embedding"].chunk(0))[0].reshape(size, -1)
-        points = tile["point"].chunk(0).flatten().to_numpy().reshape(size, -1)
-        norms, offset = np.linalg.norm(vectors, axis=1), split % size
-        linked = np.zeros((split, size - offset), bool)
-        for rows, columns in close_intervals(points, slice(0, split), slice(offset, size), epsilon):
-            cosines = vectors[rows] @ vectors[columns].T / np.outer(norms[rows], norms[columns])
-            linked[rows, columns.start - offset : columns.stop - offset] = cosines >= threshold
-        return summarize_tile(linked, tile[:split], tile[split:] if offset else None)
-
-    wanted = pairs.withColumn("block", F.explode(F.array_distinct(F.array("first", "second"))))
-    tiles = use_all_cores(blocks, "space", "block").join(wanted, ["space", "block"])
+        tile = tile.sort_by("position")
+        starts = np.unique(tile["block"].to_numpy(), return_index=True)[1]
+        blocks = [_Block(tile[start:stop], axes) for start, stop in pairwise([*starts.tolist(), len(tile)])]
+        split = np.count_nonzero(tile["side"].to_numpy()[starts] == tile["first"][0].as_py())
+        first, second = blocks[:split], blocks[split:]
+        pairs = product(first, second) if second else combinations_with_replacement(first, 2)
+        found = [_compare_blocks(one, other, threshold, epsilon) for one, other in pairs]
+        return [np.concatenate(column) for column in zip(*found)]
+
     return map_groups(tiles, ["space", "first", "second"], compare, FOUND_SCHEMA)
 
 
+def _compare_blocks(one: _Block, other: _Block, threshold: float, epsilon: float) -> Columns:
+    points = one.points if one is other else np.vstack([one.points, other.points])
+    offset = len(points) - len(other.rows)
+    linked = np.zeros((len(one.rows), len(other.rows)), bool)
+    for rows, later in close_intervals(points, slice(0, len(one.rows)), slice(offset, len(points)), epsilon):
+        columns = slice(later.start - offset, later.stop - offset)
+        cosines = one.vectors[rows] @ other.vectors[columns].T / np.outer(one.norms[rows], other.norms[columns])
+        linked[rows, columns] = cosines >= threshold
+    return summarize_tile(linked, one.rows, None if one is other else other.rows)
+
+
 def close_intervals(points: np.ndarray, first: slice, second: slice, epsilon: float) -> list[tuple[slice, slice]]:
     """Short intervals that cover every pair within epsilon, of a point in `first` and a later one in `second`."""
     if first.start >= second.stop:

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from claimloom.llm import grid_join, jobs
 from claimloom.llm.grid_join import close_intervals, embedding_near_duplicates
@@ -52,6 +53,20 @@ def test_distant_blocks_are_never_compared(spark):
     assert set(pairs) == {(first, second) for first in range(40) for second in range(first, min(first + 3, 40))}
 
 
+def test_a_block_is_shuffled_once_for_each_tile_and_not_for_each_partner(spark):
+    blocks = table(spark, [("one", block) for block in range(32)], "space string, block long")
+    every_pair = [("one", first, second) for first in range(32) for second in range(first, 32)]
+    tiles = grid_join._in_tiles(blocks, table(spark, every_pair, "space string, first long, second long"), 8)
+    assert set(rows_of(tiles.groupBy("block").count())) == {(block, 4) for block in range(32)}
+
+
+@pytest.mark.parametrize(("count", "width", "expected"), [(5, 64, 1), (180, 64, 3), (9000, 2, 16), (9000, 512, 2)])
+def test_tiles_grow_with_the_input_as_far_as_memory_allows(spark, settings, count, width, expected):
+    settings({"spark.sql.shuffle.partitions": "200"})
+    last_block = table(spark, [(count - 1, [1.0] * width)], "block long, embedding array<float>")
+    assert grid_join._side_blocks(last_block, block_size=4096) == expected
+
+
 def test_distant_intervals_are_skipped_within_a_task():
     points = np.linspace(0, 20, 4096)[:, None]
     pairs = close_intervals(points, slice(0, 4096), slice(0, 4096), epsilon=0.2)
