@@ -9,6 +9,7 @@ How much is skipped depends on the data. Vectors that fill many dimensions evenl
 then the work within a group is quadratic, though spread over tiles of bounded size.
 """
 
+from functools import cache
 from itertools import combinations_with_replacement, pairwise, product
 from math import ceil, sqrt
 
@@ -170,7 +171,7 @@ def _in_tiles(blocks: DataFrame, pairs: DataFrame, side_blocks: int) -> DataFram
 
 
 class _Block:
-    """The rows of one block inside a task. Projecting them again costs less than shuffling their points."""
+    """The rows of one block inside a task. They are projected again, which keeps their points out of the shuffle."""
 
     def __init__(self, rows: pa.Table, axes: np.ndarray):
         embeddings = rows["embedding"].combine_chunks()
@@ -207,15 +208,24 @@ def _compare_blocks(one: _Block, other: _Block, threshold: float, epsilon: float
 
 def close_intervals(points: np.ndarray, first: slice, second: slice, epsilon: float) -> list[tuple[slice, slice]]:
     """Short intervals that cover every pair within epsilon, of a point in `first` and a later one in `second`."""
-    if first.start >= second.stop:
-        return []
-    one, other = points[first], points[second]
-    gaps = np.maximum(one.min(axis=0) - other.max(axis=0), other.min(axis=0) - one.max(axis=0)).clip(min=0)
-    if gaps @ gaps > epsilon**2:
-        return []
-    if max(len(one), len(other)) <= _LEAF_VECTORS:
-        return [(first, second)]
-    return [pair for a in _halves(first) for b in _halves(second) for pair in close_intervals(points, a, b, epsilon)]
+
+    @cache
+    def box(start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+        return points[start:stop].min(axis=0), points[start:stop].max(axis=0)
+
+    found, waiting = [], [(first, second)]
+    while waiting:
+        one, other = waiting.pop()
+        (low, high), (other_low, other_high) = box(one.start, one.stop), box(other.start, other.stop)
+        gaps = np.maximum(np.maximum(low - other_high, other_low - high), 0)
+        if one.start >= other.stop or gaps @ gaps > epsilon**2:
+            continue
+        parts = list(product(_halves(one), _halves(other)))
+        if len(parts) == 1:
+            found += parts
+        else:
+            waiting += parts
+    return found
 
 
 def _halves(interval: slice) -> list[slice]:
