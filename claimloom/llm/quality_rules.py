@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.llm.copies import group_copies, text_digest
 from claimloom.llm.kneser_ney import KneserNeyModel, train_kneser_ney
 from claimloom.llm.text_statistics import COUNTS, text_counts
 from claimloom.operators.joins import lookup
-from claimloom.operators.staging import stage
+from claimloom.operators.staging import stage, staged
 
 # The standard deviation of a normal distribution in units of its median absolute deviation.
 _DEVIATIONS_PER_MEDIAN = 1.4826
@@ -30,17 +31,22 @@ def apply_quality_rules(
     `log_perplexity`, in nats per word with a letter, lies from `band_low` to `band_high`. Gibberish and markup lie
     above the band, and templates below it. `model` is counted from the documents themselves unless one is given.
 
-    A language's band is centred on the median of all its documents. It reaches `margin` times that median to
+    Each group of exact or near copies (`group_copies`) weighs once, both in those counts and in the bands.
+    Otherwise a much-copied text would look far likelier than all others, and stretch the band or draw it to itself.
+
+    A language's band is centred on the median of all its groups. It reaches `margin` times that median to
     each side, plus `deviations` robust standard errors, which shrink with the root of a text's words: chance alone
     moves the perplexity of a short text further than that of a long one.
 
     A null text is empty and so fails. Null is a language of its own, and a language's only document lies in its
-    band. Repeated rows are all returned and all counted; no rows give no rows. Input columns that are named like
+    band. Copies are all judged and all returned; no rows give no rows. Input columns that are named like
     a result column are replaced. The chosen `columns` are written to the shared folder once.
     """
-    scored = (model or train_kneser_ney(documents)).score(documents)
-    measured = scored.select(
+    groups = group_copies(documents)
+    model = model or train_kneser_ney(groups.one_of_each(documents.select("text", "lang", text_digest())))
+    measured = model.score(documents).select(
         F.struct(*columns).alias("row"),
+        text_digest(),
         F.xxhash64("lang").alias("language"),
         text_counts().alias("counts"),
         "log_probability",
@@ -48,6 +54,8 @@ def apply_quality_rules(
     # The end of the text is predicted too, and counts as a word.
     measured = stage(measured).withColumn("words", F.col("counts.n_letter_words") + 1)
     measured = measured.withColumn("log_perplexity", -F.col("log_probability") / F.col("words"))
+    with staged(groups.one_of_each(measured.select("digest", "language", "words", "log_perplexity"))) as distinct:
+        norms = _language_norms(distinct)
 
     centre, counts = F.col("centre"), F.col("counts")
     reach = margin * centre + deviations * F.col("spread") / F.sqrt("words")
@@ -62,7 +70,7 @@ def apply_quality_rules(
     row = F.col("row")
     for name, value in results.items():
         row = row.withField(name, value)
-    return lookup(measured, _language_norms(measured), "language").select(row.alias("row")).select("row.*")
+    return lookup(measured, norms, "language").select(row.alias("row")).select("row.*")
 
 
 def _language_norms(measured: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.columns import named, or_else
 from claimloom.llm.segments import bounds_of, segment_sums
 from claimloom.llm.tasks import Columns, long_id, map_partitions, sliced, whole_text
-from claimloom.llm.words import split_words, window_hashes
+from claimloom.llm.words import scramble, split_words, window_hashes
 from claimloom.operators.joins import lookup
 from claimloom.operators.staging import stage, staged
 
@@ -65,6 +65,16 @@ def shingle_sets(documents: DataFrame, width: int, share: float = 1.0) -> DataFr
     return map_partitions(documents.select(long_id(), whole_text()), shingle, schema)
 
 
+def min_hashes(texts: pa.Array, width: int, count: int) -> np.ndarray:
+    """One row per text: its lowest shingle under each of `count` 32-bit hash functions. All 0 without words."""
+    members, bounds = _sorted_sets(texts, width)
+    members, filled = members.astype(np.uint32) | 1, bounds[:-1] < bounds[1:]
+    factors = scramble(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32) | 1
+    lowest, starts = np.zeros((len(texts), count), np.uint32), bounds[:-1][filled]
+    lowest[filled] = np.column_stack([np.minimum.reduceat(members * factor, starts) for factor in factors])
+    return lowest
+
+
 def linkable(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """The rows of (node, size, shingles) that are left when those with too many shingles of their own are ruled out.
 

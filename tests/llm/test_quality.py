@@ -11,7 +11,7 @@ from claimloom.llm import jobs
 from claimloom.llm.quality_classifier import FourierFeatures, fit_isotonic, train_quality_classifier
 from claimloom.llm.quality_rules import apply_quality_rules
 from tests.builders import as_dict, rows_of
-from tests.llm.corpus import ODD_TEXTS, junk, prose, sample_dir, table, with_clashes, words_of
+from tests.llm.corpus import ODD_TEXTS, junk, mutated, prose, sample_dir, table, with_clashes, words_of
 
 LABELS = "doc_id long, quality int"
 TEXTS = "doc_id long, text string, lang string"
@@ -96,6 +96,28 @@ def test_bands_reject_gibberish_templates_and_the_wrong_language(spark):
     assert judged.where("base_failed").isEmpty()
 
 
+@pytest.mark.parametrize("changes", [0, 2], ids=["exact", "near"])
+@pytest.mark.parametrize("lang", ["en", "de"], ids=["large", "small"])
+def test_a_text_in_a_third_of_all_rows_moves_neither_scores_nor_bands(spark, lang, changes):
+    rows = [(seed, prose(seed, 100 + seed), "en") for seed in range(150)]
+    rows += [(200 + seed, prose(seed, 100 + 3 * seed, "de"), "de") for seed in range(48)]
+    # Made up for the test: prose with a symbol after every word, and one clean text that is copied.
+    spoilt, copied = "# ".join(words_of(prose(300, 150, lang))), " ".join(words_of(prose(301, 300, lang)))
+    rows += [(300, spoilt, lang), (301, copied, lang)]
+    copies = [(1000 + seed, mutated(copied, changes, seed), lang) for seed in range(len(rows) // 2)]
+
+    def judge(documents: list[tuple]) -> dict:
+        judged = apply_quality_rules(table(spark, documents, TEXTS), columns=["doc_id"])
+        assert judged.count() == len(documents)
+        return as_dict(judged, "doc_id", "kept", "log_perplexity", "band_low", "band_high")
+
+    plain, crowded = judge(rows), judge(rows + copies)
+    assert [doc_id for doc_id, (kept, *_) in crowded.items() if not kept] == [300]
+    # A near copy may be counted in place of the original.
+    for doc_id, verdict in plain.items():
+        assert crowded[doc_id] == pytest.approx(verdict, rel=0.02 if changes else 1e-9)
+
+
 def test_the_rules_keep_the_documents_labelled_good(spark):
     folder = sample_dir("sf0.01")
     judged = jobs.quality_verdicts(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
