@@ -1,4 +1,4 @@
-"""The operators applied to the tables of an input folder: `documents`, `labels` and `embeddings`."""
+"""The operators applied to the tables of an input folder: `documents`, `labels`, `embeddings` and `conversations`."""
 
 import zlib
 from itertools import pairwise
@@ -11,12 +11,15 @@ from claimloom.functions.columns import is_true, named
 from claimloom.llm.encoder import tokenizer_path
 from claimloom.llm.grid_join import embedding_near_duplicates
 from claimloom.llm.jaccard_join import jaccard_join
+from claimloom.llm.line_dedup import drop_common_lines
 from claimloom.llm.mixing import Mixture, cycling_weights, mix_sources
 from claimloom.llm.packing import cut_pieces, pack_pieces
 from claimloom.llm.ppm import train_ppm
+from claimloom.llm.prefix_trie import PrefixTrie, build_prefix_trie
 from claimloom.llm.quality_classifier import QualityClassifier, train_quality_classifier
 from claimloom.llm.quality_rules import apply_quality_rules
 from claimloom.llm.segments import from_lists
+from claimloom.llm.spelling import group_spellings, letter_runs
 from claimloom.llm.token_files import read_token_files, write_token_files
 from claimloom.llm.unigram import train_unigram
 from claimloom.operators.staging import together
@@ -121,6 +124,28 @@ def token_export(
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
 
 
+def spelling_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every word of five letters and three occurrences or more, with the commoner spelling that it leads to."""
+    return group_spellings(letter_runs(read_table(spark, input_dir, "documents")))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Every node with its parent, its counts, the words that sharing saves, and a digest of who ends there."""
+    counts = "n_convs", "n_children", "n_leaves", "saved_tokens"
+    return trie.with_ending_digests().select("conv_id", "depth", "parent_conv_id", *counts, "ends_sha256")
+
+
+def conversation_prefixes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every sequence of turns that conversations start with, and the words that keeping it once would save."""
+    return trie_report(build_prefix_trie(read_table(spark, input_dir, "conversations")))
+
+
+def common_line_removal(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many lines every document loses because ten documents or more have them, and a digest of the rest."""
+    cleaned = drop_common_lines(read_table(spark, input_dir, "documents").select("doc_id", "text"), min_documents=10)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def _crc32_of_ids(lists: pa.Array) -> pa.Array:
     ids, bounds = from_lists(lists)
     ids = ids.astype("<i4", copy=False)

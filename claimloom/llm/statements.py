@@ -3,5 +3,8 @@
 from pathlib import Path
 
 
-def statement(name: str) -> str:
-    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+def statement(name: str, **tables: str) -> str:
+    """The named statement. `tables` gives a query for each table that it reads and that is not an input table."""
+    text = (Path(__file__).parent / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    definitions = ", ".join(f"{table} AS (\n{query})" for table, query in tables.items())
+    return f"WITH {definitions}\nSELECT * FROM (\n{text})" if tables else text
