@@ -52,6 +52,13 @@ def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "output"))
 
 
+@pytest.fixture(scope="module")
+def selected_names(request) -> list[str]:
+    """The `name` parameters of those tests of the asking module that this session is going to run."""
+    own = [item for item in request.session.items if item.module is request.module]
+    return [item.callspec.params["name"] for item in own if "name" in item.fixturenames]
+
+
 @pytest.fixture(scope="module")
 def written_plans(spark):
     """The plans of all tables that are staged or stored, by the job description under which that happens."""
