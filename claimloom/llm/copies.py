@@ -4,7 +4,7 @@ Texts are linked when they agree on a whole key of several min-hashes (Broder, 1
 do: it scatters near copies over many values, and it joins unrelated texts that merely share a line.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,12 +27,14 @@ _KEYS = 32
 _HASHES_PER_KEY = 8
 _MAX_BROADCAST_DIGESTS = 2_000_000
 
+TextTest = Callable[[pa.Array], np.ndarray]
+
 
 @dataclass(frozen=True)
 class CopyGroups:
     """The text with the lowest digest stands for its group.
 
-    `followers` holds the digests of the other texts, and `repeated` those of standing texts with several rows.
+    `followers` holds the digests of all other texts, and `repeated` those of standing texts with several rows.
     """
 
     followers: DataFrame
@@ -50,25 +52,27 @@ def text_digest() -> Column:
     return F.xxhash64(F.xxhash64("lang"), whole_text()).alias("digest")
 
 
-def group_copies(documents: DataFrame) -> CopyGroups:
+def group_copies(documents: DataFrame, excluded: TextTest | None = None) -> CopyGroups:
     """Group the rows of (text, lang) that links lead to within a language, however the rows are ordered or split.
 
-    A text without copies is a group of its own, and all texts without words are one group.
+    A text without copies is a group of its own, and all texts without words are one group. Texts that `excluded`
+    marks are in no group and link nothing.
     """
-    hashed = _keyed(documents).groupBy("digest").agg(*named(copies="count(*)", keys="first(keys)"))
-    with staged(hashed) as texts:
+    with staged(_keyed(documents, excluded)) as rows:
+        texts = rows.where("NOT excluded")
         postings = texts.select("digest", F.explode("keys").alias("key"))
-        holders = postings.groupBy("key").agg(*named(lowest="min(digest)", texts="count(*)"))
-        with staged(holders.where("texts > 1").drop("texts")) as shared:
+        holders = postings.groupBy("key").agg(*named(lowest="min(digest)", highest="max(digest)"))
+        with staged(holders.where("lowest < highest").drop("highest")) as shared:
             linked = lookup(postings, shared, "key", "inner").where("digest != lowest")
             with staged(linked.select("digest", "lowest").distinct()) as links:
                 followers = connected_components(links).select(named(digest="node"))
-        repeated = drop_members(texts.where("copies > 1").select("digest"), followers, "digest")
-        return CopyGroups(followers, stage(repeated))
+        repeated = drop_members(texts.groupBy("digest").count().where("count > 1").drop("count"), followers, "digest")
+        left_out = rows.where("excluded").select("digest").distinct()
+        return CopyGroups(followers.unionByName(stage(left_out)), stage(repeated))
 
 
-def _keyed(documents: DataFrame) -> DataFrame:
-    """(digest, keys) of every row. Texts of different languages share no key."""
+def _keyed(documents: DataFrame, excluded: TextTest | None) -> DataFrame:
+    """(digest, keys, excluded) of every row. Texts of different languages share no key."""
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in sliced(batches):
@@ -76,10 +80,11 @@ def _keyed(documents: DataFrame) -> DataFrame:
             keys = scramble(part["language"].to_numpy().view(np.uint64)[:, None] + np.arange(_KEYS, dtype=np.uint64))
             for block in np.split(hashes, _HASHES_PER_KEY, axis=1):
                 keys = scramble(keys ^ block)
-            yield part["digest"], as_lists(keys.view(np.int64))
+            marked = excluded(part["text"]) if excluded else np.zeros(len(part), bool)
+            yield part["digest"], as_lists(keys.view(np.int64)), marked
 
     texts = documents.select(text_digest(), F.xxhash64("lang").alias("language"), whole_text())
-    return map_partitions(texts, hash_texts, "digest long, keys array<long>")
+    return map_partitions(texts, hash_texts, "digest long, keys array<long>, excluded boolean")
 
 
 def _broadcast_if_few(digests: DataFrame) -> DataFrame:

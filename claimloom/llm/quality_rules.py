@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.copies import group_copies, text_digest
 from claimloom.llm.kneser_ney import KneserNeyModel, train_kneser_ney
-from claimloom.llm.text_statistics import COUNTS, text_counts
+from claimloom.llm.text_statistics import COUNTS, repetition, text_counts
 from claimloom.operators.joins import lookup
 from claimloom.operators.staging import stage, staged
 
@@ -31,18 +31,24 @@ def apply_quality_rules(
     `log_perplexity`, in nats per word with a letter, lies from `band_low` to `band_high`. Gibberish and markup lie
     above the band, and templates below it. `model` is counted from the documents themselves unless one is given.
 
-    Each group of exact or near copies (`group_copies`) weighs once, both in those counts and in the bands.
-    Otherwise a much-copied text would look far likelier than all others, and stretch the band or draw it to itself.
+    Only texts that pass the base rules go into those counts and into the bands, and each group of exact or near
+    copies among them (`group_copies`) weighs once. Otherwise a mass of stubs, or a much-copied text, would stretch
+    the band or draw it to itself.
 
     A language's band is centred on the median of all its groups. It reaches `margin` times that median to
     each side, plus `deviations` robust standard errors, which shrink with the root of a text's words: chance alone
     moves the perplexity of a short text further than that of a long one.
 
     A null text is empty and so fails. Null is a language of its own, and a language's only document lies in its
-    band. Copies are all judged and all returned; no rows give no rows. Input columns that are named like
-    a result column are replaced. The chosen `columns` are written to the shared folder once.
+    band. A language in which every text fails has a null band. Copies are all judged and all returned; no rows give
+    no rows. Input columns that are named like a result column are replaced. The chosen `columns` are written to the
+    shared folder once. A text is counted as a whole, which takes about twenty times its size in memory.
     """
-    groups = group_copies(documents)
+
+    def fails(n_words, n_repeat_words):
+        return (n_words < min_words) | (100 * n_repeat_words > max_repeat_percent * n_words)
+
+    groups = group_copies(documents, excluded=lambda texts: fails(*repetition(texts)))
     model = model or train_kneser_ney(groups.one_of_each(documents.select("text", "lang", text_digest())))
     measured = model.score(documents).select(
         F.struct(*columns).alias("row"),
@@ -59,7 +65,7 @@ def apply_quality_rules(
 
     centre, counts = F.col("centre"), F.col("counts")
     reach = margin * centre + deviations * F.col("spread") / F.sqrt("words")
-    base_failed = (counts.n_words < min_words) | (100 * counts.n_repeat_words > max_repeat_percent * counts.n_words)
+    base_failed = fails(counts.n_words, counts.n_repeat_words)
     results = {name: counts[name] for name in COUNTS} | {
         "base_failed": base_failed,
         "log_perplexity": F.col("log_perplexity"),

@@ -71,6 +71,12 @@ def ratios(texts: pa.Array) -> np.ndarray:
     )
 
 
+def repetition(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The `n_words` and `n_repeat_words` of every text."""
+    words = split_words(texts)
+    return words.counts, segment_sums(_in_repeated_window(words), words.bounds)
+
+
 def _counts(texts: pa.Array) -> pa.Array:
     words = split_words(texts)
     white_space = np.diff(words.edges) - segment_sums(words.ends - words.starts, words.bounds)

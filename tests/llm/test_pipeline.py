@@ -56,3 +56,15 @@ def test_without_labels_the_classifier_keeps_everything(spark, tmp_path):
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_input(spark, tmp_path, [], [])).isEmpty()
+
+
+def test_the_later_stages_take_odd_rows_directly(spark, tmp_path):
+    rows = [(number, text, None, None if number % 2 else "a") for number, text in enumerate(ODD_TEXTS)]
+    folder = write_input(spark, tmp_path, [*rows, rows[3], (None, None, None, None)], [])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    deduplicated = corpus_pipeline.keep_one_per_class(spark, docs, folder).collect()
+    assert Counter(row.doc_id for row in deduplicated) == Counter([*range(len(rows)), None])
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, folder).collect()
+    assert mixed and all(words_of(row.text) for row in mixed)
+    packed = corpus_pipeline.pack_sequences(spark, docs, folder).where("piece = 0").collect()
+    assert len(packed) == len(rows) + 2 and {row.length for row in packed if row.doc_id in (0, 1, None)} == {1}

@@ -118,6 +118,41 @@ def test_a_text_in_a_third_of_all_rows_moves_neither_scores_nor_bands(spark, lan
         assert crowded[doc_id] == pytest.approx(verdict, rel=0.02 if changes else 1e-9)
 
 
+def mixed_corpus() -> list[tuple]:
+    """Prose in two languages, some of it deliberately spoilt by a symbol after every word."""
+    rows = [(seed, prose(seed, 60 + 2 * seed, lang), lang) for seed, lang in enumerate(["en", "en", "de"] * 40)]
+    return rows + [(300 + seed, "# ".join(words_of(prose(300 + seed, 150))), "en") for seed in range(4)]
+
+
+def stubs(count: int, lang: str) -> list[tuple]:
+    """Distinct texts of two words; the session numbers are made up."""
+    return [(1000 + seed, f"session {random.Random(seed).getrandbits(128):x}", lang) for seed in range(count)]
+
+
+def test_rows_that_fail_the_base_rules_change_no_other_verdict(spark):
+    def judge(documents: list[tuple]) -> dict:
+        judged = apply_quality_rules(table(spark, documents, TEXTS), columns=["doc_id"])
+        return as_dict(judged, "doc_id", "kept", "log_perplexity", "band_low", "band_high")
+
+    plain, crowded = judge(mixed_corpus()), judge(mixed_corpus() + stubs(800, "en") + [(-1, "too short", "fr")])
+    assert [doc_id for doc_id, (kept, *_) in plain.items() if not kept] == [300, 301, 302, 303]
+    assert all(crowded[doc_id] == pytest.approx(verdict, rel=1e-9) for doc_id, verdict in plain.items())
+    assert not any(crowded[doc_id][0] for doc_id in crowded.keys() - plain.keys()) and crowded[-1][2:] == (None, None)
+
+
+def test_bands_and_verdicts_match_a_plain_version(spark):
+    rows = mixed_corpus() + stubs(40, "en")
+    judged = apply_quality_rules(table(spark, rows, TEXTS), margin=0.01, deviations=1).collect()
+    for lang in ("en", "de"):
+        passing = [row for row in judged if row.lang == lang and not plain_counts(row.text)[-1]]
+        values, roots = np.transpose([(row.log_perplexity, np.sqrt(row.n_words + 1)) for row in passing])
+        centre = np.median(values.round(2))
+        reach = 0.01 * centre + 1.4826 * np.median((abs(values - centre) * roots).round(2)) / roots
+        inside = (abs(values - centre) <= reach).tolist()
+        assert [row.band_high for row in passing] == pytest.approx(centre + reach)
+        assert [row.kept for row in passing] == inside and 0.5 < np.mean(inside) < 0.95
+
+
 def test_the_rules_keep_the_documents_labelled_good(spark):
     folder = sample_dir("sf0.01")
     judged = jobs.quality_verdicts(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
