@@ -10,13 +10,17 @@ from claimloom.functions.columns import named, or_else
 from claimloom.functions.similarity import TOLERANCE
 from claimloom.operators.joins import Keys, drop_members, keep_members, key_list, lookup, with_group_totals
 from claimloom.operators.shaping import union_all
+from claimloom.operators.signature_join import SignatureFilter, signature_join
 from claimloom.operators.staging import stage, use_all_cores
+from claimloom.operators.tiles import SIDES, into_tiles, key_sizes
 
 SMALL_BLOCK_ROWS = 128
 TILE_ROWS = 1024
 ANCHOR_WIDTH = 4
 
 _ANY_TOKEN = ""
+# Counting signatures against this many right rows costs about as much as forming and testing one pair.
+_SIGNATURES_PER_PAIR = 32
 
 
 @dataclass(frozen=True)
@@ -30,6 +34,9 @@ class Search:
 
     The right row's tokens of loss 0 are its `anchors`, arrays of (token, loss) too. A left row that matters
     through one of these arrays cannot lack tokens of it with a total loss above 1.
+
+    Under a loose threshold a row may have no probes that are rare enough. It is then tested against its whole block,
+    unless there is a `signature` filter, which must pass every pair that matters.
     """
 
     probes: Sequence[Column]
@@ -37,6 +44,7 @@ class Search:
     budget: Column
     keep: Column
     anchors: Sequence[Column] = ()
+    signature: SignatureFilter | None = None
 
 
 def probes_of(tokens: Column, loss: Column) -> Column:
@@ -46,9 +54,14 @@ def probes_of(tokens: Column, loss: Column) -> Column:
 def crowded_blocks(
     left: DataFrame, right: DataFrame, block: str, small_block_rows: int = SMALL_BLOCK_ROWS
 ) -> DataFrame | None:
-    """The blocks with many rows on both sides, or None if there is none."""
-    crowded = _key_sizes(left, right, block).where(F.least("_left", "_right") > small_block_rows)
-    return None if crowded.isEmpty() else stage(crowded.select(block))
+    """The `key_sizes` of the blocks with many rows on both sides, or None if there is none."""
+    crowded = key_sizes(left, right, block).where(F.least(*SIDES) > small_block_rows)
+    return None if crowded.isEmpty() else stage(crowded)
+
+
+def needs_prefix_index(crowded: DataFrame, search: Search) -> bool:
+    """While one side of every block fits into a tile, signatures alone take time that is linear in the other."""
+    return search.signature is None or not crowded.where(F.least(*SIDES) > search.signature.tile_rows).isEmpty()
 
 
 def similar_pairs(
@@ -58,23 +71,36 @@ def similar_pairs(
 
     Where one side of a block is small, rows are simply compared, which is linear in the other side.
     The `crowded` blocks are searched through an inverted index with an exact prefix filter
-    (Chaudhuri et al., 2006). Both inputs are read several times and should be cheap to read.
+    (Chaudhuri et al., 2006), or by signatures. Both inputs are read several times and should be cheap to read.
 
     Rank or stage the result before filtering it: Spark would run a later filter ahead of `keep`.
     """
+    return candidate_pairs(left, right, block, search, crowded).where(search.keep).drop("unseen")
+
+
+def candidate_pairs(
+    left: DataFrame, right: DataFrame, block: str, search: Search, crowded: DataFrame | None
+) -> DataFrame:
+    """The pairs that `similar_pairs` forms, before `search.keep` is tested, with the `unseen` of `signature_join`."""
     left = left.where(search.budget >= -TOLERANCE)
     if crowded is None:
-        return lookup(left, right, block, "inner").where(search.keep)
-    compared = similar_pairs(drop_members(left, crowded, block), right, block, search, None)
+        return lookup(left, right, block, "inner").withColumn("unseen", F.lit(None).cast("double"))
+    found = [candidate_pairs(drop_members(left, crowded, block), right, block, search, None)]
     left, right = (keep_members(rows, crowded, block) for rows in (left, right))
-    return compared.unionByName(_search_index(left, right, block, search))
+    if needs_prefix_index(crowded, search):
+        indexed, left = _search_index(left, right, block, search)
+        found.append(indexed)
+    if search.signature:
+        found.append(signature_join(left, right, block, search.signature))
+    return union_all(found)
 
 
-def _search_index(left: DataFrame, right: DataFrame, block: str, search: Search) -> DataFrame:
+def _search_index(left: DataFrame, right: DataFrame, block: str, search: Search) -> tuple[DataFrame, DataFrame]:
     """Each left row looks up its rarest tokens, as many as a partner could not possibly all lack.
 
     It takes them from the array of probes that finds the fewest right rows. Every right row also carries a
-    catch-all token, for left rows whose other tokens would all find more.
+    catch-all token, for left rows whose other tokens would all find too many. If the search has signatures, those
+    left rows are returned beside the pairs instead.
     """
     key = F.xxhash64(block, "token")
     postings = right.withColumn("token", F.explode(F.array_union(search.tokens, F.lit([_ANY_TOKEN]))))
@@ -85,6 +111,8 @@ def _search_index(left: DataFrame, right: DataFrame, block: str, search: Search)
 
     way, budget = Window.partitionBy(*left.columns, "way"), search.budget + TOLERANCE
     found = F.sum(F.expr("IF(needed, count, 0)")).over(way)
+    if search.signature:
+        found /= F.when(F.col("way") == 0, _SIGNATURES_PER_PAIR).otherwise(1)
     chosen = stage(
         lookup(probes.withColumn("_key", key), postings.groupBy("_key").count(), "_key")
         .fillna(0, ["count"])
@@ -93,9 +121,11 @@ def _search_index(left: DataFrame, right: DataFrame, block: str, search: Search)
         .withColumn("cost", F.when(F.sum("loss").over(way) > budget, F.struct(found.alias("found"), "way")))
         .withColumn("cheapest", F.min("cost").over(Window.partitionBy(*left.columns)))
         .where("cost = cheapest AND needed AND count > 0")
-        .select(*left.columns, "_key")
+        .select(*left.columns, "_key", "way")
     )
-    return tiled_join(chosen, postings, [block, "_key"]).where(search.keep).drop("_key")
+    by_signature = (F.col("way") == 0) & F.lit(search.signature is not None)
+    pairs = tiled_join(chosen.where(~by_signature).drop("way"), postings, [block, "_key"]).drop("_key")
+    return pairs, chosen.where(by_signature).select(*left.columns)
 
 
 def _rarest_anchors(right: DataFrame, block: str, anchors: Sequence[Column]) -> DataFrame:
@@ -122,30 +152,12 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Keys, tile_rows: int = TIL
     Adaptive execution judges skew by input size, so it misses a key whose few rows make many pairs.
     """
     keys = key_list(on)
-    hot = _key_sizes(left, right, keys).where(F.col("_left").cast("double") * F.col("_right") > tile_rows**2)
+    hot = key_sizes(left, right, keys).where(F.col("_left").cast("double") * F.col("_right") > tile_rows**2)
     if hot.isEmpty():
         return lookup(left, right, keys, "inner")
-    bands = stage(
-        hot.select(*keys, *[F.ceil(F.col(side) / tile_rows).cast("int").alias(side) for side in ("_left", "_right")])
-    )
-    tile = [*keys, "_left", "_right"]
-
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        salted = (
-            lookup(rows.dropna(subset=keys), bands, keys)
-            .withColumn(own, F.pmod(F.hash(*rows.columns), or_else(own, 1)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), or_else(other, 1) - 1)))
-        )
-        return use_all_cores(salted, *tile)
-
-    left, right = tiled(left, "_left", "_right"), tiled(right, "_right", "_left")
-    return left.join(right.hint("merge"), tile).drop("_left", "_right")
-
-
-def _key_sizes(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
-    keys = key_list(on)
-    sides = union_all([left.select(*keys, F.lit(1).alias("_left")), right.select(*keys, F.lit(1).alias("_right"))])
-    return sides.groupBy(*keys).agg(*named(_left=F.count("_left"), _right=F.count("_right")))
+    tile = [*keys, *SIDES]
+    left, right = (use_all_cores(rows, *tile) for rows in into_tiles(left, right, hot, tile_rows))
+    return left.join(right.hint("merge"), tile).drop(*SIDES)
 
 
 def containing(texts: DataFrame, text: str, needles: DataFrame, needle: str) -> DataFrame:

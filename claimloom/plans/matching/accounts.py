@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.columns import named, or_else
-from claimloom.operators.joins import drop_members, lookup
+from claimloom.functions.similarity import rounded
+from claimloom.operators.best_pairs import Ranking, best_pairs
+from claimloom.operators.joins import lookup
 from claimloom.operators.pairs import Search, crowded_blocks, similar_pairs
-from claimloom.operators.ranking import first_per_key, top_distinct_per_key, top_per_key
+from claimloom.operators.ranking import top_distinct_per_key, top_per_key
 from claimloom.operators.staging import stage, together, use_all_cores
-from claimloom.plans.matching.comparison import EditComparison, TokenSetComparison, as_other, rounded
+from claimloom.plans.matching.comparison import EditComparison, TokenSetComparison, as_other
 
 RECORD = ["clean_name", "clean_address", "zip"]
 NAME_PREFIX_LENGTH = 6
@@ -91,13 +93,14 @@ def match_by_weights(
     accounts, records, targets = _sides(accounts, providers, "npi", comparison.prepare, copies=1)
     left, right = _in_both_blocks(records), as_other(_in_both_blocks(targets), "npi", "block")
 
-    def search(minimum: float) -> Search:
+    def search(minimum: Column, _floor: float) -> Search:
         """Pairs in one ZIP are all found in its block, so prefix blocks search without the ZIP's share."""
         return comparison.search(F.when(F.col("block") == _zip_block(), minimum - zip_weight).otherwise(minimum))
 
     same_zip = F.expr("zip != '' AND zip = other_zip")
     measures = named(score=comparison.score() + F.when(same_zip, zip_weight).otherwise(0.0), same_zip=same_zip)
-    best = _best_matches(left, right, "npi", search, measures, threshold, name_weight + address_weight + zip_weight)
+    ranking = Ranking(RECORD, "npi", measures, name_weight + address_weight + zip_weight, search)
+    best = best_pairs(left, right, crowded_blocks(left, right, "block"), ranking, threshold)
     return _for_accounts(accounts, best.where(rounded("score") > threshold), "npi", "score", "same_zip")
 
 
@@ -106,32 +109,7 @@ def match_by_token_sets(accounts: DataFrame, entities: DataFrame, threshold: flo
     comparison = TokenSetComparison(TOKEN_SET_WEIGHTS)
     located = [rows.where("zip IS NOT NULL").withColumn("block", F.col("zip")) for rows in (accounts, entities)]
     accounts, records, targets = _sides(*located, "entity_id", comparison.prepare, copies=1)
-    right, measures = as_other(targets, "entity_id", "block"), named(score=comparison.score())
-    best = _best_matches(records, right, "entity_id", comparison.search, measures, threshold, perfect=100)
+    right = as_other(targets, "entity_id", "block")
+    ranking = Ranking(RECORD, "entity_id", named(score=comparison.score()), 100, comparison.search)
+    best = best_pairs(records, right, crowded_blocks(records, right, "block"), ranking, threshold)
     return _for_accounts(accounts, best, "entity_id", "score")
-
-
-def _best_matches(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    search: Callable[[float], Search],
-    measures: list[Column],
-    threshold: float,
-    perfect: float,
-) -> DataFrame:
-    """Each record's pair with the highest `score` of at least `threshold`, the lowest `key` on ties.
-
-    If blocks are crowded, near-perfect matches are sought first, for which the index is selective.
-    Such a match cannot be beaten by a looser one, so only the other records need the full search.
-    """
-    crowded = crowded_blocks(left, right, "block")
-
-    def best(records: DataFrame, minimum: float) -> DataFrame:
-        scored = similar_pairs(records, right, "block", search(minimum), crowded).select(*RECORD, key, *measures)
-        return first_per_key(scored, RECORD, [rounded("score").desc(), key]).where(rounded("score") >= minimum)
-
-    if crowded is None:
-        return best(left, threshold)
-    close = stage(best(left, (threshold + 2 * perfect) / 3))
-    return close.unionByName(best(drop_members(left, close, RECORD), threshold))

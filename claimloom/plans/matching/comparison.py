@@ -12,16 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions import similarity
-from claimloom.functions.columns import ColumnLike, named
+from claimloom.functions.columns import named
+from claimloom.functions.signatures import EditSignatures, TokenSetSignatures
 from claimloom.operators.pairs import Search, probes_of
+from claimloom.operators.signature_join import SignatureFilter
 
-COMPARED_DECIMALS = 9
 SEGMENT_WIDTHS = (2, 3, 5)
-
-
-def rounded(score: ColumnLike) -> Column:
-    """A score as thresholds and ties compare it, free of floating-point noise."""
-    return F.round(score, COMPARED_DECIMALS)
+SIGNATURE_TILE_ROWS = 4096
 
 
 def as_other(rows: DataFrame, *keep: str) -> DataFrame:
@@ -77,6 +74,7 @@ class EditComparison:
             tokens=F.concat(*tokens),
             budget=budget,
             keep=self._reaches(minimum - similarity.TOLERANCE),
+            signature=SignatureFilter(EditSignatures, self.weights, minimum, SIGNATURE_TILE_ROWS),
         )
 
     def _reaches(self, minimum: Column) -> Column:
@@ -105,7 +103,7 @@ class TokenSetComparison:
     def score(self) -> Column:
         return _weighted(self.weights, self.field_score)
 
-    def may_reach(self, minimum: float) -> Column:
+    def may_reach(self, minimum: Column) -> Column:
         """The cheaper bound is tested first."""
 
         def passes(compare_words: bool) -> Column:
@@ -116,26 +114,32 @@ class TokenSetComparison:
 
         return passes(compare_words=False) & passes(compare_words=True)
 
-    def search(self, minimum: float) -> Search:
-        """Finds the pairs that may reach `minimum`.
+    def search(self, minimum: Column, floor: float) -> Search:
+        """Finds the pairs that may reach `minimum`, which is never below `floor`.
 
         Word order does not change the bigrams and trigrams of a text's words. A character is in two or three
         of them, so lacking all those of a field costs at least a quarter or a sixth of its score. The exception
         is a right text that lies within the left one. The left then lacks only a small share of its words, so
         those are anchors and every left word is looked up.
         """
-        budget = 100 * sum(self.weights.values()) - minimum
+        perfect = 100 * sum(self.weights.values())
         probes, tokens, anchors = {2: [], 3: []}, [], []
         for field, weight in self.weights.items():
-            least = max(1 - budget / (100 * weight), 0)
+            least = max(1 - (perfect - floor) / (100 * weight), 0)
             anchors.append(_word_anchors(f"other_{field}", f"{field}=", share=1 - least / (2 - least)))
             for width, way in probes.items():
                 loss = 50 * weight / width / (F.col(f"{field}_length") + 1)
                 way.append(_probes(F.col(f"{field}_words"), f"{field}=", F.lit(0.0)))
                 way.append(_probes(_word_grams(field, width), field, loss))
                 tokens.append(_tagged(_word_grams(f"other_{field}", width), field))
-        ways = [F.concat(*way) for way in probes.values()]
-        return Search(ways, F.concat(*tokens), budget=F.lit(budget), keep=self.may_reach(minimum), anchors=anchors)
+        return Search(
+            probes=[F.concat(*way) for way in probes.values()],
+            tokens=F.concat(*tokens),
+            budget=perfect - minimum,
+            keep=self.may_reach(minimum),
+            anchors=anchors,
+            signature=SignatureFilter(TokenSetSignatures, self.weights, minimum, SIGNATURE_TILE_ROWS),
+        )
 
 
 def _word_grams(field: str, width: int) -> Column:

@@ -4,74 +4,70 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.columns import is_true, named, or_else
-from claimloom.functions.similarity import TOLERANCE, word_profile
+from claimloom.functions.similarity import rounded
 from claimloom.functions.text import squeeze
+from claimloom.operators.best_pairs import Ranking, best_pairs
 from claimloom.operators.joins import attach, keep_members, lookup
-from claimloom.operators.pairs import containing
+from claimloom.operators.pairs import containing, similar_pairs
 from claimloom.operators.ranking import first_per_key, most_frequent, top_per_key
-from claimloom.operators.staging import stage, use_all_cores
-from claimloom.plans.matching.comparison import TokenSetComparison, as_other, rounded
+from claimloom.operators.staging import stage, together, use_all_cores
+from claimloom.operators.tiles import key_sizes
+from claimloom.plans.matching.comparison import TokenSetComparison, as_other
 from claimloom.plans.providers.directory import organizations
 
 NAME_WEIGHT, ADDRESS_WEIGHT = 0.65, 0.35
 
+_SITE = ["clean_name", "clean_address"]
 _BY_NAME = TokenSetComparison({"clean_name": 1.0})
+_BY_SITE = TokenSetComparison({"clean_name": NAME_WEIGHT, "clean_address": ADDRESS_WEIGHT})
 
 
-def _score_names(names: DataFrame, systems: DataFrame, minimum: float) -> DataFrame:
-    """The `name_score` of every distinct name with every system for which it may reach `minimum`.
+def _unblocked(comparison: TokenSetComparison, left: DataFrame, right: DataFrame) -> list[DataFrame]:
+    """Both sides prepared as one block, and its sizes. It always counts as crowded, so no side meets all the other."""
 
-    Two names can only score that high if they share a word or are of similar length, so those are
-    the join keys. Systems are filed under every length that a partner could have.
-    """
-    stretch = (200 - minimum) / minimum
-    length = F.col("other_clean_name_length")
-    lengths = F.sequence(F.floor(length / stretch), F.ceil(length * stretch)).cast("array<string>")
-    listed = as_other(_BY_NAME.prepare(systems), "entry_id", "code")
-    filed = listed.withColumn("key", F.explode(F.array_union("other_clean_name_words", lengths)))
-
-    distinct = use_all_cores(names.select("clean_name").where("clean_name != ''").distinct())
-    keys = F.array_append("clean_name_words", F.floor("clean_name_length").cast("string"))
-    return (
-        lookup(_BY_NAME.prepare(distinct).withColumn("key", F.explode(keys)), filed, "key", "inner")
-        .where(_BY_NAME.may_reach(minimum))
-        .select("clean_name", "entry_id", "code", "other_clean_address", _BY_NAME.score().alias("name_score"))
-        .distinct()
-    )
+    def prepared(rows: DataFrame) -> DataFrame:
+        return stage(comparison.prepare(use_all_cores(rows)).withColumn("block", F.lit(0)))
+
+    left, right = together(left.sparkSession, lambda: prepared(left), lambda: as_other(prepared(right), "block"))
+    return [left, right, stage(key_sizes(left, right, "block"))]
+
+
+def _best_names(names: DataFrame, choices: DataFrame, key: str, floor: float, count: int) -> DataFrame:
+    """For each distinct clean name, the `key`, `score` and `rank` of the choices whose names are most like it."""
+    ranking = Ranking(["clean_name"], f"other_{key}", named(score=_BY_NAME.score()), 100, _BY_NAME.search)
+    return best_pairs(*_unblocked(_BY_NAME, names, choices), ranking, floor, count)
 
 
 def assign_systems(providers: DataFrame, systems: DataFrame, threshold: float, shortlist: int) -> DataFrame:
-    """Each organisation's health system: shortlisted by name, then rescored with the address."""
-    providers = stage(providers)
-    # Even with a perfect address, a lower name score cannot reach the threshold.
-    least_name_score = max((threshold - 100 * ADDRESS_WEIGHT) / NAME_WEIGHT, 1)
-    by_name = [rounded("name_score").desc(), "entry_id"]
-    scores = _score_names(providers, systems, least_name_score)
-    shortlisted = top_per_key(scores, "clean_name", by_name, shortlist, "place")
-    shortlisted = shortlisted.where(F.col("name_score") >= least_name_score - TOLERANCE)
-
-    score = NAME_WEIGHT * F.col("name_score") + ADDRESS_WEIGHT * TokenSetComparison.field_score("clean_address")
-    compared = rounded("score")
-    rescored = (
-        lookup(providers, shortlisted, "clean_name", "inner")
-        .select("*", word_profile("clean_address"), word_profile("other_clean_address"))
-        .select("npi", "place", *named(parent_name="code", score=score))
-    )
-    return first_per_key(rescored, "npi", [compared.desc(), "place"]).where(compared >= threshold).drop("place")
+    """Each organisation's health system: shortlisted by name, then rescored with the address.
+
+    The two steps run in reverse. Few pairs reach the threshold on name and address together. Only their names need a
+    shortlist, and only down to the lowest name score among them.
+    """
+    providers = stage(providers.where("clean_name != ''"))
+    # Of the entries with one name, later ones can never get past the earlier ones.
+    systems = stage(top_per_key(systems, "clean_name", ["entry_id"], shortlist).drop("rank"))
+    sites, listed, sizes = _unblocked(_BY_SITE, providers.select(*_SITE).distinct(), systems)
+    pairs = similar_pairs(sites, listed, "block", _BY_SITE.search(F.lit(threshold), threshold), sizes)
+    measures = named(parent_name="other_code", score=_BY_SITE.score(), name_score=_BY_NAME.score())
+    qualified = stage(pairs.select(*_SITE, "other_entry_id", *measures)).where(rounded("score") >= threshold)
+
+    names = qualified.groupBy("clean_name").agg(F.min("name_score").alias("minimum"))
+    floor = (threshold - 100 * ADDRESS_WEIGHT) / NAME_WEIGHT
+    places = _best_names(names, systems.select("entry_id", "clean_name"), "entry_id", floor, shortlist).drop("score")
+    shortlisted = lookup(qualified, places, ["clean_name", "other_entry_id"], "inner")
+    winners = first_per_key(shortlisted, _SITE, [rounded("score").desc(), "rank"])
+    return lookup(providers, winners, _SITE, "inner").select("npi", "parent_name", "score")
 
 
 def find_systems(systems: DataFrame, entities: DataFrame, threshold: float) -> DataFrame:
     """Each listed system's best name among `entities` (clean_name, name, npi); unmatched systems stay."""
-    entities = stage(entities)
-    winners = first_per_key(
-        _score_names(entities, systems, threshold), "entry_id", [F.desc("name_score"), "clean_name"]
-    )
-    rivals = Window.partitionBy("clean_name").orderBy(F.desc("name_score"), "entry_id")
-    won = stage(
-        winners.where(rounded("name_score") >= threshold).select(
-            "entry_id", "clean_name", *named(score="name_score", is_sole=F.row_number().over(rivals) == 1)
-        )
-    )
+    entities = stage(entities.where("clean_name != ''"))
+    names, choices = (rows.select("clean_name").distinct() for rows in (systems, entities))
+    winners = lookup(systems, _best_names(names, choices, "clean_name", threshold, 1), "clean_name", "inner")
+    rivals = Window.partitionBy("other_clean_name").orderBy(F.desc("score"), "entry_id")
+    is_sole = F.row_number().over(rivals) == 1
+    won = stage(winners.select("entry_id", "score", *named(clean_name="other_clean_name", is_sole=is_sole)))
     chosen = keep_members(entities, won, "clean_name")
     described = attach(won, "clean_name", *[most_frequent(chosen, "clean_name", value) for value in ("name", "npi")])
     return systems.join(described.drop("clean_name"), "entry_id", "left").select(

@@ -3,6 +3,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from claimloom.operators.best_pairs import Ranking, best_pairs
 from claimloom.operators.pairs import containing, crowded_blocks, similar_pairs, tiled_join
 from claimloom.operators.shaping import grid
 from claimloom.operators.staging import stage
@@ -31,13 +32,25 @@ def records() -> list[tuple]:
     return [(number, "hot" if number < 120 else str(number // 4), *texts) for number, texts in enumerate(variants)]
 
 
-def search_pairs(spark, records, comparison, minimum):
+@pytest.fixture(params=[16, 4096], ids=["prefix index and signatures", "signatures alone"])
+def tile_rows(request, monkeypatch) -> None:
+    monkeypatch.setattr("claimloom.plans.matching.comparison.SIGNATURE_TILE_ROWS", request.param)
+    # On so few rows, hardly any would take the prefix index otherwise.
+    monkeypatch.setattr("claimloom.operators.pairs._SIGNATURES_PER_PAIR", 1)
+
+
+def sides(spark, records, comparison):
     rows = spark.createDataFrame(records, "id INT, block STRING, name STRING, street STRING")
     left = stage(comparison.prepare(rows))
     right = as_other(left, "block")
     crowded = crowded_blocks(left, right, "block", small_block_rows=8)
-    assert rows_of(crowded) == [("hot",)]
-    return similar_pairs(left, right, "block", comparison.search(minimum), crowded).distinct()
+    assert rows_of(crowded, "block") == [("hot",)]
+    return left, right, crowded
+
+
+def search_pairs(spark, records, comparison, *minimum):
+    left, right, crowded = sides(spark, records, comparison)
+    return similar_pairs(left, right, "block", comparison.search(*minimum), crowded).distinct()
 
 
 def expected_pairs(records, measure, minimum) -> list[tuple]:
@@ -50,25 +63,44 @@ def expected_pairs(records, measure, minimum) -> list[tuple]:
 
 
 @pytest.mark.parametrize("minimum", [0.55, 0.8, 0.92])
-def test_the_index_of_a_crowded_block_misses_no_edit_match(spark, records, minimum):
+def test_the_index_of_a_crowded_block_misses_no_edit_match(spark, records, minimum, tile_rows):
     comparison = EditComparison({"name": 0.6, "street": 0.4})
     pairs = search_pairs(spark, records, comparison, F.lit(minimum))
     assert sorted(rows_of(pairs, "id", "other_id")) == expected_pairs(records, brute_force.edit_similarity, minimum)
 
 
 @pytest.mark.parametrize("minimum", [85, 95])
-def test_the_index_of_a_crowded_block_misses_no_token_set_match(spark, records, minimum):
+def test_the_index_of_a_crowded_block_misses_no_token_set_match(spark, records, minimum, tile_rows):
     comparison = TokenSetComparison({"name": 0.6, "street": 0.4})
     # Longer names in which others are wholly or nearly contained.
     wider = [(1000 + n, block, f"the {name} of quezon wharf", street) for n, block, name, street in records[:120:3]]
     prefixed = [(2000 + n, block, f"j {name}", street) for n, block, name, street in records[:120:3]]
     records = records + wider + prefixed
-    pairs = search_pairs(spark, records, comparison, minimum)
+    pairs = search_pairs(spark, records, comparison, F.lit(minimum), minimum)
     matches = pairs.where(comparison.score() >= minimum - 1e-9)
     assert sorted(rows_of(matches, "id", "other_id")) == expected_pairs(records, brute_force.token_set_score, minimum)
     assert pairs.count() < 120 * 120 / 10
 
 
+@pytest.mark.parametrize("count", [1, 3])
+def test_the_best_pairs_survive_a_first_look_that_passes_most_of_them_over(
+    spark, records, count, tile_rows, monkeypatch
+):
+    monkeypatch.setattr("claimloom.operators.best_pairs.FIRST_LOOK_PAIRS", 0)
+    comparison = EditComparison({"name": 1.0})
+    left, right, crowded = sides(spark, records, comparison)
+    queries = left.where("id % 4 = 3").withColumn("minimum", F.expr("IF(id % 8 = 3, 0.2D, 0.5D)"))
+    ranking = Ranking(["id"], "other_id", [comparison.score().alias("score")], 1, lambda low, _: comparison.search(low))
+    expected = []
+    for number, block, name, _ in records[3::4]:
+        others = [(other[0], other[2]) for other in records if other[1] == block and other[0] % 4 != 3]
+        ranked = sorted((-round(brute_force.edit_similarity(name, text), 9), key) for key, text in others)[:count]
+        least = 0.2 if number % 8 == 3 else 0.5
+        expected += [(number, key, rank) for rank, (score, key) in enumerate(ranked, 1) if -score >= least]
+    found = best_pairs(queries, right.where("other_id % 4 != 3"), crowded, ranking, 0.2, count)
+    assert rows_of(found, "id", "other_id", "rank") == sorted(expected, key=repr)
+
+
 def test_tiles_give_every_pair_exactly_once(spark):
     left = spark.range(90).selectExpr("id AS a", "nullif(IF(id < 60, 0, id % 7), 6) AS key")
     right = spark.range(70).selectExpr("id AS b", "nullif(IF(id < 40, 0, id % 9), 6) AS key")

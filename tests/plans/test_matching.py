@@ -2,17 +2,22 @@
 
 import logging
 from collections import Counter, defaultdict
+from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimloom.operators import pairs
+from claimloom.operators.staging import stage
 from claimloom.plans.matching import jobs as matching
+from claimloom.plans.matching.comparison import EditComparison, TokenSetComparison, as_other
 from claimloom.plans.statements import statement
 from claimloom.sources.files import read_text_csv
 from tests import oracle
 from tests.brute_force import misspell, token_set_score
-from tests.builders import clinician, organization, rows_of, write_tables
+from tests.builders import clinician, code_lists, organization, rows_of, write_rows, write_tables
 
 
 def cleaned_records(folder: str) -> dict[str, list[dict]]:
@@ -142,17 +147,28 @@ def test_a_crowded_zip_loses_no_token_set_match(spark, crowded_dir):
 
 @pytest.fixture
 def pairs_formed(monkeypatch) -> list[int]:
-    """The number of pairs that each search of an index forms, before any of them is tested."""
-    counts, join = [], pairs.tiled_join
+    """The number of pairs that each search forms in any way, before any of them is tested."""
+    counts, search = [], pairs.candidate_pairs
 
-    def counted(left, right, on):
-        counts.append(left.join(right, on).count())
-        return join(left, right, on)
+    def counted(*arguments):
+        found = stage(search(*arguments))
+        counts.append(found.count())
+        return found
 
-    monkeypatch.setattr(pairs, "tiled_join", counted)
+    def tested(left, right, block, search, crowded):
+        return counted(left, right, block, search, crowded).where(search.keep)
+
+    monkeypatch.setattr("claimloom.operators.best_pairs.candidate_pairs", counted)
+    monkeypatch.setattr("claimloom.plans.matching.systems.similar_pairs", tested)
     return counts
 
 
+@pytest.fixture
+def small_tiles(monkeypatch) -> None:
+    """Makes blocks of a few hundred rows large enough for the prefix index."""
+    monkeypatch.setattr("claimloom.plans.matching.comparison.SIGNATURE_TILE_ROWS", 256)
+
+
 def sites(count: int, seed: int) -> list[tuple[str, str]]:
     """Made-up names, which all start alike, and streets."""
     random = Random(seed)
@@ -170,7 +186,20 @@ def accounts_at(places: list[tuple[str, str]], zip_code: str | None) -> list[dic
     ]
 
 
-def test_a_block_that_shares_only_a_name_prefix_forms_hardly_any_pairs(spark, tables, pairs_formed):
+def in_one_zip(tables, listed: list[tuple[str, str]], typed: list[tuple[str, str]]) -> str:
+    in_use = {"postal_code": "11111", "record_state": "VALID", "address_status": "A", "verification_status": "V"}
+    return tables(
+        providers=[organization(str(number), *site, zip="11111") for number, site in enumerate(listed)],
+        registry_entities=[
+            {"entity_id": str(number), "entity_type": "HCO", "org_name": name}
+            | {"addresses": [in_use | {"line_1": street}]}
+            for number, (name, street) in enumerate(listed)
+        ],
+        crm_accounts=accounts_at(typed, "11111"),
+    )
+
+
+def test_a_block_that_shares_only_a_name_prefix_forms_hardly_any_pairs(spark, tables, pairs_formed, small_tiles):
     providers = [organization(str(number), *site, zip=str(number)) for number, site in enumerate(sites(600, 1))]
     folder = tables(providers=providers, crm_accounts=accounts_at(sites(600, 2), None))
     assert matching.match_weighted(spark, folder).isEmpty()
@@ -178,19 +207,12 @@ def test_a_block_that_shares_only_a_name_prefix_forms_hardly_any_pairs(spark, ta
 
 
 @pytest.mark.parametrize("job", [matching.match_weighted, matching.match_token_set])
-def test_misspelt_accounts_of_a_crowded_zip_form_a_small_share_of_all_pairs(spark, tables, pairs_formed, job):
+def test_misspelt_accounts_of_a_crowded_zip_form_a_small_share_of_all_pairs(
+    spark, tables, pairs_formed, small_tiles, job
+):
     places, random = sites(600, 1), Random(4)
     typed = [(misspell(name, 1, random), street) for name, street in places]
-    in_use = {"postal_code": "11111", "record_state": "VALID", "address_status": "A", "verification_status": "V"}
-    folder = tables(
-        providers=[organization(str(number), *site, zip="11111") for number, site in enumerate(places)],
-        registry_entities=[
-            {"entity_id": str(number), "entity_type": "HCO", "org_name": name}
-            | {"addresses": [in_use | {"line_1": street}]}
-            for number, (name, street) in enumerate(places)
-        ],
-        crm_accounts=accounts_at(typed, "11111"),
-    )
+    folder = in_one_zip(tables, places, typed)
     # A lost space joins two words, which can take a token-set score below its threshold.
     close = [number for number in range(600) if 0.6 * token_set_score(typed[number][0], places[number][0]) >= 45]
     expected = close if job is matching.match_token_set else range(600)
@@ -198,6 +220,66 @@ def test_misspelt_accounts_of_a_crowded_zip_form_a_small_share_of_all_pairs(spar
     assert sum(pairs_formed) < 0.1 * 600**2
 
 
+def all_pairs(spark, comparison, left: list[tuple[str, str]], right: list[tuple[str, str]]) -> DataFrame:
+    """Every left site beside every right one, each numbered in `id`."""
+    schema = "id LONG, clean_name STRING, clean_address STRING"
+    numbered = ([(number, *site) for number, site in enumerate(side)] for side in (left, right))
+    left, right = (stage(comparison.prepare(spark.createDataFrame(rows, schema))) for rows in numbered)
+    return left.crossJoin(as_other(right))
+
+
+@pytest.mark.parametrize("job", [matching.match_weighted, matching.match_token_set])
+def test_unmatched_accounts_of_a_crowded_zip_form_a_small_share_of_all_pairs(spark, tables, pairs_formed, job):
+    places, random = sites(1000, 1), Random(5)
+    # Misspelt so badly that they lie on both sides of the thresholds.
+    borderline = [
+        tuple(" ".join(misspell(text, number % 30, random, "qxz").split()) for text in places[number])
+        for number in range(90)
+    ]
+    typed = borderline + sites(1000, 2)
+    if job is matching.match_weighted:
+        comparison = EditComparison({"clean_name": 0.5, "clean_address": 0.3})
+        scores = all_pairs(spark, comparison, typed, places).select("id", (comparison.score() + 0.2).alias("score"))
+        matches = scores.where("round(score, 9) > 0.7")
+    else:
+        comparison = TokenSetComparison({"clean_name": 0.6, "clean_address": 0.4})
+        plausible = stage(all_pairs(spark, comparison, typed, places).where(comparison.may_reach(F.lit(85))))
+        matches = plausible.select("id", comparison.score().alias("score")).where("round(score, 9) >= 85")
+    expected = matches.groupBy("id").max("score").collect()
+
+    oracle.assert_same_rows(rows_of(job(spark, in_one_zip(tables, places, typed)), "account_id", "score"), expected)
+    assert 10 < len(expected) < 80 and sum(pairs_formed) < 0.02 * 1000**2
+
+
+def test_a_long_list_of_systems_gives_brute_force_results_from_a_small_share_of_the_pairs(spark, tables, pairs_formed):
+    random = Random(6)
+    kinds = ["health", "care", "alliance", "medical group"]
+    listed = [(f"{name.split()[1]} {random.choice(kinds)}", street) for name, street in sites(20_000, 3)]
+    # Namesakes at other addresses, so many that the right one misses some shortlists.
+    listed[100:160] = [(listed[number % 6][0] + " x" * (number % 2), listed[100 + number][1]) for number in range(60)]
+    typed = [(" ".join(misspell(name, 1, random).split()), street) for name, street in listed[:9] + listed[100:160:4]]
+    folder = in_one_zip(tables, typed, [])
+    entries = code_lists(*[("parent", name, "TEXT", street) for name, street in listed])
+    write_rows(Path(folder) / "code_lists.parquet", "code_lists", entries)
+
+    comparison = TokenSetComparison({"clean_name": 1.0})
+    scores = all_pairs(spark, comparison, listed, typed).select("other_id", "id", comparison.score().alias("score"))
+    close = sorted(stage(scores).where("score >= 70").collect(), key=lambda row: (-round(row.score, 9), row.id))
+    assigned, found = [], {}
+    for number, (_, street) in enumerate(typed):
+        shortlist = [(listed[row.id], row.score) for row in close if row.other_id == number][:5]
+        rescored = [(name, 0.65 * score + 0.35 * token_set_score(street, at)) for (name, at), score in shortlist]
+        best = max(rescored, key=lambda choice: round(choice[1], 9), default=(None, 0))
+        assigned += [(str(number), *best)] * (best[1] >= 85)
+    for row in sorted(close, key=lambda row: (-round(row.score, 9), typed[row.other_id][0])):
+        found.setdefault(row.id, (listed[row.id][0], typed[row.other_id][0], row.score))
+
+    oracle.assert_same_rows(matching.match_two_stage(spark, folder).collect(), assigned)
+    names = matching.match_names(spark, folder).select("query_name", "matched_name", "score").dropna()
+    oracle.assert_same_rows(names.collect(), [row for row in found.values() if row[2] >= 85])
+    assert 9 < len(assigned) < len(typed) and sum(pairs_formed) < 0.01 * len(listed) * len(typed)
+
+
 def test_names_from_a_csv_get_the_lowest_npis_of_a_common_name(spark, tables, store, tmp_path):
     providers = [clinician(f"{n:03d}", first_name="Ana" if n == 250 else "Bo", last_name="Lee") for n in range(300)]
     (tmp_path / "names.csv").write_text("account_id,account_name\n007, ANA  lee\n008,\n")
