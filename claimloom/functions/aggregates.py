@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimloom.functions.columns import ColumnLike, as_column, is_true, or_else
+from claimloom.functions.columns import ColumnLike, as_column, is_true, or_else, row_hash
 
 
 def min_if(value: ColumnLike, condition: ColumnLike) -> Column:
@@ -48,5 +48,10 @@ def joined_set(value: ColumnLike, separator: str) -> Column:
     return F.when(F.size(values) > 0, F.array_join(values, separator))
 
 
+def checksum(*columns: str) -> Column:
+    """The sum of the group's `row_hash` values: it changes with any row, and not with their order."""
+    return F.sum(row_hash(*columns).cast("decimal(28, 0)"))
+
+
 def _only(value: ColumnLike, condition: ColumnLike) -> Column:
     return F.when(as_column(condition), as_column(value))

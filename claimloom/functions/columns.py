@@ -31,6 +31,11 @@ def either(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions) if conditions else F.lit(False)
 
 
+def row_hash(*columns: str) -> Column:
+    """A 64-bit hash of the columns. `xxhash64` alone skips nulls, so it would miss a value that changes places."""
+    return F.xxhash64(F.to_json(F.struct(*columns)), *columns)
+
+
 def named(**columns: ColumnLike) -> list[Column]:
     """Columns aliased to their keyword, ready for `select` or `agg`."""
     return [

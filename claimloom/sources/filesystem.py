@@ -62,6 +62,26 @@ def create_marker(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    system, draft = _resolve(spark, f"{location}.draft")
+    with closing(system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not system.rename(draft, _resolve(spark, location)[1]):
+        raise OSError(f"Could not create {location}.")
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    system, path = _resolve(spark, location)
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def full_uri(spark: SparkSession, location: str) -> str:
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     system, path = _resolve(spark, location)
     return system.getContentSummary(path).getLength()

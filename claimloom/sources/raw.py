@@ -25,11 +25,25 @@ class RawTables:
             self._tables.setdefault(name, self._spark.read.schema(RAW_SCHEMAS[name]).parquet(self._path(name)))
         return self._tables[name]
 
-    def fingerprint(self, *names: str) -> int:
-        """A hash of the paths, sizes and modification times of the tables' files, as this run listed them."""
+    def files(self, *names: str) -> DataFrame:
+        """(path, length, modificationTime) of the tables' files, as this run listed them."""
         paths = [unquote(path) for name in names for path in self[name].inputFiles()]
-        files = self._spark.read.format("binaryFile").load(paths)
-        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+        return self._spark.read.format("binaryFile").load(paths).drop("content")
+
+    def only_files(self, name: str, files: DataFrame) -> DataFrame:
+        """The table's rows in those of its files that are among `files`. The others are not opened."""
+        paths = [row.path for row in self.files(name).join(files, "path", "semi").select("path").collect()]
+        if len(paths) == len(self[name].inputFiles()):
+            return self[name]
+        reader = self._spark.read.schema(RAW_SCHEMAS[name]).option("basePath", self._path(name))
+        return reader.parquet(*paths) if paths else self[name].limit(0)
+
+    def fingerprint(self, *names: str) -> int:
+        """A hash of the tables' `files`."""
+        return self.files(*names).agg(F.bit_xor(F.xxhash64("*"))).first()[0] or 0
+
+    def size_in_bytes(self, *names: str) -> int:
+        return sum(size_in_bytes(self._spark, self._path(name)) for name in names)
 
     def broadcast_if_small(self, dimension: DataFrame, source: str) -> DataFrame:
         """Mark a dimension for broadcast if the raw table that bounds its rows is small on disk.
@@ -37,7 +51,7 @@ class RawTables:
         Spark overestimates anything built by a join, and would shuffle the facts before learning
         the true size. A dimension with a larger source is left to a shuffled join.
         """
-        small = size_in_bytes(self._spark, self._path(source)) <= BROADCAST_SOURCE_BYTES
+        small = self.size_in_bytes(source) <= BROADCAST_SOURCE_BYTES
         return F.broadcast(dimension) if small else dimension
 
     def _path(self, name: str) -> str:

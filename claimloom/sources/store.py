@@ -8,10 +8,19 @@ nothing behind. So every write goes to a new folder, which counts once Spark has
     patient_360/000002-full/        the current one
     quality/000001-batch-2026-08/   appended batches, read together
 
+A table with a layout consists of partition folders. A new version writes only those that change, and counts once
+its `_version.json` names them and the earlier ones that it shares:
+
+    unify_claims/000001-version/claim_month=2026-07-01/
+    unify_claims/000002-version/claim_month=2026-08-01/
+
 Nothing is ever deleted or changed in place. One writer per table is assumed.
 """
 
+import json
 import re
+from collections.abc import Iterable
+from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -19,8 +28,10 @@ from pyspark.sql.types import StructType
 
 from claimloom.sources import filesystem
 from claimloom.sources.files import EXPORT_OPTIONS
+from claimloom.sources.layouts import Clustered, KeyBuckets, Layout
 
-_FULL = "full"
+_FULL, _LAID_OUT = "full", "version"
+_DESCRIPTION = "_version.json"
 _FOLDER_NAME = re.compile(r"(\d+)-([\w.-]+)")
 
 
@@ -30,6 +41,16 @@ class _Write(NamedTuple):
     path: str
 
 
+class Version(NamedTuple):
+    """A table with a layout, `revision` - 1 changes after it was written whole. `folders` are below the table's own."""
+
+    name: str
+    revision: int
+    layout: Layout
+    schema: StructType
+    folders: list[str]
+
+
 class TableStore:
     """Named tables under one output folder."""
 
@@ -38,8 +59,10 @@ class TableStore:
         self.root = str(root).rstrip("/")
         self._schemas: dict[str, StructType] = {}
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Replace a table, schema included, whole or not at all. `rows` may read the old table."""
+        if layout:
+            return self._write_version(name, rows, layout, revision=1, shared=[])
         path = self._next_path(name, _FULL)
         _writer(rows).parquet(path)
         self._schemas[name] = rows.schema
@@ -49,13 +72,21 @@ class TableStore:
         """Add rows to a table, creating it if needed, and return those rows as stored.
 
         Appending a named batch again takes the place of its earlier attempt, so reruns never
-        double rows.
+        double rows. A table with a layout takes new rows through `revise`.
         """
+        if self.version(name):
+            raise ValueError(f"'{name}' has a layout, so it can only be revised or replaced.")
         path = self._next_path(name, None if batch is None else f"batch-{batch}")
         _writer(rows).parquet(path)
         self._schemas[name] = rows.schema
         return self._load(name, [path])
 
+    def revise(self, name: str, rows: DataFrame, dropped: Iterable[str] = ()) -> DataFrame:
+        """Drop some partitions of a table with a layout and add rows to it, in one step. Returns the table."""
+        version, dropped = self.version(name), set(dropped)
+        shared = [folder for folder in version.folders if _partition_of(folder) not in dropped]
+        return self._write_version(name, rows.to(version.schema), version.layout, version.revision + 1, shared)
+
     def export(self, name: str, rows: DataFrame, file_format: str) -> str:
         """Write rows as 'csv' (with a header) or 'json' for other tools, and return the folder."""
         path = self._next_path(f"{name}.{file_format}", _FULL)
@@ -69,9 +100,25 @@ class TableStore:
         return table
 
     def read_if_exists(self, name: str) -> DataFrame | None:
+        if version := self.version(name):
+            return self._load_folders(name, version, version.folders)
         paths = self.paths(name)
         return self._load(name, paths) if paths else None
 
+    def read_partitions(self, name: str, partitions: Iterable[str]) -> DataFrame:
+        """Some partitions of a table with a layout, by folder name. No other folder is even listed."""
+        version, wanted = self.version(name), set(partitions)
+        return self._load_folders(name, version, [path for path in version.folders if _partition_of(path) in wanted])
+
+    def version(self, name: str) -> Version | None:
+        """The current version of a table with a layout; None for any other, or for none."""
+        latest = next(filter(self._is_finished, sorted(self._writes(name), reverse=True)), None)
+        if latest is None or latest.label != _LAID_OUT:
+            return None
+        noted = json.loads(filesystem.read_text(self.spark, f"{latest.path}/{_DESCRIPTION}"))
+        layout = (Clustered if "partition_by" in noted["layout"] else KeyBuckets)(**noted["layout"])
+        return Version(**noted | {"layout": layout, "schema": StructType.fromJson(noted["schema"])})
+
     def exists(self, name: str) -> bool:
         return bool(self.paths(name))
 
@@ -83,15 +130,16 @@ class TableStore:
         return [label.removeprefix("batch-") for label in self._current(name) if label.startswith("batch-")]
 
     def tag(self, name: str, tag: str) -> None:
-        """Mark the version that `replace` wrote last. The next version starts without tags."""
-        filesystem.create_marker(self.spark, f"{self._current(name)[_FULL]}/_tag-{tag}")
+        """Mark the version that was written last. The next version starts without tags."""
+        if not self.has_tag(name, tag):
+            filesystem.create_marker(self.spark, f"{self.paths(name)[0]}/_tag-{tag}")
 
     def has_tag(self, name: str, tag: str) -> bool:
         paths = self.paths(name)
         return len(paths) == 1 and filesystem.exists(self.spark, f"{paths[0]}/_tag-{tag}")
 
     def paths(self, name: str) -> list[str]:
-        """The folders that make up the table now."""
+        """The folders that make up the table now; with a layout, that of the version that names them."""
         return list(self._current(name).values())
 
     def register(self, *names: str) -> None:
@@ -105,13 +153,30 @@ class TableStore:
             reader = reader.schema(self._schemas[name])
         return reader.parquet(*paths)
 
+    def _load_folders(self, name: str, version: Version, folders: list[str]) -> DataFrame:
+        return version.layout.load(self.spark, version.schema, f"{self.root}/{name}", folders)
+
+    def _write_version(self, name: str, rows: DataFrame, layout: Layout, revision: int, shared: list[str]) -> DataFrame:
+        path = self._next_path(name, _LAID_OUT)
+        layout.write(rows, path)
+        own = path.rpartition("/")[2]
+        written = [f"{own}/{child}" for child in filesystem.child_names(self.spark, path) if "=" in child]
+        version = Version(own, revision, layout, rows.schema.toNullable(), shared + sorted(written))
+        noted = version._asdict() | {"layout": asdict(layout), "schema": version.schema.jsonValue()}
+        filesystem.publish_text(self.spark, f"{path}/{_DESCRIPTION}", json.dumps(noted))
+        return self._load_folders(name, version, version.folders)
+
+    def _is_finished(self, write: _Write) -> bool:
+        marker = _DESCRIPTION if write.label == _LAID_OUT else "_SUCCESS"
+        return filesystem.exists(self.spark, f"{write.path}/{marker}")
+
     def _current(self, name: str) -> dict[str, str]:
         """The latest finished write of each label, going back to the last full one."""
         current: dict[str, str] = {}
         for write in sorted(self._writes(name), reverse=True):
-            if write.label not in current and filesystem.exists(self.spark, f"{write.path}/_SUCCESS"):
+            if write.label not in current and self._is_finished(write):
                 current[write.label] = write.path
-                if write.label == _FULL:
+                if write.label in (_FULL, _LAID_OUT):
                     break
         return current
 
@@ -128,5 +193,9 @@ class TableStore:
         return f"{self.root}/{name}/{folder}"
 
 
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("/")[2]
+
+
 def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
