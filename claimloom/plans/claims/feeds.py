@@ -14,6 +14,7 @@ from claimloom.functions.text import whole_number
 from claimloom.operators.shaping import union_all
 
 FEEDS = ("medical", "pharmacy")
+FEED_TABLES = ("medical_events", "pharmacy_events")
 CLAIM_KEY = ("feed", "claim_id")
 FEED_DETAILS = ("rendering_npi", "billing_confidence", "pharmacy_channel")
 """Columns that only one feed has, kept for the few steps that need them."""

@@ -1,21 +1,66 @@
 """Jobs on the claim feeds."""
 
+from collections import Counter
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimloom.functions.columns import named
 from claimloom.functions.dates import DateRange
-from claimloom.operators.staging import stage
-from claimloom.plans.claims import census, extracts, feeds
+from claimloom.operators.shaping import grid
+from claimloom.operators.staging import stage, together
+from claimloom.plans.claims import census, extracts, feeds, loading
 from claimloom.plans.claims.evidence import evidence_table
 from claimloom.plans.cohorts.selection import tiered_patients
 from claimloom.plans.run import Run
 from claimloom.study import DEFAULT_STUDY, Study
 
+CLAIMS, LOADED_CLAIMS, DELIVERIES = "unify_claims", "loaded_claims", "claim_deliveries"
+MAX_LOADS_PER_MONTH = 32
+
+Delivery = tuple[date | None, date | None]
+"""The first and last ingestion date, both included; None leaves that end open."""
+
+BACKFILL: tuple[Delivery, ...] = (
+    (None, date(2025, 12, 31)),
+    (date(2025, 12, 1), date(2026, 6, 30)),
+    (date(2026, 6, 1), None),
+    (date(2026, 6, 1), None),
+)
+"""The history, then two deliveries that each overlap the one before by a month, then the last one sent again."""
+
 
 def unify_claims(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Load both feeds into one stored table of dated claims, each once, with normalised codes."""
-    return store_claims(Run(spark, input_dir, output_dir, study)).drop(*feeds.FEED_DETAILS)
+    """Load both feeds into one stored table of dated claims, each once, with normalised codes.
+
+    If the feeds have only gained files since the last run, only those are read. Otherwise the table is rebuilt.
+    """
+    return store_claims(Run(spark, input_dir, output_dir, study)).drop(*feeds.FEED_DETAILS, loading.MONTH)
+
+
+def claims_incremental_load(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, deliveries: Sequence[Delivery] = BACKFILL
+) -> DataFrame:
+    """Add deliveries, given as ranges of ingestion dates, to a stored claims table in one numbered run each.
+
+    Late claims are added to their month and resent ones are dropped. The table `claim_deliveries` records every run.
+    A delivery that it lists for the same raw files is skipped, so a stopped job can simply be run again.
+    """
+    run = Run(spark, input_dir, output_dir)
+    ledger = run.store.read_if_exists(DELIVERIES)
+    recorded = Counter(row.delivery for row in ledger.collect()) if ledger else Counter()
+    files = f"{run.raw.fingerprint(*feeds.FEED_TABLES) % 2**64:016x}"
+    for first, last in deliveries:
+        name = f"{first or ''}..{last or ''} of {files}"
+        recorded[name] -= 1
+        if recorded[name] < 0:
+            load_delivery(run, name, *(_delivered(run.raw[feed], first, last) for feed in feeds.FEED_TABLES))
+    stored = run.store.read(LOADED_CLAIMS).drop(*feeds.FEED_DETAILS)
+    return stored.select(*stored.drop("run").columns, "run")
 
 
 def data_cutoff(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,14 +137,47 @@ def store_cutoff(run: Run) -> DataFrame:
 
 
 def store_claims(run: Run) -> DataFrame:
-    return run.publish("unify_claims", feeds.claims_table(feeds.dated_claims(run.events)))
+    """Bring the claims table up to the feeds, reading only their new files if it can."""
+    files = run.raw.files(*feeds.FEED_TABLES).withColumn("final_fills_only", F.lit(run.study.final_fills_only))
+    unloaded = loading.unloaded_files(run.store, CLAIMS, files)
+    if unloaded is None:
+        stored = loading.rebuild(run.store, CLAIMS, feeds.dated_claims(run.events), _buckets(run))
+    else:
+        events = run.events_of(*(run.raw.only_files(feed, unloaded) for feed in feeds.FEED_TABLES))
+        loading.add_delivery(run.store, CLAIMS, feeds.dated_claims(events), _buckets(run))
+        stored = loading.compact(run.store, CLAIMS, MAX_LOADS_PER_MONTH)
+    loading.record_files(run.store, CLAIMS, files)
+    return run.announce(CLAIMS, stored)
+
+
+def load_delivery(run: Run, name: str, medical: DataFrame, pharmacy: DataFrame) -> None:
+    """Add one delivery's raw rows under the next run number, then record and report the run."""
+    number = len(run.store.batches(DELIVERIES)) + 1
+    events = run.events_of(medical, pharmacy)
+    claims = feeds.dated_claims(events).withColumn("run", F.lit(number))
+    stored = loading.add_delivery(run.store, LOADED_CLAIMS, claims, _buckets(run))
+    received, added = together(run.spark, events.count, stored.where(F.col("run") == number).count)
+    counts = named(received=f"{received}L", added=f"{added}L")
+    run.store.append(DELIVERIES, grid(run.spark, run=[number], delivery=[name]).select("*", *counts), f"run-{number}")
+    run.report(f"{LOADED_CLAIMS} run {number}", received=received, added=added)
+    loading.compact(run.store, LOADED_CLAIMS, MAX_LOADS_PER_MONTH)
 
 
 def store_evidence(run: Run) -> DataFrame:
     return run.publish("study_claims", evidence_table(run.find_evidence(), run.windows))
 
 
+def _buckets(run: Run) -> int:
+    return loading.bucket_count(run.raw.size_in_bytes(*feeds.FEED_TABLES))
+
+
+def _delivered(feed: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    day = F.col("ingestion_date")
+    return feed.where(day >= first if first else "true").where(day <= last if last else "true")
+
+
 def _treatment_claims(run: Run) -> DataFrame:
     cohort = stage(tiered_patients(run.evidence, run.windows))
     window = DateRange(run.study.extract_start, run.cutoff)
-    return extracts.treatment_claims(run.claims, cohort, run.study_codes, window, run.lists["place"])
+    claims = loading.within(run.claims, window)
+    return extracts.treatment_claims(claims, cohort, run.study_codes, window, run.lists["place"])

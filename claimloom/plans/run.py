@@ -31,7 +31,7 @@ THERAPY_DETAILS = ("by_ndc",)
 INSURANCE_DETAILS = (*THERAPY_DETAILS, *feeds.CLAIM_KEY, "plan_id")
 """The details of shared evidence that `Run.patients` and `Run.insured_patients` need."""
 
-_FEEDS = ("medical_events", "pharmacy_events")
+_FEEDS = feeds.FEED_TABLES
 # The tables that can be published, with the raw tables and the study settings that their rows depend on.
 _BASES = {
     "data_cutoff": (_FEEDS, ()),
@@ -89,7 +89,11 @@ class Run:
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table that later jobs start from; this run does so too. Beside the raw tables, note its basis."""
-        self._published[name] = self.store.replace(name, rows)
+        return self.announce(name, self.store.replace(name, rows))
+
+    def announce(self, name: str, stored: DataFrame) -> DataFrame:
+        """`publish` for a table that has been stored already."""
+        self._published[name] = stored
         if exists(self.spark, f"{self.store.root}/{_FEEDS[0]}.parquet"):
             self.store.tag(name, self._basis(name))
         return self._published[name]
@@ -147,9 +151,10 @@ class Run:
 
     @cached_property
     def events(self) -> DataFrame:
-        pharmacy = self.raw["pharmacy_events"]
-        fills = feeds.final_fills(pharmacy) if self.study.final_fills_only else pharmacy
-        return feeds.claim_events(self.raw["medical_events"], fills)
+        return self.events_of(self.raw["medical_events"], self.raw["pharmacy_events"])
+
+    def events_of(self, medical: DataFrame, pharmacy: DataFrame) -> DataFrame:
+        return feeds.claim_events(medical, feeds.final_fills(pharmacy) if self.study.final_fills_only else pharmacy)
 
     @cached_property
     def claims(self) -> DataFrame:
@@ -189,8 +194,13 @@ class Run:
         return self.territories.select("territory_id").distinct()
 
     @cached_property
-    def territory_names(self) -> DataFrame:
-        return stage(territories.name_territories(self.raw["zip_territory"]))
+    def places(self) -> DataFrame:
+        return stage(territories.name_places(self.raw["zip_territory"]))
+
+    def with_regions(self) -> "Run":
+        """Give providers, patients and channel records a `region_id` beside their territory. Call this first."""
+        self.territories = stage(territories.zip_regions(self.raw["zip_territory"]))
+        return self
 
     def classify_clinicians(self, rules: Sequence[directory.SpecialtyRule]) -> DataFrame:
         denied, allowed = self.lists["denied_specialty"], self.lists["allowed_specialty"]
