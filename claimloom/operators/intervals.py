@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import Keys, key_list, lookup
 from claimloom.operators.ranking import first_per_key
 
 
@@ -32,14 +32,25 @@ def merge_spans(spans: DataFrame, key: str, start: str, end: str) -> DataFrame:
 
 
 def nearest_date_join(
-    rows: DataFrame, day: str, events: DataFrame, event_day: str, max_gap: int, order: Sequence[str]
+    rows: DataFrame,
+    day: str,
+    events: DataFrame,
+    event_day: str,
+    max_gap: int | tuple[int, int],
+    order: Sequence[str],
+    on: Keys = (),
+    how: str = "inner",
 ) -> DataFrame:
-    """Give each row the event nearest to its day, with the absolute distance in `gap_days`.
+    """Give each row the event with its key `on` that is nearest to its day, and the absolute distance in `gap_days`.
 
-    Ties go to the first event by `order`; rows with no event within `max_gap` days are dropped.
-    The answer depends on the day alone, so it is worked out once per calendar day and looked up.
+    An event may lie `max_gap` days away; a pair gives the days before and after apart, so (30, 0) only looks back.
+    Ties go to the first event by `order`. A row without an event, as one with a null key or day, stays only if `how`
+    is 'left'. The answer is worked out once per key and calendar day and then looked up, so however many rows and
+    events share a key, they form no pairs.
     """
-    daily = first_per_key(events.where(F.col(event_day).isNotNull()), event_day, order)
-    reach = F.sequence(F.date_sub(event_day, max_gap), F.date_add(event_day, max_gap))
+    keys = key_list(on)
+    before, after = (max_gap, max_gap) if isinstance(max_gap, int) else max_gap
+    daily = first_per_key(events.dropna(subset=[*keys, event_day]), [*keys, event_day], order)
+    reach = F.sequence(F.date_sub(event_day, after), F.date_add(event_day, before))
     nearby = daily.withColumn(day, F.explode(reach)).withColumn("gap_days", F.abs(F.datediff(day, event_day)))
-    return lookup(rows, first_per_key(nearby, day, ["gap_days", *order]), day, "inner")
+    return lookup(rows, first_per_key(nearby, [*keys, day], ["gap_days", *order]), [*keys, day], how)

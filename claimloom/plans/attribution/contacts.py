@@ -14,6 +14,7 @@ from claimloom.operators.joins import lookup
 from claimloom.operators.ranking import first_per_key, rank_all
 from claimloom.operators.staging import stage
 from claimloom.plans.claims.evidence import disease_care, has_kind
+from claimloom.plans.providers.territories import placement
 
 VISIT_COUNTS = ("visits", "dx_visits", "tx_visits")
 NO_SPECIALTY = "NA"
@@ -71,11 +72,13 @@ def pick_by_recency(contacts: DataFrame, clinicians: DataFrame) -> DataFrame:
 
 def attribute_patients(cohort: DataFrame, candidates: DataFrame, directory: DataFrame) -> DataFrame:
     """One row per cohort patient with the primary provider's specialty, employer and territory."""
-    winners = lookup(pick_primary(candidates), directory.select("npi", "specialty", "hco_npi", "territory_id"), "npi")
+    place = placement(directory)
+    winners = lookup(pick_primary(candidates), directory.select("npi", "specialty", "hco_npi", *place), "npi")
     return cohort.join(winners, "patient_id", "left").select(
         "patient_id",
         *named(primary_npi="npi", specialty=or_else("specialty", NO_SPECIALTY)),
-        "hco_npi", "territory_id",
+        "hco_npi",
+        *place,
         *[or_else(count, 0).alias(count) for count in VISIT_COUNTS],
     )
 

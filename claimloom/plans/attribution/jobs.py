@@ -82,7 +82,7 @@ def new_drug_provider_roles(spark: SparkSession, input_dir: str, study: Study =
 def provider_touchpoints(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Count the patients that each provider touches in key roles, with the best reason to list them."""
     run = Run(spark, input_dir, study=study).share_evidence()
-    return roles.count_touchpoints(_roles(run), roles.pick_care_team(run.care, run.cohort))
+    return roles.count_touchpoints(cohort_roles(run), roles.pick_care_team(run.care, run.cohort))
 
 
 def referral_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -123,14 +123,14 @@ def provider_targeting(
 
 def store_roles(run: Run) -> DataFrame:
     """Store the long and the wide role table, and return the long one."""
-    stored = run.store.replace("patient_provider_roles", _roles(run))
+    stored = run.store.replace("patient_provider_roles", cohort_roles(run))
     run.store.replace("patient_provider_roles_wide", roles.roles_by_patient(stored))
     return stored
 
 
 def described_roles(run: Run) -> DataFrame:
-    return roles.describe_roles(_roles(run), run.directory, run.raw["providers"])
+    return roles.describe_roles(cohort_roles(run), run.directory, run.raw["providers"])
 
 
-def _roles(run: Run) -> DataFrame:
+def cohort_roles(run: Run) -> DataFrame:
     return roles.assign_roles(run.contacts, run.clinicians, run.study.treatment_start)

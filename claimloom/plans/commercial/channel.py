@@ -14,7 +14,7 @@ from claimloom.operators.intervals import nearest_date_join
 from claimloom.operators.joins import lookup
 from claimloom.operators.ranking import first_per_key
 from claimloom.operators.staging import stage
-from claimloom.plans.providers.territories import with_territory
+from claimloom.plans.providers.territories import placement, with_territory
 
 PRODUCT_FEEDS = ("SHIPMENT", "DISPENSE")
 ACCOUNT_FEEDS = ("SHIPMENT", "FIELD")
@@ -53,27 +53,25 @@ def place_records(records: DataFrame, accounts: DataFrame, territories: DataFram
     known = lookup(records, accounts.select("account_id", "account_type", "zip"), "account_id")
     return with_territory(known, zip5(postal_code), territories).select(
         "record_id", "feed", "account_id", "channel_patient_id", "event_date", "quantity",
-        *named(
-            channel=F.when(feed == "SHIPMENT", _channel()),
-            territory_id="territory_id",
-            counts_patient=is_true(F.isnotnull("channel_patient_id") & (kept_fill | hub_status)),
-        ),
+        F.when(feed == "SHIPMENT", _channel()).alias("channel"),
+        *placement(territories),
+        is_true(F.isnotnull("channel_patient_id") & (kept_fill | hub_status)).alias("counts_patient"),
     )
 
 
 def daily_volume(records: DataFrame) -> DataFrame:
     """Shipped units per territory and day by channel, and the hospital accounts that ordered first then."""
-    channel = F.col("channel")
+    channel, place = F.col("channel"), placement(records)
     shares = {
         f"{name}_share": F.when(F.col("total_units") > 0, ratio(f"{name}_units", "total_units", 4)).otherwise(0.0)
         for name in ("sp", "hco")
     }
     return (
         records.where("feed = 'SHIPMENT' AND territory_id IS NOT NULL AND event_date IS NOT NULL")
-        .groupBy("territory_id", "account_id", "channel", F.col("event_date").alias("day"))
+        .groupBy(*place, "account_id", "channel", F.col("event_date").alias("day"))
         .agg(F.sum("quantity").alias("units"))
         .withColumn("first_order", F.col("day") == F.min("day").over(Window.partitionBy("account_id")))
-        .groupBy("territory_id", "day")
+        .groupBy(*place, "day")
         .agg(
             *named(
                 total_units=total("units"),
@@ -82,7 +80,7 @@ def daily_volume(records: DataFrame) -> DataFrame:
                 first_order_accounts=F.count_if(F.col("first_order") & (channel == "HCO")),
             )
         )
-        .select("territory_id", "day", "total_units", "sp_units", "hco_units", *named(**shares), "first_order_accounts")
+        .select(*place, "day", "total_units", "sp_units", "hco_units", *named(**shares), "first_order_accounts")
     )
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators.joins import attach, keep_members
 from claimloom.operators.shaping import union_all
-from claimloom.operators.staging import stage
-from claimloom.plans.commercial import channel, kpis, web
+from claimloom.operators.staging import stage, together
+from claimloom.plans.attribution.jobs import cohort_roles
+from claimloom.plans.commercial import channel, kpis, linking, web
 from claimloom.plans.patients.comorbidities import rate_severity
 from claimloom.plans.providers.territories import sales_areas
 from claimloom.plans.run import INSURANCE_DETAILS, THERAPY_DETAILS, Run
@@ -50,14 +51,37 @@ def dispense_patient_link(spark: SparkSession, input_dir: str, study: Study = DE
     return channel.link_dispenses(run.raw["channel_feed"], run.raw["pharmacy_events"], study.new_drug_ndc)
 
 
+def channel_attribution(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Attribute channel patients to providers, organisations and territories by the nearest fill of each drug.
+
+    The linked patients under 17 are also counted per drug and provider, and per drug and organisation.
+    """
+    run = Run(spark, input_dir, output_dir, study)
+
+    def providers() -> DataFrame:
+        run.share_attribution_inputs(*THERAPY_DETAILS)
+        roles = cohort_roles(run)
+        return stage(linking.current_providers(run.patients, run.evidence, run.windows, run.clinicians, roles))
+
+    parts = together(
+        spark,
+        lambda: stage(linking.link_by_drug(run.raw["channel_feed"], run.claims)),
+        providers,
+        lambda: stage(run.provider_reference.select("npi", "hco_npi", "territory_id")),
+    )
+    attributed = run.store.replace("channel_attribution", linking.attribute_links(*parts, run.channel_records))
+    counts = {level: linking.count_young_patients(attributed, f"{level}_npi") for level in ("hcp", "hco")}
+    run.store_all({f"{level}_channel_patients": rows for level, rows in counts.items()})
+    return attributed
+
+
 def account_volume_windows(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Replace the table of each account's units in to-date and rolling windows at `study.report_date`."""
-    run = Run(spark, input_dir, output_dir, study)
-    orders = channel.shipments(run.raw["channel_feed"], study.new_drug_ndc)
-    volumes = channel.volume_windows(orders, run.raw["crm_accounts"], study.report_date, study.launch_date)
-    return run.store.replace("account_volume_windows", volumes)
+    return store_volume_windows(Run(spark, input_dir, output_dir, study))
 
 
 def launch_kpis(
@@ -65,18 +89,20 @@ def launch_kpis(
 ) -> DataFrame:
     """Store the daily launch facts, then replace the to-date figures per territory and metric."""
     run = Run(spark, input_dir, output_dir, study).share_attribution_inputs()
-    sightings = union_all([_patient_sightings(run), kpis.prescriber_sightings(run.evidence, run.directory)])
-    daily = run.store_all({"daily_sightings": sightings, "daily_volume": channel.daily_volume(run.channel_records)})
-    figures = kpis.period_figures(daily["daily_sightings"], daily["daily_volume"], run.territory_ids, run.periods)
-    return run.store.replace("launch_kpis", figures)
+    volume = channel.daily_volume(run.channel_records)
+    daily = run.store_all({"daily_sightings": all_sightings(run), "daily_volume": volume})
+    return store_launch_kpis(run, *daily.values())
 
 
-def regional_kpis(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Report the to-date launch figures by named territory, region and nation, counting everyone once in each."""
-    run = Run(spark, input_dir, study=study).share_attribution_inputs()
-    sightings = union_all([_patient_sightings(run), kpis.prescriber_sightings(run.evidence, run.directory)])
-    volume = channel.daily_volume(run.channel_records)
-    return kpis.area_figures(sightings, volume, sales_areas(run.territory_names), run.periods)
+def regional_kpis(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Replace the to-date launch figures by named territory, region and nation, counting everyone once in each.
+
+    A fact lies in the region of the ZIP that gave it its territory, so a territory may show in two regions.
+    """
+    run = Run(spark, input_dir, output_dir, study).with_regions().share_attribution_inputs()
+    return store_regional_kpis(run, all_sightings(run), channel.daily_volume(run.channel_records))
 
 
 def launch_demand(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -89,23 +115,15 @@ def launch_patient_splits(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Replace the split of new-drug patients by insurance, age and severity per territory and period."""
-    run = Run(spark, input_dir, output_dir, study).share_attribution_inputs(*INSURANCE_DETAILS)
-    on_drug = stage(kpis.last_new_drug_claims(run.evidence, run.periods))
-    claims = keep_members(run.claims, on_drug, "patient_id")
-    severities = rate_severity(claims, run.lists["severity"], run.windows.long)
-    patients = attach(run.insured_patients.join(on_drug, "patient_id"), "patient_id", severities)
-    return run.store.replace("launch_patient_splits", kpis.split_patients(patients, run.territory_ids, run.periods))
+    return store_patient_splits(Run(spark, input_dir, output_dir, study))
 
 
 def trend_series(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Replace the gap-free series of monthly treatment starts and weekly units per territory."""
-    run = Run(spark, input_dir, output_dir, study).share_attribution_inputs(*THERAPY_DETAILS, "place")
-    dated = attach(run.patients, "patient_id", run.milestones)
-    patients = stage(dated.select("territory_id", "age", "first_tx_date", "switch_date"))
-    series = kpis.trends(patients, channel.daily_volume(run.channel_records), study.treatment_start, study.report_date)
-    return run.store.replace("trend_series", series)
+    run = Run(spark, input_dir, output_dir, study)
+    return store_trends(run, channel.daily_volume(run.channel_records))
 
 
 def territory_overview(
@@ -113,16 +131,13 @@ def territory_overview(
 ) -> DataFrame:
     """Replace the one-line overview of each territory and the nation, and add it to the KPI history."""
     run = Run(spark, input_dir, output_dir, study)
-    stored = run.store.replace("territory_overview", kpis.overview(*_overview_facts(run), run.territory_ids))
-    history = kpis.overview_rows(stored, study.report_date)
-    run.store.append("territory_kpi_history", history, batch=str(study.report_date))
-    return stored
+    return store_overview(run, *_overview_facts(run))
 
 
 def regional_overview(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Give the one-line overview for each named territory, each region and the nation."""
-    run = Run(spark, input_dir, study=study)
-    wide = kpis.area_overview(*_overview_facts(run), sales_areas(run.territory_names))
+    run = Run(spark, input_dir, study=study).with_regions()
+    wide = kpis.area_overview(*_overview_facts(run), sales_areas(run.places))
     return wide.select("area.*", *wide.columns[1:])
 
 
@@ -133,6 +148,50 @@ def web_daily_metrics(spark: SparkSession, input_dir: str, output_dir: str | Non
     return dashboard.where("NOT is_reading").drop("is_reading")
 
 
+def all_sightings(run: Run) -> DataFrame:
+    return union_all([_patient_sightings(run), kpis.prescriber_sightings(run.evidence, run.directory)])
+
+
+def store_launch_kpis(run: Run, sightings: DataFrame, volume: DataFrame) -> DataFrame:
+    return run.store.replace("launch_kpis", kpis.period_figures(sightings, volume, run.territory_ids, run.periods))
+
+
+def store_regional_kpis(run: Run, sightings: DataFrame, volume: DataFrame) -> DataFrame:
+    figures = kpis.area_figures(sightings, volume, sales_areas(run.places), run.periods)
+    return run.store.replace("regional_kpis", figures)
+
+
+def store_volume_windows(run: Run) -> DataFrame:
+    study = run.study
+    orders = channel.shipments(run.raw["channel_feed"], study.new_drug_ndc)
+    volumes = channel.volume_windows(orders, run.raw["crm_accounts"], study.report_date, study.launch_date)
+    return run.store.replace("account_volume_windows", volumes)
+
+
+def store_patient_splits(run: Run) -> DataFrame:
+    run.share_attribution_inputs(*INSURANCE_DETAILS)
+    on_drug = stage(kpis.last_new_drug_claims(run.evidence, run.periods))
+    claims = keep_members(run.claims, on_drug, "patient_id")
+    severities = rate_severity(claims, run.lists["severity"], run.windows.long)
+    patients = attach(run.insured_patients.join(on_drug, "patient_id"), "patient_id", severities)
+    return run.store.replace("launch_patient_splits", kpis.split_patients(patients, run.territory_ids, run.periods))
+
+
+def store_trends(run: Run, volume: DataFrame) -> DataFrame:
+    run.share_attribution_inputs(*THERAPY_DETAILS, "place")
+    dated = attach(run.patients, "patient_id", run.milestones)
+    patients = stage(dated.select("territory_id", "age", "first_tx_date", "switch_date"))
+    series = kpis.trends(patients, volume, run.study.treatment_start, run.study.report_date)
+    return run.store.replace("trend_series", series)
+
+
+def store_overview(run: Run, sightings: DataFrame, records: DataFrame, volume: DataFrame) -> DataFrame:
+    report_date = run.study.report_date
+    stored = run.store.replace("territory_overview", kpis.overview(sightings, records, volume, run.territory_ids))
+    run.store.append("territory_kpi_history", kpis.overview_rows(stored, report_date), batch=str(report_date))
+    return stored
+
+
 def _overview_facts(run: Run) -> tuple[DataFrame, DataFrame, DataFrame]:
     records = stage(run.channel_records)
     sightings = union_all([kpis.channel_sightings(records), kpis.prescriber_sightings(run.evidence, run.directory)])

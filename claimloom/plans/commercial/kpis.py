@@ -20,6 +20,7 @@ from claimloom.operators.shaping import fill_grid, for_each, grid, stack, union_
 from claimloom.plans.claims.evidence import has_kind
 from claimloom.plans.patients.comorbidities import SEVERITIES
 from claimloom.plans.patients.profile import AGE_BANDS, NEW_DRUG_AGE_LIMIT
+from claimloom.plans.providers.territories import placement
 
 SIGHTING_METRICS = {
     "claims": "claims_patients",
@@ -40,22 +41,20 @@ Periods = Mapping[str, DateRange]
 
 
 def _sightings(rows: DataFrame, source: Column, day: str, subject: str) -> DataFrame:
-    return rows.select(
-        named(source=source, territory_id="territory_id", day=day, subject=F.col(subject).cast("string"))
-    )
+    return rows.select(source.alias("source"), *placement(rows), *named(day=day, subject=F.col(subject).cast("string")))
 
 
 def claim_sightings(evidence: DataFrame, attribution: DataFrame) -> DataFrame:
     """Patients with a claim for the new drug, in the territory of their primary provider."""
     days = evidence.where(has_kind("NEW")).select("patient_id", "claim_date").distinct()
-    placed = lookup(days, attribution.select("patient_id", "territory_id"), "patient_id")
+    placed = lookup(days, attribution.select("patient_id", *placement(attribution)), "patient_id")
     return _sightings(placed, F.lit("claims"), "claim_date", "patient_id")
 
 
 def prescriber_sightings(evidence: DataFrame, directory: DataFrame) -> DataFrame:
     """Providers on a claim for the new drug, in their own territory."""
     days = evidence.where(has_kind("NEW")).select("npi", "claim_date").distinct()
-    placed = lookup(days, directory.select("npi", "territory_id"), "npi", "inner")
+    placed = lookup(days, directory.select("npi", *placement(directory)), "npi", "inner")
     return _sightings(placed, F.lit("prescriber"), "claim_date", "npi")
 
 
@@ -118,7 +117,7 @@ def period_figures(sightings: DataFrame, volume: DataFrame, places: DataFrame, p
 
 def area_figures(sightings: DataFrame, volume: DataFrame, areas: DataFrame, periods: Periods) -> DataFrame:
     """`period_figures` per territory, region and nation. A subject seen in two territories counts once above them."""
-    sightings, volume = (lookup(facts, areas, "territory_id", "inner") for facts in (sightings, volume))
+    sightings, volume = (lookup(facts, areas, placement(areas), "inner") for facts in (sightings, volume))
     figures = period_figures(sightings, volume, areas.select("area").distinct(), periods)
     return figures.select("area.*", "metric", "period", "value")
 
@@ -178,17 +177,18 @@ def overview(sightings: DataFrame, records: DataFrame, volume: DataFrame, territ
 
 
 def area_overview(sightings: DataFrame, records: DataFrame, volume: DataFrame, areas: DataFrame) -> DataFrame:
-    """All-time figures for each `area` of (territory_id, area). Every subject counts once in an area."""
+    """All-time figures for each `area`, given with the places that count in it. Every subject counts once there."""
+    place = placement(areas)
     subjects = (
-        lookup(sightings, areas, "territory_id", "inner")
+        lookup(sightings, areas, place, "inner")
         .select("area", "subject", *named(metric=decode("source", SIGHTING_METRICS), value=F.lit(1)))
         .distinct()
     )
-    reported = _field_reports(records).selectExpr("territory_id", "'field_patients' AS metric", "quantity AS value")
+    reported = _field_reports(records).selectExpr(*place, "'field_patients' AS metric", "quantity AS value")
     units = volume.withColumnRenamed("first_order_accounts", "ordering_accounts").unpivot(
-        "territory_id", ["ordering_accounts", "total_units", "sp_units"], "metric", "value"
+        place, ["ordering_accounts", "total_units", "sp_units"], "metric", "value"
     )
-    amounts = lookup(union_all([reported, units]), areas, "territory_id", "inner")
+    amounts = lookup(union_all([reported, units]), areas, place, "inner")
     return (
         union_all([subjects, amounts, areas])
         .groupBy("area")

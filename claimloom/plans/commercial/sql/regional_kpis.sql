@@ -1,8 +1,9 @@
--- uses: sales_areas, territory_periods, sightings, channel_volume
+-- uses: sales_areas, data_cutoff, regional_facts
 WITH cells AS (
-    SELECT a.*, period, first_day, last_day FROM sales_areas a JOIN territory_periods p ON p.territory_id = a.member_id
-), facts AS (
-    FROM sightings UNION ALL BY NAME FROM channel_volume
+    SELECT a.*, unnest(['LTD', 'YTD', 'QTD', 'MTD']) AS period, cutoff AS last_day,
+           unnest([DATE '2026-03-01', date_trunc('year', cutoff), date_trunc('quarter', cutoff),
+                   date_trunc('month', cutoff)]) AS first_day
+    FROM sales_areas a, data_cutoff
 ), wide AS (
     SELECT level, region_id, region_name, c.territory_id, territory_name, period,
            count(DISTINCT subject) FILTER (source = 'claims') AS claims_patients,
@@ -11,7 +12,8 @@ WITH cells AS (
            count(DISTINCT subject) FILTER (source = 'prescriber') AS prescribers,
            coalesce(sum(COLUMNS(['total_units', 'sp_units', 'hco_units', 'first_order_accounts'])), 0)::BIGINT
     FROM cells c
-    LEFT JOIN facts f ON f.territory_id = c.member_id AND f.day BETWEEN first_day AND last_day
+    LEFT JOIN regional_facts f
+        ON f.member_id = c.member_id AND f.member_region = c.member_region AND f.day BETWEEN first_day AND last_day
     GROUP BY ALL
 )
 SELECT level, region_id, region_name, territory_id, territory_name, metric, period, value

@@ -1,9 +1,4 @@
--- uses: sales_areas, sightings, channel_records, channel_volume
-WITH facts AS (
-    FROM sightings
-    UNION ALL BY NAME FROM channel_volume
-    UNION ALL BY NAME SELECT territory_id, quantity FROM channel_records WHERE feed = 'FIELD' AND event_date IS NOT NULL
-)
+-- uses: sales_areas, regional_facts
 SELECT level, region_id, region_name, a.territory_id, territory_name,
        count(DISTINCT subject) FILTER (source = 'dispense') AS dispense_patients,
        count(DISTINCT subject) FILTER (source = 'hub') AS hub_patients,
@@ -13,5 +8,5 @@ SELECT level, region_id, region_name, a.territory_id, territory_name,
        coalesce(sum(f.total_units), 0)::BIGINT AS total_units, coalesce(sum(f.sp_units), 0)::BIGINT AS sp_units,
        sum(f.sp_units) / nullif(sum(f.total_units), 0) AS sp_share
 FROM sales_areas a
-LEFT JOIN facts f ON f.territory_id = a.member_id
+LEFT JOIN regional_facts f USING (member_id, member_region)
 GROUP BY ALL

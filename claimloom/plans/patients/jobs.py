@@ -75,9 +75,9 @@ def patient_dashboard(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Replace the dashboard table: each master row with its region and every role's provider, specialty and site."""
-    run = Run(spark, input_dir, output_dir, study)
-    patients = store_patient_master(run)
-    return run.store.replace("patient_dashboard", master.dashboard(patients, described_roles(run), run.territory_names))
+    run = Run(spark, input_dir, output_dir, study).with_regions()
+    table = master.dashboard(store_patient_master(run), described_roles(run), run.directory, run.places)
+    return run.store.replace("patient_dashboard", table)
 
 
 def account_scorecard(

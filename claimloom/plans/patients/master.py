@@ -15,6 +15,7 @@ from claimloom.plans.attribution.roles import ROLES
 from claimloom.plans.claims.evidence import TREATMENT_LABELS, Windows
 from claimloom.plans.claims.feeds import CLAIM_KEY, is_medical, is_paid
 from claimloom.plans.patients.profile import NEW_DRUG_AGE_LIMIT
+from claimloom.plans.providers.territories import PLACE
 
 MASTER_COLUMNS = (
     "patient_id", "gender", "age", "age_band", "state", "screening_state",
@@ -54,10 +55,12 @@ def assemble_master(
     return attach(patients, "patient_id", milestones, comorbidities, payers).select(*MASTER_COLUMNS)
 
 
-def dashboard(patients: DataFrame, roles: DataFrame, territory_names: DataFrame) -> DataFrame:
+def dashboard(patients: DataFrame, roles: DataFrame, directory: DataFrame, places: DataFrame) -> DataFrame:
     """The master rows with the names of their territory and region, and the `ROLE_DETAILS` of every role."""
     wide = spread(roles, ["patient_id"], "role", ROLES, ROLE_DETAILS)
-    return attach(lookup(patients, territory_names, "territory_id"), "patient_id", wide)
+    placed = lookup(directory, places, PLACE, "inner")
+    names = placed.select(F.col("npi").alias("primary_npi"), "territory_name", "region_id", "region_name")
+    return attach(lookup(patients, names, "primary_npi"), "patient_id", wide)
 
 
 def summarise_territories(attribution: DataFrame, milestones: DataFrame, active_since: date) -> DataFrame:

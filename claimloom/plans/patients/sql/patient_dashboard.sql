@@ -1,4 +1,4 @@
--- uses: patient_360, provider_role_details, sales_areas
+-- uses: patient_360, provider_role_details, provider_regions, sales_areas
 WITH roles AS (
     PIVOT provider_role_details
     ON role IN ('first_dx', 'first_tx', 'latest_claim', 'latest_tx', 'recent_treater',
@@ -9,5 +9,6 @@ WITH roles AS (
 )
 SELECT p.*, a.territory_name, a.region_id, a.region_name, roles.* EXCLUDE (patient_id)
 FROM patient_360 p
-LEFT JOIN sales_areas a ON a.territory_id = p.territory_id AND a.level = 'TERRITORY'
+LEFT JOIN provider_regions r ON r.npi = p.primary_npi
+LEFT JOIN sales_areas a ON a.territory_id = p.territory_id AND a.region_id = r.member_region AND a.level = 'TERRITORY'
 LEFT JOIN roles USING (patient_id)

@@ -1,18 +1,15 @@
-WITH assigned AS (
-    FROM zip_territory WHERE territory_id IS NOT NULL AND regexp_matches(zipcode, '[0-9]')
-), placed AS (
-    SELECT territory_id,
-           coalesce((SELECT territory_name FROM assigned a WHERE a.territory_id = t.territory_id
-                     GROUP BY 1 ORDER BY count(territory_name) DESC, 1 LIMIT 1), 'Unknown') AS territory_name,
-           (SELECT region_id FROM assigned a WHERE a.territory_id = t.territory_id
-            GROUP BY 1 ORDER BY count(region_id) DESC, 1 LIMIT 1) AS region
-    FROM (SELECT DISTINCT territory_id FROM assigned) t
-), named AS (
-    SELECT territory_id, territory_name, coalesce(region, 'Unknown') AS region_id,
-           coalesce((SELECT region_name FROM assigned a WHERE a.region_id = p.region
-                     GROUP BY 1 ORDER BY count(region_name) DESC, 1 LIMIT 1), 'Unknown') AS region_name
-    FROM placed p
+-- uses: territory_map
+WITH places AS (
+    SELECT territory_id, coalesce(region, 'Unknown') AS region_id,
+           coalesce((SELECT min(territory_name) FROM zip_territory z WHERE z.territory_id = t.territory_id),
+                    'Unknown') AS territory_name,
+           coalesce((SELECT min(region_name) FROM zip_territory z WHERE z.region_id = t.region),
+                    'Unknown') AS region_name
+    FROM (SELECT DISTINCT territory_id, region_id AS region FROM territory_map WHERE territory_id IS NOT NULL) t
 )
-SELECT territory_id AS member_id, 'TERRITORY' AS level, region_id, region_name, territory_id, territory_name FROM named
-UNION ALL SELECT territory_id, 'REGION', region_id, region_name, 'ALL', 'ALL' FROM named
-UNION ALL SELECT territory_id, 'NATIONAL', 'ALL', 'ALL', 'ALL', 'ALL' FROM named
+SELECT territory_id AS member_id, region_id AS member_region, 'TERRITORY' AS level,
+       region_id, region_name, territory_id, territory_name
+FROM places
+UNION ALL SELECT territory_id, region_id, 'REGION', region_id, region_name, 'ALL', 'All Territory' FROM places
+UNION ALL SELECT territory_id, region_id, 'NATIONAL', 'ALL', 'All Region', 'ALL', 'All Territory' FROM places
+UNION ALL SELECT NULL, NULL, 'NATIONAL', 'ALL', 'All Region', 'ALL', 'All Territory'

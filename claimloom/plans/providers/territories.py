@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.aggregates import sorted_set
 from claimloom.functions.arrays import lowest_first
-from claimloom.functions.labels import ALL, UNKNOWN
+from claimloom.functions.columns import named
+from claimloom.functions.labels import ALL, UNKNOWN, or_unknown
 from claimloom.functions.text import zip5
-from claimloom.operators.joins import attach, lookup
-from claimloom.operators.ranking import most_frequent
+from claimloom.operators.joins import lookup
+from claimloom.operators.shaping import grid, union_all
 
 ALIGNMENT_COLUMNS = ("territory_id", "territory_name", "region_id", "state")
-AREA_COLUMNS = ("region_id", "region_name", "territory_id", "territory_name")
-AREA_LEVELS = {"TERRITORY": AREA_COLUMNS, "REGION": AREA_COLUMNS[:2], "NATIONAL": ()}
+PLACE = ("territory_id", "region_id")
+# The columns of an area, with what each holds at a level that does not group by it.
+TOTALS = {"region_id": ALL, "region_name": "All Region", "territory_id": ALL, "territory_name": "All Territory"}
+AREA_LEVELS = {"TERRITORY": tuple(TOTALS), "REGION": ("region_id", "region_name"), "NATIONAL": ()}
 
 
 def _by_zip(alignment: DataFrame) -> GroupedData:
@@ -33,24 +36,40 @@ def zip_territories(alignment: DataFrame) -> DataFrame:
     return _by_zip(alignment.where("territory_id IS NOT NULL")).agg(F.min("territory_id").alias("territory_id"))
 
 
-def name_territories(alignment: DataFrame) -> DataFrame:
-    """One row per territory with the name and region that most of its ZIP rows give, the lowest on ties."""
-    assigned = alignment.where(F.isnotnull("territory_id") & zip5("zipcode").isNotNull())
-    usual = (most_frequent(assigned, "territory_id", column) for column in ("territory_name", "region_id"))
-    placed = attach(assigned.select("territory_id").distinct(), "territory_id", *usual)
-    return lookup(placed, most_frequent(assigned, "region_id", "region_name"), "region_id").fillna(UNKNOWN)
+def zip_regions(alignment: DataFrame) -> DataFrame:
+    """`zip_territories` with the region of the same row, so a territory may reach into two regions."""
+    assigned = resolve_alignment(alignment).where("territory_id IS NOT NULL")
+    return assigned.select("zip5", "territory_id", or_unknown("region_id").alias("region_id"))
 
 
-def sales_areas(territory_names: DataFrame) -> DataFrame:
-    """(territory_id, area) for the three areas that a territory counts in: itself, its region and the nation."""
+def placement(rows: DataFrame) -> list[str]:
+    """The columns that say where the rows lie: the territory, and the region if they were placed by `zip_regions`."""
+    return [name for name in PLACE if name in rows.columns]
+
+
+def name_places(alignment: DataFrame) -> DataFrame:
+    """One row per territory and region that some ZIP lies in, each under its lowest name."""
+    places = zip_regions(alignment).select(*PLACE).distinct()
+    for kind in ("territory", "region"):
+        names = alignment.groupBy(f"{kind}_id").agg(F.min(f"{kind}_name").alias(f"{kind}_name"))
+        places = lookup(places, names, f"{kind}_id")
+    return places.fillna(UNKNOWN)
+
+
+def sales_areas(places: DataFrame) -> DataFrame:
+    """Each of `name_places` with the three `area`s that it counts in: itself, its region and the nation.
+
+    The nation also has a row without a place, so that it is reported even if there is no territory.
+    """
 
     def area(level: str) -> Column:
-        names = [(F.col(name) if name in AREA_LEVELS[level] else F.lit(ALL)).alias(name) for name in AREA_COLUMNS]
-        return F.struct(F.lit(level).alias("level"), *names)
+        values = {name: F.col(name) if name in AREA_LEVELS[level] else F.lit(total) for name, total in TOTALS.items()}
+        return F.struct(named(level=F.lit(level), **values))
 
-    return territory_names.select("territory_id", F.explode(F.array(*map(area, AREA_LEVELS))).alias("area"))
+    areas = places.select(*PLACE, F.explode(F.array(*map(area, AREA_LEVELS))).alias("area"))
+    return union_all([areas, grid(places.sparkSession, area=F.array(area("NATIONAL")))])
 
 
 def with_territory(rows: DataFrame, zip_code: Column, territories: DataFrame) -> DataFrame:
-    """Add the `territory_id` of a five-digit ZIP; null if it has none."""
+    """Add the `placement` of a five-digit ZIP; null if it has none."""
     return lookup(rows.withColumn("zip5", zip_code), territories, "zip5").drop("zip5")
