@@ -5,9 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.operators.staging import staged, together
+from claimloom.operators.staging import stage, staged, together
 from claimloom.plans.attribution.contacts import pick_primary
-from claimloom.plans.providers import accounts, mastering, ownership, public_records, registry, territories
+from claimloom.plans.providers import accounts, mastering, ownership, provenance, public_records, registry, territories
 from claimloom.plans.run import Run
 from claimloom.plans.surveys.responses import current_answers, reconcile_counts
 from claimloom.study import DEFAULT_STUDY, Study
@@ -87,6 +87,13 @@ def provider_reference(spark: SparkSession, input_dir: str, output_dir: str | No
     return run.store.replace("provider_reference", run.provider_reference)
 
 
+def target_sources(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Say which list each provider came from, and under which NPI their organisation is a target."""
+    run = Run(spark, input_dir)
+    run.crosswalk = stage(run.crosswalk)
+    return provenance.label_targets(run.provider_reference, run.raw["crm_accounts"], run.crosswalk)
+
+
 def territory_backfill(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find a territory for the providers that `provider_reference` leaves without one, and name its source."""
     run = Run(spark, input_dir)
@@ -118,16 +125,7 @@ def organization_360(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Replace the organisation master table: parent, place, licence, providers, patients and engagement."""
-    run = Run(spark, input_dir, output_dir, study).share_evidence()
-    field_list = run.raw["crm_accounts"]
-    table = mastering.build_organization_360(
-        reference=run.provider_reference,
-        organizations=run.registry_organizations,
-        primaries=pick_primary(run.candidates),
-        survey_counts=reconcile_counts(current_answers(field_list), field_list),
-        contacted=accounts.flag_contact(field_list, study),
-    )
-    return run.store.replace("organization_360", table)
+    return store_organization_360(Run(spark, input_dir, output_dir, study))
 
 
 def flatten_public_records(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -148,3 +146,15 @@ def flatten_public_records(spark: SparkSession, input_dir: str, output_dir: str
             ],
         )
     return stored
+
+
+def store_organization_360(run: Run) -> DataFrame:
+    field_list = run.share_evidence().raw["crm_accounts"]
+    table = mastering.build_organization_360(
+        reference=run.provider_reference,
+        organizations=run.registry_organizations,
+        primaries=pick_primary(run.candidates),
+        survey_counts=reconcile_counts(current_answers(field_list), field_list),
+        contacted=accounts.flag_contact(field_list, run.study),
+    )
+    return run.store.replace("organization_360", table)

@@ -44,7 +44,8 @@ def _describe_employer(rows: DataFrame, entities: DataFrame, providers: DataFram
     )
 
 
-def _to_primary(rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def to_primary(rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Replace each `hco_npi` that the crosswalk lists by its primary NPI."""
     primaries = crosswalk.select(named(hco_npi="npi", primary_npi="primary_npi"))
     return (
         lookup(rows, primaries, "hco_npi")
@@ -74,10 +75,10 @@ def build_reference(
     employed = _pick_employer(
         individuals, entities, {"CRM": "crm_hco", "REGISTRY": "registry_hco", "CLAIMS": "claims_hco"}
     )
-    described = _describe_employer(_to_primary(employed, crosswalk), entities, providers).withColumns(
+    described = _describe_employer(to_primary(employed, crosswalk), entities, providers).withColumns(
         {"hcp_zip": F.coalesce(zip5("crm_zip"), zip5("claims_zip")), "hcp_target": is_true("hcp_target")}
     )
-    targets = _to_primary(known.where("account_type != 'HCP' AND is_target").select(named(hco_npi="npi")), crosswalk)
+    targets = to_primary(known.where("account_type != 'HCP' AND is_target").select(named(hco_npi="npi")), crosswalk)
     placed = with_territory(described, F.coalesce("hco_zip", "hcp_zip"), territories)
     return flag_members(placed, targets, "hco_npi", "hco_target").select(
         "npi", "hco_npi", "hco_source", "hco_name", "hco_address", "hco_zip",

@@ -1,17 +1,24 @@
-"""The monthly refresh."""
+"""Jobs that run many others in order, each stage from the tables that the earlier ones stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.functions.aggregates import total
 from claimloom.functions.columns import named
 from claimloom.operators.shaping import union_all
-from claimloom.operators.staging import together
+from claimloom.operators.staging import stage, together
 from claimloom.plans.attribution.jobs import store_roles
 from claimloom.plans.claims.jobs import store_claims, store_cutoff, store_evidence
+from claimloom.plans.commercial import jobs as launch
+from claimloom.plans.commercial.channel import daily_volume
+from claimloom.plans.commercial.kpis import daily_patients
 from claimloom.plans.patients.jobs import store_patient_master
 from claimloom.plans.payers.jobs import store_payer_detail, store_payer_master
+from claimloom.plans.providers.jobs import store_organization_360
+from claimloom.plans.providers.provenance import explain_employers
 from claimloom.plans.quality.jobs import log_patient_checks, log_payer_checks
-from claimloom.plans.run import Run
+from claimloom.plans.quality.suites import find_reference_conflicts
+from claimloom.plans.run import INSURANCE_DETAILS, Run
 from claimloom.study import DEFAULT_STUDY, Study
 
 REPLACED_TABLES = (
@@ -19,6 +26,18 @@ REPLACED_TABLES = (
     "patient_payer_spine", "covered_lives", "payer_360", "payer_provider_detail",
 )
 MONTHLY_LOGS = ("patient_360_quality", "payer_360_quality")
+# The launch tables, each with the column whose sum is its control total.
+LAUNCH_TABLES = {
+    "channel_records": "quantity",
+    "channel_patients": "patients",
+    "channel_volume": "total_units",
+    "launch_kpis": "value",
+    "regional_kpis": "value",
+    "launch_patient_splits": "patients",
+    "account_volume_windows": "ltd",
+    "trend_series": "value",
+    "territory_overview": "total_units",
+}
 
 
 def monthly_refresh(
@@ -51,6 +70,73 @@ def monthly_refresh(
     return _row_counts(run, run_month)
 
 
+def launch_refresh(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Rebuild all launch dashboard tables with one cutoff, and report the rows and control total of each.
+
+    `study` gives the launch date and the report date. Tables are replaced whole, so a stopped refresh is simply run
+    again. Afterwards they can be queried in SQL by name.
+    """
+    run = Run(spark, input_dir, output_dir, study).with_regions()
+
+    def channel_stages() -> tuple[DataFrame, DataFrame]:
+        run.channel_records = stage(run.channel_records)
+        records = run.store.replace("channel_records", run.channel_records.drop("region_id"))
+        return records, run.store.replace("channel_volume", daily_volume(records))
+
+    def claim_stages() -> None:
+        run.share_attribution_inputs(*INSURANCE_DETAILS, "place")
+        run.attribution = stage(run.attribution)
+        run.patients = stage(run.patients)
+
+    (records, volume), *_ = together(spark, channel_stages, claim_stages, lambda: launch.store_volume_windows(run))
+    sightings = run.store.replace("daily_sightings", launch.all_sightings(run))
+    patients = daily_patients(sightings.where("source != 'prescriber'"), records)
+    together(
+        spark,
+        lambda: run.store.replace("channel_patients", patients),
+        lambda: launch.store_launch_kpis(run, sightings, volume),
+        lambda: launch.store_regional_kpis(run, sightings, daily_volume(run.channel_records)),
+        lambda: launch.store_patient_splits(run),
+        lambda: launch.store_trends(run, volume),
+        lambda: launch.store_overview(run, sightings, records, volume),
+    )
+    run.store.register(*LAUNCH_TABLES)
+    return run.store.replace("launch_control_totals", _control_totals(run))
+
+
+def provider_master_refresh(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Rebuild and check the provider master tables, and say how each organisation changed and who confirms it.
+
+    Conflicts in the hand-kept data are stored as `reference_quality` and stop nothing.
+    """
+    run = Run(spark, input_dir, output_dir, study)
+    accounts, entities = run.raw["crm_accounts"], run.raw["registry_entities"]
+    independent = {
+        "npi_crosswalk": run.crosswalk,
+        "organization_master": run.registry_organizations,
+        "reference_quality": find_reference_conflicts(run.raw["zip_territory"], accounts),
+    }
+    run.crosswalk, run.registry_organizations, _ = run.store_all(independent).values()
+    run.provider_reference = run.store.replace("provider_reference", run.provider_reference)
+    changes = explain_employers(run.provider_reference, accounts, entities, run.raw["providers"], run.crosswalk)
+    stages = lambda: run.store.replace("provider_changes", changes), lambda: store_organization_360(run)
+    return together(spark, *stages)[0]
+
+
+def _control_totals(run: Run) -> DataFrame:
+    stamp = named(report_date=F.lit(run.study.report_date), cutoff=F.lit(run.cutoff).cast("date"))
+    return union_all(
+        run.store.read(name).select(
+            F.lit(name).alias("table_name"), *stamp, *named(row_count=F.count("*"), control_total=total(column))
+        )
+        for name, column in LAUNCH_TABLES.items()
+    )
+
+
 def _row_counts(run: Run, run_month: str) -> DataFrame:
     tables = {name: run.store.read(name) for name in REPLACED_TABLES}
     tables |= {name: run.store.read(name).where(F.col("run_month") == run_month) for name in MONTHLY_LOGS}
