@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.aggregates import total
 from claimloom.functions.columns import named
+from claimloom.operators.lloyd import settle, spread_centres
 from claimloom.operators.ranking import first_with_ties
 from claimloom.operators.shaping import for_each, grid
 from claimloom.operators.staging import stage
@@ -23,7 +24,6 @@ from claimloom.operators.staging import stage
 MAX_FEATURES = 16
 STARTS = 10
 SEED = 42
-MAX_ITERATIONS = 300
 
 _FIT_SCHEMA = "k INT, start INT, cost DOUBLE, pattern INT, rows BIGINT, cluster INT, distance DOUBLE, silhouette DOUBLE"
 
@@ -33,7 +33,7 @@ def fit(
 ) -> DataFrame:
     """For each k, the cheapest of `starts` fits: every pattern's cluster, squared distance and silhouette."""
     if len(features) > MAX_FEATURES:
-        raise ValueError(f"At most {MAX_FEATURES} binary features keep the histogram small.")
+        raise ValueError(f"At most {MAX_FEATURES} binary features keep the histogram small; use `numeric_kmeans`.")
     width = len(features)
 
     def fit_start(histogram: pa.Table) -> pa.Table:
@@ -83,8 +83,8 @@ def _fit_start(histogram: pa.Table, width: int, seed: int) -> pa.Table:
     k, start = histogram["k"][0].as_py(), histogram["start"][0].as_py()
     patterns, weights = histogram["pattern"].to_numpy(), histogram["rows"].to_numpy().astype(float)
     points = ((patterns[:, None] >> np.arange(width)) & 1).astype(float)
-    centres = _spread_centres(points, weights, min(k, len(points)), np.random.default_rng([seed, k, start]))
-    labels, distances = _lloyd(points, weights, centres)
+    centres = spread_centres(points, weights, min(k, len(points)), np.random.default_rng([seed, k, start]))
+    _, labels, distances = settle(points, weights, centres)
     return pa.table(
         {
             "k": histogram["k"],
@@ -99,42 +99,6 @@ def _fit_start(histogram: pa.Table, width: int, seed: int) -> pa.Table:
     )
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Points by centres. For 0/1 points x * x equals x, which leaves one product."""
-    return np.maximum(points @ (1 - 2 * centres).T + (centres**2).sum(axis=1), 0)
-
-
-def _spread_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on weighted points."""
-    chosen = [random.choice(len(points), p=weights / weights.sum())]
-    nearest = _squared_distances(points, points[chosen])[:, 0]
-    while len(chosen) < k:
-        pull = weights * nearest
-        trials = random.choice(len(points), size=2 + int(np.log(k)), p=pull / pull.sum())
-        outcomes = np.minimum(_squared_distances(points, points[trials]), nearest[:, None])
-        best = (weights @ outcomes).argmin()
-        chosen.append(trials[best])
-        nearest = outcomes[:, best]
-    return points[chosen]
-
-
-def _lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Labels and squared distances once no point changes cluster. No cluster is left empty."""
-    k, everyone = len(centres), np.arange(len(points))
-    distances, labels = _squared_distances(points, centres), None
-    for _ in range(MAX_ITERATIONS):
-        nearest = distances.argmin(axis=1)
-        for empty in np.flatnonzero(np.bincount(nearest, minlength=k) == 0):
-            has_company = np.bincount(nearest, minlength=k)[nearest] > 1
-            nearest[np.where(has_company, distances[everyone, nearest], -1).argmax()] = empty
-        if np.array_equal(nearest, labels):
-            break
-        labels = nearest
-        members = np.eye(k)[labels] * weights[:, None]
-        distances = _squared_distances(points, members.T @ points / members.sum(axis=0)[:, None])
-    return labels, distances[everyone, labels]
-
-
 def _silhouettes(patterns: np.ndarray, weights: np.ndarray, labels: np.ndarray, width: int) -> np.ndarray:
     """The exact silhouette of every pattern, without forming pairs.
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.operators import kmeans
+from claimloom.operators import kmeans, numeric_kmeans
 from claimloom.operators.joins import keep_members
 from claimloom.operators.staging import stage
 from claimloom.plans.conditions import ages, findings, patterns, phenotypes
@@ -123,6 +123,21 @@ def cluster_count_sweep(
     return run.store.replace("cluster_count_sweep", scores)
 
 
+def cluster_evidence_days(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    clusters: int = phenotypes.PHENOTYPE_COUNT,
+    features: Sequence[str] = CONDITIONS,
+) -> DataFrame:
+    """Group patients by k-means on their days of evidence per condition; store the groups and their means."""
+    run = Run(spark, input_dir, output_dir)
+    matrix = stage(patterns.evidence_matrix(run.conditions))
+    members = run.store.replace("evidence_clusters", numeric_kmeans.fit(matrix, features, clusters).assign(matrix))
+    run.store.replace("evidence_cluster_means", phenotypes.cluster_means(members, features))
+    return members.selectExpr("patient_id", "total AS total_dates", "cluster", "distance")
+
+
 def _clustered(run: Run, clusters: int) -> DataFrame:
     matrix = stage(patterns.presence_matrix(run.conditions))
     return kmeans.assign(matrix, CONDITIONS, kmeans.fit(matrix, CONDITIONS, [clusters]))

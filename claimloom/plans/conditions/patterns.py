@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.aggregates import sorted_set
+from claimloom.functions.aggregates import sorted_set, total, total_if
 from claimloom.functions.columns import named
 from claimloom.functions.labels import band_of
 from claimloom.functions.numbers import percent, ratio
@@ -34,6 +34,13 @@ def presence_matrix(conditions: DataFrame) -> DataFrame:
     return masks.selectExpr("patient_id", *flags, "bit_count(mask) AS total")
 
 
+def evidence_matrix(conditions: DataFrame) -> DataFrame:
+    """Like `presence_matrix`, but holding each condition's `dates`, summed over the categories that list it."""
+    condition = F.col("condition")
+    days = [total_if("dates", condition == name).alias(name) for name in CONDITIONS]
+    return conditions.where(condition.isin(*CONDITIONS)).groupBy("patient_id").agg(*days, total("dates").alias("total"))
+
+
 def date_matrix(matches: DataFrame) -> DataFrame:
     """Like `presence_matrix`, but holding the number of days with evidence of each condition."""
     condition = F.col("condition")

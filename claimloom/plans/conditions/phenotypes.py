@@ -1,5 +1,7 @@
 """Patient phenotypes learned by k-means from the condition matrix."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +40,10 @@ def describe_clusters(members: DataFrame) -> DataFrame:
             "label",
         )
     )
+
+
+def cluster_means(members: DataFrame, features: Sequence[str]) -> DataFrame:
+    """(cluster, patients, feature, mean) for any clustered matrix."""
+    means = [F.avg(name).alias(name) for name in features]
+    wide = members.groupBy("cluster").agg(F.count("*").alias("patients"), *means)
+    return wide.unpivot(["cluster", "patients"], list(features), "feature", "mean")

@@ -1,8 +1,10 @@
-"""Textbook string measures, written for obviousness."""
+"""Textbook string measures and k-means, written for obviousness."""
 
 from functools import cache
 from random import Random
 
+import numpy as np
+
 
 @cache
 def common_subsequence(x: str, y: str) -> int:
@@ -47,3 +49,14 @@ def misspell(text: str, edits: int, random: Random, alphabet: str = "abcdeilnors
         at = random.randint(0, len(text))
         text = text[:at] + random.choice(["", random.choice(alphabet)]) + text[at + random.randint(0, 1) :]
     return text
+
+
+def lloyd(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's cluster and squared distance to its mean, once k-means from these centres has settled."""
+    while True:
+        distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+        labels = distances.argmin(axis=1)
+        means = np.array([points[labels == at].mean(axis=0) if at in labels else old for at, old in enumerate(centres)])
+        if np.array_equal(means, centres):
+            return labels, distances.min(axis=1)
+        centres = means

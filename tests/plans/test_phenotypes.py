@@ -8,6 +8,7 @@ from claimloom.plans.conditions.patterns import CONDITIONS
 from claimloom.plans.conditions.phenotypes import describe_clusters
 from claimloom.plans.statements import statement
 from tests import oracle
+from tests.brute_force import lloyd
 from tests.builders import as_dict
 
 
@@ -64,3 +65,21 @@ def test_the_first_rule_above_its_threshold_names_a_cluster(spark):
     assert as_dict(described.select("cluster", "label").distinct(), "cluster", "label") == {
         label: label for label in shares
     }
+
+
+def test_days_of_evidence_are_clustered_as_well_as_by_ten_plain_starts(spark, input_dir, store):
+    conditions_found = oracle.query(statement("patient_conditions"), input_dir).to_pandas()
+    days = conditions_found.pivot_table("dates", "patient_id", "condition", "sum")[list(CONDITIONS)].dropna(how="all")
+    found = conditions.cluster_evidence_days(spark, input_dir, store.root).toPandas().sort_values("patient_id")
+    points, labels = days.fillna(0).to_numpy(), found.cluster.to_numpy()
+    assert found.patient_id.tolist() == days.index.tolist() and (found.total_dates == points.sum(axis=1)).all()
+
+    means = np.array([points[labels == cluster].mean(axis=0) for cluster in range(4)])
+    settled, distances = lloyd(points, means)
+    assert (settled == labels).all() and found.distance.to_numpy() == pytest.approx(distances)
+    starts = (np.random.default_rng(seed).choice(np.unique(points, axis=0), 4, replace=False) for seed in range(10))
+    assert distances.sum() <= 1.001 * min(lloyd(points, centres)[1].sum() for centres in starts)
+
+    reported = store.read("evidence_cluster_means").toPandas()
+    assert reported.pivot_table("mean", "cluster", "feature")[list(CONDITIONS)].to_numpy() == pytest.approx(means)
+    assert reported.groupby("cluster").patients.max().tolist() == np.bincount(labels).tolist()
