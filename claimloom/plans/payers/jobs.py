@@ -1,10 +1,12 @@
 """Jobs that build the payer tables."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.dates import DateRange
+from claimloom.operators.patterns import in_order, pattern_rules, word_rules
 from claimloom.operators.staging import together
 from claimloom.plans.payers import by_claim, lives, names, spine
 from claimloom.plans.run import INSURANCE_DETAILS, Run
@@ -24,6 +26,24 @@ def reconcile_payer_names(spark: SparkSession, input_dir: str) -> DataFrame:
     return names.reconcile(run.plan_payers, _owners(run))
 
 
+def payer_pattern_groups(
+    spark: SparkSession,
+    input_dir: str,
+    leading: Sequence[tuple[str, str]] = names.LEADING_PATTERNS,
+    trailing: Sequence[tuple[str, str]] = names.TRAILING_PATTERNS,
+) -> DataFrame:
+    """Fold the payer names of plans and managed accounts by ordered patterns, and show which rule decided.
+
+    The rules are the `leading` (pattern, group) pairs, the list 'payer_rule' as whole words, then the `trailing` pairs.
+    """
+    run = Run(spark, input_dir)
+    keywords = word_rules(run.lists.table("payer_rule"))
+    rules = in_order(pattern_rules(spark, leading), keywords, pattern_rules(spark, trailing))
+    plans = run.raw["plans"].selectExpr("'plans' AS source", "payer_name AS name")
+    accounts = run.lists.table("payer_account").selectExpr("'accounts' AS source", "code AS name")
+    return names.group_by_patterns(plans.unionByName(accounts), rules)
+
+
 def covered_lives(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the distinct patients of every territory and payer over all claims, at four levels."""
     return _lives(Run(spark, input_dir))
@@ -44,7 +64,16 @@ def current_covered_lives(spark: SparkSession, input_dir: str) -> DataFrame:
 def parent_segment_lives(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Count insured lives and recently treated patients by the payer's parent company and insurance segment."""
     run = Run(spark, input_dir, study=study)
-    return lives.count_by_parent(run.claims, run.evidence, run.windows.short, run.raw["plans"])
+    return lives.count_insured_by_parent(run.claims, run.evidence, run.windows.short, run.raw["plans"])
+
+
+def payer_parent_lives(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Replace the ranked table of all covered lives and master patients by payer parent and insurance segment."""
+    run = Run(spark, input_dir, output_dir, study)
+    cells = lives.count_by_parent(run.claims, _spine(run), run.raw["plans"])
+    return run.store.replace("payer_parent_lives", lives.rank_by_lives(cells))
 
 
 def patient_payer_spine(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:

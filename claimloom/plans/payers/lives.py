@@ -56,25 +56,41 @@ def count_current_lives(claims: DataFrame, directory: DataFrame, plan_payers: Da
     return at_levels(place_claims(current, directory, plan_payers)).groupBy(*CELL).agg(F.count("*").alias("lives"))
 
 
-def count_by_parent(claims: DataFrame, evidence: DataFrame, window: DateRange, plans: DataFrame) -> DataFrame:
-    """Distinct patients with any claim, and with a treatment in the window, under each parent's and segment's plans.
+def count_by_parent(claims: DataFrame, patients: DataFrame, plans: DataFrame) -> DataFrame:
+    """Per payer parent and insurance segment, and their totals: distinct patients of `claims` and of `patients`.
 
-    A patient counts once in every row that applies, so `lives_pct`, the share of all insured lives, can add up to
-    more than 100. Where a plan's rows disagree, the greatest name and segment stand.
+    Both are rows of (patient_id, plan_id), and a patient counts once in every cell that applies. Parents are told
+    apart by id. Where the rows of a plan or a parent disagree, the greatest value stands.
     """
-    treatments = evidence.where(has_kind("TX") & window.holds()).selectExpr("patient_id", "plan_id", "true AS treated")
-    treated = any_row("treated").alias("treated")
-    insured = union_all([claims.select("patient_id", "plan_id"), treatments]).dropna(subset=["patient_id", "plan_id"])
-    owners = plans.groupBy("plan_id").agg(*named(parent=F.max("parent_name"), segment=F.max("insurance_segment")))
-    members = lookup(insured.groupBy("patient_id", "plan_id").agg(treated), owners, "plan_id")
+    flags = [any_row(name).alias(name) for name in ("covered", "listed")]
+    rows = {"covered": claims, "listed": patients}
+    enrolled = union_all(table.select("patient_id", "plan_id", F.lit(True).alias(flag)) for flag, table in rows.items())
+    owners = plans.groupBy("plan_id").agg(*named(parent="STRING(max(parent_id))", segment="max(insurance_segment)"))
+    names = plans.groupBy(named(parent="STRING(parent_id)")).agg(F.max("parent_name").alias("parent_name"))
     owner = ["parent", "segment"]
-    sets = [["patient_id", *keys] for keys in (owner, ["parent"], ["segment"], [])]
-    return (
-        members.withColumns({name: or_unknown(name) for name in owner})
-        .groupingSets(sets, "patient_id", *owner)
-        .agg(treated, F.get(F.lit(OWNER_LEVELS), F.grouping_id().cast("int")).alias("level"))
+    cells = (
+        lookup(enrolled.groupBy("patient_id", "plan_id").agg(*flags), owners, "plan_id")
+        .withColumns({name: or_unknown(name) for name in owner})
+        .groupingSets([["patient_id", *keys] for keys in (owner, ["parent"], ["segment"], [])], "patient_id", *owner)
+        .agg(*flags, F.get(F.lit(OWNER_LEVELS), F.grouping_id().cast("int")).alias("level"))
         .fillna(ALL, owner)
         .groupBy("level", *owner)
-        .agg(*named(lives=F.count("*"), treated_patients=F.count_if("treated")))
-        .withColumn("lives_pct", percent("lives", F.max("lives").over(Window.partitionBy())))
+        .agg(*named(lives=F.count_if("covered"), patients=F.count_if("listed")))
     )
+    return lookup(cells, names, "parent").select("level", "parent", "parent_name", "segment", "lives", "patients")
+
+
+def rank_by_lives(cells: DataFrame) -> DataFrame:
+    """A level has at most one cell per plan, so it can be ranked in one task."""
+    return cells.withColumn("lives_rank", F.dense_rank().over(Window.partitionBy("level").orderBy(F.desc("lives"))))
+
+
+def count_insured_by_parent(claims: DataFrame, evidence: DataFrame, window: DateRange, plans: DataFrame) -> DataFrame:
+    """`count_by_parent` for the claims that name a plan, and for the patients with such a treatment in the window.
+
+    `lives_pct` is the share of all insured lives, and can add up to more than 100.
+    """
+    treatments = evidence.where(has_kind("TX") & window.holds())
+    cells = count_by_parent(*(rows.where("plan_id IS NOT NULL") for rows in (claims, treatments)), plans)
+    share = percent("lives", F.max("lives").over(Window.partitionBy()))
+    return cells.withColumnRenamed("patients", "treated_patients").withColumn("lives_pct", share)

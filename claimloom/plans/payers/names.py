@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.columns import named, or_else
 from claimloom.functions.labels import first_match
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, with_group_totals
+from claimloom.operators.patterns import first_fitting_rule
 from claimloom.operators.ranking import number_rows
+from claimloom.operators.staging import stage
 from claimloom.sources.code_lists import CodeList
 
 FIRST_PAYER_KEY = 1001
 
+# Patterns on upper-cased payer names with their groups: those that go before the keyword list, and those after it.
+LEADING_PATTERNS = (("(^| )RX$", "Pharmacy Benefit"), ("COMMUNITY.* OF ", "State Plans"))
+TRAILING_PATTERNS = (("^[A-Z]+ (MUTUAL|BENEFITS|ASSURANCE)$", "Regional Plans"),)
+
 
 def fold_names(rows: DataFrame, name: str, rules: CodeList) -> DataFrame:
     """Add the `payer`: the group of the first rule whose keyword is in the upper-cased name, else the name itself."""
@@ -44,3 +50,15 @@ def reconcile(payers: DataFrame, owners: DataFrame) -> DataFrame:
     return counts.join(owners, "payer", "full").select(
         "payer", *named(presence=presence, plans=or_else("plans", 0)), "owner"
     )
+
+
+def group_by_patterns(names: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each distinct (source, name) with its `payer` by the first fitting rule, else the name itself.
+
+    `matching_rules` above 1 shows where rules compete, and `in_both` whether another source has that payer too.
+    """
+    texts = stage(names.dropna().distinct().withColumn("text", F.upper("name")))
+    folded = lookup(texts, first_fitting_rule(texts, rules), "text").withColumn("payer", F.coalesce("label", "name"))
+    compared = stage(folded.withColumn("compared", F.upper(F.trim("payer"))).fillna(0, ["matching_rules"]))
+    marked = with_group_totals(compared, "compared", (F.min("source") != F.max("source")).alias("in_both"))
+    return marked.select("source", "name", "payer", "rule_no", "matching_rules", "in_both")

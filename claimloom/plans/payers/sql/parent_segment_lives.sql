@@ -1,6 +1,6 @@
 -- uses: unify_claims, study_claims
 WITH owners AS (
-    SELECT plan_id, max(parent_name) AS parent, max(insurance_segment) AS segment FROM plans GROUP BY plan_id
+    SELECT plan_id, max(parent_id)::VARCHAR AS parent, max(insurance_segment) AS segment FROM plans GROUP BY plan_id
 ), members AS (
     SELECT patient_id, plan_id, false AS treated FROM unify_claims
     UNION ALL SELECT patient_id, plan_id, true FROM study_claims WHERE kind = 'TX' AND in_short
@@ -12,4 +12,6 @@ WITH owners AS (
           FROM members LEFT JOIN owners USING (plan_id) WHERE plan_id IS NOT NULL)
     GROUP BY CUBE (owner, line)
 )
-SELECT *, 100 * lives / max(lives) OVER () AS lives_pct FROM cells WHERE lives > 0
+SELECT level, parent, (SELECT max(parent_name) FROM plans WHERE parent_id::VARCHAR = parent) AS parent_name, segment,
+       lives, treated_patients, 100 * lives / max(lives) OVER () AS lives_pct
+FROM cells WHERE lives > 0
