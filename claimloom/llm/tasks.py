@@ -21,6 +21,10 @@ from claimloom.sources.filesystem import scratch_file
 SLICE_BYTES = 512 << 10
 """Small enough for the arrays made from a slice to stay in the processor's cache."""
 
+BATCH_BYTES = 4 << 20
+"""Spark's own bound is 64 MB. A batch is copied several times outside the heap, and executors keep that memory."""
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SUMMED_BYTES_PER_TASK = 16 << 20
 
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -29,7 +33,12 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application, so that they need not have it installed."""
+    """Send this library to the executors, once per application, so that they need not have it installed.
+
+    Unless the session has a bound of its own, it hands rows to Python in batches of `BATCH_BYTES` from now on.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     if spark.sparkContext in _supplied:
         return
     package, content = Path(__file__).parents[1], io.BytesIO()
