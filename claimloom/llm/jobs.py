@@ -12,13 +12,14 @@ from claimloom.llm.encoder import tokenizer_path
 from claimloom.llm.grid_join import embedding_near_duplicates
 from claimloom.llm.jaccard_join import jaccard_join
 from claimloom.llm.line_dedup import drop_common_lines
-from claimloom.llm.mixing import Mixture, cycling_weights, mix_sources
+from claimloom.llm.mixing import Mixture, mix_sources
 from claimloom.llm.packing import cut_pieces, pack_pieces
 from claimloom.llm.ppm import train_ppm
 from claimloom.llm.prefix_trie import PrefixTrie, build_prefix_trie
 from claimloom.llm.quality_classifier import QualityClassifier, train_quality_classifier
 from claimloom.llm.quality_rules import apply_quality_rules
 from claimloom.llm.segments import from_lists
+from claimloom.llm.source_shares import cycling_weights
 from claimloom.llm.spelling import group_spellings, letter_runs
 from claimloom.llm.token_files import read_token_files, write_token_files
 from claimloom.llm.unigram import train_unigram

@@ -4,28 +4,32 @@ Each source's documents are laid end to end and cut into blocks. Every output sh
 of each source. A source's draws are numbered across all shards, and a pseudorandom permutation, a new one for each
 pass over the source, turns a draw's number into a block. So no block is drawn again before all others were, and
 every shard can be worked out alone. Texts are only moved when a caller asks for them.
+
+A shard first draws its counts by group of sources, and each group then deals its own draws out to its sources. So
+neither a task nor Spark's driver ever holds all sources.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.columns import named, or_else
 from claimloom.llm.draws import permute, shard_draws
 from claimloom.llm.positions import shuffled_starts
 from claimloom.llm.segments import bounds_of, from_lists, owners, places
+from claimloom.llm.source_shares import Weights, source_name, source_targets
 from claimloom.llm.tasks import Columns, map_partitions, text_udf, whole_text
 from claimloom.llm.words import scramble, split_words
+from claimloom.operators.joins import lookup
 from claimloom.operators.ranking import first_per_key
-from claimloom.operators.staging import stage, staged, task_count
+from claimloom.operators.staging import stage, staged, task_count, use_all_cores
 
-Weights = Mapping[str | None, float]
+MIN_GROUP_SOURCES = 1024
+MAX_GROUPS = 16_384
 
 _UNLISTED = -1
 _MEMBER = ["fingerprint", "stream", "start"]
@@ -112,75 +116,80 @@ def mix_sources(
 ) -> Mixture:
     """Mix (doc_id, source, text) so that the sources share `budget` times all words by their `weights`.
 
-    A source gives its target, rounded to whole words, and at most `max_epochs` times its size (`share_budget`).
+    A source gives its target, rounded to whole words, and at most `max_epochs` times its size (`source_targets`).
     Blocks hold `block_size` words, but for the last of each pass over a source. The result depends on the rows and
-    the `seed`, not on their order or partitioning. Every task that draws holds a few numbers per weighted source.
+    the `seed`, not on their order or partitioning. A text is split into words as a whole.
 
     A null text has size 0 and is never taken. The null source is the key None, and a source without a weight is
     left out: its documents get target 0 and no source_size. Rows with null or repeated ids are documents like all
     others. Further columns only reappear in `Mixture.passages`. No rows give an empty mix.
     """
-    spark = documents.sparkSession
-    names = sorted(weights, key=_source_order)
-    streams = _local_table(spark, {"name": pa.array(names, pa.string()), "stream": np.arange(len(names))})
     size = text_udf(lambda texts: pa.array(split_words(texts).counts), "long")(whole_text())
-    measured = documents.select("doc_id", "source", _fingerprint(), size.alias("size"))
-    measured = measured.join(streams, F.col("source").cast("string").eqNullSafe(F.col("name")), "left").drop("name")
-    with staged(measured.fillna({"stream": _UNLISTED})) as measured:
-        totals = dict(measured.groupBy("stream").sum("size").collect())
-        sizes = [totals.get(stream, 0) for stream in range(len(names))]
-        targets = share_budget(sizes, [weights[name] for name in names], budget * sum(totals.values()), max_epochs)
-        sizes, targets = np.array(sizes, np.int64), np.array(targets, np.float64)
-        sources = _local_table(spark, {"stream": np.arange(len(names)), "source_size": sizes, "target": targets})
-        placed = shuffled_starts(measured, "stream", ["fingerprint"], F.col("size"), measured.count())
-        members = stage(placed.join(sources, "stream", "left").fillna({"target": 0.0}))
-    slots = _draw_slots(spark, sizes, np.rint(targets).astype(np.int64), block_size, shard_blocks, seed)
-    return Mixture(documents, members, slots, block_size)
-
-
-def cycling_weights(documents: DataFrame, pattern: Sequence[float]) -> Weights:
-    """Weigh the sources by a repeating `pattern`, in code point order with the null source last."""
-    names = [row[0] for row in documents.select(F.col("source").cast("string")).distinct().collect()]
-    return dict(zip(sorted(names, key=_source_order), cycle(pattern)))
-
-
-def share_budget(sizes: Sequence[int], weights: Sequence[float], total: float, max_epochs: int) -> list[float]:
-    """Share `total` by weight. What exceeds `max_epochs` times a source's size is shared among the others."""
-    targets = [0.0] * len(sizes)
-    shares = {source: Fraction(weight) for source, weight in enumerate(weights) if weight > 0}
-    left, weight_left = Fraction(total), sum(shares.values())
-    for source in sorted(shares, key=lambda source: sizes[source] / shares[source]):
-        target = min(left * shares[source] / weight_left, max_epochs * sizes[source])
-        targets[source], left, weight_left = float(target), left - target, weight_left - shares[source]
-    return targets
-
-
-def _draw_slots(
-    spark: SparkSession, sizes: np.ndarray, wanted: np.ndarray, block_size: int, shard_blocks: int, seed: int
-) -> DataFrame:
-    """The `slots` of a mix that takes `wanted` words from streams of the given `sizes`."""
-    per_epoch, whole_blocks = -(-sizes // block_size), sizes // block_size
-    full_epochs, rest = np.divmod(wanted, np.maximum(sizes, 1))
-    quotas = full_epochs * per_epoch + -(-rest // block_size)
+    with staged(documents.select("doc_id", "source", source_name(), _fingerprint(), size.alias("size"))) as measured:
+        sources = source_targets(measured, weights, budget, max_epochs)
+        placed = shuffled_starts(measured, "name", ["fingerprint"], F.col("size"), measured.count())
+        members = stage(lookup(placed, sources, "name").drop("name").fillna({"stream": _UNLISTED, "target": 0.0}))
+    return Mixture(documents, members, _draw_slots(sources, block_size, shard_blocks, seed), block_size)
+
+
+def _draw_slots(sources: DataFrame, block_size: int, shard_blocks: int, seed: int) -> DataFrame:
+    """The `slots` of a mix that takes its target, in whole words, from each of the `source_targets`."""
+
+    def blocks(words: str) -> str:
+        return f"(({words} + {block_size - 1}) div {block_size})"
+
+    quota = f"wanted div source_size * {blocks('source_size')} + {blocks('wanted % source_size')}"
+    giving = sources.withColumn("wanted", F.rint("target").cast("long")).where("wanted > 0")
+    group = F.expr(f"stream div {max(-(-sources.count() // MAX_GROUPS), MIN_GROUP_SOURCES)} AS group")
+    listed = F.sort_array(F.collect_list(F.struct("stream", "source_size", "wanted", *named(quota=quota))))
+    groups = stage(giving.groupBy(group).agg(*named(sources=listed, quota=f"sum({quota})")))
+    slots = _slots_by_group(groups, shard_blocks, seed)
+    return slots.join(_blocks_by_group(groups, block_size, shard_blocks, seed), ["group", "draw"]).drop("group", "draw")
+
+
+def _slots_by_group(groups: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
+    """(shard, slot, group, draw): which group fills each slot, and with which of its draws."""
+    numbers, quotas = np.array(sorted(groups.select("group", "quota").collect()), np.int64).reshape(-1, 2).T
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             earlier, counts = shard_draws(quotas, shard_blocks, shard, seed)
             bounds = bounds_of(counts)
-            stream = owners(bounds)
-            epoch, turn = np.divmod(earlier[stream] + places(bounds), per_epoch[stream])
-            # A source's short last block stays last in every pass, so a draw knows how many words came before it.
-            block, moved = turn.copy(), turn < whole_blocks[stream]
-            keys = scramble(scramble(stream.astype(np.uint64) << 32 | epoch.astype(np.uint64)) + np.uint64(seed))
-            block[moved] = permute(turn[moved], whole_blocks[stream][moved], keys[moved])
-            in_epoch = np.minimum(sizes[stream], wanted[stream] - epoch * sizes[stream])
-            length = np.minimum(block_size, in_epoch - turn * block_size)
-            slot = np.random.default_rng([seed, shard]).permutation(len(stream))
-            yield np.full(len(stream), shard), slot, stream, block, epoch, length
-
-    shards = -(-int(quotas.sum()) // shard_blocks)
-    numbers = spark.range(shards, numPartitions=max(min(shards, task_count(spark)), 1))
-    return map_partitions(numbers, draw, "shard long, slot int, stream long, block long, epoch int, length long")
+            group, slot = owners(bounds), np.random.default_rng([seed, shard]).permutation(bounds[-1])
+            yield np.full(len(slot), shard), slot, numbers[group], earlier[group] + places(bounds)
+
+    spark, shards = groups.sparkSession, -(-int(quotas.sum()) // shard_blocks)
+    ids = spark.range(shards, numPartitions=max(min(shards, task_count(spark)), 1))
+    return map_partitions(ids, draw, "shard long, slot int, group long, draw long")
+
+
+def _blocks_by_group(groups: DataFrame, block_size: int, run_blocks: int, seed: int) -> DataFrame:
+    """(group, draw, stream, block, epoch, length). A group's draws are worked out in runs, each on its own."""
+
+    def draw_run(group: int, run: int, sources: pa.StructArray) -> Columns:
+        streams, sizes, wanted, quotas = (column.to_numpy() for column in sources.flatten())
+        earlier, counts = shard_draws(quotas, run_blocks, run, seed + 1 + group)
+        bounds = bounds_of(counts)
+        source = owners(bounds)
+        stream, size = streams[source], sizes[source]
+        epoch, turn = np.divmod(earlier[source] + places(bounds), -(-size // block_size))
+        # A source's short last block stays last in every pass, so a draw knows how many words came before it.
+        block, moved = turn.copy(), turn < size // block_size
+        keys = scramble(scramble(stream.astype(np.uint64) << 32 | epoch.astype(np.uint64)) + np.uint64(seed))
+        block[moved] = permute(turn[moved], size[moved] // block_size, keys[moved])
+        length = np.minimum(block_size, np.minimum(size, wanted[source] - epoch * size) - turn * block_size)
+        # The sources take their turns in a random order, but each one's draws stay in theirs.
+        place = np.argsort(np.random.default_rng([seed, group, run, 1]).permutation(source), kind="stable")
+        return np.full(len(source), group), run * run_blocks + place, stream, block, epoch, length
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for group, run, sources in zip(*batch.columns):
+                yield draw_run(group.as_py(), run.as_py(), sources.values)
+
+    runs = use_all_cores(groups.selectExpr("group", f"explode(sequence(0, (quota - 1) div {run_blocks})) AS run"))
+    schema = "group long, draw long, stream long, block long, epoch int, length long"
+    return map_partitions(lookup(runs, groups.drop("quota"), "group"), draw, schema)
 
 
 def _cut_passages(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Array:
@@ -198,12 +207,3 @@ def _cut_passages(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Arr
 def _fingerprint() -> Column:
     """Equal for rows with the same id, source and text, which are interchangeable."""
     return F.struct("doc_id", F.xxhash64(F.isnull("source"), "source", "text").alias("hash")).alias("fingerprint")
-
-
-def _source_order(name: str | None) -> tuple[bool, str]:
-    return name is None, name or ""
-
-
-def _local_table(spark: SparkSession, columns: dict) -> DataFrame:
-    """One row per weighted source, so no larger than the weights that the caller holds."""
-    return F.broadcast(spark.createDataFrame(pa.table(columns)))

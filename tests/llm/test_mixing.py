@@ -7,8 +7,9 @@ import pytest
 
 from claimloom.llm import jobs
 from claimloom.llm.draws import permute, shard_draws
-from claimloom.llm.mixing import cycling_weights, mix_sources, share_budget
-from tests.builders import rows_of
+from claimloom.llm.mixing import mix_sources
+from claimloom.llm.source_shares import cycling_weights, source_name, source_targets
+from tests.builders import as_dict, rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, sample_dir, table, with_clashes, words_of
 
 SOURCED = "doc_id long, text string, source string"
@@ -20,9 +21,49 @@ def numbered_words(sizes: dict[str | None, list[int]]) -> list[tuple]:
     return [(doc_id, " ".join(f"{doc_id}:{at}" for at in range(size)), source) for doc_id, (source, size) in documents]
 
 
-def test_the_excess_of_capped_sources_is_shared_until_none_is_above():
-    assert share_budget([10, 100, 890, 0], [3, 2, 1, 5], 1000, max_epochs=3) == [30, 300, 670, 0]
-    assert share_budget([10, 10], [1, 0], 100, max_epochs=2) == [20, 0]
+def plain_targets(sizes: list[int], weights: list[int], total: int, max_epochs: int) -> list[float]:
+    targets, capped = [0.0] * len(sizes), set()
+    while (excess := total - sum(targets)) > 1e-6:
+        open_weight = sum(weight for source, weight in enumerate(weights) if source not in capped)
+        for source in set(range(len(sizes))) - capped:
+            targets[source] += excess * weights[source] / open_weight
+            if targets[source] >= max_epochs * sizes[source]:
+                targets[source] = max_epochs * sizes[source]
+                capped.add(source)
+    return targets
+
+
+@pytest.mark.parametrize(
+    ("sizes", "weights", "budget", "targets"),
+    [([10, 100, 890, 0], [3, 2, 1, 5], 1, [30, 300, 670, 0]), ([10, 10], [1, 0], 5, [30, 0])],
+)
+def test_the_excess_of_capped_sources_is_shared_until_none_is_above(spark, sizes, weights, budget, targets):
+    rows = table(spark, zip("abcd", sizes), "source string, size long").select(source_name(), "size")
+    shared = source_targets(rows, dict(zip("abcd", weights)), budget, max_epochs=3)
+    assert rows_of(shared, "stream", "target") == list(enumerate(targets))
+
+
+def test_many_sources_are_drawn_in_groups_and_match_a_plain_replay(spark, monkeypatch):
+    monkeypatch.setattr("claimloom.llm.mixing.MIN_GROUP_SOURCES", 16)
+    lengths = {f"host{number:03}": [number % 7, number * number % 23] for number in range(200)} | {"hot": [50] * 40}
+    documents = table(spark, numbered_words(lengths), SOURCED)
+    mixture = mix_sources(documents, cycling_weights(documents, (1, 2, 3)), block_size=4, shard_blocks=64)
+    usage, members, slots = mixture.usage().collect(), mixture.members.collect(), sorted(mixture.slots.collect())
+
+    sizes = list(map(sum, lengths.values()))
+    targets = dict(zip(lengths, plain_targets(sizes, [1 + number % 3 for number in range(201)], sum(sizes), 3)))
+    assert {row.source: row.target for row in usage} == pytest.approx(targets)
+    assert [(slot.shard, slot.slot) for slot in slots] == [divmod(number, 64) for number in range(len(slots))]
+
+    words, taken, epochs = {}, Counter(), {}
+    for member in sorted(members, key=lambda member: member.start):
+        words.setdefault(member.stream, []).extend([member.doc_id] * member.size)
+    for slot in slots:
+        taken.update(words[slot.stream][4 * slot.block :][: slot.length])
+        epochs.setdefault(slot.stream, []).append((slot.shard, slot.epoch))
+    assert taken == Counter({row.doc_id: row.taken for row in usage})
+    assert all(sum(row.taken for row in usage if row.source == name) == round(share) for name, share in targets.items())
+    assert all(sorted(own) == sorted(own, key=lambda draw: draw[::-1]) for own in epochs.values())
 
 
 @pytest.mark.parametrize("size", [1, 2, 5, 64, 1000])
@@ -48,7 +89,7 @@ def test_blocks_passages_and_usage_tell_the_same_mix(spark):
     usage, blocks, passages = mixture.usage().collect(), mixture.blocks().collect(), mixture.passages().collect()
 
     targets = {"big": 1900, "small": 153, None: 5700}
-    assert weights == {"big": 1, "small": 2, None: 3}
+    assert as_dict(weights, "source", "weight") == {"big": 1, "small": 2, None: 3}
     assert {row.source: row.target for row in usage} == targets
     for source, target in targets.items():
         assert sum(row.taken for row in usage if row.source == source) == target
