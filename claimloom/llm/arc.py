@@ -14,7 +14,8 @@ _HEADER_LINES = {
     for version, fields in _VERSION_FIELDS.items()
 }
 _VERSION_BLOCK = b"filedesc:"
-_MAX_LINE_BYTES = 1 << 20
+_URL_START = re.compile(rb"[A-Za-z][\w+.-]*:")
+_LINE_STEP_BYTES = 1 << 20
 _READ_BYTES = 16 << 20
 
 
@@ -44,7 +45,7 @@ def read_arc(stream: BinaryIO, on_damage: Callable[[bytes], object] | None = Non
     that the end of the file cuts short is marked.
     """
     version, position = 1, 0
-    while line := stream.readline(_MAX_LINE_BYTES):
+    while line := _read_line(stream):
         offset, position = position, position + len(line)
         if line.startswith(_VERSION_BLOCK):
             version = 2 if _HEADER_LINES[2].fullmatch(line) else 1
@@ -71,6 +72,12 @@ def read_up_to(stream: BinaryIO, length: int) -> bytes:
     return b"".join(parts)
 
 
+def _read_line(stream: BinaryIO) -> bytes:
+    """A line that starts like a header is read whole, however long. Other lines come in pieces of bounded size."""
+    line = stream.readline(_LINE_STEP_BYTES)
+    return line + stream.readline() if not line.endswith(b"\n") and _URL_START.match(line) else line
+
+
 def _text(field: bytes) -> str:
     try:
         return field.decode()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.columns import named
 from claimloom.llm.arc import ArcRecord, read_arc
-from claimloom.llm.archive_files import create_archive, open_archive
+from claimloom.llm.archive_files import create_archive, open_archive, split_location
 from claimloom.llm.tasks import Columns, map_groups, map_partitions
 from claimloom.llm.warc import (
     HTTP_RESPONSE,
@@ -68,10 +68,14 @@ def convert_arc_to_warc(
     Returns per file: path, arc_path, n_records, n_revisits, n_truncated and skipped_bytes (see `read_arc`). Null
     paths are ignored and a repeated one is converted once. An empty file gives an empty file, and no paths no files.
     Other columns are ignored. A file that is cut off gives the records it has, but corrupt compression is an error.
+    So is a kind of storage that tasks cannot stream from (`archive_files`), before any work is done.
     """
+    split_location(folder)
     if child_names(archives.sparkSession, folder):
         raise FileExistsError(f"{folder} is not empty.")
     paths = stage(archives.select("path").dropna().distinct())
+    for _, example in paths.groupBy(F.regexp_extract("path", "^([^/]*):/", 1)).agg(F.min("path")).collect():
+        split_location(example)
 
     def convert(rows: pa.Table) -> Columns:
         source, revisits = rows["path"][0].as_py(), rows.drop_null().sort_by("offset")

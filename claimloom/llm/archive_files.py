@@ -1,4 +1,8 @@
-"""Streams archive files from inside tasks, on any file system that Arrow reaches."""
+"""Streams archive files from inside tasks, on any file system that Arrow reaches.
+
+Locations are given as Spark spells them. Arrow takes credentials and endpoints from the executors' environment, as
+the cloud vendors' own tools do, and not from Hadoop's settings.
+"""
 
 import io
 import uuid
@@ -13,6 +17,11 @@ from pyarrow import fs
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _BUFFER_BYTES = 1 << 20
+# Hadoop's URI schemes, each with the one under which Arrow knows the same storage.
+_ARROW_SCHEMES = {
+    "abfs": "abfs", "abfss": "abfss", "gs": "gs", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "s3n": "s3",
+    "viewfs": "viewfs", "wasb": "abfs", "wasbs": "abfss",
+}
 
 
 class _GzipMembers(io.RawIOBase):
@@ -62,11 +71,23 @@ def create_archive(location: str, level: int) -> Iterator[Callable[[bytes], int]
     system.move(draft, path)
 
 
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """Spark's paths, unlike URIs, leave spaces and percent signs as they are, so only their root is parsed."""
+def split_location(location: str) -> tuple[str | None, str]:
+    """The root of a location as Arrow spells it, or None if it is local, and the path below that.
+
+    Spark's paths, unlike URIs, leave spaces and percent signs as they are, so only the root may be parsed as one.
+    """
     scheme, separator, rest = location.partition(":/")
     if not separator or scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/") if separator else location
-    authority, _, path = rest.removeprefix("/").partition("/")
-    system, root = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
-    return system, f"{root.rstrip('/')}/{path}"
+        return None, "/" + rest.lstrip("/") if separator else location
+    if scheme not in _ARROW_SCHEMES:
+        raise ValueError(f"Archives cannot be streamed at {location}; use one of file, {', '.join(_ARROW_SCHEMES)}.")
+    authority, _, path = rest[1:].partition("/") if rest.startswith("/") else ("", "", rest)
+    return f"{_ARROW_SCHEMES[scheme]}://{authority}/", path
+
+
+def _resolve(location: str) -> tuple[fs.FileSystem, str]:
+    root, path = split_location(location)
+    if root is None:
+        return fs.LocalFileSystem(), path
+    system, top = fs.FileSystem.from_uri(root)
+    return system, f"{top.rstrip('/')}/{path}"

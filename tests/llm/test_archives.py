@@ -3,12 +3,14 @@
 import gzip
 import io
 from datetime import UTC, datetime
+from types import SimpleNamespace
 
 import pytest
+from pyarrow import fs
 
 from claimloom.llm.arc import read_arc
 from claimloom.llm.archive_conversion import convert_arc_to_warc, list_archives, read_warc_records, with_originals
-from claimloom.llm.archive_files import create_archive
+from claimloom.llm.archive_files import create_archive, open_archive
 from claimloom.llm.warc import IDENTICAL_PAYLOAD, format_record, read_warc, sha1_base32
 from claimloom.operators.staging import stage
 from tests.builders import as_dict, rows_of
@@ -119,3 +121,29 @@ def test_a_failed_writer_leaves_no_archive(tmp_path):
         append(b"half")
         raise RuntimeError("lost")
     assert not (tmp_path / "a.warc.gz").exists()
+
+
+def test_a_header_line_may_have_any_length():
+    url = "http://a.test/?q=" + "x" * (3 << 20)
+    records = read_arc(io.BytesIO(b"\x00" * (3 << 20) + b"\n" + entry(url, b"first") + entry("dns:b.test", b"second")))
+    assert [(record.url, record.content) for record in records] == [(url, b"first"), ("dns:b.test", b"second")]
+
+
+@pytest.mark.parametrize(
+    ("root", "asked"),
+    [("s3a://crawl", "s3://crawl/"), ("wasbs://crawl@host.test", "abfss://crawl@host.test/"), ("hdfs:", "hdfs:///")],
+)
+def test_cluster_storage_is_reached_under_the_name_that_arrow_has_for_it(tmp_path, monkeypatch, root, asked):
+    stand_ins = {asked: (fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), "crawl")}
+    monkeypatch.setattr(fs, "FileSystem", SimpleNamespace(from_uri=stand_ins.get))
+    with create_archive(f"{root}/100% new/a.warc.gz", level=1) as append:
+        append(b"record")
+    with open_archive(f"{root}/100% new/a.warc.gz") as stream:
+        assert stream.read() == b"record" and (tmp_path / "crawl/100% new/a.warc.gz").exists()
+
+
+def test_unknown_storage_is_refused_before_any_task_runs(spark, tmp_path):
+    remote = table(spark, [("ftp://host.test/a.arc",)], "path string")
+    for archives, folder in [(remote, str(tmp_path)), (remote.limit(0), "ftp://host.test/warc")]:
+        with pytest.raises(ValueError, match="ftp://"):
+            convert_arc_to_warc(archives, folder)
