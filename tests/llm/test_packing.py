@@ -3,7 +3,7 @@
 import random
 import zlib
 from collections import defaultdict
-from itertools import chain
+from itertools import chain, combinations, permutations, product
 
 import numpy as np
 from hypothesis import given, settings
@@ -39,6 +39,31 @@ def test_exchanges_keep_every_item_and_never_lower_the_squared_fill(sizes):
     assert sum(sum(items) ** 2 for items in after) >= sum(sum(items) ** 2 for items in before)
 
 
+def fewest_bins(sizes: list[int], capacity: int, fills: tuple[int, ...] = ()) -> int:
+    """By trying every item in every bin."""
+    if not sizes:
+        return len(fills)
+    choices = {(*fills[:at], fill + sizes[0], *fills[at + 1 :]) for at, fill in enumerate([*fills, 0])}
+    return min(fewest_bins(sizes[1:], capacity, choice) for choice in choices if max(choice) <= capacity)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 40), max_size=25))
+def test_a_scan_of_all_exchanges_finds_none_that_would_top_up_the_fuller_bin(sizes):
+    bins = exchange_items(best_fit_decreasing(sizes, 60), 60)
+    for (receiver, giver), (gets, gives) in product(permutations(bins, 2), [(1, 0), (1, 1), (2, 1), (1, 2)]):
+        for taken, returned in product(combinations(giver, gets), combinations(receiver, gives)):
+            assert not sum(giver) < sum(receiver) < sum(receiver) + sum(taken) - sum(returned) <= 60
+
+
+def test_small_cases_reach_the_exhaustive_optimum_more_often_than_best_fit():
+    cases = [random.Random(seed).choices(range(22, 50), k=9) for seed in range(60)]
+    best_fits = [best_fit_decreasing(sizes, 100) for sizes in cases]
+    optima = np.array([fewest_bins(sizes, 100) for sizes in cases])
+    surplus = [len(exchange_items(bins, 100)) for bins in best_fits] - optima
+    assert set(surplus) <= {0, 1} and surplus.sum() <= 0.5 * (list(map(len, best_fits)) - optima).sum()
+
+
 def test_each_kind_of_exchange_is_made():
     def exchanged(*bins: list[int]) -> list[list[int]]:
         return sorted(map(sorted, exchange_items(list(bins), 10)))
