@@ -138,15 +138,13 @@ def store_cutoff(run: Run) -> DataFrame:
 
 def store_claims(run: Run) -> DataFrame:
     """Bring the claims table up to the feeds, reading only their new files if it can."""
-    files = run.raw.files(*feeds.FEED_TABLES).withColumn("final_fills_only", F.lit(run.study.final_fills_only))
-    unloaded = loading.unloaded_files(run.store, CLAIMS, files)
-    if unloaded is None:
+    added = run.unloaded_claims(run.store)
+    if added is None:
         stored = loading.rebuild(run.store, CLAIMS, feeds.dated_claims(run.events), _buckets(run))
     else:
-        events = run.events_of(*(run.raw.only_files(feed, unloaded) for feed in feeds.FEED_TABLES))
-        loading.add_delivery(run.store, CLAIMS, feeds.dated_claims(events), _buckets(run))
+        loading.add_delivery(run.store, CLAIMS, added, _buckets(run))
         stored = loading.compact(run.store, CLAIMS, MAX_LOADS_PER_MONTH)
-    loading.record_files(run.store, CLAIMS, files)
+    loading.record_files(run.store, CLAIMS, run.feed_files)
     return run.announce(CLAIMS, stored)
 
 

@@ -27,9 +27,13 @@ def bucket_count(feed_bytes: int) -> int:
     return min(max(-(-feed_bytes // _FEED_BYTES_PER_BUCKET), _FEWEST_BUCKETS), _MOST_BUCKETS)
 
 
+def as_stored(claims: DataFrame) -> DataFrame:
+    return claims_table(claims).withColumn(MONTH, F.trunc("claim_date", "month"))
+
+
 def rebuild(store: TableStore, name: str, claims: DataFrame, buckets: int) -> DataFrame:
     """Replace the table by these dated claims, each once."""
-    return store.replace(name, _with_month(claims), Clustered(MONTH, "patient_id", buckets))
+    return store.replace(name, as_stored(claims), Clustered(MONTH, "patient_id", buckets))
 
 
 def add_delivery(store: TableStore, name: str, claims: DataFrame, buckets: int) -> DataFrame:
@@ -39,7 +43,7 @@ def add_delivery(store: TableStore, name: str, claims: DataFrame, buckets: int)
     """
     if not store.exists(name):
         return rebuild(store, name, claims, buckets)
-    with staged(_with_month(claims)) as delivered:
+    with staged(as_stored(claims)) as delivered:
         months, lowest, highest = delivered.agg(F.collect_set(MONTH), F.min("claim_id"), F.max("claim_id")).first()
         # A resent claim is a copy, so it can only be stored under its own month.
         nearby = store.read(name).where(F.col(MONTH).isin(months) & F.col("claim_id").between(lowest, highest))
@@ -85,7 +89,3 @@ def record_files(store: TableStore, name: str, files: DataFrame) -> None:
 
 def _manifest(name: str) -> str:
     return f"{name}_files"
-
-
-def _with_month(claims: DataFrame) -> DataFrame:
-    return claims_table(claims).withColumn(MONTH, F.trunc("claim_date", "month"))

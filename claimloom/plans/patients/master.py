@@ -14,6 +14,7 @@ from claimloom.operators.staging import stage
 from claimloom.plans.attribution.roles import ROLES
 from claimloom.plans.claims.evidence import TREATMENT_LABELS, Windows
 from claimloom.plans.claims.feeds import CLAIM_KEY, is_medical, is_paid
+from claimloom.plans.claims.loading import within
 from claimloom.plans.patients.profile import NEW_DRUG_AGE_LIMIT
 from claimloom.plans.providers.territories import PLACE
 
@@ -44,7 +45,8 @@ def stage_counted_claims(claims: DataFrame, cohort_ids: DataFrame, windows: Wind
 
     Every cohort patient also gets an empty row, so that those without such a claim get the defaults.
     """
-    counted = claims.where(is_medical() & windows.long.holds() | is_paid() & windows.short.holds())
+    recent = within(claims, min(windows.long, windows.short, key=lambda window: window.start))
+    counted = recent.where(is_medical() & windows.long.holds() | is_paid() & windows.short.holds())
     narrow = counted.select(*CLAIM_KEY, "patient_id", "claim_date", "result", "plan_id", "dx_codes")
     return union_all([stage(keep_members(narrow, cohort_ids, "patient_id")), cohort_ids])
 

@@ -14,7 +14,7 @@ from claimloom.operators.joins import keep_members, narrow_to
 from claimloom.operators.shaping import grid, stack
 from claimloom.operators.staging import stage, together
 from claimloom.plans.attribution import contacts
-from claimloom.plans.claims import evidence, feeds
+from claimloom.plans.claims import evidence, feeds, loading
 from claimloom.plans.cohorts import index_study, selection
 from claimloom.plans.commercial import channel
 from claimloom.plans.conditions import findings
@@ -55,6 +55,7 @@ class Run:
     Four costly tables can be *published* by running their job with the input folder as its output:
     `data_cutoff`, `unify_claims`, `study_claims` and `patient_conditions`. Runs on that folder then
     start from them instead of the feeds, as long as they see the same input files and study settings.
+    The claims table stays in use when the feeds gain files: only those are read beside it.
     """
 
     def __init__(
@@ -105,7 +106,7 @@ class Run:
                 _log.info("starting from the published table %s", name)
                 self._published[name] = self._earlier.read(name)
             else:
-                _log.warning("ignoring the published table %s, which has other inputs or settings", name)
+                _log.warning("the published table %s is out of date: it has other inputs or settings", name)
         return self._published[name] if name in self._published else build()
 
     def _basis(self, name: str) -> str:
@@ -158,7 +159,26 @@ class Run:
 
     @cached_property
     def claims(self) -> DataFrame:
-        return self._published_or("unify_claims", lambda: feeds.dated_claims(self.events))
+        return self._published_or("unify_claims", self._claims_beyond_published)
+
+    def _claims_beyond_published(self) -> DataFrame:
+        added = self.unloaded_claims(self._earlier)
+        if added is None:
+            return feeds.dated_claims(self.events)
+        _log.info("reading the published table unify_claims together with the raw files that it lacks")
+        return self._earlier.read("unify_claims").unionByName(loading.as_stored(added))
+
+    @cached_property
+    def feed_files(self) -> DataFrame:
+        """The files of both feeds, with the one setting that decides which claims they give."""
+        return self.raw.files(*_FEEDS).withColumn("final_fills_only", F.lit(self.study.final_fills_only))
+
+    def unloaded_claims(self, store: TableStore) -> DataFrame | None:
+        """The claims of the raw files that a store's `unify_claims` lacks; None if that table cannot be built on."""
+        files = loading.unloaded_files(store, "unify_claims", self.feed_files) if store.exists("unify_claims") else None
+        if files is None:
+            return None
+        return feeds.dated_claims(self.events_of(*(self.raw.only_files(feed, files) for feed in _FEEDS)))
 
     def find_evidence(self) -> DataFrame:
         return evidence.study_evidence(self.claims, self.study_codes)

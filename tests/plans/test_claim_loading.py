@@ -35,9 +35,11 @@ def test_a_second_run_reads_only_new_files_drops_resent_claims_and_equals_a_rebu
     opened, unify = [], feeds.claim_events
     with monkeypatch.context() as patch:
         patch.setattr(feeds, "claim_events", lambda *raw: opened.extend(unify(*raw).inputFiles()) or unify(*raw))
+        meanwhile = rows_of(Run(spark, folder).claims.distinct(), *feeds.CLAIM_KEY)
         updated = claims.unify_claims(spark, folder, folder)
 
-    assert [Path(file).name for file in opened] == ["week%202.parquet"] * 2
+    assert [Path(file).name for file in opened] == ["week%202.parquet"] * 4
+    assert meanwhile == rows_of(updated, *feeds.CLAIM_KEY)
     assert rows_of(updated) == rows_of(claims.unify_claims(spark, folder)) and updated.count() == 6
     assert months_by_load(TableStore(spark, folder), claims.CLAIMS) == [
         (1, "2026-01"), (1, "2026-02"), (1, "2026-03"), (2, "2026-01"), (2, "2026-04"),

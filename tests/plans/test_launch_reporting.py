@@ -39,7 +39,11 @@ def folder(tables) -> str:
             | {"event_date": day(on), "postal_code": postal_code, **kept}
             for number, (feed, patient, ndc, on, postal_code) in enumerate(records)
         ],
-        providers=[clinician("A"), clinician("B", hco_primary_npi="H"), organization("H", "Harbor", zip="22222")],
+        providers=[
+            clinician("A", zip="22222"),
+            clinician("B", hco_primary_npi="H"),
+            organization("H", "Harbor", zip="44444"),
+        ],
         patients=[{"patient_id": key, "patient_yob": day(f"{year}-01-01")} for key, year in [(1, 2020), (2, 2009)]],
         medical_events=[
             service(1, "2024-01-01", "E761", npi="A"),
@@ -79,9 +83,9 @@ def test_the_nation_is_reported_without_any_territory(spark, tables):
 
 def test_channel_patients_are_attributed_drug_by_drug(spark, folder, store):
     assert rows_of(commercial.channel_attribution(spark, folder, store.root)) == [
-        (70, NEW_NDC, 1, 1, 6, "B", "H", "T1", False),
-        (71, NEW_NDC, 1, 7, 6, "B", "H", "T1", True),
-        (72, LEGACY_NDC, 2, 3, 17, "A", None, None, False),
+        (70, NEW_NDC, 1, 1, 6, "B", "H", "T2", False),
+        (71, NEW_NDC, 1, 7, 6, "B", "H", "T2", True),
+        (72, LEGACY_NDC, 2, 3, 17, "A", None, "T1", False),
         (72, NEW_NDC, None, None, None, None, None, None, False),
         (73, "OTHERDRUG", 3, 0, None, None, None, None, False),
     ]
