@@ -59,11 +59,12 @@ def signature_join(left: DataFrame, right: DataFrame, block: str, test: Signatur
 def _search_tile(
     signatures: type, weights: Mapping[str, float], most: int | None, tile: pa.Table
 ) -> Iterator[pa.RecordBatch]:
-    left, right, minimums = (tile[name].drop_null().combine_chunks() for name in ("left", "right", "_least"))
+    left, right = (tile[name].drop_null().combine_chunks() for name in ("left", "right"))
     if not len(left) or not len(right):
         return
     indexes = [signatures(right.field(f"other_{field}").to_pylist()) for field in weights]
-    queries = zip(minimums.to_pylist(), *(left.field(field).to_pylist() for field in weights))
+    minimums = tile["_least"].filter(tile["left"].is_valid()).to_numpy()
+    queries = zip(minimums, *(left.field(field).to_pylist() for field in weights))
     pairs, held = [], 0
     for row, (minimum, *texts) in enumerate(queries):
         margins = sum(weight * index.at_most(text) for weight, index, text in zip(weights.values(), indexes, texts))
