@@ -37,9 +37,9 @@ def rebuild(store: TableStore, name: str, claims: DataFrame, buckets: int) -> Da
 
 
 def add_delivery(store: TableStore, name: str, claims: DataFrame, buckets: int) -> DataFrame:
-    """Add those of the dated claims that the table lacks, and return the table. Adding them again changes nothing.
+    """Add those of the dated claims that the table lacks, and return all stored claims of their months.
 
-    `buckets` applies if the table does not exist yet.
+    Adding them again changes nothing. `buckets` applies if the table does not exist yet.
     """
     if not store.exists(name):
         return rebuild(store, name, claims, buckets)
@@ -49,7 +49,7 @@ def add_delivery(store: TableStore, name: str, claims: DataFrame, buckets: int)
         nearby = store.read(name).where(F.col(MONTH).isin(months) & F.col("claim_id").between(lowest, highest))
         # The delivery is the small side. Put this way round, it can filter the stored keys before they move.
         resent = nearby.select(*CLAIM_KEY).join(delivered, list(CLAIM_KEY), "semi")
-        return store.revise(name, drop_members(delivered, resent, CLAIM_KEY))
+        return store.revise(name, drop_members(delivered, resent, CLAIM_KEY)).where(F.col(MONTH).isin(months))
 
 
 def compact(store: TableStore, name: str, max_folders: int) -> DataFrame:
