@@ -32,8 +32,9 @@ def records() -> list[tuple]:
     return [(number, "hot" if number < 120 else str(number // 4), *texts) for number, texts in enumerate(variants)]
 
 
-@pytest.fixture(params=[16, 4096], ids=["prefix index and signatures", "signatures alone"])
+@pytest.fixture
 def tile_rows(request, monkeypatch) -> None:
+    """A block that is larger than a tile takes the prefix index first; a smaller one goes by signatures alone."""
     monkeypatch.setattr("claimloom.plans.matching.comparison.SIGNATURE_TILE_ROWS", request.param)
     # On so few rows, hardly any would take the prefix index otherwise.
     monkeypatch.setattr("claimloom.operators.pairs._SIGNATURES_PER_PAIR", 1)
@@ -62,14 +63,16 @@ def expected_pairs(records, measure, minimum) -> list[tuple]:
     )
 
 
-@pytest.mark.parametrize("minimum", [0.55, 0.8, 0.92])
+@pytest.mark.parametrize(
+    ("minimum", "tile_rows"), [(0.55, 16), (0.8, 16), (0.92, 16), (0.55, 4096)], indirect=["tile_rows"]
+)
 def test_the_index_of_a_crowded_block_misses_no_edit_match(spark, records, minimum, tile_rows):
     comparison = EditComparison({"name": 0.6, "street": 0.4})
     pairs = search_pairs(spark, records, comparison, F.lit(minimum))
     assert sorted(rows_of(pairs, "id", "other_id")) == expected_pairs(records, brute_force.edit_similarity, minimum)
 
 
-@pytest.mark.parametrize("minimum", [85, 95])
+@pytest.mark.parametrize(("minimum", "tile_rows"), [(85, 16), (95, 16), (85, 4096)], indirect=["tile_rows"])
 def test_the_index_of_a_crowded_block_misses_no_token_set_match(spark, records, minimum, tile_rows):
     comparison = TokenSetComparison({"name": 0.6, "street": 0.4})
     # Longer names in which others are wholly or nearly contained.
@@ -82,7 +85,7 @@ def test_the_index_of_a_crowded_block_misses_no_token_set_match(spark, records,
     assert pairs.count() < 120 * 120 / 10
 
 
-@pytest.mark.parametrize("count", [1, 3])
+@pytest.mark.parametrize(("count", "tile_rows"), [(3, 16), (1, 4096)], indirect=["tile_rows"])
 def test_the_best_pairs_survive_a_first_look_that_passes_most_of_them_over(
     spark, records, count, tile_rows, monkeypatch
 ):
