@@ -37,7 +37,8 @@ class Encoder:
     text differently when it is cut gets whole texts instead.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cache_bytes: int | None = None):
+        self._cache_bytes = cache_bytes or _CACHE_BYTES
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -68,7 +69,7 @@ class Encoder:
 
     def _learn(self, distinct: pa.Array) -> np.ndarray:
         """The place of each pre-token in the cache, after adding the new ones."""
-        while self._known.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
+        while self._known.nbytes + self._known_ids.nbytes > self._cache_bytes:
             # Common words come early, so the older half is the one worth keeping.
             half = len(self._known) // 2
             self._known, self._known_ids = self._known[:half], self._known_ids[:half]
@@ -89,9 +90,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder_for(path: str) -> Encoder:
+def encoder_for(path: str, cache_bytes: int | None = None) -> Encoder:
     """The encoder of this Python worker, whose cache outlives a task. Executors must be able to read `path`."""
-    return Encoder(path)
+    return Encoder(path, cache_bytes)
 
 
 def pre_token_bounds(data: np.ndarray, edges: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from claimloom.operators.staging import stage, use_all_cores
 MAX_BROADCAST_ENTRIES = 8_000_000
 """128 MB in every Python worker."""
 
-LOOKUP_SLICE_BYTES = 2 << 20
+LOOKUP_SLICE_BYTES = 1 << 20
 """The more text a slice holds, the more often its keys repeat, and each is looked up only once."""
 
 CHUNK_BYTES = 32 << 20

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.columns import named
 from claimloom.llm.bin_search import best_fit_decreasing, exchange_items
-from claimloom.llm.encoder import ENCODE_SLICE_BYTES, encoder_for
+from claimloom.llm.encoder import encoder_for
 from claimloom.llm.positions import shuffled_starts
 from claimloom.llm.segments import bounds_of, owners, places
 from claimloom.llm.tasks import Columns, from_bytes, long_id, map_groups, map_partitions, sliced, whole_text
@@ -18,6 +18,10 @@ from claimloom.operators.staging import stage
 
 ID_BYTES = 4
 
+# Packing comes last in a pipeline, when executors have the least memory to spare. So it trades some speed for it.
+_SLICE_BYTES = 2 << 20
+_CACHE_BYTES = 12 << 20
+
 
 def cut_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024) -> DataFrame:
     """Encode (doc_id, text) with the tokenizer file, append `end_id`, and cut what exceeds `capacity` tokens.
@@ -25,11 +29,12 @@ def cut_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int
     Returns doc_id, piece (from 0), start (the document's ids before it), length, and the `ids` as little-endian
     unsigned 32-bit integers. Only a document's first piece can be shorter than `capacity`. A null text is empty
     and so just the end id. Rows with null or repeated ids are cut like all others; other columns are ignored.
+    A very long text is encoded as a whole, which takes about ten times its size in memory.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in sliced(batches, ENCODE_SLICE_BYTES):
-            ids, bounds = encoder_for(tokenizer).encode(part["text"], end_id)
+        for part in sliced(batches, _SLICE_BYTES):
+            ids, bounds = encoder_for(tokenizer, _CACHE_BYTES).encode(part["text"], end_id)
             sizes = np.diff(bounds)
             piece_bounds = bounds_of(-(-sizes // capacity))
             document, piece = owners(piece_bounds), places(piece_bounds)

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -92,7 +93,9 @@ def text_udf(function: Callable[..., pa.Array], result_type: str, size: int = SL
     ship_library(SparkSession.active())
 
     def by_slices(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in slices(columns[0], size)])
+        with _frugally():
+            parts = slices(columns[0], size)
+            return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
 
     return F.arrow_udf(by_slices, result_type)
 
@@ -105,10 +108,9 @@ def map_partitions(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(batches):
-            yield pa.record_batch(list(columns), schema=arrow_schema)
-        # The worker outlives the task, and Arrow would keep what it has freed.
-        pa.default_memory_pool().release_unused()
+        with _frugally():
+            for columns in function(batches):
+                yield pa.record_batch(list(columns), schema=arrow_schema)
 
     return rows.mapInArrow(as_batches, schema)
 
@@ -142,3 +144,16 @@ def sum_batches(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], s
         count = -(-count // fan_in)
         sums = add_up(sums.repartition(count), unpacked)
     return unpacked(sums.toArrow())
+
+
+@contextmanager
+def _frugally() -> Iterator[None]:
+    """Let Arrow and NumPy reuse each other's freed memory, and hand it back at the end: the worker lives on."""
+    own = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(own)
+        for pool in (own, pa.system_memory_pool()):
+            pool.release_unused()
