@@ -31,7 +31,8 @@ class PpmModel:
         """Add `score`, the log10 probability of the text, and its code length in `bits_per_byte`.
 
         The end of a text is coded as one more byte, so a null or empty text has the probability of ending at
-        once. Every row is kept, repeated or not, and columns of these two names are replaced.
+        once. Every row is kept, repeated or not, and columns of these two names are replaced. A very long text is
+        coded in runs, with the same result, and takes a few times its size in memory.
         """
         length = self.order + 1
 

@@ -85,7 +85,8 @@ def build_token_trees(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Encode every `text` once with the tokenizer file, and add its `tree` and `n_tokens`.
 
     Store the result to apply edits to it later. A null text is empty and has no tokens. Every row is kept,
-    repeated or not, and columns of these two names are replaced.
+    repeated or not, and columns of these two names are replaced. A very long text is encoded as a whole, which takes
+    about ten times its size in memory.
     """
 
     def build(texts: pa.Array) -> pa.Array:
