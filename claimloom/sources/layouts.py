@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimloom.session import default_setting
 from claimloom.sources.filesystem import full_uri
 
 
@@ -56,9 +57,11 @@ class Clustered:
         bucketed = rows.withColumn("_bucket", KeyBuckets(self.key, self.buckets).bucket())
         gathered = bucketed.hint("rebalance", self.partition_by, "_bucket").drop("_bucket")
         writer = gathered.write.partitionBy(self.partition_by).bucketBy(self.buckets, self.key)
-        entry = f"claimloom_{uuid.uuid4().hex}"
-        writer.sortBy(self.key).saveAsTable(entry, "parquet", path=full_uri(rows.sparkSession, path))
-        rows.sparkSession.sql(f"DROP TABLE {entry}")
+        spark, entry = rows.sparkSession, f"claimloom_{uuid.uuid4().hex}"
+        # The files are the same however few tasks write them, so even a small delivery is spread over all cores.
+        with default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"):
+            writer.sortBy(self.key).saveAsTable(entry, "parquet", path=full_uri(spark, path))
+        spark.sql(f"DROP TABLE {entry}")
 
     def load(self, spark: SparkSession, schema: StructType, root: str, folders: list[str]) -> DataFrame:
         root = full_uri(spark, root)
