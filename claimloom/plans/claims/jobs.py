@@ -52,7 +52,7 @@ def claims_incremental_load(
     """
     run = Run(spark, input_dir, output_dir)
     ledger = run.store.read_if_exists(DELIVERIES)
-    recorded = Counter(row.delivery for row in ledger.collect()) if ledger else Counter()
+    recorded = Counter() if ledger is None else Counter(row.delivery for row in ledger.collect())
     files = f"{run.raw.fingerprint(*feeds.FEED_TABLES) % 2**64:016x}"
     for first, last in deliveries:
         name = f"{first or ''}..{last or ''} of {files}"

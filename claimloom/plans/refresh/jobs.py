@@ -123,8 +123,10 @@ def provider_master_refresh(
     run.crosswalk, run.registry_organizations, _ = run.store_all(independent).values()
     run.provider_reference = run.store.replace("provider_reference", run.provider_reference)
     changes = explain_employers(run.provider_reference, accounts, entities, run.raw["providers"], run.crosswalk)
-    stages = lambda: run.store.replace("provider_changes", changes), lambda: store_organization_360(run)
-    return together(spark, *stages)[0]
+    report, _ = together(
+        spark, lambda: run.store.replace("provider_changes", changes), lambda: store_organization_360(run)
+    )
+    return report
 
 
 def _control_totals(run: Run) -> DataFrame:
