@@ -9,11 +9,12 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from claimloom.llm.segments import bounds_of
-from claimloom.llm.tasks import from_bytes, utf8
+from claimloom.llm.tasks import from_bytes, text_runs, utf8
 from claimloom.llm.words import is_ascii_letter, is_space
 
 ENCODE_SLICE_BYTES = 4 << 20
 
+_RUN_BYTES = 3 << 20
 _CACHE_BYTES = 48 << 20
 _PRE_TOKENS_PER_CALL = 1024
 _IDS = pa.list_(pa.int32())
@@ -48,9 +49,9 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id` if there is one, and the bounds between the texts."""
-        pre_tokens, bounds = self.pre_tokens(texts)
-        lists = self.ids_of(pre_tokens)
-        ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.int64)[bounds]
+        runs = text_runs(texts, _RUN_BYTES, _inner_cuts) if self.cuts else [texts]
+        ids, bounds = zip(*map(self._encode_run, runs))
+        ids, bounds = np.concatenate(ids), sum(bounds)
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
@@ -67,6 +68,11 @@ class Encoder:
         slots = self._learn(coded.dictionary)
         return self._known_ids.take(slots).take(coded.indices)
 
+    def _encode_run(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        pre_tokens, bounds = self.pre_tokens(texts)
+        lists = self.ids_of(pre_tokens)
+        return lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.int64)[bounds]
+
     def _learn(self, distinct: pa.Array) -> np.ndarray:
         """The place of each pre-token in the cache, after adding the new ones."""
         while self._known.nbytes + self._known_ids.nbytes > self._cache_bytes:
@@ -107,3 +113,9 @@ def pre_token_bounds(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     cut[after_wide[np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)]] = False
     cut[edges] = True
     return np.flatnonzero(cut)
+
+
+def _inner_cuts(stretch: np.ndarray) -> np.ndarray:
+    """The `pre_token_bounds` in a stretch of bytes that do not depend on the bytes around it."""
+    cuts = pre_token_bounds(stretch, np.array([0]))
+    return cuts[cuts > 1]

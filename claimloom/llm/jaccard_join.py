@@ -51,7 +51,7 @@ def jaccard_join(
     A-Z count as lower case, a text with fewer words is one shingle, and shingles are told apart by a 64-bit hash.
     A row without words or without an id links with nothing. Repeated rows link with each other and get the same
     result. Other columns are ignored, and no rows give no rows. A task holds about twice `block_shingles`,
-    but shingles a very long text as a whole, which takes about ten times its size in memory.
+    or one larger set: a very long text is shingled in runs, and takes about seven times its size in memory.
     """
     if not 0 < similarity <= 1:
         raise ValueError("The similarity must be above 0 and at most 1.")

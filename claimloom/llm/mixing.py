@@ -22,8 +22,8 @@ from claimloom.llm.draws import permute, shard_draws
 from claimloom.llm.positions import shuffled_starts
 from claimloom.llm.segments import bounds_of, from_lists, owners, places
 from claimloom.llm.source_shares import Weights, source_name, source_targets
-from claimloom.llm.tasks import Columns, map_partitions, text_udf, whole_text
-from claimloom.llm.words import scramble, split_words
+from claimloom.llm.tasks import Columns, map_partitions, text_udf, utf8, whole_text
+from claimloom.llm.words import scramble, word_counts, word_places
 from claimloom.operators.joins import lookup
 from claimloom.operators.ranking import first_per_key
 from claimloom.operators.staging import stage, staged, task_count, use_all_cores
@@ -118,13 +118,13 @@ def mix_sources(
 
     A source gives its target, rounded to whole words, and at most `max_epochs` times its size (`source_targets`).
     Blocks hold `block_size` words, but for the last of each pass over a source. The result depends on the rows and
-    the `seed`, not on their order or partitioning. A text is split into words as a whole.
+    the `seed`, not on their order or partitioning. A very long text is split into words run by run.
 
     A null text has size 0 and is never taken. The null source is the key None, and a source without a weight is
     left out: its documents get target 0 and no source_size. Rows with null or repeated ids are documents like all
     others. Further columns only reappear in `Mixture.passages`. No rows give an empty mix.
     """
-    size = text_udf(lambda texts: pa.array(split_words(texts).counts), "long")(whole_text())
+    size = text_udf(lambda texts: pa.array(word_counts(texts)), "long")(whole_text())
     with staged(documents.select("doc_id", "source", source_name(), _fingerprint(), size.alias("size"))) as measured:
         sources = source_targets(measured, weights, budget, max_epochs)
         placed = shuffled_starts(measured, "name", ["fingerprint"], F.col("size"), measured.count())
@@ -195,12 +195,11 @@ def _blocks_by_group(groups: DataFrame, block_size: int, run_blocks: int, seed:
 def _cut_passages(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Array:
     """The spans of words of each text. White space at a text's ends stays with its first and last word."""
     first, bounds = from_lists(firsts)
-    words, text = split_words(texts), owners(bounds)
-    first = words.bounds[text] + first
-    stop = first + counts.flatten().to_numpy()
-    begins = np.where(first == words.bounds[text], words.edges[text], words.starts[first])
-    ends = np.where(stop == words.bounds[text + 1], words.edges[text + 1], words.ends[stop - 1])
-    passages = [words.data[begin:end].tobytes() for begin, end in zip(begins, ends)]
+    (data, edges), text, last = utf8(texts), owners(bounds), first + counts.flatten().to_numpy() - 1
+    starts, stops = word_places(texts, np.tile(text, 3), np.concatenate([first, last, last + 1]))
+    (begins, _, _), (_, ends, next_ends) = np.split(starts, 3), np.split(stops, 3)
+    begins, ends = np.where(first > 0, begins, edges[text]), np.where(next_ends > 0, ends, edges[text + 1])
+    passages = [data[begin:end].tobytes() for begin, end in zip(begins, ends)]
     return pa.ListArray.from_arrays(bounds, pa.array(passages, pa.string()))
 
 

@@ -29,7 +29,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int
     Returns doc_id, piece (from 0), start (the document's ids before it), length, and the `ids` as little-endian
     unsigned 32-bit integers. Only a document's first piece can be shorter than `capacity`. A null text is empty
     and so just the end id. Rows with null or repeated ids are cut like all others; other columns are ignored.
-    A very long text is encoded as a whole, which takes about ten times its size in memory.
+    A very long text is encoded in runs, with the same ids, and takes about six times its size in memory.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -42,7 +42,7 @@ def apply_quality_rules(
     A null text is empty and so fails. Null is a language of its own, and a language's only document lies in its
     band. A language in which every text fails has a null band. Copies are all judged and all returned; no rows give
     no rows. Input columns that are named like a result column are replaced. The chosen `columns` are written to the
-    shared folder once. A text is counted as a whole, which takes about twenty times its size in memory.
+    shared folder once. A very long text is counted in runs, with the same result, in about five times its size.
     """
 
     def fails(n_words, n_repeat_words):

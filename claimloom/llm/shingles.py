@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.columns import named, or_else
 from claimloom.llm.segments import bounds_of, segment_sums
 from claimloom.llm.tasks import Columns, long_id, map_partitions, sliced, whole_text
-from claimloom.llm.words import scramble, split_words, window_hashes
+from claimloom.llm.words import scramble, window_hashes, word_hashes
 from claimloom.operators.joins import lookup
 from claimloom.operators.staging import stage, staged
 
@@ -115,10 +115,11 @@ def first_pivots(sets: DataFrame, threshold: Threshold) -> DataFrame:
 
 def _sorted_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingle hashes in ascending order. Fewer words than `width` make one shingle."""
-    words = split_words(pc.ascii_lower(texts))
-    padding = np.where(words.counts > 0, np.maximum(width - words.counts, 0), 0)
-    padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], padding), 0)
-    hashes, bounds = window_hashes(padded, bounds_of(words.counts + padding), width)
+    hashes, bounds = word_hashes(pc.ascii_lower(texts))
+    counts = np.diff(bounds)
+    padding = np.where(counts > 0, np.maximum(width - counts, 0), 0)
+    hashes = np.insert(hashes, np.repeat(bounds[1:], padding), 0)
+    hashes, bounds = window_hashes(hashes, bounds_of(counts + padding), width)
     for start, stop in pairwise(bounds.tolist()):
         hashes[start:stop].sort()
     new = np.ones(len(hashes) + 1, bool)

@@ -27,6 +27,7 @@ BATCH_BYTES = 4 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SUMMED_BYTES_PER_TASK = 16 << 20
+_CUT_SEARCH_BYTES = 64 << 10
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -88,6 +89,18 @@ def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
             yield batch[part]
 
 
+def text_runs(texts: pa.Array, size: int, cuts_in: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.Array]:
+    """The texts in runs of about `size` bytes, without a copy. A run holds its part of every text, if an empty one.
+
+    `cuts_in` finds the places in a stretch of bytes where a text may be cut. Where there are none, a run goes on.
+    """
+    data, edges = utf8(texts)
+    search, marks = min(size, _CUT_SEARCH_BYTES), range(size, len(data) - size // 2, size)
+    cuts = [mark + cut for mark in marks for cut in cuts_in(data[mark : mark + search])[:1]]
+    for start, stop in pairwise([0, *cuts, len(data)]):
+        yield from_bytes(data[start:stop], np.clip(edges, start, stop) - start, pa.string())
+
+
 def text_udf(function: Callable[..., pa.Array], result_type: str, size: int = SLICE_BYTES) -> Callable[..., Column]:
     """A column function that calls `function` on slices of its arguments, of which the first is a non-null text."""
     ship_library(SparkSession.active())

@@ -10,11 +10,12 @@ from claimloom.llm.tasks import text_udf, whole_text
 from claimloom.llm.words import (
     Words,
     count_lines,
-    first_words,
     is_ascii_letter,
+    opens_window,
     repeated_in_text,
-    split_words,
+    tally_words,
     window_hashes,
+    word_hashes,
 )
 
 SYMBOLS = b"#*$%&|<>"
@@ -44,28 +45,21 @@ def text_ratios() -> Column:
 
 def ratios(texts: pa.Array) -> np.ndarray:
     """One row of `RATIOS` per text."""
-    words = split_words(texts)
-    data, lengths, hashes = words.data, words.ends - words.starts, words.hashes()
-    word_bytes = segment_sums(lengths, words.bounds)
     lines, repeated_lines = count_lines(texts)
-    stuttered = np.zeros(len(hashes) + 1, bool)
+    hashes, bounds, (word_bytes, short, letterless, *byte_classes) = tally_words(texts, _classes)
+    n_words, stuttered = np.diff(bounds), np.zeros(len(hashes) + 1, bool)
     stuttered[1:-1] = hashes[1:] == hashes[:-1]
-    stuttered[words.bounds] = False
+    stuttered[bounds] = False
+    repeats = [segment_sums(marked, bounds) for marked in (repeated_in_text(hashes, bounds), stuttered[:-1])]
 
     def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
         return part / np.maximum(whole, 1)
 
-    sizes = words.counts, share(word_bytes, words.counts), share(words.counts, lines)
-    byte_classes = (
-        _between(data, b"az"), _between(data, b"AZ"), _between(data, b"09"),
-        _among(data, SYMBOLS), _among(data, b".,;:"), _among(data, b"!?"), data > 127,
-    )
-    word_classes = lengths <= 3, ~_has_letter(words), repeated_in_text(hashes, words.bounds), stuttered[:-1]
     return np.column_stack(
         [
-            *map(np.log1p, sizes),
-            *(share(segment_sums(marked, words.edges), word_bytes) for marked in byte_classes),
-            *(share(segment_sums(marked, words.bounds), words.counts) for marked in word_classes),
+            *map(np.log1p, (n_words, share(word_bytes, n_words), share(n_words, lines))),
+            *(share(count, word_bytes) for count in byte_classes),
+            *(share(count, n_words) for count in (short, letterless, *repeats)),
             share(repeated_lines, lines),
         ]
     )
@@ -73,31 +67,50 @@ def ratios(texts: pa.Array) -> np.ndarray:
 
 def repetition(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The `n_words` and `n_repeat_words` of every text."""
-    words = split_words(texts)
-    return words.counts, segment_sums(_in_repeated_window(words), words.bounds)
+    hashes, bounds = word_hashes(texts)
+    return np.diff(bounds), _words_in_repeated_windows(hashes, bounds)
+
+
+def _classes(words: Words) -> list[np.ndarray]:
+    """Per text: the bytes in words, the short words, those without a letter, and the bytes of each class."""
+    data, lengths = words.data, words.ends - words.starts
+    byte_classes = (
+        _between(data, b"az"), _between(data, b"AZ"), _between(data, b"09"),
+        _among(data, SYMBOLS), _among(data, b".,;:"), _among(data, b"!?"), data > 127,
+    )
+    per_word = [segment_sums(values, words.bounds) for values in (lengths, lengths <= 3, ~_has_letter(words))]
+    return per_word + [segment_sums(marked, words.edges) for marked in byte_classes]
 
 
 def _counts(texts: pa.Array) -> pa.Array:
-    words = split_words(texts)
-    white_space = np.diff(words.edges) - segment_sums(words.ends - words.starts, words.bounds)
+    def tally(words: Words) -> tuple[np.ndarray, ...]:
+        return (
+            np.diff(words.edges) - segment_sums(words.ends - words.starts, words.bounds),
+            segment_sums(_among(words.data, SYMBOLS), words.edges),
+            segment_sums(_has_letter(words), words.bounds),
+        )
+
+    _, repeated_lines = count_lines(texts)
+    hashes, bounds, (white_space, symbols, letter_words) = tally_words(texts, tally)
     counts = (
-        words.counts,
+        np.diff(bounds),
         pc.utf8_length(texts).to_numpy() - white_space,
-        segment_sums(_among(words.data, SYMBOLS), words.edges),
-        count_lines(texts)[1],
-        segment_sums(_in_repeated_window(words), words.bounds),
-        segment_sums(_has_letter(words), words.bounds),
+        symbols,
+        repeated_lines,
+        _words_in_repeated_windows(hashes, bounds),
+        letter_words,
     )
     return pa.StructArray.from_arrays(counts, COUNTS)
 
 
-def _in_repeated_window(words: Words) -> np.ndarray:
-    windows, bounds = window_hashes(words.hashes(), words.bounds, REPEAT_WINDOW)
-    firsts = first_words(words.bounds, bounds)[repeated_in_text(windows, bounds, first_too=True)]
-    covered = np.zeros(len(words.starts), bool)
-    for step in range(REPEAT_WINDOW):
-        covered[firsts + step] = True
-    return covered
+def _words_in_repeated_windows(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    repeated = repeated_in_text(*window_hashes(hashes, bounds, REPEAT_WINDOW), first_too=True)
+    opening = np.zeros(len(hashes), bool)
+    opening[opens_window(bounds, REPEAT_WINDOW)] = repeated
+    covered = opening.copy()
+    for step in range(1, REPEAT_WINDOW):
+        covered[step:] |= opening[:-step]
+    return segment_sums(covered, bounds)
 
 
 def _has_letter(words: Words) -> np.ndarray:

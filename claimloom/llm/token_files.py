@@ -40,8 +40,8 @@ def write_token_files(
 
     `shards` defaults to the session's shuffle partitions. A null text is empty and so just the end id. Rows with
     the same id are all written, in the order of a hash of their texts; null ids come last. Other columns are
-    ignored, and no rows give a folder that reads as empty. A very long text is encoded as a whole, which takes about
-    ten times its size in memory.
+    ignored, and no rows give a folder that reads as empty. A very long text is encoded in runs, with the same ids,
+    and takes about six times its size in memory.
     """
     spark = documents.sparkSession
     order = F.asc_nulls_last("doc_id"), F.asc("tie")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.hash_arrays import MAX_BROADCAST_ENTRIES, HashTable, Lookup, count_keys, single_model
 from claimloom.llm.segments import segment_sums
-from claimloom.llm.words import split_words
+from claimloom.llm.words import word_hashes
 
 _END_TOKEN = 0
 _FIELDS = ("n_tokens", "n_known", "score")
@@ -64,6 +64,5 @@ def train_unigram(
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(pc.ascii_lower(texts))
-    tokens = np.insert(words.hashes().view(np.int64), words.bounds[1:], _END_TOKEN)
-    return tokens, words.bounds + np.arange(len(words.bounds))
+    hashes, bounds = word_hashes(pc.ascii_lower(texts))
+    return np.insert(hashes.view(np.int64), bounds[1:], _END_TOKEN), bounds + np.arange(len(bounds))

@@ -1,5 +1,6 @@
 """Words, word windows and lines of many texts at once. A word is a run of anything but ASCII white space."""
 
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -8,8 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from claimloom.llm.segments import bounds_of, owners, places, segment_sums
-from claimloom.llm.tasks import utf8
+from claimloom.llm.segments import bounds_of, owners, segment_sums
+from claimloom.llm.tasks import text_runs, utf8
 
 # The five primes of the XXH64 hash function, and the seed of Spark's `xxhash64`.
 _PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
@@ -18,6 +19,10 @@ _SPARK_SEED = 42
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 64
 
+# Working arrays take some twenty times the size of their text, so a very long text is taken in runs.
+_RUN_BYTES = 1 << 20
+_RUN_WORDS = 1 << 18
+
 
 class Words(NamedTuple):
     """Word `i` is `data[starts[i]:ends[i]]`. Text `t` has the bytes from `edges[t]` and the words from `bounds[t]`."""
@@ -71,25 +76,74 @@ def split_words(texts: pa.Array) -> Words:
     return Words(data, edges, starts, ends, np.searchsorted(starts, edges))
 
 
-def window_hashes(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every `width` consecutive words of one text, and the bounds between the texts' windows."""
-    rolled = hashes[: max(len(hashes) - width + 1, 0)].copy()
-    for step in range(1, width):
-        rolled *= np.uint64(_PRIMES[0])
-        rolled += hashes[step : step + len(rolled)]
-    window_bounds = bounds_of(np.maximum(np.diff(bounds) - width + 1, 0))
-    return scramble(rolled[first_words(bounds, window_bounds)]), window_bounds
+def word_runs(texts: pa.Array) -> Iterator[Words]:
+    """`split_words` for one run of the texts after another. No word is cut."""
+    return map(split_words, text_runs(texts, _RUN_BYTES, lambda data: np.flatnonzero(is_space(data))))
+
+
+def word_counts(texts: pa.Array) -> np.ndarray:
+    return sum(words.counts for words in word_runs(texts))
+
+
+def word_places(texts: pa.Array, owner: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the word `number[i]` of text `owner[i]` starts and ends in the bytes of all texts; 0 if there is none."""
+    starts, ends, offset = np.zeros(len(number), np.int64), np.zeros(len(number), np.int64), 0
+    for words in word_runs(texts):
+        here = (number >= 0) & (number < words.counts[owner])
+        found = (words.bounds[owner] + number)[here]
+        starts[here], ends[here] = offset + words.starts[found], offset + words.ends[found]
+        number, offset = number - words.counts[owner], offset + len(words.data)
+    return starts, ends
 
 
-def first_words(word_bounds: np.ndarray, window_bounds: np.ndarray) -> np.ndarray:
-    """The word at which each window starts."""
-    return places(window_bounds) + np.repeat(word_bounds[:-1], np.diff(window_bounds))
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and the bounds between the texts' words."""
+    return tally_words(texts, lambda words: ())[:2]
+
+
+def tally_words(
+    texts: pa.Array, tally: Callable[[Words], Sequence[np.ndarray]]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`word_hashes` and, from the same pass, the sums of the counts per text that `tally` makes in each run."""
+    hashes, bounds, counts = zip(*((words.hashes(), words.bounds, tally(words)) for words in word_runs(texts)))
+    return np.concatenate(hashes), sum(bounds), np.sum(counts, axis=0)
+
+
+def window_hashes(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every `width` consecutive words of one text, and the bounds between the texts' windows."""
+    opens, window_bounds = opens_window(bounds, width), bounds_of(np.maximum(np.diff(bounds) - width + 1, 0))
+    windows, filled, end = np.empty(window_bounds[-1], np.uint64), 0, len(hashes) - width + 1
+    for start in range(0, end, _RUN_WORDS):
+        stop = min(start + _RUN_WORDS, end)
+        rolled = hashes[start:stop].copy()
+        for step in range(1, width):
+            rolled *= np.uint64(_PRIMES[0])
+            rolled += hashes[start + step : stop + step]
+        within_texts = scramble(rolled[opens[start:stop]])
+        windows[filled : filled + len(within_texts)] = within_texts
+        filled += len(within_texts)
+    return windows, window_bounds
+
+
+def opens_window(bounds: np.ndarray, width: int) -> np.ndarray:
+    """Whether each word is the first of `width` consecutive words of its text."""
+    counts = np.diff(bounds)
+    last_words = np.minimum(counts, width - 1)
+    return np.repeat(np.tile([True, False], len(counts)), np.column_stack([counts - last_words, last_words]).ravel())
 
 
 def repeated_in_text(hashes: np.ndarray, bounds: np.ndarray, first_too: bool = False) -> np.ndarray:
-    """Whether each hash came earlier in the same text or, with `first_too`, anywhere else in it."""
-    keys = hashes ^ scramble(owners(bounds).view(np.uint64))
-    return pd.Index(keys, copy=False).duplicated(keep=False if first_too else "first")
+    """Whether each hash came earlier in the same text or, with `first_too`, anywhere else in it.
+
+    Equal hashes end in the same byte, so many hashes are split by that byte and looked through part by part.
+    """
+    parts = min(len(hashes) // _RUN_WORDS + 1, 255)
+    part_of, repeated = hashes.astype(np.uint8) % parts, np.empty(len(hashes), bool)
+    for part in range(parts):
+        members = np.flatnonzero(part_of == part)
+        keys = hashes[members] ^ scramble(owners(np.searchsorted(members, bounds)).view(np.uint64))
+        repeated[members] = pd.Index(keys, copy=False).duplicated(keep=False if first_too else "first")
+    return repeated
 
 
 def count_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

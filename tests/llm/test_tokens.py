@@ -48,6 +48,15 @@ def test_cutting_into_pre_tokens_changes_no_id(path, texts):
     assert encoded(encoder_for(path), texts) == [ids_of(text, path) for text in texts]
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS], ids=["bytes", "words"])
+@examples(deadline=None, database=None, max_examples=200)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)), st.integers(3, 12))
+def test_encoding_in_runs_changes_no_id(path, texts, run):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(encoder, "_RUN_BYTES", run)
+        assert encoded(encoder_for(path), texts) == [ids_of(text, path) for text in texts]
+
+
 def test_a_full_cache_changes_no_id(monkeypatch):
     monkeypatch.setattr(encoder, "_CACHE_BYTES", 2000)
     cached = Encoder(BYTES)

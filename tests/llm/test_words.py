@@ -1,17 +1,20 @@
 """The helpers that the operators share."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from claimloom.llm import tasks
+from claimloom.llm import mixing, shingles, tasks, text_statistics, unigram
 from claimloom.llm.positions import shuffled_starts
 from claimloom.llm.tasks import slices, sum_batches
-from claimloom.llm.words import spark_hash, split_words
+from claimloom.llm.words import spark_hash, split_words, word_counts, word_runs
 from tests.builders import rows_of
-from tests.llm.corpus import words_of
+from tests.llm.corpus import prose, words_of
 
 
 @settings(deadline=None, database=None)
@@ -24,6 +27,40 @@ def test_words_and_their_hashes_match_a_regular_expression(texts):
     assert len(set(zip(expected, words.hashes()))) == len(set(expected)) == len(set(words.hashes()))
 
 
+def measures(texts: pa.Array) -> list:
+    """All that the operators derive from the words of texts."""
+    sizes = word_counts(texts).tolist()
+    firsts = pa.array([range(size) for size in sizes], pa.list_(pa.int64()))
+    lengths = pa.array([[min(3, size - first) for first in range(size)] for size in sizes], pa.list_(pa.int64()))
+    arrays = *shingles._sorted_sets(texts, 5), *unigram._tokens(texts), *text_statistics.repetition(texts)
+    arrays += text_statistics.ratios(texts), text_statistics._counts(texts), mixing._cut_passages(texts, firsts, lengths)
+    return [array.tolist() for array in arrays]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from([*"aB#é7 \n", "a b " * 9, "long" * 20])).map("".join)), st.integers(1, 40))
+def test_taking_texts_in_runs_changes_no_measure(texts, run):
+    texts = pa.array(["skipped", *texts], pa.string())[1:]
+    whole = measures(texts)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("claimloom.llm.words._RUN_BYTES", run)
+        patch.setattr("claimloom.llm.words._RUN_WORDS", run)
+        assert measures(texts) == whole
+
+
+@pytest.mark.parametrize("measure", [text_statistics.ratios, text_statistics._counts, unigram._tokens])
+def test_the_arrays_made_from_a_very_long_text_take_a_few_times_its_size(measure):
+    text = pa.array([f"{prose(1, 100_000)} " * 24])
+    assert sum(1 for _ in word_runs(text)) > 8
+    tracemalloc.start()
+    try:
+        measure(text)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 6 * text.nbytes
+
+
 def test_slices_hold_whole_texts_of_about_the_size_asked_for():
     texts = pa.array(["aaaa", "bbbb", "c" * 30, "", "dd"])
     assert slices(texts, size=8) == [slice(0, 2), slice(2, 3), slice(3, 5)]
