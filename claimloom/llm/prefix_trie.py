@@ -4,6 +4,8 @@ Conversations are sorted by their turns and cut into shards of bounded size, eac
 double-array trie. A prefix that a third of all conversations share simply spans a third of the shards. In sorted
 order, only the nodes on a shard's first and last path can occur in another shard. These *upper* nodes are merged
 afterwards; all others leave their shard complete.
+
+A long conversation is first cut into segments, so that even one with a third of all turns spans many shards.
 """
 
 import hashlib
@@ -21,12 +23,14 @@ from claimloom.functions.columns import named, or_else
 from claimloom.llm.double_array import NOWHERE, ROOT, DoubleArrayTrie
 from claimloom.llm.segments import bounds_of, from_lists, owners, places
 from claimloom.llm.tasks import Columns, long_id, map_partitions, whole_text
-from claimloom.operators.joins import lookup, with_group_totals
+from claimloom.llm.turn_segments import cut_into_segments
+from claimloom.operators.joins import drop_members, keep_members, lookup, update_by_key, with_group_totals
 from claimloom.operators.shaping import union_all
 from claimloom.operators.staging import stage, task_count
 
 NODE = ["conv_id", "depth"]
 SHARD_TURNS = 65_536
+SEGMENT_TURNS = 1024
 
 _TOTALS = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
 _SHARD_NODES = """
@@ -82,18 +86,34 @@ class PrefixTrie:
         return self.nodes.join(hashed, NODE, "left").withColumn("ends_sha256", or_else("ends_sha256", nobody))
 
 
-def build_prefix_trie(turns: DataFrame, roster: DataFrame | None = None, shard_turns: int = SHARD_TURNS) -> PrefixTrie:
+def build_prefix_trie(
+    turns: DataFrame,
+    roster: DataFrame | None = None,
+    shard_turns: int = SHARD_TURNS,
+    segment_turns: int = SEGMENT_TURNS,
+) -> PrefixTrie:
     """The trie of the conversations in (conv_id, turn, role, text). Turns are equal if role and text are.
 
-    `roster` (conv_id) may name more conversations; one without turns ends at the root. `shard_turns` bounds the
-    memory of a task and has no effect on the result. No text is shuffled: however long it is, a turn travels as a
-    16-byte fingerprint and a word count, and a conversation as one row of these.
+    `roster` (conv_id) may name more conversations; one without turns ends at the root. No text is shuffled: however
+    long it is, a turn travels as a 16-byte fingerprint and a word count. A row holds at most `segment_turns` of these
+    and a task about `shard_turns`; neither bound has an effect on the result.
 
     A null `turn` comes first, and rows with the same `turn`, repeated ones too, are all turns, in the order of their
     fingerprints. A null role or text is empty. Rows without a `conv_id` and other columns are ignored. Without any
     conversation there is no node, not even the root.
     """
-    paths = _paths(turns, roster)
+    rows = _fingerprinted(turns)
+    listed = rows if roster is None else union_all([rows, roster.select(long_id("conv_id")).dropna()])
+    lengthy = stage(rows.groupBy("conv_id").count().where(F.col("count") >= segment_turns))
+    if lengthy.isEmpty():
+        return _trie(_whole_paths(listed), shard_turns)
+    segments = cut_into_segments(keep_members(rows, lengthy, "conv_id"), segment_turns)
+    return _trie_of_segments(_whole_paths(drop_members(listed, lengthy, "conv_id")), _as_paths(segments), shard_turns)
+
+
+def _trie(paths: DataFrame, shard_turns: int) -> PrefixTrie:
+    """The trie of `_as_paths` rows."""
+    paths = paths.select("conv_id", "path", "words", "ending", "leaves_below", "saved_below")
     in_order = paths.repartitionByRange(task_count(paths.sparkSession), "path", "conv_id")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -113,18 +133,59 @@ def build_prefix_trie(turns: DataFrame, roster: DataFrame | None = None, shard_t
     return PrefixTrie(nodes, union_all([lower, renamed]).where("size(members) > 0").select(*NODE, "members"))
 
 
-def _paths(turns: DataFrame, roster: DataFrame | None) -> DataFrame:
-    """(conv_id, path, words): the fingerprints and word counts of each conversation's turns, in order."""
+def _trie_of_segments(whole: DataFrame, segments: DataFrame, shard_turns: int) -> PrefixTrie:
+    """The trie of the `whole` paths and the first segments, with the tries of the later ones grafted onto it.
+
+    A node's own share of the subtree sums is credited to its smallest member, which is a member of all nodes above
+    it too. So a first pass finds what each conversation is credited with beyond each of its segments, and no sum has
+    to climb from segment to segment. A stem takes one leaf back: the node that it continues is none.
+    """
+    shares = _later_trie(segments, shard_turns).nodes.groupBy(named(segment="conv_id"))
+    shares = shares.agg(
+        *named(leaves="count_if(n_children = 0) - count_if(depth = 1)", saved="sum((n_convs - 1) * n_words)")
+    )
+    beyond = Window.partitionBy("conv_id").orderBy(F.desc("start")).rowsBetween(Window.unboundedPreceding, -1)
+    credits = {f"{name}_below": F.coalesce(F.sum(name).over(beyond), F.lit(0)) for name in ("leaves", "saved")}
+    segments = stage(lookup(segments, shares, "segment").withColumns(credits))
+    top, later = _trie(union_all([whole, segments.where("start = 0")]), shard_turns), _later_trie(segments, shard_turns)
+
+    def grafted(table: DataFrame) -> DataFrame:
+        by_segment = table.where("depth > 0").withColumnRenamed("conv_id", "segment")
+        placed = lookup(by_segment, segments.select("segment", "conv_id", "start", "joint"), "segment")
+        return placed.withColumn("depth", F.expr("start + depth - 1"))
+
+    stems = grafted(later.nodes.where("depth = 1")).select(F.col("joint").alias("conv_id"), "depth", "n_children")
+    parents = segments.select(named(parent_conv_id="segment", parent="conv_id"))
+    deep = lookup(grafted(later.nodes.where("depth > 1")), parents, "parent_conv_id")
+    deep = deep.withColumn("parent_conv_id", F.expr("IF(depth = start + 1, joint, parent)"))
+    nodes = update_by_key(top.nodes.unionByName(deep.select(top.nodes.columns)), stems, NODE)
+    return PrefixTrie(nodes, top.endings.unionByName(grafted(later.endings).select(top.endings.columns)))
+
+
+def _later_trie(segments: DataFrame, shard_turns: int) -> PrefixTrie:
+    """The trie of all but the first segments, each as a conversation of its own that opens with its stem."""
+    opened = {"path": F.array_prepend("path", F.col("stem")), "words": F.array_prepend("words", 0)}
+    return _trie(segments.where("start > 0").withColumns(opened | {"conv_id": F.col("segment")}), shard_turns)
+
+
+def _fingerprinted(turns: DataFrame) -> DataFrame:
+    """(conv_id, turn), where `turn` is a struct of the turn's number, its fingerprint and its word count."""
     role, text = whole_text("role"), whole_text()
     fingerprint = F.unhex(F.substring(F.sha2(F.concat(F.length(role), F.lit(":"), role, text), 256), 1, 32))
     words = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
     turn = F.struct("turn", *named(fingerprint=fingerprint, words=words))
-    rows = turns.select(long_id("conv_id"), turn.alias("turn"))
-    if roster is not None:
-        rows = union_all([rows, roster.select(long_id("conv_id"))])
-    in_order = F.sort_array(F.collect_list("turn"))
-    gathered = rows.where("conv_id IS NOT NULL").groupBy("conv_id").agg(in_order.alias("turns"))
-    return gathered.select("conv_id", *named(path="turns.fingerprint", words="turns.words"))
+    return turns.select(long_id("conv_id"), turn.alias("turn")).where("conv_id IS NOT NULL")
+
+
+def _whole_paths(turns: DataFrame) -> DataFrame:
+    gathered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    return _as_paths(gathered.withColumn("ending", F.col("conv_id")))
+
+
+def _as_paths(rows: DataFrame) -> DataFrame:
+    """`turns` as a `path` of fingerprints and their `words`, with nothing yet counted below the path's end."""
+    nothing_below = named(leaves_below="0L", saved_below="0L")
+    return rows.select("*", *named(path="turns.fingerprint", words="turns.words"), *nothing_below).drop("turns")
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_turns: int) -> Iterator[pa.RecordBatch]:
@@ -150,9 +211,15 @@ def _shard_nodes(shard: int, conversations: pa.RecordBatch) -> Columns:
     n_convs[ROOT], smallest[ROOT], n_words[visited] = len(ids), ids.min(), words
     n_children = np.bincount(parents[1:], minlength=slots)
 
+    last_nodes = np.where(np.diff(bounds) > 0, np.append(ROOT, visited)[bounds[1:]], ROOT)
+    leaves, saved = (n_children == 0).astype(np.int64), (n_convs - 1) * n_words
+    np.add.at(leaves, last_nodes, conversations["leaves_below"].to_numpy())
+    np.add.at(saved, last_nodes, conversations["saved_below"].to_numpy())
+
     row_of = np.full(slots, NOWHERE)
     row_of[nodes] = np.arange(len(nodes))
-    last_rows = row_of[np.where(np.diff(bounds) > 0, np.append(ROOT, visited)[bounds[1:]], ROOT)]
+    ending = conversations["ending"]
+    last_rows = row_of[last_nodes[ending.is_valid().to_numpy(zero_copy_only=False)]]
     member_bounds = bounds_of(np.bincount(last_rows, minlength=len(nodes)))
 
     prefixes = np.full(slots, None, object)
@@ -173,9 +240,9 @@ def _shard_nodes(shard: int, conversations: pa.RecordBatch) -> Columns:
         n_words[nodes],
         n_convs[nodes],
         n_children[nodes],
-        trie.subtree_sums(n_children == 0)[nodes],
-        trie.subtree_sums((n_convs - 1) * n_words)[nodes],
-        pa.ListArray.from_arrays(member_bounds, ids[np.argsort(last_rows, kind="stable")]),
+        trie.subtree_sums(leaves)[nodes],
+        trie.subtree_sums(saved)[nodes],
+        pa.ListArray.from_arrays(member_bounds, ending.drop_null().take(np.argsort(last_rows, kind="stable"))),
     )
 
 

@@ -91,6 +91,18 @@ def test_crowded_prefixes_match_brute_force_at_any_shard_size(spark, shard_turns
     assert trie.endings.where(f"size(members) > {shard_turns}").isEmpty()
 
 
+def test_conversations_cut_into_segments_match_brute_force(spark):
+    choice, turns = random.Random(5), [("user", "go on"), ("assistant", "a b c"), ("user", "")]
+    ids = choice.sample(range(-50, 2000), 120)
+    paths = {conv_id: choice.choices(turns, [12, 2, 1], k=choice.randint(0, 13)) for conv_id in ids}
+    paths |= {-60: [turns[0]] * 3, -55: [turns[0]] * 6, ids[0]: [turns[0]] * 8 + choice.choices(turns, k=400)}
+    rows = as_turns(paths) + [(3000, None, *turns[0])] * 50
+    paths[3000] = [turns[0]] * 50
+    roster = table(spark, [(conv_id,) for conv_id in paths], "conv_id long")
+    trie = build_prefix_trie(table(spark, choice.sample(rows, len(rows)), TURNS), roster, 25, segment_turns=3)
+    assert rows_of(jobs.trie_report(trie)) == plain_nodes(paths)
+
+
 def test_nulls_ties_repeats_and_clashing_columns(spark):
     long = prose(1, 200_000)
     rows = [(1, 5, "user", "b"), (1, None, None, None), (2, -1, "", ""), (2, 0, "user", "b"), (None, 0, "user", "b")]
