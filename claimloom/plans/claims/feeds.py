@@ -8,7 +8,7 @@ count claims deduplicate the few columns and rows they need, on `CLAIM_KEY`.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.codes import normalise_code, normalise_codes, split_codes, tidy_code_list
+from claimloom.functions.codes import normalise_code, normalise_codes, split_codes
 from claimloom.functions.columns import named
 from claimloom.functions.text import whole_number
 from claimloom.operators.shaping import union_all
@@ -66,15 +66,6 @@ def dated_claims(events: DataFrame) -> DataFrame:
     return events.where("claim_date IS NOT NULL")
 
 
-def claims_table(claims: DataFrame) -> DataFrame:
-    """Claims as they are stored: each once, with its diagnosis codes distinct and in order.
-
-    The feeds are shuffled apart, so each file holds one of them and readers of the other can skip it.
-    """
-    once = union_all(claims.where(F.col("feed") == feed).distinct() for feed in FEEDS)
-    return once.withColumn("dx_codes", tidy_code_list("dx_codes"))
-
-
 def feed_coverage(medical: DataFrame, pharmacy: DataFrame) -> DataFrame:
     """One row: where each feed ends, and the cutoff, the last complete month that both cover."""
     dates = union_all([medical.select("service_date", "ingestion_date"), pharmacy.select("fill_date")])

@@ -9,10 +9,11 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.codes import tidy_code_list
 from claimloom.functions.dates import DateRange
 from claimloom.operators.joins import drop_members
 from claimloom.operators.staging import staged
-from claimloom.plans.claims.feeds import CLAIM_KEY, claims_table
+from claimloom.plans.claims.feeds import CLAIM_KEY
 from claimloom.sources.layouts import Clustered
 from claimloom.sources.store import TableStore
 
@@ -28,12 +29,13 @@ def bucket_count(feed_bytes: int) -> int:
 
 
 def as_stored(claims: DataFrame) -> DataFrame:
-    return claims_table(claims).withColumn(MONTH, F.trunc("claim_date", "month"))
+    """Each claim once, with its month, and with its diagnosis codes distinct and in order."""
+    return _tidied(claims).distinct()
 
 
 def rebuild(store: TableStore, name: str, claims: DataFrame, buckets: int) -> DataFrame:
-    """Replace the table by these dated claims, each once."""
-    return store.replace(name, as_stored(claims), Clustered(MONTH, "patient_id", buckets))
+    """Replace the table by these dated claims, `as_stored`."""
+    return store.replace_distinct(name, _tidied(claims), Clustered(MONTH, "patient_id", buckets))
 
 
 def add_delivery(store: TableStore, name: str, claims: DataFrame, buckets: int) -> DataFrame:
@@ -87,5 +89,9 @@ def record_files(store: TableStore, name: str, files: DataFrame) -> None:
     store.tag(_manifest(name), store.version(name).name)
 
 
+def _tidied(claims: DataFrame) -> DataFrame:
+    return claims.withColumns({"dx_codes": tidy_code_list("dx_codes"), MONTH: F.trunc("claim_date", "month")})
+
+
 def _manifest(name: str) -> str:
     return f"{name}_files"

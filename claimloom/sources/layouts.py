@@ -5,13 +5,16 @@ import uuid
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.session import default_setting
 from claimloom.sources.filesystem import full_uri
 
+MAX_FILE_ROWS = 20_000_000
+"""The most rows of one partition and bucket that may be sent to one task without a way to split them."""
+
 
 @dataclass(frozen=True)
 class KeyBuckets:
@@ -54,14 +57,21 @@ class Clustered:
         return f"{self.partition_by}={value}"
 
     def write(self, rows: DataFrame, path: str) -> None:
-        bucketed = rows.withColumn("_bucket", KeyBuckets(self.key, self.buckets).bucket())
-        gathered = bucketed.hint("rebalance", self.partition_by, "_bucket").drop("_bucket")
-        writer = gathered.write.partitionBy(self.partition_by).bucketBy(self.buckets, self.key)
-        spark, entry = rows.sparkSession, f"claimloom_{uuid.uuid4().hex}"
-        # The files are the same however few tasks write them, so even a small delivery is spread over all cores.
-        with default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"):
-            writer.sortBy(self.key).saveAsTable(entry, "parquet", path=full_uri(spark, path))
-        spark.sql(f"DROP TABLE {entry}")
+        self._save(self._with_bucket(rows).hint("rebalance", self.partition_by, "_bucket"), path)
+
+    def write_distinct(self, rows: DataFrame, path: str) -> None:
+        """Write each distinct row once. Copies belong in the same file, so one shuffle both finds and places them.
+
+        That shuffle cannot split a file's rows, so these are first counted, from the layout's two columns alone.
+        If a key or a row is that hot, copies are dropped in a shuffle of their own, with the same result.
+        """
+        bucketed, file = self._with_bucket(rows), [self.partition_by, "_bucket"]
+        if not bucketed.groupBy(*file).agg(F.count("*").alias("_rows")).where(f"_rows > {MAX_FILE_ROWS}").isEmpty():
+            self.write(rows.distinct(), path)
+            return
+        copies = Window.partitionBy(*dict.fromkeys([*file, self.key, *rows.columns])).orderBy(self.key)
+        numbered = bucketed.repartition(*file).withColumn("_copy", F.row_number().over(copies))
+        self._save(numbered.where("_copy = 1").drop("_copy"), path)
 
     def load(self, spark: SparkSession, schema: StructType, root: str, folders: list[str]) -> DataFrame:
         root = full_uri(spark, root)
@@ -79,6 +89,17 @@ class Clustered:
         own = f"_folder IN ({', '.join(map(_quoted, folders or ['']))})"
         return spark.table(entry).where(own).select(schema.names)
 
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_bucket", KeyBuckets(self.key, self.buckets).bucket())
+
+    def _save(self, gathered: DataFrame, path: str) -> None:
+        writer = gathered.drop("_bucket").write.partitionBy(self.partition_by).bucketBy(self.buckets, self.key)
+        spark, entry = gathered.sparkSession, f"claimloom_{uuid.uuid4().hex}"
+        # The files are the same however few tasks write them, so even a small delivery is spread over all cores.
+        with default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"):
+            writer.sortBy(self.key).saveAsTable(entry, "parquet", path=full_uri(spark, path))
+        spark.sql(f"DROP TABLE {entry}")
+
     def _partition(self, root: str, folder: str) -> str:
         text = unquote(folder.partition("=")[2])
         value = "NULL" if text == "__HIVE_DEFAULT_PARTITION__" else _quoted(text)

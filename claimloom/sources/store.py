@@ -68,6 +68,12 @@ class TableStore:
         self._schemas[name] = rows.schema
         return self._load(name, [path])
 
+    def replace_distinct(self, name: str, rows: DataFrame, layout: Clustered) -> DataFrame:
+        """`replace` by the distinct rows, which as a rule takes no shuffle beyond that of the layout."""
+        path = self._next_path(name, _LAID_OUT)
+        layout.write_distinct(rows, path)
+        return self._publish_version(name, path, rows.schema, layout, revision=1, shared=[])
+
     def append(self, name: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add rows to a table, creating it if needed, and return those rows as stored.
 
@@ -159,9 +165,14 @@ class TableStore:
     def _write_version(self, name: str, rows: DataFrame, layout: Layout, revision: int, shared: list[str]) -> DataFrame:
         path = self._next_path(name, _LAID_OUT)
         layout.write(rows, path)
+        return self._publish_version(name, path, rows.schema, layout, revision, shared)
+
+    def _publish_version(
+        self, name: str, path: str, schema: StructType, layout: Layout, revision: int, shared: list[str]
+    ) -> DataFrame:
         own = path.rpartition("/")[2]
         written = [f"{own}/{child}" for child in filesystem.child_names(self.spark, path) if "=" in child]
-        version = Version(own, revision, layout, rows.schema.toNullable(), shared + sorted(written))
+        version = Version(own, revision, layout, schema.toNullable(), shared + sorted(written))
         noted = version._asdict() | {"layout": asdict(layout), "schema": version.schema.jsonValue()}
         filesystem.publish_text(self.spark, f"{path}/{_DESCRIPTION}", json.dumps(noted))
         return self._load_folders(name, version, version.folders)

@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from claimloom.sources import layouts
 from claimloom.sources.keyed import BucketedTable
 from claimloom.sources.layouts import Clustered
 from claimloom.sources.store import TableStore
@@ -52,6 +54,23 @@ def test_a_clustered_table_takes_odd_partition_values_and_no_rows(spark, tmp_pat
     assert store.replace("odd", rows.limit(1)).count() == store.read("odd").count() == 1
 
 
+@pytest.mark.parametrize(("max_file_rows", "shuffles"), [(1000, 1), (50, 2)])
+def test_copies_go_in_the_shuffle_of_the_layout_unless_one_is_hot(spark, store, monkeypatch, max_file_rows, shuffles):
+    plans, save = [], DataFrameWriter.saveAsTable
+
+    def noting_the_plan(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(executed_plan(writer._df))
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(layouts, "MAX_FILE_ROWS", max_file_rows)
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", noting_the_plan)
+    numbers = spark.range(300).selectExpr("IF(id < 100, 1, id % 70) AS n")
+    rows = numbers.selectExpr("nullif(n % 2, 0) AS month", "nullif(n % 5, 0) AS patient", "nullif(n % 7, 0) AS count")
+    stored = store.replace_distinct("visits", rows, Clustered("month", "patient", 2))
+    assert rows_of(stored) == rows_of(rows.distinct()) and plans[0].count("Exchange") == shuffles
+    assert rows_of(stored.groupBy("patient").count(), "count") == [(14,)] * 5
+
+
 def test_ten_changed_keys_rewrite_at_most_ten_buckets(spark, store, numbers):
     before = store.read("numbers")
     updated = numbers.update(spark.range(0, 700, 70).selectExpr("INT(id) AS id", "'new' AS state"), "id")
