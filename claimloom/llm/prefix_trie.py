@@ -26,7 +26,7 @@ from claimloom.llm.tasks import Columns, long_id, map_partitions, whole_text
 from claimloom.llm.turn_segments import cut_into_segments
 from claimloom.operators.joins import drop_members, keep_members, lookup, update_by_key, with_group_totals
 from claimloom.operators.shaping import union_all
-from claimloom.operators.staging import stage, task_count
+from claimloom.operators.staging import stage, staged, task_count
 
 NODE = ["conv_id", "depth"]
 SHARD_TURNS = 65_536
@@ -102,13 +102,13 @@ def build_prefix_trie(
     fingerprints. A null role or text is empty. Rows without a `conv_id` and other columns are ignored. Without any
     conversation there is no node, not even the root.
     """
-    rows = _fingerprinted(turns)
-    listed = rows if roster is None else union_all([rows, roster.select(long_id("conv_id")).dropna()])
-    lengthy = stage(rows.groupBy("conv_id").count().where(F.col("count") >= segment_turns))
-    if lengthy.isEmpty():
-        return _trie(_whole_paths(listed), shard_turns)
-    segments = cut_into_segments(keep_members(rows, lengthy, "conv_id"), segment_turns)
-    return _trie_of_segments(_whole_paths(drop_members(listed, lengthy, "conv_id")), _as_paths(segments), shard_turns)
+    with staged(_fingerprinted(turns)) as rows:
+        listed = rows if roster is None else union_all([rows, roster.select(long_id("conv_id")).dropna()])
+        lengthy = stage(rows.groupBy("conv_id").count().where(F.col("count") >= segment_turns))
+        if lengthy.isEmpty():
+            return _trie(_whole_paths(listed), shard_turns)
+        segments = _as_paths(cut_into_segments(keep_members(rows, lengthy, "conv_id"), segment_turns))
+        return _trie_of_segments(_whole_paths(drop_members(listed, lengthy, "conv_id")), segments, shard_turns)
 
 
 def _trie(paths: DataFrame, shard_turns: int) -> PrefixTrie:
