@@ -33,8 +33,8 @@ def measures(texts: pa.Array) -> list:
     firsts = pa.array([range(size) for size in sizes], pa.list_(pa.int64()))
     lengths = pa.array([[min(3, size - first) for first in range(size)] for size in sizes], pa.list_(pa.int64()))
     arrays = *shingles._sorted_sets(texts, 5), *unigram._tokens(texts), *text_statistics.repetition(texts)
-    arrays += text_statistics.ratios(texts), text_statistics._counts(texts), mixing._cut_passages(texts, firsts, lengths)
-    return [array.tolist() for array in arrays]
+    arrays += text_statistics.ratios(texts), text_statistics._counts(texts)
+    return [array.tolist() for array in (*arrays, mixing._cut_passages(texts, firsts, lengths))]
 
 
 @settings(deadline=None, database=None)
