@@ -137,12 +137,15 @@ def store_cutoff(run: Run) -> DataFrame:
 
 
 def store_claims(run: Run) -> DataFrame:
-    """Bring the claims table up to the feeds, reading only their new files if it can."""
-    added = run.unloaded_claims(run.store)
-    if added is None:
-        stored = loading.rebuild(run.store, CLAIMS, feeds.dated_claims(run.events), _buckets(run))
+    """Bring the claims table up to the feeds, reading only their new files if it can.
+
+    It is also rebuilt once the feeds call for more than twice its buckets, so that these do not grow without bound.
+    """
+    added, buckets = run.unloaded_claims(run.store), _buckets(run)
+    if added is None or buckets > 2 * run.store.version(CLAIMS).layout.buckets:
+        stored = loading.rebuild(run.store, CLAIMS, feeds.dated_claims(run.events), buckets)
     else:
-        loading.add_delivery(run.store, CLAIMS, added, _buckets(run))
+        loading.add_delivery(run.store, CLAIMS, added, buckets)
         stored = loading.compact(run.store, CLAIMS, MAX_LOADS_PER_MONTH)
     loading.record_files(run.store, CLAIMS, run.feed_files)
     return run.announce(CLAIMS, stored)

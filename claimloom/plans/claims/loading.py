@@ -19,12 +19,13 @@ from claimloom.sources.store import TableStore
 
 MONTH = "claim_month"
 
-_FEED_BYTES_PER_BUCKET = 1 << 30
+# One task aggregates all months of a bucket. This much Parquet holds about two million claims.
+_FEED_BYTES_PER_BUCKET = 32 << 20
 _FEWEST_BUCKETS, _MOST_BUCKETS = 2, 4096
 
 
 def bucket_count(feed_bytes: int) -> int:
-    """Enough patient buckets to keep a cluster busy, and few enough that each month's files are of a useful size."""
+    """Enough patient buckets that each fits in a task's memory, and no more, since every month has a file of each."""
     return min(max(-(-feed_bytes // _FEED_BYTES_PER_BUCKET), _FEWEST_BUCKETS), _MOST_BUCKETS)
 
 

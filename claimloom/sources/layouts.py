@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimloom.functions.aggregates import total
+from claimloom.functions.columns import or_else
 from claimloom.operators.staging import fits_one_task, tasks_for
 from claimloom.session import default_setting
 from claimloom.sources.filesystem import full_uri
@@ -74,13 +76,17 @@ class Clustered:
 
         That shuffle cannot split a file's rows, so these are first counted, from the layout's two columns alone.
         If a key or a row is that hot, copies are dropped in a shuffle of their own, with the same result.
+        Otherwise the count decides how many tasks share the files.
         """
         bucketed, file = self._with_bucket(rows), [self.partition_by, "_bucket"]
-        if not bucketed.groupBy(*file).agg(F.count("*").alias("_rows")).where(f"_rows > {MAX_FILE_ROWS}").isEmpty():
+        files = bucketed.groupBy(*file).agg(F.count("*").alias("_rows"))
+        size, largest = files.agg(total("_rows"), or_else(F.max("_rows"), 0)).first()
+        if largest > MAX_FILE_ROWS:
             self.write(rows.distinct(), path)
             return
         copies = Window.partitionBy(*dict.fromkeys([*file, self.key, *rows.columns])).orderBy(self.key)
-        numbered = bucketed.repartition(*file).withColumn("_copy", F.row_number().over(copies))
+        tasks = [] if fits_one_task(size) else [tasks_for(rows.sparkSession, size)]
+        numbered = bucketed.repartition(*tasks, *file).withColumn("_copy", F.row_number().over(copies))
         self._save(numbered.where("_copy = 1").drop("_copy"), path)
 
     def load(self, spark: SparkSession, schema: StructType, root: str, folders: list[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from claimloom.functions.dates import DateRange
+from claimloom.operators import staging
 from claimloom.plans.claims import feeds, loading
 from claimloom.plans.claims import jobs as claims
 from claimloom.plans.run import Run
@@ -83,3 +84,26 @@ def test_deliveries_are_recorded_and_a_stopped_load_neither_loses_nor_doubles(sp
     runs = rows_of(store.read(claims.DELIVERIES), "run", "received", "added")
     assert runs == [(1, 2, 2), (2, 3, 2), (3, 3, 1), (4, 3, 0)]
     assert len(months_by_load(store, claims.LOADED_CLAIMS)) == 1
+
+
+def test_larger_feeds_make_more_buckets_and_not_larger_ones():
+    assert all(size / loading.bucket_count(size) <= 32 << 20 for size in (60_000_000, 600_000_000, 3_600_000_000))
+
+
+def test_claims_that_outgrow_their_buckets_are_laid_out_anew_by_more_tasks(spark, tmp_path, store, monkeypatch):
+    monkeypatch.setattr(staging, "TASK_ROWS", 2, raising=False)
+    tasks = staging.task_count(spark)
+    services = [
+        {"medical_event_id": number, "patient_id": number, "service_date": day("2026-01-05")}
+        for number in range(8 * tasks)
+    ]
+    folder = deliver(tmp_path / "feeds", "first", medical_events=services[:2], pharmacy_events=[])
+    claims.unify_claims(spark, folder, store.root)
+
+    deliver(Path(folder), "second", medical_events=services)
+    monkeypatch.setattr(loading, "bucket_count", lambda _: 8 * tasks)
+    stored = claims.unify_claims(spark, folder, store.root)
+    assert sorted(row.claim_id for row in stored.collect()) == list(range(len(services)))
+    version = store.version(claims.CLAIMS)
+    files = Path(store.root, claims.CLAIMS, version.name).glob("*/*.parquet")
+    assert version.layout.buckets == 8 * tasks and len({file.name.split("-")[1] for file in files}) > tasks
